@@ -1,0 +1,121 @@
+"""Plain files on any storage that Spark can reach: text, JSON documents and CSV tables."""
+
+import json
+import re
+from collections.abc import Callable, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from respframe.operators.ordering import running_total
+from respframe.session import hadoop_path
+
+# Standard quoting and no trimming, so that any symbol reads back as it was written.
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a glob pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = hadoop_path(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small file, such as a log."""
+    file_system, location = hadoop_path(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small file, such as a config."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    write_text(spark, path, json.dumps(document, indent=2) + "\n")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_text(spark, path))
+
+
+def list_files(spark: SparkSession, paths: Sequence[str], name_pattern: str = "*") -> DataFrame:
+    """The files at any depth below the path patterns. Their content is read only if the caller selects it."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    return reader.load(list(paths))
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A hash that changes when a file below `paths` is added, removed or rewritten. No file is opened."""
+    files = list_files(spark, [literal_path(path) for path in paths])
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "0"
+
+
+def read_documents(spark: SparkSession, root: str, name_pattern: str = "*.json") -> DataFrame:
+    """One row per file below `root`: its relative `path` and its text, `body`."""
+    files = list_files(spark, [literal_path(root)], name_pattern)
+    return files.select(_relative_path(spark, root).alias("path"), F.col("content").cast("string").alias("body"))
+
+
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
+    """One row per line of the text files below `root`: relative `file_name`, `line_no` from 1 and `body`.
+
+    A large file is read in many splits; its lines are numbered from the splits' line counts.
+    """
+    text = spark.read.option("recursiveFileLookup", True).text(literal_path(root))
+    lines = text.select(
+        _relative_path(spark, root).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("body"),
+    )
+    numbered = running_total(lines, "earlier", ["serial"], [F.col("split_start")], within=["file_name"])
+    return numbered.select("file_name", (F.col("earlier") + 1).alias("line_no"), "body")
+
+
+def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a table as CSV files with headers, in place of an earlier version."""
+    table.write.mode("overwrite").options(**_CSV_OPTIONS).partitionBy(*partition_by).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, separator: str = ",") -> DataFrame:
+    """Read delimited files with headers. Only a field that is empty and unquoted is missing; 'NA' is a name."""
+    reader = spark.read.schema(schema).options(**_CSV_OPTIONS, sep=separator, multiLine=True, nullValue="\0")
+    return reader.csv(literal_path(path))
+
+
+def cached_csv(spark: SparkSession, path: str, schema: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The CSV table at `path`, built and written first unless a complete one is there."""
+    if not exists(spark, f"{path}/_SUCCESS"):
+        write_csv(build(), path)
+    return read_csv(spark, path, schema)
+
+
+def _relative_path(spark: SparkSession, root: str) -> Column:
+    file_system, location = hadoop_path(spark, root)
+    depth = file_system.makeQualified(location).depth()
+    below_root = F.regexp_replace("_metadata.file_path", rf"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+    # The path is percent-encoded, but a plus sign in it stands for itself.
+    return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
