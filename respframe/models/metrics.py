@@ -56,9 +56,12 @@ def metric_columns(metrics: Registry[Metric] = METRICS) -> list[Column]:
     return [F.count(prediction).alias("n_rows"), *scores]
 
 
-def evaluate(scored: DataFrame, by: Sequence[str], metrics: Registry[Metric] = METRICS) -> DataFrame:
-    """The metrics per group, and `n_left_out`: the group's rows without a prediction."""
-    return scored.groupBy(*by).agg(*metric_columns(metrics), F.count_if(F.col("prediction").isNull()).alias("n_left_out"))
+def evaluate(
+    scored: DataFrame, by: Sequence[str], metrics: Registry[Metric] = METRICS, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Per group: the metrics, `n_left_out` (its rows without a prediction) and any `extra` aggregates."""
+    n_left_out = F.count_if(F.col("prediction").isNull()).alias("n_left_out")
+    return scored.groupBy(*by).agg(*metric_columns(metrics), n_left_out, *extra)
 
 
 def leaderboard(models: Mapping[str, Model], held_out: DataFrame, metrics: Registry[Metric] = METRICS) -> DataFrame:
@@ -81,3 +84,7 @@ def errors_by_context(scored: DataFrame) -> DataFrame:
     scope = F.when(F.grouping("context") == 1, "all").otherwise("context").alias("scope")
     totals = scored.where(F.col("prediction").isNotNull()).rollup("context").agg(scope, *error_totals())
     return totals.select("scope", F.coalesce("context", F.lit("")).alias("context"), "n_rows", "sum_sq", "rmse")
+
+
+def _is_constant(number: Column) -> Column:
+    return F.max(number) - F.min(number) <= _NOISE * F.abs(F.max(number))

@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from respframe.operators.joins import lookup
 from respframe.operators.ordering import sorted_position
 from respframe.reporting import report
 from respframe.schema import CONTROL, COVARIATES, STRICT_KINDS, SYMBOL_KINDS
-from respframe.session import materialize, materialize_measured
+from respframe.session import materialize, materialize_measured, small_frame
 
 CONTROL_CODE = 0
 CODE_COLUMNS = ("dataset_code", "context_code", "perturbation_codes", "readout_code")
@@ -78,8 +77,7 @@ class Vocabulary:
         if unknown := set(symbols) - set(SYMBOL_KINDS):
             raise ValueError(f"unknown kinds {sorted(unknown)}; choose from {SYMBOL_KINDS}")
         listed = [{"kind": kind, "symbol": symbol} for kind, names in symbols.items() for symbol in names]
-        table = pa.Table.from_pylist(listed, pa.schema({"kind": pa.string(), "symbol": pa.string()}))
-        return cls._number(spark.createDataFrame(table)).verify()
+        return cls._number(small_frame(spark, listed, "kind string, symbol string")).verify()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
@@ -115,9 +113,14 @@ class Vocabulary:
         """The symbols of `rows` that have no code, with the number of rows they affect."""
         return symbol_counts(rows).join(self.table, ["kind", "symbol"], "left_anti")
 
+    def with_unknown_kind(self, rows: DataFrame) -> DataFrame:
+        """Add `unknown_kind`: the first of 'dataset', 'context' and 'readout' that has no code, else null."""
+        kind = F.coalesce(*[F.when(F.col(f"{kind}_code").isNull(), kind) for kind in STRICT_KINDS])
+        return self._with_single_codes(rows).select(*rows.columns, kind.alias("unknown_kind"))
+
     def unknown_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows that `encode` sets aside."""
-        return self._with_single_codes(rows).where(~_is_known()).select(rows.columns)
+        """The rows that encoding and scoring set aside, with their `unknown_kind`."""
+        return self.with_unknown_kind(rows).where(F.col("unknown_kind").isNotNull())
 
     def perturbation_codes(self, names: DataFrame) -> DataFrame:
         """Add `perturbation_codes` to rows with distinct `perturbation`. Unknown components count as the control."""

@@ -7,9 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
@@ -101,9 +103,10 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     return scan.repartition(cores, *unique_key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    fields = StructType.fromDDL(schema).fields
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
+def small_frame(spark: SparkSession, records: list[dict[str, Any]], schema: str) -> DataFrame:
+    """A table of a few local records, handed over through Arrow so that the planner knows its size."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def run_concurrently(spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_once: int) -> list[R]:

@@ -16,7 +16,7 @@ from respframe.operators.preprocessing import DEFAULT_PREPROCESSING, PREPROCESSI
 from respframe.operators.splits import with_context_split
 from respframe.registry import Registry
 from respframe.schema import COVARIATES, DEFAULT_SEED
-from respframe.session import materialize_measured
+from respframe.session import materialize_measured, small_frame
 from respframe.sources.store import ShardStore
 
 
@@ -51,7 +51,8 @@ class ContextCache:
         """The labelled long rows of the named contexts of a study, or of all. Stale ones are converted in one job."""
         preprocess = PREPROCESSINGS.get(preprocessing)
         matrix = study.build() if contexts is None else None
-        wanted = matrix.samples if matrix else self.spark.range(1).select(F.explode(F.lit(list(contexts))).alias("context"))
+        named = [{"context": context} for context in contexts or ()]
+        wanted = matrix.samples if matrix else small_frame(self.spark, named, "context string")
 
         def convert(stale: DataFrame) -> DataFrame:
             return self._finish(preprocess((matrix or study.build()).only(stale)), study)

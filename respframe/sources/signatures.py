@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from respframe.functions.numbers import log10_dose, nan_to_null
@@ -51,7 +51,11 @@ def write_long_files(signatures: DataFrame, panel_genes: DataFrame, path: str) -
     observation = Observation()
     flatten(signatures, panel_genes, observation).write.mode("overwrite").partitionBy("folder").parquet(path)
     report("Flattened rows", observation.get)
-    return signatures.sparkSession.read.schema(LONG_SCHEMA).parquet(literal_path(path))
+    return read_long_files(signatures.sparkSession, path)
+
+
+def read_long_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LONG_SCHEMA).parquet(literal_path(path)).drop("folder")
 
 
 def quality_counts(signatures: DataFrame) -> DataFrame:

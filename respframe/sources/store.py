@@ -24,7 +24,7 @@ from respframe.operators.shards import shard_summary
 from respframe.operators.slicing import Positions, position_range
 from respframe.reporting import report
 from respframe.schema import FOLDER_KEYS, RESPONSE_COLUMNS, RESPONSE_SCHEMA, SHARD_ROWS, require_columns
-from respframe.session import empty_frame, materialize, materialize_measured
+from respframe.session import materialize, materialize_measured, small_frame
 from respframe.sources import files
 from respframe.sources.placement import Placement, place_rows, split_of
 
@@ -225,13 +225,14 @@ class ShardStore:
         self._replacing(catalog, meta=name).option("compression", "snappy").parquet(self.root)
 
     def _write_manifests(self, placement: Placement, source_hash: str, load_no: int = 1) -> None:
-        folders = self.spark.range(1, numPartitions=1).select(
-            F.explode(F.split(F.lit("/".join(placement.folders)), "/")).alias("folder")
-        )
-        entries = dict(format_version=FORMAT_VERSION, source_hash=source_hash, shard_rows=self.shard_rows, load_no=load_no)
-        manifests = folders.repartition(placement.n_lanes, "folder").withColumns(
-            {name: F.lit(entry) for name, entry in entries.items()}
-        )
+        manifest = {
+            "format_version": FORMAT_VERSION,
+            "source_hash": source_hash,
+            "shard_rows": self.shard_rows,
+            "load_no": load_no,
+        }
+        records = [manifest | {"folder": folder} for folder in placement.folders]
+        manifests = small_frame(self.spark, records, f"folder string, {MANIFEST_SCHEMA}")
         self._replacing(manifests, meta="manifest").json(self.root)
 
     @staticmethod
@@ -257,7 +258,7 @@ class ShardStore:
     def _metadata_table(self, name: str, file_format: str, schema: str, skip_damaged: bool) -> DataFrame:
         pattern = self._pattern(f"*/meta={name}")
         if not files.any_match(self.spark, pattern):
-            return empty_frame(self.spark, f"folder string, meta string, {schema}")
+            return small_frame(self.spark, [], f"folder string, meta string, {schema}")
         reader = self.spark.read.format(file_format).schema(schema)
         table = reader.options(recursiveFileLookup=True, ignoreCorruptFiles=skip_damaged).load(pattern)
         parts = F.split(_below_folder(F.col("_metadata.file_path")), "/(meta=)?")
