@@ -84,6 +84,13 @@ def sibling_trials(spark: SparkSession, model_path: str) -> dict[int, Network]:
     }
 
 
+def weight_table(trials: Mapping[int, Network], model: str = "network") -> DataFrame:
+    """The weights of a model's trials as one table with the columns `model` and `trial`."""
+    return stack(
+        network.table.withColumns({"model": F.lit(model), "trial": F.lit(trial)}) for trial, network in trials.items()
+    )
+
+
 def export_predictions(
     trials: Mapping[int, Network],
     measured: DataFrame,
@@ -96,8 +103,7 @@ def export_predictions(
     Each row has the trials' mean `prediction`, their `std_dev`, and as `truth` the mean of the `measured` values,
     if there are any. Writes 'predictions', a CSV folder per context, and the symbol tables; returns what it wrote.
     """
-    weights = stack(network.table.select("*", F.lit("").alias("model"), F.lit(no).alias("trial")) for no, network in trials.items())
-    if models_with_differing_trials(weights):
+    if models_with_differing_trials(weight_table(trials)):
         raise ValueError("the trials have different vocabularies and cannot be combined")
     vocabulary = trials[min(trials)].vocabulary
     if vocabulary.of("dataset").where(F.col("symbol") == conditions.dataset).isEmpty():

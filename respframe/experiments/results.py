@@ -45,12 +45,11 @@ def evaluated_runs(run_files: DataFrame) -> DataFrame:
     return settings.where(F.col("target_contexts") != "").join(scores, "run_dir")
 
 
-def write_results_table(run_files: DataFrame, csv_path: str) -> DataFrame:
+def write_results_table(runs: DataFrame, csv_path: str) -> DataFrame:
     """The evaluated runs with their `place` among comparable ones, also written as a sorted CSV table.
 
     A score that some run lacks doesn't count in the order, and the CSV leaves out all columns with a gap.
     """
-    runs = evaluated_runs(run_files)
     has_gap = runs.agg(*[F.bool_or(F.col(name).isNull()).alias(name) for name in runs.columns]).first().asDict()
     order = [
         F.asc(name) if lower_is_better else F.desc(name)
@@ -65,11 +64,13 @@ def write_results_table(run_files: DataFrame, csv_path: str) -> DataFrame:
 
 
 def process_results(spark: SparkSession, results_root: str) -> DataFrame:
-    """Gather the logs at any depth below `results_root` into the table 'results.csv' there."""
-    return write_results_table(files.read_documents(spark, results_root, "*_log.json"), f"{results_root}/results.csv")
+    """Gather the logs at any depth below `results_root` into the tables 'results.csv' and 'best_runs.csv' there."""
+    runs = evaluated_runs(files.read_documents(spark, results_root, "*_log.json"))
+    files.write_csv(best_runs(runs), f"{results_root}/best_runs.csv")
+    return write_results_table(runs, f"{results_root}/results.csv")
 
 
-def best_runs(run_files: DataFrame) -> DataFrame:
+def best_runs(runs: DataFrame) -> DataFrame:
     """Per comparable group, model, trial and metric, the run that is best on validation, with its test score."""
     entries = [
         F.struct(
@@ -80,7 +81,7 @@ def best_runs(run_files: DataFrame) -> DataFrame:
         for metric, lower_is_better in RANKING_METRICS.items()
     ]
     key = [*COMPARABLE_RUNS, "model_id", "trial"]
-    scores = evaluated_runs(run_files).select(*key, "run_dir", F.inline(F.array(entries))).where(F.col("loss").isNotNull())
+    scores = runs.select(*key, "run_dir", F.inline(F.array(entries))).where(F.col("loss").isNotNull())
     best = scores.groupBy(*key, "metric").agg(
         F.min(F.struct("loss", "run_dir", "val_score", "test_score")).alias("best"), F.count("*").alias("n_runs")
     )

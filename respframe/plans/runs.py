@@ -13,13 +13,13 @@ RANDOM_SEARCH_PROBABILITY = 0.3
 
 def results_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the logs of all evaluated runs into one ranked table, which is also written as CSV."""
-    table = results.write_results_table(_files_under(spark, data_dir, "results"), scratch_folder(spark, "results"))
-    return table.drop("training_contexts", "model_args")
+    runs = results.evaluated_runs(_files_under(spark, data_dir, "results"))
+    return results.write_results_table(runs, scratch_folder(spark, "results")).drop("training_contexts", "model_args")
 
 
 def best_run_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each model's best configuration on validation and report its test score, for comparison figures."""
-    return results.best_runs(_files_under(spark, data_dir, "results"))
+    return results.best_runs(results.evaluated_runs(_files_under(spark, data_dir, "results")))
 
 
 def group_runs_by_config(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,25 +2,23 @@
 
 Spark's writer starts a new file per folder and task, and after a given number of rows. It therefore writes flat
 folders of single-split shards as long as each task gets one split only. Tasks are arranged in lanes of three, one
-per split. A small folder takes one lane, so its shards are full; a large one is cut into consecutive pieces that
-take consecutive lanes, so no task is stuck with it. A shard's split and order can then be read off its file name.
+per split. A small folder takes one lane, so it isn't scattered over many small files; a large one is spread over
+as many lanes as it fills shards, so no task is stuck with it. A shard's split can be read off its task number.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from respframe.functions.numbers import ceil_div, floor_div
 from respframe.operators.joins import lookup
-from respframe.operators.ordering import hash_blocks, running_total
 from respframe.schema import SPLITS
-from respframe.session import materialize, materialize_measured, task_count
+from respframe.session import small_frame, task_count
 
-_UNLABELLED = -1
-_ID_BLOCK_BITS = 16
-_BLOCKS_PER_TASK = 64
+# Rows reach their lane by hash, so lanes are planned a little short of a full shard.
+_FILL = 0.95
 
 
 @dataclass(frozen=True)
@@ -33,62 +31,40 @@ class Placement:
     n_rows: int
     n_unlabelled: int
 
-    def order_of(self, folder: Column, file_name: Column) -> list[Column]:
-        """Sort keys that put a folder's files in the order of their rows, split by split."""
-        task_no = _task_no(file_name)
-        piece = F.pmod(floor_div(task_no, len(SPLITS)) - F.hash(folder), F.lit(self.n_lanes))
-        return [task_no % len(SPLITS), piece, F.regexp_extract(file_name, r"c(\d+)\.\w+\.parquet$", 1).cast("int")]
-
-
-def split_of(file_name: Column) -> Column:
-    """The split of the task that wrote a file."""
-    return F.get(F.lit(list(SPLITS)), _task_no(file_name) % len(SPLITS))
-
 
 def place_rows(rows: DataFrame, keys: Sequence[str], folder: Column, shard_rows: int) -> Placement:
-    """Plan the write from row counts. Rows with a `row_id` keep its order; rows without a split are left out."""
-    spark, group = rows.sparkSession, [*keys, "_split_no"]
-    is_ordered = "row_id" in rows.columns
-    if is_ordered:
-        block, order = F.shiftright(F.col("row_id").cast("long"), _ID_BLOCK_BITS), ["row_id"]
-    else:
-        # Computed floats may differ in their last bit when a task is retried, so they stay out of the hash.
-        stable = [name for name, dtype in rows.dtypes if dtype not in ("float", "double")]
-        (block,), order = hash_blocks(rows, F.xxhash64(*stable)), ["perturbation", "readout"]
-    blocked = rows.withColumns({"_split_no": _split_no(), "_block": block})
-
-    is_labelled = F.col("_split_no") != _UNLABELLED
-    sizes, measured = materialize_measured(
-        blocked.groupBy(*group, "_block").agg(F.count("*").alias("n")),
-        n_rows=F.sum(F.when(is_labelled, F.col("n"))),
-        n_unlabelled=F.sum(F.when(~is_labelled, F.col("n"))),
-        folders=F.collect_set(F.when(is_labelled, folder)),
-    )
-    sizes, n_rows = sizes.where(is_labelled), measured["n_rows"] or 0
+    """Plan the write from one row count per folder and split. Rows without a split are left out."""
+    spark, group = rows.sparkSession, [*keys, "split"]
+    counted = rows.groupBy(group).agg(F.count("*").alias("n")).withColumn("folder", folder).collect()
+    if unknown := {size.split for size in counted} - {*SPLITS, None}:
+        raise ValueError(f"unknown splits {sorted(unknown)}; a store takes {SPLITS}")
+    sizes = sorted((size for size in counted if size.split), key=lambda size: (size.split, -size.n, size.folder))
+    n_rows = sum(size.n for size in sizes)
     n_lanes = min(task_count(spark), max(spark.sparkContext.defaultParallelism, n_rows // shard_rows))
 
-    # Id blocks grow with the input, which keeps the plan small enough for Spark to broadcast.
-    extra_bits = (n_rows // (_BLOCKS_PER_TASK * n_lanes)).bit_length() - _ID_BLOCK_BITS
-    if is_ordered and extra_bits > 0:
-        coarser = F.shiftright("_block", extra_bits).alias("_block")
-        blocked = blocked.withColumn("_block", coarser)
-        sizes = sizes.groupBy(*group, coarser).agg(F.sum("n").alias("n"))
-
-    starts = running_total(sizes, "start", ["_block"], [F.shiftright("_block", 24)], group, weight="n", total="total")
-    piece = floor_div("start", F.greatest(ceil_div("total", n_lanes), F.lit(2 * shard_rows)))
-    task = F.pmod(F.hash(folder) + piece, F.lit(n_lanes)) * len(SPLITS) + F.col("_split_no")
-    plan = materialize(starts.select(*group, "_block", folder.alias("folder"), task.cast("int").alias("_task")))
-    placed = lookup(blocked, plan, [*group, "_block"], "inner").repartitionById(n_lanes * len(SPLITS), "_task")
-    placed = placed.sortWithinPartitions("folder", *order)
-    return Placement(placed, sorted(measured["folders"]), n_lanes, n_rows, measured["n_unlabelled"] or 0)
-
-
-def _split_no() -> Column:
-    number = F.when(F.col("split").isNull(), _UNLABELLED)
-    for split_no, name in enumerate(SPLITS):
-        number = number.when(F.col("split") == name, split_no)
-    return number.otherwise(F.raise_error(F.concat(F.lit("unknown split: "), "split")))
+    lanes, next_lane = [], 0
+    for size in sizes:
+        width = min(n_lanes, math.ceil(size.n / (_FILL * shard_rows)))
+        lanes.append(size.asDict() | {"_first": next_lane, "_width": width, "_split_no": SPLITS.index(size.split)})
+        next_lane = (next_lane + width) % n_lanes
+    plan_schema = ", ".join(f"{name} string" for name in (*group, "folder")) + ", _first int, _width int, _split_no int"
+
+    # Computed floats may differ in their last bit when a task is retried, so they stay out of the hash.
+    stable = [name for name, dtype in rows.dtypes if dtype not in ("float", "double") and name not in group]
+    identity, order = (["row_id"], ["row_id"]) if "row_id" in stable else (stable, ["perturbation", "readout"])
+    lane = (F.col("_first") + F.pmod(F.hash(*identity), F.col("_width"))) % n_lanes
+    placed = lookup(rows, small_frame(spark, lanes, plan_schema), group, "inner")
+    placed = placed.repartitionById(n_lanes * len(SPLITS), lane * len(SPLITS) + F.col("_split_no"))
+    return Placement(
+        rows=placed.sortWithinPartitions("folder", *order),
+        folders=sorted({size.folder for size in sizes}),
+        n_lanes=n_lanes,
+        n_rows=n_rows,
+        n_unlabelled=sum(size.n for size in counted) - n_rows,
+    )
 
 
-def _task_no(file_name: Column) -> Column:
-    return F.split_part(file_name, F.lit("-"), F.lit(2)).cast("int")
+def split_of(file_name: Column) -> Column:
+    """The split of the task that wrote a file, which Spark names 'part-<task>-...'."""
+    task_no = F.split_part(file_name, F.lit("-"), F.lit(2)).cast("int")
+    return F.get(F.lit(list(SPLITS)), task_no % len(SPLITS))

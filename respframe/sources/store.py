@@ -207,7 +207,7 @@ class ShardStore:
         shards = written.groupBy("shard", "context").agg(datasets.alias("datasets"), *shard_summary())
 
         folder, file_name = F.substring_index("shard", "/", 1), F.substring_index("shard", "/", -1)
-        in_folder = Window.partitionBy("folder").orderBy(placement.order_of(folder, file_name))
+        in_folder = Window.partitionBy("folder").orderBy(split_of(file_name), file_name)
         catalog = shards.withColumn("folder", folder).repartition(placement.n_lanes, "folder").withColumns(
             {
                 "shard_id": F.row_number().over(in_folder).cast("long") - 1,

@@ -40,3 +40,15 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array, toleran
         np.testing.assert_allclose(np.array(actual), np.array(expected), tolerance, tolerance, err_msg=name)
     else:
         np.testing.assert_array_equal(np.array(actual), np.array(expected), name)
+
+
+def tuples(frame, *columns: str) -> list[tuple]:
+    """The rows of a small DataFrame, or some of its columns, as sorted tuples."""
+    rows = frame.select(*columns or frame.columns).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def final_plan(frame) -> str:
+    """The physical plan that was really run for a DataFrame."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
