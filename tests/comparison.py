@@ -51,4 +51,5 @@ def tuples(frame, *columns: str) -> list[tuple]:
 def final_plan(frame) -> str:
     """The physical plan that was really run for a DataFrame."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = frame._jdf.queryExecution().executedPlan()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
