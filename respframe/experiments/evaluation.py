@@ -26,20 +26,27 @@ MODEL_FOLDER = "model"
 EvaluationLog = dict[str, dict[str, float | None]]
 
 
-def evaluate_model(model: Model, folds: Folds, run_dir: str | None = None) -> EvaluationLog:
+def mean_value(rows: DataFrame) -> float | None:
+    return rows.agg(F.avg("value")).first()[0]
+
+
+def evaluate_model(
+    model: Model, folds: Folds, run_dir: str | None = None, train_mean: float | None = None
+) -> EvaluationLog:
     """All registered metrics on the val and test folds, from one scoring pass; also written to `run_dir` if given.
 
     Beside the rounded metrics, the log has the scored and left-out rows and two exact sums of squared errors over
-    the scored rows: the model's, and that of always predicting the mean training value.
+    the scored rows: the model's, and that of always predicting the mean training value. Callers that know that
+    mean can pass it as `train_mean`.
     """
     held_out = [rows.withColumn("split", F.lit(name)) for name, rows in folds._asdict().items() if rows is not None][1:]
     scores = []
     if held_out:
-        train_mean = F.lit(folds.train.agg(F.avg("value")).first()[0]).cast("double")
+        baseline = F.lit(mean_value(folds.train) if train_mean is None else train_mean).cast("double")
         truth, prediction = F.col("value"), F.col("prediction")
         sums = [
             F.sum(squared_error(truth, prediction)).alias("sum_sq"),
-            F.sum(F.when(prediction.isNotNull(), squared_error(truth, train_mean))).alias("baseline_sum_sq"),
+            F.sum(F.when(prediction.isNotNull(), squared_error(truth, baseline))).alias("baseline_sum_sq"),
         ]
         scores = [row.asDict() for row in evaluate(model.predict(stack(held_out)), ["split"], extra=sums).collect()]
     evaluation = _as_log(scores)

@@ -40,10 +40,16 @@ def log10_dose(dose: ColumnLike) -> Column:
     return F.when(column(dose) == 0, -math.inf).otherwise(F.log10(dose))
 
 
-def parse_float(text: Column) -> Column:
-    """A decimal number as a finite 32-bit float, else null. Spark's cast alone would also accept '1f' and '2d'."""
-    number = text.try_cast("double").cast("float")
-    return F.when((F.abs(number) < math.inf) & (F.substring(text, -1, 1) <= "9"), number)
+def parse_floats(texts: ColumnLike) -> Column:
+    """An array of decimal numbers as finite 32-bit floats, with null for all else.
+
+    Spark's cast alone would also accept 'nan', '1f' and '2d'.
+    """
+
+    def checked(text: Column, number: Column) -> Column:
+        return F.when((F.abs(number) < math.inf) & (F.substring(text, -1, 1) <= "9"), number)
+
+    return F.zip_with(texts, column(texts).try_cast("array<double>").cast("array<float>"), checked)
 
 
 def share_of(count: ColumnLike, share: float | Decimal) -> Column:

@@ -100,7 +100,10 @@ def add_gradient(
     dropout: float = 0.0,
     rng: np.random.Generator | None = None,
 ) -> float:
-    """Add the gradient of the batch's sum of squared errors to `gradient`, and return that sum."""
+    """Add the gradient of the batch's sum of squared errors to `gradient`, and return that sum.
+
+    If `gradient` has no rows for the symbols, their vectors count as frozen.
+    """
     pooled = [_pool(parameters.symbols, bags, pooling) for bags in batch.bags]
     prediction, hidden = _later_layers(parameters, _first_layer(parameters, batch, pooled), dropout, rng)
     error = prediction - truth
@@ -108,14 +111,16 @@ def add_gradient(
     for layer in range(len(hidden), 0, -1):
         gradient.weights[layer] += delta.T @ hidden[layer - 1] / (1 - dropout)
         gradient.biases[layer] += delta.sum(axis=0)
-        delta = np.dot(delta, parameters.weights[layer] / (1 - dropout))
+        weights = parameters.weights[layer] / (1 - dropout)
+        delta = delta * weights if len(weights) == 1 else delta @ weights
         delta *= hidden[layer - 1] > 0
 
     parts, part_gradients = _input_parts(parameters), _input_parts(gradient)
     for bags, vectors, part, part_gradient in zip(batch.bags, pooled, parts, part_gradients):
         per_bag = sum_by_index(delta, bags.of_row, len(vectors))
         part_gradient += per_bag.T @ vectors
-        _add_member_gradients(gradient.symbols, parameters.symbols, bags, vectors, per_bag @ part, pooling)
+        if len(gradient.symbols):
+            _add_member_gradients(gradient.symbols, parameters.symbols, bags, vectors, per_bag @ part, pooling)
 
     total, weighted = delta.sum(axis=0), batch.numbers.T @ delta
     gradient.biases[0] += total

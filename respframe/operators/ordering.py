@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from respframe.functions import ColumnLike
 from respframe.functions.draws import draw
-from respframe.session import materialize, task_count
+from respframe.operators.joins import lookup
+from respframe.session import materialize, materialize_measured, task_count
 
-_BLOCKS_PER_TASK = 8
+_BLOCKS_PER_TASK = 64
 
 
 def with_row_id(rows: DataFrame) -> DataFrame:
@@ -24,21 +25,6 @@ def with_row_id(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
 
-def id_blocks(unique_id: ColumnLike, leading: Sequence[str] = ()) -> list[Column]:
-    """Nested blocks of the order (`leading`, `unique_id`), for leading columns with few distinct values.
-
-    Whatever the ids are, an inner block has at most 2^16 rows and an outer one at most 2^24 inner blocks.
-    """
-    outer = F.shiftright(unique_id, 40)
-    return [F.struct(*leading, outer.alias("range")) if leading else outer, F.shiftright(unique_id, 16)]
-
-
-def hash_blocks(rows: DataFrame, hashed: ColumnLike) -> list[Column]:
-    """Equal blocks of the order of a 64-bit hash, several for each task of the cluster."""
-    bits = (_BLOCKS_PER_TASK * task_count(rows.sparkSession) - 1).bit_length()
-    return [F.shiftright(hashed, 64 - bits)]
-
-
 def running_total(
     rows: DataFrame,
     name: str,
@@ -73,15 +59,48 @@ def running_total(
     return blocked.join(starts, keys, "left").select(*rows.columns, *added)
 
 
+class IdIndex:
+    """Where each stretch of a unique 64-bit id starts when groups are ordered by `leading` columns and that id.
+
+    `blocks` has one row per group and block of 2^16 ids, with its `_first` position and its `_n_rows`. As ids are
+    unique, that also bounds a block's rows, however the ids are distributed. The `leading` columns must have few
+    distinct values.
+    """
+
+    def __init__(
+        self, rows: DataFrame, unique_id: str = "row_id", leading: Sequence[str] = (), within: Sequence[str] = ()
+    ):
+        self._id, self._key = unique_id, [*within, *leading, "_block"]
+        self._rows = rows.withColumn("_block", F.shiftright(F.col(unique_id).cast("long"), 16))
+        sizes = self._rows.groupBy(self._key).agg(F.count("*").alias("_n_rows"))
+        # Struct keys get no null filters pushed into one use of `sizes` only, so both uses share one scan.
+        group = {"_group": F.struct(*within)} if within else {}
+        outer = F.struct(*leading, F.shiftright("_block", 24).alias("_range"))
+        starts = running_total(sizes.withColumns(group), "_first", ["_block"], [outer], list(group), weight="_n_rows")
+        self.blocks, measured = materialize_measured(
+            starts.drop("_group").withColumn("_block_no", F.monotonically_increasing_id()),
+            n_rows=F.sum("_n_rows"),
+            largest_group=F.max(F.col("_first") + F.col("_n_rows")),
+        )
+        self.n_rows: int = measured["n_rows"] or 0
+        self.largest_group: int = measured["largest_group"] or 0
+
+    def rows_of(self, blocks: DataFrame) -> DataFrame:
+        """The rows of some of the blocks, each with its block's columns."""
+        return lookup(self._rows, blocks, self._key, "inner")
+
+    def numbered(self, name: str, blocks: DataFrame) -> DataFrame:
+        """Like `rows_of`, with each row's position as `name`. Only these blocks are shuffled and sorted."""
+        in_block = F.row_number().over(Window.partitionBy("_block_no").orderBy(self._id))
+        return self.rows_of(blocks).withColumn(name, F.col("_first") + in_block - 1)
+
+
 def id_position(
-    rows: DataFrame,
-    name: str,
-    unique_id: str = "row_id",
-    leading: Sequence[str] = (),
-    within: Sequence[str] = (),
+    rows: DataFrame, name: str, unique_id: str = "row_id", leading: Sequence[str] = (), within: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each group from 0, by the `leading` columns and then by a unique 64-bit id."""
-    return running_total(rows, name, [unique_id], id_blocks(F.col(unique_id).cast("long"), leading), within)
+    index = IdIndex(rows, unique_id, leading, within)
+    return index.numbered(name, index.blocks).select(*rows.columns, name)
 
 
 def shuffled_position(
@@ -96,7 +115,8 @@ def shuffled_position(
 ) -> DataFrame:
     """Number the rows of each group from 0 in a random order that depends only on the seed and the unique `key`."""
     drawn = rows.withColumn("_draw", draw(seed, purpose, *within, *key))
-    blocks = hash_blocks(rows, "_draw")
+    block_bits = (_BLOCKS_PER_TASK * task_count(rows.sparkSession) - 1).bit_length()
+    blocks = [F.shiftright("_draw", 64 - block_bits)]
     return running_total(drawn, name, ["_draw", *key], blocks, within, weight, total).drop("_draw")
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from respframe.functions.numbers import is_finite, nan_to_null
@@ -56,16 +56,22 @@ def standard_count_preprocessing(matrix: Matrix, top: int = TOP_READOUTS) -> Dat
     kept = materialize(selected.join(matrix.readouts, "pos").select("context", "pos", "readout"))
 
     # All positions are averaged over the same samples, so the mean of means is one sum over the non-zero entries.
-    sums = lookup(normalized, kept, ["context", "pos"], "inner").groupBy(*key, "readout")
-    sums = sums.agg(F.sum("log_value").alias("log_sum"))
+    n_positions = F.count("*").over(Window.partitionBy("context", "readout"))
+    entries = lookup(normalized, kept.withColumn("n_positions", n_positions), ["context", "pos"], "inner")
+    sums = entries.groupBy(*key, "readout").agg(F.sum(F.col("log_value") / F.col("n_positions")).alias("total"))
+    expressed = sums.groupBy(key).agg(F.collect_list(F.struct("readout", "total")).alias("expressed"))
+
+    # The zeros are filled in last, from lists no longer than the panel, so no shuffle ever carries them.
     groups = samples.where(F.col("perturbation").isNotNull()).groupBy(key).agg(F.count("*").alias("n_samples"))
-    widths = kept.groupBy("context", "readout").agg(F.count("*").alias("n_positions"))
-    # Each group unfolds into its context's readouts, a list no longer than the panel, after groups are spread out.
-    panels = widths.groupBy("context").agg(F.collect_list(F.struct("readout", "n_positions")).alias("panel"))
-    spread_out = lookup(groups, panels, "context", "inner").repartition(task_count(samples.sparkSession), *key)
-    dense = spread_out.select(*key, "n_samples", F.inline("panel")).join(sums, [*key, "readout"], "left")
-    value = F.coalesce("log_sum", F.lit(0.0)) / (F.col("n_samples") * F.col("n_positions"))
-    return dense.select(*key, "readout", value.alias("value"), "n_samples")
+    groups = groups.join(expressed, key, "left").repartition(task_count(samples.sparkSession), *key)
+    panels = kept.groupBy("context").agg(F.collect_set("readout").alias("panel"))
+    found = F.coalesce("expressed", F.array())
+    silent = F.transform(
+        F.array_except("panel", found["readout"]),
+        lambda readout: F.struct(readout.alias("readout"), F.lit(0.0).alias("total")),
+    )
+    dense = lookup(groups, panels, "context").select(*key, "n_samples", F.inline(F.concat(found, silent)))
+    return dense.select(*key, "readout", (F.col("total") / F.col("n_samples")).alias("value"), "n_samples")
 
 
 def _with_counts(samples: DataFrame) -> DataFrame:

@@ -2,41 +2,59 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from respframe.functions.numbers import ceil_div, floor_div, nan_to_null
 from respframe.functions.symbols import components
 from respframe.operators.joins import lookup
-from respframe.operators.ordering import id_position, sorted_position
-from respframe.schema import FOLDER_KEYS, SHARD_ROWS
+from respframe.operators.ordering import IdIndex, sorted_position
+from respframe.schema import COVARIATES, FOLDER_KEYS, SHARD_ROWS
+from respframe.session import materialize
 
 # A shard is the `cut`-th run of rows of one of these groups.
 SHARD_GROUP = (*FOLDER_KEYS, "source_file", "split")
 SHARD_KEY = (*SHARD_GROUP, "cut")
 
 
-def shard_summary() -> list[Column]:
-    """Aggregates that describe a shard: its size and its sorted distinct symbols, doses and times.
+def describe_shards(rows: DataFrame, shard_key: Sequence[str]) -> DataFrame:
+    """One row per shard with its size and its sorted distinct datasets, components, readouts, doses and times.
 
     The lists are bounded by the shard size. Vocabularies and sizes are later read from them instead of the rows.
     """
+    # Collecting sets is slow per row, so a hash aggregation first reduces a shard to its samples and its readouts.
+    sample = [name for name in ("dataset", "perturbation", *COVARIATES) if name not in shard_key]
+    sets = [[*shard_key, *sample], [*shard_key, "readout"]]
+    reduced = rows.groupingSets(sets, *shard_key, *sample, "readout").agg(F.count("*").alias("n"))
+
     pieces = F.array_distinct(F.flatten(F.transform(F.collect_set("perturbation"), lambda name: components(name))))
-    return [
-        F.count("*").alias("n_rows"),
+    return reduced.groupBy(*shard_key).agg(
+        F.sum(F.when(F.col("readout").isNotNull(), F.col("n"))).alias("n_rows"),
+        F.sort_array(F.collect_set("dataset")).alias("datasets"),
         F.sort_array(pieces).alias("perturbations"),
         F.sort_array(F.collect_set("readout")).alias("readouts"),
-        # Adding 0.0 turns -0.0 into 0.0, which a set would otherwise keep apart.
-        F.sort_array(F.collect_set(nan_to_null("log_dose") + 0.0)).alias("log_doses"),
-        F.sort_array(F.collect_set(nan_to_null("time_h") + 0.0)).alias("times"),
-    ]
+        F.sort_array(F.collect_set(nan_to_null("log_dose"))).alias("log_doses"),
+        F.sort_array(F.collect_set(nan_to_null("time_h"))).alias("times"),
+    )
 
 
 def with_cut(rows: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Add `cut`, which completes the key of a row's shard. Rows fill the shards of their group in `row_id` order."""
+    """Add `cut`, which completes the key of a row's shard. Rows fill the shards of their group in `row_id` order.
+
+    The rows themselves aren't shuffled. Only the ids of blocks in which a new shard opens are sorted, to find the
+    ids that open one; every row then compares its own id with those.
+    """
     _check_shard_rows(shard_rows)
-    placed = id_position(rows, "_position", within=SHARD_GROUP)
-    return placed.select(*rows.columns, floor_div("_position", shard_rows).alias("cut"))
+    index, first, position = IdIndex(rows, within=SHARD_GROUP), F.col("_first"), F.col("_position")
+    if index.largest_group <= shard_rows:
+        return rows.withColumn("cut", F.lit(0).cast("long"))
+    straddling = index.blocks.where(first % shard_rows + F.col("_n_rows") > shard_rows)
+    opening = index.numbered("_position", straddling).where((position % shard_rows == 0) & (position > first))
+    openers = opening.groupBy("_block_no").agg(F.collect_list("row_id").alias("_openers"))
+    n_opened = F.array_size(F.filter("_openers", lambda opener: opener <= F.col("row_id")))
+    cut = floor_div(first, shard_rows) + F.coalesce(n_opened, F.lit(0))
+    blocks = materialize(index.blocks.join(openers, "_block_no", "left"))
+    return index.rows_of(blocks).select(*rows.columns, cut.alias("cut"))
 
 
 def shard_sizes(rows: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -54,7 +72,7 @@ def number_shards(shards: DataFrame) -> DataFrame:
 
 def plan_catalog(rows: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The catalog of the numbered shards that the rows make, one row per shard."""
-    shards = number_shards(with_cut(rows, shard_rows).groupBy(*SHARD_KEY).agg(*shard_summary()))
+    shards = number_shards(describe_shards(with_cut(rows, shard_rows), SHARD_KEY))
     path = F.format_string("%s_%s/shard_%06d.parquet", *FOLDER_KEYS, "shard_id")
     lists = ["perturbations", "readouts", "log_doses", "times"]
     return shards.select(*FOLDER_KEYS, "shard_id", path.alias("shard_path"), "split", "n_rows", *lists)

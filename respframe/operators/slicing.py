@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from respframe.operators.joins import lookup
-from respframe.operators.ordering import running_total
+from respframe.operators.ordering import IdIndex
 from respframe.schema import FOLDER_KEYS
-from respframe.session import materialize_measured
 
 Positions = int | slice | Sequence[int]
 
@@ -28,29 +26,18 @@ def position_range(positions: Positions, n_rows: int) -> range:
 class RowIndex:
     """Positional access to rows stacked by dataset, context and `row_id`: `RowIndex(rows)[100:200]`.
 
-    The index holds where each block of 2^16 ids starts. A fetch sorts only the blocks that overlap its range.
+    A fetch sorts only the blocks of ids that overlap its range.
     """
 
-    _KEY = (*FOLDER_KEYS, "_block")
-
     def __init__(self, rows: DataFrame):
-        self._columns = rows.columns
-        self._rows = rows.withColumn("_block", F.shiftright(F.col("row_id").cast("long"), 16))
-        sizes = self._rows.groupBy(*self._KEY).agg(F.count("*").alias("_n_rows"))
-        outer = F.struct(*FOLDER_KEYS, F.shiftright("_block", 24).alias("range"))
-        self._blocks, measured = materialize_measured(
-            running_total(sizes, "_first", ["_block"], [outer], weight="_n_rows"), n_rows=F.sum("_n_rows")
-        )
-        self._n_rows = measured["n_rows"] or 0
+        self._columns, self._index = rows.columns, IdIndex(rows, leading=FOLDER_KEYS)
 
     def __len__(self) -> int:
-        return self._n_rows
+        return self._index.n_rows
 
     def __getitem__(self, positions: Positions) -> DataFrame:
         """The rows at `positions`, each with its `row_index`."""
-        wanted = position_range(positions, self._n_rows)
-        first, index = F.col("_first"), F.col("row_index")
-        overlapping = self._blocks.where((first < wanted.stop) & (first + F.col("_n_rows") > wanted.start))
-        position = first + F.row_number().over(Window.partitionBy(*self._KEY).orderBy("row_id")) - 1
-        fetched = lookup(self._rows, overlapping, self._KEY, "inner").select(position.alias("row_index"), *self._columns)
-        return fetched.where((index >= wanted.start) & (index < wanted.stop))
+        wanted, first = position_range(positions, len(self)), F.col("_first")
+        overlapping = self._index.blocks.where((first < wanted.stop) & (first + F.col("_n_rows") > wanted.start))
+        fetched = self._index.numbered("row_index", overlapping).select("row_index", *self._columns)
+        return fetched.where(F.col("row_index").between(wanted.start, wanted.stop - 1))

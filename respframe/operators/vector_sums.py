@@ -17,6 +17,8 @@ def sum_by_index(matrix: np.ndarray, index: np.ndarray, size: int) -> np.ndarray
 
     Slabs of sorted rows are multiplied by 0/1 matrices, which is several times faster than numpy's scatter-add.
     """
+    if size <= _SLAB_ROWS:
+        return (np.arange(size)[:, None] == index).astype(matrix.dtype) @ matrix
     sums = np.zeros((size, matrix.shape[1]), matrix.dtype)
     order = np.argsort(index, kind="stable")
     for start in range(0, len(order), _SLAB_ROWS):

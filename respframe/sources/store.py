@@ -20,7 +20,7 @@ from respframe.functions.symbols import folder_name
 from respframe.operators.joins import lookup
 from respframe.operators.labels import Terms, match_names
 from respframe.operators.ordering import running_total
-from respframe.operators.shards import shard_summary
+from respframe.operators.shards import describe_shards
 from respframe.operators.slicing import Positions, position_range
 from respframe.reporting import report
 from respframe.schema import FOLDER_KEYS, RESPONSE_COLUMNS, RESPONSE_SCHEMA, SHARD_ROWS, require_columns
@@ -125,7 +125,9 @@ class ShardStore:
         require_columns(scan.drop("shard", "shard_row", "file_name"), columns or [], "the store")
         if splits is not None:
             scan = scan.where(split_of(F.col("file_name")).isin(*splits))
-        return lookup(scan, catalog.select("shard", "split"), "shard", "inner").select(*(columns or schema.names), "split")
+        # Files of one name, in whichever folders, come from one task and hold the same split.
+        listed = catalog.select(F.substring_index("shard", "/", -1).alias("file_name"), "split").distinct()
+        return lookup(scan, listed, "file_name", "inner").select(*(columns or schema.names), "split")
 
     def slice(self, positions: Positions) -> DataFrame:
         """The rows at some positions of the shards stacked by folder keys and `shard_id`, with their `row_index`.
@@ -201,17 +203,17 @@ class ShardStore:
 
     def _write_catalogs(self, placement: Placement, schema: StructType, increment: str | None = None) -> None:
         """Describe the shards as they were written, by reading their key columns back."""
-        below, name = ("", "catalog") if increment is None else (f"/increment={increment}", f"catalog-{increment}")
-        written = self._scan([folder + below for folder in placement.folders], schema)
-        datasets = F.sort_array(F.collect_set("dataset"))
-        shards = written.groupBy("shard", "context").agg(datasets.alias("datasets"), *shard_summary())
+        below, name = ("", "catalog") if increment is None else (f"increment={increment}/", f"catalog-{increment}")
+        written = self._scan([f"{folder}/{below}" for folder in placement.folders], schema)
+        shards = describe_shards(written, list(dict.fromkeys(["file_name", *self.keys, "context"])))
 
-        folder, file_name = F.substring_index("shard", "/", 1), F.substring_index("shard", "/", -1)
+        file_name = F.col("file_name")
         in_folder = Window.partitionBy("folder").orderBy(split_of(file_name), file_name)
-        catalog = shards.withColumn("folder", folder).repartition(placement.n_lanes, "folder").withColumns(
+        catalog = shards.withColumn("folder", self._folder).repartition(placement.n_lanes, "folder")
+        catalog = catalog.withColumns(
             {
                 "shard_id": F.row_number().over(in_folder).cast("long") - 1,
-                "file": F.regexp_replace("shard", "^[^/]*/", ""),
+                "file": F.concat(F.lit(below), file_name),
                 "split": split_of(file_name),
                 "dataset": F.when(F.size("datasets") == 1, F.col("datasets")[0]),
                 "row_schema": F.lit(", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)),

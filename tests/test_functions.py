@@ -29,7 +29,7 @@ def test_model_inputs_are_finite(frame):
 
 def test_only_finite_decimal_numbers_parse(apply):
     texts = ["1.5", "-2e1", "3.", "1f", "2D", "nan", "Infinity", "1e39", "", "n/a", None]
-    assert apply(numbers.parse_float(F.col("x")), texts) == [1.5, -20, 3] + [None] * 8
+    assert apply(numbers.parse_floats("x"), [texts], "array<string>") == [[1.5, -20, 3] + [None] * 8]
 
 
 def test_shares_are_exact(apply):
