@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from respframe import files
 from respframe.experiments.data import DataConfig, DataSource
 from respframe.experiments.grids import data_config_checks
 from respframe.experiments.results import EVALUATION_LOG, TRAINING_LOG, logs_named
@@ -19,8 +20,8 @@ from respframe.models.network.weights import Network
 from respframe.operators.joins import stack
 from respframe.operators.labels import Folds
 from respframe.reporting import report
-from respframe.session import materialize
-from respframe.sources import files
+from respframe.session import collect_metadata, materialize
+from respframe.sources.text_files import read_documents
 
 MODEL_FOLDER = "model"
 EvaluationLog = dict[str, dict[str, float | None]]
@@ -57,12 +58,13 @@ def evaluate_model(
 
 def reevaluate_runs(spark: SparkSession, results_root: str, source: DataSource) -> list[str]:
     """Evaluate every saved model below `results_root` on today's rows of its data config. Returns the run folders."""
-    documents = files.read_documents(spark, results_root, f"{{{TRAINING_LOG},{MODEL_FILE}}}")
-    saved = logs_named(documents, MODEL_FILE).select(F.regexp_replace("run_dir", f"/?{MODEL_FOLDER}$", "").alias("run_dir"))
+    documents = read_documents(spark, results_root, f"{{{TRAINING_LOG},{MODEL_FILE}}}")
+    run_of_model = F.regexp_replace("run_dir", f"/?{MODEL_FOLDER}$", "")
+    saved = logs_named(documents, MODEL_FILE).select(run_of_model.alias("run_dir"))
     data_config = field("log", "data_config", "variant")
     runs = logs_named(documents, TRAINING_LOG).where(F.col("log").isNotNull()).join(saved, "run_dir", "left_semi")
-    run_dirs = []
-    for name, *config in sorted(runs.select("run_dir", F.to_json(data_config), *data_config_checks(data_config)).collect()):
+    configs, run_dirs = runs.select("run_dir", F.to_json(data_config), *data_config_checks(data_config)), []
+    for name, *config in sorted(collect_metadata(configs, "runs")):
         run_dirs.append(f"{results_root}/{name}")
         model = load_trained_model(spark, f"{run_dirs[-1]}/{MODEL_FOLDER}")
         evaluate_model(model, source.folds(DataConfig(*config)), run_dirs[-1])
@@ -74,7 +76,8 @@ def evaluate_networks(model_weights: DataFrame, held_out: DataFrame, logs_root:
     scored = trial_predictions(held_out, Network.restore_all(model_weights))
     scores = materialize(evaluate(scored, ["model", "trial", "split"]))
     per_split = F.collect_list(F.struct([name for name in scores.columns if name not in ("model", "trial")]))
-    for folder, trial, splits in scores.groupBy(folder_name("model"), "trial").agg(per_split).collect():
+    per_network = scores.groupBy(folder_name("model"), "trial").agg(per_split)
+    for folder, trial, splits in collect_metadata(per_network, "networks"):
         evaluation = _as_log([split.asDict() for split in splits], f"{folder}/trial_{trial}")
         files.write_json(scores.sparkSession, f"{logs_root}/{folder}/trial_{trial}/{EVALUATION_LOG}", evaluation)
     return scores.where(F.col("n_rows") > 0).drop("n_left_out")
@@ -82,7 +85,7 @@ def evaluate_networks(model_weights: DataFrame, held_out: DataFrame, logs_root:
 
 def logged_scores(spark: SparkSession, results_root: str) -> DataFrame:
     """One row per run below `results_root` and scored split: its parsed `training` log and the logged figures."""
-    documents = files.read_documents(spark, results_root, "*_log.json")
+    documents = read_documents(spark, results_root, "*_log.json")
     training = logs_named(documents, TRAINING_LOG).select("run_dir", F.col("log").alias("training"))
     figures = F.col("log").cast("map<string, map<string, double>>")
     splits = logs_named(documents, EVALUATION_LOG).select(

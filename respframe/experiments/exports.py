@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from respframe import files
 from respframe.functions.numbers import floor_div, is_finite
 from respframe.functions.symbols import folder_name, is_informative, perturbation_type
 from respframe.models.base import MODEL_FILE, load_trained_model
@@ -15,8 +16,7 @@ from respframe.models.network.weights import Network
 from respframe.operators.joins import lookup, stack
 from respframe.operators.ordering import sorted_position
 from respframe.operators.sampling import sample_at_most
-from respframe.session import materialize, materialize_measured, run_concurrently
-from respframe.sources import files
+from respframe.session import collect_metadata, materialize, materialize_measured, run_concurrently
 
 EXPORTED_KINDS = ("context", "perturbation", "readout")
 MAX_EXPORTED_PERTURBATIONS = 10_000
@@ -65,19 +65,21 @@ def learned_vectors(model_weights: DataFrame) -> DataFrame:
 def write_vectors(vectors: DataFrame, path: str) -> None:
     """Write JSON lines of the form {"symbol": [numbers]}, in one folder per model and kind."""
     lines = vectors.select("model", "kind", F.to_json(F.create_map("symbol", "vector")))
-    lines.write.mode("overwrite").partitionBy("model", "kind").text(path)
+    files.replace_table(lines, path, "text", partition_by=["model", "kind"])
 
 
 def read_vectors(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.schema("value string, model string, kind string").text(files.literal_path(path))
-    return lines.select("model", "kind", F.explode(F.from_json("value", "map<string, array<float>>")).alias("symbol", "vector"))
+    entries = F.from_json("value", "map<string, array<float>>")
+    return lines.select("model", "kind", F.explode(entries).alias("symbol", "vector"))
 
 
 def sibling_trials(spark: SparkSession, model_path: str) -> dict[int, Network]:
     """All trials of the saved network at '<config>/trial_<n>/model', found in the neighbouring trial folders."""
     config_dir, _, model_folder = model_path.rstrip("/").rsplit("/", 2)
     saved = files.list_files(spark, [f"{files.literal_path(config_dir)}/trial_*/{model_folder}/{MODEL_FILE}"])
-    names = sorted(row[0] for row in saved.select(F.element_at(F.split("path", "/"), -3)).collect())
+    trial_folders = saved.select(F.element_at(F.split("path", "/"), -3))
+    names = sorted(row[0] for row in collect_metadata(trial_folders, "trials"))
     return {
         int(name.removeprefix("trial_")): load_trained_model(spark, f"{config_dir}/{name}/{model_folder}").network
         for name in names
@@ -118,7 +120,8 @@ def export_predictions(
     )
     write_symbol_info(symbols, out_dir)
 
-    grid = _combinations(symbols, sizes).withColumns({name: F.lit(value) for name, value in conditions._asdict().items()})
+    setting = {name: F.lit(value) for name, value in conditions._asdict().items()}
+    grid = _combinations(symbols, sizes).withColumns(setting)
     truth = measured.where(is_finite("value")).join(_axis(symbols, "perturbation"), "perturbation", "left_semi")
     truth = materialize(truth.groupBy(*EXPORTED_KINDS).agg(F.avg("value").alias("truth")))
     scored = Scorer(list(trials.values())).with_predictions(lookup(grid, truth, EXPORTED_KINDS))

@@ -18,15 +18,19 @@ CONFIG_FIELDS = ("data_config", "model_id", "model_args", "compile")
 
 
 def parse_sweeps(config_files: DataFrame) -> DataFrame:
-    """From (path, body) rows, `path` and the parsed `sweep`; null where the file isn't a whole JSON object."""
-    return config_files.select("path", parse_object("body").alias("sweep"))
+    """Add the parsed `sweep` to (path, body) rows; null where the file isn't a whole JSON object."""
+    return config_files.withColumn("sweep", parse_object("body"))
 
 
 def expand_sweeps(sweeps: DataFrame) -> DataFrame:
     """One row per planned run, with the columns of `RUN_KEY` and the run's settings."""
-    models = sweeps.select("path", "sweep", _entries("model_configs").alias("model_no", "model"))
-    arguments = F.map_entries(field("model", "model_args", "map<string, variant>"))
-    as_texts = F.transform(arguments, lambda argument: _options(argument["key"], argument["value"]))
+    as_written = F.from_json("body", "model_configs array<struct<model_args: map<string, string>>>")["model_configs"]
+    models = sweeps.withColumn("written", as_written).select("*", _entries("model_configs").alias("model_no", "model"))
+    written = F.get("written", "model_no")["model_args"]
+    as_texts = F.transform(
+        F.map_entries(field("model", "model_args", "map<string, variant>")),
+        lambda argument: _options(argument["key"], argument["value"], written[argument["key"]]),
+    )
     models = models.withColumn("arguments", F.coalesce(F.array_sort(as_texts), F.array()))
 
     # A model's combinations are numbered, and a number's digits in the mixed radix of the axis sizes are its choices.
@@ -100,13 +104,18 @@ def _entries(name: str) -> Column:
     return F.posexplode(field("sweep", name, "array<variant>"))
 
 
-def _options(name: Column, value: Column) -> Column:
+def _options(name: Column, value: Column, written: Column) -> Column:
     """A model argument with the JSON texts it can take: the elements of a list, or else its one value."""
     is_axis = F.to_json(value).startswith("[")
-    elements = F.transform(value.try_cast("array<variant>"), lambda element: F.to_json(element))
-    options = F.when(is_axis, elements).otherwise(F.array(F.to_json(value)))
+    elements = F.zip_with(value.try_cast("array<variant>"), F.from_json(written, "array<string>"), _json_text)
+    options = F.when(is_axis, elements).otherwise(F.array(_json_text(value, written)))
     return F.struct(name.alias("name"), is_axis.alias("is_axis"), options.alias("options"))
 
 
+def _json_text(value: Column, written: Column) -> Column:
+    """A value as it was written. A VARIANT would turn 1.0 into 1, and the written text of a string lacks its quotes."""
+    return F.when(F.to_json(value).startswith('"') | written.isNull(), F.to_json(value)).otherwise(written)
+
+
 def _json_string(text: Column) -> Column:
     return F.to_json(text.cast("variant"))

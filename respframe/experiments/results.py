@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from respframe import files
 from respframe.experiments.grids import config_digest, short_hash, target_contexts
 from respframe.functions.documents import field, parse_object
 from respframe.models.network.model import EPOCHS_LOG
@@ -10,7 +11,7 @@ from respframe.operators.joins import lookup
 from respframe.operators.ordering import sorted_position
 from respframe.reporting import report
 from respframe.session import materialize, materialize_measured
-from respframe.sources import files
+from respframe.sources.text_files import read_documents
 
 TRAINING_LOG = "training_log.json"
 EVALUATION_LOG = "evaluation_log.json"
@@ -57,7 +58,8 @@ def write_results_table(runs: DataFrame, csv_path: str) -> DataFrame:
         for split in _HELD_OUT
         if not has_gap[name := _score_name(metric, split)]
     ]
-    placed = sorted_position(runs, "place", [*order, "run_dir"], COMPARABLE_RUNS).withColumn("place", F.col("place") + 1)
+    placed = sorted_position(runs, "place", [*order, "run_dir"], COMPARABLE_RUNS)
+    placed = placed.withColumn("place", F.col("place") + 1)
     complete = placed.drop(*[name for name, is_gappy in has_gap.items() if is_gappy])
     files.write_csv(complete.orderBy(*COMPARABLE_RUNS, "place"), csv_path)
     return placed
@@ -65,7 +67,7 @@ def write_results_table(runs: DataFrame, csv_path: str) -> DataFrame:
 
 def process_results(spark: SparkSession, results_root: str) -> DataFrame:
     """Gather the logs at any depth below `results_root` into the tables 'results.csv' and 'best_runs.csv' there."""
-    runs = evaluated_runs(files.read_documents(spark, results_root, "*_log.json"))
+    runs = evaluated_runs(read_documents(spark, results_root, "*_log.json"))
     files.write_csv(best_runs(runs), f"{results_root}/best_runs.csv")
     return write_results_table(runs, f"{results_root}/results.csv")
 
@@ -91,7 +93,8 @@ def best_runs(runs: DataFrame) -> DataFrame:
 def config_groups(run_files: DataFrame) -> DataFrame:
     """Each trained run with its `config_hash` and the size of the group of runs that differ only in their trial."""
     logs = logs_named(run_files, TRAINING_LOG).where(F.col("log").isNotNull())
-    runs = materialize(logs.select("run_dir", field("log", "trial", "long").alias("trial"), config_digest("log").alias("digest")))
+    trial, digest = field("log", "trial", "long"), config_digest("log")
+    runs = materialize(logs.select("run_dir", trial.alias("trial"), digest.alias("digest")))
     groups = runs.groupBy("digest").agg(
         F.min("run_dir").alias("first_run"), F.count("*").alias("n_runs"), F.count_distinct("trial").alias("n_trials")
     )

@@ -1,15 +1,14 @@
-"""Plain files on any storage that Spark can reach: text, JSON documents and CSV tables."""
+"""Plain files on any storage that Spark can reach: small documents, listings and whole tables."""
 
 import json
 import re
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from respframe.operators.ordering import running_total
 from respframe.session import hadoop_path
 
 # Standard quoting and no trimming, so that any symbol reads back as it was written.
@@ -73,31 +72,26 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "0"
 
 
-def read_documents(spark: SparkSession, root: str, name_pattern: str = "*.json") -> DataFrame:
-    """One row per file below `root`: its relative `path` and its text, `body`."""
-    files = list_files(spark, [literal_path(root)], name_pattern)
-    return files.select(_relative_path(spark, root).alias("path"), F.col("content").cast("string").alias("body"))
+def replace_table(
+    table: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: Any
+) -> None:
+    """Write a table in place of an earlier version of it.
 
-
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """One row per line of the text files below `root`: relative `file_name`, `line_no` from 1 and `body`.
-
-    A large file is read in many splits; its lines are numbered from the splits' line counts.
+    Spark's overwrite mode would clear whatever is at `path`, so anything but the files of such a table is refused.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(literal_path(root))
-    lines = text.select(
-        _relative_path(spark, root).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("body"),
-    )
-    numbered = running_total(lines, "earlier", ["serial"], [F.col("split_start")], within=["file_name"])
-    return numbered.select("file_name", (F.col("earlier") + 1).alias("line_no"), "body")
+    file_system, location = hadoop_path(spark, path)
+    if file_system.exists(location):
+        own = (f"{partition_by[0]}=" if partition_by else "part-", "_SUCCESS", "_temporary")
+        names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+        if foreign := next((name for name in names if not name.startswith(own)), None):
+            raise FileExistsError(f"{path} holds {foreign!r}, which is no part of an earlier result")
+    writer = table.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
+    writer.format(file_format).partitionBy(*partition_by).save(path)
 
 
 def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a table as CSV files with headers, in place of an earlier version."""
-    table.write.mode("overwrite").options(**_CSV_OPTIONS).partitionBy(*partition_by).csv(path)
+    replace_table(table, path, "csv", partition_by, **_CSV_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, separator: str = ",") -> DataFrame:
@@ -111,11 +105,3 @@ def cached_csv(spark: SparkSession, path: str, schema: str, build: Callable[[],
     if not exists(spark, f"{path}/_SUCCESS"):
         write_csv(build(), path)
     return read_csv(spark, path, schema)
-
-
-def _relative_path(spark: SparkSession, root: str) -> Column:
-    file_system, location = hadoop_path(spark, root)
-    depth = file_system.makeQualified(location).depth()
-    below_root = F.regexp_replace("_metadata.file_path", rf"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
-    # The path is percent-encoded, but a plus sign in it stands for itself.
-    return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))

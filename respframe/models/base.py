@@ -7,9 +7,9 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from respframe import files
 from respframe.registry import Registry
 from respframe.schema import DEFAULT_SEED
-from respframe.sources import files
 
 MODEL_FILE = "model.json"
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from respframe import files
 from respframe.models.base import MODELS, Model
 from respframe.operators.joins import lookup
 from respframe.schema import CONTROL
@@ -23,10 +24,10 @@ class MeanBaseline(Model):
         fit_baselines([self], train)
 
     def _save_state(self, path: str) -> None:
-        self._summary.write.mode("overwrite").parquet(f"{path}/means")
+        files.replace_table(self._summary, f"{path}/means")
 
     def _load_state(self, spark: SparkSession, path: str) -> None:
-        self._summary = spark.read.schema(_SUMMARY_SCHEMA).parquet(f"{path}/means")
+        self._summary = spark.read.schema(_SUMMARY_SCHEMA).parquet(files.literal_path(f"{path}/means"))
 
 
 def fit_baselines(models: Iterable[MeanBaseline], train: DataFrame) -> None:

@@ -11,13 +11,15 @@ from respframe.models.network.weights import Network
 from respframe.operators.joins import lookup
 from respframe.reporting import report
 from respframe.schema import SYMBOL_KINDS
+from respframe.session import collect_metadata
 
 Trials = Mapping[tuple[str, int], Network]
+_ENSEMBLE_FIELDS = "model: string, n_trials: long, prediction: double, std_dev: double"
 
 
 def compare_vocabularies(model_weights: DataFrame) -> DataFrame:
     """Per model, trial and vocabulary layer, how it differs from the same layer of the model's lowest trial."""
-    symbols = model_weights.where(F.col("layer").isin(*SYMBOL_KINDS)).select("model", "trial", "layer", "symbol", "row_no")
+    symbols = model_weights.where(F.col("layer").isin(*SYMBOL_KINDS)).drop("weights", "bias")
     lowest = symbols.groupBy("model").agg(F.min("trial").alias("trial"))
     first = symbols.join(lowest, ["model", "trial"], "left_semi")
     first_sizes = first.groupBy("model", "layer").agg(F.count("*").alias("n_first"))
@@ -46,7 +48,7 @@ def compare_vocabularies(model_weights: DataFrame) -> DataFrame:
 
 def models_with_differing_trials(model_weights: DataFrame) -> list[str]:
     differing = compare_vocabularies(model_weights).where(~F.col("is_equal")).select("model").distinct()
-    return sorted(row.model for row in differing.collect())
+    return sorted(row.model for row in collect_metadata(differing, "models"))
 
 
 def mean_and_spread(predictions: Sequence[Column]) -> list[Column]:
@@ -70,7 +72,7 @@ def ensemble_predictions(rows: DataFrame, model_weights: DataFrame) -> DataFrame
         predictions = [F.col("predictions")[no] for no, _ in members]
         size = F.lit(len(predictions)).cast("long")
         ensembles.append(F.struct(F.lit(model).alias("model"), size.alias("n_trials"), *mean_and_spread(predictions)))
-    entries = F.array(ensembles).cast("array<struct<model: string, n_trials: long, prediction: double, std_dev: double>>")
+    entries = F.array(ensembles).cast(f"array<struct<{_ENSEMBLE_FIELDS}>>")
     scored = Scorer(list(trials.values())).with_predictions(rows) if trials else rows
     return scored.select(*rows.columns, F.inline(entries)).where(F.col("prediction").isNotNull())
 
@@ -78,7 +80,11 @@ def ensemble_predictions(rows: DataFrame, model_weights: DataFrame) -> DataFrame
 def trial_predictions(rows: DataFrame, trials: Trials) -> DataFrame:
     """One row per (`model`, `trial`) and input row with that network's `prediction`, from one pass over the rows."""
     entries = [
-        F.struct(F.lit(model).alias("model"), F.lit(trial).cast("long").alias("trial"), F.col("predictions")[no].alias("prediction"))
+        F.struct(
+            F.lit(model).alias("model"),
+            F.lit(trial).cast("long").alias("trial"),
+            F.col("predictions")[no].alias("prediction"),
+        )
         for no, (model, trial) in enumerate(trials)
     ]
     return Scorer(list(trials.values())).with_predictions(rows).select(*rows.columns, F.inline(F.array(entries)))

@@ -5,6 +5,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from respframe import files
 from respframe.functions.draws import uniform
 from respframe.functions.vectors import one_hot, zeros
 from respframe.operators.embeddings import Embedding, pool_components
@@ -36,19 +37,21 @@ class FixedFeatures:
             raise ValueError(f"{measured['n_contexts']} contexts are too many for one-hot features")
         place = F.row_number().over(Window.partitionBy("kind").orderBy("symbol")) - 1
         noise = F.array([2 * uniform(seed, f"readout vector {no}", "symbol") - 1 for no in range(READOUT_WIDTH)])
+        contexts = symbols.where(is_context).select("symbol", one_hot(place, measured["n_contexts"]))
+        readouts = symbols.where(~is_context).select("symbol", noise)
         return cls(
-            symbols.where(is_context).select("symbol", one_hot(place, measured["n_contexts"])).toDF("context", "context_vector"),
+            contexts.toDF("context", "context_vector"),
             genes.table.select("symbol", "vector"),
-            symbols.where(~is_context).select("symbol", noise).toDF("readout", "readout_vector"),
+            readouts.toDF("readout", "readout_vector"),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FixedFeatures":
-        return cls(*[spark.read.parquet(f"{path}/{table.name}") for table in fields(cls)])
+        return cls(*[spark.read.parquet(files.literal_path(f"{path}/{table.name}")) for table in fields(cls)])
 
     def save(self, path: str) -> None:
         for table in fields(self):
-            getattr(self, table.name).write.mode("overwrite").parquet(f"{path}/{table.name}")
+            files.replace_table(getattr(self, table.name), f"{path}/{table.name}")
 
     def with_perturbation_vector(self, rows: DataFrame) -> DataFrame:
         """Add `perturbation_vector`, pooled once per distinct name. The control and unknown components are zeros."""

@@ -63,7 +63,8 @@ def _frozen_vectors(network: Network) -> State:
     layout = network.layout
     vectors = network.table.where(F.col("layer").isin(*SYMBOL_KINDS))
     vectors = vectors.select(parameter_key(layout, network.sizes, "layer", "row_no"), "weights")
-    placeholders = vectors.sparkSession.range(layout.n_dense_rows, numPartitions=1).select("id", zeros(layout.width, "float"))
+    dense_keys = vectors.sparkSession.range(layout.n_dense_rows, numPartitions=1)
+    placeholders = dense_keys.select("id", zeros(layout.width, "float"))
     n_keys = layout.n_dense_rows + sum(network.sizes.values())
     return State.of(placeholders.union(vectors).toDF("key", "vector"), n_keys, layout.width)
 
@@ -84,5 +85,7 @@ def _rmse(state: State, blocks: PackedRows, task: DenseGradientOfBlock) -> float
     if not blocks.n_rows:
         return None
     measure = MeasureBlock(task.layout, task.pooling)
-    errors = state.map_blocks(blocks.table, lambda block, rows: measure(block, task.weights(rows)), measure.SCHEMA, np.float64)
+    errors = state.map_blocks(
+        blocks.table, lambda block, rows: measure(block, task.weights(rows)), measure.SCHEMA, np.float64
+    )
     return math.sqrt(errors.agg(F.sum("sum_sq")).first()[0] / blocks.n_rows)

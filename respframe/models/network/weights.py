@@ -18,6 +18,7 @@ from respframe.functions.arrow import to_lists, to_matrix
 from respframe.models.network.arithmetic import Layout
 from respframe.operators.vocabulary import CONTROL_CODE, Vocabulary
 from respframe.schema import COVARIATES, SYMBOL_KINDS
+from respframe.session import collect_metadata
 
 WEIGHT_COLUMNS = ("layer", "row_no", "symbol", "weights", "bias")
 # Parameters up to this size are broadcast. Beyond it, symbol vectors stay in a table and reach tasks by joins.
@@ -42,7 +43,7 @@ class Network:
     @classmethod
     def restore(cls, table: DataFrame, pooling: str = "mean") -> "Network":
         """The network in `table`. Fails unless all layers are there and their shapes fit together."""
-        return cls._from_shapes(table, table.groupBy("layer").agg(*_shape_columns()).collect(), pooling)
+        return cls._from_shapes(table, _layer_shapes(table), pooling)
 
     @classmethod
     def restore_trial(cls, model_weights: DataFrame, model: str, trial: int) -> "Network":
@@ -52,7 +53,7 @@ class Network:
     def restore_all(cls, model_weights: DataFrame) -> dict[tuple[str, int], "Network"]:
         """Every network of a table that also has the columns `model` and `trial`, in their order."""
         shapes = defaultdict(list)
-        for shape in model_weights.groupBy("model", "trial", "layer").agg(*_shape_columns()).collect():
+        for shape in _layer_shapes(model_weights, "model", "trial"):
             shapes[shape.model, shape.trial].append(shape)
         return {key: cls._from_shapes(_of_trial(model_weights, *key), shapes[key], "mean") for key in sorted(shapes)}
 
@@ -123,8 +124,13 @@ def _of_trial(model_weights: DataFrame, model: str, trial: int) -> DataFrame:
     return model_weights.where((F.col("model") == model) & (F.col("trial") == trial))
 
 
-def _shape_columns() -> list[Column]:
+def _layer_shapes(table: DataFrame, *network_key: str) -> list[Row]:
     length, n_rows = F.size("weights"), F.count("*")
     is_regular = (F.min(length) == F.max(length)) & (F.min("row_no") == 0) & (F.max("row_no") == n_rows - 1)
-    n_bytes = F.sum(8 * length + F.octet_length("symbol") + _BYTES_PER_SYMBOL_ENTRY)
-    return [n_rows.alias("n_rows"), F.max(length).alias("n_columns"), is_regular.alias("is_regular"), n_bytes.alias("n_bytes")]
+    shapes = table.groupBy(*network_key, "layer").agg(
+        n_rows.alias("n_rows"),
+        F.max(length).alias("n_columns"),
+        is_regular.alias("is_regular"),
+        F.sum(8 * length + F.octet_length("symbol") + _BYTES_PER_SYMBOL_ENTRY).alias("n_bytes"),
+    )
+    return collect_metadata(shapes, "network layers")

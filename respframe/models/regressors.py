@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from respframe.functions.vectors import zeros
 from respframe.models.base import MODELS, Model
 from respframe.models.features import FEATURE_COLUMNS, FixedFeatures
-from respframe.session import materialize, materialize_measured
+from respframe.session import materialize_measured
 from respframe.sources.embedding_files import load_embedding
 
 _EXAMPLES_PER_TASK = 20_000
@@ -70,7 +70,8 @@ class FeatureRegressor(Model):
     def _predict(self, rows: DataFrame) -> DataFrame:
         features = F.concat(*FEATURE_COLUMNS)
         filled = F.coalesce(features, zeros(self._regressor.stages[0].numFeatures))
-        predicted = self._regressor.transform(self._features.add_to(rows).withColumn("features", array_to_vector(filled)))
+        embedded = self._features.add_to(rows).withColumn("features", array_to_vector(filled))
+        predicted = self._regressor.transform(embedded)
         is_known = F.col("context_vector").isNotNull() & F.col("readout_vector").isNotNull()
         return predicted.select(*rows.columns, F.when(is_known, F.col("prediction")).alias("prediction"))
 

@@ -68,7 +68,7 @@ def buffered_batches(
             raise ValueError(f"a batch of {batch_size} rows does not fit a buffer of {buffer_rows}")
     sizes, measured = materialize_measured(shard_sizes(rows, shard_rows), largest=F.max("n_rows"))
     if (measured["largest"] or 0) > buffer_rows:
-        log.warning("A shard of %d rows exceeds the buffer of %d, so shards mix poorly", measured["largest"], buffer_rows)
+        log.warning("The largest shard exceeds the buffer of %d rows, so shards mix poorly", buffer_rows)
 
     shards = rank_shards(sizes, SHARD_KEY, [epoch], seed)
     in_shard = Window.partitionBy("shard_rank").orderBy(draw(seed, "in shard", "epoch", "row_id"), "row_id")

@@ -8,7 +8,7 @@ from respframe.functions.symbols import components
 from respframe.operators.joins import lookup
 from respframe.reporting import report
 from respframe.schema import CONTROL, SPLITS
-from respframe.session import materialize, materialize_measured
+from respframe.session import collect_metadata, materialize, materialize_measured
 
 FINDINGS = ("perturbation_not_in_train", "context_not_in_train", "perturbation_in_val_and_test")
 
@@ -46,7 +46,7 @@ def verify_split(pairs: DataFrame) -> None:
     """Report a finished split's findings and sizes. Fail if val and test overlap or a pair has no final label."""
     if report_findings(leakage_findings(pairs))["perturbation_in_val_and_test"]:
         raise ValueError("val and test share a perturbation")
-    for sizes in split_balance(pairs).collect():
+    for sizes in collect_metadata(split_balance(pairs), "datasets"):
         report("Split sizes", sizes.asDict())
         if sizes.n_train + sizes.n_val + sizes.n_test != sizes.n_total:
             raise ValueError(f"dataset {sizes.dataset!r} has pairs that are neither train, val nor test")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from respframe import files
 from respframe.functions.draws import draw
 from respframe.functions.numbers import share_of
 from respframe.operators.joins import lookup
@@ -19,12 +20,12 @@ TEST_SHARE = 0.15
 def context_splits(
     rows: DataFrame, seed: int = DEFAULT_SEED, val_share: float = VAL_SHARE, test_share: float = TEST_SHARE
 ) -> DataFrame:
-    """One row per (context, perturbation) with its `split` and `n_rows`. Each context is drawn on its own.
+    """One row per (context, perturbation) with its `split`. Each context is drawn on its own.
 
     The shares refer to a context's perturbations other than the control, which always trains.
     """
-    counts = rows.groupBy("context", "perturbation").agg(F.count("*").alias("n_rows"))
-    groups = materialize(counts).withColumn("is_control", F.col("perturbation") == CONTROL)
+    distinct = materialize(rows.select("context", "perturbation").distinct())
+    groups = distinct.withColumn("is_control", F.col("perturbation") == CONTROL)
     ranked = shuffled_position(
         groups, "rank", ["perturbation"], seed, "context split", within=["context", "is_control"], total="n"
     )
@@ -35,14 +36,13 @@ def context_splits(
         .when(F.col("rank") < n_val + n_test, "test")
         .otherwise("train")
     )
-    return ranked.select("context", "perturbation", split.alias("split"), "n_rows")
+    return ranked.select("context", "perturbation", split.alias("split"))
 
 
 def with_context_split(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Give every row its perturbation's split, unless the rows bring their own. A row without one fails the job."""
     if "split" not in rows.columns:
-        splits = materialize(context_splits(rows, seed).drop("n_rows"))
-        rows = lookup(rows, splits, ["context", "perturbation"])
+        rows = lookup(rows, materialize(context_splits(rows, seed)), ["context", "perturbation"])
     return rows.withColumn("split", F.coalesce("split", F.raise_error("a row has no split")))
 
 
@@ -121,7 +121,7 @@ def leakage_safe_split(
 def write_split_table(rows: DataFrame, path: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write the leakage-safe split of `rows` as Parquet, verify what was written and return it."""
     pairs = leakage_safe_split(rows, seed)
-    pairs.write.mode("overwrite").parquet(path)
-    written = rows.sparkSession.read.schema(pairs.schema).parquet(path)
+    files.replace_table(pairs, path)
+    written = rows.sparkSession.read.schema(pairs.schema).parquet(files.literal_path(path))
     verify_split(written)
     return written

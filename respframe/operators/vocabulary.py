@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from respframe import files
 from respframe.functions.numbers import model_input
 from respframe.functions.symbols import components
 from respframe.functions.vectors import collect_ordered
@@ -81,7 +82,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
-        return cls(spark.read.schema(VOCABULARY_SCHEMA).parquet(path))
+        return cls(spark.read.schema(VOCABULARY_SCHEMA).parquet(files.literal_path(path)))
 
     @classmethod
     def _number(cls, symbols: DataFrame) -> "Vocabulary":
@@ -89,7 +90,7 @@ class Vocabulary:
         return cls(materialize(numbered))
 
     def save(self, path: str) -> None:
-        self.table.write.mode("overwrite").parquet(path)
+        files.replace_table(self.table, path)
 
     def verify(self) -> "Vocabulary":
         """Fail if a symbol occurs twice within a kind."""
@@ -99,7 +100,8 @@ class Vocabulary:
         return self
 
     def sizes(self) -> dict[str, int]:
-        return self.table.agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in SYMBOL_KINDS]).first().asDict()
+        counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in SYMBOL_KINDS]
+        return self.table.agg(*counts).first().asDict()
 
     def equals(self, other: "Vocabulary") -> bool:
         both = self.table.unionByName(other.table)

@@ -12,7 +12,8 @@ FROM (SELECT row_id, row_number() OVER (ORDER BY dataset, context, row_id) - 1 A
 RAGGED_BATCHES = f"""
 WITH {vocabulary_of("responses")},
 batched AS (
-    SELECT row_id, string_split(perturbation, '+') AS pieces, (row_number() OVER (ORDER BY row_id) - 1) // 5000 AS batch_no
+    SELECT row_id, string_split(perturbation, '+') AS pieces,
+           (row_number() OVER (ORDER BY row_id) - 1) // 5000 AS batch_no
     FROM responses
 ),
 flat AS (

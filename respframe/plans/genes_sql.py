@@ -125,7 +125,9 @@ members AS (
     SELECT unnest(genes) AS symbol, place
     FROM (SELECT genes, row_number() OVER (ORDER BY len(genes) DESC, first_line) AS place FROM pathways)
 ),
-places AS (SELECT symbol, list(place) AS places, (SELECT least(200, count(*)) FROM pathways) AS n FROM members GROUP BY 1)
+places AS (
+    SELECT symbol, list(place) AS places, (SELECT least(200, count(*)) FROM pathways) AS n FROM members GROUP BY 1
+)
 SELECT symbol, [list_contains(places, place)::FLOAT FOR place IN range(1, n + 1)] AS vector FROM places
 """
 

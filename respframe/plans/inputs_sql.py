@@ -50,4 +50,5 @@ vocabulary AS (
 
 def finite(number: str, infinity: int = 0) -> str:
     """`number` as a model input."""
-    return f"CASE WHEN isfinite({number}) THEN {number} WHEN isinf({number}) THEN sign({number}) * {infinity} ELSE 0 END"
+    stand_in = f"sign({number}) * {infinity}"
+    return f"CASE WHEN isfinite({number}) THEN {number} WHEN isinf({number}) THEN {stand_in} ELSE 0 END"

@@ -79,7 +79,8 @@ epochs AS (
     QUALIFY entry_no = max(entry_no) OVER (PARTITION BY run_dir, epoch)
 )
 SELECT run_dir, count(*) AS n_epochs, arg_max_null(train_rmse, epoch) AS last_train_rmse,
-       first(epoch ORDER BY val_rmse, epoch) FILTER (val_rmse IS NOT NULL) AS best_epoch, min(val_rmse) AS best_val_rmse,
+       first(epoch ORDER BY val_rmse, epoch) FILTER (val_rmse IS NOT NULL) AS best_epoch,
+       min(val_rmse) AS best_val_rmse,
        list_avg((list(throughput ORDER BY epoch) FILTER (duration > 0))[2:]) AS rows_per_second
 FROM epochs GROUP BY run_dir
 """

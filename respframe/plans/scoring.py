@@ -73,7 +73,8 @@ def context_validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every saved network on the current val and test rows, and write its evaluation log."""
-    weights, held_out = read_table(spark, data_dir, "model_weights"), of_splits(modelling_rows(spark, data_dir), "val", "test")
+    weights = read_table(spark, data_dir, "model_weights")
+    held_out = of_splits(modelling_rows(spark, data_dir), "val", "test")
     return lower_case_columns(evaluate_networks(weights, held_out, scratch_folder(spark, "evaluations")))
 
 
@@ -87,7 +88,8 @@ def export_ensemble_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     """Export an ensemble's prediction for every context, informative perturbation and readout, measured or not."""
     weights = read_table(spark, data_dir, "model_weights").where(F.col("model") == PRODUCTION_MODEL)
     trials = {trial: network for (_, trial), network in Network.restore_all(weights).items()}
-    return exports.export_predictions(trials, responses(spark, data_dir), EXPORT_CONDITIONS, scratch_folder(spark, "export"))
+    out_dir = scratch_folder(spark, "export")
+    return exports.export_predictions(trials, responses(spark, data_dir), EXPORT_CONDITIONS, out_dir)
 
 
 def export_learned_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,7 +141,9 @@ grid AS (
                 FROM (SELECT *, unnest(contexts) AS context FROM axes)))
 ),
 {forward_pass("grid", "model = 'net_a'")},
-measured AS (SELECT context, perturbation, readout, avg(value) AS truth FROM responses WHERE isfinite(value) GROUP BY ALL)
+measured AS (
+    SELECT context, perturbation, readout, avg(value) AS truth FROM responses WHERE isfinite(value) GROUP BY ALL
+)
 SELECT context, perturbation, readout, avg(prediction) AS prediction, stddev_samp(prediction) AS std_dev, truth
 FROM grid JOIN predictions USING (row_id) LEFT JOIN measured USING (context, perturbation, readout)
 GROUP BY context, perturbation, readout, truth

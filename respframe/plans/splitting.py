@@ -25,13 +25,14 @@ def split_pairs_leakage_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_context_perturbations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each context's perturbations 70/15/15, the control always training, and count the rows that follow."""
-    labelled = splits.with_context_split(responses(spark, data_dir))
-    return labelled.groupBy("context", "perturbation", "split").agg(F.count("*").alias("n_rows"))
+    groups = responses(spark, data_dir).groupBy("context", "perturbation").agg(F.count("*").alias("n_rows"))
+    return splits.with_context_split(materialize(groups)).select("context", "perturbation", "split", "n_rows")
 
 
 def repair_unseen_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the stored split so that train has every held-out perturbation, keeping holdout sizes if possible."""
-    repaired = splits.repair_holdout(labelled_pairs(spark, data_dir).withColumn("was_holdout", F.col("split") != "train"))
+    pairs = labelled_pairs(spark, data_dir).withColumn("was_holdout", F.col("split") != "train")
+    repaired = splits.repair_holdout(pairs)
     old, new = (F.when(F.col(name), "holdout").otherwise("train") for name in ("was_holdout", "is_holdout"))
     return repaired.select(*PAIR, old.alias("old_split"), "unseen", new.alias("new_split"))
 

@@ -4,7 +4,8 @@ from respframe.plans.inputs_sql import LABELLED, PAIRS
 
 SAMPLE_ANNOTATIONS = """
 SELECT DISTINCT source_file, dataset, context, perturbation,
-       CASE WHEN NOT isnan(log_dose) THEN log_dose END AS log_dose, CASE WHEN NOT isnan(time_h) THEN time_h END AS time_h
+       CASE WHEN NOT isnan(log_dose) THEN log_dose END AS log_dose,
+       CASE WHEN NOT isnan(time_h) THEN time_h END AS time_h
 FROM responses
 """
 

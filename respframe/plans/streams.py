@@ -1,5 +1,7 @@
 """Jobs that run a table through a streaming job, delivery by delivery, and return where it ends up."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from respframe.streaming.backfill import backfill
 def stream_flatten_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten fold-change matrices as they arrive; summarise the written rows per dataset, context and readout."""
     genes, out_dir = read_table(spark, data_dir, "panel_genes"), scratch_folder(spark, "long")
-    backfill(spark, data_dir, "signatures", lambda stream, progress: jobs.flatten_arrivals(stream, genes, out_dir, progress))
+    backfill(spark, data_dir, "signatures", partial(jobs.flatten_arrivals, panel_genes=genes, out_dir=out_dir))
     n_samples = F.count_distinct("sample_id").alias("n_samples")
     return checksums(read_long_files(spark, out_dir), ["dataset", "context", "readout"], n_samples)
 
@@ -26,7 +28,7 @@ def stream_shard_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label responses as they arrive and append them to a store; compare its shards with its catalogs."""
     store, pairs = ShardStore(spark, scratch_folder(spark, "store")), materialize(labelled_pairs(spark, data_dir))
     source = labelled_source_hash(spark, data_dir)
-    backfill(spark, data_dir, "responses", lambda stream, progress: jobs.store_arrivals(stream, pairs, store, source, progress))
+    backfill(spark, data_dir, "responses", partial(jobs.store_arrivals, pairs=pairs, store=store, source_hash=source))
     catalog = store.catalog()
     listed = catalog.groupBy(FOLDER_SPLIT).agg(F.sum("n_rows").alias("catalog_rows"))
     summary = checksums(store.read_folders(catalog)).join(listed, FOLDER_SPLIT)
@@ -36,12 +38,12 @@ def stream_shard_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score responses with a saved network as they arrive; rows with unknown symbols get a status instead."""
     scorer, out_dir = Scorer([saved_network(spark, data_dir)]), scratch_folder(spark, "scores")
-    backfill(spark, data_dir, "responses", lambda stream, progress: jobs.score_arrivals(stream, scorer, out_dir, progress))
+    backfill(spark, data_dir, "responses", partial(jobs.score_arrivals, scorer=scorer, out_dir=out_dir))
     return spark.read.schema(jobs.SCORED_SCHEMA).parquet(out_dir).select("row_id", "status", "prediction")
 
 
 def stream_context_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a saved network's running error per context while measurements arrive; return the final figures."""
     scorer, out_dir = Scorer([saved_network(spark, data_dir)]), scratch_folder(spark, "errors")
-    backfill(spark, data_dir, "responses", lambda stream, progress: jobs.track_errors(stream, scorer, out_dir, progress))
+    backfill(spark, data_dir, "responses", partial(jobs.track_errors, scorer=scorer, out_dir=out_dir))
     return jobs.published_errors(spark, out_dir)

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from respframe.experiments.data import DataSource
@@ -58,8 +58,8 @@ def train_user_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_experiment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the mean baselines under two seeds and three ways of holding out; return the scores from their logs."""
-    results_dir = scratch_folder(spark, "results")
-    run_sweep(load_sweep(spark, "baselines"), DataSource(spark, _stored_rows(spark, data_dir)), results_dir, runs_at_once=6)
+    source, results_dir = DataSource(spark, _stored_rows(spark, data_dir)), scratch_folder(spark, "results")
+    run_sweep(load_sweep(spark, "baselines"), source, results_dir, runs_at_once=6)
     scores = logged_scores(spark, results_dir).select(
         field("training", "data_config.name").alias("data_config"),
         field("training", "model_id").alias("model_id"),
@@ -74,16 +74,18 @@ def sweep_network_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     results_dir = scratch_folder(spark, "results")
     run_sweep(load_sweep(spark, "network_depths"), DataSource(spark, _stored_rows(spark, data_dir)), results_dir)
 
-    n_rows = F.col("n_rows")
-    figures = {
-        "n_val": ("val", n_rows),
-        "n_test": ("test", n_rows),
-        "baseline_rmse": ("val", F.sqrt(F.col("baseline_sum_sq") / n_rows)),
-        "val_rmse": ("val", F.sqrt(F.col("sum_sq") / n_rows)),
-        "test_rmse": ("test", F.sqrt(F.col("sum_sq") / n_rows)),
-    }
-    depths = logged_scores(spark, results_dir).groupBy(field("training", "model_args.num_layers", "long").alias("num_layers"))
-    depths = depths.agg(*[F.max(F.when(F.col("split") == split, figure)).alias(name) for name, (split, figure) in figures.items()])
+    def of_split(split: str, figure: Column) -> Column:
+        return F.max(F.when(F.col("split") == split, figure))
+
+    n_rows, num_layers = F.col("n_rows"), field("training", "model_args.num_layers", "long").alias("num_layers")
+    by_depth = logged_scores(spark, results_dir).groupBy(num_layers)
+    depths = by_depth.agg(
+        of_split("val", n_rows).alias("n_val"),
+        of_split("test", n_rows).alias("n_test"),
+        of_split("val", F.sqrt(F.col("baseline_sum_sq") / n_rows)).alias("baseline_rmse"),
+        of_split("val", F.sqrt(F.col("sum_sq") / n_rows)).alias("val_rmse"),
+        of_split("test", F.sqrt(F.col("sum_sq") / n_rows)).alias("test_rmse"),
+    )
     depths = materialize(depths.fillna(0, ["n_val", "n_test"]))
     best = depths.select(F.min(F.struct("val_rmse", "num_layers"))["num_layers"])
     return depths.withColumn("selected", F.col("num_layers") == best.scalar())
@@ -106,7 +108,9 @@ def resume_network_training(spark: SparkSession, data_dir: str) -> DataFrame:
     models = run_concurrently(spark, train, stops, at_once=len(stops))
     baseline_rmse, _ = _validation_errors(models[0], folds)
     curves = [
-        entry | {"run": run, "baseline_rmse": baseline_rmse} for run, model in zip(stops, models) for entry in model.epochs
+        entry | {"run": run, "baseline_rmse": baseline_rmse}
+        for run, model in zip(stops, models)
+        for entry in model.epochs
     ]
     schema = "run string, epoch long, learning_rate double, n_val long, baseline_rmse double, val_rmse double"
     return small_frame(spark, curves, schema)
@@ -120,10 +124,8 @@ def train_network_early_stopping(spark: SparkSession, data_dir: str) -> DataFram
     model.fit(folds.train, folds.val, run_dir).save(spark, f"{run_dir}/{MODEL_FOLDER}")
 
     baseline_rmse, final_rmse = _validation_errors(model, folds)
-    curve = [
-        entry | {"baseline_rmse": baseline_rmse, "is_best": entry["epoch"] == model.best_epoch, "final_rmse": final_rmse}
-        for entry in model.epochs
-    ]
+    errors = {"baseline_rmse": baseline_rmse, "final_rmse": final_rmse}
+    curve = [entry | errors | {"is_best": entry["epoch"] == model.best_epoch} for entry in model.epochs]
     schema = (
         "epoch long, n_val long, baseline_rmse double, train_rmse double, val_rmse double, is_best boolean, "
         "final_rmse double"

@@ -9,8 +9,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +17,7 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_METADATA_ROWS = 1_000_000
 _PROCESS_FOLDER = f"respframe-{uuid.uuid4().hex}"
 
 
@@ -97,10 +97,18 @@ def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFr
     return table, observation.get
 
 
-def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
+def collect_metadata(frame: DataFrame, what: str) -> list[Row]:
+    """Fetch a table with one row per folder, dataset, run or the like. Far too many rows fail instead of flooding."""
+    rows = frame.limit(MAX_METADATA_ROWS + 1).collect()
+    if len(rows) > MAX_METADATA_ROWS:
+        raise ValueError(f"there are more than {MAX_METADATA_ROWS} {what}")
+    return rows
+
+
+def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Use all cores for costly per-row work on a file scan with few splits. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *unique_key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def small_frame(spark: SparkSession, records: list[dict[str, Any]], schema: str) -> DataFrame:

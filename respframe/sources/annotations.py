@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from respframe.files import cached_csv
 from respframe.reporting import report
-from respframe.sources.files import cached_csv
 
 NOMENCLATURE_FILE = "nomenclature.tsv"
 PATHWAY_FILE = "pathways.gmt"

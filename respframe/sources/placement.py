@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from respframe.operators.joins import lookup
 from respframe.schema import SPLITS
-from respframe.session import small_frame, task_count
+from respframe.session import collect_metadata, small_frame, task_count
 
 # Rows reach their lane by hash, so lanes are planned a little short of a full shard.
 _FILL = 0.95
@@ -35,7 +35,7 @@ class Placement:
 def place_rows(rows: DataFrame, keys: Sequence[str], folder: Column, shard_rows: int) -> Placement:
     """Plan the write from one row count per folder and split. Rows without a split are left out."""
     spark, group = rows.sparkSession, [*keys, "split"]
-    counted = rows.groupBy(group).agg(F.count("*").alias("n")).withColumn("folder", folder).collect()
+    counted = collect_metadata(rows.groupBy(group).agg(F.count("*").alias("n")).withColumn("folder", folder), "folders")
     if unknown := {size.split for size in counted} - {*SPLITS, None}:
         raise ValueError(f"unknown splits {sorted(unknown)}; a store takes {SPLITS}")
     sizes = sorted((size for size in counted if size.split), key=lambda size: (size.split, -size.n, size.folder))
@@ -64,7 +64,10 @@ def place_rows(rows: DataFrame, keys: Sequence[str], folder: Column, shard_rows:
     )
 
 
+def task_of(file_name: Column) -> Column:
+    """The number of the task that wrote a file, which Spark names 'part-<task>-...'."""
+    return F.substring_index(F.substring(file_name, len("part-") + 1, 10), "-", 1).cast("int")
+
+
 def split_of(file_name: Column) -> Column:
-    """The split of the task that wrote a file, which Spark names 'part-<task>-...'."""
-    task_no = F.split_part(file_name, F.lit("-"), F.lit(2)).cast("int")
-    return F.get(F.lit(list(SPLITS)), task_no % len(SPLITS))
+    return F.get(F.lit(list(SPLITS)), task_of(file_name) % len(SPLITS))

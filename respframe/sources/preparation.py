@@ -8,11 +8,11 @@
 
 from pyspark.sql import SparkSession
 
+from respframe import files
 from respframe.operators.labels import label_rows, sample_annotations
 from respframe.operators.splits import write_split_table
 from respframe.schema import DEFAULT_SEED
 from respframe.session import spread
-from respframe.sources import files
 from respframe.sources.signatures import read_long_files, write_long_files
 from respframe.sources.store import ShardStore
 from respframe.sources.tables import read_table
@@ -34,7 +34,7 @@ def prepare_store(
         write_long_files(matrices, read_table(spark, data_dir, "panel_genes"), long)
     rows = read_long_files(spark, long)
     if "annotate" in stages:
-        sample_annotations(rows).write.mode("overwrite").parquet(annotations)
+        files.replace_table(sample_annotations(rows), annotations)
     if "split" in stages:
         write_split_table(spark.read.parquet(files.literal_path(annotations)), splits, seed)
     labelled = label_rows(rows, spark.read.parquet(files.literal_path(splits)), keep_unlabelled=True)

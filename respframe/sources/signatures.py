@@ -6,11 +6,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from respframe.files import literal_path, replace_table
 from respframe.functions.numbers import log10_dose, nan_to_null
 from respframe.functions.symbols import folder_name
 from respframe.operators.joins import lookup
 from respframe.reporting import report
-from respframe.sources.files import literal_path
 
 LONG_COLUMNS = ("sample_id", "pos", "dataset", "context", "perturbation", "log_dose", "time_h", "readout", "value")
 LONG_SCHEMA = (
@@ -49,7 +49,7 @@ def flatten(signatures: DataFrame, panel_genes: DataFrame, observation: Observat
 def write_long_files(signatures: DataFrame, panel_genes: DataFrame, path: str) -> DataFrame:
     """Write the flattened rows as Parquet, one folder per source file and in place of earlier output."""
     observation = Observation()
-    flatten(signatures, panel_genes, observation).write.mode("overwrite").partitionBy("folder").parquet(path)
+    replace_table(flatten(signatures, panel_genes, observation), path, partition_by=["folder"])
     report("Flattened rows", observation.get)
     return read_long_files(signatures.sparkSession, path)
 

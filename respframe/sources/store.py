@@ -12,10 +12,12 @@ a folder that is invisible and stale, and never one that is half old and half ne
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from respframe import files
+from respframe.functions.numbers import floor_div
 from respframe.functions.symbols import folder_name
 from respframe.operators.joins import lookup
 from respframe.operators.labels import Terms, match_names
@@ -24,13 +26,12 @@ from respframe.operators.shards import describe_shards
 from respframe.operators.slicing import Positions, position_range
 from respframe.reporting import report
 from respframe.schema import FOLDER_KEYS, RESPONSE_COLUMNS, RESPONSE_SCHEMA, SHARD_ROWS, require_columns
-from respframe.session import materialize, materialize_measured, small_frame
-from respframe.sources import files
-from respframe.sources.placement import Placement, place_rows, split_of
+from respframe.session import collect_metadata, materialize, materialize_measured, small_frame
+from respframe.sources.placement import Placement, place_rows, split_of, task_of
 
 FORMAT_VERSION = 1
 CATALOG_SCHEMA = (
-    "shard_id long, file string, split string, dataset string, context string, datasets array<string>, n_rows long, "
+    "file string, split string, dataset string, context string, datasets array<string>, n_rows long, "
     "perturbations array<string>, readouts array<string>, log_doses array<double>, times array<double>, "
     "row_schema string"
 )
@@ -41,6 +42,7 @@ _SHARD_CODEC = "zstd"
 _SHARD_NAMES = f"*.{_SHARD_CODEC}.parquet"
 # A slice of up to this many shards opens them by name; a longer one opens their folders.
 _MAX_NAMED_SHARDS = 10_000
+_WRITERS_PER_CATALOG_FILE = 48
 
 
 class ShardStore:
@@ -126,18 +128,18 @@ class ShardStore:
         if splits is not None:
             scan = scan.where(split_of(F.col("file_name")).isin(*splits))
         # Files of one name, in whichever folders, come from one task and hold the same split.
-        listed = catalog.select(F.substring_index("shard", "/", -1).alias("file_name"), "split").distinct()
+        listed = catalog.select(_file_name("shard").alias("file_name"), "split").distinct()
         return lookup(scan, listed, "file_name", "inner").select(*(columns or schema.names), "split")
 
     def slice(self, positions: Positions) -> DataFrame:
-        """The rows at some positions of the shards stacked by folder keys and `shard_id`, with their `row_index`.
+        """The rows at some positions of the shards stacked by folder keys and file name, with their `row_index`.
 
         Cumulative catalog sizes tell which shards overlap the range, and only those are read.
         """
-        shards = self.catalog().select(*self.keys, "folder", "shard", "shard_id", "split", "n_rows", "row_schema")
-        blocks = [F.struct(*self.keys, "folder"), F.shiftright("shard_id", 16)]
+        shards = self.catalog().select(*self.keys, "folder", "meta", "shard", "split", "n_rows", "row_schema")
+        blocks = [F.struct(*self.keys, "folder"), F.struct("meta", task_of(_file_name("shard")).alias("task"))]
         shards, measured = materialize_measured(
-            running_total(shards, "first_row", ["shard_id"], blocks, weight="n_rows"), n_rows=F.sum("n_rows")
+            running_total(shards, "first_row", ["shard"], blocks, weight="n_rows"), n_rows=F.sum("n_rows")
         )
         wanted, first = position_range(positions, measured["n_rows"] or 0), F.col("first_row")
         overlapping = shards.where((first < wanted.stop) & (first + F.col("n_rows") > wanted.start))
@@ -161,7 +163,11 @@ class ShardStore:
         tallies = (
             listed.join(present, "shard", "full")
             .groupBy(F.substring_index("shard", "/", 1).alias("folder"))
-            .agg(F.count("*").alias("n_known"), F.count("is_listed").alias("n_listed"), F.count("is_present").alias("n_present"))
+            .agg(
+                F.count("*").alias("n_known"),
+                F.count("is_listed").alias("n_listed"),
+                F.count("is_present").alias("n_present"),
+            )
         )
         is_expected = (
             (F.col("format_version") == FORMAT_VERSION)
@@ -197,7 +203,7 @@ class ShardStore:
         """Write a few datasets at a time, so that a stop loses one step only. A restart skips finished datasets."""
         states = self.states(rows.where(F.col("split").isNotNull()), source_hash)
         unfinished = states.where(F.col("state") != "fresh").select("dataset").distinct()
-        datasets = sorted(row.dataset for row in unfinished.collect())
+        datasets = sorted(row.dataset for row in collect_metadata(unfinished, "datasets"))
         for start in range(0, len(datasets), datasets_per_step):
             self.write(rows.where(F.col("dataset").isin(datasets[start : start + datasets_per_step])), source_hash)
 
@@ -207,22 +213,18 @@ class ShardStore:
         written = self._scan([f"{folder}/{below}" for folder in placement.folders], schema)
         shards = describe_shards(written, list(dict.fromkeys(["file_name", *self.keys, "context"])))
 
+        # A small folder gets one catalog file, and a large one is described by several tasks.
         file_name = F.col("file_name")
-        in_folder = Window.partitionBy("folder").orderBy(split_of(file_name), file_name)
-        catalog = shards.withColumn("folder", self._folder).repartition(placement.n_lanes, "folder")
+        part = floor_div(task_of(file_name), _WRITERS_PER_CATALOG_FILE)
+        catalog = shards.withColumn("folder", self._folder).repartition(placement.n_lanes, "folder", part)
         catalog = catalog.withColumns(
             {
-                "shard_id": F.row_number().over(in_folder).cast("long") - 1,
                 "file": F.concat(F.lit(below), file_name),
                 "split": split_of(file_name),
                 "dataset": F.when(F.size("datasets") == 1, F.col("datasets")[0]),
                 "row_schema": F.lit(", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)),
             }
         )
-        if increment is not None:
-            earlier = self.catalog().where(F.col("meta") != name).groupBy("folder").agg(F.count("*").alias("n_earlier"))
-            catalog = catalog.join(earlier, "folder", "left")
-            catalog = catalog.withColumn("shard_id", F.col("shard_id") + F.coalesce("n_earlier", F.lit(0)))
         catalog = catalog.select("folder", *StructType.fromDDL(CATALOG_SCHEMA).names)
         self._replacing(catalog, meta=name).option("compression", "snappy").parquet(self.root)
 
@@ -267,13 +269,17 @@ class ShardStore:
         return table.select(parts[0].alias("folder"), parts[1].alias("meta"), "*")
 
 
+def _file_name(path: str) -> Column:
+    return F.substring_index(path, "/", -1)
+
+
 def _below_folder(path: Column) -> Column:
     return F.substring_index(path, "/folder=", -1)
 
 
 def _folders_and_schema(catalog: DataFrame) -> tuple[list[str], StructType]:
     """The folders that a part of the catalog touches, and the one schema that their shards must share."""
-    folders = catalog.select("folder", "row_schema").distinct().collect()
+    folders = collect_metadata(catalog.select("folder", "row_schema").distinct(), "folders")
     schemas = {folder.row_schema for folder in folders} or {RESPONSE_SCHEMA}
     if len(schemas) > 1:
         raise ValueError(f"folders with different schemas cannot be stacked: {sorted(schemas)}")

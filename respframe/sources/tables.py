@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from respframe import files
 from respframe.schema import require_columns
-from respframe.sources import files
+from respframe.sources.text_files import read_documents, read_lines
 
 _LINES = "file_name string, line_no long, body string"
 
@@ -41,9 +42,9 @@ SCHEMAS = {
 
 # These tables may also be given as a folder of the original text files.
 _TEXT_READERS = {
-    "vector_lines": files.read_lines,
-    "annotation_lines": files.read_lines,
-    "run_files": files.read_documents,
+    "vector_lines": read_lines,
+    "annotation_lines": read_lines,
+    "run_files": read_documents,
 }
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from respframe import files
 from respframe.functions.numbers import is_finite
 from respframe.models.metrics import error_totals
 from respframe.models.network.scoring import Scorer
 from respframe.operators.labels import label_rows
 from respframe.reporting import report
 from respframe.session import small_frame
-from respframe.sources import files
 from respframe.sources.signatures import flatten
 from respframe.sources.store import ShardStore
 from respframe.sources.tables import SCHEMAS
@@ -31,7 +31,7 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_increme
     return reader.parquet(inbox)
 
 
-def flatten_arrivals(signatures: DataFrame, panel_genes: DataFrame, out_dir: str, checkpoint: str) -> None:
+def flatten_arrivals(signatures: DataFrame, checkpoint: str, panel_genes: DataFrame, out_dir: str) -> None:
     """Append the long rows of arriving fold-change matrices to a Parquet table."""
     rows = flatten(signatures, panel_genes, observation="flattening").drop("folder")
     query = _drain(rows.writeStream.format("parquet").option("path", out_dir), checkpoint)
@@ -40,7 +40,9 @@ def flatten_arrivals(signatures: DataFrame, panel_genes: DataFrame, out_dir: str
             report("Flattened rows", counts.asDict())
 
 
-def store_arrivals(responses: DataFrame, pairs: DataFrame, store: ShardStore, source_hash: str, checkpoint: str) -> None:
+def store_arrivals(
+    responses: DataFrame, checkpoint: str, pairs: DataFrame, store: ShardStore, source_hash: str
+) -> None:
     """Label arriving rows by the split table `pairs` and append them to the store."""
 
     def append(rows: DataFrame, batch_id: int) -> None:
@@ -50,20 +52,21 @@ def store_arrivals(responses: DataFrame, pairs: DataFrame, store: ShardStore, so
     _drain(responses.writeStream.foreachBatch(append), checkpoint)
 
 
-def score_arrivals(responses: DataFrame, scorer: Scorer, out_dir: str, checkpoint: str) -> None:
+def score_arrivals(responses: DataFrame, checkpoint: str, scorer: Scorer, out_dir: str) -> None:
     """Append arriving rows with `prediction` and `status`: 'scored', or which kind of symbol was unknown."""
 
     def append(rows: DataFrame, batch_id: int) -> None:
         scored = scorer.with_prediction(scorer.networks[0].vocabulary.with_unknown_kind(rows))
         status = F.coalesce(F.concat(F.lit("unknown_"), "unknown_kind"), F.lit("scored"))
-        increment = F.lit(_increment_name(rows, batch_id))
-        result = scored.select("row_id", "context", "value", status.alias("status"), "prediction", increment.alias("increment"))
-        result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("increment").parquet(out_dir)
+        increment = F.lit(_increment_name(rows, batch_id)).alias("increment")
+        result = scored.select("row_id", "context", "value", status.alias("status"), "prediction", increment)
+        writer = result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("increment").parquet(out_dir)
 
     _drain(responses.writeStream.foreachBatch(append), checkpoint)
 
 
-def track_errors(responses: DataFrame, scorer: Scorer, out_dir: str, checkpoint: str) -> None:
+def track_errors(responses: DataFrame, checkpoint: str, scorer: Scorer, out_dir: str) -> None:
     """Keep a network's error totals per context, and publish them after each increment.
 
     The state is one count and one sum per context. A network too large to broadcast cannot score inside the
@@ -73,13 +76,13 @@ def track_errors(responses: DataFrame, scorer: Scorer, out_dir: str, checkpoint:
     if scorer.is_broadcast:
         scored = scorer.with_prediction(measured)
     else:
-        score_arrivals(measured, scorer, f"{checkpoint}/scored", f"{checkpoint}/scoring")
+        score_arrivals(measured, f"{checkpoint}/scoring", scorer, f"{checkpoint}/scored")
         reader = responses.sparkSession.readStream.schema(SCORED_SCHEMA).option("recursiveFileLookup", True)
         scored = reader.parquet(f"{checkpoint}/scored/*")
     totals = scored.where(F.col("prediction").isNotNull()).groupBy("context").agg(*error_totals())
 
     def publish(figures: DataFrame, batch_id: int) -> None:
-        figures.write.mode("overwrite").parquet(f"{out_dir}/as_of={batch_id}")
+        files.replace_table(figures, f"{out_dir}/as_of={batch_id}")
         files.write_json(figures.sparkSession, f"{out_dir}/_latest.json", {"as_of": batch_id})
 
     _drain(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)

@@ -50,12 +50,15 @@ def write_awkward_copy(source_dir: str, target_dir: Path) -> None:
         "split_labels": f"SELECT * REPLACE ({pair}) FROM split_labels",
         "model_weights": f"SELECT * REPLACE ({_renamed('symbol', CONTEXTS | DATASETS)} AS symbol) FROM model_weights",
         "signatures": f"""
-            SELECT * REPLACE ({_renamed("cell_type", CONTEXTS)} AS cell_type, source_file || repeat('λ', 200) AS source_file,
-                              {_spoiled("dose_um", "sample_id")} AS dose_um, {_spoiled("time_h", "sample_id")} AS time_h)
+            SELECT * REPLACE ({_renamed("cell_type", CONTEXTS)} AS cell_type,
+                              source_file || repeat('λ', 200) AS source_file,
+                              {_spoiled("dose_um", "sample_id")} AS dose_um,
+                              {_spoiled("time_h", "sample_id")} AS time_h)
             FROM signatures""",
         "assay_info": f"SELECT * REPLACE ({_renamed('cell_line', CONTEXTS)} AS cell_line) FROM assay_info",
         "assay_matrix": f"""
-            SELECT * REPLACE (list_transform(zscores, lambda z, no: ({_spoiled("z", "sig_id || no")})::FLOAT) AS zscores)
+            SELECT sig_id, assay,
+                   list_transform(zscores, lambda z, no: ({_spoiled("z", "sig_id || no")})::FLOAT) AS zscores
             FROM assay_matrix""",
         "cells": f"""
             SELECT * REPLACE ({_renamed("cell_line", CONTEXTS)} AS cell_line) FROM cells

@@ -5,7 +5,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 
 def connect(data_dir: str):
@@ -33,7 +32,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
 def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array, tolerance: float) -> None:
     np.testing.assert_array_equal(actual.is_null(), expected.is_null(), f"nulls of {name}")
     if pa.types.is_nested(actual.type):
-        np.testing.assert_array_equal(pc.list_value_length(actual), pc.list_value_length(expected), f"lengths of {name}")
+        np.testing.assert_array_equal(actual.value_lengths(), expected.value_lengths(), f"lengths of {name}")
         _assert_same_values(name, actual.flatten(), expected.flatten(), tolerance)
     elif pa.types.is_floating(actual.type):
         assert actual.type == expected.type, name

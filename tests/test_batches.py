@@ -63,7 +63,8 @@ def test_buffered_batches_repeat_for_an_epoch_and_differ_between_epochs(rows):
 def test_without_a_batch_size_each_shard_is_a_batch(rows):
     result = batches.buffered_batches(rows, None, shard_rows=150).collect()
     sizes = Counter(row.shard_rank for row in result)
-    assert {(row.batch_no, row.slot) for row in result} == {(rank, slot) for rank in sizes for slot in range(sizes[rank])}
+    expected = {(rank, slot) for rank in sizes for slot in range(sizes[rank])}
+    assert {(row.batch_no, row.slot) for row in result} == expected
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,9 @@ SAMPLES = "context string, perturbation string, values array<double>"
 READOUTS = "pos long, readout string"
 
 
-@pytest.mark.parametrize(("name", "expected"), [("mean_aggregation", (4 + 20) / 2), ("median_aggregation", (2.5 + 20) / 2)])
+@pytest.mark.parametrize(
+    ("name", "expected"), [("mean_aggregation", (4 + 20) / 2), ("median_aggregation", (2.5 + 20) / 2)]
+)
 def test_replicates_merge_per_position_first(frame, name, expected):
     measurements = [[1.0, 20.0, None], [2.0, math.nan, None], [3.0, None, math.nan], [10.0, None, None]]
     matrix = Matrix(frame(SAMPLES, [("c", "p", row) for row in measurements]), frame(READOUTS, enumerate("RRS")))
@@ -35,14 +37,17 @@ def test_count_preprocessing_of_a_dense_matrix(frame):
     peers = [log_dispersion[bins == own] for own in bins]
     scores = [(own - p.mean()) / p.std(ddof=1) if len(p) > 1 else 1 for own, p in zip(log_dispersion, peers)]
     expected = {
-        (f"p{group}", str(pos)): np.log1p(scaled[group::2, pos]).mean() for pos in np.argsort(scores)[-10:] for group in (0, 1)
+        (f"p{group}", str(pos)): np.log1p(scaled[group::2, pos]).mean()
+        for pos in np.argsort(scores)[-10:]
+        for group in (0, 1)
     }
     assert {(row.perturbation, row.readout): row.value for row in result} == pytest.approx(expected)
 
 
 def test_growth_screen_names_and_unstandardised_values(frame):
     guides = ["guide_id\tgene_name", "g+1\tOLD", "n\tNEGATIVE", "g+1\tNEW"]
-    lines = frame("file_name string, line_no long, body string", [("guides.tsv", no, g) for no, g in enumerate(guides, 1)])
+    numbered = [("guides.tsv", *line) for line in enumerate(guides, 1)]
+    lines = frame("file_name string, line_no long, body string", numbered)
     screen = frame(
         "guide_pair string, line_m_r1 float, line_m_r2 float",
         [("g+1++n", 1.0, 2.0), ("n++n", 1.0, None), ("x+y++g+1", math.inf, 1.0)],
@@ -88,7 +93,8 @@ def test_a_users_context_is_converted_once_and_again_when_it_changes(spark, fram
 
 def test_a_context_with_unnamed_rows_is_rejected(spark, frame, tmp_path):
     registry = ContextRegistry()
-    registry.add_context("c", lambda: Matrix.from_wide(frame("perturbation string, `R.1` double", [(None, 1.0)]), ["R.1"]))
+    wide = frame("perturbation string, `R.1` double", [(None, 1.0)])
+    registry.add_context("c", lambda: Matrix.from_wide(wide, ["R.1"]))
     with pytest.raises(ValueError, match="lack a perturbation or readout name"):
         registry.load("c", ContextCache(spark, str(tmp_path)), "raw")
 

@@ -33,7 +33,8 @@ def test_principal_components(spark, data_dir, duck):
 def test_axes_without_variance_score_zero(frame):
     embedding = Embedding(frame(VECTORS, [("A", [1e6, 0.1, 1.0]), ("B", [1e6 + 2, 0.1, 3.0])]))
     root = 2**0.5
-    np.testing.assert_allclose([row[1] for row in tuples(embedding.reduced(4).table)], [[-root, 0, 0, 0], [root, 0, 0, 0]])
+    scores = [vector for _, vector in tuples(embedding.reduced(4).table)]
+    np.testing.assert_allclose(scores, [[-root, 0, 0, 0], [root, 0, 0, 0]])
     assert Embedding(frame(VECTORS, [])).reduced(2).verified().table.isEmpty()
 
 
@@ -55,7 +56,8 @@ def test_tree_features(spark, data_dir, duck):
 def test_a_users_embedding_loads_with_prefix_and_zero_control(spark, frame, monkeypatch):
     registry = EMBEDDINGS.copy()
     monkeypatch.setattr(embedding_files, "EMBEDDINGS", registry)
-    registry.add("own", lambda *_: Embedding(frame("symbol string, vector array<double>", [("A", [1.0]), ("Control", [2.0])])))
+    table = frame("symbol string, vector array<double>", [("A", [1.0]), ("Control", [2.0])])
+    registry.add("own", lambda *_: Embedding(table))
     loaded = load_embedding(spark, "own", "", symbol_prefix="B_")
     assert tuples(loaded.numbered()) == [("B_A", [1], 1), ("Control", [0], 0)]
     with pytest.raises(ValueError, match="unknown embedding"):
@@ -100,7 +102,8 @@ def test_rename_rules(frame):
         "C\tpseudogene\tC1ORF2\tOLD",
         "c\tpseudogene\t\t",
     ]
-    table = frame("file_name string, line_no long, body string", [("nomenclature.tsv", *line) for line in enumerate(lines, 1)])
+    numbered = [("nomenclature.tsv", *line) for line in enumerate(lines, 1)]
+    table = frame("file_name string, line_no long, body string", numbered)
     assert tuples(rename_map(table).where("symbol != rename_to")) == [
         ("C1ORF2", "C", True, False),
         ("NA", "C1orf2", False, True),

@@ -6,15 +6,15 @@ import pytest
 import yaml
 from pyspark.sql import functions as F
 
-from respframe import cli
+from respframe import cli, files
 from respframe.experiments import exports
 from respframe.experiments.results import config_groups
 from respframe.experiments.sweeps import load_sweep, plan_runs, shipped_sweeps
 from respframe.models.network.weights import Network
 from respframe.plans import runs
 from respframe.plans.inputs import responses
-from respframe.sources import files
 from respframe.sources.tables import read_table
+from respframe.sources.text_files import read_documents
 
 EVERYTHING = {"training_contexts": "", "val_and_test_from": "all"}
 
@@ -27,8 +27,14 @@ def sweep_of(data_config, model_id, **model_args):
     }
 
 
+def spelled(arguments):
+    """As text, 0.0 differs from 0."""
+    return json.dumps(arguments, sort_keys=True)
+
+
 def csv_rows(folder):
-    return [row for path in sorted(folder.rglob("part-*.csv")) for row in csv.DictReader(path.read_text().splitlines(True))]
+    texts = [path.read_text() for path in sorted(folder.rglob("part-*.csv"))]
+    return [row for text in texts for row in csv.DictReader(text.splitlines(keepends=True))]
 
 
 def test_grid_expansion_equals_nested_loops(spark, data_dir):
@@ -44,16 +50,19 @@ def test_grid_expansion_equals_nested_loops(spark, data_dir):
             for picks in product(*map(enumerate, axes.values())):
                 choice = ",".join(f"{name}={no}" for name, (no, _) in zip(axes, picks))
                 arguments = model["model_args"] | {name: value for name, (_, value) in zip(axes, picks)}
-                expected[path, env_no, data_no, model_no, choice] = (environment["trial"], model["model_id"], arguments)
+                key = (path, env_no, data_no, model_no, choice)
+                expected[key] = (environment["trial"], model["model_id"], spelled(arguments))
     expanded = runs.expand_config_grid(spark, data_dir).collect()
-    assert {run[:5]: (run.trial, run.model_id, json.loads(run.model_args)) for run in expanded} == expected != {}
+    found = {run[:5]: (run.trial, run.model_id, spelled(json.loads(run.model_args))) for run in expanded}
+    assert found == expected != {}
     assert sorted(run[:5] for run in runs.thin_config_grid(spark, data_dir).collect()) == sorted(expected)
 
 
 def test_axes_may_hold_any_json(spark):
     trainers = [None, {"max_epochs": 1, "devices": [0, 1]}, {'say "x"': "a,b"}]
     planned = plan_runs(spark, sweep_of(EVERYTHING, "network", trainer=trainers, resume_from=None))
-    assert [run.model_args for run in planned if run.trial == 1] == [{"trainer": t, "resume_from": None} for t in trainers]
+    expected = [{"trainer": trainer, "resume_from": None} for trainer in trainers]
+    assert [run.model_args for run in planned if run.trial == 1] == expected
     assert len({run.config_hash for run in planned}) == 3 and len({run.folder for run in planned}) == 6
     assert plan_runs(spark, sweep_of(EVERYTHING, "network", dropout=[])) == []
 
@@ -87,7 +96,8 @@ def test_from_raw_rows_to_exported_predictions_on_the_command_line(spark, data_d
         cli.run(spark, ["train", str(config), str(results)])
 
     first, second = sorted(results.glob("network_*/trial_*"))
-    (group,) = config_groups(files.read_documents(spark, str(results))).select("config_hash", "n_trials").distinct().collect()
+    groups = config_groups(read_documents(spark, str(results)))
+    (group,) = groups.select("config_hash", "n_trials").distinct().collect()
     assert (first.parent.name, 2) == (f"network_{group.config_hash}", group.n_trials)
 
     evaluation = json.loads((second / "evaluation_log.json").read_text())
@@ -100,9 +110,12 @@ def test_from_raw_rows_to_exported_predictions_on_the_command_line(spark, data_d
     assert [row["place"] for row in table] == ["1", "2"] and "model_args" in table[0] and "peak_mb" not in table[0]
 
     cli.run(spark, ["export", str(second / "model"), data_dir, str(out), "--dataset", "atlas_p1"])
-    n_contexts, n_perturbations, n_readouts = (len(csv_rows(out / f"{kind}_info.csv")) for kind in exports.EXPORTED_KINDS)
+    n_contexts, n_perturbations, n_readouts = (
+        len(csv_rows(out / f"{kind}_info.csv")) for kind in exports.EXPORTED_KINDS
+    )
     predictions = csv_rows(out / "predictions")
-    assert len(predictions) == n_contexts * n_perturbations * n_readouts > 0 and all(row["std_dev"] for row in predictions)
+    assert len(predictions) == n_contexts * n_perturbations * n_readouts > 0
+    assert all(row["std_dev"] for row in predictions)
     assert len(list(out.glob("predictions/folder=*"))) == n_contexts
 
 

@@ -2,7 +2,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from respframe.sources import files
+from respframe import files
 from respframe.sources.tables import read_table
 from tests.comparison import tuples
 
@@ -43,3 +43,11 @@ def test_the_fingerprint_follows_the_files(spark, tmp_path):
     assert files.fingerprint(spark, str(tmp_path)) == before
     (tmp_path / "b").write_text("2")
     assert files.fingerprint(spark, str(tmp_path)) != before
+
+
+def test_a_rerun_replaces_its_table_but_never_other_files(spark, tmp_path):
+    for n_rows in (5, 3):
+        files.replace_table(spark.range(n_rows), str(tmp_path / "table"))
+    with pytest.raises(FileExistsError, match="'table'"):
+        files.replace_table(spark.range(1), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 3

@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from respframe.functions import documents, numbers, symbols, vectors
 from respframe.registry import Registry
@@ -42,7 +41,8 @@ def test_every_component_but_the_control_gets_its_technique(apply):
 
 
 def test_informative_symbols(apply):
-    informative, others = ["CRISPRi_A", "aspirin", "vitaminD", "Q", "a\nb😀"], ["Control", "ZQ-1", "9a", "", "éa", "aBc"]
+    informative = ["CRISPRi_A", "aspirin", "vitaminD", "Q", "a\nb😀"]
+    others = ["Control", "ZQ-1", "9a", "", "éa", "aBc"]
     assert apply(symbols.is_informative("x"), informative + others) == [True] * 5 + [False] * 6
 
 

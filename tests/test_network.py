@@ -76,7 +76,9 @@ def test_optimizers_descend_a_parabola(name, first_step):
     assert abs(position[0]) < 0.1
 
 
-@pytest.mark.parametrize("arguments", [{"optimizer_name": "Lion"}, {"pooling": "min"}, {"dropout": 1}, {"batch_size": 0}])
+@pytest.mark.parametrize(
+    "arguments", [{"optimizer_name": "Lion"}, {"pooling": "min"}, {"dropout": 1}, {"batch_size": 0}]
+)
 def test_impossible_arguments_are_rejected(arguments):
     with pytest.raises(ValueError):
         ResponseNetwork(**arguments)
@@ -102,7 +104,8 @@ def test_strict_scoring_fails_on_unknown_symbols(spark, data_dir, folds):
 
 def test_networks_too_large_to_broadcast_score_the_same(spark, data_dir, duck, monkeypatch):
     monkeypatch.setattr(weights, "MAX_BROADCAST_BYTES", 0)
-    assert_same_rows(scoring.ensemble_scores(spark, data_dir).toArrow(), run_sql(duck, scoring_sql.ENSEMBLE_PREDICTIONS))
+    scores = scoring.ensemble_scores(spark, data_dir).toArrow()
+    assert_same_rows(scores, run_sql(duck, scoring_sql.ENSEMBLE_PREDICTIONS))
 
 
 def test_networks_too_large_to_broadcast_train_the_same(folds, trained, monkeypatch):
@@ -134,7 +137,8 @@ def test_early_stopping_keeps_the_best_epoch(folds, tmp_path):
 
 def test_fine_tuning_equals_plain_gradient_descent(spark, data_dir, duck):
     inputs = scoring_sql.forward_pass("modelling", scoring_sql.PRODUCTION_NETWORK)
-    rows = run_sql(duck, f"WITH {MODELLING}, {inputs} SELECT split, value, signal FROM signal_0 JOIN modelling USING (row_id)")
+    statement = f"WITH {MODELLING}, {inputs} SELECT split, value, signal FROM signal_0 JOIN modelling USING (row_id)"
+    rows = run_sql(duck, statement)
     features, truth, split = np.array(rows["signal"].to_pylist()), np.array(rows["value"]), np.array(rows["split"])
     stored = saved_network(spark, data_dir).table.orderBy("row_no").collect()
     layers = [np.array([[*row.weights, row.bias] for row in stored if row.layer == f"dense_{no}"]) for no in range(3)]
@@ -146,7 +150,8 @@ def test_fine_tuning_equals_plain_gradient_descent(spark, data_dir, duck):
             taken.append(np.column_stack([np.maximum(signal, 0) if no else signal, np.ones(len(truth))]))
             signal = taken[-1] @ layer.T
         error = signal[:, 0] - truth
-        expected.append({"epoch": epoch} | {f"{s}_rmse": np.sqrt(np.mean(error[split == s] ** 2)) for s in ("train", "val")})
+        errors = {f"{name}_rmse": np.sqrt(np.mean(error[split == name] ** 2)) for name in ("train", "val")}
+        expected.append({"epoch": epoch} | errors)
         delta = (2 * error * (split == "train") / np.sum(split == "train"))[:, None]
         for layer, velocity, layer_input in reversed(list(zip(layers, velocities, taken))):
             velocity[:] = 0.9 * velocity + delta.T @ layer_input

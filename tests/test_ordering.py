@@ -42,7 +42,8 @@ def test_weighted_running_total_with_group_total(spark):
 
 def test_sorted_positions_span_many_ranges(frame, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    words = [(group, f"{text}{no}") for group in ("a", "b") for text in ("", "Z", "z", "😀", "￮") for no in range(20)]
+    texts = [f"{start}{no}" for start in ("", "Z", "z", "😀", "￮") for no in range(20)]
+    words = [(group, text) for group in ("a", "b") for text in texts]
     rows = frame("g string, word string", [*words, (None, "x"), (None, "y")])
     expected = [(None, "x", 0), (None, "y", 1), *numbered(words, lambda row: row[0])]
     assert tuples(sorted_position(rows, "at", ["word"], ["g"])) == expected

@@ -24,7 +24,8 @@ def test_a_hot_pair_is_split_over_tasks_when_the_labels_are_too_large_to_broadca
     text = F.col("id").cast("string")
     pair = {"dataset": F.substring(text, 1, 1), "context": F.substring(text, -1, 1), "perturbation": text}
     labels = spark.range(1000).withColumns(pair | {"label_id": F.col("id"), "split": F.lit("train")})
-    ids = spark.range(60_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000), "id").toDF("id", "row_id")
+    skewed = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
+    ids = spark.range(60_000).select(skewed, "id").toDF("id", "row_id")
     assert "skew=true" in final_plan(label_rows(ids.withColumns(pair), pair_splits(labels)))
 
 

@@ -74,12 +74,13 @@ def test_context_split_sizes_and_independence(frame):
     rows = [(context, f"p{no}") for context, n in (("six", 6), ("ten", 10), ("many", 47)) for no in range(n)]
     rows += [("ten", "Control")] * 3
     result = tuples(splits.context_splits(frame("context string, perturbation string", rows)))
-    sizes = Counter((context, split) for context, _, split, _ in result)
-    assert [sizes[context, split] for context in ("six", "ten", "many") for split in ("val", "test")] == [0, 0, 1, 1, 7, 7]
-    assert ("ten", "Control", "train", 3) in result
+    sizes = Counter((context, split) for context, _, split in result)
+    for split in ("val", "test"):
+        assert [sizes[context, split] for context in ("six", "ten", "many")] == [0, 1, 7]
+    assert ("ten", "Control", "train") in result
 
     alone = frame("context string, perturbation string", [row for row in rows if row[0] == "many"] * 2)
-    assert set(tuples(splits.with_context_split(alone))) == {row[:3] for row in result if row[0] == "many"}
+    assert set(tuples(splits.with_context_split(alone))) == {row for row in result if row[0] == "many"}
 
 
 def test_an_existing_split_is_kept_and_must_be_complete(frame):

@@ -5,10 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from respframe import ShardStore, Vocabulary
+from respframe import ShardStore, Vocabulary, files
 from respframe.operators.shards import size_summary
 from respframe.schema import RESPONSE_COLUMNS
-from respframe.sources import files
 from respframe.sources.flat_folders import read_flat_folders
 from respframe.sources.preparation import prepare_store
 from tests.comparison import tuples
@@ -122,7 +121,7 @@ def test_refresh_rebuilds_exactly_the_damaged_folders(spark, store, rows, root):
     next(folders[1].glob("meta=manifest/*.json")).write_bytes(GARBAGE)
     next(folders[2].glob("*.parquet")).unlink()
     next(folders[3].glob("meta=catalog/*.parquet")).write_bytes(GARBAGE)
-    intact = {path: time for path, time in snapshot(root).items() if root / path.relative_to(root).parts[0] in folders[4:]}
+    intact = {path: time for path, time in snapshot(root).items() if set(path.parents) & set(folders[4:])}
 
     states = store.refresh(rows, lambda stale: rows.join(stale, ["dataset", "context"], "left_semi"), "v1")
     assert [state for _, state in tuples(states, "folder", "state")] == [
@@ -161,8 +160,7 @@ def test_a_replayed_increment_adds_nothing_twice(store, rows):
     for _ in range(2):
         store.append(late, "late", "v1")
     assert tuples(store.read()) == labelled(rows.union(late))
-    ids = store.catalog().groupBy("folder").agg(F.sort_array(F.collect_list("shard_id"))).collect()
-    assert all(listed == list(range(len(listed))) for _, listed in ids)
+    assert store.slice(0).first().value >= 0 > store.slice(-1).first().value
     assert {row.state for row in store.states(rows, "v1").collect()} == {"fresh"}
 
 

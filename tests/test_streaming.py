@@ -22,7 +22,8 @@ def test_a_crash_between_shards_and_commit_loses_and_doubles_nothing(spark, data
     store, pairs = ShardStore(spark, str(tmp_path / "store")), labelled_pairs(spark, data_dir)
 
     def ingest():
-        jobs.store_arrivals(jobs.read_arrivals(spark, inbox, "responses", 1), pairs, store, "v1", str(tmp_path / "progress"))
+        stream = jobs.read_arrivals(spark, inbox, "responses", 1)
+        jobs.store_arrivals(stream, str(tmp_path / "progress"), pairs, store, "v1")
 
     def crash(*_):
         raise InterruptedError
@@ -37,7 +38,7 @@ def test_a_crash_between_shards_and_commit_loses_and_doubles_nothing(spark, data
 def test_errors_are_published_after_every_increment(spark, data_dir, inbox, tmp_path):
     stream, out_dir = jobs.read_arrivals(spark, inbox, "responses", 1), str(tmp_path / "errors")
     assert jobs.published_errors(spark, out_dir).isEmpty()
-    jobs.track_errors(stream, Scorer([saved_network(spark, data_dir)]), out_dir, str(tmp_path / "progress"))
+    jobs.track_errors(stream, str(tmp_path / "progress"), Scorer([saved_network(spark, data_dir)]), out_dir)
     (_, first), (_, second) = sorted(spark.read.parquet(out_dir).groupBy("as_of").sum("n_rows").collect())
     assert 0 < first < second == jobs.published_errors(spark, out_dir).groupBy().sum("n_rows").first()[0]
 

@@ -13,7 +13,9 @@ ROWS = "id int, dataset string, context string, perturbation string, readout str
 
 @pytest.fixture(scope="module")
 def vocabulary(spark):
-    return Vocabulary.from_symbols(spark, dataset=["d"], context=["c", "Control"], perturbation=["B", "A"], readout=["r"])
+    return Vocabulary.from_symbols(
+        spark, dataset=["d"], context=["c", "Control"], perturbation=["B", "A"], readout=["r"]
+    )
 
 
 def test_the_control_is_perturbation_zero_even_if_absent(vocabulary):
@@ -59,8 +61,10 @@ def test_estimated_symbol_counts_are_close(spark, data_dir, duck):
 def test_estimated_medians_split_their_group_in_half(spark):
     group = F.when(F.col("id") >= 200, "Control").otherwise(F.floor(F.sqrt("id")).cast("string"))
     value = F.when(F.col("id") % 50 == 49, float("nan")).otherwise(F.exp(F.hash("id") / 1e9))
-    rows = spark.range(60_000).select(F.lit("c"), group, F.lit("r"), value).toDF("context", "perturbation", "readout", "value")
-    values = dict(rows.where("NOT isnan(value)").groupBy("perturbation").agg(F.sort_array(F.collect_list("value"))).collect())
+    columns = {"context": F.lit("c"), "perturbation": group, "readout": F.lit("r"), "value": value}
+    rows = spark.range(60_000).withColumns(columns)
+    finite = rows.where("NOT isnan(value)").groupBy("perturbation")
+    values = dict(finite.agg(F.sort_array(F.collect_list("value"))).collect())
     for row in estimate_replicate_medians(rows).collect():
         own = values[row.perturbation]
         below, above = bisect.bisect_left(own, row.median_value), len(own) - bisect.bisect_right(own, row.median_value)
