@@ -79,7 +79,7 @@ def replace_table(
 
     Spark's overwrite mode would clear whatever is at `path`, so anything but the files of such a table is refused.
     """
-    file_system, location = hadoop_path(spark, path)
+    file_system, location = hadoop_path(table.sparkSession, path)
     if file_system.exists(location):
         own = (f"{partition_by[0]}=" if partition_by else "part-", "_SUCCESS", "_temporary")
         names = (entry.getPath().getName() for entry in file_system.listStatus(location))

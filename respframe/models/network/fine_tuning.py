@@ -73,7 +73,7 @@ def _mean_gradient(state: State, blocks: PackedRows, task: DenseGradientOfBlock)
     if not blocks.n_rows:
         return None, np.zeros_like(task.dense)
     width = task.layout.width
-    sums = sum_vectors(state.map_blocks(blocks.table, task, task.SCHEMA, np.float64), width).toArrow().sort_by("key")
+    sums = sum_vectors(state.map_blocks(blocks.read(), task, task.SCHEMA, np.float64), width).toArrow().sort_by("key")
     means = to_matrix(sums["vector"], width) / blocks.n_rows
     gradient = means[1:]
     frozen = task.layout.view(gradient)
@@ -86,6 +86,6 @@ def _rmse(state: State, blocks: PackedRows, task: DenseGradientOfBlock) -> float
         return None
     measure = MeasureBlock(task.layout, task.pooling)
     errors = state.map_blocks(
-        blocks.table, lambda block, rows: measure(block, task.weights(rows)), measure.SCHEMA, np.float64
+        blocks.read(), lambda block, rows: measure(block, task.weights(rows)), measure.SCHEMA, np.float64
     )
     return math.sqrt(errors.agg(F.sum("sum_sq")).first()[0] / blocks.n_rows)

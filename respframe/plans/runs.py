@@ -13,23 +13,23 @@ RANDOM_SEARCH_PROBABILITY = 0.3
 
 def results_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the logs of all evaluated runs into one ranked table, which is also written as CSV."""
-    runs = results.evaluated_runs(_files_under(spark, data_dir, "results"))
+    runs = results.evaluated_runs(_logs(spark, data_dir))
     return results.write_results_table(runs, scratch_folder(spark, "results")).drop("training_contexts", "model_args")
 
 
 def best_run_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each model's best configuration on validation and report its test score, for comparison figures."""
-    return results.best_runs(results.evaluated_runs(_files_under(spark, data_dir, "results")))
+    return results.best_runs(results.evaluated_runs(_logs(spark, data_dir)))
 
 
 def group_runs_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs that differ only in their random start and could form an ensemble."""
-    return results.config_groups(_files_under(spark, data_dir, "results"))
+    return results.config_groups(_logs(spark, data_dir))
 
 
 def learning_curve_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each run's epochs: its best validation error and its throughput after warming up."""
-    return results.learning_curves(_files_under(spark, data_dir, "results"))
+    return results.learning_curves(_logs(spark, data_dir))
 
 
 def expand_config_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,11 @@ def validate_data_configs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files_under(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "run_files").where(F.col("path").startswith(f"{folder}/")), "path")
+    return read_table(spark, data_dir, "run_files").where(F.col("path").startswith(f"{folder}/"))
+
+
+def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(_files_under(spark, data_dir, "results"), "path")
 
 
 def _sweeps(spark: SparkSession, data_dir: str) -> DataFrame:

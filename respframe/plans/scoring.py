@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from respframe.experiments import exports
 from respframe.experiments.evaluation import evaluate_networks
-from respframe.models import METRICS, create_model, leaderboard
+from respframe.models import METRICS, MODELS, create_model, leaderboard
 from respframe.models.baselines import fit_baselines
 from respframe.models.ensembles import ensemble_predictions
 from respframe.models.metrics import errors_by_context
@@ -19,6 +19,7 @@ from respframe.plans.inputs import (
     responses,
     saved_network,
 )
+from respframe.reporting import report
 from respframe.session import scratch_folder
 from respframe.sources.tables import read_table
 
@@ -49,6 +50,8 @@ def baseline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         """The largest absolute error."""
         return F.max(F.abs(truth - prediction))
 
+    report("Compared models", {name: MODELS.describe(name) for name in BASELINES})
+    report("Metrics", {name: metrics.describe(name) for name in metrics.names()})
     rows, models = modelling_rows(spark, data_dir), {name: create_model(name) for name in BASELINES}
     fit_baselines(models.values(), of_splits(rows, "train"))
     return lower_case_columns(leaderboard(models, of_splits(rows, "val", "test"), metrics))

@@ -59,9 +59,7 @@ def replace_store_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_contexts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled responses, then open some contexts by name or name fragment, with chosen columns."""
-    store = ShardStore(spark, scratch_folder(spark, "store"))
-    rows = labelled_rows(spark, data_dir, keep_unlabelled=True)
-    store.write(rows, labelled_source_hash(spark, data_dir), columns=["row_id", *RESPONSE_COLUMNS])
+    store = _store_with_ids(spark, data_dir)
     return store.read(REQUESTED_CONTEXTS, columns=["row_id", "context", "perturbation", "readout", "value"])
 
 
@@ -79,3 +77,17 @@ def slice_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch by position the stacked rows from a third of the way through up to the middle."""
     index = RowIndex(responses(spark, data_dir).select("row_id", *PAIR, "readout", "value"))
     return index[len(index) // 3 : len(index) // 2]
+
+
+def slice_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the labelled responses and fetch their second sixth by position, opening only the shards it overlaps."""
+    store = _store_with_ids(spark, data_dir)
+    n_rows = store.catalog().agg(F.sum("n_rows")).first()[0] or 0
+    return store.slice(slice(n_rows // 6, n_rows // 3))
+
+
+def _store_with_ids(spark: SparkSession, data_dir: str) -> ShardStore:
+    store = ShardStore(spark, scratch_folder(spark, "store"))
+    rows = labelled_rows(spark, data_dir, keep_unlabelled=True)
+    store.write(rows, labelled_source_hash(spark, data_dir), columns=["row_id", *RESPONSE_COLUMNS])
+    return store

@@ -17,7 +17,9 @@ from respframe.plans.genes import KNOCKOUT_PREFIX, PCA_DIMENSIONS
 from respframe.plans.inputs import lower_case_columns, modelling_rows, of_splits, saved_network
 from respframe.schema import RESPONSE_COLUMNS
 from respframe.session import materialize, run_concurrently, scratch_folder, small_frame
+from respframe.sources.contexts import ContextCache
 from respframe.sources.embedding_files import load_embedding
+from respframe.sources.studies import builtin_contexts
 
 NARROW_NETWORK = {
     "embedding_dim": 32,
@@ -30,6 +32,7 @@ NARROW_NETWORK = {
     "seed": 17,
 }
 PREDICTION_COLUMNS = ("row_id", "split", "value", "prediction")
+SCORE_COLUMNS = ("split", "n_rows", "RMSE", "MAE", "R2", "Pearson")
 
 
 def tree_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +67,20 @@ def run_experiment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         field("training", "data_config.name").alias("data_config"),
         field("training", "model_id").alias("model_id"),
         field("training", "trial", "long").alias("trial"),
-        *["split", "n_rows", "RMSE", "MAE", "R2", "Pearson"],
+        *SCORE_COLUMNS,
     )
     return lower_case_columns(scores)
 
 
+def benchmark_cached_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the single-cell screen into cached contexts and run all baselines on them; return the logged scores."""
+    registry, cache = builtin_contexts(spark, data_dir), ContextCache(spark, scratch_folder(spark, "contexts"))
+    results_dir = scratch_folder(spark, "results")
+    run_sweep(load_sweep(spark, "screen_baselines"), DataSource(spark, registry=registry, cache=cache), results_dir)
+    model_id = field("training", "model_id").alias("model_id")
+    return lower_case_columns(logged_scores(spark, results_dir).select(model_id, *SCORE_COLUMNS))
+
+
 def sweep_network_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one network per depth and, from their logs, select the one with the lowest validation error."""
     results_dir = scratch_folder(spark, "results")

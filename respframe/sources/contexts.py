@@ -60,7 +60,7 @@ class ContextCache:
         store = ShardStore(self.spark, self.root, label=cache_label(study.context_id(), preprocessing))
         recipe = hashlib.sha256(f"{study.source_hash}/{preprocessing}/{self.seed}".encode()).hexdigest()[:16]
         states = store.refresh(wanted.withColumn("dataset", F.lit(study.name)), convert, recipe)
-        return store.read_folders(store.catalog().join(states, "folder", "left_semi"))
+        return store.read_folders(store.catalog().join(states.where("is_current"), "folder", "left_semi"))
 
     def _finish(self, rows: DataFrame, study: Study) -> DataFrame:
         """Verify preprocessed rows and complete them to labelled response rows."""

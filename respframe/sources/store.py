@@ -63,8 +63,8 @@ class ShardStore:
 
     def write(
         self, rows: DataFrame, source_hash: str, columns: Sequence[str] = RESPONSE_COLUMNS, load_no: int = 1
-    ) -> None:
-        """Replace the folders that the labelled rows belong to and leave all others untouched.
+    ) -> list[str]:
+        """Replace the folders that the labelled rows belong to and return their names. Others stay untouched.
 
         Rows whose `split` is null are dropped and reported. Manifests record `source_hash` and `load_no`.
         """
@@ -72,6 +72,7 @@ class ShardStore:
         if placement.folders:
             self._write_catalogs(placement, rows.select(*columns).schema)
             self._write_manifests(placement, source_hash, load_no)
+        return placement.folders
 
     def append(
         self, rows: DataFrame, increment: str, source_hash: str, columns: Sequence[str] = RESPONSE_COLUMNS
@@ -189,15 +190,15 @@ class ShardStore:
         """Rebuild the wanted folders that aren't fresh and return the states found before.
 
         `rows_of` gives the labelled rows for a table of folder keys. It isn't called if all folders are fresh.
+        `is_current` is false for a stale folder that got no rows, whose old shards must not be read.
         """
         is_stale = F.col("state") != "fresh"
         states, counts = materialize_measured(
-            self.states(wanted, source_hash), fresh=F.count_if(~is_stale), rebuilt=F.count_if(is_stale)
+            self.states(wanted, source_hash), fresh=F.count_if(~is_stale), stale=F.count_if(is_stale)
         )
-        if counts["rebuilt"]:
-            self.write(rows_of(states.where(is_stale).select(*self.keys)), source_hash)
-        report("Store folders", counts)
-        return states
+        written = self.write(rows_of(states.where(is_stale).select(*self.keys)), source_hash) if counts["stale"] else []
+        report("Store folders", counts | {"rebuilt": len(written)})
+        return states.withColumn("is_current", ~is_stale | F.col("folder").isin(written))
 
     def build(self, rows: DataFrame, source_hash: str, datasets_per_step: int = 4) -> None:
         """Write a few datasets at a time, so that a stop loses one step only. A restart skips finished datasets."""

@@ -5,6 +5,7 @@ import pytest
 
 from respframe import PREPROCESSINGS, ContextCache, ContextRegistry, Matrix
 from respframe.operators.preprocessing import standard_count_preprocessing
+from respframe.plans import ingest, training
 from respframe.sources.growth_screen import viability_matrix
 from respframe.sources.studies import builtin_contexts
 from tests.comparison import tuples
@@ -105,3 +106,12 @@ def test_built_in_contexts_of_different_studies_stack(spark, learnable_dir, tmp_
     rows = registry.load(wanted, ContextCache(spark, str(tmp_path)))
     assert tuples(rows.select("context").distinct()) == [(name,) for name in sorted(wanted)]
     assert "no_info" in reports("Signatures of the compound assay")[0]
+
+
+def test_baselines_run_on_cached_contexts(spark, learnable_dir):
+    rows = ingest.ingest_cell_screen(spark, learnable_dir).toPandas()
+    means = rows[rows.split == "train"].groupby(["context", "readout"]).value.mean().rename("mean")
+    test = rows[rows.split == "test"].join(means, on=["context", "readout"])
+    scores = training.benchmark_cached_contexts(spark, learnable_dir)
+    (logged,) = scores.where("model_id = 'readout_mean' AND split = 'test'").collect()
+    assert (logged.n_rows, logged.mae) == (len(test), pytest.approx((test.value - test["mean"]).abs().mean(), abs=1e-4))

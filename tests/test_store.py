@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from respframe import ShardStore, Vocabulary, files
 from respframe.operators.shards import size_summary
-from respframe.schema import RESPONSE_COLUMNS
+from respframe.plans import storage
+from respframe.plans.inputs import labelled_rows
+from respframe.schema import PAIR, RESPONSE_COLUMNS
 from respframe.sources.flat_folders import read_flat_folders
 from respframe.sources.preparation import prepare_store
 from tests.comparison import tuples
@@ -187,3 +189,12 @@ def test_flat_folders_take_each_split_from_their_own_catalog(spark, tmp_path):
 def test_later_preparation_stages_run_again_from_written_output(spark, data_dir, tmp_path):
     first = tuples(prepare_store(spark, data_dir, str(tmp_path)).read())
     assert tuples(prepare_store(spark, "no longer there", str(tmp_path), start_at="split").read()) == first != []
+
+
+def test_a_stored_slice_holds_consecutive_source_rows(spark, data_dir):
+    source = {row.row_id: row for row in labelled_rows(spark, data_dir).select("row_id", *PAIR, "split").collect()}
+    fetched = sorted(storage.slice_stored_rows(spark, data_dir).select("row_index", "row_id", *PAIR, "split").collect())
+    start, stop = len(source) // 6, len(source) // 3
+    assert [row.row_index for row in fetched] == list(range(start, stop))
+    assert [row[2:4] for row in fetched] == sorted(row[1:3] for row in source.values())[start:stop]
+    assert all(row[1:] == source.pop(row.row_id) for row in fetched)
