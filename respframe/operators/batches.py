@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from respframe.functions.draws import draw, uniform
 from respframe.functions.numbers import ceil_div, floor_div
 from respframe.functions.vectors import collect_ordered
+from respframe.operators.joins import lookup
 from respframe.operators.ordering import id_position, running_total, shuffled_position
-from respframe.operators.shards import SHARD_KEY, shard_sizes, with_shard
+from respframe.operators.shards import SHARD_KEY, ShardCuts
 from respframe.reporting import log
 from respframe.schema import DEFAULT_SEED, FOLDER_KEYS, SHARD_ROWS
 from respframe.session import materialize, materialize_measured
@@ -58,40 +59,49 @@ def buffered_batches(
     Shards enter a buffer in random order. Whenever it holds more than `buffer_rows`, random batches leave until it
     doesn't; at the end the rest leaves. Without a batch size, each shard is one batch. Returns `row_id`,
     `shard_rank`, `batch_no` and `slot`.
-
-    No buffer is ever filled. Taking random rows out is the same as giving each row an exponential waiting time, and
-    when a shard enters follows from the shard sizes alone. Sorting by the time of leaving gives the order.
     """
     if batch_size is not None:
         _check_batch_size(batch_size)
         if batch_size > buffer_rows:
             raise ValueError(f"a batch of {batch_size} rows does not fit a buffer of {buffer_rows}")
-    sizes, measured = materialize_measured(shard_sizes(rows, shard_rows), largest=F.max("n_rows"))
-    if (measured["largest"] or 0) > buffer_rows:
+    cuts = ShardCuts(rows, shard_rows)
+    if cuts.largest_shard > buffer_rows:
         log.warning("The largest shard exceeds the buffer of %d rows, so shards mix poorly", buffer_rows)
+    shards = materialize(rank_shards(cuts.shards(), SHARD_KEY, [epoch], seed))
 
-    shards = rank_shards(sizes, SHARD_KEY, [epoch], seed)
-    in_shard = Window.partitionBy("shard_rank").orderBy(draw(seed, "in shard", "epoch", "row_id"), "row_id")
-    turn = F.row_number().over(in_shard).cast("long") - 1
     if batch_size is None:
-        sharded = with_shard(rows, materialize(shards), shard_rows)
-        return sharded.select("row_id", "shard_rank", F.col("shard_rank").alias("batch_no"), turn.alias("slot"))
-
-    shards, clock = materialize_measured(
-        _with_entry_time(materialize(shards), batch_size, buffer_rows), end=F.sum("drain_time")
-    )
-    end = F.lit(clock["end"] or 0)
-    # Waiting times are evenly spaced quantiles, so at least the expected number of rows has left at any time and
-    # no row can land in a batch that is due before its shard enters.
-    leaves = F.col("entry_time") + F.floor(-F.log1p(-turn / F.col("n_rows")) * _TICKS)
-    leaves_last = end + F.floor(uniform(seed, "last rows", "epoch", "row_id") * _TICKS)
-    timed = with_shard(rows, shards, shard_rows).select(
-        "row_id", "shard_rank", F.when(leaves < end, leaves).otherwise(leaves_last).alias("_leaves")
-    )
-    # About one buffer of rows leaves per unit of time, so these blocks hold 1/64 of a buffer.
+        batch = [F.col("shard_rank").alias("batch_no"), _turn_in_shard(seed).alias("slot")]
+        return lookup(cuts.rows(), shards, SHARD_KEY).select("row_id", "shard_rank", *batch)
+    if cuts.n_rows <= buffer_rows:
+        # A buffer that takes all rows shuffles them uniformly.
+        ranked = lookup(cuts.rows(), shards, SHARD_KEY).select("row_id", "shard_rank")
+        return _cut_batches(shuffled_position(ranked, "_position", ["row_id"], seed, f"buffer {epoch}"), batch_size)
+
+    timed = materialize(_with_leaving_time(cuts.rows(), _with_entry_time(shards, batch_size, buffer_rows), seed))
+    # About one buffer of rows leaves per unit of time, so the inner blocks hold 1/64 of a buffer.
     blocks = [F.shiftright("_leaves", 46), F.shiftright("_leaves", 26)]
-    placed = running_total(materialize(timed), "_position", ["_leaves", "row_id"], blocks)
-    return _cut_batches(placed.drop("_leaves"), batch_size)
+    return _cut_batches(running_total(timed, "_position", ["_leaves", "row_id"], blocks).drop("_leaves"), batch_size)
+
+
+def _turn_in_shard(seed: int) -> Column:
+    in_shard = Window.partitionBy("shard_rank").orderBy(draw(seed, "in shard", "epoch", "row_id"), "row_id")
+    return F.row_number().over(in_shard).cast("long") - 1
+
+
+def _with_leaving_time(rows: DataFrame, shards: DataFrame, seed: int) -> DataFrame:
+    """Each row's `shard_rank` and the time it `_leaves` the buffer.
+
+    No buffer is ever filled. Taking random rows out is the same as giving each row an exponential waiting time, and
+    when a shard enters follows from the shard sizes alone. The waiting times of a shard are evenly spaced
+    quantiles, so at least the expected number of rows has left at any time, and no row can land in a batch that is
+    due before its shard enters.
+    """
+    shards, clock = materialize_measured(shards, end=F.sum("drain_time"))
+    leaves = F.col("entry_time") + F.floor(-F.log1p(-F.col("turn") / F.col("n_rows")) * _TICKS)
+    leaves_last = clock["end"] + F.floor(uniform(seed, "last rows", "epoch", "row_id") * _TICKS)
+    waiting = lookup(rows, shards, SHARD_KEY).withColumn("turn", _turn_in_shard(seed))
+    leaving_time = F.when(leaves < clock["end"], leaves).otherwise(leaves_last)
+    return waiting.select("row_id", "shard_rank", leaving_time.alias("_leaves"))
 
 
 def _with_entry_time(shards: DataFrame, batch_size: int, buffer_rows: int) -> DataFrame:

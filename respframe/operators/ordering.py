@@ -110,14 +110,13 @@ def shuffled_position(
     seed: int,
     purpose: str,
     within: Sequence[str] = (),
-    weight: str | None = None,
     total: str | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 0 in a random order that depends only on the seed and the unique `key`."""
     drawn = rows.withColumn("_draw", draw(seed, purpose, *within, *key))
     block_bits = (_BLOCKS_PER_TASK * task_count(rows.sparkSession) - 1).bit_length()
     blocks = [F.shiftright("_draw", 64 - block_bits)]
-    return running_total(drawn, name, ["_draw", *key], blocks, within, weight, total).drop("_draw")
+    return running_total(drawn, name, ["_draw", *key], blocks, within, total=total).drop("_draw")
 
 
 def sorted_position(

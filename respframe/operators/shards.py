@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from respframe.functions.numbers import ceil_div, floor_div, nan_to_null
 from respframe.functions.symbols import components
-from respframe.operators.joins import lookup
 from respframe.operators.ordering import IdIndex, sorted_position
 from respframe.schema import COVARIATES, FOLDER_KEYS, SHARD_ROWS
 from respframe.session import materialize
@@ -38,31 +37,42 @@ def describe_shards(rows: DataFrame, shard_key: Sequence[str]) -> DataFrame:
     )
 
 
-def with_cut(rows: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Add `cut`, which completes the key of a row's shard. Rows fill the shards of their group in `row_id` order.
+class ShardCuts:
+    """How rows fill the shards of their group, in `row_id` order."""
 
-    The rows themselves aren't shuffled. Only the ids of blocks in which a new shard opens are sorted, to find the
-    ids that open one; every row then compares its own id with those.
-    """
-    _check_shard_rows(shard_rows)
-    index, first, position = IdIndex(rows, within=SHARD_GROUP), F.col("_first"), F.col("_position")
-    if index.largest_group <= shard_rows:
-        return rows.withColumn("cut", F.lit(0).cast("long"))
-    straddling = index.blocks.where(first % shard_rows + F.col("_n_rows") > shard_rows)
-    opening = index.numbered("_position", straddling).where((position % shard_rows == 0) & (position > first))
-    openers = opening.groupBy("_block_no").agg(F.collect_list("row_id").alias("_openers"))
-    n_opened = F.array_size(F.filter("_openers", lambda opener: opener <= F.col("row_id")))
-    cut = floor_div(first, shard_rows) + F.coalesce(n_opened, F.lit(0))
-    blocks = materialize(index.blocks.join(openers, "_block_no", "left"))
-    return index.rows_of(blocks).select(*rows.columns, cut.alias("cut"))
+    def __init__(self, rows: DataFrame, shard_rows: int = SHARD_ROWS):
+        _check_shard_rows(shard_rows)
+        self._rows, self._shard_rows, self._index = rows, shard_rows, IdIndex(rows, within=SHARD_GROUP)
+        self.n_rows = self._index.n_rows
+        self.largest_shard = min(shard_rows, self._index.largest_group)
+
+    def shards(self) -> DataFrame:
+        """One row per shard with `n_rows`."""
+        groups = self._index.blocks.groupBy(*SHARD_GROUP).agg(F.sum("_n_rows").alias("n"))
+        return _cut_groups(groups, self._shard_rows)
+
+    def rows(self) -> DataFrame:
+        """The rows with `cut`, which completes the key of their shard.
+
+        They aren't shuffled. Only the ids of blocks in which a new shard opens are sorted, to find the ids that
+        open one; every row then compares its own id with those.
+        """
+        index, shard_rows, first, position = self._index, self._shard_rows, F.col("_first"), F.col("_position")
+        if index.largest_group <= shard_rows:
+            return self._rows.withColumn("cut", F.lit(0).cast("long"))
+        straddling = index.blocks.where(first % shard_rows + F.col("_n_rows") > shard_rows)
+        opening = index.numbered("_position", straddling).where((position % shard_rows == 0) & (position > first))
+        openers = opening.groupBy("_block_no").agg(F.collect_list("row_id").alias("_openers"))
+        n_opened = F.array_size(F.filter("_openers", lambda opener: opener <= F.col("row_id")))
+        cut = floor_div(first, shard_rows) + F.coalesce(n_opened, F.lit(0))
+        blocks = materialize(index.blocks.join(openers, "_block_no", "left"))
+        return index.rows_of(blocks).select(*self._rows.columns, cut.alias("cut"))
 
 
 def shard_sizes(rows: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """One row per shard with `n_rows`. Group counts are enough for this; the rows aren't sorted."""
+    """One row per shard with `n_rows`, for callers that needn't know which rows go where."""
     _check_shard_rows(shard_rows)
-    groups = rows.groupBy(*SHARD_GROUP).agg(F.count("*").alias("n"))
-    shards = groups.withColumn("cut", F.explode(F.sequence(F.lit(0), ceil_div("n", shard_rows) - 1)))
-    return shards.select(*SHARD_KEY, F.least(F.col("n") - F.col("cut") * shard_rows, F.lit(shard_rows)).alias("n_rows"))
+    return _cut_groups(rows.groupBy(*SHARD_GROUP).agg(F.count("*").alias("n")), shard_rows)
 
 
 def number_shards(shards: DataFrame) -> DataFrame:
@@ -72,17 +82,12 @@ def number_shards(shards: DataFrame) -> DataFrame:
 
 def plan_catalog(rows: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The catalog of the numbered shards that the rows make, one row per shard."""
-    shards = number_shards(describe_shards(with_cut(rows, shard_rows), SHARD_KEY))
+    shards = number_shards(describe_shards(ShardCuts(rows, shard_rows).rows(), SHARD_KEY))
     path = F.format_string("%s_%s/shard_%06d.parquet", *FOLDER_KEYS, "shard_id")
     lists = ["perturbations", "readouts", "log_doses", "times"]
     return shards.select(*FOLDER_KEYS, "shard_id", path.alias("shard_path"), "split", "n_rows", *lists)
 
 
-def with_shard(rows: DataFrame, shards: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Add to each row the columns that `shards`, derived from `shard_sizes`, holds for its shard."""
-    return lookup(with_cut(rows, shard_rows), shards, SHARD_KEY)
-
-
 def size_summary(catalog: DataFrame, batch_size: int, folder_keys: Sequence[str] = FOLDER_KEYS) -> DataFrame:
     """Rows, folders, shards and training batches per split, from a catalog alone."""
     return catalog.groupBy("split").agg(
@@ -93,6 +98,11 @@ def size_summary(catalog: DataFrame, batch_size: int, folder_keys: Sequence[str]
     )
 
 
+def _cut_groups(groups: DataFrame, shard_rows: int) -> DataFrame:
+    shards = groups.withColumn("cut", F.explode(F.sequence(F.lit(0), ceil_div("n", shard_rows) - 1)))
+    return shards.select(*SHARD_KEY, F.least(F.col("n") - F.col("cut") * shard_rows, F.lit(shard_rows)).alias("n_rows"))
+
+
 def _check_shard_rows(shard_rows: int) -> None:
     if shard_rows < 1:
         raise ValueError(f"a shard must hold at least one row, got {shard_rows}")

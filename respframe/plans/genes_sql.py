@@ -104,11 +104,11 @@ numbers AS (
     SELECT file_name, column_no, header, line_no, try_cast(field AS DOUBLE)::FLOAT AS parsed,
            CASE WHEN isfinite(parsed) THEN parsed END AS number
     FROM (SELECT file_name, column_no, field AS header FROM cells WHERE line_no = 1)
-    JOIN (SELECT file_name, line_no FROM lines WHERE line_no > 1) USING (file_name)
+    JOIN (SELECT file_name, line_no FROM lines) USING (file_name)
     LEFT JOIN cells USING (file_name, line_no, column_no)
 )
 SELECT file_name, column_no, regexp_replace(header, ' \(\d+\)', '', 'g') AS symbol,
-       list(number ORDER BY line_no) AS vector, count(*) - count(number) AS n_missing
+       list(number ORDER BY line_no)[2:] AS vector, count(*) FILTER (line_no > 1 AND number IS NULL) AS n_missing
 FROM numbers GROUP BY ALL
 """
 

@@ -74,6 +74,7 @@ def write_awkward_copy(source_dir: str, target_dir: Path) -> None:
                 ('coexpression/z.txt', 4, 'Éxtra 1e-3' || {numbers} || ' ignored'),
                 ('coexpression/z.txt', 5, 'Éxtra 2' || {numbers}),
                 ('coexpression/z.txt', 6, ' 1' || {numbers}),
+                ('effect/y.csv', 1, 'line_id,ALONE'),
                 ('effect/z.csv', 1, 'line_id,A (1) (22),B (x),A (3)'),
                 ('effect/z.csv', 2, ''),
                 ('effect/z.csv', 7, 'L1,1,n/a,3,4')""",

@@ -26,10 +26,11 @@ def rows(spark):
 
 
 def test_shards_are_runs_of_consecutive_ids(rows):
-    cut = tuples(shards.with_cut(rows, 150).where("context = 'hot'"), "row_id", "cut")
-    assert [number for _, number in cut] == [place // 150 for place in range(N_ROWS // 3)]
-    counted = shards.with_cut(rows, 150).groupBy(*shards.SHARD_KEY).count()
-    assert tuples(shards.shard_sizes(rows, 150)) == tuples(counted)
+    cuts = shards.ShardCuts(rows, 150)
+    of_hot_group = tuples(cuts.rows().where("context = 'hot'"), "row_id", "cut")
+    assert [cut for _, cut in of_hot_group] == [place // 150 for place in range(N_ROWS // 3)]
+    counted = cuts.rows().groupBy(*shards.SHARD_KEY).count()
+    assert tuples(shards.shard_sizes(rows, 150)) == tuples(cuts.shards()) == tuples(counted)
 
 
 def test_each_epoch_uses_every_position_once_in_an_order_of_its_own(rows):
