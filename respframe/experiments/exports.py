@@ -16,7 +16,7 @@ from respframe.models.network.weights import Network
 from respframe.operators.joins import lookup, stack
 from respframe.operators.ordering import sorted_position
 from respframe.operators.sampling import sample_at_most
-from respframe.session import collect_metadata, materialize, materialize_measured, run_concurrently
+from respframe.session import materialize, materialize_measured, run_concurrently
 
 EXPORTED_KINDS = ("context", "perturbation", "readout")
 MAX_EXPORTED_PERTURBATIONS = 10_000
@@ -77,9 +77,8 @@ def read_vectors(spark: SparkSession, path: str) -> DataFrame:
 def sibling_trials(spark: SparkSession, model_path: str) -> dict[int, Network]:
     """All trials of the saved network at '<config>/trial_<n>/model', found in the neighbouring trial folders."""
     config_dir, _, model_folder = model_path.rstrip("/").rsplit("/", 2)
-    saved = files.list_files(spark, [f"{files.literal_path(config_dir)}/trial_*/{model_folder}/{MODEL_FILE}"])
-    trial_folders = saved.select(F.element_at(F.split("path", "/"), -3))
-    names = sorted(row[0] for row in collect_metadata(trial_folders, "trials"))
+    saved = files.matches(spark, f"{files.literal_path(config_dir)}/trial_*/{model_folder}/{MODEL_FILE}")
+    names = sorted(path.split("/")[-3] for path in saved)
     return {
         int(name.removeprefix("trial_")): load_trained_model(spark, f"{config_dir}/{name}/{model_folder}").network
         for name in names

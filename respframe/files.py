@@ -25,9 +25,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern matches, escaped for Spark's readers."""
     file_system, location = hadoop_path(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return [literal_path(entry.getPath().toString()) for entry in file_system.globStatus(location) or ()]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -61,11 +62,16 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def list_files(spark: SparkSession, paths: Sequence[str], name_pattern: str = "*") -> DataFrame:
-    """The files at any depth below the path patterns. Their content is read only if the caller selects it."""
+    """The files at any depth below `paths`. Their content is read only if the caller selects it."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
     return reader.load(list(paths))
 
 
+def count_inputs(scan: DataFrame) -> int:
+    """How many files a scan found. Their names stay in the JVM."""
+    return len(scan._jdf.inputFiles())
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A hash that changes when a file below `paths` is added, removed or rewritten. No file is opened."""
     files = list_files(spark, [literal_path(path) for path in paths])

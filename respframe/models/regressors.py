@@ -89,9 +89,9 @@ class FeatureRegressor(Model):
 class BoostedTrees(FeatureRegressor):
     """Gradient-boosted regression trees on fixed features. Validation rows decide when to stop adding trees."""
 
-    iterations: int = 20
-    depth: int = 5
-    learning_rate: float = 0.15
+    iterations: int = 10
+    depth: int = 6
+    learning_rate: float = 0.25
 
     def estimator(self, has_val: bool) -> Estimator:
         trees = GBTRegressor(

@@ -3,6 +3,9 @@
 `row_number() over (partition by g order by k)` sorts each group on a single core. Here the order is first cut into
 blocks, which are contiguous stretches of it. Block sizes are aggregated and accumulated into the position at which
 each block starts, and the window runs inside a block only. Positions don't depend on how the blocks are cut.
+
+The only window that spans a group sees one row per outermost block. Their number is set by the cluster's task count
+or by a few leading values, not by the rows, so Spark's warning about an unpartitioned window is harmless here.
 """
 
 from collections.abc import Sequence

@@ -83,8 +83,8 @@ def _fill_open_slots(pairs: DataFrame, seed: int) -> DataFrame:
     slots = pairs.groupBy("dataset").agg((F.count_if("was_holdout") - F.count_if("is_holdout")).alias("n_open"))
     spare = lookup(pairs.where(~F.col("was_holdout") & ~F.col("is_holdout")), slots, "dataset")
 
-    preference = F.struct(F.col("n_open") > 0, draw(seed, "anchor", "perturbation", "dataset"), "dataset")
-    anchors = spare.groupBy("perturbation").agg(F.min(preference)["dataset"].alias("anchor"))
+    priority = F.struct(F.col("n_open") > 0, draw(seed, "anchor", "perturbation", "dataset"), "dataset")
+    anchors = spare.groupBy("perturbation").agg(F.min(priority)["dataset"].alias("anchor"))
     candidates = lookup(spare.where(F.col("n_open") > 0), anchors, "perturbation")
     candidates = materialize(candidates.where(F.col("dataset") != F.col("anchor")).select(*PAIR, "n_open"))
 

@@ -123,8 +123,7 @@ class ShardStore:
         self, catalog: DataFrame, splits: Sequence[str] | None = None, columns: Sequence[str] | None = None
     ) -> DataFrame:
         """Like `read`, for the folders in a part of the catalog."""
-        folders, schema = _folders_and_schema(catalog)
-        scan = self._scan(folders, schema)
+        scan, schema = self._open(catalog)
         require_columns(scan.drop("shard", "shard_row", "file_name"), columns or [], "the store")
         if splits is not None:
             scan = scan.where(split_of(F.col("file_name")).isin(*splits))
@@ -144,9 +143,8 @@ class ShardStore:
         )
         wanted, first = position_range(positions, measured["n_rows"] or 0), F.col("first_row")
         overlapping = shards.where((first < wanted.stop) & (first + F.col("n_rows") > wanted.start))
-        folders, schema = _folders_and_schema(overlapping)
         named = [row.shard for row in overlapping.select("shard").take(_MAX_NAMED_SHARDS + 1)]
-        scan = self._scan(named if len(named) <= _MAX_NAMED_SHARDS else folders, schema)
+        scan, schema = self._open(overlapping, named if len(named) <= _MAX_NAMED_SHARDS else None)
         rows = lookup(scan, overlapping.select("shard", "split", "first_row"), "shard", "inner")
         index = first + F.col("shard_row")
         rows = rows.where((index >= wanted.start) & (index < wanted.stop))
@@ -155,11 +153,12 @@ class ShardStore:
     def states(self, wanted: DataFrame, source_hash: str) -> DataFrame:
         """For each distinct folder key in `wanted`, its `folder` and its `state`, judged by the files alone."""
         folders = wanted.select(*self.keys).distinct().withColumn("folder", self._folder)
-        if not files.any_match(self.spark, self._pattern("*")):
+        existing = files.matches(self.spark, self._pattern("*"))
+        if not existing:
             return folders.withColumn("state", F.lit("absent"))
 
         listed = self.catalog(skip_damaged=True).select("shard", F.lit(True).alias("is_listed"))
-        present = files.list_files(self.spark, [self._pattern("*")], _SHARD_NAMES)
+        present = files.list_files(self.spark, existing, _SHARD_NAMES)
         present = present.select(_below_folder(F.col("path")).alias("shard"), F.lit(True).alias("is_present"))
         tallies = (
             listed.join(present, "shard", "full")
@@ -250,6 +249,18 @@ class ShardStore:
     def _pattern(self, below_folder: str) -> str:
         return f"{files.literal_path(self.root)}/folder={below_folder}"
 
+    def _open(self, catalog: DataFrame, shards: Sequence[str] | None = None) -> tuple[DataFrame, StructType]:
+        """A scan of the folders that a part of the catalog touches, or only of its named `shards`, and their schema."""
+        folders = collect_metadata(catalog.groupBy("folder", "row_schema").agg(F.count("*").alias("n")), "folders")
+        schemas = {folder.row_schema for folder in folders} or {RESPONSE_SCHEMA}
+        if len(schemas) > 1:
+            raise ValueError(f"folders with different schemas cannot be stacked: {sorted(schemas)}")
+        schema = StructType.fromDDL(schemas.pop())
+        scan = self._scan(shards or sorted(folder.folder for folder in folders), schema)
+        if files.count_inputs(scan) < sum(folder.n for folder in folders):
+            raise FileNotFoundError(f"shards that the catalogs list are missing from {self.root}; refresh the store")
+        return scan, schema
+
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         """The rows of the shards at or below `paths`, with their `shard`, `file_name` and `shard_row`."""
         reader = self.spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter=_SHARD_NAMES)
@@ -261,11 +272,11 @@ class ShardStore:
         )
 
     def _metadata_table(self, name: str, file_format: str, schema: str, skip_damaged: bool) -> DataFrame:
-        pattern = self._pattern(f"*/meta={name}")
-        if not files.any_match(self.spark, pattern):
+        paths = files.matches(self.spark, self._pattern(f"*/meta={name}"))
+        if not paths:
             return small_frame(self.spark, [], f"folder string, meta string, {schema}")
         reader = self.spark.read.format(file_format).schema(schema)
-        table = reader.options(recursiveFileLookup=True, ignoreCorruptFiles=skip_damaged).load(pattern)
+        table = reader.options(recursiveFileLookup=True, ignoreCorruptFiles=skip_damaged).load(paths)
         parts = F.split(_below_folder(F.col("_metadata.file_path")), "/(meta=)?")
         return table.select(parts[0].alias("folder"), parts[1].alias("meta"), "*")
 
@@ -276,12 +287,3 @@ def _file_name(path: str) -> Column:
 
 def _below_folder(path: Column) -> Column:
     return F.substring_index(path, "/folder=", -1)
-
-
-def _folders_and_schema(catalog: DataFrame) -> tuple[list[str], StructType]:
-    """The folders that a part of the catalog touches, and the one schema that their shards must share."""
-    folders = collect_metadata(catalog.select("folder", "row_schema").distinct(), "folders")
-    schemas = {folder.row_schema for folder in folders} or {RESPONSE_SCHEMA}
-    if len(schemas) > 1:
-        raise ValueError(f"folders with different schemas cannot be stacked: {sorted(schemas)}")
-    return sorted(folder.folder for folder in folders), StructType.fromDDL(schemas.pop())

@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }
-    session = get_session("local[*]", settings)
+    # Tasks get a second attempt, as they do on a cluster.
+    session = get_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -122,6 +122,8 @@ def test_refresh_rebuilds_exactly_the_damaged_folders(spark, store, rows, root):
     files.write_text(spark, str(next(folders[0].glob("meta=manifest/*.json"))), old_manifest)
     next(folders[1].glob("meta=manifest/*.json")).write_bytes(GARBAGE)
     next(folders[2].glob("*.parquet")).unlink()
+    with pytest.raises(FileNotFoundError, match="refresh the store"):
+        store.read()
     next(folders[3].glob("meta=catalog/*.parquet")).write_bytes(GARBAGE)
     intact = {path: time for path, time in snapshot(root).items() if set(path.parents) & set(folders[4:])}
 
