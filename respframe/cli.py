@@ -15,7 +15,7 @@ from respframe.experiments.sweeps import load_sweep, run_sweep
 from respframe.models import METRICS, MODELS, load_trained_model
 from respframe.models.network.optimizers import OPTIMIZERS
 from respframe.operators.preprocessing import DEFAULT_PREPROCESSING, PREPROCESSINGS
-from respframe.plans.inputs import labelled_rows, labelled_source_hash, responses
+from respframe.plans.inputs import labelled_pairs, labelled_rows, labelled_source_hash, responses
 from respframe.schema import DEFAULT_SEED
 from respframe.session import get_session, release_scratch
 from respframe.sources.contexts import ContextCache
@@ -40,8 +40,8 @@ def prepare(spark: SparkSession, args: Namespace) -> None:
 
 def store(spark: SparkSession, args: Namespace) -> None:
     """Build a shard store from the responses and split table of a data folder, or complete a stopped build."""
-    rows = labelled_rows(spark, args.data_dir, keep_unlabelled=True)
-    ShardStore(spark, args.store_dir).build(rows, labelled_source_hash(spark, args.data_dir))
+    rows, pairs = responses(spark, args.data_dir), labelled_pairs(spark, args.data_dir)
+    ShardStore(spark, args.store_dir).build(rows, labelled_source_hash(spark, args.data_dir), pairs)
 
 
 def cache(spark: SparkSession, args: Namespace) -> None:

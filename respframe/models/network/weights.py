@@ -7,6 +7,7 @@ The layers `dataset`, `context`, `perturbation` and `readout` hold a vector per
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +76,7 @@ class Network:
         sizes = {kind: found[kind][0] for kind in SYMBOL_KINDS}
         return cls(table.select(*WEIGHT_COLUMNS), layout, sizes, sum(shape.n_bytes for shape in shapes), pooling)
 
-    @property
+    @cached_property
     def vocabulary(self) -> Vocabulary:
         symbols = self.table.where(F.col("layer").isin(*SYMBOL_KINDS))
         return Vocabulary(symbols.select(F.col("layer").alias("kind"), "symbol", F.col("row_no").alias("code")))

@@ -40,18 +40,18 @@ def label_rows(rows: DataFrame, pairs: DataFrame, keep_unlabelled: bool = False)
     return lookup(rows, pairs.select(*PAIR, "split"), PAIR, "left" if keep_unlabelled else "inner")
 
 
+def label_counts(rows: DataFrame, pairs: DataFrame, by: Sequence[str] = (), keep_unlabelled: bool = False) -> DataFrame:
+    """`n_rows` and `split` per pair and `by` columns. Counting comes first, so no response row is ever shuffled."""
+    return label_rows(rows.groupBy(*by, *PAIR).agg(F.count("*").alias("n_rows")), pairs, keep_unlabelled)
+
+
 def unlabelled_rows(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per raw file, the rows and pairs that the split table lacks."""
-    counts = rows.groupBy("source_file", *PAIR).agg(F.count("*").alias("n_rows"))
-    lost = F.col("split").isNull()
-    return (
-        label_rows(counts, pairs, keep_unlabelled=True)
-        .groupBy("source_file")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum(F.when(lost, F.col("n_rows")).otherwise(0)).alias("n_lost"),
-            F.count_if(lost).alias("n_lost_pairs"),
-        )
+    counts, lost = label_counts(rows, pairs, ["source_file"], keep_unlabelled=True), F.col("split").isNull()
+    return counts.groupBy("source_file").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.when(lost, F.col("n_rows")).otherwise(0)).alias("n_lost"),
+        F.count_if(lost).alias("n_lost_pairs"),
     )
 
 
@@ -73,30 +73,30 @@ def match_names(frame: DataFrame, terms: Terms, name: str = "context") -> DataFr
     return names.where(selected)
 
 
-def with_fold(rows: DataFrame, held_out: Sequence[str], contexts: Terms | None = None) -> DataFrame:
+def with_fold(rows: DataFrame, held_out: Sequence[str], targets: DataFrame | None = None) -> DataFrame:
     """Add `fold`: a row's split if that is among `held_out` and its context is a target, else 'train'.
 
-    Without `contexts` every context is a target. With them, the other contexts give all their rows to training,
-    which is the setting of transfer learning.
+    `targets` is a table of distinct contexts; without it every context is one. Other contexts give all their rows
+    to training, which is the setting of transfer learning.
     """
     is_held_out = F.col("split").isin(*held_out)
     marked = rows
-    if contexts is not None:
-        marked = lookup(rows, match_names(rows, contexts).withColumn("_is_target", F.lit(True)), "context")
+    if targets is not None:
+        marked = lookup(rows, targets.withColumn("_is_target", F.lit(True)), "context")
         is_held_out &= F.col("_is_target")
     return marked.select(*rows.columns, F.when(is_held_out, F.col("split")).otherwise("train").alias("fold"))
 
 
-def separate_folds(folded: DataFrame, held_out: Sequence[str]) -> Folds:
-    """The folds of `with_fold` as data sets of their own."""
-    return Folds(**{name: folded.where(F.col("fold") == name).drop("fold") for name in ("train", *held_out)})
-
-
 def two_folds(rows: DataFrame, contexts: Terms | None = None) -> Folds:
-    """Training and validation data; stored test rows go to training."""
-    return separate_folds(with_fold(rows, ["val"], contexts), ["val"])
+    """Training and validation data, the latter from the named contexts or all. Stored test rows go to training."""
+    return _folds(rows, ["val"], contexts)
 
 
 def three_folds(rows: DataFrame, contexts: Terms | None = None) -> Folds:
-    """Training, validation and test data."""
-    return separate_folds(with_fold(rows, ["val", "test"], contexts), ["val", "test"])
+    """Training, validation and test data, the last two from the named contexts or all."""
+    return _folds(rows, ["val", "test"], contexts)
+
+
+def _folds(rows: DataFrame, held_out: Sequence[str], contexts: Terms | None) -> Folds:
+    folded = with_fold(rows, held_out, None if contexts is None else match_names(rows, contexts))
+    return Folds(**{name: folded.where(F.col("fold") == name).drop("fold") for name in ("train", *held_out)})

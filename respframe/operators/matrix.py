@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from respframe.functions.symbols import typed_perturbation, typed_readout
 from respframe.operators.joins import lookup, replace_values
 from respframe.schema import require_columns
+from respframe.session import materialize
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,6 @@ class Matrix:
 
     def renamed(self, new_names: DataFrame) -> "Matrix":
         """Replace perturbation and readout names through a two-column (old, new) table."""
-        return Matrix(
-            replace_values(self.samples, "perturbation", new_names), replace_values(self.readouts, "readout", new_names)
-        )
+        new_names = materialize(new_names)
+        readouts = materialize(replace_values(self.readouts, "readout", new_names))
+        return Matrix(replace_values(self.samples, "perturbation", new_names), readouts)

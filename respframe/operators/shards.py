@@ -48,8 +48,7 @@ class ShardCuts:
 
     def shards(self) -> DataFrame:
         """One row per shard with `n_rows`."""
-        groups = self._index.blocks.groupBy(*SHARD_GROUP).agg(F.sum("_n_rows").alias("n"))
-        return _cut_groups(groups, self._shard_rows)
+        return shard_sizes(self._index.blocks.withColumnRenamed("_n_rows", "n_rows"), self._shard_rows)
 
     def rows(self) -> DataFrame:
         """The rows with `cut`, which completes the key of their shard.
@@ -69,10 +68,12 @@ class ShardCuts:
         return index.rows_of(blocks).select(*self._rows.columns, cut.alias("cut"))
 
 
-def shard_sizes(rows: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """One row per shard with `n_rows`, for callers that needn't know which rows go where."""
+def shard_sizes(counts: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """One row per shard with `n_rows`, from row counts (`n_rows`) at the level of shard groups or finer."""
     _check_shard_rows(shard_rows)
-    return _cut_groups(rows.groupBy(*SHARD_GROUP).agg(F.count("*").alias("n")), shard_rows)
+    groups = counts.groupBy(*SHARD_GROUP).agg(F.sum("n_rows").alias("n"))
+    shards = groups.withColumn("cut", F.explode(F.sequence(F.lit(0), ceil_div("n", shard_rows) - 1)))
+    return shards.select(*SHARD_KEY, F.least(F.col("n") - F.col("cut") * shard_rows, F.lit(shard_rows)).alias("n_rows"))
 
 
 def number_shards(shards: DataFrame) -> DataFrame:
@@ -98,11 +99,6 @@ def size_summary(catalog: DataFrame, batch_size: int, folder_keys: Sequence[str]
     )
 
 
-def _cut_groups(groups: DataFrame, shard_rows: int) -> DataFrame:
-    shards = groups.withColumn("cut", F.explode(F.sequence(F.lit(0), ceil_div("n", shard_rows) - 1)))
-    return shards.select(*SHARD_KEY, F.least(F.col("n") - F.col("cut") * shard_rows, F.lit(shard_rows)).alias("n_rows"))
-
-
 def _check_shard_rows(shard_rows: int) -> None:
     if shard_rows < 1:
         raise ValueError(f"a shard must hold at least one row, got {shard_rows}")

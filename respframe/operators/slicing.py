@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from respframe.operators.ordering import IdIndex
 from respframe.schema import FOLDER_KEYS
+from respframe.session import materialize
 
 Positions = int | slice | Sequence[int]
 
@@ -39,5 +40,5 @@ class RowIndex:
         """The rows at `positions`, each with its `row_index`."""
         wanted, first = position_range(positions, len(self)), F.col("_first")
         overlapping = self._index.blocks.where((first < wanted.stop) & (first + F.col("_n_rows") > wanted.start))
-        fetched = self._index.numbered("row_index", overlapping).select("row_index", *self._columns)
+        fetched = self._index.numbered("row_index", materialize(overlapping)).select("row_index", *self._columns)
         return fetched.where(F.col("row_index").between(wanted.start, wanted.stop - 1))

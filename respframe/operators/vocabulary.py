@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,13 +155,19 @@ class Vocabulary:
 
         decoded = lookup(rows, names, "perturbation_codes")
         for kind in STRICT_KINDS:
-            decoded = lookup(decoded, self.of(kind).toDF(kind, f"{kind}_code"), f"{kind}_code")
+            decoded = lookup(decoded, self._single_codes[kind], f"{kind}_code")
         decoded = decoded.withColumns({kind: _known_symbol(kind, f"{kind}_code", kind) for kind in STRICT_KINDS})
         return decoded.select(*[name for name in rows.columns if name not in CODE_COLUMNS], *SYMBOL_KINDS)
 
+    @cached_property
+    def _single_codes(self) -> dict[str, DataFrame]:
+        """The small vocabularies, written apart from the perturbations so that Spark can see how small they are."""
+        small = Vocabulary(materialize(self.table.where(F.col("kind").isin(*STRICT_KINDS))))
+        return {kind: small.of(kind).toDF(kind, f"{kind}_code") for kind in STRICT_KINDS}
+
     def _with_single_codes(self, rows: DataFrame) -> DataFrame:
         for kind in STRICT_KINDS:
-            rows = lookup(rows, self.of(kind).toDF(kind, f"{kind}_code"), kind)
+            rows = lookup(rows, self._single_codes[kind], kind)
         return rows
 
 

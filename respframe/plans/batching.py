@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from respframe.operators import batches, shards
 from respframe.operators.joins import lookup
 from respframe.operators.vocabulary import Vocabulary
-from respframe.plans.inputs import labelled_rows, of_splits, responses
+from respframe.plans.inputs import labelled_counts, labelled_rows, of_splits, responses
 from respframe.schema import FOLDER_KEYS
 from respframe.session import materialize
 
@@ -35,7 +35,7 @@ def buffered_shuffle_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_shards_to_workers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the training shards to the loader workers of a cluster, in a fresh random order for each epoch."""
     key = [*FOLDER_KEYS, "shard_id"]
-    numbered = shards.number_shards(shards.shard_sizes(labelled_rows(spark, data_dir)))
+    numbered = shards.number_shards(shards.shard_sizes(labelled_counts(spark, data_dir, "source_file")))
     ranked = batches.rank_shards(of_splits(numbered, "train"), key, EPOCHS)
     return batches.deal_to_workers(ranked.select("epoch", *key, "n_rows", "shard_rank"), NODES, WORKERS_PER_NODE)
 

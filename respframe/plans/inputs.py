@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from respframe.functions.numbers import is_finite
 from respframe.models.network.weights import Network
-from respframe.operators.labels import label_rows, pair_splits
+from respframe.operators.labels import label_counts, label_rows, pair_splits
 from respframe.sources.tables import read_table, source_hash
 
 # The saved network that jobs use unless they work on all of them.
@@ -21,9 +21,14 @@ def labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_splits(read_table(spark, data_dir, "split_labels"))
 
 
-def labelled_rows(spark: SparkSession, data_dir: str, keep_unlabelled: bool = False) -> DataFrame:
+def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses with the `split` of their pair."""
-    return label_rows(responses(spark, data_dir), labelled_pairs(spark, data_dir), keep_unlabelled)
+    return label_rows(responses(spark, data_dir), labelled_pairs(spark, data_dir))
+
+
+def labelled_counts(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    """The labelled rows counted per pair and `by` columns, for jobs that need no more than that."""
+    return label_counts(responses(spark, data_dir), labelled_pairs(spark, data_dir), by)
 
 
 def labelled_source_hash(spark: SparkSession, data_dir: str) -> str:

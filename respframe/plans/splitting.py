@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from respframe.operators import labels, sampling, split_reports, splits
-from respframe.plans.inputs import labelled_pairs, labelled_rows, responses
+from respframe.plans.inputs import labelled_counts, labelled_pairs, labelled_rows, responses
 from respframe.schema import PAIR
 from respframe.session import materialize, scratch_folder
 
@@ -61,7 +61,8 @@ def two_fold_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def three_fold_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out val and test rows in the target contexts only, and train on everything else."""
-    folded = labels.with_fold(labelled_rows(spark, data_dir), ["val", "test"], TRANSFER_TARGETS)
+    targets = labels.match_names(labelled_counts(spark, data_dir), TRANSFER_TARGETS)
+    folded = labels.with_fold(labelled_rows(spark, data_dir), ["val", "test"], targets)
     return folded.select("row_id", "context", "split", "fold")
 
 

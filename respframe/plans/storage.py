@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from respframe.functions.numbers import finite_abs_sum
 from respframe.operators import shards
 from respframe.operators.slicing import RowIndex
-from respframe.plans.inputs import labelled_rows, labelled_source_hash, responses
+from respframe.plans.inputs import labelled_counts, labelled_pairs, labelled_rows, labelled_source_hash, responses
 from respframe.schema import FOLDER_KEYS, PAIR, RESPONSE_COLUMNS
 from respframe.session import materialize, scratch_folder
 from respframe.sources.preparation import prepare_store
@@ -26,9 +26,7 @@ def checksums(stored_rows: DataFrame, keys: Sequence[str] = FOLDER_SPLIT, *more:
 
 def write_shard_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled responses, and summarise each folder's splits from what was written."""
-    store = ShardStore(spark, scratch_folder(spark, "store"))
-    store.write(labelled_rows(spark, data_dir, keep_unlabelled=True), labelled_source_hash(spark, data_dir))
-
+    store = _new_store(spark, data_dir, RESPONSE_COLUMNS)
     catalog = store.catalog()
     lists = {"n_components": F.col("perturbations"), "n_readouts": F.col("readouts"), "n_shards": F.array("shard")}
     listed = catalog.unpivot(FOLDER_SPLIT, [items.alias(name) for name, items in lists.items()], "counted", "items")
@@ -47,9 +45,9 @@ def signatures_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_store_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first delivery, then load the later rows over it: folders that they touch are replaced whole."""
     store, source = ShardStore(spark, scratch_folder(spark, "store")), labelled_source_hash(spark, data_dir)
-    rows, is_first = labelled_rows(spark, data_dir, keep_unlabelled=True), F.col("delivery") == 1
-    store.write(rows.where(is_first), source, load_no=1)
-    store.write(rows.where(~is_first), source, load_no=2)
+    rows, pairs = responses(spark, data_dir), labelled_pairs(spark, data_dir)
+    store.write(rows.where(F.col("delivery") == 1), source, pairs, load_no=1)
+    store.write(rows.where(F.col("delivery") != 1), source, pairs, load_no=2)
 
     catalog = store.catalog()
     loads = catalog.select(*FOLDER_KEYS, "folder").distinct().join(store.manifests(), "folder")
@@ -59,7 +57,7 @@ def replace_store_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_contexts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled responses, then open some contexts by name or name fragment, with chosen columns."""
-    store = _store_with_ids(spark, data_dir)
+    store = _new_store(spark, data_dir, ["row_id", *RESPONSE_COLUMNS])
     return store.read(REQUESTED_CONTEXTS, columns=["row_id", "context", "perturbation", "readout", "value"])
 
 
@@ -70,7 +68,8 @@ def shard_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the rows, folders, shards and training batches of each split from the shard sizes."""
-    return shards.size_summary(shards.shard_sizes(labelled_rows(spark, data_dir)), TRAINING_BATCH_ROWS)
+    sizes = shards.shard_sizes(labelled_counts(spark, data_dir, "source_file"))
+    return shards.size_summary(sizes, TRAINING_BATCH_ROWS)
 
 
 def slice_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +80,12 @@ def slice_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled responses and fetch their second sixth by position, opening only the shards it overlaps."""
-    store = _store_with_ids(spark, data_dir)
+    store = _new_store(spark, data_dir, ["row_id", *RESPONSE_COLUMNS])
     n_rows = store.catalog().agg(F.sum("n_rows")).first()[0] or 0
     return store.slice(slice(n_rows // 6, n_rows // 3))
 
 
-def _store_with_ids(spark: SparkSession, data_dir: str) -> ShardStore:
-    store = ShardStore(spark, scratch_folder(spark, "store"))
-    rows = labelled_rows(spark, data_dir, keep_unlabelled=True)
-    store.write(rows, labelled_source_hash(spark, data_dir), columns=["row_id", *RESPONSE_COLUMNS])
+def _new_store(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> ShardStore:
+    store, source = ShardStore(spark, scratch_folder(spark, "store")), labelled_source_hash(spark, data_dir)
+    store.write(responses(spark, data_dir), source, labelled_pairs(spark, data_dir), columns)
     return store

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from respframe.operators.joins import lookup
+from respframe.operators.labels import label_counts, label_rows
 from respframe.schema import SPLITS
 from respframe.session import collect_metadata, small_frame, task_count
 
@@ -32,10 +33,20 @@ class Placement:
     n_unlabelled: int
 
 
-def place_rows(rows: DataFrame, keys: Sequence[str], folder: Column, shard_rows: int) -> Placement:
-    """Plan the write from one row count per folder and split. Rows without a split are left out."""
+def place_rows(
+    rows: DataFrame, pairs: DataFrame | None, keys: Sequence[str], folder: Column, shard_rows: int
+) -> Placement:
+    """Plan the write from one row count per folder and split. Rows without a split are left out.
+
+    Rows take their split from the split table `pairs`, or bring their own if that is None.
+    """
     spark, group = rows.sparkSession, [*keys, "split"]
-    counted = collect_metadata(rows.groupBy(group).agg(F.count("*").alias("n")).withColumn("folder", folder), "folders")
+    if pairs is None:
+        counts = rows.withColumn("n_rows", F.lit(1))
+    else:
+        rows, counts = label_rows(rows, pairs), label_counts(rows, pairs, keep_unlabelled=True)
+    per_folder = counts.groupBy(group).agg(F.sum("n_rows").alias("n")).withColumn("folder", folder)
+    counted = collect_metadata(per_folder, "folders")
     if unknown := {size.split for size in counted} - {*SPLITS, None}:
         raise ValueError(f"unknown splits {sorted(unknown)}; a store takes {SPLITS}")
     sizes = sorted((size for size in counted if size.split), key=lambda size: (size.split, -size.n, size.folder))

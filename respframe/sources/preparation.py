@@ -9,7 +9,7 @@
 from pyspark.sql import SparkSession
 
 from respframe import files
-from respframe.operators.labels import label_rows, sample_annotations
+from respframe.operators.labels import sample_annotations
 from respframe.operators.splits import write_split_table
 from respframe.schema import DEFAULT_SEED
 from respframe.session import spread
@@ -37,7 +37,6 @@ def prepare_store(
         files.replace_table(sample_annotations(rows), annotations)
     if "split" in stages:
         write_split_table(spark.read.parquet(files.literal_path(annotations)), splits, seed)
-    labelled = label_rows(rows, spark.read.parquet(files.literal_path(splits)), keep_unlabelled=True)
     result = ShardStore(spark, store)
-    result.write(labelled, files.fingerprint(spark, long, splits))
+    result.write(rows, files.fingerprint(spark, long, splits), pairs=spark.read.parquet(files.literal_path(splits)))
     return result

@@ -10,6 +10,7 @@ old catalog and manifest included, and readers see only what a catalog lists. An
 a folder that is invisible and stale, and never one that is half old and half new.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -20,7 +21,7 @@ from respframe import files
 from respframe.functions.numbers import floor_div
 from respframe.functions.symbols import folder_name
 from respframe.operators.joins import lookup
-from respframe.operators.labels import Terms, match_names
+from respframe.operators.labels import Terms, label_counts, match_names
 from respframe.operators.ordering import running_total
 from respframe.operators.shards import describe_shards
 from respframe.operators.slicing import Positions, position_range
@@ -62,34 +63,51 @@ class ShardStore:
         self._folder = folder_name(*keys, label=label)
 
     def write(
-        self, rows: DataFrame, source_hash: str, columns: Sequence[str] = RESPONSE_COLUMNS, load_no: int = 1
+        self,
+        rows: DataFrame,
+        source_hash: str,
+        pairs: DataFrame | None = None,
+        columns: Sequence[str] = RESPONSE_COLUMNS,
+        load_no: int = 1,
     ) -> list[str]:
-        """Replace the folders that the labelled rows belong to and return their names. Others stay untouched.
+        """Replace the folders that the rows belong to and return their names. Other folders stay untouched.
 
-        Rows whose `split` is null are dropped and reported. Manifests record `source_hash` and `load_no`.
+        Rows take their split from the split table `pairs`, or else have a `split` column. Those without one are
+        dropped and reported. Manifests record `source_hash` and `load_no`.
         """
-        placement = self.write_shards(rows, columns)
+        placement = self.write_shards(rows, pairs, columns)
         if placement.folders:
             self._write_catalogs(placement, rows.select(*columns).schema)
             self._write_manifests(placement, source_hash, load_no)
         return placement.folders
 
     def append(
-        self, rows: DataFrame, increment: str, source_hash: str, columns: Sequence[str] = RESPONSE_COLUMNS
+        self,
+        rows: DataFrame,
+        increment: str,
+        source_hash: str,
+        pairs: DataFrame | None = None,
+        columns: Sequence[str] = RESPONSE_COLUMNS,
     ) -> None:
         """Add rows to their folders. Appending the same `increment` again replaces it, so a replay doubles nothing."""
-        placement = self.write_shards(rows, columns, increment)
+        if not re.fullmatch(r"[\w.-]+", increment, re.ASCII):
+            raise ValueError(f"an increment's name may have letters, digits and '_.-' only, got {increment!r}")
+        placement = self.write_shards(rows, pairs, columns, increment)
         if placement.folders:
             self._write_catalogs(placement, rows.select(*columns).schema, increment)
             self._write_manifests(placement, source_hash)
 
     def write_shards(
-        self, rows: DataFrame, columns: Sequence[str] = RESPONSE_COLUMNS, increment: str | None = None
+        self,
+        rows: DataFrame,
+        pairs: DataFrame | None = None,
+        columns: Sequence[str] = RESPONSE_COLUMNS,
+        increment: str | None = None,
     ) -> Placement:
         """The first step of a write. The shards stay invisible until catalogs list them."""
-        require_columns(rows, [*columns, "split"], "the rows to store")
+        require_columns(rows, [*columns, "split"] if pairs is None else columns, "the rows to store")
         require_columns(rows.select(*columns), RESPONSE_COLUMNS, "a shard")
-        placement = place_rows(rows, self.keys, self._folder, self.shard_rows)
+        placement = place_rows(rows, pairs, self.keys, self._folder, self.shard_rows)
         subfolder = {} if increment is None else {"increment": increment}
         writer = self._replacing(placement.rows.select("folder", *columns), **subfolder)
         writer.options(maxRecordsPerFile=self.shard_rows, compression=_SHARD_CODEC).parquet(self.root)
@@ -127,9 +145,10 @@ class ShardStore:
         require_columns(scan.drop("shard", "shard_row", "file_name"), columns or [], "the store")
         if splits is not None:
             scan = scan.where(split_of(F.col("file_name")).isin(*splits))
-        # Files of one name, in whichever folders, come from one task and hold the same split.
-        listed = catalog.select(_file_name("shard").alias("file_name"), "split").distinct()
-        return lookup(scan, listed, "file_name", "inner").select(*(columns or schema.names), "split")
+        # All files of one writing task hold the same split. There are few such tasks, so the rows need no shuffle.
+        writers = materialize(catalog.select(_writer(_file_name("shard")).alias("writer"), "split").distinct())
+        labelled = lookup(scan.withColumn("writer", _writer(F.col("file_name"))), writers, "writer", "inner")
+        return labelled.select(*(columns or schema.names), "split")
 
     def slice(self, positions: Positions) -> DataFrame:
         """The rows at some positions of the shards stacked by folder keys and file name, with their `row_index`.
@@ -199,13 +218,16 @@ class ShardStore:
         report("Store folders", counts | {"rebuilt": len(written)})
         return states.withColumn("is_current", ~is_stale | F.col("folder").isin(written))
 
-    def build(self, rows: DataFrame, source_hash: str, datasets_per_step: int = 4) -> None:
+    def build(
+        self, rows: DataFrame, source_hash: str, pairs: DataFrame | None = None, datasets_per_step: int = 4
+    ) -> None:
         """Write a few datasets at a time, so that a stop loses one step only. A restart skips finished datasets."""
-        states = self.states(rows.where(F.col("split").isNotNull()), source_hash)
-        unfinished = states.where(F.col("state") != "fresh").select("dataset").distinct()
+        labelled = rows.where(F.col("split").isNotNull()) if pairs is None else label_counts(rows, pairs)
+        unfinished = self.states(labelled, source_hash).where(F.col("state") != "fresh").select("dataset").distinct()
         datasets = sorted(row.dataset for row in collect_metadata(unfinished, "datasets"))
         for start in range(0, len(datasets), datasets_per_step):
-            self.write(rows.where(F.col("dataset").isin(datasets[start : start + datasets_per_step])), source_hash)
+            step = rows.where(F.col("dataset").isin(datasets[start : start + datasets_per_step]))
+            self.write(step, source_hash, pairs)
 
     def _write_catalogs(self, placement: Placement, schema: StructType, increment: str | None = None) -> None:
         """Describe the shards as they were written, by reading their key columns back."""
@@ -285,5 +307,9 @@ def _file_name(path: str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def _writer(file_name: Column) -> Column:
+    return F.substring_index(file_name, ".", 1)
+
+
 def _below_folder(path: Column) -> Column:
     return F.substring_index(path, "/folder=", -1)

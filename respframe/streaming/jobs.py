@@ -12,7 +12,6 @@ from respframe import files
 from respframe.functions.numbers import is_finite
 from respframe.models.metrics import error_totals
 from respframe.models.network.scoring import Scorer
-from respframe.operators.labels import label_rows
 from respframe.reporting import report
 from respframe.session import small_frame
 from respframe.sources.signatures import flatten
@@ -46,8 +45,7 @@ def store_arrivals(
     """Label arriving rows by the split table `pairs` and append them to the store."""
 
     def append(rows: DataFrame, batch_id: int) -> None:
-        labelled = label_rows(rows, pairs, keep_unlabelled=True)
-        store.append(labelled, _increment_name(rows, batch_id), source_hash)
+        store.append(rows, _increment_name(rows, batch_id), source_hash, pairs)
 
     _drain(responses.writeStream.foreachBatch(append), checkpoint)
 

@@ -30,7 +30,7 @@ def test_shards_are_runs_of_consecutive_ids(rows):
     of_hot_group = tuples(cuts.rows().where("context = 'hot'"), "row_id", "cut")
     assert [cut for _, cut in of_hot_group] == [place // 150 for place in range(N_ROWS // 3)]
     counted = cuts.rows().groupBy(*shards.SHARD_KEY).count()
-    assert tuples(shards.shard_sizes(rows, 150)) == tuples(cuts.shards()) == tuples(counted)
+    assert tuples(cuts.shards()) == tuples(counted)
 
 
 def test_each_epoch_uses_every_position_once_in_an_order_of_its_own(rows):

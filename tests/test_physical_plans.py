@@ -4,10 +4,11 @@ import re
 
 from pyspark.sql import functions as F
 
+from respframe import ShardStore
 from respframe.models.network.scoring import Scorer
 from respframe.operators.labels import label_rows, pair_splits
 from respframe.plans import scoring, splitting
-from respframe.plans.inputs import responses, saved_network
+from respframe.plans.inputs import labelled_pairs, responses, saved_network
 from tests.comparison import final_plan
 
 
@@ -43,3 +44,9 @@ def test_all_baselines_and_metrics_share_one_scan_of_the_held_out_rows(spark, da
 
 def test_a_scan_reads_only_the_columns_it_needs(spark, data_dir):
     assert "ReadSchema: struct<perturbation:string>" in final_plan(splitting.sample_perturbations(spark, data_dir))
+
+
+def test_reading_a_store_shuffles_no_rows(spark, data_dir, tmp_path):
+    store = ShardStore(spark, str(tmp_path))
+    store.write(responses(spark, data_dir).where("dataset = 'atlas_p2'"), "v1", labelled_pairs(spark, data_dir))
+    assert "ShuffleQueryStage" not in final_plan(store.read(splits=["val"]))
