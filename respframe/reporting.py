@@ -1,4 +1,4 @@
-"""Data-quality reports. Every job tells what it set aside through the `respframe` logger."""
+"""Data-quality reports. Jobs tell what they set aside through the `respframe` logger."""
 
 import logging
 from collections.abc import Mapping
