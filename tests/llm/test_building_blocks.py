@@ -3,7 +3,6 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from respframe.functions.draws import uniform
