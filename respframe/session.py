@@ -1,6 +1,7 @@
 """The Spark session, the shared scratch space and intermediate tables."""
 
-import tempfile
+import os
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -28,6 +29,7 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -49,12 +51,17 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="respframe-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{_PROCESS_FOLDER}"
+    if shared:
+        return f"{shared.rstrip('/')}/{_PROCESS_FOLDER}"
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    # On a single machine the folder that Spark is configured to spill to is shared too. Our part goes with the JVM.
+    local = spark.conf.get("spark.local.dir", None) or spark._jvm.System.getProperty("java.io.tmpdir")
+    root = f"file:{os.path.abspath(local.split(',')[0])}/{_PROCESS_FOLDER}"
+    file_system, location = hadoop_path(spark, root)
+    if not file_system.exists(location) and file_system.mkdirs(location):
+        file_system.deleteOnExit(location)
+    return root
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
