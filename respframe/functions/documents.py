@@ -11,12 +11,13 @@ _JSON_TOKENS = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'
 def parse_object(text: ColumnLike) -> Column:
     """The text as a VARIANT if it is one whole JSON object, else null.
 
-    Spark's parser stops after the first value, so the text is parsed as a member of an enclosing object: whatever
-    trails it then breaks the syntax.
+    Spark's parser stops after the first value. So the text is parsed as the first element of a list whose second must
+    turn out to be the text's own digest, which nothing that trails the object can imitate. Of repeated keys the last
+    counts if `spark.sql.variant.allowDuplicateKeys` is set, as in `get_session`; otherwise they make a text unreadable.
     """
-    enclosed = F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit(',"end":true}')))
-    is_whole = F.regexp_like(text, F.lit(r"\A\s*\{")) & field(enclosed, "end", "boolean")
-    return F.when(is_whole, field(enclosed, "document", "variant"))
+    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
+    is_whole = F.regexp_like(text, F.lit(r"\A\s*\{")) & (F.try_variant_get(enclosed, "$[1]", "string") == F.md5(text))
+    return F.when(is_whole, F.try_variant_get(enclosed, "$[0]", "variant"))
 
 
 def field(document: ColumnLike, path: str, dtype: str = "string") -> Column:

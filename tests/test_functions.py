@@ -83,3 +83,8 @@ def test_registry_rejects_unknown_and_doubly_defined_names():
         registry.add("one", print)
     with pytest.raises(ValueError, match="unknown thing"):
         registry.get("two")
+
+
+def test_nothing_may_trail_a_json_object_but_keys_may_repeat(apply):
+    texts = ['{"a":1},"x":2', '{"a":1},"x"]', '{"a":1}]', '{"a":1,"a":2}']
+    assert apply(documents.field(documents.parse_object("x"), "a"), texts) == [None, None, None, "2"]
