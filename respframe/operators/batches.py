@@ -1,6 +1,7 @@
 """Training batches and loader assignments as columns, for trainers that read the store in batches."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +9,8 @@ from pyspark.sql import functions as F
 from respframe.functions.draws import draw, uniform
 from respframe.functions.numbers import ceil_div, floor_div
 from respframe.functions.vectors import collect_ordered
-from respframe.operators.joins import lookup
 from respframe.operators.ordering import id_position, running_total, shuffled_position
-from respframe.operators.shards import SHARD_KEY, ShardCuts
+from respframe.operators.shards import SHARD_GROUP, SHARD_KEY, ShardCuts
 from respframe.reporting import log
 from respframe.schema import DEFAULT_SEED, FOLDER_KEYS, SHARD_ROWS
 from respframe.session import materialize, materialize_measured
@@ -29,13 +29,13 @@ def sequential_batches(rows: DataFrame, batch_size: int, leading: Sequence[str]
 def shuffled_batches(rows: DataFrame, batch_size: int, epochs: Sequence[int], seed: int = DEFAULT_SEED) -> DataFrame:
     """One row per epoch and input row, with `batch_no` and `slot` in that epoch's uniformly random order."""
     _check_batch_size(batch_size)
-    placed = shuffled_position(_per_epoch(rows, epochs), "_position", ["row_id"], seed, "rows", within=["epoch"])
+    placed = shuffled_position(per_epoch(rows, epochs), "_position", ["row_id"], seed, "rows", within=["epoch"])
     return _cut_batches(placed, batch_size)
 
 
 def rank_shards(shards: DataFrame, key: Sequence[str], epochs: Sequence[int], seed: int = DEFAULT_SEED) -> DataFrame:
     """One row per epoch and shard, with `shard_rank` in that epoch's random order."""
-    return shuffled_position(_per_epoch(shards, epochs), "shard_rank", key, seed, "shards", within=["epoch"])
+    return shuffled_position(per_epoch(shards, epochs), "shard_rank", key, seed, "shards", within=["epoch"])
 
 
 def deal_to_workers(ranked_shards: DataFrame, nodes: int, workers_per_node: int) -> DataFrame:
@@ -46,6 +46,82 @@ def deal_to_workers(ranked_shards: DataFrame, nodes: int, workers_per_node: int)
     return ranked_shards.withColumns({"node": floor_div(seat, workers_per_node), "worker": seat % workers_per_node})
 
 
+@dataclass(frozen=True)
+class Buffer:
+    """A loader that shuffles in two levels, so that a batch needs only shards that were read shortly before it.
+
+    Shards enter the buffer by rank. Whenever it holds more than `capacity` rows, random batches leave until it
+    doesn't; at the end the rest leaves. Without a `batch_size` each shard is one batch, and without a `seed` rows
+    leave in the order they came.
+
+    No buffer is ever filled. Taking random rows out is the same as giving each row an exponential waiting time, and
+    when a shard enters follows from the shard sizes alone, so one sort by leaving time does it at any size.
+    """
+
+    batch_size: int | None
+    capacity: int = BUFFER_ROWS
+    seed: int | None = DEFAULT_SEED
+
+    def __post_init__(self) -> None:
+        if self.batch_size is not None:
+            _check_batch_size(self.batch_size)
+            if self.batch_size > self.capacity:
+                raise ValueError(f"a batch of {self.batch_size} rows does not fit a buffer of {self.capacity}")
+
+    def batches(
+        self, rows: DataFrame, shards: DataFrame, key: Sequence[str], row: str, readers: Sequence[str] = ()
+    ) -> DataFrame:
+        """One row per epoch and row, with the columns of its shard, its `batch_no` and its `slot`.
+
+        `shards` has one row per `epoch` and shard `key`, with `n_rows` and `shard_rank`. `row` orders the rows of a
+        shard. Each epoch and value of the `readers` columns has a buffer, and batch numbers, of its own.
+        """
+        shards, measured = materialize_measured(shards, largest=F.max("n_rows"))
+        if (measured["largest"] or 0) > self.capacity:
+            log.warning("The largest shard exceeds the buffer of %d rows, so shards mix poorly", self.capacity)
+        columns = [*dict.fromkeys([*rows.columns, *shards.drop("n_rows").columns]), "batch_no", "slot"]
+        within = ["epoch", *readers]
+
+        def with_earlier(table: DataFrame, name: str, weight: str | None) -> DataFrame:
+            return running_total(table, name, ["shard_rank"], [F.shiftright("shard_rank", 16)], within, weight)
+
+        if self.batch_size is None or self.seed is None:
+            order = [row] if self.seed is None else [draw(self.seed, "in shard", "epoch", *key, row), row]
+            turn = F.row_number().over(Window.partitionBy("epoch", "shard_rank").orderBy(*order)).cast("long") - 1
+            if self.batch_size is None:
+                numbered = materialize(with_earlier(shards, "batch_no", None))
+                return rows.join(numbered, list(key)).withColumn("slot", turn).select(columns)
+            placed = rows.join(materialize(with_earlier(shards, "_before", "n_rows")), list(key))
+            placed = placed.withColumn("_position", F.col("_before") + turn)
+            return _cut_batches(placed, self.batch_size).select(columns)
+
+        drains = materialize(with_earlier(shards, "_before", "n_rows").withColumn("_drain", self._drain_time()))
+        waits = F.floor(-F.log1p(-uniform(self.seed, "buffer", "epoch", "shard_rank", row)) * _TICKS)
+        timed = rows.join(materialize(with_earlier(drains, "_enters", "_drain")), list(key))
+        timed = timed.withColumn("_leaves", F.col("_enters") + waits)
+        # About one buffer of rows leaves per unit of time, so the inner blocks hold 1/64 of a buffer.
+        blocks = [F.shiftright("_leaves", 46), F.shiftright("_leaves", 26)]
+        placed = running_total(timed, "_position", ["_leaves", "shard_rank", row], blocks, within)
+        return _cut_batches(placed, self.batch_size).select(columns)
+
+    def _drain_time(self) -> Column:
+        """How long the buffer drains after a shard entered. Going from a to b rows takes ln(a / b)."""
+        before, n_rows = F.col("_before"), F.col("n_rows")
+        return F.ceil(F.log((self._level(before) + n_rows) / self._level(before + n_rows)) * _TICKS)
+
+    def _level(self, entered: Column) -> Column:
+        """How many of the rows that have entered are expected to wait when the next shard comes.
+
+        The real number scatters, at most like a Poisson count. So once batches are due, the level is set a little low
+        (by 0.75% for a million rows), which by the Wilson-Hilferty approximation leaves a chance under 1e-13 that a
+        shard enters before those batches are complete.
+        """
+        due = ceil_div(F.greatest(entered - self.capacity, F.lit(0)), self.batch_size) * self.batch_size
+        too_many = entered - due + 1
+        safe_level = too_many * F.greatest(1 - 2.5 / F.sqrt(too_many), F.lit(2e-5)) ** 3
+        return F.when(due == 0, entered).otherwise(safe_level)
+
+
 def buffered_batches(
     rows: DataFrame,
     batch_size: int | None,
@@ -54,67 +130,11 @@ def buffered_batches(
     buffer_rows: int = BUFFER_ROWS,
     shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
-    """Shuffle in two levels, so that a batch needs only shards that were read shortly before it.
-
-    Shards enter a buffer in random order. Whenever it holds more than `buffer_rows`, random batches leave until it
-    doesn't; at the end the rest leaves. Without a batch size, each shard is one batch. Returns `row_id`,
-    `shard_rank`, `batch_no` and `slot`.
-    """
-    if batch_size is not None:
-        _check_batch_size(batch_size)
-        if batch_size > buffer_rows:
-            raise ValueError(f"a batch of {batch_size} rows does not fit a buffer of {buffer_rows}")
-    cuts = ShardCuts(rows, shard_rows)
-    if cuts.largest_shard > buffer_rows:
-        log.warning("The largest shard exceeds the buffer of %d rows, so shards mix poorly", buffer_rows)
-    shards = materialize(rank_shards(cuts.shards(), SHARD_KEY, [epoch], seed))
-
-    if batch_size is None:
-        batch = [F.col("shard_rank").alias("batch_no"), _turn_in_shard(seed).alias("slot")]
-        return lookup(cuts.rows(), shards, SHARD_KEY).select("row_id", "shard_rank", *batch)
-    if cuts.n_rows <= buffer_rows:
-        # A buffer that takes all rows shuffles them uniformly.
-        ranked = lookup(cuts.rows(), shards, SHARD_KEY).select("row_id", "shard_rank")
-        return _cut_batches(shuffled_position(ranked, "_position", ["row_id"], seed, f"buffer {epoch}"), batch_size)
-
-    timed = materialize(_with_leaving_time(cuts.rows(), _with_entry_time(shards, batch_size, buffer_rows), seed))
-    # About one buffer of rows leaves per unit of time, so the inner blocks hold 1/64 of a buffer.
-    blocks = [F.shiftright("_leaves", 46), F.shiftright("_leaves", 26)]
-    return _cut_batches(running_total(timed, "_position", ["_leaves", "row_id"], blocks).drop("_leaves"), batch_size)
-
-
-def _turn_in_shard(seed: int) -> Column:
-    in_shard = Window.partitionBy("shard_rank").orderBy(draw(seed, "in shard", "epoch", "row_id"), "row_id")
-    return F.row_number().over(in_shard).cast("long") - 1
-
-
-def _with_leaving_time(rows: DataFrame, shards: DataFrame, seed: int) -> DataFrame:
-    """Each row's `shard_rank` and the time it `_leaves` the buffer.
-
-    No buffer is ever filled. Taking random rows out is the same as giving each row an exponential waiting time, and
-    when a shard enters follows from the shard sizes alone. The waiting times of a shard are evenly spaced
-    quantiles, so at least the expected number of rows has left at any time, and no row can land in a batch that is
-    due before its shard enters.
-    """
-    shards, clock = materialize_measured(shards, end=F.sum("drain_time"))
-    leaves = F.col("entry_time") + F.floor(-F.log1p(-F.col("turn") / F.col("n_rows")) * _TICKS)
-    leaves_last = clock["end"] + F.floor(uniform(seed, "last rows", "epoch", "row_id") * _TICKS)
-    waiting = lookup(rows, shards, SHARD_KEY).withColumn("turn", _turn_in_shard(seed))
-    leaving_time = F.when(leaves < clock["end"], leaves).otherwise(leaves_last)
-    return waiting.select("row_id", "shard_rank", leaving_time.alias("_leaves"))
-
-
-def _with_entry_time(shards: DataFrame, batch_size: int, buffer_rows: int) -> DataFrame:
-    """Add when each shard enters the buffer, on a clock by which draining from a to b rows takes ln(a / b)."""
-    blocks = [F.shiftright("shard_rank", 16)]
-    shards = running_total(shards, "rows_before", ["shard_rank"], blocks, weight="n_rows")
-    entered = F.col("rows_before") + F.col("n_rows")
-    left_before, left_after = (
-        ceil_div(F.greatest(rows - buffer_rows, F.lit(0)), batch_size) * batch_size
-        for rows in (F.col("rows_before"), entered)
-    )
-    drains = shards.withColumn("drain_time", F.ceil(F.log((entered - left_before) / (entered - left_after)) * _TICKS))
-    return running_total(drains, "entry_time", ["shard_rank"], blocks, weight="drain_time")
+    """`row_id`, `shard_rank`, `batch_no` and `slot` when the rows' shards pass through one `Buffer` in random order."""
+    buffer = Buffer(batch_size, buffer_rows, seed)
+    cuts = ShardCuts(materialize(rows.select("row_id", *SHARD_GROUP)), shard_rows)
+    shards = rank_shards(cuts.shards(), SHARD_KEY, [epoch], seed)
+    return buffer.batches(cuts.rows(), shards, SHARD_KEY, "row_id").select("row_id", "shard_rank", "batch_no", "slot")
 
 
 def pack_ragged(batched: DataFrame, codes: str) -> DataFrame:
@@ -131,7 +151,7 @@ def pack_ragged(batched: DataFrame, codes: str) -> DataFrame:
     )
 
 
-def _per_epoch(rows: DataFrame, epochs: Sequence[int]) -> DataFrame:
+def per_epoch(rows: DataFrame, epochs: Sequence[int]) -> DataFrame:
     return rows.withColumn("epoch", F.explode(F.lit(list(epochs)).cast("array<long>")))
 
 

@@ -38,17 +38,21 @@ def describe_shards(rows: DataFrame, shard_key: Sequence[str]) -> DataFrame:
 
 
 class ShardCuts:
-    """How rows fill the shards of their group, in `row_id` order."""
+    """How rows fill the shards of their `group`, in `row_id` order."""
 
-    def __init__(self, rows: DataFrame, shard_rows: int = SHARD_ROWS):
+    def __init__(self, rows: DataFrame, shard_rows: int = SHARD_ROWS, group: Sequence[str] = SHARD_GROUP):
         _check_shard_rows(shard_rows)
-        self._rows, self._shard_rows, self._index = rows, shard_rows, IdIndex(rows, within=SHARD_GROUP)
+        self._rows, self._shard_rows, self._group = rows, shard_rows, group
+        self._index = IdIndex(rows, within=group)
         self.n_rows = self._index.n_rows
-        self.largest_shard = min(shard_rows, self._index.largest_group)
+
+    def groups(self) -> DataFrame:
+        """One row per group with `n_rows`."""
+        return self._index.blocks.groupBy(*self._group).agg(F.sum("_n_rows").alias("n_rows"))
 
     def shards(self) -> DataFrame:
         """One row per shard with `n_rows`."""
-        return shard_sizes(self._index.blocks.withColumnRenamed("_n_rows", "n_rows"), self._shard_rows)
+        return shard_sizes(self.groups(), self._shard_rows, self._group)
 
     def rows(self) -> DataFrame:
         """The rows with `cut`, which completes the key of their shard.
@@ -68,12 +72,13 @@ class ShardCuts:
         return index.rows_of(blocks).select(*self._rows.columns, cut.alias("cut"))
 
 
-def shard_sizes(counts: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def shard_sizes(counts: DataFrame, shard_rows: int = SHARD_ROWS, group: Sequence[str] = SHARD_GROUP) -> DataFrame:
     """One row per shard with `n_rows`, from row counts (`n_rows`) at the level of shard groups or finer."""
     _check_shard_rows(shard_rows)
-    groups = counts.groupBy(*SHARD_GROUP).agg(F.sum("n_rows").alias("n"))
+    groups = counts.groupBy(*group).agg(F.sum("n_rows").alias("n"))
     shards = groups.withColumn("cut", F.explode(F.sequence(F.lit(0), ceil_div("n", shard_rows) - 1)))
-    return shards.select(*SHARD_KEY, F.least(F.col("n") - F.col("cut") * shard_rows, F.lit(shard_rows)).alias("n_rows"))
+    n_rows = F.least(F.col("n") - F.col("cut") * shard_rows, F.lit(shard_rows))
+    return shards.select(*group, "cut", n_rows.alias("n_rows"))
 
 
 def number_shards(shards: DataFrame) -> DataFrame:
