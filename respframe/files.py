@@ -25,6 +25,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = hadoop_path(spark, path)
+    file_system.mkdirs(location)
+
+
+def has_matches(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = hadoop_path(spark, pattern)
+    return len(file_system.globStatus(location) or ()) > 0
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern matches, escaped for Spark's readers."""
     file_system, location = hadoop_path(spark, pattern)
@@ -67,11 +82,6 @@ def list_files(spark: SparkSession, paths: Sequence[str], name_pattern: str = "*
     return reader.load(list(paths))
 
 
-def count_inputs(scan: DataFrame) -> int:
-    """How many files a scan found. Their names stay in the JVM."""
-    return len(scan._jdf.inputFiles())
-
-
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A hash that changes when a file below `paths` is added, removed or rewritten. No file is opened."""
     files = list_files(spark, [literal_path(path) for path in paths])

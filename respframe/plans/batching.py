@@ -6,8 +6,11 @@ from respframe.operators import batches, shards
 from respframe.operators.joins import lookup
 from respframe.operators.vocabulary import Vocabulary
 from respframe.plans.inputs import labelled_counts, labelled_rows, of_splits, responses
+from respframe.plans.storage import new_store
 from respframe.schema import FOLDER_KEYS
 from respframe.session import materialize
+from respframe.sources.store import POSITION_COLUMNS
+from respframe.sources.store_batches import store_batches
 
 BATCH_ROWS = 5_000
 BUFFERED_BATCH_ROWS = 16_384
@@ -32,6 +35,13 @@ def buffered_shuffle_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.buffered_batches(_training_rows(spark, data_dir), BUFFERED_BATCH_ROWS)
 
 
+def batches_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the labelled responses, and from the store alone give each loader worker its batches for each epoch."""
+    dealt = store_batches(new_store(spark, data_dir), BUFFERED_BATCH_ROWS, None, EPOCHS, NODES, WORKERS_PER_NODE)
+    row = [*FOLDER_KEYS, *POSITION_COLUMNS, "perturbation", "readout", "value"]
+    return dealt.select("epoch", *row, "shard_rank", "node", "worker", "batch_no", "slot")
+
+
 def assign_shards_to_workers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the training shards to the loader workers of a cluster, in a fresh random order for each epoch."""
     key = [*FOLDER_KEYS, "shard_id"]

@@ -26,13 +26,9 @@ def checksums(stored_rows: DataFrame, keys: Sequence[str] = FOLDER_SPLIT, *more:
 
 def write_shard_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled responses, and summarise each folder's splits from what was written."""
-    store = _new_store(spark, data_dir, RESPONSE_COLUMNS)
+    store = new_store(spark, data_dir)
     catalog = store.catalog()
-    lists = {"n_components": F.col("perturbations"), "n_readouts": F.col("readouts"), "n_shards": F.array("shard")}
-    listed = catalog.unpivot(FOLDER_SPLIT, [items.alias(name) for name, items in lists.items()], "counted", "items")
-    distinct = listed.select(*FOLDER_SPLIT, "counted", F.explode("items")).distinct()
-    counts = distinct.groupBy(FOLDER_SPLIT).agg(*[F.count_if(F.col("counted") == name).alias(name) for name in lists])
-    summary = checksums(store.read_folders(catalog)).join(counts, FOLDER_SPLIT)
+    summary = checksums(store.read_folders(catalog)).join(_listed_counts(catalog), FOLDER_SPLIT)
     return summary.select(*FOLDER_SPLIT, "n_rows", "n_components", "n_readouts", "abs_sum", "n_shards")
 
 
@@ -55,9 +51,24 @@ def replace_store_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select(*FOLDER_SPLIT, F.col("load_no").alias("written_in"), "n_rows", "abs_sum")
 
 
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the first delivery and the later rows to a store, merge its short shards, and compare before and after."""
+    store, source = ShardStore(spark, scratch_folder(spark, "store")), labelled_source_hash(spark, data_dir)
+    rows, pairs = responses(spark, data_dir), materialize(labelled_pairs(spark, data_dir))
+    store.append(rows.where(F.col("delivery") == 1), "first", source, pairs)
+    store.append(rows.where(F.col("delivery") != 1), "later", source, pairs)
+    before = materialize(store.catalog().groupBy(FOLDER_SPLIT).agg(F.count("*").alias("shards_before")))
+
+    ShardStore.open(spark, store.root).compact()
+    catalog = materialize(store.catalog())
+    after = catalog.groupBy(FOLDER_SPLIT).agg(F.count("*").alias("shards_after"), F.sum("n_rows").alias("catalog_rows"))
+    listed = before.join(after, FOLDER_SPLIT).join(_listed_counts(catalog), FOLDER_SPLIT)
+    return listed.join(checksums(store.read_folders(catalog)), FOLDER_SPLIT).drop("n_readouts", "n_shards")
+
+
 def load_contexts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled responses, then open some contexts by name or name fragment, with chosen columns."""
-    store = _new_store(spark, data_dir, ["row_id", *RESPONSE_COLUMNS])
+    store = new_store(spark, data_dir, ["row_id", *RESPONSE_COLUMNS])
     return store.read(REQUESTED_CONTEXTS, columns=["row_id", "context", "perturbation", "readout", "value"])
 
 
@@ -80,12 +91,21 @@ def slice_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled responses and fetch their second sixth by position, opening only the shards it overlaps."""
-    store = _new_store(spark, data_dir, ["row_id", *RESPONSE_COLUMNS])
+    store = new_store(spark, data_dir, ["row_id", *RESPONSE_COLUMNS])
     n_rows = store.catalog().agg(F.sum("n_rows")).first()[0] or 0
     return store.slice(slice(n_rows // 6, n_rows // 3))
 
 
-def _new_store(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> ShardStore:
+def new_store(spark: SparkSession, data_dir: str, columns: Sequence[str] = RESPONSE_COLUMNS) -> ShardStore:
+    """A store of the labelled responses in a new scratch folder."""
     store, source = ShardStore(spark, scratch_folder(spark, "store")), labelled_source_hash(spark, data_dir)
     store.write(responses(spark, data_dir), source, labelled_pairs(spark, data_dir), columns)
     return store
+
+
+def _listed_counts(catalog: DataFrame) -> DataFrame:
+    """The distinct components, readouts and shards that the catalog lists for each folder and split."""
+    lists = {"n_components": F.col("perturbations"), "n_readouts": F.col("readouts"), "n_shards": F.array("shard")}
+    listed = catalog.unpivot(FOLDER_SPLIT, [items.alias(name) for name, items in lists.items()], "counted", "items")
+    distinct = listed.select(*FOLDER_SPLIT, "counted", F.explode("items")).distinct()
+    return distinct.groupBy(FOLDER_SPLIT).agg(*[F.count_if(F.col("counted") == name).alias(name) for name in lists])

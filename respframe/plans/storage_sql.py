@@ -64,3 +64,35 @@ SELECT row_number() OVER (ORDER BY dataset, context, row_id) - 1 AS row_index,
 FROM responses
 QUALIFY row_index >= count(*) OVER () // 3 AND row_index < count(*) OVER () // 2
 """
+
+STORED_ROWS = f"""
+{LABELLED},
+stored AS (
+    SELECT *, place % 200000 AS shard_row,
+           dense_rank() OVER (PARTITION BY dataset, context ORDER BY source_file, split, place // 200000) - 1
+               AS shard_id
+    FROM (SELECT *, row_number() OVER (PARTITION BY dataset, context, source_file, split ORDER BY row_id) - 1 AS place
+          FROM labelled)
+)
+"""
+
+STORED_SLICE = f"""
+WITH {STORED_ROWS}
+SELECT row_number() OVER (ORDER BY dataset, context, shard_id, shard_row) - 1 AS row_index,
+       row_id, dataset, context, perturbation, readout, log_dose, time_h, value, split
+FROM stored
+QUALIFY row_index >= count(*) OVER () // 6 AND row_index < count(*) OVER () // 3
+"""
+
+COMPACTED_STORE = f"""
+WITH {LABELLED},
+appended AS (
+    SELECT dataset, context, split, ceil(count(*) / 200000) AS n_shards
+    FROM labelled GROUP BY dataset, context, split, source_file, delivery = 1
+)
+SELECT dataset, context, split, shards_before, ceil(n_rows / 200000)::BIGINT AS shards_after, n_rows AS catalog_rows,
+       n_components, n_rows, abs_sum
+FROM ({STORE_CONTENTS})
+JOIN (SELECT dataset, context, split, sum(n_shards)::BIGINT AS shards_before FROM appended GROUP BY ALL)
+    USING (dataset, context, split)
+"""

@@ -1,84 +1,119 @@
-"""Decide which task writes which rows of a shard store.
+"""Decide which numbered shard each row of a store goes to, and which task writes it.
 
-Spark's writer starts a new file per folder and task, and after a given number of rows. It therefore writes flat
-folders of single-split shards as long as each task gets one split only. Tasks are arranged in lanes of three, one
-per split. A small folder takes one lane, so it isn't scattered over many small files; a large one is spread over
-as many lanes as it fills shards, so no task is stuck with it. A shard's split can be read off its task number.
+Shard ids and row order follow from the rows alone. Tasks only share out the work: each writes, for any one folder, a
+*run* of consecutive shards of one source file and split. Spark's writer starts a new file per folder and after every
+`shard_rows` rows, which is exactly where the shards of a run begin.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from respframe.functions.numbers import ceil_div, floor_div
 from respframe.operators.joins import lookup
-from respframe.operators.labels import label_counts, label_rows
+from respframe.operators.shards import ShardCuts
 from respframe.schema import SPLITS
-from respframe.session import collect_metadata, small_frame, task_count
+from respframe.session import collect_metadata, materialize, materialize_measured, task_count
 
-# Rows reach their lane by hash, so lanes are planned a little short of a full shard.
-_FILL = 0.95
+_MAX_SHARDS_PER_RUN = 512
 
 
 @dataclass(frozen=True)
 class Placement:
-    """Labelled rows with their `folder`, partitioned and sorted for writing."""
+    """`rows` are partitioned for writing. `runs` has, per folder and task, the split and ids it writes."""
 
     rows: DataFrame
+    runs: DataFrame
     folders: list[str]
-    n_lanes: int
+    skipped_folders: list[str]
     n_rows: int
     n_unlabelled: int
 
 
+def with_load_order(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows without a `source_file` count as one file, and rows without a `row_id` are ordered by their `columns`."""
+    if "source_file" not in rows.columns:
+        rows = rows.withColumn("source_file", F.lit(""))
+    if "row_id" not in rows.columns:
+        ordered = rows.select(*dict.fromkeys([*columns, "source_file", "split"])).orderBy(*columns)
+        rows = materialize(ordered.withColumn("row_id", F.monotonically_increasing_id()))
+    return rows
+
+
 def place_rows(
-    rows: DataFrame, pairs: DataFrame | None, keys: Sequence[str], folder: Column, shard_rows: int
+    rows: DataFrame, keys: Sequence[str], folder: Column, shard_rows: int, existing: DataFrame | None = None
 ) -> Placement:
-    """Plan the write from one row count per folder and split. Rows without a split are left out.
+    """Plan the shards of rows with `source_file`, `row_id` and `split`. Rows without a split are left out.
 
-    Rows take their split from the split table `pairs`, or bring their own if that is None.
+    `existing` has, for folders that are being extended, the `next_id` to go on from and whether to `skip` the folder.
     """
-    spark, group = rows.sparkSession, [*keys, "split"]
-    if pairs is None:
-        counts = rows.withColumn("n_rows", F.lit(1))
+    group = [*keys, "source_file", "split"]
+    cuts, n_tasks = ShardCuts(rows, shard_rows, group), task_count(rows.sparkSession)
+    per_run = min(_MAX_SHARDS_PER_RUN, cuts.n_rows // (shard_rows * n_tasks) + 1)
+    groups = cuts.groups().withColumn("folder", folder)
+    if existing is None:
+        groups = groups.withColumns({"next_id": F.lit(0), "skip": F.lit(False)})
     else:
-        rows, counts = label_rows(rows, pairs), label_counts(rows, pairs, keep_unlabelled=True)
-    per_folder = counts.groupBy(group).agg(F.sum("n_rows").alias("n")).withColumn("folder", folder)
-    counted = collect_metadata(per_folder, "folders")
-    if unknown := {size.split for size in counted} - {*SPLITS, None}:
-        raise ValueError(f"unknown splits {sorted(unknown)}; a store takes {SPLITS}")
-    sizes = sorted((size for size in counted if size.split), key=lambda size: (size.split, -size.n, size.folder))
-    n_rows = sum(size.n for size in sizes)
-    n_lanes = min(task_count(spark), max(spark.sparkContext.defaultParallelism, n_rows // shard_rows))
-
-    lanes, next_lane = [], 0
-    for size in sizes:
-        width = min(n_lanes, math.ceil(size.n / (_FILL * shard_rows)))
-        lanes.append(size.asDict() | {"_first": next_lane, "_width": width, "_split_no": SPLITS.index(size.split)})
-        next_lane = (next_lane + width) % n_lanes
-    plan_schema = ", ".join(f"{name} string" for name in (*group, "folder")) + ", _first int, _width int, _split_no int"
-
-    # Computed floats may differ in their last bit when a task is retried, so they stay out of the hash.
-    stable = [name for name, dtype in rows.dtypes if dtype not in ("float", "double") and name not in group]
-    identity, order = (["row_id"], ["row_id"]) if "row_id" in stable else (stable, ["perturbation", "readout"])
-    lane = (F.col("_first") + F.pmod(F.hash(*identity), F.col("_width"))) % n_lanes
-    placed = lookup(rows, small_frame(spark, lanes, plan_schema), group, "inner")
-    placed = placed.repartitionById(n_lanes * len(SPLITS), lane * len(SPLITS) + F.col("_split_no"))
+        groups = groups.join(existing.select("folder", "next_id", "skip"), "folder", "left")
+        groups = groups.fillna({"next_id": 0, "skip": False})
+
+    is_labelled = F.col("split").isNotNull()
+    n_shards = F.when(is_labelled & ~F.col("skip"), ceil_div("n_rows", shard_rows)).otherwise(0)
+    n_runs, so_far = ceil_div(n_shards, per_run), Window.partitionBy("folder").orderBy("source_file", "split")
+    numbers = {
+        "first_id": F.col("next_id") + F.sum(n_shards).over(so_far) - n_shards,
+        "first_run": F.sum(n_runs).over(so_far) - n_runs,
+        "n_runs": n_runs,
+    }
+    groups, measured = materialize_measured(
+        groups.withColumns(numbers),
+        n_rows=F.sum(F.when(F.col("n_runs") > 0, F.col("n_rows"))),
+        n_unlabelled=F.sum(F.when(~is_labelled, F.col("n_rows"))),
+        most_runs=F.max(F.col("first_run") + F.col("n_runs")),
+        unknown=F.min(F.when(~F.col("split").isin(*SPLITS), F.col("split"))),
+    )
+    if measured["unknown"] is not None:
+        raise ValueError(f"unknown splits such as {measured['unknown']!r}; a store takes {SPLITS}")
+    touched = sorted(collect_metadata(groups.where(is_labelled).select("folder", "skip").distinct(), "folders"))
+
+    # A folder's runs go to different tasks, and folders start at different ones.
+    n_tasks = max(n_tasks, measured["most_runs"] or 0)
+    first_task = (F.hash("folder") + F.col("first_run")).alias("first_task")
+    groups = groups.where("n_runs > 0").select("*", first_task)
+    placed = lookup(cuts.rows(), groups.select(*dict.fromkeys([*group, "folder"]), "first_task"), group, "inner")
+    task = F.pmod(F.col("first_task") + floor_div("cut", per_run), n_tasks).cast("int")
+    runs = groups.withColumn("run", F.explode(F.sequence(F.lit(0), F.col("n_runs") - 1))).select(
+        "folder",
+        F.pmod(F.col("first_task") + F.col("run"), n_tasks).alias("task"),
+        "split",
+        (F.col("first_id") + F.col("run") * per_run).alias("first_id"),
+        (F.col("n_rows") - F.col("run") * per_run * shard_rows).alias("rows_left"),
+    )
     return Placement(
-        rows=placed.sortWithinPartitions("folder", *order),
-        folders=sorted({size.folder for size in sizes}),
-        n_lanes=n_lanes,
-        n_rows=n_rows,
-        n_unlabelled=sum(size.n for size in counted) - n_rows,
+        rows=placed.repartitionById(n_tasks, task),
+        runs=runs,
+        folders=[name for name, skip in touched if not skip],
+        skipped_folders=[name for name, skip in touched if skip],
+        n_rows=measured["n_rows"] or 0,
+        n_unlabelled=measured["n_unlabelled"] or 0,
     )
 
 
-def task_of(file_name: Column) -> Column:
-    """The number of the task that wrote a file, which Spark names 'part-<task>-...'."""
-    return F.substring_index(F.substring(file_name, len("part-") + 1, 10), "-", 1).cast("int")
+def with_shard_ids(written: DataFrame, runs: DataFrame, shard_rows: int) -> DataFrame:
+    """Add `split` and `shard_id` to the written files (folder, shard, n_rows). A file that is off the plan fails."""
+    task = F.regexp_extract("shard", r"/part-(\d+)-[^/]*$", 1).cast("long")
+    is_planned = F.col("n_rows") == F.least(F.col("rows_left") - place_in_run("shard") * shard_rows, F.lit(shard_rows))
+    fault = F.raise_error(F.concat("shard", F.lit(" does not hold the rows planned for it; is row_id unique?")))
+    shard_id = F.when(is_planned, F.col("first_id") + place_in_run("shard")).otherwise(fault)
+    return written.withColumn("task", task).join(runs, ["folder", "task"], "left").withColumn("shard_id", shard_id)
+
+
+def run_of(shard: str) -> Column:
+    """What the paths of a run's files, which Spark names 'part-<task>-<job>.c<place>.<codec>.parquet', share."""
+    return F.left(shard, F.length(shard) - F.length(F.substring_index(shard, ".", -3)))
 
 
-def split_of(file_name: Column) -> Column:
-    return F.get(F.lit(list(SPLITS)), task_of(file_name) % len(SPLITS))
+def place_in_run(shard: str) -> Column:
+    return F.zeroifnull(F.regexp_extract(shard, r"\.c(\d+)\.[^/]*$", 1).try_cast("long"))

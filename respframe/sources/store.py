@@ -1,53 +1,49 @@
-"""The shard store: labelled response rows as Parquet, in one self-contained folder per dataset and context.
+"""The shard store: labelled response rows as numbered Parquet shards, in one folder per dataset and context.
 
-    root/folder=<name>/part-*.zstd.parquet     shards: one split each, at most `shard_rows` rows
-    root/folder=<name>/meta=catalog/           one row per shard: path, size, split and symbols
-    root/folder=<name>/meta=manifest/          format version, source hash and shard size
-    root/folder=<name>/increment=<id>/         shards appended later, listed in meta=catalog-<id>/
-
-Everything is written by Spark's dynamic partition overwrite, in this order. New shards replace their folder whole,
-old catalog and manifest included, and readers see only what a catalog lists. An interrupted write therefore leaves
-a folder that is invisible and stale, and never one that is half old and half new.
+Shards are written first, then their catalog, then the manifest, each by Spark's dynamic partition overwrite. Readers
+see only what a folder's current catalog lists, so an interrupted write, append or compaction never shows half of its
+work. `store_files` has the layout.
 """
 
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from respframe import files
-from respframe.functions.numbers import floor_div
 from respframe.functions.symbols import folder_name
 from respframe.operators.joins import lookup
-from respframe.operators.labels import Terms, label_counts, match_names
+from respframe.operators.labels import Terms, label_counts, label_rows, match_names
 from respframe.operators.ordering import running_total
 from respframe.operators.shards import describe_shards
 from respframe.operators.slicing import Positions, position_range
 from respframe.reporting import report
-from respframe.schema import FOLDER_KEYS, RESPONSE_COLUMNS, RESPONSE_SCHEMA, SHARD_ROWS, require_columns
-from respframe.session import collect_metadata, materialize, materialize_measured, small_frame
-from respframe.sources.placement import Placement, place_rows, split_of, task_of
+from respframe.schema import FOLDER_KEYS, RESPONSE_COLUMNS, SHARD_ROWS, require_columns
+from respframe.session import collect_metadata, materialize, materialize_measured, small_frame, task_count
+from respframe.sources.placement import Placement, place_rows, with_load_order, with_shard_ids
+from respframe.sources.store_files import FIRST_CATALOG, SHARD_CODEC, StoreFiles, folder_of, replacing
 
 FORMAT_VERSION = 1
 CATALOG_SCHEMA = (
-    "file string, split string, dataset string, context string, datasets array<string>, n_rows long, "
+    "shard_id long, file string, split string, dataset string, context string, datasets array<string>, n_rows long, "
     "perturbations array<string>, readouts array<string>, log_doses array<double>, times array<double>, "
-    "row_schema string"
+    "row_schema string, increments array<string>"
 )
 MANIFEST_SCHEMA = "format_version int, source_hash string, shard_rows long, load_no long"
-
-# Only shards use this codec, so their names tell them from catalog files while a folder is listed.
-_SHARD_CODEC = "zstd"
-_SHARD_NAMES = f"*.{_SHARD_CODEC}.parquet"
-# A slice of up to this many shards opens them by name; a longer one opens their folders.
-_MAX_NAMED_SHARDS = 10_000
-_WRITERS_PER_CATALOG_FILE = 48
+# The part of a catalog that reading needs.
+SHARD_COLUMNS = ("folder", "shard", "shard_id", "split", "n_rows", "row_schema")
+# Where a row is within its folder. These are not stored, but can be read like stored columns.
+POSITION_COLUMNS = ("shard_id", "shard_row")
 
 
 class ShardStore:
-    """A store at `root` with one folder per value of `keys`. `label` overrides the readable part of folder names."""
+    """A store at `root` with one folder per value of `keys`. `label` overrides the readable part of folder names.
+
+    A folder's rows are cut, per `source_file` and split and in `row_id` order, into shards that are numbered in that
+    order. So every row has the same place whatever cluster wrote it.
+    """
 
     def __init__(
         self,
@@ -60,7 +56,15 @@ class ShardStore:
         if shard_rows < 1:
             raise ValueError(f"a shard must hold at least one row, got {shard_rows}")
         self.spark, self.root, self.keys, self.shard_rows = spark, root.rstrip("/"), list(keys), shard_rows
-        self._folder = folder_name(*keys, label=label)
+        self._folder, self._files = folder_name(*keys, label=label), StoreFiles(spark, self.root)
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "ShardStore":
+        """The store at `root`, with the shard size that its manifests state."""
+        sizes = [size for (size,) in cls(spark, root).manifests().select("shard_rows").distinct().take(2)]
+        if len(sizes) > 1:
+            raise ValueError(f"the folders of {root} have different shard sizes")
+        return cls(spark, root, shard_rows=sizes[0] if sizes else SHARD_ROWS)
 
     def write(
         self,
@@ -77,10 +81,18 @@ class ShardStore:
         """
         placement = self.write_shards(rows, pairs, columns)
         if placement.folders:
-            self._write_catalogs(placement, rows.select(*columns).schema)
-            self._write_manifests(placement, source_hash, load_no)
+            self._write_catalogs(placement, self._describe(placement, columns).withColumn("meta", F.lit(FIRST_CATALOG)))
+            self._write_manifests(placement.folders, source_hash, load_no)
         return placement.folders
 
+    def write_shards(
+        self, rows: DataFrame, pairs: DataFrame | None = None, columns: Sequence[str] = RESPONSE_COLUMNS
+    ) -> Placement:
+        """The first step of a write. The shards stay invisible until catalogs list them."""
+        placement = self._place(rows, pairs, columns)
+        self._write_placed(placement, columns)
+        return placement
+
     def append(
         self,
         rows: DataFrame,
@@ -89,103 +101,139 @@ class ShardStore:
         pairs: DataFrame | None = None,
         columns: Sequence[str] = RESPONSE_COLUMNS,
     ) -> None:
-        """Add rows to their folders. Appending the same `increment` again replaces it, so a replay doubles nothing."""
+        """Add rows to their folders, under the next shard ids. A folder takes each `increment` only once."""
         if not re.fullmatch(r"[\w.-]+", increment, re.ASCII):
             raise ValueError(f"an increment's name may have letters, digits and '_.-' only, got {increment!r}")
-        placement = self.write_shards(rows, pairs, columns, increment)
+        existing = materialize(_folder_ends(self.catalog()).withColumn("skip", F.array_contains("taken", increment)))
+        placement = self._place(rows, pairs, columns, existing)
         if placement.folders:
-            self._write_catalogs(placement, rows.select(*columns).schema, increment)
-            self._write_manifests(placement, source_hash)
+            self._write_placed(placement, columns, increment=increment)
+            added = self._describe(placement, columns, f"increment={increment}").join(existing, "folder", "left")
+            added = added.withColumns({"increment": F.lit(increment), "increments": F.lit([increment])})
+            self._write_catalogs(placement, added.fillna({"meta": FIRST_CATALOG}), "increment")
+        self._write_manifests([*placement.folders, *placement.skipped_folders], source_hash)
 
-    def write_shards(
-        self,
-        rows: DataFrame,
-        pairs: DataFrame | None = None,
-        columns: Sequence[str] = RESPONSE_COLUMNS,
-        increment: str | None = None,
-    ) -> Placement:
-        """The first step of a write. The shards stay invisible until catalogs list them."""
-        require_columns(rows, [*columns, "split"] if pairs is None else columns, "the rows to store")
-        require_columns(rows.select(*columns), RESPONSE_COLUMNS, "a shard")
-        placement = place_rows(rows, pairs, self.keys, self._folder, self.shard_rows)
-        subfolder = {} if increment is None else {"increment": increment}
-        writer = self._replacing(placement.rows.select("folder", *columns), **subfolder)
-        writer.options(maxRecordsPerFile=self.shard_rows, compression=_SHARD_CODEC).parquet(self.root)
-        report("Shard store rows", {"stored": placement.n_rows, "dropped_without_label": placement.n_unlabelled})
-        return placement
+    def compact(self) -> list[str]:
+        """Merge short shards until each split of a folder has at most one. Returns the folders that changed.
+
+        Full shards keep their ids and files. Each changed folder switches over at once, when its new catalog appears.
+        Nothing is deleted, so running readers are safe; `unlisted` tells which files may be cleared afterwards.
+        """
+        catalog = self.catalog()
+        short = catalog.where(F.col("n_rows") != self.shard_rows).select(*SHARD_COLUMNS)
+        ragged = short.groupBy("folder", "split").count().where("count > 1")
+        merging = materialize(short.join(ragged, ["folder", "split"], "semi"))
+        if merging.isEmpty():
+            return []
+        touched = catalog.join(merging, "folder", "semi")
+        ends = _folder_ends(touched).withColumn("skip", F.lit(False))
+        ends, measured = materialize_measured(ends, latest=F.max("meta"))
+        version = f"{int(measured['latest'].partition('-')[2] or 0) + 1:06}"
+
+        rows, columns = self._files.open(merging)
+        place = F.shiftleft("shard_id", 32) + F.col("shard_row")
+        rows = rows.select(F.struct(*columns).alias("row"), "split", folder_of("shard").alias("folder"), place)
+        rows = rows.toDF("row", "split", "folder", "row_id").withColumn("source_file", F.lit(""))
+        placement = place_rows(rows, ["folder"], F.col("folder"), self.shard_rows, ends)
+        self._write_placed(placement, ["row.*"], compaction=version)
+
+        merged = self._describe(placement, ["row.*"], f"compaction={version}")
+        current = touched.join(merging, "shard", "anti").select(merged.columns).union(merged).join(ends, "folder")
+        # The first merged shard remembers all increments of its folder, so that none of them is taken again.
+        increments = F.when(F.col("shard_id") == F.col("next_id"), F.col("taken"))
+        self._write_catalogs(
+            placement, current.withColumns({"meta": F.lit(f"{FIRST_CATALOG}-{version}"), "increments": increments})
+        )
+        report("Compaction", {"folders": len(placement.folders), "rewritten_rows": placement.n_rows})
+        return placement.folders
 
     def catalog(self, skip_damaged: bool = False) -> DataFrame:
-        """One row per shard of the whole store. `shard` is its path below 'folder='."""
-        listed = self._metadata_table("catalog*", "parquet", CATALOG_SCHEMA, skip_damaged)
+        """One row per current shard of the whole store. `shard` is its path below 'folder='."""
+        listed = self._files.metadata(FIRST_CATALOG, "parquet", CATALOG_SCHEMA, skip_damaged)
         return listed.withColumn("shard", F.concat_ws("/", "folder", "file"))
 
+    def catalog_of(self, sources: Terms | None = None) -> DataFrame:
+        """The catalog of some folders, or of all, with `folder_no`: their place as listed, else by dataset and context.
+
+        A source is a folder's name or its '<dataset>_<context>', or failing that a fragment of the latter.
+        """
+        catalog = self.catalog()
+        named = catalog.groupBy("folder").agg(F.min(F.array_min("datasets")), F.min("context"))
+        folders = sorted(collect_metadata(named, "folders"), key=lambda folder: (folder[1:], folder[0]))
+        names = {folder: f"{dataset}_{context}" for folder, dataset, context in folders}
+        chosen = list(names) if sources is None else []
+        for source in [sources] if isinstance(sources, str) else sources or ():
+            found = [folder for folder, name in names.items() if source in (folder, name)]
+            if not (found := found or [folder for folder, name in names.items() if source in name]):
+                raise ValueError(f"no folder of {self.root} matches {source!r}")
+            chosen += found
+        places = [{"folder": folder, "folder_no": number} for number, folder in enumerate(dict.fromkeys(chosen))]
+        return catalog.join(small_frame(self.spark, places, "folder string, folder_no long"), "folder")
+
     def manifests(self) -> DataFrame:
         """One row per folder that has a readable manifest."""
-        manifests = self._metadata_table("manifest", "json", MANIFEST_SCHEMA, skip_damaged=True)
+        manifests = self._files.metadata("manifest", "json", MANIFEST_SCHEMA, skip_damaged=True)
         return manifests.where(F.col("format_version").isNotNull()).drop("meta")
 
+    def unlisted(self) -> DataFrame:
+        """The `path` of every shard file that no current catalog lists: merged shards and unfinished writes."""
+        unlisted = self._present().join(self.catalog(), "shard", "anti")
+        return unlisted.select(F.concat(F.lit(f"{self.root}/folder="), "shard").alias("path"))
+
     def read(
         self, contexts: Terms | None = None, splits: Sequence[str] | None = None, columns: Sequence[str] | None = None
     ) -> DataFrame:
         """The stored rows with their `split`, optionally of some contexts (names or fragments), splits and columns.
 
-        Only the files and columns asked for are opened.
+        Only the files and columns asked for are opened. `columns` may include the `POSITION_COLUMNS`.
         """
-        catalog = self.catalog().select("folder", "shard", "split", "context", "row_schema")
+        catalog = self.catalog()
         if contexts is not None:
-            catalog = materialize(catalog)
             catalog = catalog.join(match_names(catalog, contexts), "context", "left_semi")
         return self.read_folders(catalog, splits, columns)
 
     def read_folders(
         self, catalog: DataFrame, splits: Sequence[str] | None = None, columns: Sequence[str] | None = None
     ) -> DataFrame:
-        """Like `read`, for the folders in a part of the catalog."""
-        scan, schema = self._open(catalog)
-        require_columns(scan.drop("shard", "shard_row", "file_name"), columns or [], "the store")
-        if splits is not None:
-            scan = scan.where(split_of(F.col("file_name")).isin(*splits))
-        # All files of one writing task hold the same split. There are few such tasks, so the rows need no shuffle.
-        writers = materialize(catalog.select(_writer(_file_name("shard")).alias("writer"), "split").distinct())
-        labelled = lookup(scan.withColumn("writer", _writer(F.col("file_name"))), writers, "writer", "inner")
-        return labelled.select(*(columns or schema.names), "split")
-
-    def slice(self, positions: Positions) -> DataFrame:
-        """The rows at some positions of the shards stacked by folder keys and file name, with their `row_index`.
+        """Like `read`, for the shards in a part of the catalog."""
+        rows, stored = self._files.open(catalog, None if splits is None else F.col("split").isin(*splits))
+        rows = rows.select(*stored, *POSITION_COLUMNS, folder_of("shard").alias("folder"), "split")
+        require_columns(rows, columns or [], "the store")
+        return rows.select(*(columns or stored), "split")
+
+    def slice(self, positions: Positions, sources: Terms | None = None) -> DataFrame:
+        """The rows at some positions, with their `row_index`, of the folders of `catalog_of` stacked by shard id.
 
         Cumulative catalog sizes tell which shards overlap the range, and only those are read.
         """
-        shards = self.catalog().select(*self.keys, "folder", "meta", "shard", "split", "n_rows", "row_schema")
-        blocks = [F.struct(*self.keys, "folder"), F.struct("meta", task_of(_file_name("shard")).alias("task"))]
+        shards = self.catalog_of(sources).select(*SHARD_COLUMNS, "folder_no")
+        blocks = [F.struct("folder_no", F.shiftright("shard_id", 16).alias("stretch"))]
         shards, measured = materialize_measured(
-            running_total(shards, "first_row", ["shard"], blocks, weight="n_rows"), n_rows=F.sum("n_rows")
+            running_total(shards, "first_row", ["shard_id"], blocks, weight="n_rows"), n_rows=F.sum("n_rows")
         )
         wanted, first = position_range(positions, measured["n_rows"] or 0), F.col("first_row")
-        overlapping = shards.where((first < wanted.stop) & (first + F.col("n_rows") > wanted.start))
-        named = [row.shard for row in overlapping.select("shard").take(_MAX_NAMED_SHARDS + 1)]
-        scan, schema = self._open(overlapping, named if len(named) <= _MAX_NAMED_SHARDS else None)
-        rows = lookup(scan, overlapping.select("shard", "split", "first_row"), "shard", "inner")
+        overlaps = (first < wanted.stop) & (first + F.col("n_rows") > wanted.start)
+        rows, stored = self._files.open(shards, overlaps)
+        rows = lookup(rows, materialize(shards.where(overlaps).select("shard", "first_row")), "shard", "inner")
         index = first + F.col("shard_row")
         rows = rows.where((index >= wanted.start) & (index < wanted.stop))
-        return rows.select(index.alias("row_index"), *schema.names, "split")
+        return rows.select(index.alias("row_index"), *stored, "split")
 
     def states(self, wanted: DataFrame, source_hash: str) -> DataFrame:
         """For each distinct folder key in `wanted`, its `folder` and its `state`, judged by the files alone."""
         folders = wanted.select(*self.keys).distinct().withColumn("folder", self._folder)
-        existing = files.matches(self.spark, self._pattern("*"))
-        if not existing:
+        if not self._has_folders():
             return folders.withColumn("state", F.lit("absent"))
 
-        listed = self.catalog(skip_damaged=True).select("shard", F.lit(True).alias("is_listed"))
-        present = files.list_files(self.spark, existing, _SHARD_NAMES)
-        present = present.select(_below_folder(F.col("path")).alias("shard"), F.lit(True).alias("is_present"))
+        listed = self.catalog(skip_damaged=True).select("shard", "shard_id", "meta")
         tallies = (
-            listed.join(present, "shard", "full")
-            .groupBy(F.substring_index("shard", "/", 1).alias("folder"))
+            listed.join(self._present().withColumn("is_present", F.lit(True)), "shard", "full")
+            .groupBy(folder_of("shard").alias("folder"))
             .agg(
                 F.count("*").alias("n_known"),
-                F.count("is_listed").alias("n_listed"),
+                F.count("shard_id").alias("n_listed"),
                 F.count("is_present").alias("n_present"),
+                F.bool_or(F.col("meta") != FIRST_CATALOG).alias("was_compacted"),
             )
         )
         is_expected = (
@@ -198,7 +246,8 @@ class ShardStore:
             .when(F.col("format_version").isNull(), "manifest_unreadable")
             .when(~is_expected, "manifest_differs")
             .when(F.coalesce("n_listed", F.lit(0)) == 0, "catalog_unreadable")
-            .when(F.least("n_listed", "n_present") < F.col("n_known"), "shard_count_differs")
+            .when(F.col("n_present") < F.col("n_known"), "shard_count_differs")
+            .when(~F.col("was_compacted") & (F.col("n_listed") < F.col("n_known")), "shard_count_differs")
             .otherwise("fresh")
         )
         judged = folders.join(self.manifests(), "folder", "left").join(tallies, "folder", "left")
@@ -229,87 +278,67 @@ class ShardStore:
             step = rows.where(F.col("dataset").isin(datasets[start : start + datasets_per_step]))
             self.write(step, source_hash, pairs)
 
-    def _write_catalogs(self, placement: Placement, schema: StructType, increment: str | None = None) -> None:
-        """Describe the shards as they were written, by reading their key columns back."""
-        below, name = ("", "catalog") if increment is None else (f"increment={increment}/", f"catalog-{increment}")
-        written = self._scan([f"{folder}/{below}" for folder in placement.folders], schema)
-        shards = describe_shards(written, list(dict.fromkeys(["file_name", *self.keys, "context"])))
-
-        # A small folder gets one catalog file, and a large one is described by several tasks.
-        file_name = F.col("file_name")
-        part = floor_div(task_of(file_name), _WRITERS_PER_CATALOG_FILE)
-        catalog = shards.withColumn("folder", self._folder).repartition(placement.n_lanes, "folder", part)
-        catalog = catalog.withColumns(
+    def _has_folders(self) -> bool:
+        return files.has_matches(self.spark, self._files.pattern("*"))
+
+    def _present(self) -> DataFrame:
+        return self._files.present(["*"] if self._has_folders() else [])
+
+    def _place(
+        self, rows: DataFrame, pairs: DataFrame | None, columns: Sequence[str], existing: DataFrame | None = None
+    ) -> Placement:
+        require_columns(rows, [*columns, "split"] if pairs is None else columns, "the rows to store")
+        require_columns(rows.select(*columns), RESPONSE_COLUMNS, "a shard")
+        labelled = rows if pairs is None else label_rows(rows, pairs, keep_unlabelled=True)
+        placement = place_rows(with_load_order(labelled, columns), self.keys, self._folder, self.shard_rows, existing)
+        report("Shard store rows", {"stored": placement.n_rows, "dropped_without_label": placement.n_unlabelled})
+        return placement
+
+    def _write_placed(self, placement: Placement, columns: Sequence[str], **subfolder: str) -> None:
+        rows = placement.rows.withColumns({name: F.lit(value) for name, value in subfolder.items()})
+        # Sorted like this, the rows already are in an order that the writer accepts, so it keeps them as they are.
+        rows = rows.sortWithinPartitions("folder", *subfolder, "row_id").select("folder", *subfolder, *columns)
+        writer = replacing(rows, *subfolder)
+        writer.options(maxRecordsPerFile=self.shard_rows, compression=SHARD_CODEC).parquet(self.root)
+
+    def _describe(self, placement: Placement, columns: Sequence[str], subfolder: str = "") -> DataFrame:
+        """Catalog rows for the shards as they were written, from reading their key columns back."""
+        schema = placement.rows.select(*columns).schema
+        written = self._files.scan([f"{folder}/{subfolder}" for folder in placement.folders], schema)
+        shards = describe_shards(written, ["shard", "context"]).withColumn("folder", folder_of("shard"))
+        catalog = with_shard_ids(shards, placement.runs, self.shard_rows).withColumns(
             {
-                "file": F.concat(F.lit(below), file_name),
-                "split": split_of(file_name),
+                "file": F.substr("shard", F.length("folder") + 2),
                 "dataset": F.when(F.size("datasets") == 1, F.col("datasets")[0]),
                 "row_schema": F.lit(", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)),
+                "increments": F.lit(None).cast("array<string>"),
             }
         )
-        catalog = catalog.select("folder", *StructType.fromDDL(CATALOG_SCHEMA).names)
-        self._replacing(catalog, meta=name).option("compression", "snappy").parquet(self.root)
+        return catalog.select("folder", *StructType.fromDDL(CATALOG_SCHEMA).names)
+
+    def _write_catalogs(self, placement: Placement, catalog: DataFrame, *subfolders: str) -> None:
+        # A small folder gets one catalog file, and a large one is written by several tasks.
+        n_tasks = min(task_count(self.spark), len(placement.folders) + (placement.n_rows // self.shard_rows >> 10))
+        catalog = catalog.select("folder", "meta", *subfolders, *StructType.fromDDL(CATALOG_SCHEMA).names)
+        catalog = catalog.repartition(n_tasks, "folder", F.shiftright("shard_id", 10))
+        replacing(catalog, "meta", *subfolders).option("compression", "snappy").parquet(self.root)
 
-    def _write_manifests(self, placement: Placement, source_hash: str, load_no: int = 1) -> None:
+    def _write_manifests(self, folders: Sequence[str], source_hash: str, load_no: int = 1) -> None:
         manifest = {
             "format_version": FORMAT_VERSION,
             "source_hash": source_hash,
             "shard_rows": self.shard_rows,
             "load_no": load_no,
         }
-        records = [manifest | {"folder": folder} for folder in placement.folders]
-        manifests = small_frame(self.spark, records, f"folder string, {MANIFEST_SCHEMA}")
-        self._replacing(manifests, meta="manifest").json(self.root)
-
-    @staticmethod
-    def _replacing(table: DataFrame, **subfolder: str) -> DataFrameWriter:
-        """A writer that replaces only the folders, or the named subfolder of each, that `table` has rows for."""
-        table = table.withColumns({name: F.lit(value) for name, value in subfolder.items()})
-        writer = table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        return writer.partitionBy("folder", *subfolder)
-
-    def _pattern(self, below_folder: str) -> str:
-        return f"{files.literal_path(self.root)}/folder={below_folder}"
-
-    def _open(self, catalog: DataFrame, shards: Sequence[str] | None = None) -> tuple[DataFrame, StructType]:
-        """A scan of the folders that a part of the catalog touches, or only of its named `shards`, and their schema."""
-        folders = collect_metadata(catalog.groupBy("folder", "row_schema").agg(F.count("*").alias("n")), "folders")
-        schemas = {folder.row_schema for folder in folders} or {RESPONSE_SCHEMA}
-        if len(schemas) > 1:
-            raise ValueError(f"folders with different schemas cannot be stacked: {sorted(schemas)}")
-        schema = StructType.fromDDL(schemas.pop())
-        scan = self._scan(shards or sorted(folder.folder for folder in folders), schema)
-        if files.count_inputs(scan) < sum(folder.n for folder in folders):
-            raise FileNotFoundError(f"shards that the catalogs list are missing from {self.root}; refresh the store")
-        return scan, schema
-
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows of the shards at or below `paths`, with their `shard`, `file_name` and `shard_row`."""
-        reader = self.spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter=_SHARD_NAMES)
-        return reader.format("parquet").load([self._pattern(path) for path in paths]).select(
-            "*",
-            _below_folder(F.col("_metadata.file_path")).alias("shard"),
-            "_metadata.file_name",
-            F.col("_metadata.row_index").alias("shard_row"),
-        )
-
-    def _metadata_table(self, name: str, file_format: str, schema: str, skip_damaged: bool) -> DataFrame:
-        paths = files.matches(self.spark, self._pattern(f"*/meta={name}"))
-        if not paths:
-            return small_frame(self.spark, [], f"folder string, meta string, {schema}")
-        reader = self.spark.read.format(file_format).schema(schema)
-        table = reader.options(recursiveFileLookup=True, ignoreCorruptFiles=skip_damaged).load(paths)
-        parts = F.split(_below_folder(F.col("_metadata.file_path")), "/(meta=)?")
-        return table.select(parts[0].alias("folder"), parts[1].alias("meta"), "*")
-
-
-def _file_name(path: str) -> Column:
-    return F.substring_index(path, "/", -1)
-
-
-def _writer(file_name: Column) -> Column:
-    return F.substring_index(file_name, ".", 1)
-
-
-def _below_folder(path: Column) -> Column:
-    return F.substring_index(path, "/folder=", -1)
+        records = [manifest | {"folder": folder, "meta": "manifest"} for folder in folders]
+        manifests = small_frame(self.spark, records, f"folder string, meta string, {MANIFEST_SCHEMA}")
+        replacing(manifests, "meta").json(self.root)
+
+
+def _folder_ends(catalog: DataFrame) -> DataFrame:
+    """Per folder: its current catalog `meta`, the `next_id` for a new shard and the increments it has `taken`."""
+    return catalog.groupBy("folder").agg(
+        F.max("meta").alias("meta"),
+        (F.max("shard_id") + 1).alias("next_id"),
+        F.array_distinct(F.flatten(F.collect_set("increments"))).alias("taken"),
+    )

@@ -1,4 +1,7 @@
 import json
+import shutil
+from collections import Counter, defaultdict
+from contextlib import closing
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,8 +13,10 @@ from respframe.operators.shards import size_summary
 from respframe.plans import storage
 from respframe.plans.inputs import labelled_rows
 from respframe.schema import PAIR, RESPONSE_COLUMNS
+from respframe.session import hadoop_path
 from respframe.sources.flat_folders import read_flat_folders
 from respframe.sources.preparation import prepare_store
+from respframe.sources.store_batches import store_batches
 from tests.comparison import tuples
 
 CONTEXTS = ["a/b", "A/B", "λ" * 300, ""]
@@ -56,6 +61,11 @@ def snapshot(root):
     return {path: path.stat().st_mtime_ns for path in root.glob("folder=*/**/part-*")}
 
 
+def places(store):
+    """Values tell rows apart and rise with row_id."""
+    return tuples(store.read(columns=["dataset", "context", "shard_id", "shard_row", "value"]))
+
+
 def test_layout_and_round_trip(spark, rows, root, reports):
     store = ShardStore(spark, str(root), shard_rows=40)
     store.write(rows, "v1")
@@ -200,3 +210,103 @@ def test_a_stored_slice_holds_consecutive_source_rows(spark, data_dir):
     assert [row.row_index for row in fetched] == list(range(start, stop))
     assert [row[2:4] for row in fetched] == sorted(row[1:3] for row in source.values())[start:stop]
     assert all(row[1:] == source.pop(row.row_id) for row in fetched)
+
+
+def test_every_row_has_the_same_place_on_any_cluster(spark, rows, tmp_path, settings):
+    def written(source, n_tasks):
+        settings({"spark.sql.shuffle.partitions": str(n_tasks)})
+        store = ShardStore(spark, str(tmp_path / f"{n_tasks}-{len(source.columns)}"), shard_rows=40)
+        store.write(source.repartition(n_tasks), "v1")
+        return tuples(store.slice(slice(None)), "row_index", "value")
+
+    ordered = tuples(rows.where("split IS NOT NULL"), "dataset", "context", "split", "value")
+    expected = list(enumerate(value for *_, value in ordered))
+    assert written(rows, 3) == written(rows, 4) == written(rows, 16) == expected
+    assert written(rows.drop("row_id"), 3) == written(rows.drop("row_id"), 16)
+
+
+def test_a_slice_stacks_folders_as_listed(store):
+    stacked = tuples(store.slice(slice(None), ["second_A/B", "first_a/b"]), "row_index", "dataset", "context")
+    assert list(dict.fromkeys(row[1:] for row in stacked)) == [("second", "A/B"), ("first", "a/b")]
+    with pytest.raises(ValueError, match="no folder"):
+        store.slice(0, ["third"])
+
+
+def test_a_shard_has_the_split_of_its_own_folders_catalog(spark, store, rows, root):
+    (shard,) = store.catalog().where("dataset = 'first' AND context = 'a/b' AND shard_id = 3").collect()
+    (path,) = root.glob(f"folder={shard.folder}/meta=catalog/*.parquet")
+    catalog, edited = pq.ParquetFile(path).read(), pa.BufferOutputStream()
+    entries = [entry | {"split": "val"} if entry["shard_id"] == 3 else entry for entry in catalog.to_pylist()]
+    before = places(store)
+    pq.write_table(pa.Table.from_pylist(entries, catalog.schema), edited)
+    file_system, location = hadoop_path(spark, str(path))
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(edited.getvalue().to_pybytes())
+
+    expected = [(*row[:-1], "val") if row[:3] == ("first", "a/b", 3) else row for row in before]
+    assert places(store) == expected != before
+    assert tuples(store.read(splits=["val"]), "value") == sorted(row[-2:-1] for row in expected if row[-1] == "val")
+
+
+def test_an_unlisted_shard_is_ignored_and_hides_no_missing_one(store, rows, root):
+    listed = root / f"folder={store.catalog().where(F.col('split') == 'train').first().shard}"
+    stray = shutil.copy(listed, listed.with_name(listed.name.replace(".c0", ".c9")))
+    assert tuples(store.read()) == labelled(rows) and tuples(store.unlisted()) == [(str(stray),)]
+    listed.unlink()
+    for read in (store.read, lambda: store_batches(store, 10)):
+        with pytest.raises(FileNotFoundError, match=listed.name):
+            read()
+
+
+def test_compaction_keeps_every_row_through_an_interruption_and_a_replay(spark, store, rows, root, monkeypatch):
+    def late(number):
+        return rows.where("dataset = 'second'").repartition(3).withColumn("value", F.col("value") + 1000 * number)
+
+    for number in (1, 2, 3):
+        store.append(late(number), f"late-{number}", "v1")
+    before, untouched = places(store), {path: time for path, time in snapshot(root).items() if "=first" in str(path)}
+    ids = [shard_id for (shard_id,) in tuples(store.catalog().where("dataset = 'second' AND context = ''"), "shard_id")]
+    assert ids == list(range(12))
+
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(ShardStore, "_write_catalogs", lambda *_: 1 / 0)
+        store.compact()
+    assert places(store) == before
+    assert len(ShardStore.open(spark, str(root)).compact()) == 4
+
+    by_split = defaultdict(list)
+    for dataset, context, shard_id, _, value, split in places(store):
+        by_split[dataset, context, split].append((shard_id, value))
+    for key, stored in by_split.items():
+        assert [value for _, value in stored] == sorted(row[4] for row in before if (*row[:2], row[5]) == key)
+        assert set(list(Counter(shard_id for shard_id, _ in stored).values())[:-1]) <= {40}
+    assert sum(map(len, by_split.values())) == len(before) and untouched.items() <= snapshot(root).items()
+
+    store.append(late(2), "late-2", "v1")
+    assert store.compact() == [] and store.read().count() == len(before)
+    store.append(late(4), "late-4", "v1")
+    assert store.read().count() == len(before) + late(4).where("split IS NOT NULL").count()
+    assert {row.state for row in store.states(rows, "v1").collect()} == {"fresh"}
+
+
+def test_batches_come_from_the_train_shards_alone(store, root, settings):
+    train = [row[:-1] for row in places(store) if row[-1] == "train"]
+    for shard in store.catalog().where("split != 'train'").collect():
+        (root / f"folder={shard.shard}").write_bytes(GARBAGE)
+
+    def dealt(batch_size, **options):
+        result = store_batches(store, batch_size, nodes=2, workers_per_node=2, buffer_rows=64, **options)
+        turn = ["epoch", "node", "worker", "batch_no", "slot", "shard_rank"]
+        return tuples(result, *turn, "dataset", "context", "shard_id", "shard_row", "value")
+
+    shuffled, stored, whole = dealt(16, epochs=[1, 2]), dealt(16, shuffle=False), dealt(None)
+    for result in (shuffled[: len(train)], shuffled[len(train) :], stored):
+        assert sorted(row[6:] for row in result) == train
+        for seat in range(4):
+            own = [row for row in result if row[5] % 4 == seat]
+            assert [row[1:5] for row in own] == [(*divmod(seat, 2), *divmod(place, 16)) for place in range(len(own))]
+            assert (own == sorted(own, key=lambda row: row[6:])) == (result is stored)
+    assert [row[6:] for row in shuffled[: len(train)]] != [row[6:] for row in shuffled[len(train) :]]
+    assert all(row[3] == row[5] // 4 for row in whole) and len({row[:5] for row in whole}) == len(train)
+    settings({"spark.sql.shuffle.partitions": "3"})
+    assert dealt(16, epochs=[1, 2]) == shuffled
