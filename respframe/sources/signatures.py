@@ -19,11 +19,11 @@ LONG_SCHEMA = (
 )
 
 
-def flatten(signatures: DataFrame, panel_genes: DataFrame, observation: Observation | str | None = None) -> DataFrame:
+def flatten(signatures: DataFrame, panel_genes: DataFrame, observation: Observation | None = None) -> DataFrame:
     """One row per sample and gene, without samples that lack a compound and rows with any missing value.
 
     Infinities stay: dose 0 has log dose minus infinity. `folder` is a safe name for the row's source file. The
-    `observation` receives the numbers of rows `kept` and `dropped`. Works on streams too.
+    `observation` receives the numbers of rows `kept` and `dropped`.
     """
     samples = signatures.where(F.col("compound_id").isNotNull()).select(
         "sample_id",
@@ -55,7 +55,7 @@ def write_long_files(signatures: DataFrame, panel_genes: DataFrame, path: str) -
 
 
 def read_long_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LONG_SCHEMA).parquet(literal_path(path)).drop("folder")
+    return spark.read.schema(LONG_SCHEMA).parquet(literal_path(path)).drop("folder", "increment")
 
 
 def quality_counts(signatures: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ Progress is kept in the `checkpoint` folder, and all outputs are idempotent per
 at any moment without losing or doubling rows. Nothing is ever dropped as late.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from respframe import files
 from respframe.functions.numbers import is_finite
@@ -20,6 +20,8 @@ from respframe.sources.tables import SCHEMAS
 
 SCORED_SCHEMA = "row_id long, context string, value double, status string, prediction double"
 _ERRORS_SCHEMA = "context string, n_rows long, sum_sq double, rmse double"
+# Publications take turns in so many folders, which gives a reader that many increments of time.
+_PUBLICATION_SLOTS = 8
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_increment: int | None = None) -> DataFrame:
@@ -31,12 +33,15 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_increme
 
 
 def flatten_arrivals(signatures: DataFrame, checkpoint: str, panel_genes: DataFrame, out_dir: str) -> None:
-    """Append the long rows of arriving fold-change matrices to a Parquet table."""
-    rows = flatten(signatures, panel_genes, observation="flattening").drop("folder")
-    query = _drain(rows.writeStream.format("parquet").option("path", out_dir), checkpoint)
-    for progress in query.recentProgress:
-        if counts := progress.observedMetrics.get("flattening"):
-            report("Flattened rows", counts.asDict())
+    """Append the long rows of arriving fold-change matrices to a Parquet table, reporting each increment's drops."""
+
+    def append(matrices: DataFrame, batch_id: int) -> None:
+        counts = Observation()
+        _write_increment(flatten(matrices, panel_genes, counts).drop("folder"), batch_id, out_dir)
+        report("Flattened rows", counts.get)
+
+    files.make_folder(signatures.sparkSession, out_dir)
+    _drain(signatures.writeStream.foreachBatch(append), checkpoint)
 
 
 def store_arrivals(
@@ -56,42 +61,46 @@ def score_arrivals(responses: DataFrame, checkpoint: str, scorer: Scorer, out_di
     def append(rows: DataFrame, batch_id: int) -> None:
         scored = scorer.with_prediction(scorer.networks[0].vocabulary.with_unknown_kind(rows))
         status = F.coalesce(F.concat(F.lit("unknown_"), "unknown_kind"), F.lit("scored"))
-        increment = F.lit(_increment_name(rows, batch_id)).alias("increment")
-        result = scored.select("row_id", "context", "value", status.alias("status"), "prediction", increment)
-        writer = result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("increment").parquet(out_dir)
+        result = scored.select("row_id", "context", "value", status.alias("status"), "prediction")
+        _write_increment(result, batch_id, out_dir)
 
+    files.make_folder(responses.sparkSession, out_dir)
     _drain(responses.writeStream.foreachBatch(append), checkpoint)
 
 
 def track_errors(responses: DataFrame, checkpoint: str, scorer: Scorer, out_dir: str) -> None:
     """Keep a network's error totals per context, and publish them after each increment.
 
-    The state is one count and one sum per context. A network too large to broadcast cannot score inside the
-    aggregating stream, so its predictions go through files first.
+    An increment's counts and sums are added to the last publication, which is all the state there is.
     """
-    measured = responses.where(is_finite("value"))
-    if scorer.is_broadcast:
-        scored = scorer.with_prediction(measured)
-    else:
-        score_arrivals(measured, f"{checkpoint}/scoring", scorer, f"{checkpoint}/scored")
-        reader = responses.sparkSession.readStream.schema(SCORED_SCHEMA).option("recursiveFileLookup", True)
-        scored = reader.parquet(f"{checkpoint}/scored/*")
-    totals = scored.where(F.col("prediction").isNotNull()).groupBy("context").agg(*error_totals())
 
-    def publish(figures: DataFrame, batch_id: int) -> None:
-        files.replace_table(figures, f"{out_dir}/as_of={batch_id}")
-        files.write_json(figures.sparkSession, f"{out_dir}/_latest.json", {"as_of": batch_id})
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        scored = scorer.with_prediction(rows.where(is_finite("value"))).where(F.col("prediction").isNotNull())
+        totals = scored.groupBy("context").agg(*error_totals())
+        if batch_id:
+            totals = totals.union(_publication(spark, out_dir, batch_id - 1))
+        n_rows, sum_sq = F.sum("n_rows"), F.sum("sum_sq")
+        figures = totals.groupBy("context").agg(n_rows, sum_sq, F.sqrt(sum_sq / n_rows), F.lit(batch_id))
+        files.replace_table(figures.toDF(*totals.columns, "as_of"), _slot(out_dir, batch_id))
+        files.write_json(spark, f"{out_dir}/_latest.json", {"as_of": batch_id})
 
-    _drain(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _drain(responses.writeStream.foreachBatch(publish), checkpoint)
 
 
 def published_errors(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest complete figures of `track_errors`; safe to read while that is running."""
     if not files.exists(spark, f"{out_dir}/_latest.json"):
         return small_frame(spark, [], _ERRORS_SCHEMA)
-    as_of = files.read_json(spark, f"{out_dir}/_latest.json")["as_of"]
-    return spark.read.schema(_ERRORS_SCHEMA).parquet(f"{files.literal_path(out_dir)}/as_of={as_of}")
+    return _publication(spark, out_dir, files.read_json(spark, f"{out_dir}/_latest.json")["as_of"])
+
+
+def _slot(out_dir: str, batch_id: int) -> str:
+    return f"{out_dir}/slot={batch_id % _PUBLICATION_SLOTS}"
+
+
+def _publication(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    return spark.read.schema(_ERRORS_SCHEMA).parquet(files.literal_path(_slot(out_dir, batch_id)))
 
 
 def _increment_name(rows: DataFrame, batch_id: int) -> str:
@@ -100,7 +109,10 @@ def _increment_name(rows: DataFrame, batch_id: int) -> str:
     return f"{stream_id[:8]}-{batch_id:06d}"
 
 
-def _drain(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+def _write_increment(rows: DataFrame, batch_id: int, out_dir: str) -> None:
+    writer = rows.withColumn("increment", F.lit(_increment_name(rows, batch_id))).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("increment").parquet(out_dir)
+
+
+def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

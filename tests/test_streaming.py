@@ -35,7 +35,9 @@ def test_a_crash_between_shards_and_commit_loses_and_doubles_nothing(spark, data
     assert store.read().count() == label_rows(spark.read.parquet(inbox), pairs).count() > 0
 
 
-def test_errors_are_published_after_every_increment(spark, data_dir, inbox, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [weights.MAX_BROADCAST_BYTES, 0])
+def test_errors_are_published_after_every_increment(spark, data_dir, inbox, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(weights, "MAX_BROADCAST_BYTES", broadcast_bytes)
     stream, out_dir = jobs.read_arrivals(spark, inbox, "responses", 1), str(tmp_path / "errors")
     assert jobs.published_errors(spark, out_dir).isEmpty()
     jobs.track_errors(stream, str(tmp_path / "progress"), Scorer([saved_network(spark, data_dir)]), out_dir)
