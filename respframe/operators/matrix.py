@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from respframe.functions.symbols import typed_perturbation, typed_readout
 from respframe.operators.joins import lookup, replace_values
+from respframe.operators.vocabulary import Vocabulary
 from respframe.schema import require_columns
 from respframe.session import materialize
 
@@ -48,8 +49,14 @@ class Matrix:
 
     def entries(self) -> DataFrame:
         """The long form: one row per sample and listed position, with `pos`, `readout` and `value`."""
-        cells = self.samples.select("*", F.posexplode("values").alias("pos", "value")).drop("values", "counts")
-        cells = cells.withColumn("pos", F.col("pos").cast("long"))
+        if "values" in self.samples.columns:
+            cells = self.samples.select("*", F.posexplode("values").alias("pos", "value"))
+        else:
+            last = self.readouts.agg(F.max("pos")).first()[0] or 0
+            absent = F.array_except(F.sequence(F.lit(0), F.lit(last)), "counts.pos")
+            zeros = F.transform(absent, lambda pos: F.struct(pos.alias("pos"), F.lit(0).alias("n")))
+            cells = self.samples.select("*", F.inline(F.concat("counts", zeros)).alias("pos", "value"))
+        cells = cells.withColumn("pos", F.col("pos").cast("long")).drop("values", "counts")
         return lookup(cells, self.readouts.select("pos", "readout"), "pos", "inner")
 
     def only(self, contexts: DataFrame) -> "Matrix":
@@ -61,3 +68,23 @@ class Matrix:
         new_names = materialize(new_names)
         readouts = materialize(replace_values(self.readouts, "readout", new_names))
         return Matrix(replace_values(self.samples, "perturbation", new_names), readouts)
+
+    def verified(self) -> "Matrix":
+        """The matrix itself, unless a sample lacks its perturbation name or a position its readout name."""
+        for table, name in ((self.samples, "perturbation"), (self.readouts, "readout")):
+            if not table.where(F.col(name).isNull()).isEmpty():
+                raise ValueError(f"the matrix lacks a {name} name")
+        return self
+
+    def encoded(self, vocabulary: Vocabulary | None = None) -> "Matrix":
+        """A matrix whose samples also have `context_code` and `perturbation_codes`, and its readouts `readout_code`.
+
+        The vocabulary defaults to the matrix's own. Unknown perturbation components get the control's code, and an
+        unknown context or readout raises ValueError.
+        """
+        labels = materialize(self.samples.select("context", "perturbation").distinct())
+        vocabulary = vocabulary or Vocabulary.from_rows(labels, self.readouts.select("readout"))
+        bags = vocabulary.perturbation_codes(labels.select("perturbation").distinct())
+        codes = materialize(lookup(vocabulary.with_code(labels, "context"), bags, "perturbation"))
+        samples = lookup(self.samples, codes, ["context", "perturbation"])
+        return Matrix(samples, vocabulary.with_code(self.readouts, "readout"))

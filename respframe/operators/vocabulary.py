@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ from respframe import files
 from respframe.functions.numbers import model_input
 from respframe.functions.symbols import components
 from respframe.functions.vectors import collect_ordered
-from respframe.operators.joins import lookup
+from respframe.operators.joins import lookup, stack
 from respframe.operators.ordering import sorted_position
 from respframe.reporting import report
 from respframe.schema import CONTROL, COVARIATES, STRICT_KINDS, SYMBOL_KINDS
-from respframe.session import materialize, materialize_measured, small_frame
+from respframe.session import materialize, small_frame
 
 CONTROL_CODE = 0
 CODE_COLUMNS = ("dataset_code", "context_code", "perturbation_codes", "readout_code")
@@ -30,6 +31,30 @@ def symbol_counts(rows: DataFrame, kinds: Iterable[str] = SYMBOL_KINDS) -> DataF
     return texts.withColumn("symbol", F.explode(symbols)).groupBy("kind", "symbol").agg(F.sum("n_rows").alias("n_rows"))
 
 
+def row_counts(rows: DataFrame, *by: str) -> DataFrame:
+    return rows.groupBy(*by).agg(F.count("*").alias("n_rows"))
+
+
+class Census(NamedTuple):
+    """What numbering and encoding need to know of some rows: their `names` and their `triples`, each with `n_rows`.
+
+    A name is a whole perturbation, and a triple is a dataset, context and readout.
+    """
+
+    names: DataFrame
+    triples: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, *by: str) -> "Census":
+        """Both tables from one pre-aggregated pass, subdivided `by` further columns."""
+        sets = rows.groupingSets([[*by, "perturbation"], [*by, *STRICT_KINDS]], *by, *SYMBOL_KINDS)
+        counts = materialize(sets.agg(F.count("*").alias("n_rows"), F.grouping("readout").alias("is_name")))
+        return cls(counts.where("is_name = 1").drop(*STRICT_KINDS), counts.where("is_name = 0").drop("perturbation"))
+
+    def where(self, condition: Column) -> "Census":
+        return Census(self.names.where(condition), self.triples.where(condition))
+
+
 def with_control(symbols: DataFrame) -> DataFrame:
     """Distinct (kind, symbol) rows, with the control among the perturbations whether or not it was."""
     control = symbols.sparkSession.range(1, numPartitions=1).select(F.lit("perturbation"), F.lit(CONTROL))
@@ -62,8 +87,10 @@ class Vocabulary:
     table: DataFrame
 
     @classmethod
-    def from_rows(cls, rows: DataFrame) -> "Vocabulary":
-        return cls._number(symbol_counts(rows, [kind for kind in SYMBOL_KINDS if kind in rows.columns]))
+    def from_rows(cls, *tables: DataFrame) -> "Vocabulary":
+        """The vocabulary of the symbol columns of a table, or of several that have none of them in common."""
+        counts = (symbol_counts(rows, [kind for kind in SYMBOL_KINDS if kind in rows.columns]) for rows in tables)
+        return cls._number(stack(counts))
 
     @classmethod
     def from_catalog(cls, catalog: DataFrame) -> "Vocabulary":
@@ -125,25 +152,37 @@ class Vocabulary:
         """The rows that encoding and scoring set aside, with their `unknown_kind`."""
         return self.with_unknown_kind(rows).where(F.col("unknown_kind").isNotNull())
 
+    def count_unknown(self, triples: DataFrame) -> int:
+        """How many rows are set aside, from their counts (`n_rows`) per dataset, context and readout."""
+        return self.unknown_rows(triples).agg(F.sum("n_rows")).first()[0] or 0
+
+    def with_code(self, rows: DataFrame, kind: str) -> DataFrame:
+        """Add the code of each row's dataset, context or readout. An unknown one raises ValueError."""
+        codes = self._single_codes[kind]
+        if unknown := rows.select(kind).distinct().join(codes, kind, "left_anti").first():
+            raise ValueError(f"the {kind} {unknown[0]!r} is outside the vocabulary")
+        return lookup(rows, codes, kind).select(*rows.columns, f"{kind}_code")
+
     def perturbation_codes(self, names: DataFrame) -> DataFrame:
         """Add `perturbation_codes` to rows with distinct `perturbation`. Unknown components count as the control."""
         pieces = lookup(perturbation_pieces(names), self.of("perturbation"), "symbol")
         codes = collect_ordered(F.coalesce("code", F.lit(CONTROL_CODE)), "piece_no")
         return pieces.groupBy(names.columns).agg(codes.alias("perturbation_codes"))
 
-    def encode(self, rows: DataFrame, strict: bool = False) -> DataFrame:
+    def encode(self, rows: DataFrame, strict: bool = False, census: Census | None = None) -> DataFrame:
         """Replace the four symbol columns by codes. Rows that are already encoded are returned as they are.
 
-        Rows with an unknown dataset, context or readout are left out and reported, or fail a `strict` call.
+        Rows with an unknown dataset, context or readout are left out and reported, or fail a `strict` call. Passing
+        the rows' `census` saves a pass over them.
         """
         if is_encoded(rows):
             return rows
-        coded = self._with_single_codes(rows)
-        names = coded.groupBy("perturbation").agg(F.count_if(~_is_known()).alias("n_unknown"))
-        bags, measured = materialize_measured(self.perturbation_codes(names), unknown=F.sum("n_unknown"))
-        report_unknown_rows(measured["unknown"] or 0, strict)
+        names, triples = census or Census.of(rows)
+        report_unknown_rows(self.count_unknown(triples), strict)
+        bags = materialize(self.perturbation_codes(names.select("perturbation").distinct()))
         others = [name for name in rows.columns if name not in SYMBOL_KINDS]
-        return lookup(coded.where(_is_known()), bags.drop("n_unknown"), "perturbation").select(*others, *CODE_COLUMNS)
+        known = self._with_single_codes(rows).where(_is_known())
+        return lookup(known, bags, "perturbation").select(*others, *CODE_COLUMNS)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Replace codes by symbols again. A code outside the vocabulary fails the job."""

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from respframe.experiments.exports import EXPORTED_KINDS, describe_symbols, write_symbol_info
+from respframe.functions.vectors import collect_ordered
 from respframe.models.ensembles import compare_vocabularies
 from respframe.operators import profiling
-from respframe.operators.vocabulary import CODE_COLUMNS, Vocabulary, finite_inputs, symbol_counts, with_control
+from respframe.operators.vocabulary import CODE_COLUMNS, Census, Vocabulary, finite_inputs, symbol_counts, with_control
 from respframe.plans.inputs import labelled_rows, of_splits, responses, saved_network
 from respframe.plans.storage import shard_catalog
 from respframe.schema import COVARIATES, SYMBOL_KINDS
 from respframe.session import materialize, scratch_folder
+from respframe.sources.contexts import ContextRegistry
+from respframe.sources.studies import gene_names, register_cell_contexts
 from respframe.sources.tables import read_table
 
 
@@ -27,10 +30,22 @@ def vocabulary_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the labelled rows with the training vocabulary and make their numbers finite 32-bit floats."""
     rows = labelled_rows(spark, data_dir)
-    encoded = rows.transform(Vocabulary.from_rows(of_splits(rows, "train")).encode).transform(finite_inputs)
+    census = Census.of(rows, "split")
+    vocabulary = Vocabulary.from_rows(*census.where(F.col("split") == "train"))
+    encoded = rows.transform(vocabulary.encode, census=census).transform(finite_inputs)
     return encoded.select("row_id", "split", *CODE_COLUMNS, *COVARIATES, "value")
 
 
+def encode_context_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the single-cell contexts as one matrix with current gene names and a split, and encode its labels."""
+    registry = ContextRegistry(gene_names(spark, data_dir))
+    contexts = register_cell_contexts(registry, spark, data_dir)
+    matrix = registry.matrix(contexts, rename_genes=True).encoded()
+    readout_codes = materialize(matrix.readouts.agg(collect_ordered("readout_code", "pos").alias("codes"))).scalar()
+    labels = ["context", "perturbation", "context_code", "perturbation_codes", readout_codes.alias("readout_codes")]
+    return matrix.samples.select("cell_id", *labels, F.col("values").alias("zscores"), "split")
+
+
 def decode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every row with a saved network's vocabulary, to show what that network sees of it."""
     vocabulary = saved_network(spark, data_dir).vocabulary

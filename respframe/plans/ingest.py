@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from respframe.operators import counts
 from respframe.operators.matrix import Matrix
-from respframe.operators.preprocessing import DEFAULT_PREPROCESSING, raw_rows, replicate_means, replicate_medians
+from respframe.operators.preprocessing import raw_rows, replicate_means, replicate_medians
 from respframe.reporting import report
 from respframe.session import materialize, scratch_folder, spread
 from respframe.sources import bead_assay, cell_screen, signatures, studies
@@ -17,7 +17,7 @@ from respframe.sources.tables import read_table
 def flatten_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fold-change matrices as long files, one row per sample and gene, and return those rows."""
     matrices, genes = read_table(spark, data_dir, "signatures"), read_table(spark, data_dir, "panel_genes")
-    long_rows = signatures.write_long_files(spread(matrices, "source_file"), genes, scratch_folder(spark, "long"))
+    long_rows = signatures.write_long_files(spread(matrices, "sample_id"), genes, scratch_folder(spark, "long"))
     return long_rows.select(*signatures.LONG_COLUMNS)
 
 
@@ -61,8 +61,7 @@ def ingest_growth_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cache the screen's molecule counts as mean log expression of each line's most variable genes, with a split."""
-    study = studies.cell_study(spark, data_dir, counts=True)
-    return _cached_rows(spark, study, "standard_transcriptomics_preprocessing")
+    return _cached_rows(spark, studies.cell_study(spark, data_dir, counts=True))
 
 
 def raw_cell_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +104,6 @@ def _zscores(spark: SparkSession, data_dir: str) -> Matrix:
     return cell_screen.zscore_matrix(read_table(spark, data_dir, "cells"), read_table(spark, data_dir, "panel_genes"))
 
 
-def _cached_rows(spark: SparkSession, study: Study, preprocessing: str = DEFAULT_PREPROCESSING) -> DataFrame:
-    rows = ContextCache(spark, scratch_folder(spark, "contexts")).load(study, preprocessing)
+def _cached_rows(spark: SparkSession, study: Study) -> DataFrame:
+    rows = ContextCache(spark, scratch_folder(spark, "contexts")).load(study)
     return rows.select("context", "perturbation", "readout", "value", "split")

@@ -3,7 +3,8 @@
 import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,20 @@ from respframe.session import materialize_measured, small_frame
 from respframe.sources.store import ShardStore
 
 
+class GeneNames(NamedTuple):
+    """A function that gives the (old, new) table of gene symbols, and a hash that changes whenever that table does."""
+
+    load: Callable[[], DataFrame]
+    source_hash: str
+
+
 @dataclass(frozen=True)
 class Study:
     """A source of one or more contexts. `name` becomes the rows' dataset.
 
-    `build` is called only if something must be converted. `source_hash` must change whenever its result does. A
-    context's id is its name between `id_prefix` and `id_suffix`.
+    `build` is called only if something must be converted. `source_hash` must change whenever its result does. Gene
+    names are updated by `gene_names`, if given, and then turned into the shared symbols by `naming`, if given. A
+    context's id is its name between `id_prefix` and `id_suffix`. `preprocessing` is the one that suits the study.
     """
 
     name: str
@@ -34,31 +43,42 @@ class Study:
     description: str = ""
     id_prefix: str = ""
     id_suffix: str = ""
+    naming: Callable[[Matrix], Matrix] | None = None
+    preprocessing: str = DEFAULT_PREPROCESSING
+    gene_names: GeneNames | None = None
 
     def context_id(self, context: str = "context") -> Column:
         return F.concat(F.lit(self.id_prefix), context, F.lit(self.id_suffix))
 
+    def matrix(self) -> Matrix:
+        matrix = self.build().renamed(self.gene_names.load()) if self.gene_names else self.build()
+        return self.naming(matrix) if self.naming else matrix
+
 
 class ContextCache:
-    """Converted contexts in a shard store, one folder per context and preprocessing, rebuilt only when stale."""
+    """Converted contexts in a shard store, rebuilt only when stale.
+
+    There is one folder per context, preprocessing and choice of gene renaming.
+    """
 
     def __init__(self, spark: SparkSession, root: str, seed: int = DEFAULT_SEED):
         self.spark, self.root, self.seed = spark, root, seed
 
-    def load(
-        self, study: Study, preprocessing: str = DEFAULT_PREPROCESSING, contexts: Sequence[str] | None = None
-    ) -> DataFrame:
+    def load(self, study: Study, preprocessing: str | None = None, contexts: Sequence[str] | None = None) -> DataFrame:
         """The labelled long rows of the named contexts of a study, or of all. Stale ones are converted in one job."""
+        preprocessing = preprocessing or study.preprocessing
         preprocess = PREPROCESSINGS.get(preprocessing)
-        matrix = study.build() if contexts is None else None
+        matrix = study.matrix() if contexts is None else None
         named = [{"context": context} for context in contexts or ()]
         wanted = matrix.samples if matrix else small_frame(self.spark, named, "context string")
 
         def convert(stale: DataFrame) -> DataFrame:
-            return self._finish(preprocess((matrix or study.build()).only(stale)), study)
+            return self._finish(preprocess((matrix or study.matrix()).only(stale)), study)
 
-        store = ShardStore(self.spark, self.root, label=cache_label(study.context_id(), preprocessing))
-        recipe = hashlib.sha256(f"{study.source_hash}/{preprocessing}/{self.seed}".encode()).hexdigest()[:16]
+        variant = f"{preprocessing}-renamed" if study.gene_names else preprocessing
+        sources = study.source_hash + (study.gene_names.source_hash if study.gene_names else "")
+        store = ShardStore(self.spark, self.root, label=cache_label(study.context_id(), variant))
+        recipe = hashlib.sha256(f"{sources}/{variant}/{self.seed}".encode()).hexdigest()[:16]
         states = store.refresh(wanted.withColumn("dataset", F.lit(study.name)), convert, recipe)
         return store.read_folders(store.catalog().join(states.where("is_current"), "folder", "left_semi"))
 
@@ -74,15 +94,22 @@ class ContextCache:
 
 
 class ContextRegistry(Registry[tuple[Study, str]]):
-    """Contexts by id. Each entry is a study and the context's name within it."""
+    """Contexts by id. Each entry is a study and the context's name within it.
 
-    def __init__(self) -> None:
+    Loads that ask for it bring gene symbols up to date by `gene_names`. Only whole, exactly equal names are replaced.
+    """
+
+    def __init__(self, gene_names: GeneNames | None = None) -> None:
         super().__init__("context")
+        self.gene_names = gene_names
 
-    def add_study(self, study: Study, contexts: Iterable[str]) -> None:
-        for context in contexts:
+    def add_study(self, study: Study, contexts: Iterable[str]) -> list[str]:
+        """Register contexts of a study and return their ids."""
+        ids = {context: f"{study.id_prefix}{context}{study.id_suffix}" for context in contexts}
+        for context, registered_id in ids.items():
             description = f"{study.description} Context: {context}." if study.id_prefix else study.description
-            self.add(f"{study.id_prefix}{context}{study.id_suffix}", (study, context), description or context)
+            self.add(registered_id, (study, context), description or context)
+        return list(ids.values())
 
     def add_context(self, name: str, build: Callable[[], Matrix], version: str = "1") -> None:
         """Register a user's own matrix as the context `name`. Change `version` to have its cache rebuilt."""
@@ -103,18 +130,35 @@ class ContextRegistry(Registry[tuple[Study, str]]):
             selected.update(found)
         return sorted(selected)
 
-    def matrix(self, name: str) -> Matrix:
-        """The unprocessed matrix of one context."""
-        study, context = self.get(name)
-        matrix = study.build()
-        return Matrix(matrix.samples.where(F.col("context") == context), matrix.readouts)
+    def matrix(self, terms: Terms, rename_genes: bool = False, seed: int = DEFAULT_SEED) -> Matrix:
+        """The unprocessed matrix of some contexts of one study, with verified names and a `split` for each sample."""
+        by_study = self._by_study(terms, rename_genes)
+        if len(by_study) != 1:
+            raise ValueError(f"a matrix takes the contexts of exactly one study, got {[s.name for s in by_study]}")
+        ((study, contexts),) = by_study.items()
+        matrix = study.matrix()
+        samples = matrix.samples.where(F.col("context").isin(contexts))
+        if "counts" in samples.columns:
+            # Cells without a target serve only to normalise counts.
+            samples = samples.where(F.col("perturbation").isNotNull())
+        return Matrix(with_context_split(Matrix(samples, matrix.readouts).verified().samples, seed), matrix.readouts)
 
-    def load(self, terms: Terms, cache: ContextCache, preprocessing: str = DEFAULT_PREPROCESSING) -> DataFrame:
-        """The stacked labelled rows of the selected contexts, with their ids as `context`."""
-        by_study = defaultdict(list)
-        for study, context in map(self.get, self.matching(terms)):
-            by_study[study].append(context)
+    def load(
+        self, terms: Terms, cache: ContextCache, preprocessing: str | None = None, rename_genes: bool = False
+    ) -> DataFrame:
+        """The stacked labelled rows of the selected contexts, with their ids as `context`.
+
+        Without a `preprocessing`, each study gets its own default.
+        """
         return stack(
             cache.load(study, preprocessing, contexts).withColumn("context", study.context_id())
-            for study, contexts in by_study.items()
+            for study, contexts in self._by_study(terms, rename_genes).items()
         )
+
+    def _by_study(self, terms: Terms, rename_genes: bool) -> dict[Study, list[str]]:
+        if rename_genes and self.gene_names is None:
+            raise ValueError("this registry has no table of gene names")
+        by_study = defaultdict(list)
+        for study, context in map(self.get, self.matching(terms)):
+            by_study[replace(study, gene_names=self.gene_names) if rename_genes else study].append(context)
+        return by_study

@@ -30,7 +30,7 @@ def prepare_store(
     long, annotations, splits, store = (f"{out_dir}/{name}" for name in ("long", "annotations", "splits", "store"))
 
     if "flatten" in stages:
-        matrices = spread(read_table(spark, data_dir, "signatures"), "source_file")
+        matrices = spread(read_table(spark, data_dir, "signatures"), "sample_id")
         write_long_files(matrices, read_table(spark, data_dir, "panel_genes"), long)
     rows = read_long_files(spark, long)
     if "annotate" in stages:

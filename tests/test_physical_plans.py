@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from respframe import ShardStore
 from respframe.models.network.scoring import Scorer
 from respframe.operators.labels import label_rows, pair_splits
-from respframe.plans import scoring, splitting
-from respframe.plans.inputs import labelled_pairs, responses, saved_network
+from respframe.plans import encoding, ingest, scoring, splitting
+from respframe.plans.inputs import labelled_pairs, labelled_rows, responses, saved_network
 from tests.comparison import final_plan
 
 
@@ -50,3 +50,24 @@ def test_reading_a_store_shuffles_no_rows(spark, data_dir, tmp_path):
     store = ShardStore(spark, str(tmp_path))
     store.write(responses(spark, data_dir).where("dataset = 'atlas_p2'"), "v1", labelled_pairs(spark, data_dir))
     assert "ShuffleQueryStage" not in final_plan(store.read(splits=["val"]))
+
+
+def test_one_huge_raw_file_is_flattened_by_many_tasks(spark, learnable_dir, tmp_path):
+    for name in ("signatures", "panel_genes"):
+        table = spark.read.parquet(f"{learnable_dir}/{name}.parquet").withColumn("source_file", F.lit("one/file"))
+        table.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    written = ingest.flatten_signatures(spark, str(tmp_path))
+    assert len(written.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
+def test_encoding_goes_over_the_labelled_rows_only_twice(spark, data_dir, monkeypatch):
+    rows, n_read = labelled_rows(spark, data_dir), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(encoding, "labelled_rows", lambda *_: rows.mapInArrow(count, rows.schema))
+    encoding.encode_responses(spark, data_dir).collect()
+    assert n_read.value == 2 * rows.count()
