@@ -19,7 +19,7 @@ from respframe.reporting import report
 from respframe.schema import DEFAULT_SEED, SYMBOL_KINDS
 from respframe.session import materialize, run_concurrently, temporary_folder
 
-_BLOCK_ROWS = (10_000, 500_000)
+_BLOCK_ROWS = 500_000
 
 
 def fine_tune(
@@ -40,10 +40,11 @@ def fine_tune(
     frozen, dense = _frozen_vectors(network), network.dense_matrix()
     first, second, history = np.zeros_like(dense), np.zeros_like(dense), []
     workers = spark.sparkContext.defaultParallelism
-    packer = Packer(network.vocabulary, layout, network.sizes, workers, *_BLOCK_ROWS, DEFAULT_SEED)
+    packer = Packer(network.vocabulary, layout, network.sizes, workers, _BLOCK_ROWS, DEFAULT_SEED)
 
     with temporary_folder(spark, "blocks") as folder:
-        train_blocks, val_blocks = packer.pack_all([train, val], folder)
+        encoded = packer.encode_all([train, val], folder)
+        train_blocks, val_blocks = (packer.pack(rows, f"{folder}/{no}") for no, rows in enumerate(encoded))
         for epoch in range(epochs + 1):
             task = DenseGradientOfBlock(layout, network.pooling, dense.copy())
             jobs = [lambda: _mean_gradient(frozen, train_blocks, task), lambda: _rmse(frozen, val_blocks, task)]

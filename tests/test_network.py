@@ -1,19 +1,24 @@
+import json
 import math
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from respframe import load_trained_model
+from respframe.experiments.data import DataConfig, DataSource
 from respframe.models import ResponseNetwork
 from respframe.models.network import weights
 from respframe.models.network.arithmetic import Bags, Batch, Layout, add_gradient
+from respframe.models.network.blocks import Block, Packer
 from respframe.models.network.optimizers import OPTIMIZERS
 from respframe.models.network.weights import Network
 from respframe.plans import scoring, scoring_sql, training
 from respframe.plans.inputs import modelling_rows, of_splits, saved_network
 from respframe.plans.inputs_sql import MODELLING
+from respframe.plans.storage import new_store
 from respframe.session import materialize
 from tests.comparison import assert_same_rows, run_sql
 
@@ -159,3 +164,39 @@ def test_fine_tuning_equals_plain_gradient_descent(spark, data_dir, duck):
             layer -= 0.002 * 0.97**epoch * velocity
 
     assert_same_rows(training.fine_tune_saved_model(spark, data_dir).toArrow(), pa.Table.from_pylist(expected))
+
+
+def test_stored_rows_train_alike_on_any_cluster_also_when_resumed(spark, data_dir, tmp_path, settings, monkeypatch):
+    config = {"shard_root": new_store(spark, data_dir).root, "data_sources": ["atlas_"]}
+    recipe = {"embedding_dim": 4, "hidden_dim": 8, "batch_size": 100, "snapshot_every": 1}
+
+    def fit(n_cores, **arguments):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        settings({"spark.sql.shuffle.partitions": str(n_cores), "spark.sql.files.maxPartitionBytes": f"{n_cores}0m"})
+        train = DataSource(spark).folds(DataConfig(json.dumps(config), "ok", 1, None)).train
+        return ResponseNetwork(**recipe, **arguments).fit(train, run_dir=str(tmp_path / str(n_cores)))
+
+    fit(3, max_epochs=1)
+    resumed = fit(4, max_epochs=2, resume_from=str(tmp_path / "3" / "snapshots" / "last.json"))
+    assert_same_weights(resumed, fit(2, max_epochs=2))
+
+
+def test_every_epoch_deals_the_rows_into_other_blocks(folds, trained, tmp_path):
+    network = trained.network
+    packer = Packer(network.vocabulary, network.layout, network.sizes, workers=4, max_rows=10_000, seed=1)
+    (rows,) = packer.encode_all([folds[0].withColumn("value", F.xxhash64("row_id") / 1)], str(tmp_path))
+
+    def block_of_row(epoch):
+        stored = packer.pack(rows, str(tmp_path / "blocks"), epoch).read().toArrow()
+        blocks = [Block.unpack(stored, index, np.float64) for index in range(len(stored))]
+        return {value: block.number for block in blocks for value in block.truth}
+
+    first, second = block_of_row(1), block_of_row(2)
+    assert first.keys() == second.keys() and len(first) == rows.n_rows
+    assert len({(first[row], second[row]) for row in first}) == 16
+
+
+def test_encoded_rows_get_the_predictions_of_plain_ones(folds, trained):
+    plain = trained.predict(folds[1]).where("prediction IS NOT NULL")
+    encoded = trained.predict(trained.network.vocabulary.encode(folds[1]))
+    assert_same_rows(encoded.select("row_id", "prediction").toArrow(), plain.select("row_id", "prediction").toArrow())
