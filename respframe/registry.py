@@ -16,7 +16,7 @@ class Registry(Generic[T]):
 
     def add(self, name: str, item: T, description: str | None = None) -> T:
         """Register `item`, described by its docstring by default. A different item under a taken name is an error."""
-        if name in self._entries and self._entries[name][0] is not item:
+        if name in self._entries and self._entries[name][0] != item:
             raise ValueError(f"{self.kind} {name!r} is already defined")
         self._entries[name] = (item, description or inspect.getdoc(item) or "")
         return item

@@ -5,6 +5,7 @@ from respframe import EMBEDDINGS, Embedding, Vocabulary, load_embedding
 from respframe.plans import genes, genes_sql, training
 from respframe.sources import embedding_files
 from respframe.sources.annotations import rename_map
+from respframe.sources.embedding_files import gene_effect_embedding, register_gene_sets
 from tests.comparison import run_sql, tuples
 
 VECTORS = "symbol string, vector array<float>"
@@ -112,3 +113,26 @@ def test_rename_rules(frame):
     ]
     with pytest.raises(ValueError, match="upper-cased"):
         rename_map(table, strict=True)
+
+
+@pytest.mark.parametrize(
+    ("missing", "expected"),
+    [
+        ("mean", {"A": [1, 2, 5], "B": [3, 2, 6], "C": [2, 2, 7]}),
+        ("zero", {"A": [1, 2, 5], "B": [3, 0, 0], "C": [0, 0, 7]}),
+        ("drop", {"A": [1, 2, 5]}),
+    ],
+)
+def test_gene_effects_span_all_files(frame, missing, expected):
+    contents = {"a.csv": ["line_id,A (1),B (2),A (3)", "L1,1,3,9", "L2,2,nan,9"], "b.csv": ["line_id,C,A", "L1,7,5"]}
+    lines = [(name, no, line) for name, content in contents.items() for no, line in enumerate(content, 1)]
+    embedding = gene_effect_embedding(frame("file_name string, line_no long, body string", lines), missing)
+    assert dict(embedding.table.collect()) == expected and embedding.dimensions == ["a.csv:L1", "a.csv:L2", "b.csv:L1"]
+
+
+def test_a_users_gene_set_file_becomes_an_embedding(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(embedding_files, "EMBEDDINGS", embedding_files.EMBEDDINGS.copy())
+    (tmp_path / "own.gmt").write_text("small\tlink\tA\nempty\tlink\nlarge\tlink\tA\tB\n")
+    register_gene_sets("own", str(tmp_path / "own.gmt"))
+    embedding = load_embedding(spark, "own", "no data folder needed")
+    assert dict(embedding.table.collect()) == {"A": [1, 1], "B": [1, 0]} and embedding.dimensions == ["large", "small"]
