@@ -16,6 +16,7 @@ from respframe.models.network.weights import Network
 from respframe.operators.joins import lookup, stack
 from respframe.operators.ordering import sorted_position
 from respframe.operators.sampling import sample_at_most
+from respframe.reporting import report
 from respframe.session import materialize, materialize_measured, run_concurrently
 
 EXPORTED_KINDS = ("context", "perturbation", "readout")
@@ -117,13 +118,13 @@ def export_predictions(
         sorted_position(known.where(~is_perturbation).unionByName(drawn), "index", ["symbol"], within=["kind"]),
         **{kind: F.count_if(F.col("kind") == kind) for kind in EXPORTED_KINDS},
     )
+    n_left_out = known.where(is_perturbation).count() - sizes["perturbation"]
+    report("Exported perturbations", {"exported": sizes["perturbation"], "left_out": n_left_out})
     write_symbol_info(symbols, out_dir)
 
     setting = {name: F.lit(value) for name, value in conditions._asdict().items()}
-    grid = _combinations(symbols, sizes).withColumns(setting)
-    truth = measured.where(is_finite("value")).join(_axis(symbols, "perturbation"), "perturbation", "left_semi")
-    truth = materialize(truth.groupBy(*EXPORTED_KINDS).agg(F.avg("value").alias("truth")))
-    scored = Scorer(list(trials.values())).with_predictions(lookup(grid, truth, EXPORTED_KINDS))
+    grid = _combinations(symbols, sizes, _truth_by_number(measured, symbols, sizes)).withColumns(setting)
+    scored = Scorer(list(trials.values())).with_predictions(grid)
     spread = mean_and_spread([F.col("predictions")[no] for no in range(len(trials))])
     table = scored.select(*EXPORTED_KINDS, *spread, "truth", "folder")
     files.write_csv(table, f"{out_dir}/predictions", partition_by=["folder"])
@@ -134,12 +135,21 @@ def _axis(symbols: DataFrame, kind: str) -> DataFrame:
     return symbols.where(F.col("kind") == kind).select("index", F.col("symbol").alias(kind))
 
 
-def _combinations(symbols: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """The grid as a range of numbers whose digits index the axes. Tasks get equal, contiguous parts of it."""
+def _truth_by_number(measured: DataFrame, symbols: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """The mean measured value, `truth`, of those combinations that have one, by their number `id` in the grid."""
+    rows = measured.where(is_finite("value")).withColumn("id", F.lit(0).cast("long"))
+    for kind in EXPORTED_KINDS:
+        rows = lookup(rows, _axis(symbols, kind), kind, "inner")
+        rows = rows.withColumn("id", F.col("id") * sizes[kind] + F.col("index")).drop("index")
+    return materialize(rows.groupBy("id").agg(F.avg("value").alias("truth")))
+
+
+def _combinations(symbols: DataFrame, sizes: Mapping[str, int], truth: DataFrame) -> DataFrame:
+    """The grid as a range of numbers whose digits index the axes. Names are added last, so no shuffle carries them."""
     spark = symbols.sparkSession
     total = sizes["context"] * sizes["perturbation"] * sizes["readout"]
     grid = spark.range(total, numPartitions=max(spark.sparkContext.defaultParallelism, total // _PREDICTIONS_PER_TASK))
-    stride = 1
+    grid, stride = lookup(grid, truth, "id"), 1
     for kind in reversed(EXPORTED_KINDS):
         axis, size = _axis(symbols, kind), max(1, sizes[kind])
         if kind == "context":
