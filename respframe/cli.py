@@ -14,7 +14,7 @@ from respframe.experiments.results import process_results
 from respframe.experiments.sweeps import load_sweep, run_sweep
 from respframe.models import METRICS, MODELS, load_trained_model
 from respframe.models.network.optimizers import OPTIMIZERS
-from respframe.operators.preprocessing import DEFAULT_PREPROCESSING, PREPROCESSINGS
+from respframe.operators.preprocessing import PREPROCESSINGS
 from respframe.plans.inputs import labelled_pairs, labelled_rows, labelled_source_hash, responses
 from respframe.schema import DEFAULT_SEED
 from respframe.session import get_session, release_scratch
@@ -22,6 +22,7 @@ from respframe.sources.contexts import ContextCache
 from respframe.sources.embedding_files import EMBEDDINGS
 from respframe.sources.preparation import STAGES, prepare_store
 from respframe.sources.store import ShardStore
+from respframe.sources.store_batches import store_batches
 from respframe.sources.studies import builtin_contexts
 
 _REGISTRIES = {
@@ -44,14 +45,29 @@ def store(spark: SparkSession, args: Namespace) -> None:
     ShardStore(spark, args.store_dir).build(rows, labelled_source_hash(spark, args.data_dir), pairs)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the short shards that appends have left in a store."""
+    for folder in ShardStore.open(spark, args.store_dir).compact():
+        print(folder)
+
+
+def batches(spark: SparkSession, args: Namespace) -> None:
+    """Write each loader worker's training batches for some epochs, from a store's folders."""
+    dealt = store_batches(
+        ShardStore(spark, args.store_dir), args.batch_size, args.sources, args.epochs, args.nodes, args.workers_per_node
+    )
+    dealt.write.partitionBy("epoch", "node", "worker").parquet(args.out_dir)
+
+
 def cache(spark: SparkSession, args: Namespace) -> None:
     """Convert registered contexts into a cache, leaving fresh ones as they are."""
-    builtin_contexts(spark, args.data_dir).load(args.contexts, ContextCache(spark, args.cache_dir), args.preprocessing)
+    registry = builtin_contexts(spark, args.data_dir)
+    registry.load(args.contexts, ContextCache(spark, args.cache_dir), args.preprocessing, args.rename_genes)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Run a sweep, given as a YAML or JSON file or by the name of a shipped one."""
-    sweep = load_sweep(spark, args.sweep, data_dir=args.data_dir or "")
+    sweep = load_sweep(spark, args.sweep, data_dir=args.data_dir or "", store=args.store or "")
     for run_dir in run_sweep(sweep, _data_source(spark, args), args.results_dir, args.replace, args.probability):
         print(run_dir)
 
@@ -128,12 +144,22 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
     add(store, "data_dir", "store_dir")
+    add(compact, "store_dir")
+
+    options = add(batches, "store_dir", "out_dir")
+    options.add_argument("--sources", nargs="+", help="folders as '<dataset>_<context>' or fragments; default: all")
+    options.add_argument("--batch-size", type=int, help="by default, each shard is one batch")
+    options.add_argument("--epochs", type=int, nargs="+", default=[1])
+    options.add_argument("--nodes", type=int, default=1)
+    options.add_argument("--workers-per-node", type=int, default=1)
 
     options = add(cache, "data_dir", "cache_dir")
     options.add_argument("contexts", nargs="+", help="context ids or fragments of them")
-    options.add_argument("--preprocessing", choices=PREPROCESSINGS.names(), default=DEFAULT_PREPROCESSING)
+    options.add_argument("--preprocessing", choices=PREPROCESSINGS.names(), help="by default, each study's own")
+    options.add_argument("--rename-genes", action="store_true", help="bring gene symbols up to date")
 
     training = add(train, "sweep", "results_dir")
+    training.add_argument("--store", help="the shard store that the sweep calls ${store}")
     training.add_argument("--replace", action="store_true", help="overwrite earlier results of the same runs")
     training.add_argument("--probability", type=float, default=1.0, help="keep each run with this chance")
     for options in (training, add(evaluate, "results_dir")):

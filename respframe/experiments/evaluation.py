@@ -1,7 +1,9 @@
 """Evaluation logs: for each metric, its value on each held-out split."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +22,7 @@ from respframe.models.network.weights import Network
 from respframe.operators.joins import stack
 from respframe.operators.labels import Folds
 from respframe.reporting import report
-from respframe.session import collect_metadata, materialize
+from respframe.session import collect_metadata, materialize, run_concurrently
 from respframe.sources.text_files import read_documents
 
 MODEL_FOLDER = "model"
@@ -56,19 +58,39 @@ def evaluate_model(
     return evaluation
 
 
-def reevaluate_runs(spark: SparkSession, results_root: str, source: DataSource) -> list[str]:
-    """Evaluate every saved model below `results_root` on today's rows of its data config. Returns the run folders."""
+def reevaluate_runs(
+    spark: SparkSession, results_root: str, source: DataSource | None = None, runs_at_once: int = 4
+) -> list[str]:
+    """Evaluate every saved model below `results_root` on today's rows of its data config. Returns the run folders.
+
+    A model counts only if its run's training log names that very save. Runs that share a data config share one read
+    of its rows. Data configs that name a store need no `source`.
+    """
+    if not files.is_folder(spark, results_root):
+        raise NotADirectoryError(results_root)
     documents = read_documents(spark, results_root, f"{{{TRAINING_LOG},{MODEL_FILE}}}")
-    run_of_model = F.regexp_replace("run_dir", f"/?{MODEL_FOLDER}$", "")
-    saved = logs_named(documents, MODEL_FILE).select(run_of_model.alias("run_dir"))
-    data_config = field("log", "data_config", "variant")
-    runs = logs_named(documents, TRAINING_LOG).where(F.col("log").isNotNull()).join(saved, "run_dir", "left_semi")
-    configs, run_dirs = runs.select("run_dir", F.to_json(data_config), *data_config_checks(data_config)), []
+    run_of_model, save_id = F.regexp_replace("run_dir", f"/?{MODEL_FOLDER}$", ""), field("log", "save_id")
+    saved = logs_named(documents, MODEL_FILE).select(run_of_model.alias("run_dir"), save_id.alias("save_id"))
+    runs = logs_named(documents, TRAINING_LOG).withColumn("save_id", save_id).join(saved, saved.columns, "left_semi")
+    data_config, by_config = field("log", "data_config", "variant"), defaultdict(list)
+    configs = runs.select("run_dir", F.to_json(data_config), *data_config_checks(data_config))
     for name, *config in sorted(collect_metadata(configs, "runs")):
-        run_dirs.append(f"{results_root}/{name}")
-        model = load_trained_model(spark, f"{run_dirs[-1]}/{MODEL_FOLDER}")
-        evaluate_model(model, source.folds(DataConfig(*config)), run_dirs[-1])
-    return run_dirs
+        by_config[DataConfig(*config)].append(f"{results_root}/{name}")
+
+    for config, run_dirs in by_config.items():
+        folds = _with_held_out_stored((source or DataSource(spark)).folds(config))
+        rescore = partial(_rescore, folds=folds, train_mean=mean_value(folds.train))
+        run_concurrently(spark, rescore, run_dirs, runs_at_once)
+    return sorted(run_dir for run_dirs in by_config.values() for run_dir in run_dirs)
+
+
+def _with_held_out_stored(folds: Folds) -> Folds:
+    return Folds(folds.train, *[None if rows is None else materialize(rows) for rows in folds[1:]])
+
+
+def _rescore(run_dir: str, folds: Folds, train_mean: float | None) -> None:
+    model = load_trained_model(folds.train.sparkSession, f"{run_dir}/{MODEL_FOLDER}")
+    evaluate_model(model, folds, run_dir, train_mean)
 
 
 def evaluate_networks(model_weights: DataFrame, held_out: DataFrame, logs_root: str) -> DataFrame:
@@ -100,6 +122,26 @@ def logged_scores(spark: SparkSession, results_root: str) -> DataFrame:
     return training.join(scored, "run_dir")
 
 
+def errors_by_argument(spark: SparkSession, results_root: str, argument: str, dtype: str) -> DataFrame:
+    """For a sweep over one model argument: each value's unrounded errors, and which one validation `selected`."""
+
+    def of_split(split: str, figure: Column) -> Column:
+        return F.max(F.when(F.col("split") == split, figure))
+
+    n_rows, value = F.col("n_rows"), field("training", f"model_args.{argument}", dtype).alias(argument)
+    by_value = logged_scores(spark, results_root).groupBy(value)
+    errors = by_value.agg(
+        of_split("val", n_rows).alias("n_val"),
+        of_split("test", n_rows).alias("n_test"),
+        of_split("val", F.sqrt(F.col("baseline_sum_sq") / n_rows)).alias("baseline_rmse"),
+        of_split("val", F.sqrt(F.col("sum_sq") / n_rows)).alias("val_rmse"),
+        of_split("test", F.sqrt(F.col("sum_sq") / n_rows)).alias("test_rmse"),
+    )
+    errors = materialize(errors.fillna(0, ["n_val", "n_test"]))
+    best = errors.select(F.min(F.struct("val_rmse", argument))[argument])
+    return errors.withColumn("selected", F.col(argument) == best.scalar())
+
+
 def _as_log(scores: Iterable[Mapping[str, Any]], model_name: str = "the model") -> EvaluationLog:
     """Pivot one mapping per split into figure -> split -> number. JSON has no NaN, so that is logged as null."""
     evaluation: EvaluationLog = {name: {} for name, _ in METRICS.items()}

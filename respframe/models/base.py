@@ -1,5 +1,6 @@
 """What all response models have in common, and the registry that finds them by name."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
@@ -36,14 +37,19 @@ class Model(ABC):
         self._require_fitted()
         return self._predict(rows)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write all that `load_trained_model` needs. The descriptor comes last, so it marks a complete save."""
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Write all that `load_trained_model` needs and return an id of this very save, for logs to refer to.
+
+        The descriptor comes last, so it marks a complete save.
+        """
         self._require_fitted()
         registered = [name for name, model_class in MODELS.items() if model_class is type(self)]
         if not registered:
             raise ValueError(f"{type(self).__name__} must be registered before it can be saved")
         self._save_state(path)
-        files.write_json(spark, f"{path}/{MODEL_FILE}", {"model_id": registered[0], "model_args": asdict(self)})
+        descriptor = {"model_id": registered[0], "model_args": asdict(self), "save_id": uuid.uuid4().hex}
+        files.write_json(spark, f"{path}/{MODEL_FILE}", descriptor)
+        return descriptor["save_id"]
 
     def _require_fitted(self) -> None:
         if not self.is_fitted:

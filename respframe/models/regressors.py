@@ -89,7 +89,7 @@ class FeatureRegressor(Model):
 class BoostedTrees(FeatureRegressor):
     """Gradient-boosted regression trees on fixed features. Validation rows decide when to stop adding trees."""
 
-    iterations: int = 10
+    iterations: int = 300
     depth: int = 6
     learning_rate: float = 0.25
 

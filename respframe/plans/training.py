@@ -2,24 +2,48 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from respframe import files
 from respframe.experiments.data import DataSource
-from respframe.experiments.evaluation import MODEL_FOLDER, evaluate_model, logged_scores
-from respframe.experiments.sweeps import load_sweep, run_sweep
+from respframe.experiments.evaluation import (
+    MODEL_FOLDER,
+    errors_by_argument,
+    evaluate_model,
+    logged_scores,
+    reevaluate_runs,
+)
+from respframe.experiments.results import TRAINING_LOG
+from respframe.experiments.sweeps import load_sweep, record_run, run_sweep
 from respframe.functions.documents import field
+from respframe.functions.numbers import is_finite
 from respframe.models import ResponseNetwork, create_model, load_trained_model
 from respframe.models.features import FEATURE_COLUMNS, FixedFeatures
 from respframe.models.network.fine_tuning import fine_tune
+from respframe.models.network.weights import Network
+from respframe.operators.joins import stack
 from respframe.operators.labels import Folds
+from respframe.operators.vocabulary import symbol_counts
 from respframe.plans.genes import KNOCKOUT_PREFIX, PCA_DIMENSIONS
-from respframe.plans.inputs import lower_case_columns, modelling_rows, of_splits, saved_network
-from respframe.schema import RESPONSE_COLUMNS
-from respframe.session import materialize, run_concurrently, scratch_folder, small_frame
+from respframe.plans.inputs import (
+    labelled_pairs,
+    labelled_source_hash,
+    lower_case_columns,
+    modelling_rows,
+    of_splits,
+    responses,
+    saved_network,
+)
+from respframe.plans.storage import new_store
+from respframe.schema import CONTROL, FOLDER_KEYS, RESPONSE_COLUMNS
+from respframe.session import collect_metadata, materialize, run_concurrently, scratch_folder, small_frame
+from respframe.sources.annotations import PATHWAY_FILE
 from respframe.sources.contexts import ContextCache
-from respframe.sources.embedding_files import load_embedding
+from respframe.sources.embedding_files import load_embedding, register_gene_sets
+from respframe.sources.store import POSITION_COLUMNS, ShardStore
 from respframe.sources.studies import builtin_contexts
+from respframe.sources.tables import read_table
 
 NARROW_NETWORK = {
     "embedding_dim": 32,
@@ -31,6 +55,7 @@ NARROW_NETWORK = {
     "batch_size": 5_000,
     "seed": 17,
 }
+ATLAS_DATASETS = ("atlas_p1", "atlas_p2")
 PREDICTION_COLUMNS = ("row_id", "split", "value", "prediction")
 SCORE_COLUMNS = ("split", "n_rows", "RMSE", "MAE", "R2", "Pearson")
 
@@ -59,24 +84,68 @@ def train_user_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predicted(model.predict(rows))
 
 
+def train_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the labelled responses and, from the store alone, train the network on all folders and on the atlas's.
+
+    Returns each reloaded model's predictions for its held-out rows, which are known by their place in the store.
+    """
+    store, folder = new_store(spark, data_dir), scratch_folder(spark, "training")
+    stored = sorted(collect_metadata(store.catalog().select("folder", "dataset").distinct(), "folders"))
+    sources = {
+        "all": [name for name, _ in stored],
+        "atlas": [name for name, dataset in stored if dataset in ATLAS_DATASETS],
+    }
+    sweep = load_sweep(spark, "network_from_store", store=store.root)
+    (template,) = sweep["data_configs"]
+    configs = [template | {"name": name, "data_sources": listed} for name, listed in sources.items() if listed]
+    files.write_json(spark, f"{folder}/sweep.json", sweep | {"data_configs": configs})
+    run_dirs = run_sweep(load_sweep(spark, f"{folder}/sweep.json"), DataSource(spark), f"{folder}/results")
+
+    def predictions(run_dir: str) -> DataFrame:
+        name = files.read_json(spark, f"{run_dir}/{TRAINING_LOG}")["data_config"]["name"]
+        columns = [*RESPONSE_COLUMNS, *POSITION_COLUMNS]
+        held_out = store.read_folders(store.catalog_of(sources[name]), ["val", "test"], columns)
+        scored = load_trained_model(spark, f"{run_dir}/{MODEL_FOLDER}").predict(held_out.where(is_finite("value")))
+        place = [F.lit(name).alias("data_config"), *FOLDER_KEYS, *POSITION_COLUMNS]
+        return scored.where(F.col("prediction").isNotNull()).select(*place, "split", "value", "prediction")
+
+    return stack(map(predictions, run_dirs))
+
+
 def run_experiment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the mean baselines under two seeds and three ways of holding out; return the scores from their logs."""
     source, results_dir = DataSource(spark, _stored_rows(spark, data_dir)), scratch_folder(spark, "results")
     run_sweep(load_sweep(spark, "baselines"), source, results_dir, runs_at_once=6)
-    scores = logged_scores(spark, results_dir).select(
-        field("training", "data_config.name").alias("data_config"),
-        field("training", "model_id").alias("model_id"),
-        field("training", "trial", "long").alias("trial"),
-        *SCORE_COLUMNS,
-    )
-    return lower_case_columns(scores)
+    return _scores_by_run(spark, results_dir)
+
+
+def reevaluate_saved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save baselines and networks as runs on the first delivery, append the later rows, and score them all anew."""
+    store, source = ShardStore(spark, scratch_folder(spark, "store")), labelled_source_hash(spark, data_dir)
+    rows, pairs = responses(spark, data_dir), materialize(labelled_pairs(spark, data_dir))
+    store.write(rows.where(F.col("delivery") == 1), source, pairs)
+
+    sweep, results_dir = load_sweep(spark, "baselines_from_store", store=store.root), scratch_folder(spark, "results")
+    run_sweep(sweep, DataSource(spark), results_dir, runs_at_once=6)
+    (lines,) = (config for config in sweep["data_configs"] if config["name"] == "lines")
+    networks = list(Network.restore_all(read_table(spark, data_dir, "model_weights")).items())
+
+    def save_network(number: int) -> None:
+        (name, trial), network = networks[number]
+        training_log = {"data_config": lines, "model_id": name, "trial": trial}
+        record_run(spark, f"{results_dir}/networks/{number}", training_log, ResponseNetwork.of(network))
+
+    run_concurrently(spark, save_network, range(len(networks)), at_once=6)
+    store.append(rows.where(F.col("delivery") != 1), "later", source, pairs)
+    reevaluate_runs(spark, results_dir, runs_at_once=6)
+    return _scores_by_run(spark, results_dir)
 
 
 def benchmark_cached_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the single-cell screen into cached contexts and run all baselines on them; return the logged scores."""
+    """Convert every registered context of every study and run all baselines on them; return the logged scores."""
     registry, cache = builtin_contexts(spark, data_dir), ContextCache(spark, scratch_folder(spark, "contexts"))
     results_dir = scratch_folder(spark, "results")
-    run_sweep(load_sweep(spark, "screen_baselines"), DataSource(spark, registry=registry, cache=cache), results_dir)
+    run_sweep(load_sweep(spark, "context_baselines"), DataSource(spark, registry=registry, cache=cache), results_dir)
     model_id = field("training", "model_id").alias("model_id")
     return lower_case_columns(logged_scores(spark, results_dir).select(model_id, *SCORE_COLUMNS))
 
@@ -85,22 +154,26 @@ def sweep_network_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one network per depth and, from their logs, select the one with the lowest validation error."""
     results_dir = scratch_folder(spark, "results")
     run_sweep(load_sweep(spark, "network_depths"), DataSource(spark, _stored_rows(spark, data_dir)), results_dir)
+    return errors_by_argument(spark, results_dir, "num_layers", "long")
 
-    def of_split(split: str, figure: Column) -> Column:
-        return F.max(F.when(F.col("split") == split, figure))
-
-    n_rows, num_layers = F.col("n_rows"), field("training", "model_args.num_layers", "long").alias("num_layers")
-    by_depth = logged_scores(spark, results_dir).groupBy(num_layers)
-    depths = by_depth.agg(
-        of_split("val", n_rows).alias("n_val"),
-        of_split("test", n_rows).alias("n_test"),
-        of_split("val", F.sqrt(F.col("baseline_sum_sq") / n_rows)).alias("baseline_rmse"),
-        of_split("val", F.sqrt(F.col("sum_sq") / n_rows)).alias("val_rmse"),
-        of_split("test", F.sqrt(F.col("sum_sq") / n_rows)).alias("test_rmse"),
-    )
-    depths = materialize(depths.fillna(0, ["n_val", "n_test"]))
-    best = depths.select(F.min(F.struct("val_rmse", "num_layers"))["num_layers"])
-    return depths.withColumn("selected", F.col("num_layers") == best.scalar())
+
+def compare_gene_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit boosted trees on each gene embedding, one of all gene sets among them, and select the best on validation."""
+    register_gene_sets("gene_sets", PATHWAY_FILE)
+    rows, results_dir = _stored_rows(spark, data_dir), scratch_folder(spark, "results")
+    sweep = load_sweep(spark, "gene_embeddings", data_dir=data_dir)
+    run_sweep(sweep, DataSource(spark, rows), results_dir)
+    pieces = symbol_counts(of_splits(rows, "train"), ["perturbation"]).where(F.col("symbol") != CONTROL)
+    trained = materialize(pieces.select("symbol", F.lit(True).alias("is_trained")))
+
+    def coverage(name: str) -> DataFrame:
+        genes = load_embedding(spark, name, data_dir, KNOCKOUT_PREFIX).table.join(trained, "symbol", "left")
+        sizes = genes.agg(F.count("*"), F.max(F.size("vector")).cast("long"), F.count("is_trained"))
+        return sizes.toDF("n_symbols", "n_dims", "n_covered").withColumn("embedding", F.lit(name))
+
+    names = sweep["model_configs"][0]["model_args"]["embedding"]
+    sizes = stack(run_concurrently(spark, coverage, names, at_once=len(names)))
+    return sizes.join(errors_by_argument(spark, results_dir, "embedding", "string"), "embedding")
 
 
 def resume_network_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,12 +232,22 @@ def _stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_and_predict(spark: SparkSession, data_dir: str, sweep_name: str) -> DataFrame:
-    rows, sweep = _stored_rows(spark, data_dir), load_sweep(spark, sweep_name, data_dir=data_dir)
+    rows, sweep = modelling_rows(spark, data_dir), load_sweep(spark, sweep_name, data_dir=data_dir)
     (run_dir,) = run_sweep(sweep, DataSource(spark, rows), scratch_folder(spark, "results"))
     model = load_trained_model(spark, f"{run_dir}/{MODEL_FOLDER}")
     return _predicted(model.predict(of_splits(rows, "val", "test")))
 
 
+def _scores_by_run(spark: SparkSession, results_dir: str) -> DataFrame:
+    scores = logged_scores(spark, results_dir).select(
+        field("training", "data_config.name").alias("data_config"),
+        field("training", "model_id").alias("model_id"),
+        field("training", "trial", "long").alias("trial"),
+        *SCORE_COLUMNS,
+    )
+    return lower_case_columns(scores)
+
+
 def _predicted(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("prediction").isNotNull()).select(*PREDICTION_COLUMNS)
 

@@ -1,18 +1,23 @@
-"""The sweep of the mean baselines restated in DuckDB SQL."""
+"""The sweeps of the mean baselines restated in DuckDB SQL."""
 
 from respframe.plans.inputs_sql import METRICS, MODELLING
+from respframe.plans.scoring_sql import forward_pass
 
-BASELINE_SWEEP_SCORES = f"""
+
+def _baseline_scores(fitted_on: str) -> str:
+    """The scores of every run of the baseline sweep, if the models saw the training rows that meet a condition."""
+    return f"""
 WITH {MODELLING},
 folded AS (
-    SELECT data_config, context, readout, value,
+    SELECT data_config, delivery, context, readout, value,
            CASE WHEN data_config = 'lines' AND NOT contains(context, 'LINE_') THEN 'train'
                 WHEN data_config = 'val_only' AND split = 'test' THEN 'train' ELSE split END AS fold
     FROM (SELECT *, unnest(['all', 'lines', 'val_only']) AS data_config FROM modelling)
 ),
-means AS (SELECT data_config, context, readout, avg(value) AS mean FROM folded WHERE fold = 'train' GROUP BY ALL),
+fitted AS (FROM folded WHERE fold = 'train' AND {fitted_on}),
+means AS (SELECT data_config, context, readout, avg(value) AS mean FROM fitted GROUP BY ALL),
 fallbacks AS (SELECT data_config, avg(mean) AS fallback FROM means GROUP BY ALL),
-overall AS (SELECT data_config, avg(value) AS global_mean FROM folded WHERE fold = 'train' GROUP BY ALL),
+overall AS (SELECT data_config, avg(value) AS global_mean FROM fitted GROUP BY ALL),
 held_out AS (
     SELECT data_config, fold AS split, value, global_mean, coalesce(mean, fallback) AS readout_mean,
            unnest([13, 17])::BIGINT AS trial
@@ -24,3 +29,18 @@ SELECT data_config, model_id, trial, split, {METRICS}
 FROM held_out UNPIVOT (prediction FOR model_id IN (global_mean, readout_mean))
 GROUP BY data_config, model_id, trial, split
 """
+
+
+BASELINE_SWEEP_SCORES = _baseline_scores("true")
+
+REEVALUATED_SCORES = f"""
+({_baseline_scores("delivery = 1")})
+UNION ALL
+(
+    WITH {MODELLING},
+    held_out AS (FROM modelling WHERE split <> 'train' AND contains(context, 'LINE_')),
+    {forward_pass("held_out", "true")}
+    SELECT 'lines', model, trial, split, {METRICS}
+    FROM held_out JOIN predictions USING (row_id) GROUP BY model, trial, split
+)
+"""
