@@ -3,9 +3,10 @@ import math
 import numpy as np
 import pytest
 
-from respframe import PREPROCESSINGS, ContextCache, ContextRegistry, Matrix
+from respframe import PREPROCESSINGS, ContextCache, ContextRegistry, Matrix, Vocabulary
 from respframe.operators.preprocessing import standard_count_preprocessing
-from respframe.plans import ingest, training
+from respframe.plans import training
+from respframe.sources.contexts import GeneNames
 from respframe.sources.growth_screen import viability_matrix
 from respframe.sources.studies import builtin_contexts
 from tests.comparison import tuples
@@ -108,10 +109,39 @@ def test_built_in_contexts_of_different_studies_stack(spark, learnable_dir, tmp_
     assert "no_info" in reports("Signatures of the compound assay")[0]
 
 
-def test_baselines_run_on_cached_contexts(spark, learnable_dir):
-    rows = ingest.ingest_cell_screen(spark, learnable_dir).toPandas()
+def test_baselines_run_on_every_built_in_context(spark, learnable_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "scratch_folder", lambda _, label: str(tmp_path / label))
+    scores, registry = training.benchmark_cached_contexts(spark, learnable_dir), builtin_contexts(spark, learnable_dir)
+    rows = registry.load(registry.names(), ContextCache(spark, str(tmp_path / "contexts"))).toArrow().to_pandas()
+    assert sorted(set(rows.context)) == registry.names()
+    rows = rows[np.isfinite(rows.value)]
     means = rows[rows.split == "train"].groupby(["context", "readout"]).value.mean().rename("mean")
     test = rows[rows.split == "test"].join(means, on=["context", "readout"])
-    scores = training.benchmark_cached_contexts(spark, learnable_dir)
     (logged,) = scores.where("model_id = 'readout_mean' AND split = 'test'").collect()
     assert (logged.n_rows, logged.mae) == (len(test), pytest.approx((test.value - test["mean"]).abs().mean(), abs=1e-4))
+
+
+def test_absent_counts_are_zeros_in_every_preprocessing(frame):
+    schema = "context string, perturbation string, counts array<struct<pos: int, n: int>>"
+    matrix = Matrix(frame(schema, [("c", "p", [(1, 6)]), ("c", "p", [])]), frame(READOUTS, enumerate("RS")))
+    assert tuples(PREPROCESSINGS.get("mean_aggregation")(matrix), "readout", "value") == [("R", 0), ("S", 3)]
+
+
+def test_loads_with_and_without_renaming_are_kept_apart(spark, frame, tmp_path):
+    registry = ContextRegistry(GeneNames(lambda: frame("old string, new string", [("OLD", "NEW")]), "1"))
+    samples = frame(SAMPLES, [("c", "OLD", [1.0]), ("c", "NEW", [3.0])])
+    registry.add_context("c", lambda: Matrix(samples, frame(READOUTS, [(0, "OLD")])))
+    plain, renamed = [("NEW", "OLD", 3), ("OLD", "OLD", 1)], [("NEW", "NEW", 2)]
+    for rename_genes in (False, True, False):
+        rows = registry.load("c", ContextCache(spark, str(tmp_path)), rename_genes=rename_genes)
+        assert tuples(rows, "perturbation", "readout", "value") == (renamed if rename_genes else plain)
+
+
+def test_a_matrix_is_encoded_with_a_given_vocabulary(spark, frame):
+    matrix = Matrix(frame(SAMPLES, [("c", "new+A", [1.0, 2.0])]), frame(READOUTS, enumerate("SR")))
+    encoded = matrix.encoded(Vocabulary.from_symbols(spark, context="bc", perturbation="A", readout="RS"))
+    assert tuples(encoded.samples, "context_code", "perturbation_codes", "values") == [(1, [0, 1], [1, 2])]
+    assert tuples(encoded.readouts, "pos", "readout_code") == [(0, 1), (1, 0)]
+    for known in ({"context": "b", "readout": "RS"}, {"context": "c", "readout": "R"}):
+        with pytest.raises(ValueError, match="outside the vocabulary"):
+            matrix.encoded(Vocabulary.from_symbols(spark, **known))

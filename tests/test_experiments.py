@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from respframe import cli, files
 from respframe.experiments import exports
+from respframe.experiments.data import DataSource
+from respframe.experiments.evaluation import reevaluate_runs
 from respframe.experiments.results import config_groups
-from respframe.experiments.sweeps import load_sweep, plan_runs, shipped_sweeps
+from respframe.experiments.sweeps import load_sweep, plan_runs, run_sweep, shipped_sweeps
 from respframe.models.network.weights import Network
 from respframe.plans import runs
 from respframe.plans.inputs import responses
@@ -89,6 +91,9 @@ def test_shipped_sweeps_are_valid(spark, name):
 def test_from_raw_rows_to_exported_predictions_on_the_command_line(spark, data_dir, tmp_path):
     store, results, out, config = (tmp_path / name for name in ("store", "results", "export", "sweep.yaml"))
     cli.run(spark, ["store", data_dir, str(store)])
+    cli.run(spark, ["compact", str(store)])
+    cli.run(spark, ["batches", str(store), str(tmp_path / "batches"), "--sources", "atlas_", "--nodes", "2"])
+    assert len(list(tmp_path.glob("batches/epoch=1/node=*/worker=0"))) == 2
     data_config = {"shard_root": str(store), "data_sources": ["atlas_"], "val_and_test_from": "ALL"}
     config.write_text(yaml.safe_dump(sweep_of(data_config, "network", embedding_dim=2, hidden_dim=4, max_epochs=1)))
     cli.run(spark, ["train", str(config), str(results)])
@@ -127,3 +132,15 @@ def test_an_export_needs_equal_vocabularies_and_samples_beyond_its_limit(spark,
         exports.export_predictions(trials, *arguments)
     sampled = exports.export_predictions({13: trials[13]}, *arguments, max_perturbations=3)
     assert sampled.agg(F.count_distinct("perturbation"), F.count("std_dev")).first() == (3, 0)
+
+
+def test_a_model_left_over_from_an_earlier_run_is_not_scored(spark, frame, tmp_path):
+    schema = "context string, perturbation string, readout string, value double, split string"
+    source = DataSource(spark, frame(schema, [("c", "p", "r", 1.0, split) for split in ("train", "val")]))
+    sweep = sweep_of(EVERYTHING, "global_mean")
+    first, _ = sorted(run_sweep(sweep, source, str(tmp_path)))
+    unsaved = {"environment_configs": [{"trial": 2}], "model_configs": [{"model_id": "global_mean", "model_args": {}}]}
+    run_sweep(sweep | unsaved, source, str(tmp_path), replace=True)
+    assert len(list(tmp_path.rglob("model.json"))) == 2 and reevaluate_runs(spark, str(tmp_path), source) == [first]
+    with pytest.raises(NotADirectoryError):
+        reevaluate_runs(spark, f"{first}/training_log.json")

@@ -24,6 +24,7 @@ from respframe.plans import (
     training,
     training_sql,
 )
+from tests import laws
 from tests.comparison import assert_same_rows, run_sql
 
 STATED_WHOLLY = [
@@ -48,6 +49,8 @@ STATED_WHOLLY = [
     (storage.shard_catalog, storage_sql.SHARD_CATALOG),
     (storage.store_size_summary, storage_sql.STORE_SIZES),
     (storage.slice_rows, storage_sql.MIDDLE_SLICE),
+    (storage.slice_stored_rows, storage_sql.STORED_SLICE),
+    (storage.compact_store, storage_sql.COMPACTED_STORE),
     (batching.sequential_batches, batching_sql.SEQUENTIAL_BATCHES),
     (batching.ragged_batch_offsets, batching_sql.RAGGED_BATCHES),
     (encoding.build_vocabulary, encoding_sql.VOCABULARY),
@@ -78,6 +81,7 @@ STATED_WHOLLY = [
     (scoring.export_ensemble_predictions, scoring_sql.EXPORTED_PREDICTIONS),
     (scoring.export_learned_vectors, scoring_sql.LEARNED_VECTORS),
     (training.run_experiment_grid, training_sql.BASELINE_SWEEP_SCORES),
+    (training.reevaluate_saved_runs, training_sql.REEVALUATED_SCORES),
     (runs.results_table, runs_sql.RANKED_RUNS),
     (runs.best_run_per_model, runs_sql.BEST_RUNS),
     (runs.learning_curve_summary, runs_sql.LEARNING_CURVES),
@@ -88,16 +92,16 @@ STATED_WHOLLY = [
     (streams.stream_context_rmse, streams_sql.CONTEXT_ERRORS),
 ]
 
-# The last entry names the column that is random or depends on the file layout.
+# The last two entries are the column that is random or open, and the laws that it must obey.
 STATED_BUT_FOR_ONE_COLUMN = [
-    (ingest.ingest_compound_assay, ingest_sql.COMPOUND_MEANS, "split"),
-    (ingest.ingest_knockout_assay, ingest_sql.KNOCKOUT_MEANS, "split"),
-    (ingest.ingest_cell_screen, ingest_sql.CELL_MEANS, "split"),
-    (ingest.ingest_growth_screen, ingest_sql.GROWTH_VIABILITY, "split"),
-    (ingest.preprocess_cell_counts, ingest_sql.MEAN_LOG_EXPRESSION, "split"),
-    (storage.signatures_to_store, storage_sql.PAIR_CHECKSUMS, "split"),
-    (storage.write_shard_store, storage_sql.STORE_CONTENTS, "n_shards"),
-    (runs.group_runs_by_config, runs_sql.CONFIG_GROUPS, "config_hash"),
+    (ingest.ingest_compound_assay, ingest_sql.COMPOUND_MEANS, "split", laws.context_split),
+    (ingest.ingest_knockout_assay, ingest_sql.KNOCKOUT_MEANS, "split", laws.context_split),
+    (ingest.ingest_cell_screen, ingest_sql.CELL_MEANS, "split", laws.context_split),
+    (ingest.ingest_growth_screen, ingest_sql.GROWTH_VIABILITY, "split", laws.context_split),
+    (ingest.preprocess_cell_counts, ingest_sql.MEAN_LOG_EXPRESSION, "split", laws.context_split),
+    (storage.signatures_to_store, storage_sql.PAIR_CHECKSUMS, "split", laws.leakage_safe_split),
+    (storage.write_shard_store, storage_sql.STORE_CONTENTS, "n_shards", laws.enough_shards),
+    (runs.group_runs_by_config, runs_sql.CONFIG_GROUPS, "config_hash", laws.one_hash_per_group),
 ]
 
 
@@ -107,11 +111,12 @@ def test_job_equals_its_statement(spark, data_dir, duck, job, statement):
 
 
 @pytest.mark.parametrize(
-    ("job", "statement", "open_column"),
+    ("job", "statement", "open_column", "check_laws"),
     STATED_BUT_FOR_ONE_COLUMN,
     ids=[job.__name__ for job, *_ in STATED_BUT_FOR_ONE_COLUMN],
 )
-def test_fixed_columns_equal_their_statement(spark, data_dir, duck, job, statement, open_column):
+def test_fixed_columns_equal_their_statement(spark, data_dir, duck, job, statement, open_column, check_laws):
     result = job(spark, data_dir).toArrow()
     assert result[open_column].null_count == 0
+    check_laws(result.to_pandas())
     assert_same_rows(result.drop_columns(open_column), run_sql(duck, statement))
