@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from respframe.llm.embedding_dedup import embedding_groups
 from respframe.llm.exact_dedup import exact_groups
 from respframe.llm.markov import RandomnessModel
-from respframe.llm.mixing import mixing_plan
+from respframe.llm.mixing import mixing_plan, word_count
 from respframe.llm.packing import cut_pieces, pack_pieces
 from respframe.llm.pii import pseudonymise
 from respframe.llm.secret_scan import PATTERN_KINDS, labelled_tokens, scan_secrets
 from respframe.llm.simhash import simhash_groups
-from respframe.llm.texts import word_count
 from respframe.llm.token_counts import TokenRollup, signed_counts
 from respframe.llm.tokenizing import TokenizerFile
 from respframe.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
@@ -114,8 +113,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the words that a mix of the corpus's own size takes when sources weigh 5, 2, 1, 5, ..."""
-    sizes = materialize(read_documents(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
-    return mixing_plan(sizes, SOURCE_WEIGHTS, size="size")
+    sizes = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    return mixing_plan(materialize(sizes), SOURCE_WEIGHTS, size="size")
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,11 +21,6 @@ def utf8(text: ColumnLike) -> Column:
     return F.coalesce(column(text).cast("string"), F.lit("")).cast("binary")
 
 
-def word_count(text: ColumnLike) -> Column:
-    """The number of runs of characters other than ASCII white space. Null counts as empty."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-
-
 def decoded(texts: pa.Array) -> list[str]:
     """Binary texts as strings; bytes that are not UTF-8 become the replacement character."""
     return [text.decode(errors="replace") for text in texts.to_pylist()]
