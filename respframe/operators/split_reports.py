@@ -32,10 +32,9 @@ def leakage_findings(pairs: DataFrame) -> DataFrame:
 def report_findings(findings: DataFrame) -> dict[str, int]:
     """Report and return the number of symbols per finding, zero included. Contexts are also reported by name."""
     untrained_context = F.when(F.col("finding") == "context_not_in_train", F.col("symbol"))
-    contexts, *sizes = findings.agg(
-        F.sort_array(F.collect_list(untrained_context)), *[F.count_if(F.col("finding") == name) for name in FINDINGS]
-    ).first()
-    counts = dict(zip(FINDINGS, sizes))
+    tallies = collect_metadata(findings.groupBy("finding", untrained_context).count(), "contexts")
+    contexts = sorted(context for _, context, _ in tallies if context is not None)
+    counts = {name: sum(n for finding, _, n in tallies if finding == name) for name in FINDINGS}
     report("Split audit", counts | {"contexts_missing_from_train": contexts})
     return counts
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from respframe import files
 from respframe.functions.draws import draw
 from respframe.functions.numbers import share_of
-from respframe.operators.joins import lookup
+from respframe.operators.joins import lookup, stack
 from respframe.operators.ordering import shuffled_position
 from respframe.operators.split_reports import verify_split
 from respframe.reporting import report
@@ -70,16 +70,19 @@ def repair_holdout(pairs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         (~F.col("is_trained")).alias("unseen"),
         (F.col("was_holdout") & F.col("is_trained")).alias("is_holdout"),
     )
-    figures = {"unseen": F.count_if("unseen"), "swapped": F.count_if(F.col("is_holdout") & ~F.col("was_holdout"))}
-    repaired, counts = materialize_measured(flagged, **figures)
-    for _ in range(2):
-        if counts["swapped"] < counts["unseen"]:
-            repaired, counts = materialize_measured(_fill_open_slots(repaired, seed), **figures)
-    report("Holdout repair", counts | {"unreplaced": counts["unseen"] - counts["swapped"]})
+    flagged, counts = materialize_measured(flagged, unseen=F.count_if("unseen"))
+    repaired, swaps, n_swapped = flagged, [], 0
+    while len(swaps) < 2 and n_swapped < counts["unseen"]:
+        chosen, measured = materialize_measured(_substitutes(repaired, seed), n=F.count("*"))
+        swaps, n_swapped = [*swaps, chosen], n_swapped + measured["n"]
+        repaired = lookup(flagged, stack(swaps), PAIR)
+        repaired = repaired.withColumn("is_holdout", F.coalesce("is_chosen", "is_holdout")).drop("is_chosen")
+    report("Holdout repair", counts | {"swapped": n_swapped, "unreplaced": counts["unseen"] - n_swapped})
     return repaired
 
 
-def _fill_open_slots(pairs: DataFrame, seed: int) -> DataFrame:
+def _substitutes(pairs: DataFrame, seed: int) -> DataFrame:
+    """The train pairs that one pass moves into open holdout slots."""
     slots = pairs.groupBy("dataset").agg((F.count_if("was_holdout") - F.count_if("is_holdout")).alias("n_open"))
     spare = lookup(pairs.where(~F.col("was_holdout") & ~F.col("is_holdout")), slots, "dataset")
 
@@ -89,8 +92,7 @@ def _fill_open_slots(pairs: DataFrame, seed: int) -> DataFrame:
     candidates = materialize(candidates.where(F.col("dataset") != F.col("anchor")).select(*PAIR, "n_open"))
 
     ranked = shuffled_position(candidates, "rank", ["context", "perturbation"], seed, "substitute", within=["dataset"])
-    chosen = ranked.where(F.col("rank") < F.col("n_open")).select(*PAIR, F.lit(True).alias("is_chosen"))
-    return lookup(pairs, chosen, PAIR).withColumn("is_holdout", F.coalesce("is_chosen", "is_holdout")).drop("is_chosen")
+    return ranked.where(F.col("rank") < F.col("n_open")).select(*PAIR, F.lit(True).alias("is_chosen"))
 
 
 def divide_holdout(pairs: DataFrame, val_share: float, test_share: float, seed: int = DEFAULT_SEED) -> DataFrame:
