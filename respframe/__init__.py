@@ -13,8 +13,9 @@ from respframe.operators.vocabulary import Vocabulary
 from respframe.schema import CONTROL
 from respframe.session import get_session, release_scratch
 from respframe.sources.contexts import ContextCache, ContextRegistry
-from respframe.sources.embedding_files import EMBEDDINGS, load_embedding
+from respframe.sources.embedding_files import EMBEDDINGS, load_embedding, register_gene_sets
 from respframe.sources.store import ShardStore
+from respframe.sources.store_batches import store_batches
 
 __all__ = [
     "CONTROL",
@@ -35,7 +36,9 @@ __all__ = [
     "list_models",
     "load_embedding",
     "load_trained_model",
+    "register_gene_sets",
     "release_scratch",
+    "store_batches",
     "three_folds",
     "two_folds",
 ]
