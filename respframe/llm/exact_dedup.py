@@ -6,7 +6,7 @@ spilled again and partitioned with a fresh hash, until every bucket fits. Every
 copies that met in a batch, so a text with a third of all rows is shuffled once per batch, not once per row.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from respframe.llm.skew import sized_lookup
 from respframe.llm.texts import utf8
@@ -33,6 +34,12 @@ class _Level(NamedTuple):
     spill: DataFrame
     fitting: DataFrame
 
+    def settle(self, function: Callable[[pa.Table], pa.Table], schema: StructType | str, *columns: str) -> DataFrame:
+        """Apply `function` to each fitting bucket. Buckets are dealt out in turn, so all tasks get equally many."""
+        records = self.fitting.select("bucket", "doc_id", "hash", "content", *columns)
+        dealt = records.repartitionById(task_count(records.sparkSession), "bucket")
+        return dealt.groupBy("bucket").applyInArrow(function, schema)
+
 
 def _find_heads(records: pa.Table) -> np.ndarray:
     """For each record, the position of the record with the same content and the largest doc_id."""
@@ -84,8 +91,9 @@ def _partition(thinned: DataFrame, bucket_bytes: int, depth: int = 0) -> list[_L
     numbered = thinned.withColumn("record", F.monotonically_increasing_id())
     is_head = F.col("to_head") == 0
     spill, spilled = materialize_measured(numbered, bytes=F.sum(F.when(is_head, F.col("bytes"))))
-    n_buckets = max(4 * task_count(spill.sparkSession), 2 * (spilled["bytes"] or 0) // bucket_bytes + 1)
-    heads = spill.where(is_head).withColumn("bucket", F.pmod(F.xxhash64(F.lit(depth), "digest"), n_buckets))
+    n_tasks = task_count(spill.sparkSession)
+    n_buckets = n_tasks * (2 * (spilled["bytes"] or 0) // (bucket_bytes * n_tasks) + 1)
+    heads = spill.where(is_head).withColumn("bucket", F.pmod(F.xxhash64(F.lit(depth), "digest"), n_buckets).cast("int"))
 
     loads = heads.groupBy("bucket").agg(F.ceil(F.sum("bytes") / bucket_bytes).alias("parts"))
     overflowing, counted = materialize_measured(loads.where("parts > 1"), n=F.count("*"))
@@ -121,8 +129,7 @@ def _levels(docs: DataFrame, payload: Column, bucket_bytes: int) -> list[_Level]
 
 def _hand_down(deeper: DataFrame | None, level: _Level) -> DataFrame:
     """Give each record of a spill the verdict on its head. A head speaks for one batch at most, so no key is hot."""
-    compared = level.fitting.select("bucket", "record", "doc_id", "copies", "hash", "content")
-    verdicts = compared.groupBy("bucket").applyInArrow(_verdicts, _VERDICTS)
+    verdicts = level.settle(_verdicts, _VERDICTS, "record", "copies")
     if deeper is not None:
         verdicts = verdicts.union(deeper.select("origin", "keep_id", "group_size", "kept"))
     records = level.spill.selectExpr("record + to_head AS head", "to_head", "origin", "doc_id", "digest")
@@ -144,9 +151,7 @@ def drop_exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) ->
     """The rows that `exact_groups` keeps, with all their columns unchanged."""
     # The text travels once, as the content. Its place in the payload only tells an empty text from a null one.
     payload = F.struct("*").withField("text", F.when(F.col("text").isNotNull(), ""))
-    kept = stack(
-        level.fitting.groupBy("bucket").applyInArrow(_survivors, level.spill.select(*_HEAD_ONLY).schema)
-        for level in _levels(docs, payload, bucket_bytes)
-    )
+    levels = _levels(docs, payload, bucket_bytes)
+    kept = stack(level.settle(_survivors, level.spill.select(*_HEAD_ONLY).schema, "payload") for level in levels)
     text = F.when(F.col("payload.text").isNotNull(), F.col("content").cast("string"))
     return kept.select(F.col("payload").withField("text", text).alias("doc")).select("doc.*")
