@@ -12,13 +12,13 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from respframe.functions.draws import draw, uniform
 from respframe.llm.lexicon import WORD_ENCODING, Trie, split_words
 from respframe.llm.simhash import shingle_hashes
-from respframe.llm.skew import BROADCAST_ROWS, training_sample
+from respframe.llm.skew import BROADCAST_ROWS, salted_lookup, training_sample
 from respframe.llm.texts import chunks, decoded, map_texts, utf8
 from respframe.llm.toxicity import DEFAULT_COEFFICIENTS, Term, ToxicityModel, assess, features, logistic
 from respframe.operators.joins import stack
@@ -50,9 +50,10 @@ def _sketches(texts: pa.Array) -> Iterator[np.ndarray]:
 def _originals(sample: DataFrame) -> DataFrame:
     """Leave out texts that mostly repeat an earlier one, or every word of a much-copied toxic text becomes a term."""
     sketched = sample.select("key", "toxic", map_texts(_sketches, "text", "array<long>").alias("hashes"))
-    held = sketched.select("key", "toxic", F.explode("hashes").alias("hash"))
-    is_second = F.col("key") > F.min("key").over(Window.partitionBy("hash", "toxic"))
-    shares = held.withColumn("second", is_second.cast("int")).groupBy("key").agg(F.avg("second").alias("share"))
+    held = materialize(sketched.select("key", "toxic", F.explode("hashes").alias("hash")))
+    firsts = held.groupBy("hash", "toxic").agg(F.min("key").alias("first"))
+    is_second = (F.col("key") > F.col("first")).cast("int")
+    shares = salted_lookup(held, firsts, ["hash", "toxic"], "key").groupBy("key").agg(F.avg(is_second).alias("share"))
     return sample.join(F.broadcast(materialize(shares.where("share > 0.5").select("key"))), "key", "anti")
 
 
