@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 from respframe.functions import ColumnLike
 from respframe.llm.components import merge, with_components
 from respframe.llm.skew import salted_lookup
-from respframe.llm.texts import map_texts, ranges, stretches
+from respframe.llm.texts import map_texts
 from respframe.llm.tiles import BLOCK_ROWS, Tiles, compare_in_tiles
 from respframe.session import materialize
 
 HASH_SEED = 42
 _WINDOW = re.compile(rb"(?s).{1,262144}\S*")
-_PAIRS_AT_ONCE = 1 << 19
 
 
 def shingle_hashes(text: bytes, shingle_words: int) -> Iterator[np.ndarray]:
@@ -97,14 +96,8 @@ def _table_entries(prints: DataFrame, probes: list[tuple[int, int, int]]) -> Dat
 def _verify(tiles: Tiles, max_distance: int) -> pa.RecordBatch:
     """Check stored fingerprints against their tile mates, and return a spanning forest of the links."""
     ids, prints = tiles.rows["id"].to_numpy(), tiles.rows["fingerprint"].to_numpy().view(np.uint64)
-    hosts = ranges(tiles.starts, tiles.host_stops - tiles.starts)
-    hosts = hosts[tiles.rows["clique"].is_null().to_numpy()[hosts]]
-    tile = np.searchsorted(tiles.stops, hosts, "right")
-    first_mates = np.where(tiles.hosts_meet[tile], hosts + 1, tiles.host_stops[tile])
-    n_mates = tiles.stops[tile] - first_mates
     roots = np.arange(len(ids))
-    for some in stretches(n_mates, _PAIRS_AT_ONCE):
-        a, b = np.repeat(hosts[some], n_mates[some]), ranges(first_mates[some], n_mates[some])
+    for a, b in tiles.pairs():
         near = np.bitwise_count(prints[a] ^ prints[b]) <= max_distance
         roots = merge(roots, a[near], b[near])
     return pa.record_batch({"a": ids, "b": ids[roots]}).filter(ids != ids[roots])

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from respframe.llm.skew import sized_lookup
+from respframe.llm.texts import ranges, stretches
 from respframe.session import materialize_measured, task_count
 
 BLOCK_ROWS = 1024
+_PAIRS_AT_ONCE = 1 << 16
 
 
 class Tiles(NamedTuple):
@@ -31,6 +33,18 @@ class Tiles(NamedTuple):
     stops: np.ndarray
     hosts_meet: np.ndarray
 
+    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The positions of the rows that meet, a bounded number at a time. Hosts of one clique pass each other by."""
+        hosts = ranges(self.starts, self.host_stops - self.starts)
+        tile = np.repeat(np.arange(len(self.starts)), self.host_stops - self.starts)
+        cliques = self.rows["clique"].fill_null(-1).to_numpy()
+        strangers = np.flatnonzero(np.r_[True, (cliques[1:] != cliques[:-1]) | (cliques[1:] < 0), True])
+        next_stranger = np.minimum(strangers[np.searchsorted(strangers, hosts, "right")], self.stops[tile])
+        first_mates = np.where(self.hosts_meet[tile], next_stranger, self.host_stops[tile])
+        n_mates = self.stops[tile] - first_mates
+        for some in stretches(n_mates, _PAIRS_AT_ONCE):
+            yield np.repeat(hosts[some], n_mates[some]), ranges(first_mates[some], n_mates[some])
+
 
 def _tiles_of(rows: pa.Table, bounds: np.ndarray) -> Tiles:
     rows, starts = rows.slice(0, bounds[-1]), bounds[:-1]

@@ -47,12 +47,8 @@ def test_a_training_sample_keeps_its_bound(spark):
 
 def test_every_pair_meets_once_and_tiles_stay_small(frame):
     def list_pairs(tiles):
-        ids, found = tiles.rows["id"].to_pylist(), []
-        for start, host_stop, stop, meet in zip(*tiles[1:]):
-            for host in range(start, host_stop):
-                mates = ids[host + 1 if meet else host_stop : stop]
-                found += [{"a": ids[host], "b": mate, "size": stop - start} for mate in mates]
-        return pa.RecordBatch.from_pylist(found, pa.schema(dict.fromkeys(("a", "b", "size"), pa.int64())))
+        ids, (a, b) = tiles.rows["id"].to_numpy(), np.concatenate(list(tiles.pairs()), axis=1)
+        return pa.record_batch({"a": ids[a], "b": ids[b], "size": np.full(len(a), max(tiles.stops - tiles.starts))})
 
     entries = [(0 if n < 150 else n // 3, n, 7 if n < 90 else 8 if n < 100 else None) for n in range(200)]
     table = frame("bucket long, id long, clique int", entries)
