@@ -66,7 +66,10 @@ def allowed_edits(term: str) -> int:
 
 
 class Trie:
-    """Distinct lower-case terms. Node 0 is dead and node 1 is the root."""
+    """Distinct lower-case terms. Node 0 is dead and node 1 is the root.
+
+    A word matches a term within `allowed_edits`, of which at most one may lie in the term's first four letters.
+    """
 
     def __init__(self, terms: Sequence[str]):
         alphabet = {letter: code for code, letter in enumerate(sorted(set("".join(terms))), _FOREIGN + 1)}
