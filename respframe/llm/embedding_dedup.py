@@ -1,9 +1,12 @@
 """Near-duplicate vectors: p-stable hash tables propose pairs and exact cosines decide.
 
-Pairs are never written down. Each tile of a bucket is one matrix product that yields link counts and a spanning
-forest, and a pair counts only in the first table where it collides. Two things keep huge groups from costing their
-square: exact copies are hashed once and weighted, and vectors within half the link angle of a common centre are a
-*clique*, whose members are linked by the triangle inequality and compared only with outsiders.
+The tables hold short sketches, and a vector itself travels only to the buckets where its sketch has a likely partner.
+Pairs are never written down. Each tile of such a bucket is one matrix product that yields link counts and a spanning
+forest, and a pair counts only in the first table where it collides.
+
+Two things keep huge groups from costing their square: exact copies are hashed once and weighted, and vectors within
+half the link angle of a common centre are a *clique*, whose members are linked by the triangle inequality and compared
+only with outsiders.
 """
 
 import math
@@ -20,7 +23,7 @@ from respframe.functions.draws import uniform
 from respframe.functions.numbers import is_finite
 from respframe.llm.components import merge, with_components
 from respframe.llm.skew import salted_lookup, training_sample
-from respframe.llm.stable_hashing import HashFamily, Projector
+from respframe.llm.stable_hashing import SKETCH_WORDS, HashFamily, Projector
 from respframe.llm.tiles import BLOCK_ROWS, Tiles, compare_in_tiles
 from respframe.schema import DEFAULT_SEED
 from respframe.session import materialize, materialize_measured
@@ -28,6 +31,8 @@ from respframe.session import materialize, materialize_measured
 # Clique centres are sought among so many vectors. A group that they miss is compared tile by tile instead.
 CENTRE_SAMPLE_ROWS = 2048
 _HASHED_AT_ONCE = 512
+_BUCKET = ("n_dims", "cell", "table")
+_SKETCH = [f"sketch_{word}" for word in range(SKETCH_WORDS)]
 
 
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray, n_dims: int) -> np.ndarray:
@@ -66,7 +71,7 @@ def _dense_centres(vectors: DataFrame, n_vectors: int, min_size: int, reach: flo
 def _hash(
     batches: Iterator[pa.RecordBatch], family: HashFamily, centres: dict[int, np.ndarray], reach: float
 ) -> Iterator[pa.RecordBatch]:
-    """Add each vector's bucket in every table, and its clique: the first centre within reach, if any."""
+    """Add each vector's clique, which is the first centre within reach, its bucket in every table and its sketch."""
     for batch in batches:
         for n_dims, alike in _by_length(batch):
             projector = Projector(family, n_dims)
@@ -75,7 +80,18 @@ def _hash(
                 units = _unit_vectors(rows["vector"], n_dims)
                 close = units @ centres.get(n_dims, np.zeros((1, n_dims))).T >= reach
                 clique = pa.array(close.argmax(axis=1), pa.int32(), mask=~close.any(axis=1))
-                yield rows.append_column("clique", clique).append_column("cells", to_lists(projector.cells(units)))
+                added = [clique, to_lists(projector.cells(units)), *projector.sketches(units).T]
+                yield pa.record_batch([*rows.columns, *added], [*rows.column_names, "clique", "cells", *_SKETCH])
+
+
+def _screen(tiles: Tiles, tolerance: int) -> pa.RecordBatch:
+    """(id, table) for the entries whose sketch is close to that of a tile mate."""
+    words = [tiles.rows[name].to_numpy().view(np.uint64) for name in _SKETCH]
+    has_partner = np.zeros(len(tiles.rows), bool)
+    for a, b in tiles.pairs():
+        close = sum(np.bitwise_count(word[a] ^ word[b]) for word in words) <= tolerance
+        has_partner[a[close]] = has_partner[b[close]] = True
+    return pa.record_batch({name: tiles.rows[name].to_numpy()[has_partner] for name in ("id", "table")})
 
 
 class _CosineCheck:
@@ -115,6 +131,18 @@ class _CosineCheck:
         return pa.record_batch({"id": ids, "root": ids[roots], "n_links": n_links}).filter(n_links > 0)
 
 
+def _bucket_links(hashed: DataFrame, family: HashFamily, min_cosine: float, block_rows: int) -> DataFrame:
+    """(id, root, n_links) for the links between bucket mates that are not of one clique."""
+    sketches = hashed.select("id", "clique", "n_dims", *_SKETCH, F.posexplode("cells").alias("table", "cell"))
+    screen = partial(_screen, tolerance=family.sketch_tolerance)
+    likely = compare_in_tiles(sketches, _BUCKET, screen, "id long, table int", block_rows)
+    wanted = materialize(hashed.join(likely.groupBy("id").agg(F.collect_set("table").alias("tables")), "id"))
+    entries = wanted.withColumn("table", F.explode("tables")).withColumn("cell", F.col("cells")[F.col("table")])
+    entries = entries.select(*_BUCKET, "id", "clique", "copies", "vector")
+    check = _CosineCheck(family, min_cosine)
+    return compare_in_tiles(entries, _BUCKET, check, "id long, root long, n_links long", block_rows)
+
+
 def _clique_links(hashed: DataFrame) -> DataFrame:
     """(id, root, n_links) for the links inside cliques, of which there are fewer than `CENTRE_SAMPLE_ROWS`."""
     members = hashed.where(F.col("clique").isNotNull())
@@ -151,13 +179,11 @@ def embedding_groups(
     # The cosine of half the link angle, with a margin far above any rounding error.
     reach = math.sqrt((1 + min_cosine) / 2) + 1e-9
     centres = _dense_centres(distinct, measured["n"], block_rows, reach, seed)
-    schema = f"{distinct.schema.toDDL()}, clique int, cells array<long>"
+    schema = ", ".join([distinct.schema.toDDL(), "clique int, cells array<long>", *[f"{w} long" for w in _SKETCH]])
     hashed = materialize(distinct.mapInArrow(partial(_hash, family=family, centres=centres, reach=reach), schema))
 
-    entries = hashed.select("*", F.posexplode("cells").alias("table", "cell")).drop("cells")
-    bucket, check = ["n_dims", "cell", "table"], _CosineCheck(family, min_cosine)
-    found = compare_in_tiles(entries, bucket, check, "id long, root long, n_links long", block_rows)
-    links = materialize(found.union(_clique_links(hashed)).groupBy("id", "root").agg(F.sum("n_links").alias("n_links")))
+    found = _bucket_links(hashed, family, min_cosine, block_rows).union(_clique_links(hashed))
+    links = materialize(found.groupBy("id", "root").agg(F.sum("n_links").alias("n_links")))
 
     totals = distinct.join(links.groupBy("id").agg(F.sum("n_links").alias("others")), "id", "left")
     totals = totals.select("vector", "id", (F.col("copies") - 1 + F.zeroifnull("others")).alias("n_links"))

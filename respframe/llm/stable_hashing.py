@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+SKETCH_WORDS = 3
+_SKETCH_BITS = 64 * SKETCH_WORDS
 _MIN_PROJECTIONS = 6
 _WIDTH_IN_RADII = 4.0
 
@@ -15,6 +17,16 @@ def _collision_chance(distance: float, width: float) -> float:
     return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
 
 
+def _sketch_tolerance(min_cosine: float, miss_chance: float) -> int:
+    """So many signs of random projections differ at most between vectors at this cosine, but for `miss_chance`."""
+    flip, beyond = math.acos(min_cosine) / math.pi, 0.0
+    for bits in range(_SKETCH_BITS, 0, -1):
+        beyond += math.comb(_SKETCH_BITS, bits) * flip**bits * (1 - flip) ** (_SKETCH_BITS - bits)
+        if beyond > miss_chance:
+            return bits
+    return 1
+
+
 def _on_grid(values: np.ndarray) -> np.ndarray:
     """Round to multiples of 2^-20, so that dot products are exact and equal on every machine and in every batch."""
     return np.round(values * 2**20) / 2**20
@@ -22,16 +34,21 @@ def _on_grid(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class HashFamily:
-    """`n_tables` hash tables, each keyed by `n_projections` random projections cut into steps of `width`."""
+    """`n_tables` hash tables, each keyed by `n_projections` random projections cut into steps of `width`.
+
+    A vector's *sketch* holds the signs of further projections. Bucket mates whose sketches differ in more than
+    `sketch_tolerance` bits are too far apart to be worth an exact check.
+    """
 
     n_tables: int
     n_projections: int
     width: float
+    sketch_tolerance: int
     seed: int
 
     @classmethod
     def tuned(cls, n_vectors: int, min_cosine: float, recall: float, seed: int, strangers: int = 256) -> "HashFamily":
-        """The family in which a pair right at `min_cosine` shares a bucket with probability `recall` or more.
+        """The family in which a pair right at `min_cosine` is proposed with probability `recall` or more.
 
         Keys grow with `n_vectors` so that a vector meets about `strangers` unrelated ones per table, and tables are
         added to make up for that, so the recall is the same at every size.
@@ -43,7 +60,9 @@ class HashFamily:
         wanted = math.log(strangers / max(n_vectors, 1)) / math.log(_collision_chance(math.sqrt(2), width))
         n_projections = max(_MIN_PROJECTIONS, math.ceil(wanted))
         per_table = _collision_chance(radius, width) ** n_projections
-        return cls(math.ceil(math.log(1 - recall) / math.log1p(-per_table)), n_projections, width, seed)
+        # The tables may cause nine tenths of the misses and the sketches one tenth.
+        n_tables = math.ceil(math.log(0.9 * (1 - recall)) / math.log1p(-per_table))
+        return cls(n_tables, n_projections, width, _sketch_tolerance(min_cosine, 0.1 * (1 - recall)), seed)
 
 
 class Projector:
@@ -56,6 +75,11 @@ class Projector:
         self._directions = _on_grid(random.standard_normal((n_dims, math.prod(self._shape))))
         self._shifts = random.random(math.prod(self._shape))
         self._mixers = random.integers(-(2**63), 2**63, family.n_projections, np.int64) | 1
+        self._planes = random.standard_normal((n_dims, _SKETCH_BITS))
+
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """The `SKETCH_WORDS` 64-bit words (columns) of each unit vector (rows)."""
+        return np.packbits(units @ self._planes > 0, axis=1).view(np.int64)
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """The bucket of each unit vector (rows) in each table (columns)."""

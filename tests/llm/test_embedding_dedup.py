@@ -46,9 +46,16 @@ def test_recall_at_the_threshold_holds_at_every_size(n_vectors):
     random = np.random.default_rng(2)
     a, other = unit(random.normal(size=(1500, 64))), random.normal(size=(1500, 64))
     b = 0.9 * a + math.sqrt(0.19) * unit(other - (other * a).sum(axis=1, keepdims=True) * a)
-    projector = Projector(HashFamily.tuned(n_vectors, 0.9, 0.999, seed=13), 64)
-    assert (projector.cells(a) == projector.cells(b)).any(axis=1).mean() >= 0.995
+    family = HashFamily.tuned(n_vectors, 0.9, 0.999, seed=13)
+    projector = Projector(family, 64)
+
+    def passes_screen(mates):
+        differences = (projector.sketches(a) ^ projector.sketches(mates)).view(np.uint64)
+        return np.bitwise_count(differences).sum(axis=1) <= family.sketch_tolerance
+
+    assert ((projector.cells(a) == projector.cells(b)).any(axis=1) & passes_screen(b)).mean() >= 0.995
     assert (projector.cells(a) == projector.cells(unit(other))).mean() < 0.02
+    assert passes_screen(unit(other)).mean() < 0.002
 
 
 def test_odd_vectors_link_with_nothing(frame):
