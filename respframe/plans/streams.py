@@ -13,7 +13,7 @@ from respframe.sources.signatures import read_long_files
 from respframe.sources.store import ShardStore
 from respframe.sources.tables import read_table
 from respframe.streaming import jobs
-from respframe.streaming.backfill import backfill
+from respframe.streaming.backfill import DELIVERIES, backfill
 
 
 def stream_flatten_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +25,11 @@ def stream_flatten_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_shard_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label responses as they arrive and append them to a store; compare its shards with its catalogs."""
+    """Label responses as they arrive, append them to a store and compact it; compare its shards with its catalogs."""
     store, pairs = ShardStore(spark, scratch_folder(spark, "store")), materialize(labelled_pairs(spark, data_dir))
     source = labelled_source_hash(spark, data_dir)
-    backfill(spark, data_dir, "responses", partial(jobs.store_arrivals, pairs=pairs, store=store, source_hash=source))
+    job = partial(jobs.store_arrivals, pairs=pairs, store=store, source_hash=source, compact_every=DELIVERIES)
+    backfill(spark, data_dir, "responses", job)
     catalog = store.catalog()
     listed = catalog.groupBy(FOLDER_SPLIT).agg(F.sum("n_rows").alias("catalog_rows"))
     summary = checksums(store.read_folders(catalog)).join(listed, FOLDER_SPLIT)

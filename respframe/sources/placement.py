@@ -73,7 +73,10 @@ def place_rows(
         n_unlabelled=F.sum(F.when(~is_labelled, F.col("n_rows"))),
         most_runs=F.max(F.col("first_run") + F.col("n_runs")),
         unknown=F.min(F.when(~F.col("split").isin(*SPLITS), F.col("split"))),
+        n_homeless=F.sum(F.when(is_labelled & F.concat(*keys, "source_file").isNull(), F.col("n_rows"))),
     )
+    if measured["n_homeless"]:
+        raise ValueError(f"{measured['n_homeless']} labelled rows have a null among {[*keys, 'source_file']}")
     if measured["unknown"] is not None:
         raise ValueError(f"unknown splits such as {measured['unknown']!r}; a store takes {SPLITS}")
     touched = sorted(collect_metadata(groups.where(is_labelled).select("folder", "skip").distinct(), "folders"))

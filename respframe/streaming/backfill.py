@@ -9,9 +9,11 @@ from respframe.session import hadoop_path, scratch_folder, spread
 from respframe.sources.tables import read_table
 from respframe.streaming.jobs import read_arrivals
 
+DELIVERIES = 3
+
 
 def backfill(
-    spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, str], None], deliveries: int = 3
+    spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, str], None], deliveries: int = DELIVERIES
 ) -> None:
     """Hand all rows of a table to `job(stream, checkpoint)` in several deliveries of files.
 

@@ -45,12 +45,22 @@ def flatten_arrivals(signatures: DataFrame, checkpoint: str, panel_genes: DataFr
 
 
 def store_arrivals(
-    responses: DataFrame, checkpoint: str, pairs: DataFrame, store: ShardStore, source_hash: str
+    responses: DataFrame,
+    checkpoint: str,
+    pairs: DataFrame,
+    store: ShardStore,
+    source_hash: str,
+    compact_every: int = 50,
 ) -> None:
-    """Label arriving rows by the split table `pairs` and append them to the store."""
+    """Label arriving rows by the split table `pairs` and append them to the store.
+
+    After every `compact_every` increments, or never if that is 0, their short shards and catalogs are merged.
+    """
 
     def append(rows: DataFrame, batch_id: int) -> None:
         store.append(rows, _increment_name(rows, batch_id), source_hash, pairs)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            store.compact()
 
     _drain(responses.writeStream.foreachBatch(append), checkpoint)
 

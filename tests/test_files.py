@@ -2,7 +2,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from respframe import files
+from respframe import files, session
 from respframe.sources.tables import read_table
 from tests.comparison import tuples
 
@@ -51,3 +51,13 @@ def test_a_rerun_replaces_its_table_but_never_other_files(spark, tmp_path):
     with pytest.raises(FileExistsError, match="'table'"):
         files.replace_table(spark.range(1), str(tmp_path))
     assert spark.read.parquet(str(tmp_path / "table")).count() == 3
+
+
+def test_without_a_checkpoint_folder_only_a_single_machine_gets_scratch_space(spark, monkeypatch):
+    monkeypatch.setattr(session, "CHECKPOINT_SETTING", "a setting that nobody made")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert session.materialize(spark.range(3)).count() == 3
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        monkeypatch.setattr(spark.sparkContext, "master", master)
+        with pytest.raises(ValueError, match="all executors"):
+            session.materialize(spark.range(3))

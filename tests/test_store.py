@@ -184,6 +184,8 @@ def test_empty_input_and_unknown_splits(spark, rows, root):
     assert store.read().columns == STORED and store.read().isEmpty()
     with pytest.raises(ValueError, match="unknown splits"):
         store.write(rows.withColumn("split", F.lit("holdout")), "v1")
+    with pytest.raises(ValueError, match="have a null"):
+        store.write(rows.withColumn("context", F.nullif("context", F.lit(""))), "v1")
 
 
 def test_flat_folders_take_each_split_from_their_own_catalog(spark, tmp_path):

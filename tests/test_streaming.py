@@ -13,8 +13,8 @@ from tests.comparison import assert_same_rows, run_sql
 
 @pytest.fixture
 def inbox(spark, data_dir, tmp_path):
-    """Two files of responses."""
-    responses(spark, data_dir).where("dataset = 'atlas_p2'").repartition(2).write.parquet(str(tmp_path / "inbox"))
+    """Three files of responses."""
+    responses(spark, data_dir).where("dataset = 'atlas_p2'").repartition(3).write.parquet(str(tmp_path / "inbox"))
     return str(tmp_path / "inbox")
 
 
@@ -41,8 +41,8 @@ def test_errors_are_published_after_every_increment(spark, data_dir, inbox, tmp_
     stream, out_dir = jobs.read_arrivals(spark, inbox, "responses", 1), str(tmp_path / "errors")
     assert jobs.published_errors(spark, out_dir).isEmpty()
     jobs.track_errors(stream, str(tmp_path / "progress"), Scorer([saved_network(spark, data_dir)]), out_dir)
-    (_, first), (_, second) = sorted(spark.read.parquet(out_dir).groupBy("as_of").sum("n_rows").collect())
-    assert 0 < first < second == jobs.published_errors(spark, out_dir).groupBy().sum("n_rows").first()[0]
+    (_, first), (_, second), (_, third) = sorted(spark.read.parquet(out_dir).groupBy("as_of").sum("n_rows").collect())
+    assert 0 < first < second < third == jobs.published_errors(spark, out_dir).groupBy().sum("n_rows").first()[0]
 
 
 def test_errors_of_a_network_too_large_to_broadcast(spark, data_dir, duck, monkeypatch):
