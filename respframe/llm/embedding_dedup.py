@@ -178,7 +178,7 @@ def embedding_groups(
     family = HashFamily.tuned(measured["n"], min_cosine, recall, seed)
     # The cosine of half the link angle, with a margin far above any rounding error.
     reach = math.sqrt((1 + min_cosine) / 2) + 1e-9
-    centres = _dense_centres(distinct, measured["n"], block_rows, reach, seed)
+    centres = _dense_centres(distinct, measured["n"], block_rows // 4, reach, seed)
     schema = ", ".join([distinct.schema.toDDL(), "clique int, cells array<long>", *[f"{w} long" for w in _SKETCH]])
     hashed = materialize(distinct.mapInArrow(partial(_hash, family=family, centres=centres, reach=reach), schema))
 
