@@ -31,12 +31,12 @@ def _best_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -
 
 def solve(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Configurations (one row each) and the fractional numbers of bins that hold `demands` items of the `sizes`."""
-    basis = np.diag(capacity // sizes).astype(np.float64)
+    # The inverse is only ever updated by pivots: threaded LAPACK can hang in a process that has started a JVM.
+    basis, inverse = np.diag(capacity // sizes).astype(np.float64), np.diag(1 / (capacity // sizes))
     # Equal demands would make the simplex method stall on ties.
     demands = demands + np.random.default_rng(0).random(len(sizes)) * 1e-3
     lower_bound = sizes @ demands / capacity
     for _ in range(_MAX_PRICINGS):
-        inverse = np.linalg.inv(basis)
         bins, prices = np.maximum(inverse @ demands, 0), inverse.sum(axis=0)
         columns = _best_configurations(sizes, prices, capacity)
         lower_bound = max(lower_bound, bins.sum() / (prices @ columns).max())
@@ -53,4 +53,4 @@ def solve(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.nda
             bins, pivot_row = np.maximum(bins - ratios[leaving] * direction, 0), inverse[leaving] / direction[leaving]
             inverse -= np.outer(direction, pivot_row)
             bins[leaving], inverse[leaving], basis[:, leaving] = ratios[leaving], pivot_row, entering
-    return basis.T.astype(np.int64), np.maximum(np.linalg.solve(basis, demands), 0)
+    return basis.T.astype(np.int64), np.maximum(inverse @ demands, 0)
