@@ -66,8 +66,8 @@ class IdIndex:
     """Where each stretch of a unique 64-bit id starts when groups are ordered by `leading` columns and that id.
 
     `blocks` has one row per group and block of 2^16 ids, with its `_first` position and its `_n_rows`. As ids are
-    unique, that also bounds a block's rows, however the ids are distributed. The `leading` columns must have few
-    distinct values.
+    unique, that also bounds a block's rows, however the ids are distributed. Blocks are summed up 16 bits at a time,
+    so no window sees more than 2^16 rows for each value of the `leading` columns, which must have few.
     """
 
     def __init__(
@@ -78,8 +78,8 @@ class IdIndex:
         sizes = self._rows.groupBy(self._key).agg(F.count("*").alias("_n_rows"))
         # Struct keys get no null filters pushed into one use of `sizes` only, so both uses share one scan.
         group = {"_group": F.struct(*within)} if within else {}
-        outer = F.struct(*leading, F.shiftright("_block", 24).alias("_range"))
-        starts = running_total(sizes.withColumns(group), "_first", ["_block"], [outer], list(group), weight="_n_rows")
+        ranges = [F.struct(*leading, F.shiftright("_block", bits).alias("_range")) for bits in (32, 16)]
+        starts = running_total(sizes.withColumns(group), "_first", ["_block"], ranges, list(group), weight="_n_rows")
         self.blocks, measured = materialize_measured(
             starts.drop("_group").withColumn("_block_no", F.monotonically_increasing_id()),
             n_rows=F.sum("_n_rows"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from respframe.operators import medians, sampling
-from respframe.operators.ordering import id_position, running_total, shuffled_position, sorted_position
+from respframe.operators.ordering import IdIndex, id_position, running_total, shuffled_position, sorted_position
 from respframe.operators.slicing import RowIndex, position_range
 from tests.comparison import tuples
 
@@ -33,6 +33,19 @@ def test_positions_by_id_within_groups_and_across_them(frame, grouped_ids):
     assert tuples(id_position(rows, "at", leading=["g"])) == list(numbered(grouped_ids, lambda row: None))
 
 
+def test_ids_scattered_over_all_64_bits_are_indexed_in_one_pass(spark):
+    rows, n_read = spark.range(20_000).select(F.xxhash64("id").alias("row_id")), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    index = IdIndex(rows.mapInArrow(count, "row_id long"))
+    assert n_read.value == index.n_rows == 20_000
+    assert [at for _, at in tuples(index.numbered("at", index.blocks), "row_id", "at")] == list(range(20_000))
+
+
 def test_weighted_running_total_with_group_total(spark):
     rows = spark.range(50).withColumn("weight", F.col("id") % 7)
     blocks = [F.shiftright("id", 4), F.shiftright("id", 2)]
