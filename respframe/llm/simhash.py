@@ -5,6 +5,7 @@ agree on some segment, so it is enough to look up a small Hamming ball around ea
 distance of what is found. The search is exact: it loses no link.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from functools import partial
@@ -21,9 +22,11 @@ from respframe.llm.components import merge, with_components
 from respframe.llm.skew import salted_lookup
 from respframe.llm.texts import map_texts
 from respframe.llm.tiles import BLOCK_ROWS, Tiles, compare_in_tiles
-from respframe.session import materialize
+from respframe.session import materialize, materialize_measured
 
 HASH_SEED = 42
+# Shuffling and sorting one table lookup is taken to cost as much as verifying this many distances.
+_LOOKUP_COST = 100
 _WINDOW = re.compile(rb"(?s).{1,262144}\S*")
 
 
@@ -59,22 +62,40 @@ def fingerprint(text: ColumnLike, shingle_words: int = 4) -> Column:
     return map_texts(partial(_fingerprints, shingle_words=shingle_words), text, "long")
 
 
-def segment_probes(max_distance: int, n_segments: int) -> list[tuple[int, int, int]]:
-    """(lowest bit of a segment, its mask, bits to flip in it) for every table lookup of a fingerprint.
+def _balls(max_distance: int, n_segments: int) -> Iterator[tuple[int, int, int]]:
+    """The lowest bit, the width and the search radius of each segment.
 
     The radii plus one add up to `max_distance` + 1, so a fingerprint that is outside every ball is too far away.
     """
     if not (0 <= max_distance < 64 and 2 <= n_segments <= 64):
         raise ValueError("the distance must be from 0 to 63 and the segments from 2 to 64")
-    probes = []
     for segment in range(n_segments):
         low, high = 64 * segment // n_segments, 64 * (segment + 1) // n_segments
-        radius = (max_distance - segment) // n_segments
-        flips = (bits for count in range(radius + 1) for bits in combinations(range(high - low), count))
-        probes += [(low, (1 << high - low) - 1, sum(1 << bit for bit in bits)) for bits in flips]
+        yield low, high - low, (max_distance - segment) // n_segments
+
+
+def segment_probes(max_distance: int, n_segments: int) -> list[tuple[int, int, int]]:
+    """(lowest bit of a segment, its mask, bits to flip in it) for every table lookup of a fingerprint."""
+    probes = []
+    for low, width, radius in _balls(max_distance, n_segments):
+        flips = (bits for count in range(radius + 1) for bits in combinations(range(width), count))
+        probes += [(low, (1 << width) - 1, sum(1 << bit for bit in bits)) for bits in flips]
     return probes
 
 
+def cheapest_segments(n_fingerprints: int, max_distance: int) -> int:
+    """Three segments, or two once verifying the chance matches of short keys costs more than the extra lookups."""
+
+    def cost(n_segments: int) -> float:
+        return sum(
+            math.comb(width, flips) * (_LOOKUP_COST + n_fingerprints / 2**width)
+            for _, width, radius in _balls(max_distance, n_segments)
+            for flips in range(radius + 1)
+        )
+
+    return min((3, 2), key=cost)
+
+
 def _table_entries(prints: DataFrame, probes: list[tuple[int, int, int]]) -> DataFrame:
     """Each fingerprint is stored under its segments and visits the other values of their balls, as clique 0."""
     lookups = F.array(*[F.expr("struct({} AS low, {}L AS mask, {}L AS flip)".format(*probe)) for probe in probes])
@@ -104,7 +125,11 @@ def _verify(tiles: Tiles, max_distance: int) -> pa.RecordBatch:
 
 
 def simhash_groups(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, n_segments: int = 3, block_rows: int = BLOCK_ROWS
+    docs: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    n_segments: int | None = None,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, fingerprint and component_id, the smallest doc_id reachable.
 
@@ -113,11 +138,15 @@ def simhash_groups(
     without doc_id links with nothing and has no component. Other columns are ignored.
 
     `n_segments` and `block_rows` change the cost only: fewer segments mean more lookups and fewer false matches.
+    By default they are the `cheapest_segments` for the number of distinct fingerprints.
     """
-    probes = segment_probes(max_distance, n_segments)
     prints = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     named = prints.where(F.col("doc_id").isNotNull())
-    distinct = materialize(named.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("id")))
+    classes = named.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("id"))
+    distinct, measured = materialize_measured(classes, n=F.count("*"))
+    if n_segments is None:
+        n_segments = cheapest_segments(measured["n"], max_distance)
+    probes = segment_probes(max_distance, n_segments)
     equal = salted_lookup(named, distinct, ["fingerprint"], "doc_id").select("doc_id", "id")
     verify = partial(_verify, max_distance=max_distance)
     near = compare_in_tiles(_table_entries(distinct, probes), ["bucket"], verify, "a long, b long", block_rows)

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from respframe.llm import queries
-from respframe.llm.simhash import drop_near_duplicates, segment_probes, simhash_groups
+from respframe.llm.simhash import cheapest_segments, drop_near_duplicates, segment_probes, simhash_groups
 from tests.comparison import tuples
 from tests.llm.helpers import AWKWARD_ROWS, rows_of, simhash, simhash_components
 
@@ -16,7 +16,12 @@ def test_some_ball_holds_every_difference(max_distance, n_segments):
         assert any(difference >> low & mask == flip for low, mask, flip in probes)
 
 
-def test_a_crowded_group_of_near_copies_equals_brute_force(frame):
+def test_keys_grow_with_the_corpus():
+    assert [cheapest_segments(n, 4) for n in (0, 10**6, 10**9, 10**10, 10**11)] == [3, 3, 3, 2, 2]
+
+
+@pytest.mark.parametrize("n_segments", [None, 2])
+def test_a_crowded_group_of_near_copies_equals_brute_force(frame, n_segments):
     draw = random.Random(1)
     words, texts = [f"word{draw.random()}" for _ in range(120)], []
     for _ in range(500):
@@ -27,7 +32,7 @@ def test_a_crowded_group_of_near_copies_equals_brute_force(frame):
     prints = {doc_id: simhash(text) for doc_id, text in enumerate(texts)}
     expected = simhash_components(prints)
     assert 20 < len(set(expected.values())) < 400
-    groups = simhash_groups(frame("doc_id long, text string", enumerate(texts)), block_rows=8)
+    groups = simhash_groups(frame("doc_id long, text string", enumerate(texts)), n_segments=n_segments, block_rows=8)
     assert tuples(groups, "doc_id", "component_id") == sorted(expected.items())
 
 
