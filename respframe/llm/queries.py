@@ -7,7 +7,7 @@ from respframe.llm.embedding_dedup import embedding_groups
 from respframe.llm.exact_dedup import exact_groups
 from respframe.llm.markov import RandomnessModel
 from respframe.llm.mixing import mixing_plan, word_count
-from respframe.llm.packing import cut_pieces, pack_pieces
+from respframe.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from respframe.llm.pii import pseudonymise
 from respframe.llm.secret_scan import PATTERN_KINDS, labelled_tokens, scan_secrets
 from respframe.llm.simhash import simhash_groups
@@ -52,6 +52,11 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that `packing_manifest` describes, with their token ids."""
+    return assemble_sequences(pack_pieces(cut_pieces(docs, TokenizerFile(TOKENIZER))))
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding, its links at cosine 0.9 or more, its component and whether it is the one to keep."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"))
