@@ -2,16 +2,22 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 rows of those documents with their columns unchanged. The operators' docstrings say how odd rows are treated.
+
+`python corpus_pipeline.py DATA OUT` keeps every stage's table, ends with the token ids, and resumes after a stop.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from respframe import files
 from respframe.llm import queries
 from respframe.llm.exact_dedup import drop_exact_duplicates
 from respframe.llm.mixing import mix_sources
 from respframe.llm.simhash import drop_near_duplicates
 from respframe.llm.toxicity import drop_toxic
-from respframe.session import materialize, spread
+from respframe.session import get_session, materialize, spread
 from respframe.sources.tables import read_table
 
 
@@ -40,6 +46,11 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.packing_manifest(spread(docs))
 
 
+def pack_with_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The same packing as one row per sequence, with the token ids that a trainer reads."""
+    return queries.training_sequences(spread(docs))
+
+
 STAGES = [
     ("toxicity", remove_toxic),
     ("exact_dedup", remove_exact_copies),
@@ -55,3 +66,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def build_corpus(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Write each stage's table below `out_dir`, the last one as training sequences, and return them by stage.
+
+    A stage that an earlier call finished is read instead of computed, so take a new folder for other documents. One
+    that was interrupted starts again beside its remains, which are neither read nor removed.
+    """
+    docs, tables = read_table(spark, data_dir, "documents"), {}
+    for name, stage in [*STAGES[:-1], ("sequences", pack_with_ids)]:
+        finished = f"{files.literal_path(out_dir)}/{name}/*/_SUCCESS"
+        if not files.has_matches(spark, finished):
+            stage(spark, docs, data_dir).write.parquet(f"{out_dir}/{name}/{uuid.uuid4().hex[:12]}")
+        tables[name] = docs = spark.read.parquet(min(files.matches(spark, finished)).rpartition("/")[0])
+    return tables
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack documents into training sequences.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="where the stages' tables go; name it again to resume")
+    args = parser.parse_args()
+    for name, table in build_corpus(get_session(), args.data_dir, args.out_dir).items():
+        print(f"{name}: {table.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
