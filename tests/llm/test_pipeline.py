@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter
 
 import pytest
@@ -40,3 +41,23 @@ def test_every_stage_takes_effect(spark, learnable_dir):
 @pytest.mark.parametrize("table", ["awkward_docs", "no_docs"])
 def test_odd_tables_pass_all_stages(spark, learnable_dir, request, table):
     through_stages(spark, request.getfixturevalue(table), learnable_dir)
+
+
+def test_a_stopped_build_resumes_and_writes_the_sequences_of_the_manifest(spark, learnable_dir, tmp_path, monkeypatch):
+    def fail(spark, docs, data_dir):
+        return docs.where("raise_error('a made-up failure') IS NULL")
+
+    _, dedup, _, _, packing = corpus_pipeline.STAGES
+    out_dir = str(tmp_path / "corpus [1]")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="a made-up failure"):
+        patch.setattr(corpus_pipeline, "STAGES", [dedup, packing])
+        patch.setattr(corpus_pipeline, "pack_with_ids", fail)
+        corpus_pipeline.build_corpus(spark, learnable_dir, out_dir)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("exact_dedup", fail), packing])
+    tables = corpus_pipeline.build_corpus(spark, learnable_dir, out_dir)
+    ids = dict(tables["sequences"].select("sequence_id", "ids").collect())
+    pieces = corpus_pipeline.pack(spark, tables["exact_dedup"], learnable_dir).collect()
+    assert sum(map(len, ids.values())) == 4 * sum(piece.length for piece in pieces) > 0
+    for piece in pieces:
+        assert zlib.crc32(ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
