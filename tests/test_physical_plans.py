@@ -7,21 +7,25 @@ from pyspark.sql import functions as F
 from respframe import ShardStore
 from respframe.models.network.scoring import Scorer
 from respframe.operators.labels import label_rows, pair_splits
+from respframe.operators.vocabulary import Vocabulary
 from respframe.plans import encoding, ingest, scoring, splitting
 from respframe.plans.inputs import labelled_pairs, labelled_rows, responses, saved_network
+from respframe.sources.bead_assay import judge_signatures
 from tests.comparison import final_plan
 
+# Under these settings small tables are joined the way huge ones are.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
+    "spark.sql.shuffle.partitions": "40",
+}
+
 
 def test_a_hot_pair_is_split_over_tasks_when_the_labels_are_too_large_to_broadcast(spark, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.shuffle.partitions": "40",
-        }
-    )
+    settings(AS_IF_HUGE)
     text = F.col("id").cast("string")
     pair = {"dataset": F.substring(text, 1, 1), "context": F.substring(text, -1, 1), "perturbation": text}
     labels = spark.range(1000).withColumns(pair | {"label_id": F.col("id"), "split": F.lit("train")})
@@ -30,6 +34,26 @@ def test_a_hot_pair_is_split_over_tasks_when_the_labels_are_too_large_to_broadca
     assert "skew=true" in final_plan(label_rows(ids.withColumns(pair), pair_splits(labels)))
 
 
+def test_the_control_is_split_over_tasks_when_the_vocabulary_is_too_large_to_broadcast(spark, settings):
+    name = F.when(F.col("id") % 3 == 0, "Control").otherwise((F.col("id") % 1000).cast("string"))
+    even = dict.fromkeys(["dataset", "context", "readout"], (F.col("id") % 997).cast("string"))
+    numbers = dict.fromkeys(["log_dose", "time_h", "value"], F.sqrt("id"))
+    rows = spark.range(60_000).withColumns(even | numbers | {"perturbation": name}).withColumnRenamed("id", "row_id")
+    vocabulary = Vocabulary.from_rows(rows)
+    settings(AS_IF_HUGE)
+    assert re.search(r"skew=true\) \[\w*perturbation", final_plan(vocabulary.encode(rows)))
+
+
+def test_signatures_with_equal_metadata_are_split_over_tasks(spark, settings):
+    settings(AS_IF_HUGE)
+    ids = spark.range(60_000).withColumn("sig_id", F.md5(F.col("id").cast("string")))
+    texts = dict.fromkeys(["cell_line", "pert_type", "pert_idose", "pert_itime"], F.lit(None).cast("string"))
+    numbers = dict.fromkeys(["is_hiq", "cc_q75", "pct_self_rank_q25"], F.lit(None).cast("double"))
+    info = ids.withColumns(texts | numbers | {"pert_name": F.when(F.col("id") % 3 != 0, F.left("sig_id", F.lit(3)))})
+    plan = final_plan(judge_signatures(ids.withColumn("assay", F.lit("compound")), info))
+    assert re.search(r"skew=true\) \[.*metadata", plan)
+
+
 def test_scoring_needs_no_shuffle_and_runs_the_network_once(spark, data_dir):
     scored = Scorer([saved_network(spark, data_dir)]).with_prediction(responses(spark, data_dir))
     plan = final_plan(scored.where("prediction IS NOT NULL").select("prediction"))
