@@ -3,6 +3,9 @@
 Each distinct word's Levenshtein automaton, whose state is a position in the word and the edits spent, is run in step
 with the trie of the lexicon. Only pairs of states that both can reach are visited, and all words advance together in
 arrays. Words are arrays of 16-bit letters, or the same as UTF-16 bytes.
+
+Edits near the root are costly, because the trie is widest there. So words are read in both directions (Mihov and
+Schulz, 2004): forwards with at most one edit in a term's first letters, and backwards for two edits there.
 """
 
 import re
@@ -25,6 +28,7 @@ LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 _WINDOW = re.compile(rf"(?s).{{1,{CHUNK_BYTES}}}\S*")
 _WORDS_AT_ONCE = 4096
 _END, _FOREIGN = 0, 1
+_FORWARD_ROOT, _BACKWARD_ROOT, _FIRST_CHILD = 1, 2, 3
 
 
 def _letter(character: str) -> int:
@@ -65,11 +69,17 @@ def allowed_edits(term: str) -> int:
     return min(MAX_EDITS, len(term) // LETTERS_PER_EDIT)
 
 
-class Trie:
-    """Distinct lower-case terms. Node 0 is dead and node 1 is the root.
+def _readings(term: str) -> Iterator[tuple[int, str, np.ndarray]]:
+    """The root, the letters and the edits that may be spent by each depth, for each direction that a term needs."""
+    depths, allowed = np.arange(len(term) + 1), allowed_edits(term)
+    yield _FORWARD_ROOT, term, np.minimum(depths // LETTERS_PER_EDIT + 1, allowed)
+    if allowed > 1:
+        # A swap that begins among the first letters reaches one letter further.
+        yield _BACKWARD_ROOT, term[::-1], np.where(depths >= len(term) - LETTERS_PER_EDIT - 1, allowed, 0)
 
-    A word matches a term within `allowed_edits`, of which at most one may lie in the term's first four letters.
-    """
+
+class Trie:
+    """Distinct lower-case terms, each of which matches every word within its `allowed_edits`. Node 0 is dead."""
 
     def __init__(self, terms: Sequence[str]):
         alphabet = {letter: code for code, letter in enumerate(sorted(set("".join(terms))), _FOREIGN + 1)}
@@ -79,19 +89,18 @@ class Trie:
             self._codes[ord(letter)] = code
 
         edges: dict[tuple[int, int], int] = {}
-        n_nodes = 2 + sum(map(len, terms))
+        n_nodes = _FIRST_CHILD + 2 * sum(map(len, terms))
         self._term, self._spare = np.full(n_nodes, -1), np.zeros(n_nodes, np.int8)
         self._allowed = np.array([*map(allowed_edits, terms), -1])
         for number, term in reversed(list(enumerate(terms))):
-            path = [1]
-            for letter in term:
-                path.append(edges.setdefault((path[-1], self._codes[ord(letter)]), len(edges) + 2))
-            self._term[path[-1]] = number
-            # Edits are released as the term is read, which keeps the search near the root narrow.
-            released = np.minimum(np.arange(len(path)) // LETTERS_PER_EDIT + 1, self._allowed[number])
-            self._spare[path] = np.maximum(self._spare[path], released)
-
-        self._next = np.zeros((len(edges) + 2, len(alphabet) + 2), np.int32)
+            for root, letters, spare in _readings(term):
+                path = [root]
+                for letter in letters:
+                    path.append(edges.setdefault((path[-1], self._codes[ord(letter)]), _FIRST_CHILD + len(edges)))
+                self._term[path[-1]] = number
+                self._spare[path] = np.maximum(self._spare[path], spare)
+
+        self._next = np.zeros((_FIRST_CHILD + len(edges), len(alphabet) + 2), np.int32)
         for edge, child in edges.items():
             self._next[edge] = child
         self._children, self._n_children = self._next[self._next > 0], np.count_nonzero(self._next, axis=1)
@@ -120,11 +129,14 @@ class Trie:
 
     def _match_some(self, words: pa.Array) -> np.ndarray:
         lengths = pc.binary_length(words).to_numpy() // 2
-        word_at = np.repeat(np.arange(len(words)), lengths + 1)
+        codes = self._codes[np.frombuffer(b"".join(words.to_pylist()), np.uint16)]
+        # The tape holds all words and then its own mirror image.
+        numbers, lengths, codes = (np.r_[part, part[::-1]] for part in (np.arange(len(words)), lengths, codes))
+        word_at = np.repeat(numbers, lengths + 1)
         starts = np.cumsum(lengths + 1) - lengths - 1
         tape = np.full(len(word_at) + 1, _END, np.int32)
-        tape[ranges(starts, lengths)] = self._codes[np.frombuffer(b"".join(words.to_pylist()), np.uint16)]
-        at, node, found = starts, np.ones(len(words), np.int32), []
+        tape[ranges(starts, lengths)] = codes
+        at, node, found = starts, np.repeat(np.int32([_FORWARD_ROOT, _BACKWARD_ROOT]), len(words)), []
         for edits in range(MAX_EDITS + 1):
             at, node = self._read_on(tape, at, node)
             ended = np.flatnonzero(tape[at] == _END)
