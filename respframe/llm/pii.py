@@ -8,8 +8,8 @@ share one. That needs no lookup table and no shuffle, and whoever holds the key
 
 import re
 from collections.abc import Callable, Iterable
-from datetime import date
 from functools import partial
+from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase
 from string import digits as DIGITS
 
@@ -18,12 +18,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from respframe.functions import ColumnLike
+from respframe.llm.dates import DATE_SHAPE, date_pseudonym
 from respframe.llm.feistel import Permuter
 from respframe.llm.texts import map_texts
 
-_FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000))
+# The countries whose IBANs have each length (ISO 13616). It tells where one that is written in groups ends.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
 
 
 def _bare(value: str) -> str:
@@ -37,8 +58,8 @@ def _refill(value: str, characters: Iterable[str]) -> str:
 
 
 def _permute_characters(permuter: Permuter, characters: str, domain: str) -> str:
-    """Digits stay digits and ASCII letters stay letters of their case; any other character stays as it is."""
-    classes = (DIGITS, ascii_lowercase, ascii_uppercase)
+    """Digits, ASCII letters of each case and accented letters stay in their class; others stay as they are."""
+    classes = (DIGITS, ascii_lowercase, ascii_uppercase, _ACCENTED)
     alphabets = [next((members for members in classes if symbol in members), symbol) for symbol in characters]
     return "".join(permuter.symbols(characters, alphabets, domain))
 
@@ -48,11 +69,12 @@ def _luhn_digit(body: str) -> str:
 
 
 def _card(permuter: Permuter, value: str) -> str | None:
-    """The first digit, which names the card scheme, stays."""
+    """What names the card scheme stays: the first digit, and after a 2 the second too."""
     number = _bare(value)
     if _luhn_digit(number[:-1]) != number[-1]:
         return None
-    body = number[0] + _permute_characters(permuter, number[1:-1], f"card/{number[0]}")
+    scheme = number[: 2 if number[0] == "2" else 1]
+    body = scheme + _permute_characters(permuter, number[len(scheme) : -1], f"card/{scheme}")
     return _refill(value, body + _luhn_digit(body))
 
 
@@ -82,6 +104,10 @@ def _phone(permuter: Permuter, value: str) -> str | None:
 
     A number that cannot be dialled counts only if a plus sign or parentheses mark it as a phone number.
     """
+    if "(0)" in value:
+        # This trunk prefix is no part of the number.
+        image = _phone(permuter, value.replace("(0)", "()"))
+        return image and image.replace("()", "(0)")
     number = _bare(value)
     if value.startswith("+") and number[0] != "1":
         if not 8 <= len(number) <= 15:
@@ -103,18 +129,18 @@ def _ip_address(permuter: Permuter, value: str) -> str | None:
     return ".".join(map(str, permuter.symbols(octets, alphabets, "ip")))
 
 
-def _date(permuter: Permuter, value: str, day_first: bool) -> str | None:
-    separator = value.lstrip(DIGITS)[0]
-    parts = value.split(separator)
-    order = "Ymd" if len(parts[0]) == 4 else "dmY" if day_first or separator != "/" else "mdY"
+def _ipv6_address(permuter: Permuter, value: str) -> str | None:
+    """The first group stays and the others keep their significant length, so short and long spellings stay linked."""
     try:
-        day = date(*[int(parts[order.index(field)]) for field in "Ymd"]).toordinal()
+        IPv6Address(value)
     except ValueError:
         return None
-    if not _FIRST_DAY <= day <= _LAST_DAY:
-        return None
-    image = date.fromordinal(_FIRST_DAY + permuter.number(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, "date"))
-    return image.strftime(separator.join(f"%{field}" for field in order))
+    first, *written = value.split(":")
+    groups = [int(group or "0", 16) for group in written]
+    bounds = [16 ** len(group.lstrip("0")) for group in written]
+    images = permuter.symbols(groups, [range(bound // 16, bound) for bound in bounds], "ipv6")
+    rest = ":".join(group and f"{image:0{len(group)}x}" for group, image in zip(written, images))
+    return f"{first}:{rest.upper() if value.isupper() else rest}"
 
 
 def _email(permuter: Permuter, value: str) -> str:
@@ -125,16 +151,25 @@ def _email(permuter: Permuter, value: str) -> str:
     return _refill(value, _bare("".join(parts) + top_level))
 
 
+_LETTERS = f"A-Za-z{_ACCENTED}{_ACCENTED.upper()}ßÿ"
+_IBAN_SHAPES = [
+    *[rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items()],
+    r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d[A-Z0-9]{0,2})?)",
+]
+# A year or other number that no card begins with, in front of four more groups.
+_BEFORE_CARD = r"(?:[017-9]\d|20)\d\d(?:[ -]\d{4}){4}"
 # The shape of each kind, most specific first.
 _SHAPES = {
-    "email": r"[\w%+-][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d[A-Z0-9]{0,2})?)",
+    "email": rf"[{_LETTERS}\d_%+-][{_LETTERS}\d_.%+-]{{0,63}}+@(?:[{_LETTERS}\d-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}",
+    "iban": rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(_IBAN_SHAPES)})",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
-    "date": r"\d{4}(?:-\d\d-|/\d\d/)\d\d(?:(?=T\d\d:)|\b)|\d\d(?:\.\d\d\.|/\d\d/|-\d\d-)\d{4}\b",
+    "ipv6": r"(?i:(?:[23][\da-f]{3}|fe80)(?:::?[\da-f]{1,4}){2,7})",
+    "date": DATE_SHAPE,
     "ssn": r"\d{3}-\d\d-\d{4}",
-    "card": r"\d{13,19}|\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{4,5}|-\d{6}-\d{4,5})",
-    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}"
-    r"|\+[2-9](?:[ .-]?\d){7,14}",
+    "card": rf"(?!{_BEFORE_CARD})"
+    r"(?:\d{13,19}|\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{4,5}|-\d{6}-\d{4,5}))",
+    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}"
+    r"|\+[2-9](?:(?:[ .-]?\d){7,14}|\d{0,2} ?\((?:0|\d{2,4})\)(?:[ .-]?\d){4,11})",
 }
 _CANDIDATE = re.compile(
     r"(?<!\w)(?<!\d\.)(?:{})(?(date)|(?!\w))(?!\.\d)".format(
@@ -147,25 +182,34 @@ _TRIGGER = re.compile(r"[0-9@].*")
 
 
 def _rewrite(text: str, rules: dict[str, Callable[[str], str | None]]) -> tuple[bytes | None, list[tuple]]:
-    pieces, spans, done = [], [], 0
+    pieces, spans, done, end = [], [], 0, 0
     for line in _TRIGGER.finditer(text):
         for match in _CANDIDATE.finditer(text, text.rfind("\n", 0, line.start()) + 1, line.end()):
             if pseudonym := rules[match.lastgroup](match[0]):
                 pieces += text[done : match.start()], pseudonym
-                spans.append((match.lastgroup, *match.span()))
-                done = match.end()
+                start = end + match.start() - done
+                done, end = match.end(), start + len(pseudonym)
+                spans.append((match.lastgroup, start, end))
     return "".join([*pieces, text[done:]]).encode(errors="surrogateescape") if spans else None, spans
 
 
 def _rewrite_all(texts: pa.Array, permuter: Permuter, day_first: bool) -> list[tuple]:
-    rules = {"email": _email, "iban": _iban, "ip": _ip_address, "ssn": _ssn, "card": _card, "phone": _phone}
+    rules = {
+        "email": _email,
+        "iban": _iban,
+        "ip": _ip_address,
+        "ipv6": _ipv6_address,
+        "date": partial(date_pseudonym, day_first=day_first),
+        "ssn": _ssn,
+        "card": _card,
+        "phone": _phone,
+    }
     keyed = {kind: partial(rule, permuter) for kind, rule in rules.items()}
-    keyed["date"] = partial(_date, permuter, day_first=day_first)
     return [_rewrite(text.decode(errors="surrogateescape"), keyed) for text in texts.to_pylist()]
 
 
 def rewritten(text: ColumnLike, permuter: Permuter, day_first: bool = False) -> Column:
-    """A struct: the new text as bytes, null if nothing changed, and the spans (kind, start, end) that did."""
+    """A struct: the new text as bytes, null if nothing changed, and the spans (kind, start, end) of its pseudonyms."""
     rewrite = partial(_rewrite_all, permuter=permuter, day_first=day_first)
     return map_texts(rewrite, text, "text binary, spans array<struct<kind: string, start: long, end: long>>")
 
@@ -173,9 +217,11 @@ def rewritten(text: ColumnLike, permuter: Permuter, day_first: bool = False) ->
 def pseudonymise(docs: DataFrame, key: bytes, day_first: bool = False, restore: bool = False) -> DataFrame:
     """Every row of `docs` with pseudonyms in its `text`, and with `pii`: their (kind, start, end) in code points.
 
-    The kinds are ASCII e-mail addresses, IBANs, IPv4 addresses, numeric dates of 1900 to 2099 with two-digit day and
-    month, US social security numbers, payment cards and phone numbers. Pseudonyms are as long as what they replace.
-    Look-alikes that fail validation stay. `day_first` reads 03/04/2021 as 3 April. `restore` maps pseudonyms back.
+    The kinds are e-mail addresses in Latin-1 letters, IBANs, IPv4 and IPv6 addresses, dates of 1900 to 2099 in numbers
+    or with English month names, US social security numbers, payment cards and phone numbers. Look-alikes that fail
+    validation stay. Only dates with a month name or without leading zeros may change their length. `day_first` reads
+    03/04/2021 as 3 April. `restore` maps pseudonyms back to the same values; their spelling differs only where the
+    pseudonym cannot show it, as 14.11.1987 cannot show that zeros were left out, nor May that a month was abbreviated.
 
     A null text stays null with no spans, an existing `pii` column is replaced, and other columns are untouched.
     """

@@ -1,6 +1,8 @@
 """All personal data and keys here are made up for the tests."""
 
 import re
+from datetime import date, datetime, timedelta
+from ipaddress import ip_address
 
 import pytest
 
@@ -27,6 +29,12 @@ VALID = [
     ("iban", "DE89 3704 0044 0532 0130 00"),
     ("iban", "GB82WEST12345698765432"),
     ("phone", "+1 (017) 555-0100"),
+    ("phone", "523 555 6688"),
+    ("phone", "+44 (0)20 7946 0958"),
+    ("phone", "+49 (30) 901820"),
+    ("email", "José.Ñu@bücher.example.com"),
+    ("iban", "SC18 SSCB 1101 0000 0000 0000 1497 USD"),
+    ("card", "2223 0031 2200 3222"),
 ]
 INVALID = "4111111111111112 123-555-6688 2021-02-29 300.1.1.1 1.2.3.4.5 000-12-3456 GB83WEST12345698765432 v2.0 a@b"
 
@@ -67,6 +75,61 @@ def test_pseudonyms_keep_format_validity_and_links(frame):
     assert all(a.text != b.text for a, b in zip(rows, rewrite(frame, texts, b"another key for the tests")))
 
 
+@pytest.mark.parametrize(
+    "setting, value",
+    [
+        ("{} 2021 paid", "BE68 5390 0754 7034"),
+        ("{} 50 EUR", "BE68 5390 0754 7034"),
+        ("order 2024 {}", "4111 1111 1111 1111"),
+        ("{} 1226", "2223 0031 2200 3222"),
+    ],
+)
+def test_a_number_beside_a_value_does_not_hide_it(frame, setting, value):
+    alone, beside = rewrite(frame, [value, setting.format(value)])
+    assert alone.text != value and beside.text == setting.format(alone.text)
+    assert rewrite(frame, [beside.text], restore=True)[0].text == setting.format(value)
+
+
+def test_a_day_has_one_pseudonym_in_every_notation(frame):
+    notations = ["%Y-%m-%d", "%m/%d/%Y", "%-d.%-m.%Y", "%-d %B %Y", "%B %-d, %Y", "%d/%b/%Y"]
+
+    def days_in(row):
+        written = [re.sub(r"(?<=[A-Z][a-z]{2})[a-z]+", "", row.text[start:end]) for _, start, end in row.pii]
+        readable = [notation.replace("%-", "%").replace("%B", "%b") for notation in notations]
+        return {datetime.strptime(*pair).date() for pair in zip(written, readable, strict=True)}
+
+    days = [date(1999, 1, 1) + timedelta(number) for number in range(731)]
+    rows = rewrite(frame, [" or ".join(map(day.strftime, notations)) for day in days])
+    images = [image for (image,) in map(days_in, rows)]
+    assert len(set(images)) == len(days) and all(image != day for image, day in zip(images, days))
+    restored = rewrite(frame, [row.text for row in rows], restore=True)
+    assert list(map(days_in, restored)) == [{day} for day in days]
+
+
+@pytest.mark.parametrize("day_first", [False, True])
+def test_a_date_with_one_possible_reading_is_read_that_way(frame, day_first):
+    texts = ["25/12/2020", "12/25/2020", "12-25-2020", "25th of December, 2020"]
+    images = [row.text for row in rewrite(frame, texts, day_first=day_first)]
+    day = datetime.strptime(images[0], "%d/%m/%Y")
+    assert day != datetime(2020, 12, 25) and images[1:3] == [f"{day:%m/%d/%Y}", f"{day:%m-%d-%Y}"]
+    assert re.fullmatch(rf"{day.day}(st|nd|rd|th) of {day:%B, %Y}", images[3])
+    assert [row.text for row in rewrite(frame, images, day_first=day_first, restore=True)] == texts
+
+
+def test_spellings_of_one_address_or_number_stay_linked(frame):
+    addresses = ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334"]
+    texts = [*addresses, "+44 (0)20 7946 0958", "+44 20 7946 0958"]
+    short, full, with_trunk, without = images = [row.text for row in rewrite(frame, texts)]
+    assert ip_address(short) == ip_address(full) != ip_address(addresses[0])
+    assert with_trunk.replace("(0)", "") == without != texts[3] and list(map(len, images)) == list(map(len, texts))
+    assert [row.text for row in rewrite(frame, images, restore=True)] == texts
+
+
+def test_code_clock_times_and_impossible_days_stay(frame):
+    text = "a[2000::2] std::vector 2020:12:30 12:30:45 20:1a:2b:3c:4d:5e 31 April 2020 13/13/2020 May 2020 1.2.1800"
+    assert rewrite(frame, [text]) == [(0, text, [])]
+
+
 def test_look_alikes_stay(frame):
     assert rewrite(frame, [INVALID, "1" * 50_000 + "@" * 50_000 + "a." * 50_000])[0] == (0, INVALID, [])
 
