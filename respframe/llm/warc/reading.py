@@ -51,7 +51,7 @@ class _Range:
     """A byte range of an open file, held in memory together with enough of what follows for one header."""
 
     def __init__(self, file: pa.NativeFile, path: str, start: int, stop: int):
-        self._file, self._start, self._stop = file, start, stop
+        self._file, self._size, self._start, self._stop = file, file.size(), start, stop
         self._is_compressed = path.endswith(".gz")
         self._data = file.read_at(stop - start + records.MAX_HEADER_BYTES, start)
 
@@ -59,31 +59,44 @@ class _Range:
         held = self._data[offset - self._start : offset - self._start + size]
         return held if len(held) == size else self._file.read_at(size, offset)
 
-    def _member_end(self, offset: int) -> int | None:
-        inflater = zlib.decompressobj(wbits=31)
-        try:
-            while not inflater.eof and (piece := self._read(offset, _INFLATED_AT_ONCE)):
-                inflater.decompress(piece)
-                offset += len(piece)
-        except zlib.error:
+    def _inflate(self, offset: int) -> Iterator[tuple[list[bytes], int]]:
+        """Go through the gzip member at `offset` in small steps, each giving the records it completes and its end."""
+        inflater, pending = zlib.decompressobj(wbits=31), bytearray()
+        while not inflater.eof and (piece := self._read(offset, _INFLATED_AT_ONCE)):
+            pending += inflater.decompress(piece)
+            offset += len(piece) - len(inflater.unused_data)
+            yield records.take_whole(pending), offset
+        if pending or not inflater.eof:
+            raise ValueError("a gzip member ends inside a record")
+
+    def _successor(self, offset: int) -> int | None:
+        """Where the record or gzip member at `offset` ends, if a whole one stands there."""
+        if self._is_compressed:
+            try:
+                return max(end for _, end in self._inflate(offset))
+            except (zlib.error, ValueError):
+                return None
+        claimed = records.claimed_end(self._data, offset - self._start)
+        if claimed is None or (end := self._start + claimed) > self._size:
             return None
-        return offset - len(inflater.unused_data) if inflater.eof else None
+        return end if self._read(end - len(records.TRAILER), len(records.TRAILER)) == records.TRAILER else None
 
     def candidates(self) -> Iterator[tuple[int, int]]:
         """(offset, successor) wherever a record might begin in the range."""
         for magic in (_GZIP_MAGIC if self._is_compressed else _PLAIN_MAGIC).finditer(self._data):
             if (offset := self._start + magic.start()) >= self._stop:
                 return
-            if self._is_compressed:
-                successor = self._member_end(offset)
-            else:
-                successor = (end := records.claimed_end(self._data, magic.start())) and self._start + end
-            if successor:
+            if successor := self._successor(offset):
                 yield offset, successor
 
-    def record(self, offset: int, successor: int) -> tuple[dict[str, str], bytes]:
-        stored = self._read(offset, successor - offset)
-        return records.parse(zlib.decompress(stored, wbits=31) if self._is_compressed else stored)
+    def chain(self, offset: int, successors: dict[int, int]) -> Iterator[tuple[int, bytes]]:
+        """(offset, record) along the chain from `offset`. Records in one gzip member share its offset."""
+        while successor := successors.get(offset):
+            if self._is_compressed:
+                yield from ((offset, record) for whole, _ in self._inflate(offset) for record in whole)
+            else:
+                yield offset, self._read(offset, successor - offset)
+            offset = successor
 
 
 def _open_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, _Range]]:
@@ -114,15 +127,15 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for task, content in _open_ranges(batches):
-        successors, offset = dict(zip(task["offsets"], task["successors"])), task["entry"]
-        while offset in successors:
-            rows, n_bytes = [], 0
-            while offset in successors and n_bytes < CHUNK_BYTES:
-                fields, payload = content.record(offset, successors[offset])
-                named = {name: fields.get(field) for name, field in _TEXT_FIELDS.items()}
-                rows.append({"path": task["path"], "offset": offset, "payload": payload} | named)
-                n_bytes, offset = n_bytes + len(payload) + sum(map(len, fields.values())), successors[offset]
-            yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+        rows, n_bytes = [], 0
+        for offset, record in content.chain(task["entry"], dict(zip(task["offsets"], task["successors"]))):
+            fields, payload = records.parse(record)
+            named = {name: fields.get(field) for name, field in _TEXT_FIELDS.items()}
+            rows.append({"path": task["path"], "offset": offset, "payload": payload} | named)
+            if (n_bytes := n_bytes + len(record)) >= CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                rows, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
 def _entries(scanned: DataFrame, most_ranges: int) -> DataFrame:
@@ -160,6 +173,8 @@ def read_warc(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES,
     It reads the files in the folder's manifest or, without one, all .warc and .warc.gz files below it. Fields that a
     record lacks are null. A file whose chain of records breaks before its end raises ValueError; unless `strict`, it
     is reported instead and its records up to the break are returned. `range_bytes` has no effect on the result.
+
+    A gzip member cannot be split, so a file that was compressed as a whole is streamed by one task.
     """
     n_ranges = F.ceil(F.col("size") / range_bytes)
     archives = _archive_files(spark, folder).where("size > 0")

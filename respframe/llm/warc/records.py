@@ -12,6 +12,9 @@ MAX_HEADER_BYTES = 1 << 20
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:(?:[\w-]+:|[ \t])[^\r\n]*+\r\n)++)\r\n")
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,18})[ \t]*\r$")
 _FOLD = re.compile(r"\r\n[ \t]+")
+_HTTP_HEADER_END = re.compile(rb"\r?\n\r?\n|\Z")
+_CHUNKED = re.compile(rb"(?im)^transfer-encoding:[ \t]*chunked\b")
+_CHUNK_SIZE = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]{1,15}) *(?:;[^\r\n]*)?\r\n")
 
 
 def locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -37,13 +40,41 @@ def claimed_end(data: bytes, start: int) -> int | None:
     return header.end() + int(length[1]) + len(TRAILER) if length else None
 
 
+def take_whole(pending: bytearray) -> list[bytes]:
+    """Remove and return the whole records at the start of `pending`. Bytes that cannot be one raise ValueError."""
+    whole = []
+    while (end := claimed_end(pending, 0)) and end <= len(pending):
+        if not pending.endswith(TRAILER, 0, end):
+            raise ValueError("a record does not end where its header says")
+        whole.append(bytes(pending[:end]))
+        del pending[:end]
+    if end is None and len(pending) > MAX_HEADER_BYTES:
+        raise ValueError("a record header is missing")
+    return whole
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """A body without its chunk framing. One that has none, because the crawler already removed it, stays as it is."""
+    chunks, at = [], 0
+    while line := _CHUNK_SIZE.match(body, at):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
+        at = line.end() + size
+        chunks.append(body[line.end() : at])
+    return body
+
+
+def _http_body(block: bytes) -> bytes:
+    gap = _HTTP_HEADER_END.search(block)
+    body = block[gap.end() :]
+    return _joined_chunks(body) if _CHUNKED.search(block, 0, gap.start()) else body
+
+
 def parse(record: bytes) -> tuple[dict[str, str], bytes]:
-    """The fields of a whole record by lower-case name, and its payload: the block without any HTTP header."""
-    if claimed_end(record, 0) != len(record) or not record.endswith(TRAILER):
-        raise ValueError("a record does not end where its header says")
+    """The fields of a whole record by lower-case name, and its payload: the block without any HTTP framing."""
     header = _HEADER.match(record)
     lines = _FOLD.sub(" ", header[1].decode(errors="replace")).split("\r\n")[:-1]
     fields = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
     block = record[header.end() : -len(TRAILER)]
     is_http = fields.get("content-type", "").startswith("application/http")
-    return fields, block.partition(b"\r\n\r\n")[2] if is_http else block
+    return fields, _http_body(block) if is_http else block

@@ -67,6 +67,37 @@ def test_a_cut_archive_fails_or_is_reported(spark, tmp_path, reports):
     assert reports("damaged archives")[0]["files"] == 1
 
 
+@pytest.mark.parametrize("name, store", [("wrong.warc", bytes), ("wrong.warc.gz", gzip.compress)])
+def test_records_before_a_wrong_length_can_be_salvaged(spark, tmp_path, name, store):
+    good = records.build({"WARC-Type": "resource"}, b"intact")
+    # Corrupted for the test: the header understates the payload.
+    parts = [good, good, good.replace(b"Length: 6", b"Length: 2"), good]
+    (tmp_path / name).write_bytes(b"".join(map(store, parts)))
+    with pytest.raises(ValueError, match="damaged"):
+        read_warc(spark, str(tmp_path))
+    assert tuples(read_warc(spark, str(tmp_path), strict=False), "payload") == [(b"intact",)] * 2
+
+
+def test_an_archive_compressed_as_a_whole(spark, tmp_path):
+    payloads = [hashlib.shake_128(bytes([number])).digest(number * 200) for number in range(100)]
+    plain = b"".join(records.build({"X-Page-ID": number}, payload) for number, payload in enumerate(payloads))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(plain) + gzip.compress(b""))
+    found = read_warc(spark, str(tmp_path), range_bytes=600_000)
+    assert tuples(found, "page_id", "payload") == list(enumerate(payloads))
+
+
+@pytest.mark.parametrize(
+    "response",
+    [
+        b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3;x=y\r\na\r\n\r\n6\r\n\r\npage\r\n0\r\n\r\n",
+        b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\na\r\n\r\npage",
+        b"HTTP/1.0 200 OK\nServer: old\n\na\r\n\r\npage",
+    ],
+)
+def test_http_framing_is_no_part_of_the_payload(response):
+    assert records.parse(records.build({"Content-Type": "application/http"}, response))[1] == b"a\r\n\r\npage"
+
+
 def test_odd_ids_small_payloads_and_leftover_files(spark, frame, tmp_path):
     rows = [(1, "x", "long enough"), (1, "x", "long enough"), (None, "x", "long enough"), (2, "x", "a"), (3, "x", "a")]
     write_warc(frame(f"{SCHEMA}, payload int, content int", [(*row, 0, 0) for row in rows]), str(tmp_path), 5)
