@@ -6,6 +6,7 @@ of changes is summed and added to the last totals, so its cost depends on the ba
 
 import hashlib
 import uuid
+from typing import NamedTuple
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from respframe.functions import ColumnLike
 from respframe.llm.texts import map_texts, utf8
 from respframe.llm.tokenizing import ENCODED_BYTES, TokenizerFile
 from respframe.operators.joins import stack
-from respframe.session import hadoop_path, small_frame
+from respframe.session import hadoop_path, materialize, small_frame, temporary_folder
 
 KEYS = ("source", "lang", "tokenizer_version")
 MEASURES = ("n_docs", "n_tokens", "n_bytes")
@@ -57,32 +58,33 @@ def signed_counts(
     )
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    sums = counts.groupBy(*KEYS).agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in MEASURES])
+    return sums.where((F.least(*MEASURES) != 0) | (F.greatest(*MEASURES) != 0))
+
+
+class _Version(NamedTuple):
+    """The state after `serial` commits: the last batch, and the table of totals below the rollup's folder."""
+
+    serial: int = 0
+    batch_id: str | None = None
+    table: str | None = None
+
+
 class TokenRollup:
-    """Totals in a folder on shared storage, for one writer at a time and any number of readers.
+    """Totals in a folder on shared storage, for any number of readers and writers.
 
-    Each commit writes new totals beside the old ones and then publishes them by renaming one small marker, whose name
-    holds its serial number and its batch. A commit that dies before that has changed nothing.
+    Each commit writes new totals beside the old ones and then publishes them by renaming a small marker folder to the
+    next serial number. A commit that dies before that has changed nothing, and one that finds the number taken starts
+    again from the winner's totals. On object stores, whose renames are not atomic, use one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder.rstrip("/")
 
-    def _markers(self, batch: str = "*") -> tuple[int, str | None]:
-        """How many commits there are, in all or of one batch, and the path of the last."""
-        pattern = f"{files.literal_path(self._folder)}/commits/*-{batch}.json"
-        file_system, location = hadoop_path(self._spark, pattern)
-        found = file_system.globStatus(location) or ()
-        return len(found), found[len(found) - 1].getPath().toString() if len(found) else None
-
-    def _totals_of(self, marker: str | None) -> DataFrame:
-        if marker is None:
-            return small_frame(self._spark, [], _SCHEMA)
-        table = f"{self._folder}/{files.read_json(self._spark, marker)['totals']}"
-        return self._spark.read.schema(_SCHEMA).parquet(files.literal_path(table))
-
     def totals(self) -> DataFrame:
         """`KEYS` and `MEASURES` as of the last commit. Keys whose documents have all been deleted are absent."""
-        return self._totals_of(self._markers()[1])
+        return self._totals_of(self._latest())
 
     def commit(self, changes: DataFrame, batch_id: str | int) -> bool:
         """Add rows like those of `signed_counts` to the totals, unless this batch was committed before.
@@ -90,21 +92,56 @@ class TokenRollup:
         Returns whether it did. The arguments are those of `foreachBatch`, so a restarted stream counts nothing twice.
         A batch that takes away more than was ever added raises ValueError and is not committed.
         """
-        batch = hashlib.sha256(str(batch_id).encode()).hexdigest()
-        if self._markers(batch)[0]:
-            return False
-        serial, last = self._markers()
-        sums = stack([self._totals_of(last), changes.select(*KEYS, *MEASURES)]).groupBy(*KEYS)
-        updated = sums.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in MEASURES])
-        table = f"totals/{serial:012}-{uuid.uuid4().hex}"
-        updated.where((F.least(*MEASURES) != 0) | (F.greatest(*MEASURES) != 0)).write.parquet(f"{self._folder}/{table}")
-
-        draft = f"{self._folder}/{table}/_marker"
-        files.write_json(self._spark, draft, {"batch_id": batch_id, "totals": table})
-        if short := self._totals_of(draft).where(F.least(*MEASURES) < 0).first():
+        delta = None
+        with temporary_folder(self._spark, "token-delta") as scratch:
+            while base := self._base_for(str(batch_id)):
+                if delta is None:
+                    delta = materialize(_summed(changes), scratch)
+                if self._publish(self._write_next(base, delta, str(batch_id))):
+                    return True
+        return False
+
+    def _marker(self, serial: int) -> str:
+        return f"{self._folder}/commits/{serial:012}"
+
+    def _receipt(self, batch_id: str) -> str:
+        return f"{self._folder}/batches/{hashlib.sha256(batch_id.encode()).hexdigest()}"
+
+    def _version(self, serial: int) -> _Version:
+        return _Version(**files.read_json(self._spark, f"{self._marker(serial)}/version.json"))
+
+    def _latest(self) -> _Version:
+        file_system, commits = hadoop_path(self._spark, f"{self._folder}/commits")
+        serial = len(file_system.listStatus(commits)) if file_system.exists(commits) else 0
+        return self._version(serial) if serial else _Version()
+
+    def _totals_of(self, version: _Version) -> DataFrame:
+        if version.table is None:
+            return small_frame(self._spark, [], _SCHEMA)
+        return self._spark.read.schema(_SCHEMA).parquet(files.literal_path(f"{self._folder}/{version.table}"))
+
+    def _base_for(self, batch_id: str) -> _Version | None:
+        """The latest version, or None if it already includes the batch.
+
+        Whoever builds on a version first leaves a receipt for its batch, so one lookup covers the whole history.
+        """
+        latest = self._latest()
+        if latest.batch_id is not None:
+            files.make_folder(self._spark, self._receipt(latest.batch_id))
+        return None if files.exists(self._spark, self._receipt(batch_id)) else latest
+
+    def _write_next(self, base: _Version, delta: DataFrame, batch_id: str) -> _Version:
+        version = _Version(base.serial + 1, batch_id, f"totals/{base.serial + 1:012}-{uuid.uuid4().hex}")
+        _summed(stack([self._totals_of(base), delta])).write.parquet(f"{self._folder}/{version.table}")
+        if short := self._totals_of(version).where(F.least(*MEASURES) < 0).first():
             raise ValueError(f"batch {batch_id!r} would leave negative totals: {short}")
-        file_system, marker = hadoop_path(self._spark, f"{self._folder}/commits/{serial:012}-{batch}.json")
+        return version
+
+    def _publish(self, version: _Version) -> bool:
+        """Whether the version got its serial number. Renaming a folder never replaces one that holds a file."""
+        draft = f"{self._folder}/{version.table}/_{uuid.uuid4().hex}"
+        files.write_json(self._spark, f"{draft}/version.json", version._asdict())
+        file_system, marker = hadoop_path(self._spark, self._marker(version.serial))
         file_system.mkdirs(marker.getParent())
-        if self._markers()[0] != serial or not file_system.rename(hadoop_path(self._spark, draft)[1], marker):
-            raise RuntimeError(f"another writer got ahead of batch {batch_id!r}; commit it again")
-        return True
+        file_system.rename(hadoop_path(self._spark, draft)[1], marker)
+        return self._version(version.serial) == version

@@ -1,4 +1,5 @@
 import os
+import threading
 from collections import defaultdict
 
 import numpy as np
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 from respframe.llm import queries, tokenizing
 from respframe.llm.token_counts import TokenRollup, signed_counts
 from respframe.llm.tokenizing import Encoder, TokenizerFile
+from respframe.session import run_concurrently
 from tests.llm.helpers import AWKWARD_ROWS, DOCUMENTS, rows_of
 
 PIECES = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.,'aZé\u0301Σİ7字😀", "'s", "word", "<|endoftext|>"]
@@ -72,6 +74,41 @@ def test_a_failed_commit_changes_nothing_and_can_be_repeated(spark, frame, token
     assert rollup.commit(counts, 0) and rows_of(rollup.totals()) == recount(rows, tokenizer)
 
 
+def test_racing_writers_lose_no_batch_and_count_none_twice(spark, frame, tokenizer, tmp_path):
+    rows, batch_ids = [(1, "one document", "en", "s", 0)], ["a", "b", "b"]
+    counts, all_ready = signed_counts(tokenizer, inserted=frame(DOCUMENTS, rows)), threading.Barrier(len(batch_ids))
+
+    class RacingRollup(TokenRollup):
+        def _publish(self, version):
+            if version.serial == 1:
+                all_ready.wait(timeout=120)
+            return super()._publish(version)
+
+    def commit(batch_id):
+        return RacingRollup(spark, str(tmp_path)).commit(counts, batch_id)
+
+    assert sorted(run_concurrently(spark, commit, batch_ids, len(batch_ids))) == [False, True, True]
+    assert rows_of(TokenRollup(spark, str(tmp_path)).totals()) == recount(rows * 2, tokenizer)
+
+
+def test_a_stream_that_stops_after_a_commit_counts_nothing_twice(spark, frame, tokenizer, tmp_path):
+    rows, rollup = [(n, "some words " * n, "en", "s", 0) for n in range(2)], TokenRollup(spark, f"{tmp_path}/rollup")
+    for row in rows:
+        frame(DOCUMENTS, [row]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/arrivals")
+    arrivals = spark.readStream.schema(DOCUMENTS).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/arrivals")
+    writer = signed_counts(tokenizer, inserted=arrivals).writeStream.trigger(availableNow=True)
+    writer = writer.option("checkpointLocation", f"{tmp_path}/progress")
+
+    def commit_and_stop(changes, batch_id):
+        rollup.commit(changes, batch_id)
+        raise RuntimeError("stopped after the commit")
+
+    with pytest.raises(Exception, match="stopped after the commit"):
+        writer.foreachBatch(commit_and_stop).start().awaitTermination()
+    writer.foreachBatch(rollup.commit).start().awaitTermination()
+    assert rows_of(rollup.totals()) == recount(rows, tokenizer)
+
+
 def test_awkward_rows_and_no_rows(spark, awkward_docs, no_docs, tokenizer, tmp_path):
     rollup = TokenRollup(spark, str(tmp_path))
     assert rollup.commit(signed_counts(tokenizer, inserted=no_docs), 0) and rollup.totals().collect() == []
