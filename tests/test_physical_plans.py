@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from respframe import ShardStore
-from respframe.models.network.scoring import Scorer
+from respframe.models.network.scoring import Scorer, with_features
 from respframe.operators.labels import label_rows, pair_splits
 from respframe.operators.vocabulary import Vocabulary
 from respframe.plans import encoding, ingest, scoring, splitting
@@ -44,6 +44,16 @@ def test_the_control_is_split_over_tasks_when_the_vocabulary_is_too_large_to_bro
     assert re.search(r"skew=true\) \[\w*perturbation", final_plan(vocabulary.encode(rows)))
 
 
+def test_the_control_is_split_over_tasks_when_a_network_is_too_large_to_broadcast(spark, data_dir, settings):
+    name = F.when(F.col("id") % 3 == 0, "Control").otherwise((F.col("id") % 1000).cast("string"))
+    even = dict.fromkeys(["dataset", "context", "readout"], (F.col("id") % 997).cast("string"))
+    numbers = dict.fromkeys(["log_dose", "time_h"], F.sqrt("id"))
+    rows = spark.range(60_000).withColumns(even | numbers | {"perturbation": name})
+    network = saved_network(spark, data_dir)
+    settings(AS_IF_HUGE)
+    assert re.search(r"skew=true\) \[perturbation", final_plan(with_features(rows, network).select(F.hash("*"))))
+
+
 def test_signatures_with_equal_metadata_are_split_over_tasks(spark, settings):
     settings(AS_IF_HUGE)
     ids = spark.range(60_000).withColumn("sig_id", F.md5(F.col("id").cast("string")))
