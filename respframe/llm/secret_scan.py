@@ -24,6 +24,7 @@ _MIN_ASSIGNED = 6
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_LONG_PART = re.compile(r"[A-Za-z0-9+]{16,}={0,2}")
 _MIN_DISTINCT = 8
 
 Span = tuple[str, int, int]
@@ -37,21 +38,28 @@ def _pattern_spans(text: str, tokens: list[re.Match]) -> list[Span]:
     return spans
 
 
-def _spans(text: str, model: RandomnessModel, min_log_ratio: float) -> list[Span]:
-    tokens = list(_LONG_TOKEN.finditer(text))
-    spans = _pattern_spans(text, tokens)
-    covered = bytearray(len(text))
-    for _, start, end in spans:
-        covered[start:end] = b"\1" * (end - start)
+def _random_ones(tokens: list[re.Match], covered: bytearray, model: RandomnessModel, floor: float) -> set[re.Match]:
+    """The tokens with a log ratio of `floor` or more, unless they are wholly `covered` already."""
     # Plain numbers, rulers and padding are unlike identifiers too, but they are no secrets.
     doubtful = [
         token
         for token in tokens
         if covered.find(0, *token.span()) >= 0 and len(set(token[0])) >= _MIN_DISTINCT and token[0].lower().islower()
     ]
-    if doubtful:
-        ratios = model.log_ratio([token[0] for token in doubtful])
-        spans += [("random", *token.span()) for token, ratio in zip(doubtful, ratios) if ratio >= min_log_ratio]
+    ratios = model.log_ratio([token[0] for token in doubtful]) if doubtful else ()
+    return {token for token, ratio in zip(doubtful, ratios) if ratio >= floor}
+
+
+def _spans(text: str, model: RandomnessModel, min_log_ratio: float) -> list[Span]:
+    tokens = list(_LONG_TOKEN.finditer(text))
+    spans = _pattern_spans(text, tokens)
+    covered = bytearray(len(text))
+    for _, start, end in spans:
+        covered[start:end] = b"\1" * (end - start)
+    whole = _random_ones(tokens, covered, model, min_log_ratio)
+    # In a path or a prefixed name, the ordinary words can outweigh a key that stands between them.
+    parts = [part for token in tokens if token not in whole for part in _LONG_PART.finditer(text, *token.span())]
+    spans += [("random", *token.span()) for token in whole | _random_ones(parts, covered, model, min_log_ratio)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
@@ -64,7 +72,8 @@ def secret_spans(text: ColumnLike, model: RandomnessModel, min_log_ratio: float
 
     `assign` spans a credential name with its value of 6 or more characters, `access` a cloud access key id and `hex`
     24 or more lower-case hex digits; spans of different kinds may overlap. `random` marks any further token of 16 or
-    more characters to which `model` gives at least `min_log_ratio` nats per character. Null counts as empty.
+    more characters to which `model` gives at least `min_log_ratio` nats per character, or else any such part of it
+    between slashes, hyphens and underscores. Null counts as empty.
     """
     scan = partial(_scan, model=model, min_log_ratio=min_log_ratio)
     return map_texts(scan, text, "array<struct<kind: string, start: long, end: long>>")

@@ -58,6 +58,16 @@ def test_patterns_stay_and_the_model_adds_spans(frame, model):
         assert list(map(tuple, row.secrets)) == pattern_spans(row.text) + extra
 
 
+@pytest.mark.parametrize("separator", "/_-")
+def test_a_key_between_ordinary_words_is_found(frame, model, documents, separator):
+    words = [word for doc in documents[:20] for word in re.findall(r"\b[a-z]{3,}\b", doc["text"])][:16]
+    key = "xK9mQ2vL8pR4tZ7wB3nY6c"
+    text = separator.join([*words[:12], key, *words[12:]])
+    assert model.log_ratio([text])[0] < 1
+    (row,) = scan_secrets(frame("text string", [(text,)]), model).collect()
+    assert [(kind, text[start:end]) for kind, start, end in row.secrets] == [("random", key)]
+
+
 def test_the_job_equals_the_patterns(spark, learnable_dir, documents):
     found = {row.doc_id: row for row in queries.secret_findings(spark, learnable_dir).collect()}
     assert len(found) == len(documents) and any(row.spans for row in found.values())
