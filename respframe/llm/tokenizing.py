@@ -6,6 +6,7 @@ words that a worker has not met yet go through the tokenizer, and the ids of the
 
 import hashlib
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from pathlib import Path
 
@@ -36,27 +37,23 @@ def _cut_points(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
-class Encoder:
-    """Encodes binary texts without adding special tokens. Bytes that are not UTF-8 count as replacement characters."""
+class WordEncoder(ABC):
+    """Encodes binary texts word by word, if a probe shows that the tokenizer allows it, and else as a whole."""
 
-    def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizers.Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
         probe = pa.array([_PROBE.encode()])
-        self._by_word = self._encode_by_word(probe).equals(self._encode_each(probe))
+        self._by_word = self._encode_by_word(probe).equals(self._encode_whole(probe))
 
+    @abstractmethod
     def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
-        ids, lengths = [np.empty(0, np.uint32)], [[0]]
-        for first in range(0, len(pieces), _WORDS_PER_CALL):
-            some = [piece.decode(errors="replace") for piece in pieces.slice(first, _WORDS_PER_CALL).to_pylist()]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(lengths)).astype(np.int32), np.concatenate(ids))
+        """The ids of words, each as it would be encoded in the middle of a text."""
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        return self._encode_each(texts)
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        return _cut_points(data)
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         place = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
@@ -73,7 +70,7 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         data = b"".join(texts.to_pylist())
         text_bounds = np.r_[0, np.cumsum(pc.binary_length(texts).to_numpy())]
-        is_cut = _cut_points(np.frombuffer(data, np.uint8))
+        is_cut = self._cuts(np.frombuffer(data, np.uint8))
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
@@ -83,16 +80,44 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Chunks of about `ENCODED_BYTES` balance speed and memory."""
-        return self._encode_by_word(texts) if self._by_word else self._encode_each(texts)
+        return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+
+
+class Encoder(WordEncoder):
+    """Encodes binary texts without adding special tokens. Bytes that are not UTF-8 count as replacement characters."""
+
+    def __init__(self, definition: str, specials_as_text: bool = False):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizers.Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = specials_as_text
+        super().__init__()
+
+    def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
+        ids, lengths = [np.empty(0, np.uint32)], [[0]]
+        for first in range(0, len(pieces), _WORDS_PER_CALL):
+            some = [piece.decode(errors="replace") for piece in pieces.slice(first, _WORDS_PER_CALL).to_pylist()]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, np.uint32))
+            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(lengths)).astype(np.int32), np.concatenate(ids))
+
+
+def vocabulary_file(path: str | os.PathLike) -> Path:
+    """A file that is small enough to send to every executor. A bare name is looked for in `TOKENIZER_DIR`."""
+    file = Path(path) if os.path.dirname(path) else Path(os.environ["TOKENIZER_DIR"], path)
+    if file.stat().st_size > _MAX_FILE_BYTES:
+        raise ValueError(f"{file} is too large to send to every executor")
+    return file
 
 
 class TokenizerFile:
     """A vocabulary file, read once where the application runs. A bare name is looked for in `TOKENIZER_DIR`."""
 
     def __init__(self, path: str | os.PathLike):
-        file = Path(path) if os.path.dirname(path) else Path(os.environ["TOKENIZER_DIR"], path)
-        if file.stat().st_size > _MAX_FILE_BYTES:
-            raise ValueError(f"{file} is too large to send to every executor")
+        file = vocabulary_file(path)
         self.definition = file.read_text(encoding="utf-8")
         self.version = f"{file.stem}@{hashlib.sha256(self.definition.encode()).hexdigest()[:12]}"
 
