@@ -3,14 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from respframe.llm.alignment import LinkCounts, align_documents
 from respframe.llm.embedding_dedup import embedding_groups
 from respframe.llm.exact_dedup import exact_groups
+from respframe.llm.importance import ImportanceModel, importance_ranking
 from respframe.llm.markov import RandomnessModel
 from respframe.llm.mixing import mixing_plan, word_count
 from respframe.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from respframe.llm.pii import pseudonymise
 from respframe.llm.secret_scan import PATTERN_KINDS, labelled_tokens, scan_secrets
+from respframe.llm.sharding import assign_shards, owner, write_shards
 from respframe.llm.simhash import simhash_groups
+from respframe.llm.texts import utf8
 from respframe.llm.token_counts import TokenRollup, signed_counts
 from respframe.llm.tokenizing import TokenizerFile
 from respframe.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
@@ -22,6 +26,8 @@ from respframe.session import materialize, scratch_folder, spread
 from respframe.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+N_SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 PSEUDONYM_KEY_SETTING = "spark.respframe.pseudonym.secret"
 _TRIAL_KEY = "public key for trial runs only"
@@ -141,3 +147,31 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with its place in one of as few 2048-token sequences as the plan can find."""
     return packing_manifest(read_documents(spark, data_dir))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance weight towards the benchmark texts, and its rank if it is among the 5% drawn."""
+    docs = read_documents(spark, data_dir)
+    return importance_ranking(docs, ImportanceModel.fit(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as eight shards, and tell from the files where each lies and where a ninth would put it."""
+    assigned = assign_shards(read_table(spark, data_dir, "documents"), N_SHARDS)
+    return write_shards(assigned, scratch_folder(spark, "shards")).select(
+        "doc_id",
+        (F.length(utf8("text")).cast("long") + 1).alias("size"),
+        F.crc32(utf8("text")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        owner("doc_id", N_SHARDS + 1).alias("grown_shard"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how its byte-level and SentencePiece tokens align, and how usual its links are."""
+    aligned = align_documents(read_documents(spark, data_dir), *ALIGNED_TOKENIZERS)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = LinkCounts.of(aligned.withColumn("groups_sha256", digest).drop("groups")).documents()
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
