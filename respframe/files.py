@@ -2,9 +2,11 @@
 
 import json
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -57,17 +59,38 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """Read one small file, such as a config."""
+    """Read one small file, such as a config. One that fails its checksum raises ValueError."""
     file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        raise ValueError(f"{path} is damaged") from None
     finally:
         stream.close()
 
 
+def claim_folder(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Make `folder` appear at once with one file in it, unless it exists. Of racing callers exactly one gets True."""
+    draft_name = f"_draft-{uuid.uuid4().hex}"
+    draft = f"{folder.rpartition('/')[0]}/{draft_name}"
+    write_text(spark, f"{draft}/{name}", text)
+    file_system, location = hadoop_path(spark, draft)
+    # A rename onto an existing folder is either refused or puts the draft inside of it.
+    if file_system.rename(location, hadoop_path(spark, folder)[1]):
+        location = hadoop_path(spark, f"{folder}/{draft_name}")[1]
+        if not file_system.exists(location):
+            return True
+    file_system.delete(location, True)
+    if not exists(spark, folder):
+        raise OSError(f"cannot create {folder}")
+    return False
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_text(spark, path, json.dumps(document, indent=2) + "\n")
 

@@ -16,7 +16,7 @@ from respframe.operators.joins import lookup, stack
 from respframe.operators.ordering import sorted_position
 from respframe.reporting import report
 from respframe.schema import CONTROL, COVARIATES, STRICT_KINDS, SYMBOL_KINDS
-from respframe.session import materialize, small_frame
+from respframe.session import materialize, scratch_folder, small_frame
 
 CONTROL_CODE = 0
 CODE_COLUMNS = ("dataset_code", "context_code", "perturbation_codes", "readout_code")
@@ -201,7 +201,8 @@ class Vocabulary:
     @cached_property
     def _single_codes(self) -> dict[str, DataFrame]:
         """The small vocabularies, written apart from the perturbations so that Spark can see how small they are."""
-        small = Vocabulary(materialize(self.table.where(F.col("kind").isin(*STRICT_KINDS))))
+        path = scratch_folder(self.table.sparkSession, "codes", lasting=True)
+        small = Vocabulary(materialize(self.table.where(F.col("kind").isin(*STRICT_KINDS)), path))
         return {kind: small.of(kind).toDF(kind, f"{kind}_code") for kind in STRICT_KINDS}
 
     def _with_single_codes(self, rows: DataFrame) -> DataFrame:

@@ -1,21 +1,25 @@
 """Jobs that build, update, describe and read shard stores."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from respframe.functions.numbers import finite_abs_sum
 from respframe.operators import shards
+from respframe.operators.joins import stack
 from respframe.operators.slicing import RowIndex
 from respframe.plans.inputs import labelled_counts, labelled_pairs, labelled_rows, labelled_source_hash, responses
-from respframe.schema import FOLDER_KEYS, PAIR, RESPONSE_COLUMNS
-from respframe.session import materialize, scratch_folder
+from respframe.schema import FOLDER_KEYS, PAIR, POSITION_COLUMNS, RESPONSE_COLUMNS
+from respframe.session import materialize, run_concurrently, scratch_folder
 from respframe.sources.preparation import prepare_store
 from respframe.sources.store import ShardStore
 
 FOLDER_SPLIT = [*FOLDER_KEYS, "split"]
 REQUESTED_CONTEXTS = ("NRV", "LINE_01", "LINE_0104")
+REQUESTED_COMPOUND, REQUESTED_READOUT = "lunupotecan", "XUXEQ19"
+REDELIVERED_DATASET = "atlas_p2"
 TRAINING_BATCH_ROWS = 16_384
 
 
@@ -24,6 +28,14 @@ def checksums(stored_rows: DataFrame, keys: Sequence[str] = FOLDER_SPLIT, *more:
     return stored_rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *more, finite_abs_sum("value").alias("abs_sum"))
 
 
+def catalog_checksums(store: ShardStore) -> DataFrame:
+    """The `checksums` of each folder and split of a store, beside `catalog_rows`, the rows that its catalog lists."""
+    catalog = store.catalog()
+    listed = catalog.groupBy(FOLDER_SPLIT).agg(F.sum("n_rows").alias("catalog_rows"))
+    summary = checksums(store.read_folders(catalog)).join(listed, FOLDER_SPLIT)
+    return summary.select(*FOLDER_SPLIT, "n_rows", "catalog_rows", "abs_sum")
+
+
 def write_shard_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled responses, and summarise each folder's splits from what was written."""
     store = new_store(spark, data_dir)
@@ -66,6 +78,50 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.join(checksums(store.read_folders(catalog)), FOLDER_SPLIT).drop("n_readouts", "n_shards")
 
 
+def update_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load late rows into a store by four writers at once: a replacement that had stopped, two appends, a compaction.
+
+    Tells per folder and split what a reader saw at that stop, and what the shards and catalogs hold in the end.
+    """
+    store, source = ShardStore(spark, scratch_folder(spark, "store")), labelled_source_hash(spark, data_dir)
+    rows, pairs = responses(spark, data_dir), materialize(labelled_pairs(spark, data_dir))
+    store.write(rows.where(F.col("delivery") == 1), source, pairs)
+
+    late, is_redelivered = rows.where(F.col("delivery") != 1), F.col("dataset") == REDELIVERED_DATASET
+    store.write_shards(late.where(is_redelivered), pairs)
+    at_stop = materialize(store.read().groupBy(FOLDER_SPLIT).agg(F.count("*").alias("rows_at_stop")))
+
+    def append(parity: int, writer: ShardStore) -> None:
+        part = late.where(~is_redelivered & (F.pmod("row_id", 2) == parity))
+        writer.append(part, f"late-{parity}", source, pairs)
+
+    def redeliver(writer: ShardStore) -> None:
+        writer.write(late.where(is_redelivered), source, pairs, load_no=2)
+
+    jobs = [redeliver, partial(append, 0), partial(append, 1), ShardStore.compact]
+    run_concurrently(spark, lambda job: job(ShardStore.open(spark, store.root)), jobs, at_once=len(jobs))
+    summary = catalog_checksums(store).join(at_stop, FOLDER_SPLIT, "full").fillna(0)
+    return summary.select(*FOLDER_SPLIT, "rows_at_stop", "n_rows", "catalog_rows", "abs_sum")
+
+
+def fetch_stored_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the labelled responses, then fetch a compound, a readout and both from just the shards that list them."""
+    store = new_store(spark, data_dir)
+    requests = {
+        "perturbation": (REQUESTED_COMPOUND, None),
+        "readout": (None, REQUESTED_READOUT),
+        "both": (REQUESTED_COMPOUND, REQUESTED_READOUT),
+    }
+
+    def answer(request: str) -> DataFrame:
+        rows, n_opened = store.fetch(*requests[request])
+        columns = dict.fromkeys([*FOLDER_KEYS, *POSITION_COLUMNS, "split", *RESPONSE_COLUMNS])
+        opened = F.lit(n_opened).cast("long").alias("shards_opened")
+        return rows.select(F.lit(request).alias("request"), *columns, opened)
+
+    return stack(run_concurrently(spark, answer, requests, at_once=len(requests)))
+
+
 def load_contexts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled responses, then open some contexts by name or name fragment, with chosen columns."""
     store = new_store(spark, data_dir, ["row_id", *RESPONSE_COLUMNS])

@@ -96,3 +96,36 @@ FROM ({STORE_CONTENTS})
 JOIN (SELECT dataset, context, split, sum(n_shards)::BIGINT AS shards_before FROM appended GROUP BY ALL)
     USING (dataset, context, split)
 """
+
+LIVE_STORE = f"""
+WITH {LABELLED},
+judged AS (
+    SELECT *, delivery != 1 OR dataset != 'atlas_p2' OR bool_and(delivery = 1) OVER (PARTITION BY dataset, context)
+                  AS survives
+    FROM labelled
+)
+SELECT dataset, context, split, count(*) FILTER (delivery = 1) AS rows_at_stop, count(*) FILTER (survives) AS n_rows,
+       n_rows AS catalog_rows, coalesce(sum(abs(value)) FILTER (survives AND isfinite(value)), 0) AS abs_sum
+FROM judged GROUP BY dataset, context, split
+"""
+
+FETCHED_ROWS = f"""
+WITH {STORED_ROWS},
+requests(request, piece, wanted_readout) AS (
+    VALUES ('perturbation', 'lunupotecan', NULL), ('readout', NULL, 'XUXEQ19'), ('both', 'lunupotecan', 'XUXEQ19')
+),
+judged AS (
+    SELECT *, piece IS NULL OR list_contains(string_split(perturbation, '+'), piece) AS has_piece,
+           wanted_readout IS NULL OR readout = wanted_readout AS has_readout
+    FROM stored, requests
+),
+opened AS (
+    SELECT request, count(*) AS shards_opened
+    FROM (SELECT request FROM judged GROUP BY request, dataset, context, shard_id
+          HAVING bool_or(has_piece) AND bool_or(has_readout))
+    GROUP BY request
+)
+SELECT request, dataset, context, shard_id, shard_row, split, perturbation, readout, log_dose, time_h, value,
+       shards_opened
+FROM judged JOIN opened USING (request) WHERE has_piece AND has_readout
+"""

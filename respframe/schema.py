@@ -21,6 +21,8 @@ STRICT_KINDS = ("dataset", "context", "readout")
 COVARIATES = ("log_dose", "time_h")
 
 RESPONSE_COLUMNS = (*SYMBOL_KINDS, *COVARIATES, "value")
+# Where a row is within its folder of a store. These are not stored, but can be read like stored columns.
+POSITION_COLUMNS = ("shard_id", "shard_row")
 RESPONSE_SCHEMA = (
     "dataset string, context string, perturbation string, readout string, log_dose double, time_h double, value double"
 )

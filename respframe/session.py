@@ -20,6 +20,8 @@ R = TypeVar("R")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_METADATA_ROWS = 1_000_000
 _PROCESS_FOLDER = f"respframe-{uuid.uuid4().hex}"
+# A thread-local Spark property, which threads that submit jobs side by side inherit.
+_SCOPE = "respframe.scratch.scope"
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -29,7 +31,6 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -45,7 +46,7 @@ def task_count(spark: SparkSession) -> int:
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of `path` and the path in it, so that any storage Spark reads also works here."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -64,9 +65,10 @@ def _scratch_root(spark: SparkSession) -> str:
     return root
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path that nothing uses yet, in the cluster's shared checkpoint folder."""
-    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+def scratch_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """A path that nothing uses yet, in the cluster's shared checkpoint folder. A `lasting` one outlives any scope."""
+    scope = None if lasting else spark.sparkContext.getLocalProperty(_SCOPE)
+    return f"{scope or _scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def release_scratch(spark: SparkSession) -> None:
@@ -86,6 +88,18 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that the block makes when it ends, so that repeated work does not pile them up."""
+    with temporary_folder(spark, "scope") as folder:
+        outer = spark.sparkContext.getLocalProperty(_SCOPE)
+        spark.sparkContext.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_SCOPE, outer)
+
+
 def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `frame` once into a new table on shared storage and read it back.
 

@@ -5,8 +5,9 @@ Shard ids and row order follow from the rows alone. Tasks only share out the wor
 `shard_rows` rows, which is exactly where the shards of a run begin.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence, Set
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,17 +21,30 @@ from respframe.session import collect_metadata, materialize, materialize_measure
 _MAX_SHARDS_PER_RUN = 512
 
 
+class FolderPlan(NamedTuple):
+    keys: tuple[str, ...]
+    n_shards: int
+    n_rows: int
+
+
 @dataclass(frozen=True)
 class Placement:
-    """`rows` are partitioned for writing. `runs` has, per folder and task, the split and ids it writes."""
+    """`rows` are partitioned for writing. `runs` has, per folder and task, the split and shard numbers it writes."""
 
     rows: DataFrame
     runs: DataFrame
-    folders: list[str]
-    skipped_folders: list[str]
-    n_rows: int
+    folders: dict[str, FolderPlan]
+    shard_rows: int
     n_unlabelled: int
 
+    @property
+    def n_rows(self) -> int:
+        return sum(plan.n_rows for plan in self.folders.values())
+
+    def without(self, folders: Set[str]) -> "Placement":
+        kept = {name: plan for name, plan in self.folders.items() if name not in folders}
+        return replace(self, rows=self.rows.where(~F.col("folder").isin(sorted(folders))), folders=kept)
+
 
 def with_load_order(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows without a `source_file` count as one file, and rows without a `row_id` are ordered by their `columns`."""
@@ -42,34 +56,23 @@ def with_load_order(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows
 
 
-def place_rows(
-    rows: DataFrame, keys: Sequence[str], folder: Column, shard_rows: int, existing: DataFrame | None = None
-) -> Placement:
-    """Plan the shards of rows with `source_file`, `row_id` and `split`. Rows without a split are left out.
-
-    `existing` has, for folders that are being extended, the `next_id` to go on from and whether to `skip` the folder.
-    """
+def place_rows(rows: DataFrame, keys: Sequence[str], folder: Column, shard_rows: int) -> Placement:
+    """Plan the shards of rows with `source_file`, `row_id` and `split`. Rows without a split are left out."""
     group = [*keys, "source_file", "split"]
     cuts, n_tasks = ShardCuts(rows, shard_rows, group), task_count(rows.sparkSession)
     per_run = min(_MAX_SHARDS_PER_RUN, cuts.n_rows // (shard_rows * n_tasks) + 1)
     groups = cuts.groups().withColumn("folder", folder)
-    if existing is None:
-        groups = groups.withColumns({"next_id": F.lit(0), "skip": F.lit(False)})
-    else:
-        groups = groups.join(existing.select("folder", "next_id", "skip"), "folder", "left")
-        groups = groups.fillna({"next_id": 0, "skip": False})
 
     is_labelled = F.col("split").isNotNull()
-    n_shards = F.when(is_labelled & ~F.col("skip"), ceil_div("n_rows", shard_rows)).otherwise(0)
+    n_shards = F.when(is_labelled, ceil_div("n_rows", shard_rows)).otherwise(0)
     n_runs, so_far = ceil_div(n_shards, per_run), Window.partitionBy("folder").orderBy("source_file", "split")
     numbers = {
-        "first_id": F.col("next_id") + F.sum(n_shards).over(so_far) - n_shards,
+        "first_no": F.sum(n_shards).over(so_far) - n_shards,
         "first_run": F.sum(n_runs).over(so_far) - n_runs,
         "n_runs": n_runs,
     }
     groups, measured = materialize_measured(
         groups.withColumns(numbers),
-        n_rows=F.sum(F.when(F.col("n_runs") > 0, F.col("n_rows"))),
         n_unlabelled=F.sum(F.when(~is_labelled, F.col("n_rows"))),
         most_runs=F.max(F.col("first_run") + F.col("n_runs")),
         unknown=F.min(F.when(~F.col("split").isin(*SPLITS), F.col("split"))),
@@ -79,7 +82,8 @@ def place_rows(
         raise ValueError(f"{measured['n_homeless']} labelled rows have a null among {[*keys, 'source_file']}")
     if measured["unknown"] is not None:
         raise ValueError(f"unknown splits such as {measured['unknown']!r}; a store takes {SPLITS}")
-    touched = sorted(collect_metadata(groups.where(is_labelled).select("folder", "skip").distinct(), "folders"))
+    sizes = groups.where(is_labelled).groupBy("folder", F.array(*keys)).agg(F.sum(n_shards), F.sum("n_rows"))
+    folders = {name: FolderPlan(tuple(key), *size) for name, key, *size in sorted(collect_metadata(sizes, "folders"))}
 
     # A folder's runs go to different tasks, and folders start at different ones.
     n_tasks = max(n_tasks, measured["most_runs"] or 0)
@@ -91,26 +95,20 @@ def place_rows(
         "folder",
         F.pmod(F.col("first_task") + F.col("run"), n_tasks).alias("task"),
         "split",
-        (F.col("first_id") + F.col("run") * per_run).alias("first_id"),
+        (F.col("first_no") + F.col("run") * per_run).alias("first_no"),
         (F.col("n_rows") - F.col("run") * per_run * shard_rows).alias("rows_left"),
     )
-    return Placement(
-        rows=placed.repartitionById(n_tasks, task),
-        runs=runs,
-        folders=[name for name, skip in touched if not skip],
-        skipped_folders=[name for name, skip in touched if skip],
-        n_rows=measured["n_rows"] or 0,
-        n_unlabelled=measured["n_unlabelled"] or 0,
-    )
+    return Placement(placed.repartitionById(n_tasks, task), runs, folders, shard_rows, measured["n_unlabelled"] or 0)
 
 
-def with_shard_ids(written: DataFrame, runs: DataFrame, shard_rows: int) -> DataFrame:
-    """Add `split` and `shard_id` to the written files (folder, shard, n_rows). A file that is off the plan fails."""
+def with_shard_numbers(written: DataFrame, placement: Placement) -> DataFrame:
+    """Add `split` and `shard_no` to the written files (folder, shard, n_rows). A file that is off the plan fails."""
+    runs, shard_rows = placement.runs, placement.shard_rows
     task = F.regexp_extract("shard", r"/part-(\d+)-[^/]*$", 1).cast("long")
     is_planned = F.col("n_rows") == F.least(F.col("rows_left") - place_in_run("shard") * shard_rows, F.lit(shard_rows))
     fault = F.raise_error(F.concat("shard", F.lit(" does not hold the rows planned for it; is row_id unique?")))
-    shard_id = F.when(is_planned, F.col("first_id") + place_in_run("shard")).otherwise(fault)
-    return written.withColumn("task", task).join(runs, ["folder", "task"], "left").withColumn("shard_id", shard_id)
+    shard_no = F.when(is_planned, F.col("first_no") + place_in_run("shard")).otherwise(fault)
+    return written.withColumn("task", task).join(runs, ["folder", "task"], "left").withColumn("shard_no", shard_no)
 
 
 def run_of(shard: str) -> Column:

@@ -1,41 +1,50 @@
 """The shard store: labelled response rows as numbered Parquet shards, in one folder per dataset and context.
 
-Shards are written first, then their catalog, then the manifest, each by Spark's dynamic partition overwrite. Readers
-see only what a folder's current catalog lists, so an interrupted write, append or compaction never shows half of its
-work. `store_files` has the layout.
+Every writer puts new shards and their catalog beside the old ones and then commits a manifest per folder. Replacing,
+appending and compacting may therefore overlap or stop at any step: a read shows each folder wholly before or wholly
+after a change. `manifests` has the commit protocol and `store_files` the layout.
 """
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from respframe import files
-from respframe.functions.symbols import folder_name
+from respframe.functions.symbols import components, folder_name
 from respframe.operators.joins import lookup
 from respframe.operators.labels import Terms, label_counts, label_rows, match_names
 from respframe.operators.ordering import running_total
-from respframe.operators.shards import describe_shards
 from respframe.operators.slicing import Positions, position_range
 from respframe.reporting import report
-from respframe.schema import FOLDER_KEYS, RESPONSE_COLUMNS, SHARD_ROWS, require_columns
-from respframe.session import collect_metadata, materialize, materialize_measured, small_frame, task_count
-from respframe.sources.placement import Placement, place_rows, with_load_order, with_shard_ids
-from respframe.sources.store_files import FIRST_CATALOG, SHARD_CODEC, StoreFiles, folder_of, replacing
-
-FORMAT_VERSION = 1
-CATALOG_SCHEMA = (
-    "shard_id long, file string, split string, dataset string, context string, datasets array<string>, n_rows long, "
-    "perturbations array<string>, readouts array<string>, log_doses array<double>, times array<double>, "
-    "row_schema string, increments array<string>"
-)
-MANIFEST_SCHEMA = "format_version int, source_hash string, shard_rows long, load_no long"
+from respframe.schema import FOLDER_KEYS, POSITION_COLUMNS, RESPONSE_COLUMNS, SHARD_ROWS, require_columns
+from respframe.session import collect_metadata, materialize, materialize_measured, scratch_scope, small_frame
+from respframe.sources.manifests import FORMAT_VERSION, Change, Manifest, ManifestLog, Version
+from respframe.sources.placement import Placement, place_rows, with_load_order
+from respframe.sources.store_files import Draft, StoreFiles, folder_of
+
+# Among the sources of a read, this stands for every folder.
+ALL_FOLDERS = "*"
 # The part of a catalog that reading needs.
 SHARD_COLUMNS = ("folder", "shard", "shard_id", "split", "n_rows", "row_schema")
-# Where a row is within its folder. These are not stored, but can be read like stored columns.
-POSITION_COLUMNS = ("shard_id", "shard_row")
+_MANIFEST_SCHEMA = "folder string, version long, format_version int, source_hash string, shard_rows long, load_no long"
+
+
+class Fetched(NamedTuple):
+    rows: DataFrame
+    shards_opened: int
+
+
+class Refreshed(NamedTuple):
+    """The `states` that a refresh found, and the folders that were `fresh` or that it `rebuilt`.
+
+    A stale folder that got no rows is neither, and its old shards must not be read.
+    """
+
+    states: DataFrame
+    fresh: list[str]
+    rebuilt: list[str]
 
 
 class ShardStore:
@@ -56,15 +65,16 @@ class ShardStore:
         if shard_rows < 1:
             raise ValueError(f"a shard must hold at least one row, got {shard_rows}")
         self.spark, self.root, self.keys, self.shard_rows = spark, root.rstrip("/"), list(keys), shard_rows
-        self._folder, self._files = folder_name(*keys, label=label), StoreFiles(spark, self.root)
+        self._folder = folder_name(*keys, label=label)
+        self._files, self._log = StoreFiles(spark, self.root), ManifestLog(spark, self.root)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "ShardStore":
         """The store at `root`, with the shard size that its manifests state."""
-        sizes = [size for (size,) in cls(spark, root).manifests().select("shard_rows").distinct().take(2)]
+        sizes = {manifest.shard_rows for manifest in cls(spark, root)._log.current().values()}
         if len(sizes) > 1:
             raise ValueError(f"the folders of {root} have different shard sizes")
-        return cls(spark, root, shard_rows=sizes[0] if sizes else SHARD_ROWS)
+        return cls(spark, root, shard_rows=min(sizes, default=SHARD_ROWS))
 
     def write(
         self,
@@ -77,21 +87,25 @@ class ShardStore:
         """Replace the folders that the rows belong to and return their names. Other folders stay untouched.
 
         Rows take their split from the split table `pairs`, or else have a `split` column. Those without one are
-        dropped and reported. Manifests record `source_hash` and `load_no`.
+        dropped and reported. Manifests record `source_hash` and `load_no`. A folder remembers the increments that it
+        took before, so that replaying one cannot bring replaced rows back.
         """
-        placement = self.write_shards(rows, pairs, columns)
-        if placement.folders:
-            self._write_catalogs(placement, self._describe(placement, columns).withColumn("meta", F.lit(FIRST_CATALOG)))
-            self._write_manifests(placement.folders, source_hash, load_no)
-        return placement.folders
+        with scratch_scope(self.spark):
+            draft = self.write_shards(rows, pairs, columns)
+            draft.write_catalogs()
+
+        def replaced(latest: Version) -> Manifest:
+            increments = latest.manifest.increments if latest.manifest else {}
+            emptied = replace(self._empty(draft, latest.folder, source_hash), load_no=load_no, increments=increments)
+            return emptied.extended(draft.write_id, draft.folders[latest.folder].n_shards)
+
+        return self._commit(draft, replaced)
 
     def write_shards(
         self, rows: DataFrame, pairs: DataFrame | None = None, columns: Sequence[str] = RESPONSE_COLUMNS
-    ) -> Placement:
-        """The first step of a write. The shards stay invisible until catalogs list them."""
-        placement = self._place(rows, pairs, columns)
-        self._write_placed(placement, columns)
-        return placement
+    ) -> Draft:
+        """The first step of a write, which changes nothing that readers see."""
+        return self._draft(self._place(rows, pairs, columns), columns)
 
     def append(
         self,
@@ -100,85 +114,66 @@ class ShardStore:
         source_hash: str,
         pairs: DataFrame | None = None,
         columns: Sequence[str] = RESPONSE_COLUMNS,
-    ) -> None:
-        """Add rows to their folders, under the next shard ids. A folder takes each `increment` only once."""
-        if not re.fullmatch(r"[\w.-]+", increment, re.ASCII):
-            raise ValueError(f"an increment's name may have letters, digits and '_.-' only, got {increment!r}")
-        existing = materialize(_folder_ends(self.catalog()).withColumn("skip", F.array_contains("taken", increment)))
-        placement = self._place(rows, pairs, columns, existing)
-        if placement.folders:
-            self._write_placed(placement, columns, increment=increment)
-            added = self._describe(placement, columns, f"increment={increment}").join(existing, "folder", "left")
-            added = added.withColumns({"increment": F.lit(increment), "increments": F.lit([increment])})
-            self._write_catalogs(placement, added.fillna({"meta": FIRST_CATALOG}), "increment")
-        self._write_manifests([*placement.folders, *placement.skipped_folders], source_hash)
+        sequence: int = 0,
+    ) -> list[str]:
+        """Add rows to their folders, under the next shard ids, and return the folders that took them.
+
+        A folder takes each `increment` only once. A stream names all its increments alike and gives them a rising
+        `sequence`, of which a folder keeps just the last. Only the manifests of the rows' own folders are read.
+        """
+        with scratch_scope(self.spark):
+            placement = self._place(rows, pairs, columns)
+            existing = self._log.current(placement.folders)
+            replayed = {folder for folder, manifest in existing.items() if manifest.has_taken(increment, sequence)}
+            draft = self._draft(placement.without(replayed), columns)
+            draft.write_catalogs()
+
+        def appended(latest: Version) -> Manifest | None:
+            manifest = latest.intact() or self._empty(draft, latest.folder, source_hash)
+            if manifest.has_taken(increment, sequence):
+                return None
+            if (manifest.row_schema, manifest.shard_rows) != (draft.row_schema, self.shard_rows):
+                raise ValueError(f"{latest.folder} takes shards of {manifest.shard_rows} rows of {manifest.row_schema}")
+            marked = replace(manifest, source_hash=source_hash, increments={**manifest.increments, increment: sequence})
+            return marked.extended(draft.write_id, draft.folders[latest.folder].n_shards)
+
+        return self._commit(draft, appended)
 
     def compact(self) -> list[str]:
         """Merge short shards until each split of a folder has at most one. Returns the folders that changed.
 
-        Full shards keep their ids and files. Each changed folder switches over at once, when its new catalog appears.
-        Nothing is deleted, so running readers are safe; `unlisted` tells which files may be cleared afterwards.
+        Full shards keep their ids and files, and so do shards that are appended meanwhile. A folder that another
+        writer replaces or compacts meanwhile is looked at again. Old files stay, so running readers are safe.
         """
-        catalog = self.catalog()
-        short = catalog.where(F.col("n_rows") != self.shard_rows).select(*SHARD_COLUMNS)
-        ragged = short.groupBy("folder", "split").count().where("count > 1")
-        merging = materialize(short.join(ragged, ["folder", "split"], "semi"))
-        if merging.isEmpty():
-            return []
-        touched = catalog.join(merging, "folder", "semi")
-        ends = _folder_ends(touched).withColumn("skip", F.lit(False))
-        ends, measured = materialize_measured(ends, latest=F.max("meta"))
-        version = f"{int(measured['latest'].partition('-')[2] or 0) + 1:06}"
-
-        rows, columns = self._files.open(merging)
-        place = F.shiftleft("shard_id", 32) + F.col("shard_row")
-        rows = rows.select(F.struct(*columns).alias("row"), "split", folder_of("shard").alias("folder"), place)
-        rows = rows.toDF("row", "split", "folder", "row_id").withColumn("source_file", F.lit(""))
-        placement = place_rows(rows, ["folder"], F.col("folder"), self.shard_rows, ends)
-        self._write_placed(placement, ["row.*"], compaction=version)
-
-        merged = self._describe(placement, ["row.*"], f"compaction={version}")
-        current = touched.join(merging, "shard", "anti").select(merged.columns).union(merged).join(ends, "folder")
-        # The first merged shard remembers all increments of its folder, so that none of them is taken again.
-        increments = F.when(F.col("shard_id") == F.col("next_id"), F.col("taken"))
-        self._write_catalogs(
-            placement, current.withColumns({"meta": F.lit(f"{FIRST_CATALOG}-{version}"), "increments": increments})
-        )
-        report("Compaction", {"folders": len(placement.folders), "rewritten_rows": placement.n_rows})
-        return placement.folders
-
-    def catalog(self, skip_damaged: bool = False) -> DataFrame:
-        """One row per current shard of the whole store. `shard` is its path below 'folder='."""
-        listed = self._files.metadata(FIRST_CATALOG, "parquet", CATALOG_SCHEMA, skip_damaged)
-        return listed.withColumn("shard", F.concat_ws("/", "folder", "file"))
-
-    def catalog_of(self, sources: Terms | None = None) -> DataFrame:
-        """The catalog of some folders, or of all, with `folder_no`: their place as listed, else by dataset and context.
-
-        A source is a folder's name or its '<dataset>_<context>', or failing that a fragment of the latter.
+        compacted, pending = [], self._log.current()
+        while pending:
+            committed, overtaken = self._merge_short_shards(pending)
+            compacted, pending = compacted + committed, self._log.current(overtaken)
+        return sorted(compacted)
+
+    def catalog(self, sources: Terms | None = None) -> DataFrame:
+        """One row per current shard of some folders, or of all. Later commits do not change the result.
+
+        A source is exactly a folder's name or its '<dataset>_<context>', or else `ALL_FOLDERS`; any other raises
+        ValueError. `folder_no` is a folder's place as listed, by default by dataset and context. `shard` is a shard's
+        path below 'folder='.
         """
-        catalog = self.catalog()
-        named = catalog.groupBy("folder").agg(F.min(F.array_min("datasets")), F.min("context"))
-        folders = sorted(collect_metadata(named, "folders"), key=lambda folder: (folder[1:], folder[0]))
-        names = {folder: f"{dataset}_{context}" for folder, dataset, context in folders}
-        chosen = list(names) if sources is None else []
-        for source in [sources] if isinstance(sources, str) else sources or ():
-            found = [folder for folder, name in names.items() if source in (folder, name)]
-            if not (found := found or [folder for folder, name in names.items() if source in name]):
-                raise ValueError(f"no folder of {self.root} matches {source!r}")
-            chosen += found
-        places = [{"folder": folder, "folder_no": number} for number, folder in enumerate(dict.fromkeys(chosen))]
-        return catalog.join(small_frame(self.spark, places, "folder string, folder_no long"), "folder")
+        return self._files.catalog(self._manifests_of(_as_list(ALL_FOLDERS if sources is None else sources)))
 
     def manifests(self) -> DataFrame:
-        """One row per folder that has a readable manifest."""
-        manifests = self._files.metadata("manifest", "json", MANIFEST_SCHEMA, skip_damaged=True)
-        return manifests.where(F.col("format_version").isNotNull()).drop("meta")
+        """One row per folder that has a readable manifest, with the number of that `version`."""
+        readable = [version for version in self._log.latest() if version.manifest]
+        records = [vars(manifest) | {"folder": folder, "version": number} for folder, number, manifest in readable]
+        return small_frame(self.spark, records, _MANIFEST_SCHEMA)
 
     def unlisted(self) -> DataFrame:
-        """The `path` of every shard file that no current catalog lists: merged shards and unfinished writes."""
-        unlisted = self._present().join(self.catalog(), "shard", "anti")
-        return unlisted.select(F.concat(F.lit(f"{self.root}/folder="), "shard").alias("path"))
+        """The `path` of every shard file that no current catalog lists: merged, replaced and uncommitted ones.
+
+        They may be cleared once the writers and readers that are running now have ended.
+        """
+        present = self._files.present(version.folder for version in self._log.latest())
+        unlisted = present.join(self.catalog(), "shard", "anti")
+        return unlisted.select(F.concat(F.lit(self._files.path("")), "shard").alias("path"))
 
     def read(
         self, contexts: Terms | None = None, splits: Sequence[str] | None = None, columns: Sequence[str] | None = None
@@ -196,24 +191,43 @@ class ShardStore:
         self, catalog: DataFrame, splits: Sequence[str] | None = None, columns: Sequence[str] | None = None
     ) -> DataFrame:
         """Like `read`, for the shards in a part of the catalog."""
-        rows, stored = self._files.open(catalog, None if splits is None else F.col("split").isin(*splits))
+        rows, stored, _ = self._files.open(catalog, None if splits is None else F.col("split").isin(*splits))
         rows = rows.select(*stored, *POSITION_COLUMNS, folder_of("shard").alias("folder"), "split")
         require_columns(rows, columns or [], "the store")
         return rows.select(*(columns or stored), "split")
 
+    def fetch(
+        self, pieces: Terms | None = None, readouts: Terms | None = None, sources: Terms | None = None
+    ) -> Fetched:
+        """The rows that have one of `pieces` among their perturbation's components, and one of `readouts`.
+
+        None leaves that side open, and names match whole and exactly. Of the folders of `catalog`, only shards whose
+        entry lists such names are opened. Rows come with their `split` and the `POSITION_COLUMNS`.
+        """
+        is_listed = matches = F.lit(True)
+        if pieces is not None:
+            wanted = _texts(pieces)
+            is_listed &= F.arrays_overlap("perturbations", wanted)
+            matches &= F.arrays_overlap(components("perturbation"), wanted)
+        if readouts is not None:
+            is_listed &= F.arrays_overlap("readouts", _texts(readouts))
+            matches &= F.col("readout").isin(_as_list(readouts))
+        rows, stored, n_shards = self._files.open(self.catalog(sources), is_listed)
+        return Fetched(rows.where(matches).select(*stored, *POSITION_COLUMNS, "split"), n_shards)
+
     def slice(self, positions: Positions, sources: Terms | None = None) -> DataFrame:
-        """The rows at some positions, with their `row_index`, of the folders of `catalog_of` stacked by shard id.
+        """The rows at some positions, with their `row_index`, of the folders of `catalog` stacked by shard id.
 
         Cumulative catalog sizes tell which shards overlap the range, and only those are read.
         """
-        shards = self.catalog_of(sources).select(*SHARD_COLUMNS, "folder_no")
+        shards = self.catalog(sources).select(*SHARD_COLUMNS, "folder_no")
         blocks = [F.struct("folder_no", F.shiftright("shard_id", 16).alias("stretch"))]
         shards, measured = materialize_measured(
             running_total(shards, "first_row", ["shard_id"], blocks, weight="n_rows"), n_rows=F.sum("n_rows")
         )
         wanted, first = position_range(positions, measured["n_rows"] or 0), F.col("first_row")
         overlaps = (first < wanted.stop) & (first + F.col("n_rows") > wanted.start)
-        rows, stored = self._files.open(shards, overlaps)
+        rows, stored, _ = self._files.open(shards, overlaps)
         rows = lookup(rows, materialize(shards.where(overlaps).select("shard", "first_row")), "shard", "inner")
         index = first + F.col("shard_row")
         rows = rows.where((index >= wanted.start) & (index < wanted.stop))
@@ -221,124 +235,137 @@ class ShardStore:
 
     def states(self, wanted: DataFrame, source_hash: str) -> DataFrame:
         """For each distinct folder key in `wanted`, its `folder` and its `state`, judged by the files alone."""
-        folders = wanted.select(*self.keys).distinct().withColumn("folder", self._folder)
-        if not self._has_folders():
-            return folders.withColumn("state", F.lit("absent"))
-
-        listed = self.catalog(skip_damaged=True).select("shard", "shard_id", "meta")
-        tallies = (
-            listed.join(self._present().withColumn("is_present", F.lit(True)), "shard", "full")
-            .groupBy(folder_of("shard").alias("folder"))
-            .agg(
-                F.count("*").alias("n_known"),
-                F.count("shard_id").alias("n_listed"),
-                F.count("is_present").alias("n_present"),
-                F.bool_or(F.col("meta") != FIRST_CATALOG).alias("was_compacted"),
-            )
-        )
-        is_expected = (
-            (F.col("format_version") == FORMAT_VERSION)
-            & F.col("source_hash").eqNullSafe(source_hash)
-            & F.col("shard_rows").eqNullSafe(self.shard_rows)
-        )
-        state = (
-            F.when(F.col("format_version").isNull() & F.col("n_known").isNull(), "absent")
-            .when(F.col("format_version").isNull(), "manifest_unreadable")
-            .when(~is_expected, "manifest_differs")
-            .when(F.coalesce("n_listed", F.lit(0)) == 0, "catalog_unreadable")
-            .when(F.col("n_present") < F.col("n_known"), "shard_count_differs")
-            .when(~F.col("was_compacted") & (F.col("n_listed") < F.col("n_known")), "shard_count_differs")
-            .otherwise("fresh")
-        )
-        judged = folders.join(self.manifests(), "folder", "left").join(tallies, "folder", "left")
-        return judged.select(*self.keys, "folder", state.alias("state"))
+        return self._state_table(self._judge(wanted, source_hash))
 
-    def refresh(self, wanted: DataFrame, rows_of: Callable[[DataFrame], DataFrame], source_hash: str) -> DataFrame:
-        """Rebuild the wanted folders that aren't fresh and return the states found before.
+    def refresh(self, wanted: DataFrame, rows_of: Callable[[DataFrame], DataFrame], source_hash: str) -> Refreshed:
+        """Rebuild the wanted folders that aren't fresh.
 
         `rows_of` gives the labelled rows for a table of folder keys. It isn't called if all folders are fresh.
-        `is_current` is false for a stale folder that got no rows, whose old shards must not be read.
         """
-        is_stale = F.col("state") != "fresh"
-        states, counts = materialize_measured(
-            self.states(wanted, source_hash), fresh=F.count_if(~is_stale), stale=F.count_if(is_stale)
-        )
-        written = self.write(rows_of(states.where(is_stale).select(*self.keys)), source_hash) if counts["stale"] else []
-        report("Store folders", counts | {"rebuilt": len(written)})
-        return states.withColumn("is_current", ~is_stale | F.col("folder").isin(written))
+        judged = self._judge(wanted, source_hash)
+        fresh = [folder["folder"] for folder in judged if folder["state"] == "fresh"]
+        states, n_stale = self._state_table(judged), len(judged) - len(fresh)
+        stale = states.where(F.col("state") != "fresh").select(*self.keys)
+        rebuilt = self.write(rows_of(stale), source_hash) if n_stale else []
+        report("Store folders", {"fresh": len(fresh), "stale": n_stale, "rebuilt": rebuilt})
+        return Refreshed(states, fresh, rebuilt)
 
     def build(
         self, rows: DataFrame, source_hash: str, pairs: DataFrame | None = None, datasets_per_step: int = 4
     ) -> None:
         """Write a few datasets at a time, so that a stop loses one step only. A restart skips finished datasets."""
         labelled = rows.where(F.col("split").isNotNull()) if pairs is None else label_counts(rows, pairs)
-        unfinished = self.states(labelled, source_hash).where(F.col("state") != "fresh").select("dataset").distinct()
-        datasets = sorted(row.dataset for row in collect_metadata(unfinished, "datasets"))
+        judged = self._judge(labelled, source_hash)
+        datasets = sorted({folder["dataset"] for folder in judged if folder["state"] != "fresh"})
         for start in range(0, len(datasets), datasets_per_step):
             step = rows.where(F.col("dataset").isin(datasets[start : start + datasets_per_step]))
             self.write(step, source_hash, pairs)
 
-    def _has_folders(self) -> bool:
-        return files.has_matches(self.spark, self._files.pattern("*"))
-
-    def _present(self) -> DataFrame:
-        return self._files.present(["*"] if self._has_folders() else [])
-
-    def _place(
-        self, rows: DataFrame, pairs: DataFrame | None, columns: Sequence[str], existing: DataFrame | None = None
-    ) -> Placement:
+    def _manifests_of(self, sources: Sequence[str]) -> dict[str, Manifest]:
+        versions = [version for version in self._log.latest() if version.number]
+        versions.sort(key=lambda version: version.manifest.keys if version.manifest else ())
+        by_name = {ALL_FOLDERS: versions} | {version.folder: [version] for version in versions}
+        by_keys: dict[str, list[Version]] = {}
+        for version in versions:
+            if version.manifest:
+                by_keys.setdefault("_".join(version.manifest.keys), []).append(version)
+
+        chosen = {}
+        for source in sources:
+            if source not in by_name and len(by_keys.get(source, ())) != 1:
+                fault = "several folders are" if source in by_keys else "no folder is"
+                raise ValueError(f"{fault} named {source!r} in {self.root}")
+            chosen |= {version.folder: version.intact() for version in by_name.get(source, by_keys.get(source))}
+        return chosen
+
+    def _place(self, rows: DataFrame, pairs: DataFrame | None, columns: Sequence[str]) -> Placement:
         require_columns(rows, [*columns, "split"] if pairs is None else columns, "the rows to store")
         require_columns(rows.select(*columns), RESPONSE_COLUMNS, "a shard")
         labelled = rows if pairs is None else label_rows(rows, pairs, keep_unlabelled=True)
-        placement = place_rows(with_load_order(labelled, columns), self.keys, self._folder, self.shard_rows, existing)
+        return place_rows(with_load_order(labelled, columns), self.keys, self._folder, self.shard_rows)
+
+    def _draft(self, placement: Placement, columns: Sequence[str]) -> Draft:
         report("Shard store rows", {"stored": placement.n_rows, "dropped_without_label": placement.n_unlabelled})
-        return placement
-
-    def _write_placed(self, placement: Placement, columns: Sequence[str], **subfolder: str) -> None:
-        rows = placement.rows.withColumns({name: F.lit(value) for name, value in subfolder.items()})
-        # Sorted like this, the rows already are in an order that the writer accepts, so it keeps them as they are.
-        rows = rows.sortWithinPartitions("folder", *subfolder, "row_id").select("folder", *subfolder, *columns)
-        writer = replacing(rows, *subfolder)
-        writer.options(maxRecordsPerFile=self.shard_rows, compression=SHARD_CODEC).parquet(self.root)
-
-    def _describe(self, placement: Placement, columns: Sequence[str], subfolder: str = "") -> DataFrame:
-        """Catalog rows for the shards as they were written, from reading their key columns back."""
-        schema = placement.rows.select(*columns).schema
-        written = self._files.scan([f"{folder}/{subfolder}" for folder in placement.folders], schema)
-        shards = describe_shards(written, ["shard", "context"]).withColumn("folder", folder_of("shard"))
-        catalog = with_shard_ids(shards, placement.runs, self.shard_rows).withColumns(
-            {
-                "file": F.substr("shard", F.length("folder") + 2),
-                "dataset": F.when(F.size("datasets") == 1, F.col("datasets")[0]),
-                "row_schema": F.lit(", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)),
-                "increments": F.lit(None).cast("array<string>"),
-            }
-        )
-        return catalog.select("folder", *StructType.fromDDL(CATALOG_SCHEMA).names)
-
-    def _write_catalogs(self, placement: Placement, catalog: DataFrame, *subfolders: str) -> None:
-        # A small folder gets one catalog file, and a large one is written by several tasks.
-        n_tasks = min(task_count(self.spark), len(placement.folders) + (placement.n_rows // self.shard_rows >> 10))
-        catalog = catalog.select("folder", "meta", *subfolders, *StructType.fromDDL(CATALOG_SCHEMA).names)
-        catalog = catalog.repartition(n_tasks, "folder", F.shiftright("shard_id", 10))
-        replacing(catalog, "meta", *subfolders).option("compression", "snappy").parquet(self.root)
-
-    def _write_manifests(self, folders: Sequence[str], source_hash: str, load_no: int = 1) -> None:
-        manifest = {
-            "format_version": FORMAT_VERSION,
-            "source_hash": source_hash,
-            "shard_rows": self.shard_rows,
-            "load_no": load_no,
+        draft = Draft(self._files, placement, columns)
+        draft.write_shards()
+        return draft
+
+    def _empty(self, draft: Draft, folder: str, source_hash: str) -> Manifest:
+        keys = draft.folders[folder].keys
+        return Manifest(source_hash=source_hash, shard_rows=self.shard_rows, keys=keys, row_schema=draft.row_schema)
+
+    def _commit(self, draft: Draft, change: Change) -> list[str]:
+        committed = self._log.commit(draft.folders, change)
+        draft.discard(draft.folders.keys() - committed)
+        return committed
+
+    def _merge_short_shards(self, seen: Mapping[str, Manifest]) -> tuple[list[str], list[str]]:
+        """Compact the folders as they were `seen`. Returns those that took the result and those that had moved on."""
+        with scratch_scope(self.spark):
+            catalog = self._files.catalog(seen)
+            short = catalog.where(F.col("n_rows") != self.shard_rows).select(*SHARD_COLUMNS)
+            ragged = short.groupBy("folder", "split").count().where("count > 1")
+            merging = materialize(short.join(ragged, ["folder", "split"], "semi"))
+            n_merged = dict(collect_metadata(merging.groupBy("folder").count(), "folders"))
+            if not n_merged:
+                return [], []
+            if other := next((folder for folder in n_merged if seen[folder].shard_rows != self.shard_rows), None):
+                raise ValueError(f"{other} takes shards of {seen[other].shard_rows} rows; use ShardStore.open")
+
+            rows, columns, _ = self._files.open(merging)
+            place = F.shiftleft("shard_id", 32) + F.col("shard_row")
+            rows = rows.select(F.struct(*columns), "split", folder_of("shard"), place, F.lit(""))
+            rows = rows.toDF("row", "split", "folder", "row_id", "source_file")
+            placement = place_rows(rows, ["folder"], F.col("folder"), self.shard_rows)
+            draft = Draft(self._files, placement, ["row.*"])
+            draft.write_shards()
+            draft.write_catalogs(catalog.join(merging, "folder", "semi").join(merging, "shard", "anti"))
+
+        def compacted(latest: Version) -> Manifest | None:
+            folder, n_made = latest.folder, draft.folders[latest.folder].n_shards
+            return latest.intact().compacted(seen[folder], draft.write_id, n_merged[folder], n_made)
+
+        committed = self._commit(draft, compacted)
+        report("Compaction", {"folders": len(committed), "rewritten_rows": placement.n_rows})
+        return committed, sorted(n_merged.keys() - committed)
+
+    def _judge(self, wanted: DataFrame, source_hash: str) -> list[dict[str, str]]:
+        named = wanted.select(*self.keys).distinct().withColumn("folder", self._folder)
+        folders = {folder.folder: folder.asDict() for folder in collect_metadata(named, "folders")}
+        versions, expected = self._log.latest(sorted(folders)), (FORMAT_VERSION, source_hash, self.shard_rows)
+        matching = {
+            folder: manifest
+            for folder, _, manifest in versions
+            if manifest and (manifest.format_version, manifest.source_hash, manifest.shard_rows) == expected
         }
-        records = [manifest | {"folder": folder, "meta": "manifest"} for folder in folders]
-        manifests = small_frame(self.spark, records, f"folder string, meta string, {MANIFEST_SCHEMA}")
-        replacing(manifests, "meta").json(self.root)
-
-
-def _folder_ends(catalog: DataFrame) -> DataFrame:
-    """Per folder: its current catalog `meta`, the `next_id` for a new shard and the increments it has `taken`."""
-    return catalog.groupBy("folder").agg(
-        F.max("meta").alias("meta"),
-        (F.max("shard_id") + 1).alias("next_id"),
-        F.array_distinct(F.flatten(F.collect_set("increments"))).alias("taken"),
-    )
+        tallies = self._tally(matching) if matching else {}
+
+        def state(folder: str, number: int, manifest: Manifest | None) -> str:
+            if manifest is None:
+                return "manifest_unreadable" if number else "absent"
+            if folder not in matching:
+                return "manifest_differs"
+            n_listed, n_present = tallies.get(folder, (0, 0))
+            if n_listed != manifest.n_shards:
+                return "catalog_unreadable"
+            return "fresh" if n_present == n_listed else "shard_count_differs"
+
+        return [folders[version.folder] | {"state": state(*version)} for version in versions]
+
+    def _tally(self, manifests: Mapping[str, Manifest]) -> dict[str, tuple[int, int]]:
+        """Per folder, how many catalog entries can be read and how many of their files are there."""
+        present = self._files.present(manifests).withColumn("is_present", F.lit(True))
+        listed = self._files.catalog(manifests, skip_damaged=True).join(present, "shard", "left")
+        tallies = collect_metadata(listed.groupBy("folder").agg(F.count("*"), F.count("is_present")), "folders")
+        return {folder: (n_listed, n_present) for folder, n_listed, n_present in tallies}
+
+    def _state_table(self, judged: list[dict[str, str]]) -> DataFrame:
+        return small_frame(self.spark, judged, ", ".join(f"{name} string" for name in (*self.keys, "folder", "state")))
+
+
+def _as_list(terms: Terms) -> list[str]:
+    return [terms] if isinstance(terms, str) else list(terms)
+
+
+def _texts(terms: Terms) -> Column:
+    return F.lit(_as_list(terms)).cast("array<string>")

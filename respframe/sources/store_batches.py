@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from respframe.operators import batches
 from respframe.operators.labels import Terms
 from respframe.operators.ordering import id_position
-from respframe.schema import DEFAULT_SEED, RESPONSE_COLUMNS
+from respframe.schema import DEFAULT_SEED, POSITION_COLUMNS, RESPONSE_COLUMNS
 from respframe.session import materialize
-from respframe.sources.store import POSITION_COLUMNS, SHARD_COLUMNS, ShardStore
+from respframe.sources.store import SHARD_COLUMNS, ShardStore
 
 _SHARD = ["folder", "shard_id"]
 
@@ -33,7 +33,7 @@ def store_batches(
     `shuffle`, shards and rows keep their stored order. The result is the same on any cluster.
     """
     buffer = batches.Buffer(batch_size, buffer_rows, seed if shuffle else None)
-    catalog = materialize(store.catalog_of(sources).select(*SHARD_COLUMNS, "folder_no"))
+    catalog = materialize(store.catalog(sources).select(*SHARD_COLUMNS, "folder_no"))
     rows = store.read_folders(catalog, ["train"], ["folder", *POSITION_COLUMNS, *RESPONSE_COLUMNS]).drop("split")
     shards = catalog.where(F.col("split") == "train").select(*_SHARD, "folder_no", "n_rows")
     if shuffle:

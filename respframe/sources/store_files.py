@@ -1,27 +1,46 @@
-"""The files of a shard store: finding its catalogs, and opening exactly the shards that they list.
+"""The files of a shard store. None is changed once it is written.
 
-    root/folder=<name>/part-*.zstd.parquet              shards: one split each, at most `shard_rows` rows
-    root/folder=<name>/meta=catalog/                    one row per shard: id, path, size, split and symbols
-    root/folder=<name>/meta=manifest/                   format version, source hash and shard size
-    root/folder=<name>/increment=<id>/                  appended shards, listed in <current catalog>/increment=<id>/
-    root/folder=<name>/compaction=<n>/                  merged shards; meta=catalog-<n>/ supersedes earlier catalogs
+    root/folder=<name>/shards=<write>/part-*.parquet     one split each, at most `shard_rows` rows
+    root/folder=<name>/catalog=<write>/part-*.parquet    one row per shard: number, path, size, split and symbols
+    root/folder=<name>/versions/<n>/manifest.json        format version, source hash, shard size and catalog parts
+
+Readers go from manifests to catalogs to shards by name. They list no folder of shards, so files that were merged away,
+replaced or never committed cost them nothing.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from respframe import files
+from respframe.operators.joins import stack
+from respframe.operators.shards import describe_shards
 from respframe.schema import RESPONSE_SCHEMA
-from respframe.session import collect_metadata, small_frame
-from respframe.sources.placement import place_in_run, run_of
+from respframe.session import collect_metadata, hadoop_path, small_frame, task_count
+from respframe.sources.manifests import Manifest
+from respframe.sources.placement import Placement, place_in_run, run_of, with_shard_numbers
+
+# `shard_no` counts within a write, because ids are only given out by its commit. An entry that a compaction carries
+# over into its own catalog part has its `kept_id` instead.
+ENTRY_SCHEMA = (
+    "shard_no long, kept_id long, file string, split string, dataset string, context string, datasets array<string>, "
+    "n_rows long, perturbations array<string>, readouts array<string>, log_doses array<double>, times array<double>"
+)
+_PART_SCHEMA = "part string, folder string, folder_no long, first_id long, row_schema string"
+
+
+class OpenShards(NamedTuple):
+    """The rows of `n_shards` shards: their `stored` columns, `shard`, `shard_id`, `shard_row` and `split`."""
 
-FIRST_CATALOG = "catalog"
-# Only shards use this codec, so their names tell them from catalog files while a folder is listed.
-SHARD_CODEC = "zstd"
-_SHARD_NAMES = f"*.{SHARD_CODEC}.parquet"
+    rows: DataFrame
+    stored: list[str]
+    n_shards: int
 
 
 class StoreFiles:
@@ -30,77 +49,137 @@ class StoreFiles:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
-    def pattern(self, below_folder: str) -> str:
-        return f"{files.literal_path(self.root)}/folder={below_folder}"
+    def path(self, below_folder: str) -> str:
+        return f"{self.root}/folder={below_folder}"
 
-    def present(self, folders: Sequence[str]) -> DataFrame:
+    def present(self, folders: Iterable[str]) -> DataFrame:
         """The `shard` of every shard file in these existing folders, listed or not."""
-        listed = files.list_files(self.spark, [self.pattern(folder) for folder in folders], _SHARD_NAMES)
-        return listed.select(_below_folder("path").alias("shard"))
-
-    def metadata(self, name: str, file_format: str, schema: str, skip_damaged: bool) -> DataFrame:
-        """The latest version of each folder's table `name`, with its `folder` and the version's name, `meta`."""
-        versions = sorted(files.matches(self.spark, self.pattern(f"*/meta={name}*")))
-        latest = list({path.rpartition("/")[0]: path for path in versions}.values())
-        if not latest:
-            return small_frame(self.spark, [], f"folder string, meta string, {schema}")
-        reader = self.spark.read.format(file_format).schema(schema)
-        table = reader.options(recursiveFileLookup=True, ignoreCorruptFiles=skip_damaged).load(latest)
-        parts = F.split(_below_folder("_metadata.file_path"), "/(meta=)?")
-        return table.select(parts[0].alias("folder"), parts[1].alias("meta"), "*")
+        found = files.list_files(self.spark, [files.literal_path(self.path(name)) for name in folders], "*.parquet")
+        return found.select(_below_folder("path").alias("shard")).where(F.col("shard").contains("/shards="))
+
+    def catalog(self, manifests: Mapping[str, Manifest], skip_damaged: bool = False) -> DataFrame:
+        """One row per shard that these manifests include. `folder_no` is its folder's place among them."""
+        parts = [
+            {"part": f"{folder}/catalog={part.write_id}", "first_id": part.first_id}
+            | {"folder": folder, "folder_no": folder_no, "row_schema": manifest.row_schema}
+            for folder_no, (folder, manifest) in enumerate(manifests.items())
+            for part in manifest.catalog
+        ]
+        names = [part["part"] for part in parts]
+        if skip_damaged:
+            names = [name for name in names if files.exists(self.spark, self.path(name))]
+        entries = self._load(names, ENTRY_SCHEMA, ignoreCorruptFiles=skip_damaged)
+        if not skip_damaged and entries.count() != sum(manifest.n_shards for manifest in manifests.values()):
+            raise FileNotFoundError(f"a catalog of {self.root} is incomplete; refresh the store")
+        entries = entries.withColumn("part", F.substring_index(_below_folder("_metadata.file_path"), "/", 2))
+        located = {
+            "shard_id": F.coalesce("kept_id", F.col("first_id") + F.col("shard_no")),
+            "shard": F.concat_ws("/", "folder", "file"),
+        }
+        catalog = entries.join(small_frame(self.spark, parts, _PART_SCHEMA), "part").withColumns(located)
+        return catalog.drop("part", "first_id", "shard_no", "kept_id")
 
     def scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows of all shard files at or below `paths`, with their `shard` and `shard_row`."""
-        reader = self.spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter=_SHARD_NAMES)
-        rows = reader.format("parquet").load([self.pattern(path) for path in paths])
+        """The rows of some shard files or folders of them, with their `shard` and `shard_row`."""
         shard = _below_folder("_metadata.file_path").alias("shard")
-        return rows.select("*", shard, F.col("_metadata.row_index").alias("shard_row"))
+        return self._load(paths, schema).select("*", shard, F.col("_metadata.row_index").alias("shard_row"))
 
-    def open(self, catalog: DataFrame, only: Column | None = None) -> tuple[DataFrame, list[str]]:
-        """The rows of the shards in a part of the catalog, or `only` of some, and the names of the stored columns.
+    def open(self, catalog: DataFrame, only: Column | None = None) -> OpenShards:
+        """The shards in a part of the catalog, or `only` some of them. A missing one raises FileNotFoundError.
 
-        Rows also have their `shard`, `shard_id`, `shard_row` and the catalog's `split`. No other file is opened and no
-        row is shuffled. A listed shard that is missing raises FileNotFoundError.
+        Each split gets a scan of its own, so a later filter on `split` drops whole scans from the plan. No row is
+        shuffled. The driver holds the names of the files, as it does for any scan, and one row per run of them.
         """
-        folders = collect_metadata(catalog.select("folder", "row_schema").distinct(), "folders")
-        schemas = {folder.row_schema for folder in folders} or {RESPONSE_SCHEMA}
+        chosen = F.col("shard") if only is None else F.when(only, F.col("shard"))
+        first_id = (F.col("shard_id") - place_in_run("shard")).alias("first_id")
+        by_run = catalog.groupBy("row_schema", "split", run_of("shard").alias("run"), first_id)
+        endings = F.sort_array(F.collect_list(F.substring_index(chosen, ".", -3))).alias("endings")
+        runs = sorted(collect_metadata(by_run.agg(endings), "runs of shards"))
+        schemas = {run.row_schema for run in runs} or {RESPONSE_SCHEMA}
         if len(schemas) > 1:
             raise ValueError(f"folders with different schemas cannot be stacked: {sorted(schemas)}")
-        schema, names = StructType.fromDDL(schemas.pop()), sorted(folder.folder for folder in folders)
-
-        units = self._units(catalog if only is None else catalog.where(only), names)
-        listed = [unit for unit in units if unit["split"] is not None]
-        is_single = F.col("shard").isin([unit["unit"] for unit in listed if not unit["is_run"]])
-        rows = self.scan(names, schema).withColumn("unit", F.when(is_single, F.col("shard")).otherwise(run_of("shard")))
-        if len(listed) < len(units):
-            rows = rows.where(F.col("unit").isin([unit["unit"] for unit in listed]))
-        # `collect_metadata` has bounded the number of units.
-        labels = F.broadcast(small_frame(self.spark, listed, "unit string, split string, first_id long"))
-        return rows.join(labels, "unit").withColumn("shard_id", F.col("first_id") + place_in_run("shard")), schema.names
-
-    def _units(self, catalog: DataFrame, folders: Sequence[str]) -> list[dict]:
-        """Match the catalog with the files. A run that it treats alike is one unit; any other shard is its own."""
-        label = F.struct("split", (F.col("shard_id") - place_in_run("shard")).alias("first_id")).alias("label")
-        present = self.present(folders).withColumn("is_present", F.lit(True))
-        shards, run = catalog.select("shard", label).join(present, "shard", "full"), Window.partitionBy(run_of("shard"))
-        is_run = (F.min(F.struct("label")).over(run) == F.max(F.struct("label")).over(run)).alias("is_run")
-        unit = F.when(F.col("is_run"), run_of("shard")).otherwise(F.col("shard")).alias("unit")
-        missing = F.min(F.when(F.col("is_present").isNull(), F.col("shard"))).alias("missing")
-        grouped = shards.select("*", is_run).groupBy(unit, "is_run", "label.split", "label.first_id")
-        units = [unit.asDict() for unit in collect_metadata(grouped.agg(missing), "runs of shards")]
-        if lost := next((unit["missing"] for unit in units if unit["missing"]), None):
-            raise FileNotFoundError(f"the listed shard {lost} is missing from {self.root}; refresh the store")
-        return units
-
-
-def replacing(table: DataFrame, *subfolders: str) -> DataFrameWriter:
-    """A writer that replaces only the folders, or their `subfolders`, that `table` has rows for."""
-    return table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("folder", *subfolders)
+
+        schema, paths, first_ids = StructType.fromDDL(schemas.pop()), defaultdict(list, train=[]), {}
+        for run in runs:
+            if run.endings:
+                paths[run.split] += [run.run + ending for ending in run.endings]
+                first_ids[run.run] = {"run": run.run, "first_id": run.first_id}
+        rows = stack(self.scan(shards, schema).withColumn("split", F.lit(split)) for split, shards in paths.items())
+        # `collect_metadata` has bounded the number of runs.
+        numbering = F.broadcast(small_frame(self.spark, list(first_ids.values()), "run string, first_id long"))
+        rows = rows.withColumn("run", run_of("shard")).join(numbering, "run", "left")
+        rows = rows.withColumn("shard_id", F.col("first_id") + place_in_run("shard")).drop("run", "first_id")
+        return OpenShards(rows, schema.names, sum(map(len, paths.values())))
+
+    def _load(self, paths: Sequence[str], schema: StructType | str, **options: bool) -> DataFrame:
+        # A recursive lookup keeps Spark from taking the folder names for columns.
+        reader = self.spark.read.schema(schema).options(recursiveFileLookup=True, **options)
+        try:
+            return reader.format("parquet").load([files.literal_path(self.path(path)) for path in paths])
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            lost = error.getMessageParameters()["path"]
+            raise FileNotFoundError(f"{lost} is listed but missing; refresh the store") from None
+
+
+class Draft:
+    """The shards and catalog parts of one write. No reader sees them until a manifest names its `write_id`."""
+
+    def __init__(self, store_files: StoreFiles, placement: Placement, columns: Sequence[str]):
+        self.write_id, self.folders = uuid.uuid4().hex[:16], placement.folders
+        self._files, self._placement, self._columns = store_files, placement, columns
+        self._schema = placement.rows.select(*columns).schema
+        self.row_schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in self._schema)
+
+    def write_shards(self) -> None:
+        if self.folders:
+            # Sorted like this, the rows already are in an order that the writer accepts, so it keeps them as they are.
+            rows = self._placement.rows.withColumn("shards", F.lit(self.write_id))
+            rows = rows.sortWithinPartitions("folder", "shards", "row_id").select("folder", "shards", *self._columns)
+            writer = _beside_others(rows, "shards").option("maxRecordsPerFile", self._placement.shard_rows)
+            writer.parquet(self._files.root)
+
+    def write_catalogs(self, carried_over: DataFrame | None = None) -> None:
+        """Describe the shards as they were written. A compaction also relists the entries `carried_over`."""
+        if not self.folders:
+            return
+        placement = self._placement
+        written = self._files.scan([f"{folder}/shards={self.write_id}" for folder in self.folders], self._schema)
+        shards = describe_shards(written, ["shard", "context"]).withColumn("folder", folder_of("shard"))
+        entries = with_shard_numbers(shards, placement).withColumns(
+            {
+                "file": F.substr("shard", F.length("folder") + 2),
+                "dataset": F.when(F.size("datasets") == 1, F.col("datasets")[0]),
+                "kept_id": F.lit(None).cast("long"),
+            }
+        )
+        if carried_over is not None:
+            kept = carried_over.withColumnRenamed("shard_id", "kept_id")
+            entries = entries.unionByName(kept, allowMissingColumns=True)
+        columns = ["folder", F.lit(self.write_id).alias("catalog"), *StructType.fromDDL(ENTRY_SCHEMA).names]
+        # A small folder gets one catalog file, and a large one is written by several tasks.
+        n_stretches = sum(1 + (plan.n_shards >> 10) for plan in self.folders.values())
+        stretch = F.shiftright(F.coalesce("kept_id", "shard_no"), 10)
+        entries = entries.repartition(min(task_count(self._files.spark), n_stretches), "folder", stretch)
+        _beside_others(entries.select(columns), "catalog").parquet(self._files.root)
+
+    def discard(self, folders: Iterable[str]) -> None:
+        """Remove what this very write put into folders that are known not to have committed it."""
+        for path in (f"{folder}/{kind}={self.write_id}" for folder in folders for kind in ("shards", "catalog")):
+            file_system, location = hadoop_path(self._files.spark, self._files.path(path))
+            file_system.delete(location, True)
 
 
 def folder_of(shard: str) -> Column:
     return F.substring_index(shard, "/", 1)
 
 
+def _beside_others(table: DataFrame, subfolder: str) -> DataFrameWriter:
+    """A writer for new subfolders. Unlike an append, a dynamic overwrite shares no staging folder with other jobs."""
+    writer = table.write.mode("overwrite").options(partitionOverwriteMode="dynamic", compression="zstd")
+    return writer.partitionBy("folder", subfolder)
+
+
 def _below_folder(path: str) -> Column:
     return F.substring_index(path, "/folder=", -1)

@@ -4,16 +4,17 @@ Progress is kept in the `checkpoint` folder, and all outputs are idempotent per
 at any moment without losing or doubling rows. Nothing is ever dropped as late.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from respframe import files
 from respframe.functions.numbers import is_finite
 from respframe.models.metrics import error_totals
 from respframe.models.network.scoring import Scorer
 from respframe.reporting import report
-from respframe.session import small_frame
+from respframe.session import scratch_scope, small_frame
 from respframe.sources.signatures import flatten
 from respframe.sources.store import ShardStore
 from respframe.sources.tables import SCHEMAS
@@ -32,16 +33,29 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_increme
     return reader.parquet(inbox)
 
 
+def drain(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append"
+) -> None:
+    """Pass every waiting increment and its number to `handle`. An increment's intermediate tables end with it."""
+
+    def scoped(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle(rows, batch_id)
+
+    writer = stream.writeStream.foreachBatch(scoped).outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def flatten_arrivals(signatures: DataFrame, checkpoint: str, panel_genes: DataFrame, out_dir: str) -> None:
     """Append the long rows of arriving fold-change matrices to a Parquet table, reporting each increment's drops."""
 
     def append(matrices: DataFrame, batch_id: int) -> None:
         counts = Observation()
-        _write_increment(flatten(matrices, panel_genes, counts).drop("folder"), batch_id, out_dir)
+        write_increment(flatten(matrices, panel_genes, counts).drop("folder"), batch_id, out_dir)
         report("Flattened rows", counts.get)
 
     files.make_folder(signatures.sparkSession, out_dir)
-    _drain(signatures.writeStream.foreachBatch(append), checkpoint)
+    drain(signatures, append, checkpoint)
 
 
 def store_arrivals(
@@ -58,11 +72,11 @@ def store_arrivals(
     """
 
     def append(rows: DataFrame, batch_id: int) -> None:
-        store.append(rows, _increment_name(rows, batch_id), source_hash, pairs)
+        store.append(rows, _stream_id(rows), source_hash, pairs, sequence=batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             store.compact()
 
-    _drain(responses.writeStream.foreachBatch(append), checkpoint)
+    drain(responses, append, checkpoint)
 
 
 def score_arrivals(responses: DataFrame, checkpoint: str, scorer: Scorer, out_dir: str) -> None:
@@ -72,10 +86,10 @@ def score_arrivals(responses: DataFrame, checkpoint: str, scorer: Scorer, out_di
         scored = scorer.with_prediction(scorer.networks[0].vocabulary.with_unknown_kind(rows))
         status = F.coalesce(F.concat(F.lit("unknown_"), "unknown_kind"), F.lit("scored"))
         result = scored.select("row_id", "context", "value", status.alias("status"), "prediction")
-        _write_increment(result, batch_id, out_dir)
+        write_increment(result, batch_id, out_dir)
 
     files.make_folder(responses.sparkSession, out_dir)
-    _drain(responses.writeStream.foreachBatch(append), checkpoint)
+    drain(responses, append, checkpoint)
 
 
 def track_errors(responses: DataFrame, checkpoint: str, scorer: Scorer, out_dir: str) -> None:
@@ -95,7 +109,7 @@ def track_errors(responses: DataFrame, checkpoint: str, scorer: Scorer, out_dir:
         files.replace_table(figures.toDF(*totals.columns, "as_of"), _slot(out_dir, batch_id))
         files.write_json(spark, f"{out_dir}/_latest.json", {"as_of": batch_id})
 
-    _drain(responses.writeStream.foreachBatch(publish), checkpoint)
+    drain(responses, publish, checkpoint)
 
 
 def published_errors(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -113,16 +127,12 @@ def _publication(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
     return spark.read.schema(_ERRORS_SCHEMA).parquet(files.literal_path(_slot(out_dir, batch_id)))
 
 
-def _increment_name(rows: DataFrame, batch_id: int) -> str:
-    """The same for a replayed increment, and different for another stream that writes to the same place."""
-    stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{stream_id[:8]}-{batch_id:06d}"
+def _stream_id(rows: DataFrame) -> str:
+    """The same after a restart, and different for another stream that writes to the same place."""
+    return rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def _write_increment(rows: DataFrame, batch_id: int, out_dir: str) -> None:
-    writer = rows.withColumn("increment", F.lit(_increment_name(rows, batch_id))).write.mode("overwrite")
+def write_increment(rows: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Add an increment's rows to a Parquet table. A replay takes the place of the first attempt."""
+    writer = rows.withColumn("increment", F.lit(f"{_stream_id(rows)[:8]}-{batch_id:06d}")).write.mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").partitionBy("increment").parquet(out_dir)
-
-
-def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

@@ -17,28 +17,14 @@ from respframe.session import hadoop_path
 from respframe.sources.flat_folders import read_flat_folders
 from respframe.sources.preparation import prepare_store
 from respframe.sources.store_batches import store_batches
+from respframe.sources.store_files import Draft
 from tests.comparison import tuples
-
-CONTEXTS = ["a/b", "A/B", "λ" * 300, ""]
-STORED = [*RESPONSE_COLUMNS, "split"]
-# Made up for the tests: bytes that fail any job which opens the file.
-GARBAGE = b"not parquet"
+from tests.stores import GARBAGE, STORED, labelled, snapshot, store_rows
 
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    """700 rows, of which the first context has most and 100 have no split."""
-    return spark.range(700).select(
-        F.col("id").alias("row_id"),
-        F.when(F.col("id") < 600, "first").otherwise("second").alias("dataset"),
-        F.get(F.lit(CONTEXTS), F.when(F.col("id") < 400, 0).otherwise(F.col("id") % 4).cast("int")).alias("context"),
-        F.concat(F.lit("A+p"), F.col("id") % 9).alias("perturbation"),
-        F.concat(F.lit("r"), F.col("id") % 5).alias("readout"),
-        F.lit(float("-inf")).alias("log_dose"),
-        F.lit(None).cast("double").alias("time_h"),
-        (F.col("id") / 2).alias("value"),
-        F.get(F.lit(["train"] * 4 + ["val", "test"]), (F.col("id") % 7).cast("int")).alias("split"),
-    )
+    return store_rows(spark)
 
 
 @pytest.fixture
@@ -53,14 +39,6 @@ def store(spark, rows, root):
     return written
 
 
-def labelled(rows):
-    return tuples(rows.where("split IS NOT NULL"), *STORED)
-
-
-def snapshot(root):
-    return {path: path.stat().st_mtime_ns for path in root.glob("folder=*/**/part-*")}
-
-
 def places(store):
     """Values tell rows apart and rise with row_id."""
     return tuples(store.read(columns=["dataset", "context", "shard_id", "shard_row", "value"]))
@@ -69,23 +47,27 @@ def places(store):
 def test_layout_and_round_trip(spark, rows, root, reports):
     store = ShardStore(spark, str(root), shard_rows=40)
     store.write(rows, "v1")
+    replaced = set(root.glob("folder=*/shards=*/*.parquet"))
     store.write(rows, "v1")
+    assert tuples(store.unlisted()) == sorted((str(path),) for path in replaced)
     assert reports("Shard store rows")[-1] == {"stored": 600, "dropped_without_label": 100}
     assert tuples(store.read()) == labelled(rows)
 
     catalog = store.catalog().collect()
-    assert {root / f"folder={shard.shard}" for shard in catalog} == set(root.glob("folder=*/*.parquet"))
+    current = set(root.glob("folder=*/shards=*/*.parquet")) - replaced
+    assert {root / f"folder={shard.shard}" for shard in catalog} == current
     for shard in catalog:
         table = pq.ParquetFile(root / f"folder={shard.shard}").read()
         assert table.column_names == list(RESPONSE_COLUMNS) and table.num_rows == shard.n_rows <= 40
         assert shard.readouts == sorted(set(table["readout"].to_pylist()))
         assert (shard.perturbations[0], shard.log_doses, shard.times) == ("A", [float("-inf")], [])
-    manifests = [json.loads(path.read_text()) for path in root.glob("folder=*/meta=manifest/*.json")]
-    assert manifests == [{"format_version": 1, "source_hash": "v1", "shard_rows": 40, "load_no": 1}] * 8
+    manifests = [json.loads(path.read_text()) for path in root.glob("folder=*/versions/000002/manifest.json")]
+    stated = {"format_version": 1, "source_hash": "v1", "shard_rows": 40, "load_no": 1}
+    assert [{name: manifest[name] for name in stated} for manifest in manifests] == [stated] * 8
 
 
 def test_the_catalog_answers_without_any_shard(store, rows, root):
-    for shard in root.glob("folder=*/*.parquet"):
+    for shard in root.glob("folder=*/shards=*/*.parquet"):
         shard.write_bytes(GARBAGE)
     assert Vocabulary.from_catalog(store.catalog()).equals(Vocabulary.from_rows(rows))
     assert tuples(size_summary(store.catalog(), 64), "split", "n_rows", "n_batches")[1] == ("train", 400, 7)
@@ -128,22 +110,24 @@ def test_folders_with_different_schemas_are_not_stacked(store, rows):
 
 def test_refresh_rebuilds_exactly_the_damaged_folders(spark, store, rows, root):
     folders = sorted(root.glob("folder=*"))
-    old_manifest = '{"format_version": 0, "source_hash": "v1", "shard_rows": 40}'
-    files.write_text(spark, str(next(folders[0].glob("meta=manifest/*.json"))), old_manifest)
-    next(folders[1].glob("meta=manifest/*.json")).write_bytes(GARBAGE)
-    next(folders[2].glob("*.parquet")).unlink()
-    with pytest.raises(FileNotFoundError, match="refresh the store"):
-        store.read()
-    next(folders[3].glob("meta=catalog/*.parquet")).write_bytes(GARBAGE)
-    intact = {path: time for path, time in snapshot(root).items() if set(path.parents) & set(folders[4:])}
-
-    states = store.refresh(rows, lambda stale: rows.join(stale, ["dataset", "context"], "left_semi"), "v1")
+    outdated = next(folders[0].rglob("manifest.json"))
+    files.write_json(spark, str(outdated), json.loads(outdated.read_text()) | {"format_version": 0})
+    next(folders[1].rglob("manifest.json")).write_bytes(GARBAGE)
+    next(folders[2].glob("shards=*/*.parquet")).unlink()
+    next(folders[3].glob("catalog=*/*.parquet")).write_bytes(GARBAGE)
+    next(folders[4].glob("catalog=*/*.parquet")).unlink()
+    for number, error in {0: ValueError, 1: ValueError, 2: FileNotFoundError, 4: FileNotFoundError}.items():
+        with pytest.raises(error, match="refresh the store"):
+            store.read_folders(store.catalog(folders[number].name.removeprefix("folder=")))
+    intact = {path: time for path, time in snapshot(root).items() if set(path.parents) & set(folders[5:])}
+
+    states = store.refresh(rows, lambda stale: rows.join(stale, ["dataset", "context"], "left_semi"), "v1").states
     assert [state for _, state in tuples(states, "folder", "state")] == [
         "manifest_differs",
         "manifest_unreadable",
         "shard_count_differs",
-        "catalog_unreadable",
-        *["fresh"] * 4,
+        *["catalog_unreadable"] * 2,
+        *["fresh"] * 3,
     ]
     assert intact.items() <= snapshot(root).items() and tuples(store.read()) == labelled(rows)
     store.refresh(rows, lambda stale: pytest.fail("everything is fresh"), "v1")
@@ -151,22 +135,23 @@ def test_refresh_rebuilds_exactly_the_damaged_folders(spark, store, rows, root):
 
 
 def test_a_build_that_stopped_is_completed_without_redoing_finished_datasets(spark, rows, root, monkeypatch):
-    store, write_catalogs = ShardStore(spark, str(root)), ShardStore._write_catalogs
+    store, write_catalogs = ShardStore(spark, str(root)), Draft.write_catalogs
 
-    def stop_at_second_dataset(self, placement, *rest):
-        if placement.folders[0].startswith("second"):
+    def stop_at_second_dataset(draft):
+        if min(draft.folders).startswith("second"):
             raise InterruptedError
-        write_catalogs(self, placement, *rest)
+        write_catalogs(draft)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(ShardStore, "_write_catalogs", stop_at_second_dataset)
+        patched.setattr(Draft, "write_catalogs", stop_at_second_dataset)
         store.build(rows, "v1", datasets_per_step=1)
     assert tuples(store.read()) == labelled(rows.where("dataset = 'first'"))
 
     at_stop = snapshot(root)
     ShardStore(spark, str(root)).build(rows, "v1")
     assert tuples(store.read()) == labelled(rows)
-    assert all(path.exists() == ("folder=first" in str(path)) for path in at_stop)
+    assert all("folder=second" in str(path) for path, _ in at_stop.items() ^ snapshot(root).items())
+    assert tuples(store.unlisted()) == sorted((str(path),) for path in at_stop if "folder=second" in str(path))
 
 
 def test_a_replayed_increment_adds_nothing_twice(store, rows):
@@ -194,10 +179,15 @@ def test_flat_folders_take_each_split_from_their_own_catalog(spark, tmp_path):
         pq.write_table(pa.table({"time": [24.0], "value": [value]}), tmp_path / name / "shard_000000.parquet")
         catalog = pa.table({"shard_path": [f"{name}/shard_000000.parquet"], "split": [split]})
         pq.write_table(catalog, tmp_path / name / "metadata.parquet")
+    (tmp_path / "without shards").mkdir()
     stacked = read_flat_folders(spark, str(tmp_path), ["one", "t wo", "without shards"])
     assert tuples(stacked, "time_h", "value", "split") == [(24, 1, "train"), (24, 2, "val")]
     with pytest.raises(ValueError, match="different schemas"):
         read_flat_folders(spark, str(tmp_path), ["one", "other"])
+    (tmp_path / "t wo" / "shard_000000.parquet").unlink()
+    for absent, fault in (("t wo", "shard_000000.parquet is listed but missing"), ("on", "on is missing")):
+        with pytest.raises(FileNotFoundError, match=fault):
+            read_flat_folders(spark, str(tmp_path), ["one", absent])
 
 
 def test_later_preparation_stages_run_again_from_written_output(spark, data_dir, tmp_path):
@@ -230,8 +220,31 @@ def test_every_row_has_the_same_place_on_any_cluster(spark, rows, tmp_path, sett
 def test_a_slice_stacks_folders_as_listed(store):
     stacked = tuples(store.slice(slice(None), ["second_A/B", "first_a/b"]), "row_index", "dataset", "context")
     assert list(dict.fromkeys(row[1:] for row in stacked)) == [("second", "A/B"), ("first", "a/b")]
-    with pytest.raises(ValueError, match="no folder"):
-        store.slice(0, ["third"])
+    for inexact in ("third", "first_a", "first_A/b", ""):
+        with pytest.raises(ValueError, match="no folder"):
+            store.slice(0, [inexact])
+
+
+def test_a_fetch_touches_only_the_shards_that_list_its_names(spark, rows, root):
+    store = ShardStore(spark, str(root), shard_rows=40)
+    rare = F.when(F.col("row_id").isin(1, 2, 402), "rare+A+rare").when(F.col("row_id") == 200, "rare +Rare")
+    rows = rows.withColumn("perturbation", F.coalesce(rare, "perturbation"))
+    rows = rows.withColumn("readout", F.when(F.col("row_id").isin(2, 301), "seldom").otherwise(F.col("readout")))
+    store.write(rows, "v1")
+
+    def fetched(*request):
+        found, n_opened = store.fetch(*request)
+        return [2 * value for (value,) in tuples(found, "value")], n_opened
+
+    assert len(fetched()[0]) == 600
+    is_wanted = F.array_contains("perturbations", "rare") | F.array_contains("readouts", "seldom")
+    for shard in store.catalog().where(~is_wanted).collect():
+        (root / f"folder={shard.shard}").unlink()
+    assert fetched("rare") == ([1, 2, 402], 2) and fetched(None, "seldom") == ([2, 301], 2)
+    assert fetched(["rare", "unknown"], ["seldom"]) == ([2], 1) and fetched("rare", None, "first_a/b") == ([1, 2], 1)
+    assert fetched("rare", "r4") == ([], 2) and fetched("rar") == fetched([]) == ([], 0)
+    with pytest.raises(FileNotFoundError, match="listed but missing"):
+        store.fetch("Rare")
 
 
 def test_a_shard_has_the_split_of_its_own_folders_catalog(spark, store, rows, root):
@@ -271,7 +284,7 @@ def test_compaction_keeps_every_row_through_an_interruption_and_a_replay(spark,
     assert ids == list(range(12))
 
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(ShardStore, "_write_catalogs", lambda *_: 1 / 0)
+        patched.setattr(Draft, "write_catalogs", lambda *_: 1 / 0)
         store.compact()
     assert places(store) == before
     assert len(ShardStore.open(spark, str(root)).compact()) == 4

@@ -18,18 +18,23 @@ def inbox(spark, data_dir, tmp_path):
     return str(tmp_path / "inbox")
 
 
-def test_a_crash_between_shards_and_commit_loses_and_doubles_nothing(spark, data_dir, inbox, tmp_path, monkeypatch):
+@pytest.mark.parametrize("has_committed", [False, True])
+def test_a_crash_around_a_commit_loses_and_doubles_nothing(
+    spark, data_dir, inbox, tmp_path, monkeypatch, has_committed
+):
     store, pairs = ShardStore(spark, str(tmp_path / "store")), labelled_pairs(spark, data_dir)
 
     def ingest():
         stream = jobs.read_arrivals(spark, inbox, "responses", 1)
         jobs.store_arrivals(stream, str(tmp_path / "progress"), pairs, store, "v1")
 
-    def crash(*_):
+    def crash(*arguments, commit=ShardStore._commit):
+        if has_committed:
+            commit(*arguments)
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(ShardStore, "_write_manifests", crash)
+        patched.setattr(ShardStore, "_commit", crash)
         ingest()
     ingest()
     assert store.read().count() == label_rows(spark.read.parquet(inbox), pairs).count() > 0
