@@ -25,6 +25,7 @@ from respframe.sources.store import ShardStore
 from respframe.sources.store_batches import store_batches
 from respframe.sources.studies import builtin_contexts
 
+_SOURCES_HELP = "folders by name or as '<dataset>_<context>'; default: all"
 _REGISTRIES = {
     "models": MODELS,
     "metrics": METRICS,
@@ -51,6 +52,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def fetch(spark: SparkSession, args: Namespace) -> None:
+    """Write all that a store holds on some perturbation components, readouts or both to a new folder."""
+    rows, n_opened = ShardStore(spark, args.store_dir).fetch(args.pieces, args.readouts, args.sources)
+    rows.write.parquet(args.out_dir)
+    print(f"opened {n_opened} shards")
+
+
 def batches(spark: SparkSession, args: Namespace) -> None:
     """Write each loader worker's training batches for some epochs, from a store's folders."""
     dealt = store_batches(
@@ -60,9 +68,10 @@ def batches(spark: SparkSession, args: Namespace) -> None:
 
 
 def cache(spark: SparkSession, args: Namespace) -> None:
-    """Convert registered contexts into a cache, leaving fresh ones as they are."""
-    registry = builtin_contexts(spark, args.data_dir)
-    registry.load(args.contexts, ContextCache(spark, args.cache_dir), args.preprocessing, args.rename_genes)
+    """Convert registered contexts into a cache and name them. Fresh ones are left as they are."""
+    registry, target = builtin_contexts(spark, args.data_dir), ContextCache(spark, args.cache_dir)
+    for context in registry.refresh(args.contexts, target, args.preprocessing, args.rename_genes).rebuilt:
+        print(context)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -146,8 +155,13 @@ def _parser() -> argparse.ArgumentParser:
     add(store, "data_dir", "store_dir")
     add(compact, "store_dir")
 
+    options = add(fetch, "store_dir", "out_dir")
+    options.add_argument("--sources", nargs="+", help=_SOURCES_HELP)
+    options.add_argument("--pieces", nargs="+", help="components of perturbations, such as a compound")
+    options.add_argument("--readouts", nargs="+")
+
     options = add(batches, "store_dir", "out_dir")
-    options.add_argument("--sources", nargs="+", help="folders as '<dataset>_<context>' or fragments; default: all")
+    options.add_argument("--sources", nargs="+", help=_SOURCES_HELP)
     options.add_argument("--batch-size", type=int, help="by default, each shard is one batch")
     options.add_argument("--epochs", type=int, nargs="+", default=[1])
     options.add_argument("--nodes", type=int, default=1)
@@ -160,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
 
     training = add(train, "sweep", "results_dir")
     training.add_argument("--store", help="the shard store that the sweep calls ${store}")
-    training.add_argument("--replace", action="store_true", help="overwrite earlier results of the same runs")
+    training.add_argument("--replace", action="store_true", help="take the place of the folder's earlier sweep")
     training.add_argument("--probability", type=float, default=1.0, help="keep each run with this chance")
     for options in (training, add(evaluate, "results_dir")):
         options.add_argument("--data-dir", help="training_contexts select from this folder's labelled responses")

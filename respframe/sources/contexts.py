@@ -4,11 +4,15 @@ import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import wraps
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from respframe import files
+from respframe.fingerprints import code_hash
 from respframe.functions.symbols import cache_label
 from respframe.operators.joins import stack
 from respframe.operators.labels import Terms
@@ -17,9 +21,11 @@ from respframe.operators.preprocessing import DEFAULT_PREPROCESSING, PREPROCESSI
 from respframe.operators.splits import with_context_split
 from respframe.registry import Registry
 from respframe.schema import COVARIATES, DEFAULT_SEED
-from respframe.session import materialize_measured, small_frame
+from respframe.session import collect_metadata, materialize_measured, run_concurrently, small_frame
 from respframe.sources.store import ShardStore
 
+_STUDIES_AT_ONCE = 4
+
 
 class GeneNames(NamedTuple):
     """A function that gives the (old, new) table of gene symbols, and a hash that changes whenever that table does."""
@@ -32,9 +38,10 @@ class GeneNames(NamedTuple):
 class Study:
     """A source of one or more contexts. `name` becomes the rows' dataset.
 
-    `build` is called only if something must be converted. `source_hash` must change whenever its result does. Gene
-    names are updated by `gene_names`, if given, and then turned into the shared symbols by `naming`, if given. A
-    context's id is its name between `id_prefix` and `id_suffix`. `preprocessing` is the one that suits the study.
+    `build` is called only if something must be converted. Its data are identified by `source_hash` and by the files
+    below `inputs`. Gene names are updated by `gene_names`, if given, and then turned into the shared symbols by
+    `naming`, if given. A context's id is its name between `id_prefix` and `id_suffix`. `preprocessing` is the one that
+    suits the study.
     """
 
     name: str
@@ -46,6 +53,7 @@ class Study:
     naming: Callable[[Matrix], Matrix] | None = None
     preprocessing: str = DEFAULT_PREPROCESSING
     gene_names: GeneNames | None = None
+    inputs: tuple[str, ...] = ()
 
     def context_id(self, context: str = "context") -> Column:
         return F.concat(F.lit(self.id_prefix), context, F.lit(self.id_suffix))
@@ -55,42 +63,77 @@ class Study:
         return self.naming(matrix) if self.naming else matrix
 
 
+class CachedContexts(NamedTuple):
+    """Labelled long rows from a cache, and the ids of the contexts among them that had to be `rebuilt`."""
+
+    rows: DataFrame
+    rebuilt: list[str]
+
+
 class ContextCache:
     """Converted contexts in a shard store, rebuilt only when stale.
 
-    There is one folder per context, preprocessing and choice of gene renaming.
+    There is one folder per context, preprocessing and choice of gene renaming. Its manifest names the inputs and the
+    code behind it, so editing a loader or a preprocessing makes exactly the folders that use it stale.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: int = DEFAULT_SEED):
-        self.spark, self.root, self.seed = spark, root, seed
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        seed: int = DEFAULT_SEED,
+        preprocessings: Registry[Callable[[Matrix], DataFrame]] = PREPROCESSINGS,
+    ):
+        self.spark, self.root, self.seed, self.preprocessings = spark, root, seed, preprocessings
+        self._busy: dict[tuple[str, str], Lock] = {}
 
     def load(self, study: Study, preprocessing: str | None = None, contexts: Sequence[str] | None = None) -> DataFrame:
         """The labelled long rows of the named contexts of a study, or of all. Stale ones are converted in one job."""
+        return self.refresh(study, preprocessing, contexts).rows
+
+    def refresh(
+        self, study: Study, preprocessing: str | None = None, contexts: Sequence[str] | None = None
+    ) -> CachedContexts:
+        """Like `load`, and tell what was converted."""
         preprocessing = preprocessing or study.preprocessing
-        preprocess = PREPROCESSINGS.get(preprocessing)
+        preprocess = self.preprocessings.get(preprocessing)
+        recipe = self._recipe(study, preprocess)
         matrix = study.matrix() if contexts is None else None
         named = [{"context": context} for context in contexts or ()]
         wanted = matrix.samples if matrix else small_frame(self.spark, named, "context string")
 
         def convert(stale: DataFrame) -> DataFrame:
-            return self._finish(preprocess((matrix or study.matrix()).only(stale)), study)
+            return _finish(preprocess((matrix or study.matrix()).only(stale)), study.name, self.seed)
 
         variant = f"{preprocessing}-renamed" if study.gene_names else preprocessing
-        sources = study.source_hash + (study.gene_names.source_hash if study.gene_names else "")
         store = ShardStore(self.spark, self.root, label=cache_label(study.context_id(), variant))
-        recipe = hashlib.sha256(f"{sources}/{variant}/{self.seed}".encode()).hexdigest()[:16]
-        states = store.refresh(wanted.withColumn("dataset", F.lit(study.name)), convert, recipe)
-        return store.read_folders(store.catalog().join(states.where("is_current"), "folder", "left_semi"))
-
-    def _finish(self, rows: DataFrame, study: Study) -> DataFrame:
-        """Verify preprocessed rows and complete them to labelled response rows."""
-        is_unnamed = F.col("perturbation").isNull() | F.col("readout").isNull()
-        rows, measured = materialize_measured(rows.drop("n_samples"), n_unnamed=F.count_if(is_unnamed))
-        if measured["n_unnamed"]:
-            raise ValueError(f"{measured['n_unnamed']} rows of {study.name} lack a perturbation or readout name")
-        numbers = {name: F.col(name) if name in rows.columns else F.lit(None) for name in (*COVARIATES, "value")}
-        completed = {"dataset": F.lit(study.name)} | {name: number.cast("double") for name, number in numbers.items()}
-        return with_context_split(rows, self.seed).withColumns(completed)
+        # Runs that ask for the same folders side by side wait for one conversion instead of each making their own.
+        with self._busy.setdefault((study.name, variant), Lock()):
+            states, fresh, rebuilt = store.refresh(wanted.withColumn("dataset", F.lit(study.name)), convert, recipe)
+        ids = collect_metadata(states.where(F.col("folder").isin(rebuilt)).select(study.context_id()), "contexts")
+        return CachedContexts(store.read_folders(store.catalog(fresh + rebuilt)), sorted(name for (name,) in ids))
+
+    def _recipe(self, study: Study, preprocess: Callable[[Matrix], DataFrame]) -> str:
+        load_names, names_hash = study.gene_names or (None, "")
+        on_disk = files.fingerprint(self.spark, *study.inputs) if study.inputs else ""
+        parts = {
+            "inputs": hashlib.sha256(f"{study.source_hash}/{on_disk}/{names_hash}".encode()).hexdigest()[:16],
+            "loader": code_hash(study.build, study.naming, load_names),
+            "preprocessing": code_hash(preprocess, Matrix, _finish),
+            "seed": self.seed,
+        }
+        return " ".join(f"{name}={part}" for name, part in parts.items())
+
+
+def _finish(rows: DataFrame, dataset: str, seed: int) -> DataFrame:
+    """Verify preprocessed rows and complete them to labelled response rows."""
+    is_unnamed = F.col("perturbation").isNull() | F.col("readout").isNull()
+    rows, measured = materialize_measured(rows.drop("n_samples"), n_unnamed=F.count_if(is_unnamed))
+    if measured["n_unnamed"]:
+        raise ValueError(f"{measured['n_unnamed']} rows of {dataset} lack a perturbation or readout name")
+    numbers = {name: F.col(name) if name in rows.columns else F.lit(None) for name in (*COVARIATES, "value")}
+    completed = {"dataset": F.lit(dataset)} | {name: number.cast("double") for name, number in numbers.items()}
+    return with_context_split(rows, seed).withColumns(completed)
 
 
 class ContextRegistry(Registry[tuple[Study, str]]):
@@ -111,14 +154,21 @@ class ContextRegistry(Registry[tuple[Study, str]]):
             self.add(registered_id, (study, context), description or context)
         return list(ids.values())
 
-    def add_context(self, name: str, build: Callable[[], Matrix], version: str = "1") -> None:
-        """Register a user's own matrix as the context `name`. Change `version` to have its cache rebuilt."""
+    def add_context(
+        self, name: str, build: Callable[[], Matrix], inputs: Sequence[str] = (), version: str = ""
+    ) -> None:
+        """Register a user's own matrix as the context `name`.
 
+        Its cache is rebuilt when the code of `build` changes, or a file below the paths `inputs`. If it depends on
+        anything else, such as a database, change `version` along with that.
+        """
+
+        @wraps(getattr(build, "func", build))
         def named() -> Matrix:
             matrix = build()
             return Matrix(matrix.samples.withColumn("context", F.lit(name)), matrix.readouts)
 
-        self.add_study(Study(name, named, version, (build.__doc__ or "").strip()), [name])
+        self.add_study(Study(name, named, version, (named.__doc__ or "").strip(), inputs=tuple(inputs)), [name])
 
     def matching(self, terms: Terms) -> list[str]:
         """The ids that the terms select: an id itself, else all ids that contain the term."""
@@ -150,10 +200,20 @@ class ContextRegistry(Registry[tuple[Study, str]]):
 
         Without a `preprocessing`, each study gets its own default.
         """
-        return stack(
-            cache.load(study, preprocessing, contexts).withColumn("context", study.context_id())
-            for study, contexts in self._by_study(terms, rename_genes).items()
-        )
+        return self.refresh(terms, cache, preprocessing, rename_genes).rows
+
+    def refresh(
+        self, terms: Terms, cache: ContextCache, preprocessing: str | None = None, rename_genes: bool = False
+    ) -> CachedContexts:
+        """Like `load`, and tell what was converted. Studies are converted side by side."""
+        by_study = self._by_study(terms, rename_genes)
+
+        def refresh_study(study: Study) -> CachedContexts:
+            rows, rebuilt = cache.refresh(study, preprocessing, by_study[study])
+            return CachedContexts(rows.withColumn("context", study.context_id()), rebuilt)
+
+        loaded = run_concurrently(cache.spark, refresh_study, by_study, _STUDIES_AT_ONCE)
+        return CachedContexts(stack(rows for rows, _ in loaded), sorted(name for _, ids in loaded for name in ids))
 
     def _by_study(self, terms: Terms, rename_genes: bool) -> dict[Study, list[str]]:
         if rename_genes and self.gene_names is None:

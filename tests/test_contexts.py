@@ -1,7 +1,10 @@
 import math
+from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from respframe import PREPROCESSINGS, ContextCache, ContextRegistry, Matrix, Vocabulary
 from respframe.operators.preprocessing import standard_count_preprocessing
@@ -10,6 +13,7 @@ from respframe.sources.contexts import GeneNames
 from respframe.sources.growth_screen import viability_matrix
 from respframe.sources.studies import builtin_contexts
 from tests.comparison import tuples
+from tests.stores import snapshot
 
 SAMPLES = "context string, perturbation string, values array<double>"
 READOUTS = "pos long, readout string"
@@ -62,11 +66,11 @@ def test_growth_screen_names_and_unstandardised_values(frame):
 
 
 def test_a_users_context_is_converted_once_and_again_when_it_changes(spark, frame, tmp_path):
-    builds = []
+    builds = Mock()
 
     def pilot():
         """A pilot screen."""
-        builds.append(True)
+        builds()
         samples = [("KO", target, [1.0, 2.0]) for target in ("Control", "A+B", *"CDEFGHIJK")]
         return Matrix.from_targets(
             frame("perturbation_type string, perturbation_target string, values array<double>", samples),
@@ -79,7 +83,7 @@ def test_a_users_context_is_converted_once_and_again_when_it_changes(spark, fram
     rows = tuples(registry.load("Pil", cache), "context", "perturbation", "readout", "value", "split")
     assert rows[0] == ("Pilot/1", "Control", "RNA_X", 1, "train") and rows[2][1] == "KO_A+KO_B"
     assert [sum(row[-1] == split for row in rows) for split in ("train", "val", "test")] == [18, 2, 2]
-    assert registry.load("Pilot/1", cache).count() == 22 and len(builds) == 1
+    assert registry.load("Pilot/1", cache).count() == 22 and builds.call_count == 1
 
     with pytest.raises(ValueError, match="already defined"):
         registry.add_context("Pilot/1", pilot)
@@ -90,7 +94,38 @@ def test_a_users_context_is_converted_once_and_again_when_it_changes(spark, fram
 
     revised = ContextRegistry()
     revised.add_context("Pilot/1", pilot, version="2")
-    assert revised.load("Pilot", cache).count() == 22 and len(builds) == 2
+    assert revised.load("Pilot", cache).count() == 22 and builds.call_count == 2
+
+
+def test_edited_code_or_inputs_rebuild_exactly_the_folders_that_use_them(spark, frame, tmp_path):
+    def loader(name, scale):
+        wide = spark.read.parquet(str(tmp_path / name))
+        return Matrix.from_wide(wide.withColumn("R", scale(F.col("R"))), ["R"])
+
+    def deliver(name, *values):
+        frame("perturbation string, R double", [("p", value) for value in values]).coalesce(1).write.parquet(
+            str(tmp_path / name), mode="append"
+        )
+
+    def load_in_a_new_session(scale_of_a, merge):
+        registry, preprocessings = ContextRegistry(), PREPROCESSINGS.copy()
+        key = ["context", "perturbation", "readout"]
+        preprocessings.add("own", lambda matrix: matrix.entries().groupBy(key).agg(merge("value").alias("value")))
+        for name, scale in {"a": scale_of_a, "b": F.abs}.items():
+            registry.add_context(name, partial(loader, name, scale), inputs=[str(tmp_path / name)])
+        cache = ContextCache(spark, str(tmp_path / "cache"), preprocessings=preprocessings)
+        rows, rebuilt = registry.refresh(["a", "b"], cache, "own")
+        return [value for _, value in tuples(rows, "context", "value")], rebuilt
+
+    deliver("a", 1.0, 2.0)
+    deliver("b", 5.0, 6.0)
+    assert load_in_a_new_session(lambda value: value * 1, F.max) == ([2, 6], ["a", "b"])
+    untouched = snapshot(tmp_path)
+    assert load_in_a_new_session(lambda value: value * 1, F.max) == ([2, 6], []) and snapshot(tmp_path) == untouched
+    assert load_in_a_new_session(lambda value: value * 10, F.max) == ([20, 6], ["a"])
+    deliver("b", 7.0)
+    assert load_in_a_new_session(lambda value: value * 10, F.max) == ([20, 7], ["b"])
+    assert load_in_a_new_session(lambda value: value * 10, F.min) == ([10, 5], ["a", "b"])
 
 
 def test_a_context_with_unnamed_rows_is_rejected(spark, frame, tmp_path):
