@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from respframe.functions import ColumnLike
 from respframe.functions.documents import canonical_json, field, parse_object
 from respframe.functions.numbers import floor_div
-from respframe.session import task_count
+from respframe.operators.ordering import numbered_copies
 
 RUN_KEY = ("path", "env_no", "data_no", "model_no", "choice")
 STORAGE_KINDS = ("on_disk", "in_memory")
 # What makes two runs the same experiment. The trial, which only fixes the random start, is not among them.
 CONFIG_FIELDS = ("data_config", "model_id", "model_args", "compile")
-_COMBINATIONS_PER_TASK = 10_000
 
 
 def parse_sweeps(config_files: DataFrame) -> DataFrame:
@@ -45,7 +44,8 @@ def expand_sweeps(sweeps: DataFrame) -> DataFrame:
         member = F.concat(_json_string(argument["name"]), F.lit(":"), F.get(argument["options"], digit.cast("int")))
         return F.struct(choice.alias("choice"), member.alias("member"))
 
-    numbered = _numbered_copies(models.drop("body", "written"), n_combinations(F.col("arguments")))
+    size = n_combinations(F.col("arguments"))
+    numbered = numbered_copies(models.drop("body", "written"), "combination", size, ["path", "model_no"])
     chosen = numbered.withColumn("picks", F.transform("arguments", pick)).select(
         "path",
         "sweep",
@@ -101,15 +101,6 @@ def short_hash(digest: ColumnLike) -> Column:
     return F.substring(digest, 1, 16)
 
 
-def _numbered_copies(models: DataFrame, size: Column) -> DataFrame:
-    """`size` copies of each row, numbered by `combination`. One huge grid is spread over many tasks."""
-    firsts = F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(_COMBINATIONS_PER_TASK)))
-    chunks = models.withColumn("first", F.explode(firsts))
-    chunks = chunks.repartition(task_count(models.sparkSession), "path", "model_no", "first")
-    last = F.least(F.col("first") + _COMBINATIONS_PER_TASK, size) - 1
-    return chunks.withColumn("combination", F.explode(F.sequence("first", last)))
-
-
 def _entries(name: str) -> Column:
     return F.posexplode(field("sweep", name, "array<variant>"))
 

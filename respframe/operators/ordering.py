@@ -19,6 +19,7 @@ from respframe.operators.joins import lookup
 from respframe.session import materialize, materialize_measured, task_count
 
 _BLOCKS_PER_TASK = 64
+_COPIES_PER_TASK = 10_000
 
 
 def with_row_id(rows: DataFrame) -> DataFrame:
@@ -28,6 +29,14 @@ def with_row_id(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
 
+def numbered_copies(rows: DataFrame, name: str, size: Column, key: Sequence[str]) -> DataFrame:
+    """`size` copies of each row, numbered from 0 as `name`. The copies of one `key` are spread over many tasks."""
+    firsts = F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(_COPIES_PER_TASK)))
+    chunks = rows.withColumn("_first", F.explode(firsts)).repartition(task_count(rows.sparkSession), *key, "_first")
+    last = F.least(F.col("_first") + _COPIES_PER_TASK, size) - 1
+    return chunks.withColumn(name, F.explode(F.sequence("_first", last))).drop("_first")
+
+
 def running_total(
     rows: DataFrame,
     name: str,

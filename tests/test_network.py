@@ -1,5 +1,6 @@
 import json
 import math
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from respframe import load_trained_model
 from respframe.experiments.data import DataConfig, DataSource
 from respframe.models import ResponseNetwork
-from respframe.models.network import weights
+from respframe.models.network import layered_table, weights
 from respframe.models.network.arithmetic import Bags, Batch, Layout, add_gradient
 from respframe.models.network.blocks import Block, Packer
 from respframe.models.network.optimizers import OPTIMIZERS
@@ -23,6 +24,7 @@ from respframe.session import materialize
 from tests.comparison import assert_same_rows, run_sql
 
 TINY = {"embedding_dim": 4, "hidden_dim": 8, "batch_size": 100, "workers": 2, "sync_steps": 12, "dropout": 0.1}
+TINY["outer_momentum"] = 0.3
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +84,8 @@ def test_optimizers_descend_a_parabola(name, first_step):
 
 
 @pytest.mark.parametrize(
-    "arguments", [{"optimizer_name": "Lion"}, {"pooling": "min"}, {"dropout": 1}, {"batch_size": 0}]
+    "arguments",
+    [{"optimizer_name": "Lion"}, {"pooling": "min"}, {"dropout": 1}, {"batch_size": 0}, {"outer_momentum": 1}],
 )
 def test_impossible_arguments_are_rejected(arguments):
     with pytest.raises(ValueError):
@@ -113,9 +116,12 @@ def test_networks_too_large_to_broadcast_score_the_same(spark, data_dir, duck, m
     assert_same_rows(scores, run_sql(duck, scoring_sql.ENSEMBLE_PREDICTIONS))
 
 
-def test_networks_too_large_to_broadcast_train_the_same(folds, trained, monkeypatch):
+def test_networks_too_large_to_broadcast_train_the_same_also_when_resumed(spark, folds, trained, tmp_path, monkeypatch):
     monkeypatch.setattr(weights, "MAX_BROADCAST_BYTES", 0)
-    partitioned = ResponseNetwork(**TINY, max_epochs=2).fit(*folds)
+    monkeypatch.setattr(layered_table, "BUCKET_BITS", 6)
+    ResponseNetwork(**TINY, max_epochs=1, snapshot_every=1).fit(*folds, run_dir=str(tmp_path))
+    partitioned = ResponseNetwork(**TINY, max_epochs=2, resume_from=f"{tmp_path}/snapshots/last.json").fit(*folds)
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).rglob("layers-*"))
     assert_same_weights(partitioned, trained)
     assert partitioned.epochs[-1]["val_rmse"] == pytest.approx(trained.epochs[-1]["val_rmse"])
 
@@ -167,8 +173,8 @@ def test_fine_tuning_equals_plain_gradient_descent(spark, data_dir, duck):
 
 
 def test_stored_rows_train_alike_on_any_cluster_also_when_resumed(spark, data_dir, tmp_path, settings, monkeypatch):
-    config = {"shard_root": new_store(spark, data_dir).root, "data_sources": ["atlas_"]}
-    recipe = {"embedding_dim": 4, "hidden_dim": 8, "batch_size": 100, "snapshot_every": 1}
+    config = {"shard_root": new_store(spark, data_dir).root, "data_sources": ["*"]}
+    recipe = {"embedding_dim": 4, "hidden_dim": 8, "batch_size": 100, "snapshot_every": 1, "workers": 6}
 
     def fit(n_cores, **arguments):
         monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
@@ -196,6 +202,26 @@ def test_every_epoch_deals_the_rows_into_other_blocks(folds, trained, tmp_path):
     assert len({(first[row], second[row]) for row in first}) == 16
 
 
+def test_workers_get_equal_shares_however_many_rows_are_alike(folds):
+    copies = folds[0].orderBy("row_id").limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30_000))))
+    train = folds[0].union(copies.drop("copy")).drop("row_id")
+    (epoch,) = ResponseNetwork(embedding_dim=2, num_layers=0, workers=16, max_epochs=1).fit(train).epochs
+    shares = epoch["rows_per_worker"]
+    assert len(shares) == 16 and sum(shares) == train.count() and max(shares) < 1.2 * min(shares)
+
+
+def test_many_workers_share_batches_only_while_steps_are_scarce():
+    few, many = ResponseNetwork(workers=4), ResponseNetwork(workers=64)
+    assert [few.worker_batch(n_rows) for n_rows in (10, 10**12)] == [16_384, 16_384] and few.momentum() == 0
+    assert [many.worker_batch(n_rows) for n_rows in (10, 2**25, 10**12)] == [1024, 4096, 16_384]
+
+
+def test_equal_inputs_get_equal_predictions_in_any_batch(spark, data_dir, folds):
+    copies = folds[1].withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(9)))).repartition(7)
+    scored = scoring.score_rows(copies, saved_network(spark, data_dir))
+    assert scored.groupBy("row_id").agg(F.count_distinct("prediction").alias("n")).agg(F.max("n")).first()[0] == 1
+
+
 def test_encoded_rows_get_the_predictions_of_plain_ones(folds, trained):
     plain = trained.predict(folds[1]).where("prediction IS NOT NULL")
     encoded = trained.predict(trained.network.vocabulary.encode(folds[1]))
