@@ -1,9 +1,11 @@
-"""Vectors held as array columns."""
+"""Vectors held as array columns, or as sparse Spark ML vectors."""
 
 from collections.abc import Sequence
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from respframe.functions import ColumnLike, column
 from respframe.functions.numbers import is_finite
@@ -15,9 +17,15 @@ def zeros(width: Column | int, dtype: str = "double") -> Column:
     return F.array_repeat(F.lit(0).cast(dtype), width)
 
 
+def sparse_vector(width: int, places: Column, values: Column) -> Column:
+    """A Spark ML vector with `values` at the ascending `places`. JSON is the one way there that needs no Python."""
+    parts = {"type": F.lit(0), "size": F.lit(width), "indices": places, "values": values.cast("array<double>")}
+    stored = F.struct([part.alias(name) for name, part in parts.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def one_hot(code: ColumnLike, width: int) -> Column:
-    code = column(code).cast("int")
-    return F.concat(zeros(code), F.array(F.lit(1.0)), zeros(width - 1 - code))
+    return sparse_vector(width, F.array(code), F.array(F.lit(1.0)))
 
 
 def affine(number: ColumnLike, slopes: Sequence[float], intercepts: Sequence[float]) -> Column:

@@ -3,7 +3,7 @@
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,14 @@ class Model(ABC):
     seed: int = DEFAULT_SEED
     is_fitted = False
 
+    @classmethod
+    def from_arguments(cls, arguments: Mapping[str, Any]) -> Self:
+        """An unfitted model with the arguments of a config. Unknown ones raise ValueError."""
+        known = [field.name for field in fields(cls)]
+        if unknown := sorted(arguments.keys() - known):
+            raise ValueError(f"{cls.__name__} does not take {unknown}; it takes {known}")
+        return cls(**arguments)
+
     def fit(self, train: DataFrame, val: DataFrame | None = None, run_dir: str | None = None) -> Self:
         """Learn from rows with finite `value`. A model may keep snapshots and curves in `run_dir`."""
         self._fit(train, val, run_dir)
@@ -78,7 +86,7 @@ def list_models() -> list[str]:
 
 def create_model(model_id: str, model_args: Mapping[str, Any] | None = None, seed: int = DEFAULT_SEED) -> Model:
     """A new, unfitted model by its registered name."""
-    return MODELS.get(model_id)(**{"seed": seed, **(model_args or {})})
+    return MODELS.get(model_id).from_arguments({"seed": seed, **(model_args or {})})
 
 
 def load_trained_model(spark: SparkSession, path: str) -> Model:

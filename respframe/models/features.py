@@ -1,21 +1,29 @@
-"""Fixed features for regressors that cannot learn symbol vectors of their own."""
+"""Fixed features for regressors that cannot learn symbol vectors of their own.
 
-from dataclasses import dataclass, fields
+They are Spark ML vectors and stay sparse where their source is, so a row's cost depends neither on the number of
+contexts nor on the width of a sparse embedding.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from respframe import files
 from respframe.functions.draws import uniform
-from respframe.functions.vectors import one_hot, zeros
-from respframe.operators.embeddings import Embedding, pool_components
+from respframe.functions.vectors import one_hot, sparse_vector
+from respframe.operators.embeddings import Embedding
 from respframe.operators.joins import lookup
+from respframe.operators.ordering import sorted_position
+from respframe.operators.sparse_embeddings import SparseEmbedding
 from respframe.schema import DEFAULT_SEED
 from respframe.session import materialize, materialize_measured
 
 READOUT_WIDTH = 20
-MAX_ONE_HOT_CONTEXTS = 10_000
 FEATURE_COLUMNS = ("context_vector", "perturbation_vector", "readout_vector")
+_SHAPE_FILE = "shape.json"
 
 
 @dataclass(frozen=True)
@@ -23,42 +31,44 @@ class FixedFeatures:
     """A one-hot context, the mean gene embedding of the perturbation's components and a random readout vector."""
 
     contexts: DataFrame
-    genes: DataFrame
+    genes: Embedding | SparseEmbedding
     readouts: DataFrame
+    widths: tuple[int, ...]
 
     @classmethod
-    def fit(cls, rows: DataFrame, genes: Embedding, seed: int = DEFAULT_SEED) -> "FixedFeatures":
+    def fit(cls, rows: DataFrame, genes: Embedding | SparseEmbedding, seed: int = DEFAULT_SEED) -> "FixedFeatures":
         """Features for the contexts and readouts of `rows`."""
         is_context = F.col("kind") == "context"
         symbols, measured = materialize_measured(
             rows.unpivot([], ["context", "readout"], "kind", "symbol").distinct(), n_contexts=F.count_if(is_context)
         )
-        if measured["n_contexts"] > MAX_ONE_HOT_CONTEXTS:
-            raise ValueError(f"{measured['n_contexts']} contexts are too many for one-hot features")
-        place = F.row_number().over(Window.partitionBy("kind").orderBy("symbol")) - 1
+        contexts = sorted_position(symbols.where(is_context), "place", ["symbol"])
         noise = F.array([2 * uniform(seed, f"readout vector {no}", "symbol") - 1 for no in range(READOUT_WIDTH)])
-        contexts = symbols.where(is_context).select("symbol", one_hot(place, measured["n_contexts"]))
-        readouts = symbols.where(~is_context).select("symbol", noise)
         return cls(
-            contexts.toDF("context", "context_vector"),
-            genes.table.select("symbol", "vector"),
-            readouts.toDF("readout", "readout_vector"),
+            contexts.select("symbol", one_hot("place", measured["n_contexts"])).toDF("context", "context_vector"),
+            genes,
+            symbols.where(~is_context).select("symbol", array_to_vector(noise)).toDF("readout", "readout_vector"),
+            (measured["n_contexts"], genes.width(), READOUT_WIDTH),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FixedFeatures":
-        return cls(*[spark.read.parquet(files.literal_path(f"{path}/{table.name}")) for table in fields(cls)])
+        shape = files.read_json(spark, f"{path}/{_SHAPE_FILE}")
+        genes = (SparseEmbedding if shape["is_sparse"] else Embedding).load(spark, f"{path}/embedding")
+        contexts, readouts = (spark.read.parquet(files.literal_path(f"{path}/{of}")) for of in ("contexts", "readouts"))
+        return cls(contexts, genes, readouts, tuple(shape["widths"]))
 
     def save(self, path: str) -> None:
-        for table in fields(self):
-            files.replace_table(getattr(self, table.name), f"{path}/{table.name}")
+        files.replace_table(self.contexts, f"{path}/contexts")
+        files.replace_table(self.readouts, f"{path}/readouts")
+        self.genes.save(f"{path}/embedding")
+        shape = {"widths": self.widths, "is_sparse": isinstance(self.genes, SparseEmbedding)}
+        files.write_json(self.contexts.sparkSession, f"{path}/{_SHAPE_FILE}", shape)
 
     def with_perturbation_vector(self, rows: DataFrame) -> DataFrame:
         """Add `perturbation_vector`, pooled once per distinct name. The control and unknown components are zeros."""
-        width = self.genes.select(F.max(F.size("vector"))).scalar()
-        pooled = pool_components(rows.select("perturbation").distinct(), self.genes, zeros(width, "float"), ["mean"])
-        vectors = materialize(pooled.select("perturbation", F.col("mean_vector").alias("perturbation_vector")))
-        return lookup(rows, vectors, "perturbation")
+        pooled = self.genes.mean_vectors(rows.select("perturbation").distinct())
+        return lookup(rows, materialize(pooled.withColumnRenamed("vector", "perturbation_vector")), "perturbation")
 
     def with_symbol_vectors(self, rows: DataFrame) -> DataFrame:
         """Add `context_vector` and `readout_vector`, null for symbols that the features weren't fitted on."""
@@ -66,3 +76,18 @@ class FixedFeatures:
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         return self.with_symbol_vectors(self.with_perturbation_vector(rows))
+
+    def assembled(self, rows: DataFrame) -> DataFrame:
+        """Add `features`: the three vectors of each row end to end, with zeros for a missing one."""
+        parts = {f"_{name}": (name, width) for name, width in zip(FEATURE_COLUMNS, self.widths)}
+        filled = [
+            F.coalesce(name, sparse_vector(width, F.array(), F.array())).alias(part, metadata=_size_hint(width))
+            for part, (name, width) in parts.items()
+        ]
+        assembled = VectorAssembler(inputCols=list(parts), outputCol="features").transform(rows.select("*", *filled))
+        # The assembler names every element in the schema, which would travel with each task.
+        return assembled.drop(*parts).withMetadata("features", _size_hint(sum(self.widths)))
+
+
+def _size_hint(width: int) -> dict:
+    return {"ml_attr": {"num_attrs": width}}

@@ -1,15 +1,15 @@
 """Spark ML regressors on fixed features. Subclass `FeatureRegressor` and register it to plug in another."""
 
 from abc import abstractmethod
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
+from typing import Any, Self
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from respframe.functions.vectors import zeros
 from respframe.models.base import MODELS, Model
 from respframe.models.features import FEATURE_COLUMNS, FixedFeatures
 from respframe.session import materialize_measured
@@ -23,13 +23,25 @@ class FeatureRegressor(Model):
     """Fits the estimator of a subclass to the features of a registered gene `embedding` read from `data_dir`.
 
     Rows with equal features are merged into one example, their mean weighted by their number. Under squared error
-    that gives the same fit from far fewer examples.
+    that gives the same fit from far fewer examples. `estimator_args` sets any params of the Spark ML estimator, such
+    as `subsamplingRate`; a config may also write them directly among the model's arguments.
     """
 
     data_dir: str
     embedding: str = "pathways"
     symbol_prefix: str = "CRISPR-KO_"
     pca_dimensions: int | None = 20
+    estimator_args: dict[str, Any] | None = None
+
+    def __post_init__(self) -> None:
+        if self.estimator_args:
+            self._configured(has_val=False)
+
+    @classmethod
+    def from_arguments(cls, arguments: Mapping[str, Any]) -> Self:
+        own = {field.name: arguments[field.name] for field in fields(cls) if field.name in arguments}
+        others = {name: value for name, value in arguments.items() if name not in own}
+        return cls(**own | {"estimator_args": (own.get("estimator_args") or {}) | others})
 
     @abstractmethod
     def estimator(self, has_val: bool) -> Estimator:
@@ -38,6 +50,14 @@ class FeatureRegressor(Model):
         Validation examples are part of its input and marked `is_val`. Unless it sets them apart, it trains on them.
         """
 
+    def _configured(self, has_val: bool) -> Estimator:
+        estimator = self.estimator(has_val)
+        for name, value in (self.estimator_args or {}).items():
+            if not estimator.hasParam(name):
+                raise ValueError(f"neither {type(self).__name__} nor its {type(estimator).__name__} takes {name!r}")
+            estimator.set(estimator.getParam(name), value)
+        return estimator
+
     def _fit(self, train: DataFrame, val: DataFrame | None, run_dir: str | None) -> None:
         spark, columns = train.sparkSession, ["context", "perturbation", "readout", "value"]
         rows = train.select(*columns, F.lit(False).alias("is_val"))
@@ -47,7 +67,7 @@ class FeatureRegressor(Model):
         sums, counts = materialize_measured(
             sums.agg(F.sum("value").alias("total"), F.count("*").alias("n")), n_val=F.count_if("is_val")
         )
-        estimator = self.estimator(counts["n_val"] > 0)
+        estimator = self._configured(counts["n_val"] > 0)
         holds_out_val = estimator.hasParam("validationIndicatorCol") and estimator.isSet("validationIndicatorCol")
 
         genes = load_embedding(spark, self.embedding, self.data_dir, self.symbol_prefix, self.pca_dimensions)
@@ -64,14 +84,10 @@ class FeatureRegressor(Model):
         # Estimators sample by partition, so a fixed arrangement makes a seed give the same model every time.
         arranged = merged.repartition(counts["n"] // _EXAMPLES_PER_TASK + 1, *key).sortWithinPartitions(key)
         examples = self._features.with_symbol_vectors(arranged).dropna(subset=list(FEATURE_COLUMNS))
-        features = array_to_vector(F.concat(*FEATURE_COLUMNS)).alias("features")
-        return examples.select(features, "label", "weight", "is_val")
+        return self._features.assembled(examples).select("features", "label", "weight", "is_val")
 
     def _predict(self, rows: DataFrame) -> DataFrame:
-        features = F.concat(*FEATURE_COLUMNS)
-        filled = F.coalesce(features, zeros(self._regressor.stages[0].numFeatures))
-        embedded = self._features.add_to(rows).withColumn("features", array_to_vector(filled))
-        predicted = self._regressor.transform(embedded)
+        predicted = self._regressor.transform(self._features.assembled(self._features.add_to(rows)))
         is_known = F.col("context_vector").isNotNull() & F.col("readout_vector").isNotNull()
         return predicted.select(*rows.columns, F.when(is_known, F.col("prediction")).alias("prediction"))
 
@@ -114,4 +130,5 @@ class LeastSquares(FeatureRegressor):
 
     def estimator(self, has_val: bool) -> Estimator:
         # One-hot contexts and the intercept are collinear, which makes Spark solve the normal equations iteratively.
-        return LinearRegression(solver="normal", regParam=self.ridge, weightCol="weight", maxIter=2000, tol=1e-14)
+        # Beyond 4,096 features it turns to L-BFGS, which keeps the vectors sparse.
+        return LinearRegression(regParam=self.ridge, weightCol="weight", maxIter=2000, tol=1e-14)

@@ -1,17 +1,20 @@
 """Embeddings: tables that give each symbol a vector."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from respframe import files
 from respframe.functions.symbols import with_prefix
 from respframe.functions.vectors import all_finite, collect_ordered, pool, zeros
 from respframe.operators import pca
 from respframe.operators.joins import lookup, replace_values
 from respframe.operators.ordering import sorted_position
 from respframe.operators.vocabulary import Vocabulary, perturbation_pieces
+from respframe.operators.wide_pca import principal_scores
 from respframe.reporting import report
 from respframe.schema import CONTROL
 from respframe.session import materialize
@@ -27,6 +30,22 @@ class Embedding:
     table: DataFrame
     dimensions: Sequence[str] | None = None
 
+    @classmethod
+    def of_scores(cls, table: DataFrame, n_dimensions: int) -> "Embedding":
+        """An embedding of scores on principal axes. The control stays at zero."""
+        return cls(table, [f"PCA_{no}" for no in range(n_dimensions)]).with_zero_control()
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Embedding":
+        return cls(spark.read.parquet(files.literal_path(f"{path}/table")))
+
+    def save(self, path: str) -> None:
+        """Write the symbols and their vectors."""
+        files.replace_table(self.table.select("symbol", "vector"), f"{path}/table")
+
+    def width(self) -> int:
+        return self.table.agg(F.max(F.size("vector"))).first()[0] or 0
+
     def materialized(self) -> "Embedding":
         return replace(self, table=materialize(self.table))
 
@@ -34,13 +53,11 @@ class Embedding:
         """The embedding, computed once. Fails on missing or repeated symbols and on missing or uneven vectors."""
         table = materialize(self.table)
         faults = table.agg(
-            F.count_if(F.col("symbol").isNull()).alias("missing symbols"),
-            (F.count("symbol") - F.count_distinct("symbol")).alias("repeated symbols"),
+            *symbol_faults(),
             F.count_if(~all_finite("vector")).alias("vectors with missing or non-finite values"),
             (F.max(F.size("vector")) - F.min(F.size("vector"))).alias("difference in vector length"),
         )
-        if found := {fault: count for fault, count in faults.first().asDict().items() if count}:
-            raise ValueError(f"invalid embedding: {found}")
+        raise_faults(faults.first().asDict())
         return replace(self, table=table)
 
     def prefixed(self, prefix: str) -> "Embedding":
@@ -55,16 +72,23 @@ class Embedding:
 
     def renamed(self, new_names: DataFrame) -> "Embedding":
         """Replace symbols through an (old, new) table, keeping `old_symbol`. Of rows that merge, the first stays."""
-        rows = self.table.withColumn("old_symbol", F.col("symbol"))
-        if "origin" not in rows.columns:
-            rows = rows.withColumn("origin", F.col("symbol"))
-        return replace(self, table=first_per_symbol(replace_values(rows, "symbol", new_names)))
+        return replace(self, table=rename_symbols(self.table, new_names))
 
     def reduced(self, n_dimensions: int) -> "Embedding":
         """The scores on the principal axes of the standardised dimensions. The control stays at zero."""
-        axes = pca.fit_axes(self.table, n_dimensions)
-        table = self.table if axes is None else self.table.withColumn("vector", pca.scores(axes))
-        return Embedding(table, [f"PCA_{no}" for no in range(n_dimensions)]).with_zero_control()
+        if self.width() > pca.MAX_WIDTH:
+            entries = self.verified().table.select("symbol", F.posexplode("vector").alias("dimension", "value"))
+            table = principal_scores(self.table, entries.where(F.col("value") != 0), n_dimensions)
+        else:
+            axes = pca.fit_axes(self.table, n_dimensions)
+            table = self.table if axes is None else self.table.withColumn("vector", pca.scores(axes))
+        return Embedding.of_scores(table, n_dimensions)
+
+    def mean_vectors(self, names: DataFrame) -> DataFrame:
+        """For distinct `perturbation` names, their components' mean as a Spark ML `vector`. Unknown ones are zeros."""
+        unknown = zeros(self.table.select(F.max(F.size("vector"))).scalar(), "float")
+        pooled = pool_components(names, self.table, unknown, ["mean"])
+        return pooled.select("perturbation", array_to_vector("mean_vector").alias("vector"))
 
     def numbered(self) -> DataFrame:
         """The table with `row_no`: the control first, then the other symbols in order."""
@@ -80,6 +104,25 @@ class Embedding:
         return coded.where(F.col("code").isNotNull()).select("code", "symbol", "vector")
 
 
+def symbol_faults() -> list[Column]:
+    """Aggregates that count what can be wrong with the symbols of an embedding."""
+    repeated = F.count("symbol") - F.count_distinct("symbol")
+    return [F.count_if(F.col("symbol").isNull()).alias("missing symbols"), repeated.alias("repeated symbols")]
+
+
+def raise_faults(counts: Mapping[str, int | None]) -> None:
+    if found := {fault: count for fault, count in counts.items() if count}:
+        raise ValueError(f"invalid embedding: {found}")
+
+
+def rename_symbols(table: DataFrame, new_names: DataFrame) -> DataFrame:
+    """One row per symbol after replacing symbols through an (old, new) table, with its `old_symbol`."""
+    rows = table.withColumn("old_symbol", F.col("symbol"))
+    if "origin" not in rows.columns:
+        rows = rows.withColumn("origin", F.col("symbol"))
+    return first_per_symbol(replace_values(rows, "symbol", new_names))
+
+
 def first_per_symbol(rows: DataFrame) -> DataFrame:
     """For each symbol the row of lowest `origin`, with `n_lines` counting all the source lines behind it."""
     others = [name for name in rows.columns if name not in ("symbol", "n_lines")]
@@ -88,15 +131,6 @@ def first_per_symbol(rows: DataFrame) -> DataFrame:
     return first.select("symbol", "first.*", "n_lines")
 
 
-def membership_embedding(members: DataFrame, gene_sets: Sequence[str]) -> Embedding:
-    """From (gene_set, symbol) rows, a 0/1 vector for every symbol that tells which of `gene_sets` list it."""
-    names = F.lit(list(gene_sets)).cast("array<string>")
-    placed = members.withColumn("place", F.array_position(names, F.col("gene_set")) - 1)
-    vector = F.transform(names, lambda _, place: F.array_contains("places", place).cast("float"))
-    places = placed.groupBy("symbol").agg(F.collect_set("place").alias("places"))
-    return Embedding(places.select("symbol", vector.alias("vector")), list(gene_sets))
-
-
 def pool_components(names: DataFrame, vectors: DataFrame, default: Column, poolings: Sequence[str]) -> DataFrame:
     """For rows with distinct `perturbation`, pool the (symbol, vector) rows of its components.
 

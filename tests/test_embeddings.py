@@ -134,5 +134,5 @@ def test_a_users_gene_set_file_becomes_an_embedding(spark, tmp_path, monkeypatch
     monkeypatch.setattr(embedding_files, "EMBEDDINGS", embedding_files.EMBEDDINGS.copy())
     (tmp_path / "own.gmt").write_text("small\tlink\tA\nempty\tlink\nlarge\tlink\tA\tB\n")
     register_gene_sets("own", str(tmp_path / "own.gmt"))
-    embedding = load_embedding(spark, "own", "no data folder needed")
+    embedding = load_embedding(spark, "own", "no data folder needed").dense()
     assert dict(embedding.table.collect()) == {"A": [1, 1], "B": [1, 0]} and embedding.dimensions == ["large", "small"]
