@@ -1,15 +1,34 @@
-"""Metrics as aggregate expressions, so that one scoring pass yields all of them for all splits."""
+"""Metrics by name. Most are aggregate expressions, so that one scoring pass yields all of them for all splits.
+
+A `TableMetric` may be any other calculation. Rows are then still scored once, and written for its passes to read.
+"""
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from functools import update_wrapper
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from respframe.models.base import Model
 from respframe.registry import Registry
+from respframe.schema import require_columns
+from respframe.session import materialize
+
+
+class TableMetric:
+    """Marks a function as a metric over whole tables, for ranks, groups and anything else that takes several passes.
+
+    It is given all predicted rows, with `value`, `prediction` and every other column, and the names of the columns
+    that tell models and splits apart. It returns a `score` per value of those; further columns are logged beside it.
+    """
 
-Metric = Callable[[Column, Column], Column]
+    def __init__(self, compute: Callable[[DataFrame, list[str]], DataFrame]):
+        self.compute = compute
+        update_wrapper(self, compute)
+
+
+Metric = Callable[[Column, Column], Column] | TableMetric
 METRICS: Registry[Metric] = Registry("metric")
 
 # Means of equal numbers can differ in their last bits; differences this small, relatively, are no variation.
@@ -47,29 +66,39 @@ def squared_error(truth: Column, prediction: Column) -> Column:
     return (truth - prediction) * (truth - prediction)
 
 
-def metric_columns(metrics: Registry[Metric] = METRICS) -> list[Column]:
-    """Aggregates over `value` and `prediction`: `n_rows` with a prediction and each metric to 4 decimals."""
-    prediction = F.col("prediction")
-    truth = F.when(prediction.isNotNull(), F.col("value"))
-    # The nudge makes exact halves round the same way whatever the order of summation.
-    scores = [F.round(metric(truth, prediction) + 1e-10, 4).alias(name) for name, metric in metrics.items()]
-    return [F.count(prediction).alias("n_rows"), *scores]
-
-
 def evaluate(
     scored: DataFrame, by: Sequence[str], metrics: Registry[Metric] = METRICS, extra: Sequence[Column] = ()
 ) -> DataFrame:
-    """Per group: the metrics, `n_left_out` (its rows without a prediction) and any `extra` aggregates."""
-    n_left_out = F.count_if(F.col("prediction").isNull()).alias("n_left_out")
-    return scored.groupBy(*by).agg(*metric_columns(metrics), n_left_out, *extra)
+    """Per group: `n_rows` with a prediction, each metric to 4 decimals, `n_left_out` and any `extra` aggregates."""
+    over_tables = {name: metric for name, metric in metrics.items() if isinstance(metric, TableMetric)}
+    aggregates = [(name, metric) for name, metric in metrics.items() if name not in over_tables]
+    if over_tables:
+        scored = materialize(scored)
+    prediction = F.col("prediction")
+    truth = F.when(prediction.isNotNull(), F.col("value"))
+    scores = scored.groupBy(*by).agg(
+        F.count(prediction).alias("n_rows"),
+        *[_rounded(metric(truth, prediction)).alias(name) for name, metric in aggregates],
+        F.count_if(prediction.isNull()).alias("n_left_out"),
+        *extra,
+    )
+    # Inside a struct, a null group key equals itself.
+    group = {"_group": F.struct(F.lit(0), *by)}
+    for name, metric in over_tables.items():
+        table = metric.compute(scored.where(prediction.isNotNull()), list(by))
+        require_columns(table, [*by, "score"], f"the result of the metric {name}")
+        table = table.withColumns(group | {"score": _rounded(F.col("score"))}).withColumnRenamed("score", name)
+        scores = scores.withColumns(group).join(table.drop(*by), "_group", "left").drop("_group")
+    return scores
 
 
 def leaderboard(models: Mapping[str, Model], held_out: DataFrame, metrics: Registry[Metric] = METRICS) -> DataFrame:
     """The metrics of several fitted models per `model_id` and `split`, from one pass over the held-out rows."""
+    columns = held_out.columns
     for model_no, model in enumerate(models.values()):
         held_out = model.predict(held_out).withColumnRenamed("prediction", f"prediction_{model_no}")
     predictions = [F.col(f"prediction_{model_no}").alias(name) for model_no, name in enumerate(models)]
-    scored = held_out.unpivot(["split", "value"], predictions, "model_id", "prediction")
+    scored = held_out.unpivot(columns, predictions, "model_id", "prediction")
     return evaluate(scored, ["model_id", "split"], metrics).where(F.col("n_rows") > 0).drop("n_left_out")
 
 
@@ -86,5 +115,10 @@ def errors_by_context(scored: DataFrame) -> DataFrame:
     return totals.select("scope", F.coalesce("context", F.lit("")).alias("context"), "n_rows", "sum_sq", "rmse")
 
 
+def _rounded(score: Column) -> Column:
+    """The nudge makes exact halves round the same way whatever the order of summation."""
+    return F.round(score + 1e-10, 4)
+
+
 def _is_constant(number: Column) -> Column:
     return F.max(number) - F.min(number) <= _NOISE * F.abs(F.max(number))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from respframe.experiments import exports
 from respframe.experiments.evaluation import evaluate_networks
-from respframe.models import METRICS, MODELS, create_model, leaderboard
+from respframe.models import METRICS, MODELS, create_model, leaderboard, table_metrics
 from respframe.models.baselines import fit_baselines
 from respframe.models.ensembles import ensemble_predictions
 from respframe.models.metrics import errors_by_context
@@ -20,6 +20,7 @@ from respframe.plans.inputs import (
     saved_network,
 )
 from respframe.reporting import report
+from respframe.schema import RESPONSE_COLUMNS
 from respframe.session import scratch_folder
 from respframe.sources.tables import read_table
 
@@ -81,6 +82,17 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return lower_case_columns(evaluate_networks(weights, held_out, scratch_folder(spark, "evaluations")))
 
 
+def evaluate_rank_and_group_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every saved network by rank correlation and by mean correlation per profile; log both beside the rest."""
+    metrics = METRICS.copy()
+    metrics.add("spearman", table_metrics.spearman)
+    metrics.add("profile_pearson", table_metrics.profile_pearson)
+    weights = read_table(spark, data_dir, "model_weights")
+    held_out = of_splits(modelling_rows(spark, data_dir), "val", "test").select(*RESPONSE_COLUMNS, "split")
+    scores = evaluate_networks(weights, held_out, scratch_folder(spark, "evaluations"), metrics)
+    return scores.select("model", "trial", "split", "n_rows", "spearman", "n_profiles", "profile_pearson")
+
+
 def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each row with all trials of each saved model, and give their mean and spread."""
     scored = ensemble_predictions(responses(spark, data_dir), read_table(spark, data_dir, "model_weights"))

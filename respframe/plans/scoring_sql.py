@@ -117,6 +117,32 @@ WITH {MODELLING}, held_out AS (FROM modelling WHERE split <> 'train'), {forward_
 SELECT model, trial, split, {METRICS} FROM held_out JOIN predictions USING (row_id) GROUP BY model, trial, split
 """
 
+
+def _mean_rank(number: str) -> str:
+    ordered = f"OVER (PARTITION BY model, trial, split ORDER BY {number})"
+    return f"(rank() {ordered} + count(*) {ordered}) / 2"
+
+
+RANK_AND_PROFILE_SCORES = f"""
+WITH {MODELLING}, held_out AS (FROM modelling WHERE split <> 'train'), {forward_pass("held_out", "true")},
+scored AS (
+    SELECT *, {_mean_rank("value")} AS true_rank, {_mean_rank("prediction")} AS predicted_rank
+    FROM held_out JOIN (SELECT * REPLACE (round(prediction, 11) AS prediction) FROM predictions) USING (row_id)
+),
+profiles AS (
+    SELECT model, trial, split, count(*) AS n_profiles, avg(correlation) AS mean
+    FROM (SELECT model, trial, split, corr(value, prediction) AS correlation
+          FROM scored GROUP BY model, trial, split, dataset, context, perturbation
+          HAVING min(value) < max(value) AND min(prediction) < max(prediction))
+    GROUP BY ALL
+)
+SELECT model, trial, split, n_rows, round(coalesce(correlation, 'NaN') + 1e-10, 4) AS spearman,
+       coalesce(n_profiles, 0) AS n_profiles, round(coalesce(mean, 'NaN') + 1e-10, 4) AS profile_pearson
+FROM (SELECT model, trial, split, count(*) AS n_rows, corr(true_rank, predicted_rank) AS correlation
+      FROM scored GROUP BY ALL)
+LEFT JOIN profiles USING (model, trial, split)
+"""
+
 _COMBINABLE = f"model NOT IN (SELECT model FROM ({VOCABULARY_DIFFERENCES}) WHERE NOT is_equal)"
 
 ENSEMBLE_PREDICTIONS = f"""
