@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 from respframe import files
 from respframe.experiments.data import DataConfig, DataSource
 from respframe.experiments.grids import data_config_checks
-from respframe.experiments.results import EVALUATION_LOG, TRAINING_LOG, logs_named
+from respframe.experiments.results import EVALUATION_LOG, TRAINING_LOG, current_run_files, logs_named
 from respframe.functions.documents import field
 from respframe.functions.symbols import folder_name
 from respframe.models.base import MODEL_FILE, Model, load_trained_model
 from respframe.models.ensembles import trial_predictions
-from respframe.models.metrics import METRICS, evaluate, squared_error
+from respframe.models.metrics import METRICS, Metric, evaluate, squared_error
 from respframe.models.network.weights import Network
 from respframe.operators.joins import stack
 from respframe.operators.labels import Folds
+from respframe.registry import Registry
 from respframe.reporting import report
 from respframe.session import collect_metadata, materialize, run_concurrently
-from respframe.sources.text_files import read_documents
 
 MODEL_FOLDER = "model"
 EvaluationLog = dict[str, dict[str, float | None]]
@@ -63,12 +63,12 @@ def reevaluate_runs(
 ) -> list[str]:
     """Evaluate every saved model below `results_root` on today's rows of its data config. Returns the run folders.
 
-    A model counts only if its run's training log names that very save. Runs that share a data config share one read
-    of its rows. Data configs that name a store need no `source`.
+    A model counts only if its run's training log names that very save, and no later sweep has replaced the run. Runs
+    that share a data config share one read of its rows. Data configs that name a store need no `source`.
     """
     if not files.is_folder(spark, results_root):
         raise NotADirectoryError(results_root)
-    documents = read_documents(spark, results_root, f"{{{TRAINING_LOG},{MODEL_FILE}}}")
+    documents = current_run_files(spark, results_root, TRAINING_LOG, MODEL_FILE)
     run_of_model, save_id = F.regexp_replace("run_dir", f"/?{MODEL_FOLDER}$", ""), field("log", "save_id")
     saved = logs_named(documents, MODEL_FILE).select(run_of_model.alias("run_dir"), save_id.alias("save_id"))
     runs = logs_named(documents, TRAINING_LOG).withColumn("save_id", save_id).join(saved, saved.columns, "left_semi")
@@ -93,10 +93,12 @@ def _rescore(run_dir: str, folds: Folds, train_mean: float | None) -> None:
     evaluate_model(model, folds, run_dir, train_mean)
 
 
-def evaluate_networks(model_weights: DataFrame, held_out: DataFrame, logs_root: str) -> DataFrame:
+def evaluate_networks(
+    model_weights: DataFrame, held_out: DataFrame, logs_root: str, metrics: Registry[Metric] = METRICS
+) -> DataFrame:
     """The metrics of every network in a weight table per `split`, from one pass. Each network's log is rewritten."""
     scored = trial_predictions(held_out, Network.restore_all(model_weights))
-    scores = materialize(evaluate(scored, ["model", "trial", "split"]))
+    scores = materialize(evaluate(scored, ["model", "trial", "split"], metrics))
     per_split = F.collect_list(F.struct([name for name in scores.columns if name not in ("model", "trial")]))
     per_network = scores.groupBy(folder_name("model"), "trial").agg(per_split)
     for folder, trial, splits in collect_metadata(per_network, "networks"):
@@ -107,7 +109,7 @@ def evaluate_networks(model_weights: DataFrame, held_out: DataFrame, logs_root:
 
 def logged_scores(spark: SparkSession, results_root: str) -> DataFrame:
     """One row per run below `results_root` and scored split: its parsed `training` log and the logged figures."""
-    documents = read_documents(spark, results_root, "*_log.json")
+    documents = current_run_files(spark, results_root, TRAINING_LOG, EVALUATION_LOG)
     training = logs_named(documents, TRAINING_LOG).select("run_dir", F.col("log").alias("training"))
     figures = F.col("log").cast("map<string, map<string, double>>")
     splits = logs_named(documents, EVALUATION_LOG).select(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from respframe import files
+from respframe.experiments.results import TRAINING_LOG
 from respframe.functions.numbers import floor_div, is_finite
 from respframe.functions.symbols import folder_name, is_informative, perturbation_type
 from respframe.models.base import MODEL_FILE, load_trained_model
@@ -76,13 +77,18 @@ def read_vectors(spark: SparkSession, path: str) -> DataFrame:
 
 
 def sibling_trials(spark: SparkSession, model_path: str) -> dict[int, Network]:
-    """All trials of the saved network at '<config>/trial_<n>/model', found in the neighbouring trial folders."""
-    config_dir, _, model_folder = model_path.rstrip("/").rsplit("/", 2)
+    """All trials of the saved network at '<config>/trial_<n>/model': its neighbours that the same sweep trained."""
+    config_dir, own_name, model_folder = model_path.rstrip("/").rsplit("/", 2)
     saved = files.matches(spark, f"{files.literal_path(config_dir)}/trial_*/{model_folder}/{MODEL_FILE}")
-    names = sorted(path.split("/")[-3] for path in saved)
+
+    def sweep_of(name: str) -> str | None:
+        log = f"{config_dir}/{name}/{TRAINING_LOG}"
+        return files.read_json(spark, log).get("sweep_id") if files.exists(spark, log) else None
+
     return {
         int(name.removeprefix("trial_")): load_trained_model(spark, f"{config_dir}/{name}/{model_folder}").network
-        for name in names
+        for name in sorted(path.split("/")[-3] for path in saved)
+        if sweep_of(name) == sweep_of(own_name)
     }
 
 

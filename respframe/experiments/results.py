@@ -15,6 +15,7 @@ from respframe.sources.text_files import read_documents
 
 TRAINING_LOG = "training_log.json"
 EVALUATION_LOG = "evaluation_log.json"
+CURRENT_SWEEP = "current_sweep.json"
 
 LOGGED_METRICS = ("RMSE", "MAE", "R2", "Pearson")
 # The metrics that rank runs, in order of precedence, and whether lower is better.
@@ -26,11 +27,25 @@ _HELD_OUT = ("test", "val")
 def logs_named(run_files: DataFrame, *names: str) -> DataFrame:
     """`run_dir`, `name` and parsed `log` of the files with these names. `log` is null if a file is unreadable."""
     name = F.substring_index("path", "/", -1)
-    run_dir = F.regexp_replace("path", r"/?[^/]*\z", "")
+    run_dir = _parent(F.col("path"))
     named = run_files.where(name.isin(*names))
     return named.select(run_dir.alias("run_dir"), name.alias("name"), parse_object("body").alias("log"))
 
 
+def current_run_files(spark: SparkSession, results_root: str, *names: str) -> DataFrame:
+    """The (path, body) of the files with these names below `results_root`, but for the logs of replaced runs.
+
+    A run is replaced if the sweep that its training log names is no longer the current one of its results folder.
+    """
+    documents = read_documents(spark, results_root, f"{{{','.join({*names, TRAINING_LOG, CURRENT_SWEEP})}}}")
+    sweep_id = field("log", "sweep_id")
+    sweeps = logs_named(documents, CURRENT_SWEEP).select(F.col("run_dir").alias("sweep_dir"), sweep_id.alias("current"))
+    runs = logs_named(documents, TRAINING_LOG).withColumn("sweep_dir", _parent(_parent(F.col("run_dir"))))
+    replaced = runs.join(sweeps, "sweep_dir").where(sweep_id != F.col("current")).select("run_dir")
+    wanted = documents.where(F.substring_index("path", "/", -1).isin(*names))
+    return wanted.withColumn("run_dir", _parent(F.col("path"))).join(replaced, "run_dir", "anti").drop("run_dir")
+
+
 def evaluated_runs(run_files: DataFrame) -> DataFrame:
     """One row per run that has both logs and held rows out, with its settings and scores such as `rmse_val`."""
     logs, counts = materialize_measured(
@@ -67,7 +82,7 @@ def write_results_table(runs: DataFrame, csv_path: str) -> DataFrame:
 
 def process_results(spark: SparkSession, results_root: str) -> DataFrame:
     """Gather the logs at any depth below `results_root` into the tables 'results.csv' and 'best_runs.csv' there."""
-    runs = evaluated_runs(read_documents(spark, results_root, "*_log.json"))
+    runs = evaluated_runs(current_run_files(spark, results_root, TRAINING_LOG, EVALUATION_LOG))
     files.write_csv(best_runs(runs), f"{results_root}/best_runs.csv")
     return write_results_table(runs, f"{results_root}/results.csv")
 
@@ -132,6 +147,10 @@ def learning_curves(run_files: DataFrame) -> DataFrame:
     )
 
 
+def _parent(path: Column) -> Column:
+    return F.regexp_replace(path, r"/?[^/]*\z", "")
+
+
 def _score_name(metric: str, split: str) -> str:
     return f"{metric.lower()}_{split}"
 

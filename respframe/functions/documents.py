@@ -1,6 +1,6 @@
 """JSON documents of open shape, read through Spark's VARIANT type."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from respframe.functions import ColumnLike
@@ -13,8 +13,9 @@ def parse_object(text: ColumnLike) -> Column:
 
     Spark's parser stops after the first value. So the text is parsed as the first element of a list whose second must
     turn out to be the text's own digest, which nothing that trails the object can imitate. Of repeated keys the last
-    counts if `spark.sql.variant.allowDuplicateKeys` is set, as in `get_session`; otherwise they make a text unreadable.
+    counts. Spark offers that only as a setting, which is switched on here so that every session reads a file alike.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
     is_whole = F.regexp_like(text, F.lit(r"\A\s*\{")) & (F.try_variant_get(enclosed, "$[1]", "string") == F.md5(text))
     return F.when(is_whole, F.try_variant_get(enclosed, "$[0]", "variant"))

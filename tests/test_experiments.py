@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from respframe import cli, files
 from respframe.experiments import exports
 from respframe.experiments.data import DataSource
-from respframe.experiments.evaluation import reevaluate_runs
-from respframe.experiments.results import config_groups
+from respframe.experiments.evaluation import logged_scores, reevaluate_runs
+from respframe.experiments.results import config_groups, process_results
 from respframe.experiments.sweeps import load_sweep, plan_runs, run_sweep, shipped_sweeps
 from respframe.models.network.weights import Network
 from respframe.plans import runs
 from respframe.plans.inputs import responses
 from respframe.sources.tables import read_table
 from respframe.sources.text_files import read_documents
+from tests.comparison import tuples
 
 EVERYTHING = {"training_contexts": "", "val_and_test_from": "all"}
 
@@ -75,6 +76,8 @@ def test_axes_may_hold_any_json(spark):
         (sweep_of(EVERYTHING, "oracle"), "unknown model"),
         (sweep_of(EVERYTHING, "network", optimizer_name=["SGD", "Lion"]), "unknown optimizer"),
         (sweep_of({"shard_root": "somewhere"}, "global_mean"), "half_store"),
+        (sweep_of(EVERYTHING, "global_mean", depth=2), "does not take"),
+        (sweep_of(EVERYTHING, "boosted_trees", data_dir="", maxBins=8, l2_leaf=1), "takes 'l2_leaf'"),
         ({"data_configs": []}, "lacks the lists"),
     ],
 )
@@ -92,9 +95,12 @@ def test_from_raw_rows_to_exported_predictions_on_the_command_line(spark, data_d
     store, results, out, config = (tmp_path / name for name in ("store", "results", "export", "sweep.yaml"))
     cli.run(spark, ["store", data_dir, str(store)])
     cli.run(spark, ["compact", str(store)])
-    cli.run(spark, ["batches", str(store), str(tmp_path / "batches"), "--sources", "atlas_", "--nodes", "2"])
+    atlas = sorted(path.name.removeprefix("folder=") for path in store.glob("folder=atlas_*"))
+    cli.run(spark, ["fetch", str(store), str(tmp_path / "controls"), "--pieces", "Control", "--sources", *atlas])
+    assert spark.read.parquet(str(tmp_path / "controls")).select(F.every(F.expr("dataset LIKE 'atlas%'"))).first()[0]
+    cli.run(spark, ["batches", str(store), str(tmp_path / "batches"), "--sources", *atlas, "--nodes", "2"])
     assert len(list(tmp_path.glob("batches/epoch=1/node=*/worker=0"))) == 2
-    data_config = {"shard_root": str(store), "data_sources": ["atlas_"], "val_and_test_from": "ALL"}
+    data_config = {"shard_root": str(store), "data_sources": atlas, "val_and_test_from": "ALL"}
     config.write_text(yaml.safe_dump(sweep_of(data_config, "network", embedding_dim=2, hidden_dim=4, max_epochs=1)))
     cli.run(spark, ["train", str(config), str(results)])
     with pytest.raises(FileExistsError):
@@ -134,13 +140,30 @@ def test_an_export_needs_equal_vocabularies_and_samples_beyond_its_limit(spark,
     assert sampled.agg(F.count_distinct("perturbation"), F.count("std_dev")).first() == (3, 0)
 
 
-def test_a_model_left_over_from_an_earlier_run_is_not_scored(spark, frame, tmp_path):
+@pytest.fixture
+def source(spark, frame):
     schema = "context string, perturbation string, readout string, value double, split string"
-    source = DataSource(spark, frame(schema, [("c", "p", "r", 1.0, split) for split in ("train", "val")]))
+    return DataSource(spark, frame(schema, [("c", "p", "r", 1.0, split) for split in ("train", "val")]))
+
+
+def test_a_model_left_over_from_an_earlier_run_is_not_scored(spark, source, tmp_path):
     sweep = sweep_of(EVERYTHING, "global_mean")
-    first, _ = sorted(run_sweep(sweep, source, str(tmp_path)))
-    unsaved = {"environment_configs": [{"trial": 2}], "model_configs": [{"model_id": "global_mean", "model_args": {}}]}
-    run_sweep(sweep | unsaved, source, str(tmp_path), replace=True)
-    assert len(list(tmp_path.rglob("model.json"))) == 2 and reevaluate_runs(spark, str(tmp_path), source) == [first]
+    saved = sorted(run_sweep(sweep, source, str(tmp_path)))
+    assert reevaluate_runs(spark, str(tmp_path), source) == saved
+    unsaved = {"model_configs": [{"model_id": "global_mean", "model_args": {}}]}
+    assert sorted(run_sweep(sweep | unsaved, source, str(tmp_path), replace=True)) == saved
+    assert len(list(tmp_path.rglob("model.json"))) == 2 and reevaluate_runs(spark, str(tmp_path), source) == []
     with pytest.raises(NotADirectoryError):
-        reevaluate_runs(spark, f"{first}/training_log.json")
+        reevaluate_runs(spark, f"{saved[0]}/training_log.json")
+
+
+def test_a_sweep_that_replaces_another_shows_only_its_own_runs(spark, source, tmp_path):
+    kept = run_sweep(sweep_of(EVERYTHING, "global_mean"), source, f"{tmp_path}/kept")
+    run_sweep(sweep_of(EVERYTHING, "global_mean"), source, f"{tmp_path}/redone")
+    with pytest.raises(ValueError, match="no context matches"):
+        run_sweep(sweep_of({"training_contexts": "x"}, "global_mean"), source, f"{tmp_path}/kept", replace=True)
+    new = run_sweep(sweep_of(EVERYTHING, "readout_mean"), source, f"{tmp_path}/redone", replace=True)
+
+    assert tuples(process_results(spark, f"{tmp_path}/redone"), "model_id") == [("readout_mean",)] * 2
+    logged = [f"{tmp_path}/{run_dir}" for (run_dir,) in tuples(logged_scores(spark, str(tmp_path)), "run_dir")]
+    assert logged == reevaluate_runs(spark, str(tmp_path), source) == sorted(kept + new)
