@@ -4,11 +4,12 @@ import sys
 
 from pyspark import cloudpickle
 
-from respframe.models import METRICS, MODELS, Model, create_model, list_models, load_trained_model
+from respframe.models import METRICS, MODELS, Model, TableMetric, create_model, list_models, load_trained_model
 from respframe.operators.embeddings import Embedding
 from respframe.operators.labels import Folds, three_folds, two_folds
 from respframe.operators.matrix import Matrix
 from respframe.operators.preprocessing import PREPROCESSINGS
+from respframe.operators.sparse_embeddings import SparseEmbedding
 from respframe.operators.vocabulary import Vocabulary
 from respframe.schema import CONTROL
 from respframe.session import get_session, release_scratch
@@ -30,6 +31,8 @@ __all__ = [
     "Matrix",
     "Model",
     "ShardStore",
+    "SparseEmbedding",
+    "TableMetric",
     "Vocabulary",
     "create_model",
     "get_session",

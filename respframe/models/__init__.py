@@ -2,9 +2,10 @@
 
 from respframe.models.base import MODELS, Model, NotFittedError, create_model, list_models, load_trained_model
 from respframe.models.baselines import ControlValue, GlobalMean, ReadoutMean
-from respframe.models.metrics import METRICS, evaluate, leaderboard
+from respframe.models.metrics import METRICS, TableMetric, evaluate, leaderboard
 from respframe.models.network.model import ResponseNetwork
 from respframe.models.regressors import BoostedTrees, FeatureRegressor, LeastSquares
+from respframe.models.stages import ResponseRegressionModel, ResponseRegressor, SymbolEncoder, SymbolEncoderModel
 
 __all__ = [
     "METRICS",
@@ -18,6 +19,11 @@ __all__ = [
     "NotFittedError",
     "ReadoutMean",
     "ResponseNetwork",
+    "ResponseRegressionModel",
+    "ResponseRegressor",
+    "SymbolEncoder",
+    "SymbolEncoderModel",
+    "TableMetric",
     "create_model",
     "evaluate",
     "leaderboard",
