@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from respframe.models.network.scoring import Scorer
 from respframe.plans.inputs import labelled_pairs, labelled_source_hash, saved_network
-from respframe.plans.storage import FOLDER_SPLIT, checksums
+from respframe.plans.storage import catalog_checksums, checksums
 from respframe.session import materialize, scratch_folder
 from respframe.sources.signatures import read_long_files
 from respframe.sources.store import ShardStore
 from respframe.sources.tables import read_table
-from respframe.streaming import jobs
+from respframe.streaming import jobs, windows
 from respframe.streaming.backfill import DELIVERIES, backfill
 
 
@@ -30,10 +30,7 @@ def stream_shard_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     source = labelled_source_hash(spark, data_dir)
     job = partial(jobs.store_arrivals, pairs=pairs, store=store, source_hash=source, compact_every=DELIVERIES)
     backfill(spark, data_dir, "responses", job)
-    catalog = store.catalog()
-    listed = catalog.groupBy(FOLDER_SPLIT).agg(F.sum("n_rows").alias("catalog_rows"))
-    summary = checksums(store.read_folders(catalog)).join(listed, FOLDER_SPLIT)
-    return summary.select(*FOLDER_SPLIT, "n_rows", "catalog_rows", "abs_sum")
+    return catalog_checksums(store)
 
 
 def stream_score_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +45,11 @@ def stream_context_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer, out_dir = Scorer([saved_network(spark, data_dir)]), scratch_folder(spark, "errors")
     backfill(spark, data_dir, "responses", partial(jobs.track_errors, scorer=scorer, out_dir=out_dir))
     return jobs.published_errors(spark, out_dir)
+
+
+def stream_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total events per type and day of their own time as they arrive. Late and untimed ones get a null day."""
+    out_dir = scratch_folder(spark, "windows")
+    job = partial(windows.track_windows, out_dir=out_dir, time="ts", key="event_type")
+    backfill(spark, data_dir, "events", job, time="ts")
+    return windows.window_totals(spark, out_dir).withColumnRenamed("key", "event_type")

@@ -31,3 +31,9 @@ WITH {forward_pass("responses", PRODUCTION_NETWORK)}
 SELECT context, count(*) AS n_rows, sum((value - prediction) ^ 2) AS sum_sq, sqrt(sum_sq / n_rows) AS rmse
 FROM responses JOIN predictions USING (row_id) WHERE isfinite(value) GROUP BY context
 """
+
+DAILY_EVENT_TOTALS = """
+SELECT date_trunc('day', ts)::TIMESTAMP AS window_start, event_type, count(*) AS n_rows,
+       coalesce(sum(value) FILTER (isfinite(value)), 0) AS total
+FROM events GROUP BY ALL
+"""

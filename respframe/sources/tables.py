@@ -38,6 +38,7 @@ SCHEMAS = {
     "vector_lines": _LINES,
     "annotation_lines": _LINES,
     "run_files": "path string, body string",
+    "events": "event_id long, ts timestamp_ntz, event_type string, value double",
 }
 
 # These tables may also be given as a folder of the original text files.

@@ -2,27 +2,35 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from respframe.functions.numbers import floor_div
 from respframe.session import hadoop_path, scratch_folder, spread
 from respframe.sources.tables import read_table
 from respframe.streaming.jobs import read_arrivals
+from respframe.streaming.windows import microseconds
 
 DELIVERIES = 3
 
 
 def backfill(
-    spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, str], None], deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    job: Callable[[DataFrame, str], None],
+    deliveries: int = DELIVERIES,
+    time: str | None = None,
 ) -> None:
     """Hand all rows of a table to `job(stream, checkpoint)` in several deliveries of files.
 
-    The job is started anew for each delivery and continues from its checkpoint, just as under a scheduler.
+    The job is started anew for each delivery and continues from its checkpoint, just as under a scheduler. With a
+    `time` column the deliveries follow it, so that a watermark finds no row late.
     """
     folder, rows = scratch_folder(spark, "backfill"), read_table(spark, data_dir, table)
     key = rows.columns[0]
-    parts = spread(rows, key).withColumn("part", F.pmod(F.xxhash64(key), F.lit(deliveries)))
-    parts.write.partitionBy("part").parquet(f"{folder}/pending")
+    delivery = F.pmod(F.xxhash64(key), F.lit(deliveries)) if time is None else _period(rows, time, deliveries)
+    spread(rows, key).withColumn("part", delivery).write.partitionBy("part").parquet(f"{folder}/pending")
 
     file_system, inbox = hadoop_path(spark, f"{folder}/inbox")
     file_system.mkdirs(inbox)
@@ -32,3 +40,10 @@ def backfill(
         if file_system.exists(pending) and not file_system.rename(pending, delivered):
             raise OSError(f"could not deliver {pending}")
         job(read_arrivals(spark, f"{folder}/inbox", table), f"{folder}/checkpoint")
+
+
+def _period(rows: DataFrame, time: str, n_periods: int) -> Column:
+    """Which of some equally long periods a row belongs to. Rows without a time go with the first."""
+    moment = microseconds(rows, time)
+    first, last = (end or 0 for end in rows.agg(F.min(moment), F.max(moment)).first())
+    return F.zeroifnull(floor_div(moment - first, (last - first) // n_periods + 1))

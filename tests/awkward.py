@@ -78,6 +78,10 @@ def write_awkward_copy(source_dir: str, target_dir: Path) -> None:
                 ('effect/z.csv', 1, 'line_id,A (1) (22),B (x),A (3)'),
                 ('effect/z.csv', 2, ''),
                 ('effect/z.csv', 7, 'L1,1,n/a,3,4')""",
+        "events": f"""
+            SELECT * REPLACE (CASE WHEN event_id % 97 > 0 THEN ts END AS ts, nullif(event_type, 'view') AS event_type,
+                              {_spoiled("value", "event_id")} AS value)
+            FROM events""",
         "run_files": """
             FROM run_files UNION ALL VALUES
                 ('results/trailing/training_log.json', '{"trial": 1} {"trial": 2}'),
