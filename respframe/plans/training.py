@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,11 @@ from respframe.experiments.results import TRAINING_LOG
 from respframe.experiments.sweeps import load_sweep, record_run, run_sweep
 from respframe.functions.documents import field
 from respframe.functions.numbers import is_finite
-from respframe.models import ResponseNetwork, create_model, load_trained_model
+from respframe.models import ResponseNetwork, ResponseRegressor, SymbolEncoder, create_model, load_trained_model
 from respframe.models.features import FEATURE_COLUMNS, FixedFeatures
 from respframe.models.network.fine_tuning import fine_tune
 from respframe.models.network.weights import Network
-from respframe.operators.joins import stack
+from respframe.operators.joins import lookup, stack
 from respframe.operators.labels import Folds
 from respframe.operators.vocabulary import symbol_counts
 from respframe.plans.genes import KNOCKOUT_PREFIX, PCA_DIMENSIONS
@@ -36,12 +38,12 @@ from respframe.plans.inputs import (
     saved_network,
 )
 from respframe.plans.storage import new_store
-from respframe.schema import CONTROL, FOLDER_KEYS, RESPONSE_COLUMNS
+from respframe.schema import CONTROL, FOLDER_KEYS, POSITION_COLUMNS, RESPONSE_COLUMNS
 from respframe.session import collect_metadata, materialize, run_concurrently, scratch_folder, small_frame
 from respframe.sources.annotations import PATHWAY_FILE
 from respframe.sources.contexts import ContextCache
 from respframe.sources.embedding_files import load_embedding, register_gene_sets
-from respframe.sources.store import POSITION_COLUMNS, ShardStore
+from respframe.sources.store import ShardStore
 from respframe.sources.studies import builtin_contexts
 from respframe.sources.tables import read_table
 
@@ -56,6 +58,12 @@ NARROW_NETWORK = {
     "seed": 17,
 }
 ATLAS_DATASETS = ("atlas_p1", "atlas_p2")
+STUDY_NAMES = {
+    "bead_assay_compound": "compound",
+    "bead_assay_knockout": "knockout",
+    "cell_screen_zscores": "cell",
+    "growth_screen": "growth",
+}
 PREDICTION_COLUMNS = ("row_id", "split", "value", "prediction")
 SCORE_COLUMNS = ("split", "n_rows", "RMSE", "MAE", "R2", "Pearson")
 
@@ -64,7 +72,8 @@ def tree_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fixed features of the training rows: one-hot context, pathway components, random readout vector."""
     train = of_splits(modelling_rows(spark, data_dir), "train")
     features = FixedFeatures.fit(train, load_embedding(spark, "pathways", data_dir, KNOCKOUT_PREFIX, PCA_DIMENSIONS))
-    return features.add_to(train).select("row_id", *FEATURE_COLUMNS, "value")
+    vectors = [vector_to_array(name).alias(name) for name in FEATURE_COLUMNS]
+    return features.add_to(train).select("row_id", *vectors, "value")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +93,64 @@ def train_user_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predicted(model.predict(rows))
 
 
+def train_on_gene_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit ridge regression on unreduced membership in every gene set, as sparse vectors; predict the held-out rows."""
+    register_gene_sets("gene_sets", PATHWAY_FILE)
+    rows, path = _stored_rows(spark, data_dir), scratch_folder(spark, "model")
+    arguments = {"data_dir": data_dir, "embedding": "gene_sets", "pca_dimensions": None, "ridge": 0.1}
+    create_model("least_squares", arguments).fit(of_splits(rows, "train")).save(spark, path)
+    return _predicted(load_trained_model(spark, path).predict(of_splits(rows, "val", "test")))
+
+
+def train_as_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the encoding and a narrow network as one Spark ML pipeline; return its held-out predictions once reloaded."""
+    rows, path = _stored_rows(spark, data_dir), scratch_folder(spark, "pipeline")
+    stages = [SymbolEncoder(), ResponseRegressor("network", **NARROW_NETWORK, max_epochs=10)]
+    Pipeline(stages=stages).fit(rows).save(path)
+    return _predicted(PipelineModel.load(path).transform(of_splits(rows, "val", "test")))
+
+
+def train_on_many_workers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the full-size network on 4 and on 16 workers; return each reloaded model's held-out predictions."""
+    rows, sweep = _stored_rows(spark, data_dir), load_sweep(spark, "network_workers")
+
+    def predictions(run_dir: str) -> DataFrame:
+        model = load_trained_model(spark, f"{run_dir}/{MODEL_FOLDER}")
+        n_workers = F.lit(model.workers).cast("long").alias("n_workers")
+        return _predicted(model.predict(of_splits(rows, "val", "test"))).select(n_workers, "*")
+
+    return stack(map(predictions, run_sweep(sweep, DataSource(spark, rows), scratch_folder(spark, "results"))))
+
+
+def train_across_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw studies, train the network on one growth context alone and pooled with all others; predict every row.
+
+    Rows are held out in that context only, so the two runs' errors on them show whether pooling helps.
+    """
+    registry, cache = builtin_contexts(spark, data_dir), ContextCache(spark, scratch_folder(spark, "contexts"))
+    sweep = load_sweep(spark, "network_across_studies")
+    for config in sweep["data_configs"]:
+        # A small bead assay may have no cell line with enough signatures to be registered.
+        terms = [term for term in config["training_contexts"] if any(term in name for name in registry.names())]
+        config["training_contexts"] = terms or config["training_contexts"]
+    run_dirs = run_sweep(sweep, DataSource(spark, registry=registry, cache=cache), scratch_folder(spark, "results"))
+    origins = [
+        {"context": context_id, "study": STUDY_NAMES.get(study.name), "cell_line": cell_line}
+        for context_id, (study, cell_line) in registry.items()
+    ]
+
+    def predictions(run_dir: str) -> DataFrame:
+        config = files.read_json(spark, f"{run_dir}/{TRAINING_LOG}")["data_config"]
+        rows = registry.load(config["training_contexts"], cache).where(is_finite("value"))
+        scored = load_trained_model(spark, f"{run_dir}/{MODEL_FOLDER}").predict(rows)
+        named = lookup(scored, small_frame(spark, origins, "context string, study string, cell_line string"), "context")
+        fold = F.when(F.col("context") == config["val_and_test_from"], F.col("split")).otherwise("train")
+        measured = ["study", "cell_line", "perturbation", "readout", "value"]
+        return named.select(F.lit(config["name"]).alias("data_config"), *measured, fold.alias("fold"), "prediction")
+
+    return stack(run_concurrently(spark, predictions, run_dirs, at_once=len(run_dirs)))
+
+
 def train_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled responses and, from the store alone, train the network on all folders and on the atlas's.
 
@@ -104,7 +171,7 @@ def train_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     def predictions(run_dir: str) -> DataFrame:
         name = files.read_json(spark, f"{run_dir}/{TRAINING_LOG}")["data_config"]["name"]
         columns = [*RESPONSE_COLUMNS, *POSITION_COLUMNS]
-        held_out = store.read_folders(store.catalog_of(sources[name]), ["val", "test"], columns)
+        held_out = store.read_folders(store.catalog(sources[name]), ["val", "test"], columns)
         scored = load_trained_model(spark, f"{run_dir}/{MODEL_FOLDER}").predict(held_out.where(is_finite("value")))
         place = [F.lit(name).alias("data_config"), *FOLDER_KEYS, *POSITION_COLUMNS]
         return scored.where(F.col("prediction").isNotNull()).select(*place, "split", "value", "prediction")
@@ -167,8 +234,9 @@ def compare_gene_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = materialize(pieces.select("symbol", F.lit(True).alias("is_trained")))
 
     def coverage(name: str) -> DataFrame:
-        genes = load_embedding(spark, name, data_dir, KNOCKOUT_PREFIX).table.join(trained, "symbol", "left")
-        sizes = genes.agg(F.count("*"), F.max(F.size("vector")).cast("long"), F.count("is_trained"))
+        embedding = load_embedding(spark, name, data_dir, KNOCKOUT_PREFIX)
+        genes = embedding.table.join(trained, "symbol", "left")
+        sizes = genes.agg(F.count("*"), F.lit(embedding.width()).cast("long"), F.count("is_trained"))
         return sizes.toDF("n_symbols", "n_dims", "n_covered").withColumn("embedding", F.lit(name))
 
     names = sweep["model_configs"][0]["model_args"]["embedding"]

@@ -51,6 +51,8 @@ STATED_WHOLLY = [
     (storage.slice_rows, storage_sql.MIDDLE_SLICE),
     (storage.slice_stored_rows, storage_sql.STORED_SLICE),
     (storage.compact_store, storage_sql.COMPACTED_STORE),
+    (storage.update_live_store, storage_sql.LIVE_STORE),
+    (storage.fetch_stored_responses, storage_sql.FETCHED_ROWS),
     (batching.sequential_batches, batching_sql.SEQUENTIAL_BATCHES),
     (batching.ragged_batch_offsets, batching_sql.RAGGED_BATCHES),
     (encoding.build_vocabulary, encoding_sql.VOCABULARY),
@@ -77,6 +79,7 @@ STATED_WHOLLY = [
     (scoring.score_saved_model, scoring_sql.NETWORK_PREDICTIONS),
     (scoring.context_validation_rmse, scoring_sql.VALIDATION_ERRORS),
     (scoring.evaluate_saved_models, scoring_sql.NETWORK_SCORES),
+    (scoring.evaluate_rank_and_group_metrics, scoring_sql.RANK_AND_PROFILE_SCORES),
     (scoring.ensemble_scores, scoring_sql.ENSEMBLE_PREDICTIONS),
     (scoring.export_ensemble_predictions, scoring_sql.EXPORTED_PREDICTIONS),
     (scoring.export_learned_vectors, scoring_sql.LEARNED_VECTORS),
@@ -90,6 +93,7 @@ STATED_WHOLLY = [
     (streams.stream_shard_ingest, streams_sql.STORED_TOTALS),
     (streams.stream_score_responses, streams_sql.SCORING_STATUS),
     (streams.stream_context_rmse, streams_sql.CONTEXT_ERRORS),
+    (streams.stream_event_windows, streams_sql.DAILY_EVENT_TOTALS),
 ]
 
 # The last two entries are the column that is random or open, and the laws that it must obey.
