@@ -5,9 +5,8 @@ A configuration says how many items of each size share a bin. The program's size
 
 import numpy as np
 
-_MAX_PRICINGS = 200
 _TOLERANCE = 1e-7
-# The search ends once it is proved to be within this share of the optimum.
+# The search ends once it is proved to be within this share of the optimum, at the latest when no column improves.
 _GAP = 2e-4
 
 
@@ -36,7 +35,7 @@ def solve(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.nda
     # Equal demands would make the simplex method stall on ties.
     demands = demands + np.random.default_rng(0).random(len(sizes)) * 1e-3
     lower_bound = sizes @ demands / capacity
-    for _ in range(_MAX_PRICINGS):
+    while True:
         bins, prices = np.maximum(inverse @ demands, 0), inverse.sum(axis=0)
         columns = _best_configurations(sizes, prices, capacity)
         lower_bound = max(lower_bound, bins.sum() / (prices @ columns).max())

@@ -5,8 +5,10 @@ alone, which has at most one row per possible length, and is joined back. So the
 with no loss at partition borders, while no task sees more than a block of it.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +48,7 @@ def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int = CAPACI
 
     A document is its tokens followed by `end_id`, so a null or empty text is that id alone. Only documents longer than
     `capacity` are cut, into full pieces and a rest. Every row is cut by itself, also if its doc_id is null or repeats.
-    Other columns are ignored.
+    Other columns are ignored. No rows give no pieces.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -55,13 +57,19 @@ def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int = CAPACI
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def _stride(n_pieces: int) -> int:
+    """A step that visits each of so many ranks once. At the golden ratio, no few successive steps land close by."""
+    return next(step for step in count(round(n_pieces * (math.sqrt(5) - 1) / 2)) if math.gcd(step, n_pieces) == 1)
+
+
 def pack_pieces(
     pieces: DataFrame, capacity: int = CAPACITY, n_groups: int = 256, small_share: float = 0.125
 ) -> DataFrame:
     """Every row of `pieces` (doc_id, piece, length) with its `sequence_id` and its gapless `offset` there.
 
     Other columns are carried along, and existing ones of those two names are replaced. Lengths that are null or outside
-    1 to `capacity` raise ValueError. `n_groups` and `small_share` tune `linear_grouping`; more groups waste less.
+    1 to `capacity` raise ValueError. Repeated rows are all packed, as far apart as their length allows. No rows give no
+    rows. `n_groups` and `small_share` tune `linear_grouping`; more groups waste less.
     """
     if not (0 < capacity <= _MAX_CAPACITY and n_groups > 0 and 0 < small_share < 1):
         raise ValueError(f"capacity must be from 1 to {_MAX_CAPACITY}, n_groups positive and small_share a fraction")
@@ -74,7 +82,11 @@ def pack_pieces(
 
     blocks = [F.shiftright("order", 64 - task_count(rows.sparkSession).bit_length())]
     ranked = running_total(rows, "rank", ["order"], blocks, within=["length"])
-    placed = ranked.join(plan, "length").withColumn("nth", F.col("rank") - F.col("first_rank"))
+    # Repeats of a piece have neighbouring ranks, which would put them side by side.
+    strides = [{"length": length, "n": n, "stride": _stride(n)} for length, n in histogram.items()]
+    strides = F.broadcast(small_frame(rows.sparkSession, strides, "length long, n long, stride long"))
+    scattered = ranked.join(strides, "length").withColumn("rank", F.expr("bigint(rank::decimal(19) * stride % n)"))
+    placed = scattered.join(plan, "length").withColumn("nth", F.col("rank") - F.col("first_rank"))
     piece = (
         F.col("piece")
         .withField("sequence_id", F.expr("first_sequence + nth DIV per_sequence"))

@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -51,6 +52,36 @@ def test_plans_come_close_to_the_lower_bound(n_pieces):
     assert n_sequences(Counter(lengths.tolist()), 2048) <= 1.01 * lengths.sum() / 2048 + 1
 
 
+def test_medium_lengths_come_within_half_a_percent_of_the_lower_bound():
+    lengths = np.random.default_rng(0).integers(260, 700, 200_000)
+    assert n_sequences(Counter(lengths.tolist()), 2048) <= 1.005 * lengths.sum() / 2048
+
+
+def test_plans_are_at_most_one_sequence_from_the_exhaustive_optimum():
+    random, excess = np.random.default_rng(2), []
+    for _ in range(40):
+        lengths, counts = random.choice(range(13, 70), 4, replace=False).tolist(), random.integers(1, 9, 4).tolist()
+
+        @cache
+        def fewest(left, lengths=tuple(lengths)):
+            """The fewest sequences for these pieces, and then the least that the last one holds."""
+            options = []
+            for kind in np.flatnonzero(left):
+                used, filled = fewest(tuple(n - (no == kind) for no, n in enumerate(left)))
+                fits = filled + lengths[kind] <= 100
+                options.append((used, filled + lengths[kind]) if fits else (used + 1, lengths[kind]))
+            return min(options, default=(1, 0))
+
+        excess.append(n_sequences(dict(zip(lengths, counts)), 100) - fewest(tuple(counts))[0])
+    assert set(excess) <= {0, 1} and sum(excess) <= 4
+
+
+def test_repeats_of_a_piece_land_in_sequences_far_apart(spark):
+    pieces = spark.range(3000).selectExpr("id DIV 3 AS doc_id", "0 AS piece", "100 + id DIV 3 % 2 * 300 AS length")
+    places = pack_pieces(pieces).toPandas().sort_values("sequence_id").groupby("doc_id").sequence_id
+    assert places.diff().min() > 10
+
+
 def test_plans_are_valid_for_any_histogram():
     random = np.random.default_rng(1)
     for _ in range(150):
