@@ -26,7 +26,7 @@ from respframe.session import materialize, materialize_measured, task_count
 
 RANGE_BYTES = 32 << 20
 _PLAIN_MAGIC, _GZIP_MAGIC = re.compile(rb"WARC/1\."), re.compile(rb"\x1f\x8b\x08")
-_INFLATED_AT_ONCE = 8192
+_READ_AHEAD = 8192
 _TEXT_FIELDS = {
     "record_type": "warc-type",
     "record_id": "warc-record-id",
@@ -48,12 +48,12 @@ _CANDIDATES = pa.schema(
 
 
 class _Range:
-    """A byte range of an open file, held in memory together with enough of what follows for one header."""
+    """A byte range of an open file, held in memory together with a little of what follows."""
 
     def __init__(self, file: pa.NativeFile, path: str, start: int, stop: int):
         self._file, self._size, self._start, self._stop = file, file.size(), start, stop
         self._is_compressed = path.endswith(".gz")
-        self._data = file.read_at(stop - start + records.MAX_HEADER_BYTES, start)
+        self._data = file.read_at(stop - start + _READ_AHEAD, start)
 
     def _read(self, offset: int, size: int) -> bytes:
         held = self._data[offset - self._start : offset - self._start + size]
@@ -62,13 +62,22 @@ class _Range:
     def _inflate(self, offset: int) -> Iterator[tuple[list[bytes], int]]:
         """Go through the gzip member at `offset` in small steps, each giving the records it completes and its end."""
         inflater, pending = zlib.decompressobj(wbits=31), bytearray()
-        while not inflater.eof and (piece := self._read(offset, _INFLATED_AT_ONCE)):
+        while not inflater.eof and (piece := self._read(offset, _READ_AHEAD + len(pending) // 16)):
             pending += inflater.decompress(piece)
             offset += len(piece) - len(inflater.unused_data)
             yield records.take_whole(pending), offset
         if pending or not inflater.eof:
             raise ValueError("a gzip member ends inside a record")
 
+    def _claimed_end(self, offset: int) -> int | None:
+        """Where the header at `offset` says that its record ends. One that runs past what is held is read on."""
+        data, first = self._data, self._start
+        while (claimed := records.claimed_end(data, offset - first)) is None:
+            if first + len(data) >= self._size or not records.is_unfinished(data, offset - first):
+                return None
+            data, first = self._file.read_at(2 * (first + len(data) - offset), offset), offset
+        return first + claimed
+
     def _successor(self, offset: int) -> int | None:
         """Where the record or gzip member at `offset` ends, if a whole one stands there."""
         if self._is_compressed:
@@ -76,8 +85,8 @@ class _Range:
                 return max(end for _, end in self._inflate(offset))
             except (zlib.error, ValueError):
                 return None
-        claimed = records.claimed_end(self._data, offset - self._start)
-        if claimed is None or (end := self._start + claimed) > self._size:
+        end = self._claimed_end(offset)
+        if end is None or end > self._size:
             return None
         return end if self._read(end - len(records.TRAILER), len(records.TRAILER)) == records.TRAILER else None
 

@@ -7,9 +7,10 @@ import pyarrow.fs
 
 TRAILER = b"\r\n\r\n"
 MANIFEST = "_manifest"
-MAX_HEADER_BYTES = 1 << 20
 
-_HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:(?:[\w-]+:|[ \t])[^\r\n]*+\r\n)++)\r\n")
+_VERSION_LINE, _FIELD = rb"WARC/1\.[01]\r\n", rb"(?:[\w-]++:|[ \t])[^\r\n]*+"
+_HEADER = re.compile(rb"%s((?:%s\r\n)++)\r\n" % (_VERSION_LINE, _FIELD))
+_UNFINISHED_HEADER = re.compile(rb"(?s:.{0,9})|%s(?:%s\r\n)*+(?:%s|[\w-]*+)\r?" % (_VERSION_LINE, _FIELD, _FIELD))
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,18})[ \t]*\r$")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _HTTP_HEADER_END = re.compile(rb"\r?\n\r?\n|\Z")
@@ -35,11 +36,16 @@ def build(fields: Mapping[str, object], block: bytes) -> bytes:
 
 def claimed_end(data: bytes, start: int) -> int | None:
     """Where the record at `start` ends according to its header; None if no record header stands there."""
-    header = _HEADER.match(data, start, start + MAX_HEADER_BYTES)
+    header = _HEADER.match(data, start)
     length = header and _CONTENT_LENGTH.search(header[1])
     return header.end() + int(length[1]) + len(TRAILER) if length else None
 
 
+def is_unfinished(data: bytes, start: int) -> bool:
+    """Whether the bytes from `start` on could be the beginning of a header whose rest is yet to be read."""
+    return _UNFINISHED_HEADER.fullmatch(data, start) is not None
+
+
 def take_whole(pending: bytearray) -> list[bytes]:
     """Remove and return the whole records at the start of `pending`. Bytes that cannot be one raise ValueError."""
     whole = []
@@ -48,7 +54,7 @@ def take_whole(pending: bytearray) -> list[bytes]:
             raise ValueError("a record does not end where its header says")
         whole.append(bytes(pending[:end]))
         del pending[:end]
-    if end is None and len(pending) > MAX_HEADER_BYTES:
+    if end is None and not is_unfinished(pending, 0):
         raise ValueError("a record header is missing")
     return whole
 

@@ -24,7 +24,6 @@ PAGE_ID_FIELD = "X-Page-ID"
 FILE_BYTES = 1 << 30
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-_MAX_URL_BYTES = records.MAX_HEADER_BYTES // 4
 
 
 def payload_digest(payload: ColumnLike) -> Column:
@@ -46,7 +45,7 @@ def _record(page: dict, date: str) -> bytes:
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(page_id, digest, date),
         "WARC-Date": date,
-        "WARC-Target-URI": quote(url, punctuation) if 0 < len(url) <= _MAX_URL_BYTES else "about:blank",
+        "WARC-Target-URI": quote(url, punctuation) or "about:blank",
         "WARC-Payload-Digest": f"sha1:{digest}",
         "WARC-Profile": _REVISIT_PROFILE if is_revisit else None,
         "WARC-Refers-To": _record_id(first_id, digest, date) if is_revisit else None,
@@ -89,8 +88,9 @@ def write_warc(
 
     The payload is the html in UTF-8, null being empty. Among equal payloads of at least `min_revisit_bytes`, the page
     with the smallest page_id is a response and the others are revisits of it; rows that repeat that page_id are
-    responses too. A null page_id counts as the largest. A url that is null, empty or too long for a header becomes
-    about:blank, and others are percent-encoded as needed. Other columns are ignored.
+    responses too. A null page_id counts as the largest. A url that is null or empty becomes about:blank, and others are
+    percent-encoded as needed. Urls and html of any length are written whole. Other columns are ignored. No rows give an
+    archive without records.
 
     Spark commits a manifest of the finished files last, so files from lost or repeated tasks are never read.
     """

@@ -51,6 +51,22 @@ def test_round_trip_over_many_byte_ranges(spark, frame, tmp_path, compress, monk
     read_back.unpersist()
 
 
+@pytest.mark.parametrize("compress", [False, True])
+def test_very_long_urls_and_pages_read_back_unchanged(spark, frame, tmp_path, compress):
+    noise = hashlib.shake_128().hexdigest(1_000_000)
+    pages = [(1, f"http://example.com/{noise}", "short"), (2, "http://example.com/", noise * 3 + FORGED), (3, "x", "")]
+    write_warc(frame(SCHEMA, pages).coalesce(1), str(tmp_path), compress=compress)
+    found = tuples(read_warc(spark, str(tmp_path), range_bytes=700_000), "page_id", "url", "payload")
+    assert found == [(page_id, url, html.encode()) for page_id, url, html in pages]
+
+
+def test_every_beginning_of_a_header_is_unfinished_and_nothing_else():
+    record = FORGED.encode()
+    header_bytes = record.index(b"forged")
+    assert [records.is_unfinished(record[:cut], 0) for cut in range(len(record))].index(False) == header_bytes
+    assert not records.is_unfinished(b"WARC/1.1\r\nno field here", 0)
+
+
 def test_a_gzip_member_inside_a_payload_is_no_record(spark, tmp_path):
     payloads = [gzip.compress(FORGED.encode()) * 20, b"last"]
     members = [gzip.compress(records.build({"WARC-Type": "resource"}, payload), 0) for payload in payloads]
