@@ -27,6 +27,7 @@ LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 
 _WINDOW = re.compile(rf"(?s).{{1,{CHUNK_BYTES}}}\S*")
 _WORDS_AT_ONCE = 4096
+_LONG_WALK = 32
 _END, _FOREIGN = 0, 1
 _FORWARD_ROOT, _BACKWARD_ROOT, _FIRST_CHILD = 1, 2, 3
 
@@ -106,15 +107,31 @@ class Trie:
         self._children, self._n_children = self._next[self._next > 0], np.count_nonzero(self._next, axis=1)
         self._first_child = np.cumsum(self._n_children) - self._n_children
 
+    def _step(self, tape: np.ndarray, at: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        node = self._next[node, tape[at]]
+        alive = np.flatnonzero(node)
+        return at[alive] + 1, node[alive]
+
     def _read_on(self, tape: np.ndarray, at: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The given states and all that follow from them without an edit."""
         states = [(at, node)]
+        while len(at) and len(states) <= _LONG_WALK:
+            at, node = self._step(tape, at, node)
+            states.append((at, node))
+        if not len(at):
+            return tuple(map(np.concatenate, zip(*states)))
+
+        # Along a long term like 'hahaha...' many walks follow each other. Each now stops where the next one stands.
+        n_nodes = len(self._next)
+        standing = np.unique(at * n_nodes + node)
+        at, node = np.divmod(standing, n_nodes)
         while len(at):
-            node = self._next[node, tape[at]]
-            alive = np.flatnonzero(node)
-            at, node = at[alive] + 1, node[alive]
+            at, node = self._step(tape, at, node)
+            reached = at * n_nodes + node
+            is_new = standing.take(np.searchsorted(standing, reached), mode="clip") != reached
+            at, node = at[is_new], node[is_new]
             states.append((at, node))
-        return tuple(map(np.concatenate, zip(*states)))
+        return np.divmod(np.unique(np.concatenate([at * n_nodes + node for at, node in states])), n_nodes)
 
     def _edit(self, tape: np.ndarray, at: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The states after one missing, wrong or extra letter, or two swapped ones."""

@@ -1,8 +1,9 @@
 """Toxicity scores from a lexicon that tolerates misspellings and from the context of each hit.
 
 Every word that matches a term gives evidence: how likely that word is abusive, times a score of the window around it.
-Quoting or reporting a term lowers that score and addressing the reader raises it. A logistic curve turns the amount
-and the density of evidence into the text's score. `toxicity_training` learns the lexicon and the curve from labels.
+That score has one weight for each cue that the window shows, such as quotation marks or an address to the reader. A
+logistic curve turns the amount and the density of evidence into the text's score. `toxicity_training` learns the
+lexicon, the cue weights and the curve from labels.
 """
 
 import re
@@ -22,17 +23,20 @@ from respframe.llm.texts import decoded, map_texts
 THRESHOLD = 0.5
 # The intercept and the weights of `features` before any label is seen.
 DEFAULT_COEFFICIENTS = (-4.0, 2.0, 4.0)
+# What the window around a hit can show, and the logarithm of each cue's factor before any label is seen.
+CUES = {"quoted": -1.4, "reported": -0.9, "mentioned": -0.9, "addressed": 0.4}
+CUE_PATTERNS = np.arange(1 << len(CUES))[:, None] >> np.arange(len(CUES)) & 1
 
 _QUOTE_WINDOW, _CUE_WINDOW = 160, 40
-_QUOTED, _REPORTED, _ADDRESSED = 0.25, 0.4, 1.5
 _QUOTE_OPENED = re.compile(r"""(?:(?<![^\s(\[])["'‘](?!\s)|(?<!\w)“|[„«])(?:(?!['’]\W)[^"“”„«»\n])*\Z""")
 _QUOTE_CLOSES = re.compile(r"""[^"“”„«»\n]*?(?:(?<!\s)["'’“”](?!\w)|»)""")
 _BLOCK_QUOTE = re.compile(r"(?m)^>[^\n]*\Z")
-# Words that mark a mention or reported speech, and words that address the reader, in English, German, French, Spanish.
+# Verbs of speech, nouns for expressions, and words that address the reader, in English, German, French and Spanish.
+# A verb reaches to the end of its sentence, and a noun to the end of its clause.
 _REPORTING = re.compile(
-    r"(?i)\b(?:said|says|wrote|called|quoted?|words?|terms?|slurs?|insults?|sagte|schrieb|nannte|wort"
-    r"|disait|écrit|traité|mot|dijo|escribió|llamó|palabra)\b"
+    r"(?i)\b(?:said|says|wrote|called|quoted?|sagte|schrieb|nannte|disait|écrit|traité|dijo|escribió|llamó)\b[^.!?]*\Z"
 )
+_MENTIONING = re.compile(r"(?i)\b(?:words?|terms?|slurs?|insults?|wort|mots?|palabras?)\b[^.!?,;]*\Z")
 _ADDRESSING = re.compile(r"(?i)\b(?:you|your|yourself|bist|seid|dich|deine?|toi|vous|tu|eres|tú|usted)\b")
 
 
@@ -45,20 +49,24 @@ class Term(NamedTuple):
 
 
 class Hit(NamedTuple):
+    """A word that matches a term. Its `evidence` includes the score of its `cues`."""
+
     start: int
     end: int
     term: str
     edits: int
     evidence: float
+    cues: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the evidence of known words that resemble its terms (often none), and a logistic curve."""
+    """A lexicon, the evidence of known words that resemble its terms (often none), a curve and cue weights."""
 
     terms: Sequence[Term]
     known_words: dict[str, float] = field(default_factory=dict)
     coefficients: Sequence[float] = DEFAULT_COEFFICIENTS
+    cue_weights: Sequence[float] = tuple(CUES.values())
 
     @classmethod
     def from_words(cls, abusive: Iterable[str], harmless: Iterable[str] = ()) -> "ToxicityModel":
@@ -67,14 +75,22 @@ class ToxicityModel:
         return cls(terms, {word.lower(): 0.0 for word in harmless})
 
 
-def context_score(text: str, start: int, end: int) -> float:
-    """How much the word at `text[start:end]` counts: less if it is quoted or reported, more if aimed at the reader."""
+def context_cues(text: str, start: int, end: int) -> int:
+    """Which `CUES` the window around `text[start:end]` shows, as a row number of `CUE_PATTERNS`."""
     far, near = max(0, start - _QUOTE_WINDOW), max(0, start - _CUE_WINDOW)
     in_marks = _QUOTE_CLOSES.match(text, end, end + _QUOTE_WINDOW) and _QUOTE_OPENED.search(text, far, start)
-    score = _QUOTED if in_marks or _BLOCK_QUOTE.search(text, far, start) else 1.0
-    if _REPORTING.search(text, near, start):
-        score *= _REPORTED
-    return _ADDRESSED if score == 1 and _ADDRESSING.search(text, near, end + _CUE_WINDOW) else score
+    shown = (
+        in_marks or _BLOCK_QUOTE.search(text, far, start),
+        _REPORTING.search(text, near, start),
+        _MENTIONING.search(text, near, start),
+        _ADDRESSING.search(text, near, end + _CUE_WINDOW),
+    )
+    return sum(1 << place for place, cue in enumerate(shown) if cue)
+
+
+def context_scores(cue_weights: Sequence[float]) -> np.ndarray:
+    """How much a hit counts under each of the `CUE_PATTERNS`."""
+    return np.exp(CUE_PATTERNS @ cue_weights)
 
 
 def features(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
@@ -90,7 +106,7 @@ class _Assessor:
     """Scores chunks of texts inside a task, which builds the trie once."""
 
     def __init__(self, model: ToxicityModel):
-        self._model = model
+        self._model, self._context_scores = model, context_scores(model.cue_weights).tolist()
         self._trie: Trie | None = None
 
     def _suspects(self, distinct: pa.Array) -> dict[int, Hit]:
@@ -114,9 +130,9 @@ class _Assessor:
             suspects = self._suspects(words.distinct)
             found = np.isin(words.index, np.array(list(suspects), np.int32), kind="table")
             for index, row, start in np.stack([words.index[found], words.row[found], words.start[found]], 1).tolist():
-                _, length, term, edits, evidence = suspects[index]
-                evidence *= context_score(texts[row], start, start + length)
-                hits[row].append(Hit(start, start + length, term, edits, evidence))
+                _, length, term, edits, evidence, _ = suspects[index]
+                cues = context_cues(texts[row], start, start + length)
+                hits[row].append(Hit(start, start + length, term, edits, evidence * self._context_scores[cues], cues))
         totals = np.array([sum(hit.evidence for hit in found) for found in hits], np.float64)
         scores = logistic((features(totals, n_words) * self._model.coefficients).sum(axis=1))
         return list(zip(scores.tolist(), totals.tolist(), n_words.tolist(), hits))
@@ -124,18 +140,19 @@ class _Assessor:
 
 def assess(text: ColumnLike, model: ToxicityModel) -> Column:
     """A struct for a whole text: its score from 0 to 1, its evidence, its words and the hits behind them."""
-    hit = "struct<start: long, end: long, term: string, edits: int, evidence: double>"
+    hit = "struct<start: long, end: long, term: string, edits: int, evidence: double, cues: int>"
     return map_texts(_Assessor(model), text, f"score double, evidence double, n_words long, hits array<{hit}>")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row of `docs` with `toxicity`, the struct of `assess`. A column of that name is replaced.
 
-    Only the text counts. Null and empty texts get the score of a text without hits.
+    Only the text counts, read whole at any length, so repeated rows score alike. Null and empty texts get the score of
+    a text without hits. No rows give no rows.
     """
     return docs.withColumn("toxicity", assess("text", model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of `docs` that score below `threshold`, unchanged."""
+    """The rows of `docs` to which `score_toxicity` gives less than `threshold`, unchanged. A tie is dropped."""
     return docs.where(assess("text", model)["score"] < F.lit(threshold))

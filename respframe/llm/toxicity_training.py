@@ -1,38 +1,57 @@
-"""Learning a toxicity lexicon and its logistic curve from a bounded sample of labelled documents.
+"""Learning a toxicity lexicon, its context weights and its curve from a bounded sample of labelled documents.
 
 Spark counts, for every word, the toxic and the clean documents that hold it. A word becomes a term if these counts,
 and those of the words within edit distance of it, are far likelier for an abusive word than for an ordinary one. The
-curve is fitted to evidence from lexicons that have not seen the document they score.
+curve and the cue weights are fitted to evidence from lexicons that have not seen the document they score.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial, reduce
+from itertools import repeat
 from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from respframe.functions.arrow import to_matrix
 from respframe.functions.draws import draw, uniform
+from respframe.functions.numbers import floor_div
 from respframe.llm.lexicon import WORD_ENCODING, Trie, split_words
 from respframe.llm.simhash import shingle_hashes
 from respframe.llm.skew import BROADCAST_ROWS, salted_lookup, training_sample
 from respframe.llm.texts import chunks, decoded, map_texts, utf8
-from respframe.llm.toxicity import DEFAULT_COEFFICIENTS, Term, ToxicityModel, assess, features, logistic
+from respframe.llm.toxicity import (
+    CUE_PATTERNS,
+    CUES,
+    DEFAULT_COEFFICIENTS,
+    Term,
+    ToxicityModel,
+    assess,
+    context_scores,
+    features,
+    logistic,
+)
 from respframe.operators.joins import stack
 from respframe.schema import DEFAULT_SEED
-from respframe.session import materialize, materialize_measured, spread
+from respframe.session import collect_metadata, materialize, materialize_measured, scratch_scope, spread
 
 _N_FOLDS = 4
 # A word's document counts, by fold and within it by label.
 _COUNTS = [f"{label}_{fold}" for fold in range(_N_FOLDS) for label in ("clean", "toxic")]
 _COUNTS_SCHEMA = ", ".join(["word binary", *[f"{name} long" for name in _COUNTS]])
+_ENTRIES = pa.schema(
+    {"unseen_fold": pa.int32(), "word": pa.string(), "evidence": pa.float64(), "misspelled": pa.float64()}
+)
 _SKETCH_HASHES = 8
-_MAX_TERM_LETTERS = 40
+_TERMS_AT_ONCE = 256
 _MIN_TOXIC_DOCUMENTS = 2
 _MIN_EVIDENCE = 0.1
+_CURVE_SHRINKAGE, _CUE_SHRINKAGE = 0.1, 1.0
 # Beliefs before counting: the log odds that a word is abusive, the share of toxic texts among those that use such a
 # word, and how large a share of the words that resemble it may be abusive too.
 _PRIOR_LOG_ODDS = -6.0
@@ -80,11 +99,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _match_vocabulary(batches: Iterator[pa.RecordBatch], candidates: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    trie = None
+    trie, spellings = None, pa.array([word.encode(WORD_ENCODING) for word in candidates], pa.binary())
     for batch in batches:
         trie = trie or Trie(candidates)
         index, term, _ = trie.match(batch["word"])
-        yield batch.take(index).append_column("term", pa.array(term))
+        matches = batch.take(index).append_column("term", pa.array(term))
+        yield matches.append_column("is_itself", pc.equal(matches["word"], spellings.take(term)))
 
 
 def _document_log_ratios(totals: np.ndarray) -> np.ndarray:
@@ -93,12 +113,14 @@ def _document_log_ratios(totals: np.ndarray) -> np.ndarray:
     return np.log([(1 - _TOXIC_SHARE) / (1 - usual), _TOXIC_SHARE / usual])
 
 
-def _lexicon(
-    candidates: Sequence[str], words: np.ndarray, term: np.ndarray, counts: np.ndarray, log_ratios: np.ndarray
-) -> ToxicityModel:
-    """Weigh the candidates. Row `i` says that `words[i]`, with (clean, toxic) `counts[i]`, resembles `term[i]`."""
+def _weigh(matches: pa.Table, counts: np.ndarray, log_ratios: np.ndarray) -> Iterator[tuple[str, float, float | None]]:
+    """Each match says that a `word`, with its (clean, toxic) `counts`, resembles a candidate `term` or is that term.
+
+    Gives (word, evidence, misspelled) for the candidates that pass, and (word, evidence, None) for their relatives.
+    """
+    words, is_itself = matches["word"].to_numpy(), matches["is_itself"].to_numpy()
+    candidates, term = np.unique(matches["term"].to_numpy(), return_inverse=True)
     support = np.clip(counts @ log_ratios, -50, 50)
-    is_itself = words == np.array(candidates, object)[term]
     is_kin = ~is_itself & counts.any(axis=1)
     own = np.full(len(candidates), -np.inf)
     eligible = is_itself & (counts[:, 1] >= _MIN_TOXIC_DOCUMENTS)
@@ -111,71 +133,119 @@ def _lexicon(
     from_kin = np.logaddexp.reduce(by_kinship, axis=1)
     kinship = np.exp(by_kinship - from_kin[:, None])
     # Abusive relatives can at most make a word as likely abusive as not; the rest must come from its own counts.
-    evidence = logistic(own + np.minimum(_PRIOR_LOG_ODDS + from_kin, 0))
-    evidence[evidence < _MIN_EVIDENCE] = 0
+    evidence = _noticeable(logistic(own + np.minimum(_PRIOR_LOG_ODDS + from_kin, 0)))
+    misspelled = _noticeable(evidence * (kinship * _KINSHIPS).sum(axis=1))
+    passes = evidence[term] > 0
+    terms = term[is_itself & passes]
+    yield from zip(words[is_itself & passes], evidence[terms], misspelled[terms])
 
-    known: dict[str, float] = {}
     inherited = evidence[term[is_kin]] * (kinship[term[is_kin]] * np.exp(as_abusive - as_either)).sum(axis=1)
-    for word, parent, value in zip(words[is_kin], evidence[term[is_kin]], inherited.tolist()):
-        if parent:
-            known[word] = max(known.get(word, 0.0), value if value >= _MIN_EVIDENCE else 0.0)
-    misspelled = evidence * (kinship @ _KINSHIPS)
-    misspelled[misspelled < _MIN_EVIDENCE] = 0
-    terms = map(Term, candidates, evidence.tolist(), misspelled.tolist())
-    return ToxicityModel([term for term in terms if term.evidence], known)
-
-
-def _fit_curve(inputs: np.ndarray, toxic: np.ndarray, shrinkage: float = 0.1) -> tuple[float, ...]:
-    """Logistic regression, shrunk towards the default curve. Steps use a bound on the curvature and never overshoot."""
-    prior = np.array(DEFAULT_COEFFICIENTS)
-    inverse_bound = np.linalg.inv(inputs.T @ inputs / 4 + shrinkage * np.eye(len(prior)))
-    coefficients = prior
-    for _ in range(2000):
-        step = inverse_bound @ ((toxic - logistic(inputs @ coefficients)) @ inputs - shrinkage * (coefficients - prior))
-        coefficients = coefficients + step
-        if np.abs(step).max() < 1e-4:
-            break
-    return tuple(coefficients.tolist())
+    yield from zip(words[is_kin & passes], _noticeable(inherited)[passes[is_kin]], repeat(None))
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_terms: int = 2000, seed: int = DEFAULT_SEED
-) -> ToxicityModel:
-    """Learn a model from `docs` (doc_id, text) and `labels` (doc_id, toxic).
+def _noticeable(evidence: np.ndarray) -> np.ndarray:
+    return np.where(evidence < _MIN_EVIDENCE, 0, evidence)
 
-    At most `max_documents` labelled ids are used and at most `max_terms` words are considered as terms. Labels with a
-    null are skipped, and toxic wins where an id's labels conflict. Without toxic examples the lexicon is empty, and
-    the model calls nothing toxic.
-    """
-    if not 0 < max_documents <= BROADCAST_ROWS:
-        raise ValueError(f"max_documents must be from 1 to {BROADCAST_ROWS}")
-    sample = _labelled_sample(docs, labels, max_documents, seed)
+
+def _weigh_without_each_fold(matches: pa.Table, log_ratios: np.ndarray) -> pa.Table:
+    matches = matches.sort_by([("term", "ascending"), ("word", "ascending")])
+    counts = np.stack([matches[name].to_numpy() for name in _COUNTS], axis=1).reshape(len(matches), _N_FOLDS, 2)
+    entries = [
+        dict(zip(_ENTRIES.names, (unseen_fold, *entry)))
+        for unseen_fold in range(_N_FOLDS + 1)
+        for entry in _weigh(matches, counts[:, np.arange(_N_FOLDS) != unseen_fold].sum(axis=1), log_ratios)
+    ]
+    return pa.Table.from_pylist(entries, _ENTRIES)
+
+
+def _lexicons(sample: DataFrame) -> list[ToxicityModel]:
+    """For each fold a lexicon that has not seen it, and last the one from all. Only their entries leave the cluster."""
     n_clean, n_toxic = (reduce(add, map(F.col, _COUNTS[label::2])) for label in (0, 1))
-    counted = sample.mapInArrow(_count_words, _COUNTS_SCHEMA).where(F.length("word") <= 2 * _MAX_TERM_LETTERS)
+    counted = sample.mapInArrow(_count_words, _COUNTS_SCHEMA).groupBy("word")
     vocabulary, totals = materialize_measured(
-        counted.groupBy("word").agg(*[F.sum(name).alias(name) for name in _COUNTS]),
-        clean=F.sum(n_clean),
-        toxic=F.sum(n_toxic),
+        counted.agg(*[F.sum(name).alias(name) for name in _COUNTS]), clean=F.sum(n_clean), toxic=F.sum(n_toxic)
     )
     log_ratios = _document_log_ratios(np.array([totals["clean"] or 0, totals["toxic"] or 0]))
     support = n_clean * float(log_ratios[0]) + n_toxic * float(log_ratios[1])
     spelled = F.decode("word", WORD_ENCODING)
     promising = vocabulary.where((n_toxic >= _MIN_TOXIC_DOCUMENTS) & (support > 0) & spelled.rlike(r"^[\p{L}\p{M}]+$"))
-    best = promising.orderBy(support.desc(), "word").limit(max_terms)
-    candidates = [word for (word,) in best.select(spelled).collect()]
+    candidates = sorted(word for (word,) in collect_metadata(promising.select(spelled), "candidate terms"))
 
     match = partial(_match_vocabulary, candidates=candidates)
-    kin = spread(vocabulary).mapInArrow(match, f"{_COUNTS_SCHEMA}, term long").withColumn("word", spelled).toArrow()
-    kin = kin.sort_by([("term", "ascending"), ("word", "ascending")])
-    counts = np.stack([kin[name].to_numpy() for name in _COUNTS], axis=1).reshape(len(kin), _N_FOLDS, 2)
-    weigh = partial(_lexicon, candidates, kin["word"].to_numpy(), kin["term"].to_numpy(), log_ratios=log_ratios)
-
-    unseen = stack(
-        sample.where(F.col("fold") == fold)
-        .select("key", "toxic", assess("text", weigh(counts.sum(axis=1) - counts[:, fold])).alias("found"))
-        .select("key", "toxic", "found.evidence", "found.n_words")
-        for fold in range(_N_FOLDS)
-    )
-    scored = unseen.orderBy(*unseen.columns).limit(max_documents).toArrow()
-    inputs = features(scored["evidence"].to_numpy(), scored["n_words"].to_numpy())
-    return replace(weigh(counts.sum(axis=1)), coefficients=_fit_curve(inputs, scored["toxic"].to_numpy()))
+    matches = spread(vocabulary).mapInArrow(match, f"{_COUNTS_SCHEMA}, term long, is_itself boolean")
+    batches = matches.withColumns({"word": spelled, "batch": floor_div("term", _TERMS_AT_ONCE)}).groupBy("batch")
+    weighed = batches.applyInArrow(lambda rows: _weigh_without_each_fold(rows, log_ratios), from_arrow_schema(_ENTRIES))
+    # A word that resembles several terms counts as the relative of the most telling one.
+    entries = weighed.groupBy("unseen_fold", "word", "misspelled").agg(F.max("evidence").alias("evidence"))
+
+    lexicons = [ToxicityModel([], cue_weights=[0.0] * len(CUES)) for _ in range(_N_FOLDS + 1)]
+    for entry in entries.toArrow().sort_by("word").to_pylist():
+        lexicon = lexicons[entry["unseen_fold"]]
+        if entry["misspelled"] is None:
+            lexicon.known_words[entry["word"]] = entry["evidence"]
+        else:
+            lexicon.terms.append(Term(entry["word"], entry["evidence"], entry["misspelled"]))
+    return lexicons
+
+
+def _fit_curve(by_pattern: np.ndarray, n_words: np.ndarray, toxic: np.ndarray) -> list[tuple[float, ...]]:
+    """The curve's coefficients and the cue weights, from each text's evidence under each of the `CUE_PATTERNS`.
+
+    Both are fitted together by Gauss-Newton steps and shrunk towards their defaults, which cues without examples keep.
+    """
+    prior, n_curve = np.array([*DEFAULT_COEFFICIENTS, *CUES.values()]), len(DEFAULT_COEFFICIENTS)
+    shrinkage = np.repeat([_CURVE_SHRINKAGE, _CUE_SHRINKAGE], [n_curve, len(CUES)])
+
+    def judge(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The loss at these weights and the next step."""
+        scored = by_pattern * context_scores(weights[n_curve:])
+        evidence = scored.sum(axis=1)
+        inputs = features(evidence, n_words)
+        logits = inputs @ weights[:n_curve]
+        per_evidence = weights[1] / (1 + evidence) + weights[2] / (1 + n_words / 100 + evidence)
+        slopes, chance = np.hstack([inputs, per_evidence[:, None] * (scored @ CUE_PATTERNS)]), logistic(logits)
+        curvature = (slopes.T * chance * (1 - chance)) @ slopes + np.diag(shrinkage)
+        step = np.linalg.solve(curvature, (toxic - chance) @ slopes - shrinkage * (weights - prior))
+        loss = np.sum(np.logaddexp(0, logits) - toxic * logits) + shrinkage @ (weights - prior) ** 2 / 2
+        return loss, step / max(1, np.abs(step).max())
+
+    weights, (loss, step) = prior, judge(prior)
+    while np.abs(step).max() > 1e-4:
+        if (tried := judge(weights + step))[0] < loss:
+            weights, (loss, step) = weights + step, tried
+        else:
+            step = step / 2
+    return [tuple(part.tolist()) for part in np.split(weights, [n_curve])]
+
+
+def _evidence_by_pattern(hits: Column) -> Column:
+    def under(pattern: Column) -> Column:
+        return F.aggregate(F.filter(hits, lambda hit: hit.cues == pattern).evidence, F.lit(0.0), lambda a, b: a + b)
+
+    return F.transform(F.sequence(F.lit(0), F.lit(len(CUE_PATTERNS) - 1)), under)
+
+
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, seed: int = DEFAULT_SEED
+) -> ToxicityModel:
+    """Learn a model from `docs` (doc_id, text) and `labels` (doc_id, toxic).
+
+    At most `max_documents` labelled ids are used, with their whole texts. Every word of theirs that passes the evidence
+    test becomes a term, however many and however long they are. Labels with a null are skipped, and toxic wins where an
+    id's labels conflict. Without toxic examples, as when either table is empty, the model calls nothing toxic.
+    """
+    if not 0 < max_documents <= BROADCAST_ROWS:
+        raise ValueError(f"max_documents must be from 1 to {BROADCAST_ROWS}")
+    with scratch_scope(docs.sparkSession):
+        sample = _labelled_sample(docs, labels, max_documents, seed)
+        *without_fold, lexicon = _lexicons(sample)
+        unseen = stack(
+            sample.where(F.col("fold") == fold)
+            .select("key", "toxic", assess("text", model).alias("found"))
+            .select("key", "toxic", "found.n_words", _evidence_by_pattern(F.col("found.hits")).alias("evidence"))
+            for fold, model in enumerate(without_fold)
+        )
+        scored = unseen.orderBy(*unseen.columns).limit(max_documents).toArrow()
+    by_pattern = to_matrix(scored["evidence"], len(CUE_PATTERNS))
+    coefficients, cue_weights = _fit_curve(by_pattern, scored["n_words"].to_numpy(), scored["toxic"].to_numpy())
+    return replace(lexicon, coefficients=coefficients, cue_weights=cue_weights)
