@@ -6,8 +6,9 @@ a date. Equal values get equal pseudonyms in all documents, however they are pun
 share one. That needs no lookup table and no shuffle, and whoever holds the key can undo it.
 """
 
+import hashlib
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from respframe.functions import ColumnLike
 from respframe.llm.dates import DATE_SHAPE, date_pseudonym
 from respframe.llm.feistel import Permuter
-from respframe.llm.texts import map_texts
+from respframe.llm.texts import map_texts, utf8
 
+_Rules = dict[str, Callable[[str], str | None]]
+_SHORTEST_PHONE = 8
 _ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000))
@@ -69,11 +72,11 @@ def _luhn_digit(body: str) -> str:
 
 
 def _card(permuter: Permuter, value: str) -> str | None:
-    """What names the card scheme stays: the first digit, and after a 2 the second too."""
+    """What names the card scheme stays: a leading 4, or else the first two digits."""
     number = _bare(value)
     if _luhn_digit(number[:-1]) != number[-1]:
         return None
-    scheme = number[: 2 if number[0] == "2" else 1]
+    scheme = number[: 1 if number[0] == "4" else 2]
     body = scheme + _permute_characters(permuter, number[len(scheme) : -1], f"card/{scheme}")
     return _refill(value, body + _luhn_digit(body))
 
@@ -99,6 +102,19 @@ def _ssn(permuter: Permuter, value: str) -> str | None:
     return "{:03}-{:02}-{:04}".format(*permuter.symbols(parts, _SSN_PARTS, "ssn"))
 
 
+def _open_ended(permuter: Permuter, number: str) -> str:
+    """The image of an international number, whose end a text does not mark.
+
+    Each digit beyond the shortest length depends only on those before it. So a number keeps its pseudonym even where
+    digits that follow are taken for part of it.
+    """
+    image = number[:2] + _permute_characters(permuter, number[2:_SHORTEST_PHONE], f"phone/{number[:2]}")
+    for digit in number[_SHORTEST_PHONE:]:
+        # Sorted, the two beginnings name the same domain in either direction.
+        image += _permute_characters(permuter, digit, "/".join(["phone", *sorted([number[: len(image)], image])]))
+    return image
+
+
 def _phone(permuter: Permuter, value: str) -> str | None:
     """North American numbers stay dialable, with or without their 1. Others keep two digits for the country.
 
@@ -110,9 +126,7 @@ def _phone(permuter: Permuter, value: str) -> str | None:
         return image and image.replace("()", "(0)")
     number = _bare(value)
     if value.startswith("+") and number[0] != "1":
-        if not 8 <= len(number) <= 15:
-            return None
-        return _refill(value, number[:2] + _permute_characters(permuter, number[2:], f"phone/{number[:2]}"))
+        return _refill(value, _open_ended(permuter, number)) if _SHORTEST_PHONE <= len(number) <= 15 else None
     national, alphabets = number[-10:], [DIGITS] * 10
     for place in (0, 3):
         alphabets[place] = DIGITS[:2] if national[place] in DIGITS[:2] else DIGITS[2:]
@@ -156,40 +170,65 @@ _IBAN_SHAPES = [
     *[rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items()],
     r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d[A-Z0-9]{0,2})?)",
 ]
-# A year or other number that no card begins with, in front of four more groups.
-_BEFORE_CARD = r"(?:[017-9]\d|20)\d\d(?:[ -]\d{4}){4}"
-# The shape of each kind, most specific first.
-_SHAPES = {
-    "email": rf"[{_LETTERS}\d_%+-][{_LETTERS}\d_.%+-]{{0,63}}+@(?:[{_LETTERS}\d-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}",
-    "iban": rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(_IBAN_SHAPES)})",
-    "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
-    "ipv6": r"(?i:(?:[23][\da-f]{3}|fe80)(?:::?[\da-f]{1,4}){2,7})",
-    "date": DATE_SHAPE,
-    "ssn": r"\d{3}-\d\d-\d{4}",
-    "card": rf"(?!{_BEFORE_CARD})"
-    r"(?:\d{13,19}|\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{4,5}|-\d{6}-\d{4,5}))",
-    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}"
-    r"|\+[2-9](?:(?:[ .-]?\d){7,14}|\d{0,2} ?\((?:0|\d{2,4})\)(?:[ .-]?\d){4,11})",
-}
-_CANDIDATE = re.compile(
-    r"(?<!\w)(?<!\d\.)(?:{})(?(date)|(?!\w))(?!\.\d)".format(
-        "|".join(f"(?P<{kind}>{shape})" for kind, shape in _SHAPES.items())
-    ),
-    re.ASCII,
+_CARD_SHAPE = r"(?<!\+)(?:\d{13,19}|\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{4,5}|-\d{6}-\d{4,5}))"
+# How the numbers of the large card schemes begin.
+_CARD_SCHEMES = r"(?=4|2[2-7]|3[04-8]|5[1-5]|6[0245])"
+# The shape of each kind, in tiers. A tier is searched only between the valid values of the tiers before it, so a loose
+# shape never swallows part of a value that a check digit, a range or the calendar vouches for.
+_SHAPES = (
+    {
+        "email": rf"[{_LETTERS}\d_%+-][{_LETTERS}\d_.%+-]{{0,63}}+"
+        rf"@(?:[{_LETTERS}\d-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}",
+        "iban": rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(_IBAN_SHAPES)})",
+        "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
+        "ipv6": r"(?i:(?:[23][\da-f]{3}|fe80)(?:::?[\da-f]{1,4}){2,7})",
+        "date": DATE_SHAPE,
+        "ssn": r"\d{3}-\d\d-\d{4}",
+        "card": _CARD_SCHEMES + _CARD_SHAPE,
+    },
+    {
+        "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}"
+        r"|\+[2-9](?:(?:[ .-]?\d){7,14}|\d{0,2} ?\((?:0|\d{2,4})\)(?:[ .-]?\d){4,11})"
+        r"(?!-\d{3}-\d{4}|(?<=-\d{3})-\d{4})"
+    },
+    {"card": _CARD_SHAPE},
 )
+
+
+def _candidates(shapes: dict[str, str]) -> re.Pattern:
+    """Values stand apart from words and decimals, but a date may run on into a time of day."""
+    apart = {kind: "" if kind == "date" else r"(?!\w)" for kind in shapes}
+    any_shape = "|".join(f"(?P<{kind}>{shape}){apart[kind]}" for kind, shape in shapes.items())
+    return re.compile(rf"(?<!\w)(?<!\d\.)(?:{any_shape})(?!\.\d)", re.ASCII)
+
+
+_TIERS = [_candidates(shapes) for shapes in _SHAPES]
 # Every shape has a digit or an at sign and none spans lines, so most lines need no closer look.
 _TRIGGER = re.compile(r"[0-9@].*")
 
 
-def _rewrite(text: str, rules: dict[str, Callable[[str], str | None]]) -> tuple[bytes | None, list[tuple]]:
+def _values(text: str, start: int, stop: int, rules: _Rules, tier: int = 0) -> Iterator[tuple[re.Match, str]]:
+    """The valid values in `text[start:stop]`, in order, with their pseudonyms. One may begin inside a look-alike."""
+    if tier == len(_TIERS):
+        return
+    at = start
+    while match := _TIERS[tier].search(text, at, stop):
+        at = match.start() + 1
+        if pseudonym := rules[match.lastgroup](match[0]):
+            yield from _values(text, start, match.start(), rules, tier + 1)
+            yield match, pseudonym
+            start = at = match.end()
+    yield from _values(text, start, stop, rules, tier + 1)
+
+
+def _rewrite(text: str, rules: _Rules) -> tuple[bytes | None, list[tuple]]:
     pieces, spans, done, end = [], [], 0, 0
     for line in _TRIGGER.finditer(text):
-        for match in _CANDIDATE.finditer(text, text.rfind("\n", 0, line.start()) + 1, line.end()):
-            if pseudonym := rules[match.lastgroup](match[0]):
-                pieces += text[done : match.start()], pseudonym
-                start = end + match.start() - done
-                done, end = match.end(), start + len(pseudonym)
-                spans.append((match.lastgroup, start, end))
+        for match, pseudonym in _values(text, text.rfind("\n", 0, line.start()) + 1, line.end(), rules):
+            pieces += text[done : match.start()], pseudonym
+            start = end + match.start() - done
+            done, end = match.end(), start + len(pseudonym)
+            spans.append((match.lastgroup, start, end))
     return "".join([*pieces, text[done:]]).encode(errors="surrogateescape") if spans else None, spans
 
 
@@ -214,6 +253,14 @@ def rewritten(text: ColumnLike, permuter: Permuter, day_first: bool = False) ->
     return map_texts(rewrite, text, "text binary, spans array<struct<kind: string, start: long, end: long>>")
 
 
+def corpus_key(docs: DataFrame) -> bytes:
+    """A key that only those can work out who hold all of these very texts. It changes when any of them does."""
+    digest = F.sha2(utf8("text"), 256)
+    quarters = [F.conv(F.substring(digest, first, 15), 16, 10).cast("decimal(28)") for first in range(1, 64, 16)]
+    totals = [int(total or 0) for total in docs.agg(*map(F.sum, quarters)).first()]
+    return hashlib.sha256(repr(totals).encode()).digest()
+
+
 def pseudonymise(docs: DataFrame, key: bytes, day_first: bool = False, restore: bool = False) -> DataFrame:
     """Every row of `docs` with pseudonyms in its `text`, and with `pii`: their (kind, start, end) in code points.
 
@@ -223,7 +270,10 @@ def pseudonymise(docs: DataFrame, key: bytes, day_first: bool = False, restore:
     03/04/2021 as 3 April. `restore` maps pseudonyms back to the same values; their spelling differs only where the
     pseudonym cannot show it, as 14.11.1987 cannot show that zeros were left out, nor May that a month was abbreviated.
 
-    A null text stays null with no spans, an existing `pii` column is replaced, and other columns are untouched.
+    Where two readings of a run of digit groups both pass as cards of a large scheme, the earlier one counts.
+
+    Texts of any length are read whole, and repeated rows are rewritten alike. A null text stays null with no spans, an
+    existing `pii` column is replaced, and other columns are untouched. No rows give no rows.
     """
     found = docs.withColumn("pii", rewritten("text", Permuter(key, backwards=restore), day_first))
     text = F.coalesce(F.col("pii.text").cast("string"), "text")

@@ -10,7 +10,7 @@ from respframe.llm.importance import ImportanceModel, importance_ranking
 from respframe.llm.markov import RandomnessModel
 from respframe.llm.mixing import mixing_plan, word_count
 from respframe.llm.packing import assemble_sequences, cut_pieces, pack_pieces
-from respframe.llm.pii import pseudonymise
+from respframe.llm.pii import corpus_key, pseudonymise
 from respframe.llm.secret_scan import PATTERN_KINDS, labelled_tokens, scan_secrets
 from respframe.llm.sharding import assign_shards, owner, write_shards
 from respframe.llm.simhash import simhash_groups
@@ -30,7 +30,6 @@ ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 N_SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 PSEUDONYM_KEY_SETTING = "spark.respframe.pseudonym.secret"
-_TRIAL_KEY = "public key for trial runs only"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,11 +135,14 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its personal data replaced by pseudonyms, under the key in `PSEUDONYM_KEY_SETTING`."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, _TRIAL_KEY)
-    if key == _TRIAL_KEY:
-        log.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
-    docs = pseudonymise(read_documents(spark, data_dir), key.encode())
+    """Every document with its personal data replaced by pseudonyms, under the key in `PSEUDONYM_KEY_SETTING`.
+
+    Without that setting the key is the `corpus_key` of the documents.
+    """
+    docs, key = read_documents(spark, data_dir), spark.conf.get(PSEUDONYM_KEY_SETTING, "").encode()
+    if not key:
+        log.warning("%s is not set, so these pseudonyms match those of no other corpus", PSEUDONYM_KEY_SETTING)
+    docs = pseudonymise(docs, key or corpus_key(docs))
     return docs.select("doc_id", "text", F.size("pii").alias("n_pii"), _listed(F.col("pii")).alias("spans"))
 
 

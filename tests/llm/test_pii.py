@@ -1,5 +1,6 @@
 """All personal data and keys here are made up for the tests."""
 
+import random
 import re
 from datetime import date, datetime, timedelta
 from ipaddress import ip_address
@@ -8,8 +9,8 @@ import pytest
 
 from respframe.llm import queries
 from respframe.llm.feistel import Permuter
-from respframe.llm.pii import pseudonymise
-from tests.llm.helpers import rows_of
+from respframe.llm.pii import corpus_key, pseudonymise
+from tests.llm.helpers import LONG_TEXT, rows_of
 
 KEY = b"a key for the tests"
 VALID = [
@@ -82,6 +83,8 @@ def test_pseudonyms_keep_format_validity_and_links(frame):
         ("{} 50 EUR", "BE68 5390 0754 7034"),
         ("order 2024 {}", "4111 1111 1111 1111"),
         ("{} 1226", "2223 0031 2200 3222"),
+        ("ref 5012 {}", "4111 1111 1111 1111"),
+        ("ref 4012 5113 {}", "4111 1111 1111 1111"),
     ],
 )
 def test_a_number_beside_a_value_does_not_hide_it(frame, setting, value):
@@ -90,6 +93,58 @@ def test_a_number_beside_a_value_does_not_hide_it(frame, setting, value):
     assert rewrite(frame, [beside.text], restore=True)[0].text == setting.format(value)
 
 
+def test_any_two_values_side_by_side_keep_their_own_pseudonyms(frame):
+    values = [value for _, value in VALID[:15]] + ["4111 1111 1111 1111"]
+    alone = [row.text for row in rewrite(frame, values)]
+    together = rewrite(frame, [f"{first} {second}" for first in values for second in values])
+    assert [row.text for row in together] == [f"{first} {second}" for first in alone for second in alone]
+
+
+def test_a_value_keeps_its_pseudonym_between_arbitrary_numbers(frame):
+    numbers = ["7", "42", "318", "1999", "9021", "77015", "123456789"]
+    alone = {value: row.text for (_, value), row in zip(VALID, rewrite(frame, [value for _, value in VALID]))}
+    settings = [(before, value, after) for before in numbers for value in alone for after in numbers]
+    for (before, value, _), row in zip(settings, rewrite(frame, map(" ".join, settings)), strict=True):
+        assert row.text[len(before) + 1 :].startswith(f"{alone[value]} "), row.text
+
+
+def test_exactly_the_values_that_independent_checks_accept_are_replaced(frame):
+    def accepts(parse):
+        def is_valid(value):
+            try:
+                return bool(parse(value))
+            except ValueError:
+                return False
+
+        return is_valid
+
+    checks = {
+        "################": lambda value: not fails_card_check(value),
+        "DE5###################": lambda value: int(f"{value[4:]}1314{value[2:4]}") % 97 == 1,
+        "2##.1#.#.2##": accepts(ip_address),
+        "20##-0#-3#": accepts(date.fromisoformat),
+        "###-0#-####": re.compile(r"(?!000|666|9)...-(?!00)..-(?!0000)....").fullmatch,
+        "###-###-####": re.compile(r"[2-9]..-[2-9]..-....").fullmatch,
+    }
+    draw = random.Random(0)
+    cases = [(shape, re.sub("#", lambda _: str(draw.randrange(10)), shape)) for shape in checks for _ in range(600)]
+    replaced = set()
+    for (shape, value), row in zip(cases, rewrite(frame, [value for _, value in cases]), strict=True):
+        assert (row.text != value) == bool(checks[shape](value)) == bool(checks[shape](row.text)), value
+        replaced.add((shape, row.text != value))
+    assert len(replaced) == 2 * len(checks)
+
+
+def test_a_value_at_the_end_of_a_very_long_text_is_found(frame):
+    long, alone = rewrite(frame, [f"{LONG_TEXT} 203.0.113.77", "203.0.113.77"])
+    assert alone.pii and long.text == f"{LONG_TEXT} {alone.text}"
+
+
+def test_a_corpus_key_depends_on_every_text_and_not_on_their_order(frame, no_docs):
+    keys = [corpus_key(frame("text string", zip(texts))) for texts in ("ab", "ba", "ac", "abcc")]
+    assert keys[0] == keys[1] and len({*keys, corpus_key(no_docs)}) == 4
+
+
 def test_a_day_has_one_pseudonym_in_every_notation(frame):
     notations = ["%Y-%m-%d", "%m/%d/%Y", "%-d.%-m.%Y", "%-d %B %Y", "%B %-d, %Y", "%d/%b/%Y"]
 
