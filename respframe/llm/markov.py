@@ -1,22 +1,27 @@
 """Character Markov models that tell random strings from ordinary identifiers by their log-likelihood ratio."""
 
+import math
 import string
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from respframe.llm.texts import decoded, utf8
+from respframe.llm.texts import decoded, map_texts
+from respframe.session import materialize
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-="
+# Shorter tokens say too little about where they come from.
+MIN_LENGTH = 16
 _START, _OTHER = len(ALPHABET), len(ALPHABET) + 1
 _N_SYMBOLS = len(ALPHABET) + 2
 _SYMBOLS = np.array([ALPHABET.index(chr(code)) if chr(code) in ALPHABET else _OTHER for code in range(128)])
 # So many observations of a context weigh as much as the estimate from the next shorter context.
 _SMOOTHING = 50.0
+_EXACT_UP_TO = 100_000
 
 
 def _trigrams(tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,24 +52,38 @@ def _log_probabilities(counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """Two second-order models, held as one fixed-size table of log(P random / P ordinary)."""
+    """Two second-order models, held as one fixed-size table of log(P random / P ordinary).
+
+    A token counts as random if its `log_ratio` reaches `threshold`.
+    """
 
     log_ratios: np.ndarray
+    threshold: float = math.inf
 
     @classmethod
-    def fit(cls, samples: DataFrame) -> "RandomnessModel":
-        """Count over all `samples` (token, is_random). Rows with a null are skipped.
+    def fit(cls, samples: DataFrame, recall: float = 0.985, false_alarms: float = 0.001) -> "RandomnessModel":
+        """Count over four fifths of the `samples` (token, is_random) and set the threshold on the rest.
 
-        Unless both classes have samples, the model is neutral and gives every token the ratio 0.
+        The threshold is the highest that catches `recall` of the held-out random tokens, but never so low that it flags
+        more than `false_alarms` of the ordinary ones. Only tokens of `MIN_LENGTH` or more count for it. Rows with a
+        null are skipped. Unless both classes have held-out samples, the model calls nothing random.
         """
-        labelled = samples.select(utf8("token").alias("token"), F.col("is_random").cast("boolean")).dropna()
-        totals = labelled.mapInArrow(_count_trigrams, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-        seen = totals.toArrow()
+        labelled = samples.select(F.col("token").cast("binary"), F.col("is_random").cast("boolean")).dropna()
+        labelled, is_held_out = materialize(labelled), F.pmod(F.xxhash64("token"), 5) == 0
+        by_task = labelled.where(~is_held_out).mapInArrow(_count_trigrams, "cell long, n long")
+        seen = by_task.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         counts = np.zeros((2, _N_SYMBOLS, _N_SYMBOLS, _N_SYMBOLS))
         counts.flat[seen["cell"].to_numpy()] = seen["n"].to_numpy()
-        ordinary, random = counts
-        informed = ordinary.any() and random.any()
-        return cls((informed * (_log_probabilities(random) - _log_probabilities(ordinary))).astype(np.float32))
+        ordinary, random = map(_log_probabilities, counts)
+        model = cls((random - ordinary).astype(np.float32))
+
+        ratio = map_texts(lambda tokens: model.log_ratio(decoded(tokens)), "token", "double").alias("ratio")
+        judged = labelled.where(is_held_out & (F.length("token") >= MIN_LENGTH)).select("is_random", ratio)
+        bounds = judged.agg(
+            F.percentile_approx(F.when(F.col("is_random"), F.col("ratio")), 1 - recall, _EXACT_UP_TO),
+            F.percentile_approx(F.when(~F.col("is_random"), F.col("ratio")), 1 - false_alarms, _EXACT_UP_TO),
+        ).first()
+        return model if None in bounds else replace(model, threshold=math.ceil(100 * max(bounds)) / 100)
 
     def log_ratio(self, tokens: Sequence[str]) -> np.ndarray:
         """Each token's log-likelihood ratio in nats per character; above 0, it looks more random than ordinary."""

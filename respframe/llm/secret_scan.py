@@ -1,7 +1,11 @@
 """Secrets in texts: three fixed patterns, and long tokens that character Markov models take for random."""
 
+import os
 import re
+import sysconfig
+from collections.abc import Iterable, Sequence
 from functools import partial
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,10 +13,11 @@ from pyspark.sql import functions as F
 
 from respframe.functions import ColumnLike
 from respframe.functions.draws import draw, uniform
-from respframe.llm.markov import RandomnessModel
+from respframe.llm.markov import MIN_LENGTH, RandomnessModel
 from respframe.llm.skew import training_sample
 from respframe.llm.texts import decoded, map_texts
 from respframe.schema import DEFAULT_SEED
+from respframe.session import small_frame
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
@@ -23,9 +28,11 @@ _ASSIGNMENT = re.compile(
 _MIN_ASSIGNED = 6
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
-_LONG_PART = re.compile(r"[A-Za-z0-9+]{16,}={0,2}")
+_LONG_TOKEN = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_LENGTH},}}={{0,2}}")
+_LONG_PART = re.compile(rf"[A-Za-z0-9+]{{{MIN_LENGTH},}}={{0,2}}")
 _MIN_DISTINCT = 8
+_COMPOUND_NAME = re.compile(r"\b(?=\w*?(?:[A-Za-z]{2}_[A-Za-z]|[a-z][A-Z][a-z]))[A-Za-z_]\w{5,63}\b", re.ASCII)
+_SPELLINGS = 12
 
 Span = tuple[str, int, int]
 
@@ -38,8 +45,8 @@ def _pattern_spans(text: str, tokens: list[re.Match]) -> list[Span]:
     return spans
 
 
-def _random_ones(tokens: list[re.Match], covered: bytearray, model: RandomnessModel, floor: float) -> set[re.Match]:
-    """The tokens with a log ratio of `floor` or more, unless they are wholly `covered` already."""
+def _random_ones(tokens: list[re.Match], covered: bytearray, model: RandomnessModel) -> set[re.Match]:
+    """The tokens that the model takes for random, unless they are wholly `covered` already."""
     # Plain numbers, rulers and padding are unlike identifiers too, but they are no secrets.
     doubtful = [
         token
@@ -47,41 +54,44 @@ def _random_ones(tokens: list[re.Match], covered: bytearray, model: RandomnessMo
         if covered.find(0, *token.span()) >= 0 and len(set(token[0])) >= _MIN_DISTINCT and token[0].lower().islower()
     ]
     ratios = model.log_ratio([token[0] for token in doubtful]) if doubtful else ()
-    return {token for token, ratio in zip(doubtful, ratios) if ratio >= floor}
+    return {token for token, ratio in zip(doubtful, ratios) if ratio >= model.threshold}
 
 
-def _spans(text: str, model: RandomnessModel, min_log_ratio: float) -> list[Span]:
+def _spans(text: str, model: RandomnessModel) -> list[Span]:
     tokens = list(_LONG_TOKEN.finditer(text))
     spans = _pattern_spans(text, tokens)
     covered = bytearray(len(text))
     for _, start, end in spans:
         covered[start:end] = b"\1" * (end - start)
-    whole = _random_ones(tokens, covered, model, min_log_ratio)
+    whole = _random_ones(tokens, covered, model)
     # In a path or a prefixed name, the ordinary words can outweigh a key that stands between them.
     parts = [part for token in tokens if token not in whole for part in _LONG_PART.finditer(text, *token.span())]
-    spans += [("random", *token.span()) for token in whole | _random_ones(parts, covered, model, min_log_ratio)]
+    spans += [("random", *token.span()) for token in whole | _random_ones(parts, covered, model)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def _scan(texts: pa.Array, model: RandomnessModel, min_log_ratio: float) -> list[list[Span]]:
-    return [_spans(text, model, min_log_ratio) for text in decoded(texts)]
+def _scan(texts: pa.Array, model: RandomnessModel) -> list[list[Span]]:
+    return [_spans(text, model) for text in decoded(texts)]
 
 
-def secret_spans(text: ColumnLike, model: RandomnessModel, min_log_ratio: float = 1.0) -> Column:
+def secret_spans(text: ColumnLike, model: RandomnessModel) -> Column:
     """The secrets of a whole text as an array of (kind, start, end) in code points, by start and then by kind.
 
     `assign` spans a credential name with its value of 6 or more characters, `access` a cloud access key id and `hex`
     24 or more lower-case hex digits; spans of different kinds may overlap. `random` marks any further token of 16 or
-    more characters to which `model` gives at least `min_log_ratio` nats per character, or else any such part of it
-    between slashes, hyphens and underscores. Null counts as empty.
+    more characters that `model` takes for random, or else any such part of it between slashes, hyphens and underscores.
+    Null counts as empty.
     """
-    scan = partial(_scan, model=model, min_log_ratio=min_log_ratio)
-    return map_texts(scan, text, "array<struct<kind: string, start: long, end: long>>")
+    return map_texts(partial(_scan, model=model), text, "array<struct<kind: string, start: long, end: long>>")
 
 
-def scan_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float = 1.0) -> DataFrame:
-    """Every row of `docs` with `secrets`, the `secret_spans` of its text. A column of that name is replaced."""
-    return docs.withColumn("secrets", secret_spans("text", model, min_log_ratio))
+def scan_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+    """Every row of `docs` with `secrets`, the `secret_spans` of its text. A column of that name is replaced.
+
+    Texts of any length are scanned whole, and null or empty ones have no spans. Repeated rows each get theirs. Other
+    columns are untouched. No rows give no rows.
+    """
+    return docs.withColumn("secrets", secret_spans("text", model))
 
 
 def _one_of(choice: Column, *options: Column) -> Column:
@@ -113,20 +123,41 @@ def _random_string(chance: Column) -> Column:
     return F.left(_one_of(F.xxhash64(chance, F.lit("alphabet")), *alphabets), (16 + F.pmod(chance, 32)).cast("int"))
 
 
-def labelled_tokens(docs: DataFrame, max_documents: int = 2000, seed: int = DEFAULT_SEED) -> DataFrame:
+def source_identifiers(paths: Iterable[str | os.PathLike] | None = None) -> list[str]:
+    """The distinct names of several words in some source files; by default, in Python's own top-level modules."""
+    paths = Path(sysconfig.get_path("stdlib")).glob("*.py") if paths is None else map(Path, paths)
+    return sorted({name for path in paths for name in _COMPOUND_NAME.findall(path.read_text("utf-8", "replace"))})
+
+
+def labelled_tokens(
+    docs: DataFrame, max_documents: int = 2000, identifiers: Sequence[str] | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Samples (token, is_random) for `RandomnessModel.fit`, where no hand-labelled ones exist.
 
-    Ordinary identifiers are composed of the words of at most `max_documents` documents, so they follow the corpus's
+    Ordinary tokens are of two kinds. Real `identifiers`, by default the `source_identifiers`, appear as they are and in
+    other styles. More are composed of the words of at most `max_documents` documents, so that they follow the corpus's
     languages. Each is paired with a generated random string.
     """
     sample = training_sample(docs.select("doc_id", "text"), uniform(seed, "secret samples", "doc_id"), max_documents)
     prose = F.regexp_replace("text", _ASSIGNMENT.pattern, " ")
     words = F.regexp_extract_all(prose, F.lit(r"(?<![A-Za-z0-9])[A-Za-z][a-z]{1,31}(?![A-Za-z0-9])"), 0)
-    triples = (
+    composed = (
         sample.select("doc_id", words.alias("words"))
         .where(F.size("words") > 0)
         .select("doc_id", F.expr("posexplode(transform(sequence(1, size(words), 3), at -> slice(words, at, 3)))"))
         .select(F.col("col").alias("words"), draw(seed, "secret samples", "doc_id", "pos").alias("chance"))
+        .select(_identifier(F.col("words"), F.col("chance")).alias("token"), "chance")
+    )
+
+    names = [{"name": name} for name in (source_identifiers() if identifiers is None else identifiers)]
+    spellings = F.explode(F.sequence(F.lit(1), F.lit(_SPELLINGS))).alias("no")
+    words = F.regexp_extract_all("name", F.lit(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+"), 0)
+    spelled = F.when(F.col("no") % 3 == 0, F.col("name")).otherwise(_identifier(F.col("words"), F.col("chance")))
+    real = (
+        small_frame(docs.sparkSession, names, "name string")
+        .select("name", words.alias("words"), spellings)
+        .withColumn("chance", draw(seed, "secret samples", "name", "no"))
+        .select(spelled, "chance")
     )
-    ordinary, random = _identifier(F.col("words"), F.col("chance")), _random_string(F.col("chance"))
-    return triples.select(F.stack(F.lit(2), ordinary, F.lit(False), random, F.lit(True)).alias("token", "is_random"))
+    pair = F.stack(F.lit(2), "token", F.lit(False), _random_string(F.col("chance")), F.lit(True))
+    return composed.union(real).select(pair.alias("token", "is_random"))

@@ -4,12 +4,16 @@ import hashlib
 import random
 import re
 import string
+import sysconfig
+from pathlib import Path
 
+import pyspark
 import pytest
 
 from respframe.llm import queries
 from respframe.llm.markov import RandomnessModel
-from respframe.llm.secret_scan import labelled_tokens, scan_secrets
+from respframe.llm.secret_scan import labelled_tokens, scan_secrets, source_identifiers
+from tests.llm.helpers import LONG_TEXT
 
 PATTERNS = (
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -40,8 +44,27 @@ def test_held_out_accuracy(model, documents):
     ordinary += ["".join(word.title() for word in draw.sample(words, 4)) for _ in range(500)]
     alphabets = (string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, "0123456789ABCDEF")
     secrets = ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(20, 40))) for _ in range(1000)]
-    assert (model.log_ratio(ordinary) < 1).mean() >= 0.995
-    assert (model.log_ratio(secrets) >= 1).mean() >= 0.98
+    assert (model.log_ratio(ordinary) < model.threshold).mean() >= 0.995
+    assert (model.log_ratio(secrets) >= model.threshold).mean() >= 0.98
+
+
+def test_real_names_that_it_never_saw_are_left_alone_and_keys_are_caught(frame, model):
+    sources = [*Path(pyspark.__file__).parent.glob("ml/*.py"), *Path(sysconfig.get_path("stdlib")).glob("[a-m]*/*.py")]
+    defined = {name for path in sources for name in re.findall(r"(?:def|class) (\w{16,})", path.read_text("latin-1"))}
+    names, draw = sorted(defined - set(source_identifiers())), random.Random(1)
+    letters, digits = string.ascii_letters, string.digits
+    alphabets = (letters + digits + "-_", string.ascii_lowercase + digits, letters)
+    keys = ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(16, 48))) for _ in range(1000)]
+    scanned = scan_secrets(frame("text string", zip(names + keys)), model)
+    flagged = {row.text for row in scanned.collect() if row.secrets}
+    assert len(names) > 500 and len(flagged & set(names)) < 0.01 * len(names)
+    assert len(flagged & set(keys)) >= 0.95 * len(keys)
+
+
+def test_secrets_at_the_end_of_a_very_long_text_are_found(frame, model):
+    secrets = ["password=hunter22", "xK9mQ2vL8pR4tZ7wB3nY6c"]
+    (row,) = scan_secrets(frame("text string", [(" ".join([LONG_TEXT] * 6 + secrets),)]), model).collect()
+    assert [row.text[start:end] for _, start, end in row.secrets] == secrets
 
 
 def test_patterns_stay_and_the_model_adds_spans(frame, model):
@@ -63,7 +86,7 @@ def test_a_key_between_ordinary_words_is_found(frame, model, documents, separato
     words = [word for doc in documents[:20] for word in re.findall(r"\b[a-z]{3,}\b", doc["text"])][:16]
     key = "xK9mQ2vL8pR4tZ7wB3nY6c"
     text = separator.join([*words[:12], key, *words[12:]])
-    assert model.log_ratio([text])[0] < 1
+    assert model.log_ratio([text])[0] < model.threshold
     (row,) = scan_secrets(frame("text string", [(text,)]), model).collect()
     assert [(kind, text[start:end]) for kind, start, end in row.secrets] == [("random", key)]
 
