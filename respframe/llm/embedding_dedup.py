@@ -166,7 +166,7 @@ def embedding_groups(
 
     Vectors that are null, empty or zero, or that hold a null or non-finite component, link with nothing, and neither do
     vectors of different lengths. Rows that share a vec_id count as one vector, the greatest of their usable ones; the
-    null id links with nothing, has no component and is kept. Other columns are ignored.
+    null id links with nothing, has no component and is kept. Other columns are ignored. No rows give no rows.
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & is_finite(x)) & F.exists("embedding", lambda x: x != 0)
     vector = F.when(usable & F.col("vec_id").isNotNull(), F.col("embedding"))

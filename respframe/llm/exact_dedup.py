@@ -140,8 +140,9 @@ def exact_groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame
     """One row per row of `docs` (doc_id, text): doc_id, keep_id, group_size, kept and text_sha256.
 
     Texts are equal when all their bytes are; null counts as empty. Exactly one row of each group is kept, that with
-    the largest doc_id, also when rows repeat. A null doc_id counts as the smallest. Other columns are ignored.
-    `bucket_bytes` bounds the text that one table holds and has no effect on the result.
+    the largest doc_id, also when rows repeat. A null doc_id counts as the smallest. Other columns are ignored. No rows
+    give no rows. `bucket_bytes` bounds the text that one table holds and has no effect on the result; longer texts are
+    still compared whole.
     """
     records = reduce(_hand_down, reversed(_levels(docs, F.lit(True), bucket_bytes)), None)
     return records.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

@@ -40,7 +40,7 @@ def signed_counts(
 
     `revised` is the documents as they were and as they are now, so a revision may also move a document to another
     source or language. Null is a source and a language like any other, a null text is an empty document, repeated
-    rows count each, and other columns are ignored.
+    rows count each, texts of any length count whole, and other columns are ignored. No rows give no rows.
     """
     before, after = revised or (None, None)
     sides = [side for side in ((inserted, 1), (after, 1), (deleted, -1), (before, -1)) if side[0] is not None]

@@ -71,11 +71,24 @@ def test_odd_vectors_link_with_nothing(frame):
     ]
 
 
+def test_a_pair_exactly_at_the_threshold_links_and_one_just_below_does_not(frame):
+    # The second vector has length 10, so its cosine with the first is 0.9 to the last bit.
+    vectors = [[1.0, 0, 0, 0], [9.0, 3, 3, 1], [9.0, -3, -3, -1.000001]]
+    groups = embedding_groups(frame("vec_id long, embedding array<double>", enumerate(vectors)))
+    assert tuples(groups) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 def test_no_vectors(frame):
     assert embedding_groups(frame("vec_id long, embedding array<float>", [])).collect() == []
 
 
-def test_the_job_equals_brute_force(spark, learnable_dir):
-    table = spark.read.parquet(f"{learnable_dir}/embeddings.parquet")
-    ids, vectors = zip(*table.select("vec_id", "embedding").collect())
-    assert tuples(queries.embedding_duplicates(spark, learnable_dir)) == brute_force(ids, vectors)
+def test_the_job_equals_brute_force_also_on_planted_near_copies(spark, frame, learnable_dir, tmp_path):
+    rows = spark.read.parquet(f"{learnable_dir}/embeddings.parquet").collect()
+    stored = unit(np.array([row.embedding for row in rows]))
+    noise = unit(np.random.default_rng(3).normal(size=stored[:100].shape)) * np.linspace(0, 0.7, 100)[:, None]
+    vectors = np.concatenate([stored, stored[:100] + noise]).astype(np.float32)
+    table = frame("vec_id long, embedding array<float>", enumerate(vectors.tolist()))
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = brute_force(range(len(vectors)), vectors)
+    assert tuples(queries.embedding_duplicates(spark, str(tmp_path))) == expected
+    assert 50 < sum(not kept for *_, kept in expected) < 100
