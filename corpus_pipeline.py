@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-rows of those documents with their columns unchanged. The operators' docstrings say how odd rows are treated.
+rows of those documents with their columns unchanged. Every stage reads whole texts of any length, carries extra columns
+along whatever they are called, and turns an empty table into an empty one. The operators' docstrings have the details.
 
 `python corpus_pipeline.py DATA OUT` keeps every stage's table, ends with the token ids, and resumes after a stop.
 """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from respframe.functions import ColumnLike, column
 from respframe.functions.draws import draw, uniform
-from respframe.llm.skew import salted_lookup
+from respframe.llm.skew import has_unique_ids, join_by_id, salted_lookup
 from respframe.operators.ordering import running_total, sorted_position
 from respframe.schema import DEFAULT_SEED
 from respframe.session import materialize, task_count
@@ -113,7 +113,8 @@ def mixing_plan(
 
     Null is a source like any other, and a source of size 0 gives nothing. Repeated rows are drawn as separate
     documents. The draw depends on the seed and the rows, not on the cluster or the input's layout; only rows that
-    agree in doc_id, source and size may trade places between runs. Other columns are ignored.
+    agree in doc_id, source and size may trade places between runs. Texts of any length count whole. Other columns are
+    ignored. No rows give no rows.
     """
     drawn = _draw_copies(docs, weights, share, max_copies, size, seed)
     taken = (F.col("size") * F.col("copies")).alias("taken")
@@ -128,6 +129,15 @@ def mix_sources(
     size: ColumnLike | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """The mix itself: every row of `docs`, with its columns unchanged, as often as `mixing_plan` says."""
-    drawn = _draw_copies(docs, weights, share, max_copies, size, seed)
+    """The mix itself: every row of `docs`, with its columns unchanged, as often as `mixing_plan` says.
+
+    The draw is made on sizes alone and applied by doc_id. Whole rows go through it only if ids repeat or are null.
+    """
+    if has_unique_ids(docs):
+        size = word_count("text") if size is None else column(size)
+        sizes = materialize(docs.select("doc_id", "source", size.alias("size")))
+        copies = mixing_plan(sizes, weights, share, max_copies, "size", seed).select("doc_id", "copies")
+        drawn = join_by_id(docs.select("doc_id", F.struct("*").alias("doc")), copies.where("copies > 0"), "inner")
+    else:
+        drawn = _draw_copies(docs, weights, share, max_copies, size, seed)
     return drawn.select("doc", F.explode(F.array_repeat(F.lit(0), "copies"))).select("doc.*")

@@ -14,12 +14,12 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from respframe.functions import ColumnLike
 from respframe.llm.components import merge, with_components
-from respframe.llm.skew import salted_lookup
+from respframe.llm.skew import has_unique_ids, join_by_id, salted_lookup
 from respframe.llm.texts import map_texts
 from respframe.llm.tiles import BLOCK_ROWS, Tiles, compare_in_tiles
 from respframe.session import materialize, materialize_measured
@@ -135,7 +135,8 @@ def simhash_groups(
 
     Documents link when their fingerprints differ in at most `max_distance` bits. Null, empty and blank texts have
     fingerprint 0 and link like any other. Rows that share a doc_id are one document and so share a component; a row
-    without doc_id links with nothing and has no component. Other columns are ignored.
+    without doc_id links with nothing and has no component. Texts of any length count whole. Other columns are ignored.
+    No rows give no rows.
 
     `n_segments` and `block_rows` change the cost only: fewer segments mean more lookups and fewer false matches.
     By default they are the `cheapest_segments` for the number of distinct fingerprints.
@@ -156,14 +157,17 @@ def simhash_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The document with the smallest doc_id of each SimHash group, with all its columns.
 
-    Of rows that share a doc_id, that with the smallest text stays. Rows without doc_id stay, once for each text.
+    Of rows that share a doc_id, that with the smallest text stays. Rows without doc_id stay, once for each text. Only
+    a table that has such rows is sorted by text. Other odd rows are treated as `simhash_groups` says.
     """
+    groups = simhash_groups(docs, shingle_words, max_distance)
+    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    if has_unique_ids(groups):
+        return join_by_id(docs.select("doc_id", F.struct("*").alias("doc")), dropped, "anti").select("doc.*")
 
     def identity(text_digest: Column) -> Column:
         return F.struct("doc_id", F.when(F.isnull("doc_id"), text_digest).alias("digest")).alias("identity")
 
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(identity(F.lit("")))
     rows = docs.select(identity(F.sha2("text", 256)), F.struct("*").alias("doc"))
-    copy_no = F.row_number().over(Window.partitionBy("identity").orderBy("doc.text"))
-    return rows.withColumn("copy_no", copy_no).where("copy_no = 1").join(dropped, "identity", "anti").select("doc.*")
+    settled = rows.groupBy("identity").agg(F.min_by("doc", F.struct("doc.text")).alias("doc"))
+    return settled.join(dropped.select(identity(F.lit(""))).distinct(), "identity", "anti").select("doc.*")

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from respframe.functions import ColumnLike
-from respframe.session import task_count
+from respframe.session import materialize_measured, task_count
 
 BROADCAST_ROWS = 200_000
+# An id and a number or two take about 50 bytes in a hash table.
+BROADCAST_IDS = 1_000_000
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: ColumnLike) -> DataFrame:
@@ -31,6 +33,17 @@ def sized_lookup(
     return salted_lookup(rows, table, keys, spread_by)
 
 
+def has_unique_ids(docs: DataFrame) -> bool:
+    """Whether every row has a doc_id of its own. Then decisions can be made on narrow rows and applied by id."""
+    return docs.agg(F.count("*") == F.count_distinct("doc_id")).first()[0]
+
+
+def join_by_id(rows: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Join wide `rows` to a few numbers per doc_id, unique on both sides. Unless those are many, the rows stay put."""
+    decisions, measured = materialize_measured(decisions, n=F.count("*"))
+    return rows.join(F.broadcast(decisions) if measured["n"] <= BROADCAST_IDS else decisions, "doc_id", how)
+
+
 def training_sample(rows: DataFrame, chance: Column, limit: int) -> DataFrame:
     """At most `limit` rows to fit a model on: those with the lowest `chance`, a uniform draw from 0 to 1."""
     n_rows = rows.count()

@@ -2,8 +2,9 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
-from respframe.llm import queries
+from respframe.llm import queries, skew
 from respframe.llm.mixing import mix_sources, mixing_plan, source_targets
 from tests.comparison import final_plan, tuples
 from tests.llm.helpers import AWKWARD_ROWS, rows_of, words_of
@@ -55,6 +56,29 @@ def test_a_hot_source_draws_alike_on_any_cluster(frame, settings):
     assert Counter(row.doc_id for row in mixed) == Counter({row.doc_id: row.copies for row in plan})
 
 
+@pytest.mark.parametrize("broadcast_ids", [skew.BROADCAST_IDS, 0])
+def test_the_mix_equals_a_plain_systematic_sample(frame, settings, monkeypatch, broadcast_ids):
+    def hashed(purpose, key):
+        """Spark's xxhash64 hashes each value with the hash so far as its seed."""
+        return xxhash.xxh64_intdigest(key, xxhash.xxh64_intdigest(f"mixing {purpose}/13".encode(), 42))
+
+    monkeypatch.setattr(skew, "BROADCAST_IDS", broadcast_ids)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, sizes, expected = [(n, f"s{n * n % 11}", 1 + n % 17) for n in range(500)], Counter(), Counter()
+    for _, source, size in rows:
+        sizes[source] += size
+    for source, target in expected_targets(sizes).items():
+        line = sorted((size, hashed("order", n.to_bytes(8, "little")) ^ 2**63, n) for n, s, size in rows if s == source)
+        offset, rate = (hashed("offset", source.encode()) >> 11) / 2**53, target / sizes[source]
+        for place, (*_, doc_id) in enumerate(line):
+            expected[doc_id] = math.floor(offset + (place + 1) * rate) - math.floor(offset + place * rate)
+
+    docs = frame("doc_id long, source string, text string", [(n, source, "w " * size) for n, source, size in rows])
+    mixed = mix_sources(docs, (5, 2, 1))
+    assert Counter(row.doc_id for row in mixed.collect()) == expected
+    assert ("hashpartitioning" in final_plan(mixed)) == (broadcast_ids == 0)
+
+
 def test_named_weights_and_a_budget_beyond_all_caps(frame):
     sources = frame("source string, source_size long", [("a", 10), ("b", 100), (None, 100), ("unnamed", 90)])
     weights = {"a": 2, "b": 1, None: 2}
