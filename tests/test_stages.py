@@ -46,7 +46,8 @@ def test_model_arguments_are_params_that_a_tuner_can_vary(rows):
     regressor = ResponseRegressor("network", **TINY)
     assert "dropout" in regressor.explainParams() and regressor.getOrDefault("optimizer_name") == "AdamW"
     grid = ParamGridBuilder().addGrid(regressor.learning_rate, [0.0, 0.02]).build()
-    tuner = TrainValidationSplit(estimator=regressor, estimatorParamMaps=grid, evaluator=RegressionEvaluator(), seed=1)
+    evaluator = RegressionEvaluator(labelCol="value")
+    tuner = TrainValidationSplit(estimator=regressor, estimatorParamMaps=grid, evaluator=evaluator, seed=1)
     tuned = tuner.fit(rows.where("dataset = 'atlas_p1'").drop("split"))
     assert tuned.bestModel.model.learning_rate == 0.02
     with pytest.raises(ValueError, match="no arguments"):

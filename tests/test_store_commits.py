@@ -1,7 +1,6 @@
 """Writers that overlap or stop. Each step of one is made the moment at which another runs, or at which it dies."""
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
