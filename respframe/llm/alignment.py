@@ -34,6 +34,9 @@ _ID_BITS = 20
 _ID_MASK = (1 << _ID_BITS) - 1
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
 _SCHEMA = ", ".join(["doc_id long", *[f"{name} long" for name in _SIZES], "groups string, pairs binary"])
+_LINKS_SCHEMA = (
+    "doc_id long, a_ids array<int>, b_ids array<int>, links array<struct<a_no: int, b_no: int, start: int, end: int>>"
+)
 # What follows an id in the notation of groups: within a side, at the end of side A, and at the end of side B.
 _SEPARATORS = ",|;"
 _CODEC = "zstd"
@@ -150,18 +153,43 @@ class _Aligner:
             yield pa.record_batch({"doc_id": batch["doc_id"][part], **self._columns(*sides)})
 
 
-def _align(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+class _LinkLister(_Aligner):
+    def _columns(self, a: _Tokens, b: _Tokens) -> dict[str, pa.Array]:
+        _, _, a_link, b_link = coalesce(a.bounds, b.bounds)
+        row = np.searchsorted(a.firsts, a_link, "right") - 1
+        origin = a.bounds[a.firsts[row]]
+        fields = {
+            "a_no": a_link - a.firsts[row],
+            "b_no": b_link - b.firsts[row],
+            "start": np.maximum(a.bounds[a_link], b.bounds[b_link]) - origin,
+            "end": np.minimum(a.bounds[a_link + 1], b.bounds[b_link + 1]) - origin,
+        }
+        links = pa.StructArray.from_arrays([field.astype(np.int32) for field in fields.values()], list(fields))
+        return {
+            "a_ids": pa.ListArray.from_arrays(a.firsts, a.ids.astype(np.int32)),
+            "b_ids": pa.ListArray.from_arrays(b.firsts, b.ids.astype(np.int32)),
+            "links": pa.ListArray.from_arrays(np.searchsorted(a_link, a.firsts).astype(np.int32), links),
+        }
+
+
+def _align(batches: Iterator[pa.RecordBatch], shared: Broadcast, kind: type[_Aligner]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         # A worker keeps a broadcast value between tasks, and with it the words it met.
         state = shared.value
         if "aligner" not in state:
-            state["aligner"] = _Aligner(state["encoders"])
+            state["aligner"] = kind(state["encoders"])
         for first in range(0, len(batch), _ALIGNED_TEXTS):
             rows = batch.slice(first, _ALIGNED_TEXTS)
             for chunk in chunks(rows["text"], _ENCODED_BYTES):
                 yield from state["aligner"].align(rows[chunk])
 
 
+def _aligned(docs: DataFrame, files: list[str | os.PathLike], kind: type[_Aligner], schema: str) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast({"encoders": [spelling_encoder(file) for file in files]})
+    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    return texts.mapInArrow(partial(_align, shared=shared, kind=kind), schema)
+
+
 def align_documents(docs: DataFrame, a_file: str | os.PathLike, b_file: str | os.PathLike) -> DataFrame:
     """For every row of `docs` (doc_id, text): doc_id, n_a, n_b, n_groups, n_links, its `groups` and its packed `pairs`.
 
@@ -170,10 +198,16 @@ def align_documents(docs: DataFrame, a_file: str | os.PathLike, b_file: str | os
     empty, or whose bytes either side's tokens do not give back, has no tokens: its sizes are 0 and `groups` is ''.
     Every row is aligned by itself, also if its doc_id is null or repeats. Other columns are ignored. No rows give none.
     """
-    encoders = [spelling_encoder(a_file), spelling_encoder(b_file)]
-    shared = docs.sparkSession.sparkContext.broadcast({"encoders": encoders})
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    return texts.mapInArrow(partial(_align, shared=shared), _SCHEMA)
+    return _aligned(docs, [a_file, b_file], _Aligner, _SCHEMA)
+
+
+def token_links(docs: DataFrame, a_file: str | os.PathLike, b_file: str | os.PathLike) -> DataFrame:
+    """What a trainer needs to carry one side's losses or labels to the other: doc_id, `a_ids`, `b_ids` and `links`.
+
+    A link has the places `a_no` and `b_no` of two tokens, from 0, and the `start` and `end` of the bytes that they
+    share, where the added space is byte 0. Odd rows are treated as by `align_documents`; no tokens give empty lists.
+    """
+    return _aligned(docs, [a_file, b_file], _LinkLister, _LINKS_SCHEMA)
 
 
 def token_groups(aligned: DataFrame) -> DataFrame:
@@ -218,7 +252,7 @@ class LinkCounts:
 
     @classmethod
     def of(cls, aligned: DataFrame) -> "LinkCounts":
-        """Count all rows of `align_documents`, repeated ones too. They are written once, so drop `groups` if you can."""
+        """Count all rows of `align_documents`, repeats too. They are written once, so drop `groups` if you can."""
         carried = F.struct("*").dropFields("pairs").alias("row")
         rows = materialize(aligned.select(carried, "pairs", F.monotonically_increasing_id().alias("serial")))
         by_task = rows.select("pairs").mapInArrow(_count_pairs, "pair long, n_docs long")

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from respframe.llm import queries
-from respframe.llm.alignment import LinkCounts, align_documents, coalesce, token_groups
+from respframe.llm.alignment import LinkCounts, align_documents, coalesce, token_groups, token_links
 from respframe.llm.spelling import spelling_encoder
 from respframe.llm.tokenizing import vocabulary_file
 from tests.llm.helpers import AWKWARD_ROWS, rows_of
@@ -110,6 +110,15 @@ def test_groups_as_rows_whichever_tokenizer_comes_first(frame, is_swapped):
     assert sorted(map(tuple, token_groups(aligned).collect())) == expected
 
 
+def test_links_name_their_tokens_and_tile_the_bytes(frame):
+    texts = [None, "Tokenisers disagree on 12345 and 世界😀", "", *ODD_TEXTS, None]
+    linked = token_links(frame("doc_id long, text string", enumerate(texts)).coalesce(1), A_FILE, B_FILE)
+    for text, row in zip(texts, sorted(linked.collect()), strict=True):
+        assert [(row.a_ids[link.a_no], row.b_ids[link.b_no]) for link in row.links] == plain_alignment(text)[1]
+        covered = [byte for link in row.links for byte in range(link.start, link.end)]
+        assert covered == list(range(len(f" {text}".encode()) if row.a_ids else 0))
+
+
 def test_no_documents_and_no_tokens(no_docs, frame):
     assert LinkCounts.of(align_documents(no_docs, A_FILE, B_FILE)).documents().collect() == []
     blank = align_documents(frame("doc_id long, text binary", [(1, b""), (2, b"not UTF-8: \xff")]), A_FILE, B_FILE)

@@ -3,9 +3,12 @@
 import pytest
 from pyspark import TaskContext
 
+from respframe.llm.alignment import LinkCounts, align_documents
 from respframe.llm.exact_dedup import exact_groups
+from respframe.llm.importance import ImportanceModel, importance_ranking
 from respframe.llm.mixing import mixing_plan
-from respframe.llm.queries import packing_manifest
+from respframe.llm.queries import ALIGNED_TOKENIZERS, packing_manifest
+from respframe.llm.sharding import assign_shards
 from respframe.llm.warc.reading import read_warc
 from respframe.llm.warc.writing import write_warc
 from tests.comparison import tuples
@@ -33,7 +36,17 @@ def flaky_docs(docs, settings):
     return docs.mapInArrow(deliver, docs.schema)
 
 
-@pytest.mark.parametrize("operator", [exact_groups, packing_manifest, lambda docs: mixing_plan(docs, (5, 2, 1))])
+OPERATORS = {
+    "exact dedup": exact_groups,
+    "packing": packing_manifest,
+    "mixing": lambda docs: mixing_plan(docs, (5, 2, 1)),
+    "resampling": lambda docs: importance_ranking(docs, ImportanceModel.fit(docs, docs), share=0.5),
+    "sharding": lambda docs: assign_shards(docs, 3),
+    "alignment": lambda docs: LinkCounts.of(align_documents(docs, *ALIGNED_TOKENIZERS)).documents(),
+}
+
+
+@pytest.mark.parametrize("operator", OPERATORS.values(), ids=OPERATORS.keys())
 def test_operators_that_number_rows(docs, flaky_docs, operator):
     assert rows_of(operator(flaky_docs)) == rows_of(operator(docs))
 
