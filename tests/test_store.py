@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from respframe import ShardStore, Vocabulary, files
+from respframe.experiments.data import DataConfig, DataSource
 from respframe.operators.shards import size_summary
 from respframe.plans import storage
 from respframe.plans.inputs import labelled_rows
@@ -182,8 +183,9 @@ def test_flat_folders_take_each_split_from_their_own_catalog(spark, tmp_path):
     (tmp_path / "without shards").mkdir()
     stacked = read_flat_folders(spark, str(tmp_path), ["one", "t wo", "without shards"])
     assert tuples(stacked, "time_h", "value", "split") == [(24, 1, "train"), (24, 2, "val")]
+    config = DataConfig(json.dumps({"shard_root": str(tmp_path), "data_sources": ["*"]}), "ok", 1, None)
     with pytest.raises(ValueError, match="different schemas"):
-        read_flat_folders(spark, str(tmp_path), ["one", "other"])
+        DataSource(spark).folds(config)
     (tmp_path / "t wo" / "shard_000000.parquet").unlink()
     for absent, fault in (("t wo", "shard_000000.parquet is listed but missing"), ("on", "on is missing")):
         with pytest.raises(FileNotFoundError, match=fault):
@@ -249,9 +251,9 @@ def test_a_fetch_touches_only_the_shards_that_list_its_names(spark, rows, root):
 
 def test_a_shard_has_the_split_of_its_own_folders_catalog(spark, store, rows, root):
     (shard,) = store.catalog().where("dataset = 'first' AND context = 'a/b' AND shard_id = 3").collect()
-    (path,) = root.glob(f"folder={shard.folder}/meta=catalog/*.parquet")
+    (path,) = root.glob(f"folder={shard.folder}/catalog=*/*.parquet")
     catalog, edited = pq.ParquetFile(path).read(), pa.BufferOutputStream()
-    entries = [entry | {"split": "val"} if entry["shard_id"] == 3 else entry for entry in catalog.to_pylist()]
+    entries = [entry | {"split": "val"} if entry["shard_no"] == 3 else entry for entry in catalog.to_pylist()]
     before = places(store)
     pq.write_table(pa.Table.from_pylist(entries, catalog.schema), edited)
     file_system, location = hadoop_path(spark, str(path))
