@@ -42,10 +42,11 @@ class FixedFeatures:
         symbols, measured = materialize_measured(
             rows.unpivot([], ["context", "readout"], "kind", "symbol").distinct(), n_contexts=F.count_if(is_context)
         )
-        contexts = sorted_position(symbols.where(is_context), "place", ["symbol"])
+        placed = sorted_position(symbols.where(is_context), "place", ["symbol"])
+        contexts = placed.select("symbol", one_hot("place", measured["n_contexts"]))
         noise = F.array([2 * uniform(seed, f"readout vector {no}", "symbol") - 1 for no in range(READOUT_WIDTH)])
         return cls(
-            contexts.select("symbol", one_hot("place", measured["n_contexts"])).toDF("context", "context_vector"),
+            materialize(contexts.toDF("context", "context_vector")),
             genes,
             symbols.where(~is_context).select("symbol", array_to_vector(noise)).toDF("readout", "readout_vector"),
             (measured["n_contexts"], genes.width(), READOUT_WIDTH),
