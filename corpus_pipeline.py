@@ -21,10 +21,22 @@ from respframe.llm.toxicity import drop_toxic
 from respframe.session import get_session, materialize, spread
 from respframe.sources.tables import read_table
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
+
+def _for_python(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Spread texts over the cores and, unless the session says otherwise, hand them to Python a few MB at a time.
+
+    Workers live through all stages and hold on to the memory of the largest batch that they have seen.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return spread(docs)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the model learned from the folder's labels rejects. Null texts count as empty."""
-    return drop_toxic(spread(docs), queries.toxicity_model(spark, sf_dir))
+    return drop_toxic(_for_python(spark, docs), queries.toxicity_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +46,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group whose four-word SimHashes link at four differing bits or fewer."""
-    return drop_near_duplicates(spread(docs), shingle_words=4, max_distance=4)
+    return drop_near_duplicates(_for_python(spark, docs), shingle_words=4, max_distance=4)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,12 +56,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of every row, repeats included, with its place in a sequence of at most 2048 tokens."""
-    return queries.packing_manifest(spread(docs))
+    return queries.packing_manifest(_for_python(spark, docs))
 
 
 def pack_with_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The same packing as one row per sequence, with the token ids that a trainer reads."""
-    return queries.training_sequences(spread(docs))
+    return queries.training_sequences(_for_python(spark, docs))
 
 
 STAGES = [
