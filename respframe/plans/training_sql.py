@@ -1,5 +1,6 @@
-"""The sweeps of the mean baselines restated in DuckDB SQL."""
+"""The sweeps of the mean baselines, and the rows that other sweeps load, restated in DuckDB SQL."""
 
+from respframe.plans import ingest_sql
 from respframe.plans.inputs_sql import METRICS, MODELLING
 from respframe.plans.scoring_sql import forward_pass
 
@@ -44,3 +45,19 @@ UNION ALL
     FROM held_out JOIN predictions USING (row_id) GROUP BY model, trial, split
 )
 """
+
+ROWS_ACROSS_STUDIES = f"""
+WITH assays AS (
+    SELECT 'compound' AS study, * FROM ({ingest_sql.COMPOUND_MEANS})
+    UNION ALL SELECT 'knockout', * FROM ({ingest_sql.KNOCKOUT_MEANS})
+),
+studies AS (
+    FROM assays SEMI JOIN (FROM ({ingest_sql.ASSAY_CONTEXTS}) WHERE registered) ON study = assay AND context = cell_line
+    UNION ALL SELECT 'cell', * FROM ({ingest_sql.CELL_MEANS})
+    UNION ALL SELECT 'growth', * FROM ({ingest_sql.GROWTH_VIABILITY})
+)
+SELECT unnest(CASE WHEN study = 'growth' AND context = 'braq7' THEN ['alone', 'pooled'] ELSE ['pooled'] END)
+           AS data_config,
+       study, context AS cell_line, perturbation, readout, value
+FROM studies WHERE isfinite(value)
+"""

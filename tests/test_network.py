@@ -213,7 +213,7 @@ def test_workers_get_equal_shares_however_many_rows_are_alike(folds):
 def test_many_workers_share_batches_only_while_steps_are_scarce():
     few, many = ResponseNetwork(workers=4), ResponseNetwork(workers=64)
     assert [few.worker_batch(n_rows) for n_rows in (10, 10**12)] == [16_384, 16_384] and few.momentum(10**12) == 0
-    assert [many.worker_batch(n_rows) for n_rows in (10, 2**25, 10**12)] == [256, 4096, 16_384]
+    assert [many.worker_batch(n_rows) for n_rows in (10, 2**25, 10**12)] == [128, 4096, 16_384]
     assert many.momentum(10) == 0 < many.momentum(2**25) < many.momentum(10**12) < 0.8
 
 
