@@ -20,7 +20,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from respframe.functions.arrow import to_matrix
 from respframe.functions.draws import draw, uniform
-from respframe.functions.numbers import floor_div
 from respframe.llm.lexicon import WORD_ENCODING, Trie, split_words
 from respframe.llm.simhash import shingle_hashes
 from respframe.llm.skew import BROADCAST_ROWS, salted_lookup, training_sample
@@ -38,7 +37,7 @@ from respframe.llm.toxicity import (
 )
 from respframe.operators.joins import stack
 from respframe.schema import DEFAULT_SEED
-from respframe.session import collect_metadata, materialize, materialize_measured, scratch_scope, spread
+from respframe.session import collect_metadata, materialize, materialize_measured, scratch_scope, spread, task_count
 
 _N_FOLDS = 4
 # A word's document counts, by fold and within it by label.
@@ -173,7 +172,8 @@ def _lexicons(sample: DataFrame) -> list[ToxicityModel]:
 
     match = partial(_match_vocabulary, candidates=candidates)
     matches = spread(vocabulary).mapInArrow(match, f"{_COUNTS_SCHEMA}, term long, is_itself boolean")
-    batches = matches.withColumns({"word": spelled, "batch": floor_div("term", _TERMS_AT_ONCE)}).groupBy("batch")
+    n_batches = max(task_count(sample.sparkSession), len(candidates) // _TERMS_AT_ONCE)
+    batches = matches.withColumns({"word": spelled, "batch": F.col("term") % n_batches}).groupBy("batch")
     weighed = batches.applyInArrow(lambda rows: _weigh_without_each_fold(rows, log_ratios), from_arrow_schema(_ENTRIES))
     # A word that resembles several terms counts as the relative of the most telling one.
     entries = weighed.groupBy("unseen_fold", "word", "misspelled").agg(F.max("evidence").alias("evidence"))
