@@ -57,6 +57,8 @@ NARROW_NETWORK = {
     "batch_size": 5_000,
     "seed": 17,
 }
+# Nearly all its parameters are symbol vectors, as in a network with very many perturbations.
+SYMBOL_HEAVY_NETWORK = {"embedding_dim": 128, "hidden_dim": 32, "num_layers": 1, "batch_size": 256, "seed": 17}
 ATLAS_DATASETS = ("atlas_p1", "atlas_p2")
 STUDY_NAMES = {
     "bead_assay_compound": "compound",
@@ -269,6 +271,27 @@ def resume_network_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, curves, schema)
 
 
+def train_with_table_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train three epochs with the parameters in a table, stopping and resuming after two, and save the network.
+
+    Returns each epoch's errors, and how many rows its `waves` wrote to a table of `state_rows`.
+    """
+    rows, run_dir, snapshot = _stored_rows(spark, data_dir), scratch_folder(spark, "run"), None
+    folds = Folds(of_splits(rows, "train"), of_splits(rows, "val"))
+    for stop in (2, 3):
+        arguments = {"max_epochs": stop, "snapshot_every": 2, "resume_from": snapshot, "broadcast_state": False}
+        model = ResponseNetwork(**SYMBOL_HEAVY_NETWORK, **arguments).fit(folds.train, folds.val, run_dir)
+        snapshot = f"{run_dir}/snapshots/last.json"
+    model.save(spark, f"{run_dir}/{MODEL_FOLDER}")
+
+    baseline_rmse, _ = _validation_errors(model, folds)
+    schema = (
+        "epoch long, waves long, state_rows long, state_rows_written long, n_val long, baseline_rmse double, "
+        "train_rmse double, val_rmse double"
+    )
+    return small_frame(spark, [entry | {"baseline_rmse": baseline_rmse} for entry in model.epochs], schema)
+
+
 def train_network_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train until three epochs in a row bring no lower validation error; keep and save the best epoch's network."""
     rows, run_dir = _stored_rows(spark, data_dir), scratch_folder(spark, "run")

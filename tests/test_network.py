@@ -126,6 +126,31 @@ def test_networks_too_large_to_broadcast_train_the_same_also_when_resumed(spark,
     assert partitioned.epochs[-1]["val_rmse"] == pytest.approx(trained.epochs[-1]["val_rmse"])
 
 
+def test_waves_over_rare_symbols_write_each_of_them_once(spark):
+    rows = spark.range(900).select(
+        *[F.lit(kind).alias(kind) for kind in ("dataset", "context", "readout")],
+        F.concat(F.lit("p"), "id").alias("perturbation"),
+        *[(F.col("id") % 3 / 3).alias(name) for name in ("log_dose", "time_h", "value")],
+    )
+    arguments = TINY | {"batch_size": 50, "sync_steps": 3, "max_epochs": 1}
+    (epoch,) = ResponseNetwork(**arguments, broadcast_state=False).fit(rows).epochs
+    n_shared = epoch["state_rows"] - 900
+    assert epoch["waves"] >= 3
+    assert 900 < epoch["state_rows_written"] <= 900 + epoch["waves"] * n_shared < 2 * epoch["state_rows"]
+
+
+def test_the_job_with_a_table_state_learns_like_one_that_broadcasts_and_never_stops(spark, learnable_dir):
+    curve = training.train_with_table_state(spark, learnable_dir).orderBy("epoch").collect()
+    rows = materialize(modelling_rows(spark, learnable_dir))
+    plain = ResponseNetwork(**training.SYMBOL_HEAVY_NETWORK, max_epochs=3)
+    plain.fit(of_splits(rows, "train"), of_splits(rows, "val"))
+    for name in ("epoch", "waves", "state_rows", "n_val", "train_rmse", "val_rmse"):
+        assert [row[name] for row in curve] == pytest.approx([entry[name] for entry in plain.epochs])
+    assert all(row.state_rows_written > 0 for row in curve)
+    assert not any(entry["state_rows_written"] for entry in plain.epochs)
+    assert curve[-1].val_rmse < curve[-1].baseline_rmse
+
+
 def test_a_resumed_training_ends_where_an_uninterrupted_one_does(spark, folds, trained, tmp_path, reports):
     ResponseNetwork(**TINY, max_epochs=1, snapshot_every=1).fit(*folds, run_dir=str(tmp_path))
     last = str(tmp_path / "snapshots" / "last.json")
