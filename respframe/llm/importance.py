@@ -15,9 +15,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from respframe import files
 from respframe.llm.ngram_hashing import NgramHasher
 from respframe.llm.texts import chunks, map_texts, utf8
 from respframe.operators.joins import lookup
@@ -39,14 +40,53 @@ def _count_buckets(batches: Iterator[pa.RecordBatch], hasher: NgramHasher) -> It
     yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
-def bucket_counts(docs: DataFrame, hasher: NgramHasher) -> np.ndarray:
-    """How many n-grams of all texts in `docs` fall into each bucket."""
-    count = partial(_count_buckets, hasher=hasher)
-    by_task = docs.select(utf8("text").alias("text")).mapInArrow(count, "bucket long, n long")
-    totals = by_task.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(hasher.n_buckets, np.int64)
-    counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
-    return counts
+@dataclass(frozen=True, eq=False)
+class NgramProfile:
+    """How many of a corpus's n-grams of up to `max_words` words fall into each bucket.
+
+    Profiles add up and can be saved, so a growing corpus is counted once per delivery, however many targets it serves.
+    """
+
+    counts: np.ndarray
+    max_words: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, n_buckets: int = 10_000, max_words: int = 3) -> "NgramProfile":
+        """Count every n-gram of every whole `text`. Null texts have none, and repeated rows count each time."""
+        if n_buckets > MAX_BUCKETS:
+            raise ValueError(f"every task holds all buckets, so there may be at most {MAX_BUCKETS}")
+        count = partial(_count_buckets, hasher=NgramHasher(n_buckets, max_words))
+        by_task = docs.select(utf8("text").alias("text")).mapInArrow(count, "bucket long, n long")
+        totals = by_task.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+        counts = np.zeros(n_buckets, np.int64)
+        counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
+        return cls(counts, max_words)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NgramProfile":
+        stored = files.read_json(spark, path)
+        return cls(np.array(stored["counts"], np.int64), stored["max_words"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        files.write_json(spark, path, {"max_words": self.max_words, "counts": self.counts.tolist()})
+
+    def __add__(self, other: "NgramProfile") -> "NgramProfile":
+        self._require_same_buckets(other)
+        return NgramProfile(self.counts + other.counts, self.max_words)
+
+    def ratios(self, other: "NgramProfile") -> np.ndarray:
+        """Each bucket's share here over its share in `other`, after adding one to all counts."""
+        self._require_same_buckets(other)
+        own, others = self.counts + 1.0, other.counts + 1.0
+        return own * others.sum() / (others * own.sum())
+
+    def divergence(self, other: "NgramProfile") -> float:
+        """KL(this, other) in nats. A good selection lies closer to its target than a random one of its size does."""
+        return float(np.average(np.log(self.ratios(other)), weights=self.counts + 1.0))
+
+    def _require_same_buckets(self, other: "NgramProfile") -> None:
+        if (len(self.counts), self.max_words) != (len(other.counts), other.max_words):
+            raise ValueError("the profiles differ in their number of buckets or their longest n-grams")
 
 
 @dataclass(frozen=True)
@@ -62,12 +102,13 @@ class ImportanceModel:
 
         Null texts have no n-grams and repeated rows count each time. An empty table has the same share in all buckets.
         """
-        if n_buckets > MAX_BUCKETS:
-            raise ValueError(f"the gains go to every task, so there may be at most {MAX_BUCKETS} buckets")
-        hasher = NgramHasher(n_buckets, max_words)
-        raw, wanted = (bucket_counts(corpus, hasher) + 1.0 for corpus in (docs, target))
-        ratios = wanted * raw.sum() / (raw * wanted.sum())
-        return cls(hasher, np.array([math.floor(UNITS_PER_NAT * math.log(ratio)) for ratio in ratios], np.int64))
+        return cls.between(*[NgramProfile.of(corpus, n_buckets, max_words) for corpus in (docs, target)])
+
+    @classmethod
+    def between(cls, raw: NgramProfile, target: NgramProfile) -> "ImportanceModel":
+        """The model of two corpora that were counted before. It reads no text."""
+        gains = [math.floor(UNITS_PER_NAT * math.log(ratio)) for ratio in target.ratios(raw)]
+        return cls(NgramHasher(len(gains), raw.max_words), np.array(gains, np.int64))
 
     def _measure(self, texts: pa.Array) -> pa.StructArray:
         n_words, n_features, weight = np.zeros((3, len(texts)), np.int64)

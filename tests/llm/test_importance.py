@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from respframe.llm import queries
-from respframe.llm.importance import ImportanceModel, importance_ranking, resample
+from respframe.llm.importance import ImportanceModel, NgramProfile, importance_ranking, resample
 from respframe.llm.ngram_hashing import NgramHasher
 from tests.llm.helpers import AWKWARD_ROWS, rows_of
 
@@ -84,6 +84,29 @@ def test_resampling_prefers_the_target_and_keeps_all_columns(frame, awkward_docs
     assert rows_of(resample(awkward_docs, model, 1, min_words=0)) == rows_of(awkward_docs)
 
 
+def test_saved_profiles_of_deliveries_add_up_to_the_whole_corpus(spark, frame, no_docs, tmp_path):
+    rows, path = [row[:2] for row in AWKWARD_ROWS], str(tmp_path / "profile.json")
+    NgramProfile.of(frame(TEXTS, rows[::2])).save(spark, path)
+    whole = NgramProfile.load(spark, path) + NgramProfile.of(frame(TEXTS, rows[1::2])) + NgramProfile.of(no_docs)
+    expected = Counter(bucket for _, text in rows for bucket in plain_buckets(text))
+    assert whole.counts.tolist() == [expected[bucket] for bucket in range(10_000)]
+    for unlike in (NgramProfile(whole.counts, 2), NgramProfile(whole.counts[:1], 3)):
+        with pytest.raises(ValueError, match="profiles differ"):
+            whole + unlike
+        with pytest.raises(ValueError, match="profiles differ"):
+            ImportanceModel.between(whole, unlike)
+
+
+def test_a_selection_diverges_less_from_its_target_than_other_rows_do(frame):
+    docs = frame(TEXTS, [(n, 20 * ("cell gene dose " if n % 10 == 0 else "ball goal team ")) for n in range(200)])
+    target = NgramProfile.of(frame("text string", [("cell gene dose cell gene",)] * 500))
+    drawn = NgramProfile.of(resample(docs, ImportanceModel.between(NgramProfile.of(docs), target), 0.1))
+    shares = [(profile.counts + 1) / (profile.counts + 1).sum() for profile in (target, drawn)]
+    assert target.divergence(drawn) == pytest.approx(sum(p * math.log(p / q) for p, q in zip(*shares)))
+    assert 0 == target.divergence(target) < target.divergence(drawn)
+    assert target.divergence(drawn) < target.divergence(NgramProfile.of(docs.where("doc_id < 20"))) / 2
+
+
 def test_empty_tables_and_impossible_settings(no_docs, frame):
     model = ImportanceModel.fit(no_docs, no_docs)
     assert not model.gains.any() and importance_ranking(no_docs, model).collect() == []
