@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from respframe.llm.skew import salted_lookup
@@ -210,6 +210,27 @@ def token_links(docs: DataFrame, a_file: str | os.PathLike, b_file: str | os.Pat
     return _aligned(docs, [a_file, b_file], _LinkLister, _LINKS_SCHEMA)
 
 
+def _share_by_bytes(links: pa.Array, values: pa.Array) -> pa.Array:
+    a_no, b_no, start, end = (field.to_numpy() for field in links.flatten().flatten())
+    # Links tile a text from byte 0, so those of one token are neighbours and no token is without any.
+    a_token, b_token = (np.cumsum((start == 0) | (np.diff(no, prepend=-1) != 0)) - 1 for no in (a_no, b_no))
+    shares = (end - start) / np.bincount(a_token, end - start)[a_token]
+    carried = np.bincount(b_token, shares * values.flatten().to_numpy(zero_copy_only=False)[a_token])
+    firsts = np.r_[0, b_token + 1][np.r_[0, np.cumsum(links.value_lengths().fill_null(0).to_numpy())]]
+    return pa.ListArray.from_arrays(firsts.astype(np.int32), pa.array(carried, pa.float64()), mask=links.is_null())
+
+
+def carried_to_b(values: Column) -> Column:
+    """On rows of `token_links`, turn one number per A token, such as its log-probability, into one per B token.
+
+    Each number is shared out by the bytes of its token's links, so the sum over every group stays. A list that is null
+    or not as long as `a_ids` gives null. A null or NaN in it gives NaN to the linked B tokens only.
+    """
+    fits = F.array_size(values) == F.array_size("a_ids")
+    share = F.arrow_udf(_share_by_bytes, "array<double>")
+    return share(F.when(fits, F.col("links")), F.when(fits, values.cast("array<double>")))
+
+
 def token_groups(aligned: DataFrame) -> DataFrame:
     """One row per group of aligned documents: doc_id, group_no from 0, and the `a_ids` and `b_ids` that spell it."""
     numbered = F.posexplode(F.split("groups", ";")).alias("group_no", "ids")

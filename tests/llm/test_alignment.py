@@ -9,10 +9,11 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from respframe.llm import queries
-from respframe.llm.alignment import LinkCounts, align_documents, coalesce, token_groups, token_links
+from respframe.llm.alignment import LinkCounts, align_documents, carried_to_b, coalesce, token_groups, token_links
 from respframe.llm.spelling import spelling_encoder
 from respframe.llm.tokenizing import vocabulary_file
 from tests.llm.helpers import AWKWARD_ROWS, rows_of
@@ -119,6 +120,21 @@ def test_links_name_their_tokens_and_tile_the_bytes(frame):
         assert covered == list(range(len(f" {text}".encode()) if row.a_ids else 0))
 
 
+def test_values_are_carried_byte_by_byte(frame):
+    texts = [None, "Tokenisers disagree on 12345 and 世界😀", "a", "a", "", *ODD_TEXTS]
+    linked = token_links(frame("doc_id long, text string", enumerate(texts)).coalesce(1), A_FILE, B_FILE)
+    values = F.transform("a_ids", lambda a_id, place: F.when(place != 3, a_id + place))
+    for row in linked.select("a_ids", "b_ids", values.alias("given"), carried_to_b(values).alias("carried")).collect():
+        a_sizes, b_sizes = ([len(e.spellings[n].as_py()) for n in ids] for e, ids in zip(encoders(), row[:2]))
+        by_byte = iter([value / size for value, size in zip(np.array(row.given, float), a_sizes) for _ in range(size)])
+        expected = [sum(next(by_byte) for _ in range(size)) for size in b_sizes]
+        assert row.carried == pytest.approx(expected, nan_ok=True)
+
+    single = carried_to_b(F.when(F.col("doc_id") != 2, F.array(F.lit(5))))
+    assert [row[0] for row in linked.where("doc_id < 4").select(single).collect()] == [None, None, None, [5.0]]
+    assert tuple(linked.where("doc_id = 0").select(single, carried_to_b(values)).first()) == (None, [])
+
+
 def test_no_documents_and_no_tokens(no_docs, frame):
     assert LinkCounts.of(align_documents(no_docs, A_FILE, B_FILE)).documents().collect() == []
     blank = align_documents(frame("doc_id long, text binary", [(1, b""), (2, b"not UTF-8: \xff")]), A_FILE, B_FILE)
