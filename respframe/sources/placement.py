@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from respframe.functions.numbers import ceil_div, floor_div
 from respframe.operators.joins import lookup
+from respframe.operators.labels import label_rows
 from respframe.operators.shards import ShardCuts
-from respframe.schema import SPLITS
+from respframe.schema import PAIR, SPLITS
 from respframe.session import collect_metadata, materialize, materialize_measured, task_count
 
+BROADCAST_PAIR_BYTES = 32 << 20
+# What a row of a hash table takes beside its texts, which it holds as key and again as value.
+_ROW_BYTES = 128
 _MAX_SHARDS_PER_RUN = 512
 
 
@@ -46,6 +50,20 @@ class Placement:
         return replace(self, rows=self.rows.where(~F.col("folder").isin(sorted(folders))), folders=kept)
 
 
+def with_splits(rows: DataFrame, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `columns` and load order of the rows, with the `split` of their pair or null.
+
+    Placing scans its rows up to three times. A small split table is broadcast to these scans. A large one is joined
+    once and the result is written, so that the rows are shuffled by their pair only once.
+    """
+    kept = [name for name in rows.columns if name in {*columns, "row_id", "source_file"} - {"split"}]
+    rows, pairs = rows.select(kept), pairs.select(*PAIR, "split")
+    n_bytes = pairs.agg(F.sum(_ROW_BYTES + 2 * F.octet_length(F.concat_ws("", *PAIR)))).first()[0] or 0
+    if n_bytes <= BROADCAST_PAIR_BYTES:
+        return label_rows(rows, F.broadcast(pairs), keep_unlabelled=True)
+    return materialize(label_rows(rows, pairs, keep_unlabelled=True))
+
+
 def with_load_order(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows without a `source_file` count as one file, and rows without a `row_id` are ordered by their `columns`."""
     if "source_file" not in rows.columns:

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from respframe.functions.symbols import components, folder_name
 from respframe.operators.joins import lookup
-from respframe.operators.labels import Terms, label_counts, label_rows, match_names
+from respframe.operators.labels import Terms, label_counts, match_names
 from respframe.operators.ordering import running_total
 from respframe.operators.slicing import Positions, position_range
 from respframe.reporting import report
 from respframe.schema import FOLDER_KEYS, POSITION_COLUMNS, RESPONSE_COLUMNS, SHARD_ROWS, require_columns
 from respframe.session import collect_metadata, materialize, materialize_measured, scratch_scope, small_frame
 from respframe.sources.manifests import FORMAT_VERSION, Change, Manifest, ManifestLog, Version
-from respframe.sources.placement import Placement, place_rows, with_load_order
+from respframe.sources.placement import Placement, place_rows, with_load_order, with_splits
 from respframe.sources.store_files import Draft, StoreFiles, folder_of
 
 # Among the sources of a read, this stands for every folder.
@@ -281,7 +281,7 @@ class ShardStore:
     def _place(self, rows: DataFrame, pairs: DataFrame | None, columns: Sequence[str]) -> Placement:
         require_columns(rows, [*columns, "split"] if pairs is None else columns, "the rows to store")
         require_columns(rows.select(*columns), RESPONSE_COLUMNS, "a shard")
-        labelled = rows if pairs is None else label_rows(rows, pairs, keep_unlabelled=True)
+        labelled = rows if pairs is None else with_splits(rows, pairs, [*self.keys, *columns])
         return place_rows(with_load_order(labelled, columns), self.keys, self._folder, self.shard_rows)
 
     def _draft(self, placement: Placement, columns: Sequence[str]) -> Draft:

@@ -10,8 +10,11 @@ from respframe.operators.labels import label_rows, pair_splits
 from respframe.operators.vocabulary import Vocabulary
 from respframe.plans import encoding, ingest, scoring, splitting
 from respframe.plans.inputs import labelled_pairs, labelled_rows, responses, saved_network
+from respframe.schema import PAIR
+from respframe.sources import placement
 from respframe.sources.bead_assay import judge_signatures
-from tests.comparison import final_plan
+from tests.comparison import final_plan, tuples
+from tests.stores import labelled, store_rows
 
 # Under these settings small tables are joined the way huge ones are.
 AS_IF_HUGE = {
@@ -86,6 +89,23 @@ def test_reading_a_store_shuffles_no_rows(spark, data_dir, tmp_path):
     assert "ShuffleQueryStage" not in final_plan(store.read(splits=["val"]))
 
 
+def test_a_split_table_too_large_to_broadcast_meets_the_rows_to_store_once(spark, tmp_path, monkeypatch, reports):
+    monkeypatch.setattr(placement, "BROADCAST_PAIR_BYTES", 0)
+    split = F.get(F.lit(["train"] * 5 + ["val", "test"]), (F.col("row_id") % 9).cast("int"))
+    rows, n_scanned = store_rows(spark).withColumn("split", split), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_scanned.add(len(batch))
+            yield batch
+
+    store, plain = ShardStore(spark, str(tmp_path), shard_rows=40), rows.drop("split")
+    store.write(plain.mapInArrow(counted, plain.schema), "v1", rows.select(*PAIR, "split").distinct())
+    expected = labelled(rows)
+    assert n_scanned.value == 700 and tuples(store.read()) == expected
+    assert reports("Shard store rows") == [{"stored": len(expected), "dropped_without_label": 700 - len(expected)}]
+
+
 def test_one_huge_raw_file_is_flattened_by_many_tasks(spark, learnable_dir, tmp_path):
     for name in ("signatures", "panel_genes"):
         table = spark.read.parquet(f"{learnable_dir}/{name}.parquet").withColumn("source_file", F.lit("one/file"))
