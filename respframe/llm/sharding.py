@@ -3,12 +3,16 @@
 Every shard bids for a key with a hash of both, scaled by its weight, and the highest bid wins. A bid does not depend on
 the other shards. So a new or heavier shard only takes records, and a removed or lighter one only gives them away.
 
-Everything here is a column expression. Records are shuffled once, in blocks, and no task gets a whole large shard.
+Records are shuffled once, in blocks, and no task gets a whole large shard. A few shards bid in a column expression. The
+thousands that a large corpus needs make the same bids as matrices in NumPy, which sees only eight bytes of each record.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +26,15 @@ from respframe.session import task_count
 
 # A number of equal shards that count from 0, or the weight of each shard by its number.
 Shards = int | Mapping[int, float]
+FEW_SHARDS = 32
 _BLOCKS_PER_TASK = 8
+# A matrix of so many draws stays in the processor's cache.
+_DRAWS_AT_ONCE = 1 << 15
+# The constants of XXH64 that hashing four bytes takes.
+_PRIME_1 = np.uint64(0x9E3779B185EBCA87)
+_PRIME_2 = np.uint64(0xC2B2AE3D27D4EB4F)
+_PRIME_3 = np.uint64(0x165667B19E3779F9)
+_PRIME_5 = np.uint64(0x27D4EB2F165667C5)
 
 
 def _weights(shards: Shards) -> dict[int, float]:
@@ -30,26 +42,74 @@ def _weights(shards: Shards) -> dict[int, float]:
     weights = dict.fromkeys(range(shards), 1.0) if isinstance(shards, int) else shards
     if not all(0 <= weight < math.inf for weight in weights.values()) or not any(weights.values()):
         raise ValueError("shard weights must be finite and not negative, and at least one must be positive")
+    if not all(0 <= shard < 1 << 31 for shard in weights):
+        raise ValueError("shard numbers must be from 0 to 2^31 - 1")
     return {shard: float(weight) for shard, weight in sorted(weights.items()) if weight}
 
 
-def owner(key: ColumnLike, shards: Shards, seed: int = DEFAULT_SEED) -> Column:
-    """The shard of a key, with chances in proportion to the weights.
-
-    A key counts by its text, so widening its type moves nothing. Null counts as the empty text.
-    """
-    weights = _weights(shards)
+def _winner_of_few(digest: Column, weights: Mapping[int, float]) -> Column:
     bidders = ", ".join(f"named_struct('shard', {shard}, 'weight', {weight}D)" for shard, weight in weights.items())
 
-    def winner(digest: Column) -> Column:
+    def winner(bound: Column) -> Column:
         def bid(bidder: Column) -> Column:
-            uniform = (F.shiftrightunsigned(F.xxhash64(digest, bidder.shard), 12) + 0.5) / float(1 << 52)
+            uniform = (F.shiftrightunsigned(F.xxhash64(bound, bidder.shard), 12) + 0.5) / float(1 << 52)
             return F.struct((F.ln(uniform) / bidder.weight).alias("bid"), bidder.shard.alias("shard"))
 
         return F.array_max(F.transform(F.expr(f"array({bidders})"), bid)).shard
 
     # Passing through a list of one binds the digest, so a long key is hashed once and not once per shard.
-    return F.transform(F.array(draw(seed, "rendezvous", utf8(key))), winner)[0]
+    return F.transform(F.array(digest), winner)[0]
+
+
+def _highest_draws(seeds: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each seed, the highest XXH64 of any of the shard numbers, and the shard that has it."""
+    # XXH64 begins by rotating the XOR of two terms. Rotating each term instead keeps that step out of the matrix.
+    terms = seeds + _PRIME_5 + shards.itemsize, shards.astype(np.uint64) * _PRIME_1
+    of_seeds, of_shards = (term << 23 | term >> 41 for term in terms)
+    highest, places = np.empty(len(seeds), np.uint64), np.empty(len(seeds), np.int64)
+    n_rows = max(1, _DRAWS_AT_ONCE // len(shards))
+    for first in range(0, len(seeds), n_rows):
+        rows = slice(first, first + n_rows)
+        draws = of_seeds[rows, None] ^ of_shards
+        draws *= _PRIME_2
+        draws += _PRIME_3
+        for shift, factor in ((33, _PRIME_2), (29, _PRIME_3)):
+            draws ^= draws >> shift
+            draws *= factor
+        draws ^= draws >> 32
+        places[rows] = draws.argmax(axis=1)
+        highest[rows] = draws[np.arange(len(draws)), places[rows]]
+    return highest, shards[places]
+
+
+def _winner_of_many(digest: Column, weights: Mapping[int, float]) -> Column:
+    """Among shards of one weight the highest draw bids highest, so there is one logarithm per weight, not per shard."""
+    by_weight = defaultdict(list)
+    for shard, weight in weights.items():
+        by_weight[weight].append(shard)
+    classes = [(weight, np.array(shards, np.int32)) for weight, shards in by_weight.items()]
+
+    def winners(hashed: pa.Array) -> pa.Array:
+        seeds = hashed.to_numpy().view(np.uint64)
+        best, owners = np.full(len(seeds), -np.inf), np.zeros(len(seeds), np.int32)
+        for weight, shards in classes:
+            draws, bidders = _highest_draws(seeds, shards)
+            bids = np.log(((draws >> 12) + 0.5) / float(1 << 52)) / weight
+            owners, best = np.where(bids >= best, bidders, owners), np.maximum(bids, best)
+        return pa.array(owners)
+
+    # Spark hashes each argument with the hash of the earlier ones as its seed, so these are the draws of few shards.
+    return F.arrow_udf(winners, "int")(F.xxhash64(digest))
+
+
+def owner(key: ColumnLike, shards: Shards, seed: int = DEFAULT_SEED) -> Column:
+    """The shard of a key, with chances in proportion to the weights.
+
+    A key counts by its text, so widening its type moves nothing. Null counts as the empty text.
+    """
+    weights = _weights(shards)
+    winner = _winner_of_few if len(weights) <= FEW_SHARDS else _winner_of_many
+    return winner(draw(seed, "rendezvous", utf8(key)), weights)
 
 
 def assign_shards(

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from respframe.llm import queries
-from respframe.llm.sharding import assign_shards, moved_rows, owner, write_shards
+from respframe.llm.sharding import FEW_SHARDS, assign_shards, moved_rows, owner, write_shards
 from tests.llm.helpers import rows_of
 
 
@@ -66,6 +66,32 @@ def test_a_change_moves_only_what_it_must(keys, before, after, end, shard, share
     assert moved == {shard: pytest.approx(60_000 * share, rel=0.04)}
 
 
+@pytest.mark.parametrize(
+    ("weights", "n_keys"),
+    [
+        (dict.fromkeys(range(40_000), 1), 10),
+        ({7 * shard: (0.5, 1, 4)[shard % 3] for shard in range(300)} | {2**31 - 1: 50}, 1000),
+        ({shard: 1 + shard / 8 for shard in range(FEW_SHARDS + 1)}, 1000),
+    ],
+    ids=["one weight", "few weights", "all different"],
+)
+def test_many_shards_bid_like_brute_force(frame, weights, n_keys):
+    ids = [None, *range(n_keys)]
+    owners = frame("doc_id long", [(key,) for key in ids]).select("doc_id", owner("doc_id", weights))
+    assert dict(owners.collect()) == {key: plain_owner(key, weights) for key in ids}
+
+
+def test_growing_from_few_shards_to_many_moves_rows_only_into_the_new_one(keys):
+    moved = dict(moved_rows(keys, FEW_SHARDS, FEW_SHARDS + 1).groupBy("to_shard").count().collect())
+    assert moved == {FEW_SHARDS: pytest.approx(60_000 / (FEW_SHARDS + 1), rel=0.1)}
+
+
+def test_many_shards_take_awkward_rows_without_gaps(awkward_docs):
+    assigned = assign_shards(awkward_docs, 1000)
+    assert rows_of(assigned.drop("shard", "slot")) == rows_of(awkward_docs)
+    assert_gapless(assigned.collect())
+
+
 def test_rows_keep_their_order_when_a_shard_is_added(keys):
     docs = keys.withColumn("text", F.lit("a"))
     before, after = (assign_shards(docs, n).where("shard = 1").orderBy("slot").collect() for n in (3, 4))
@@ -96,6 +122,6 @@ def test_awkward_rows_come_back_from_files_in_slot_order(awkward_docs, tmp_path)
 
 def test_no_rows_and_impossible_shards(no_docs, tmp_path):
     assert write_shards(assign_shards(no_docs, 5000), str(tmp_path / "out")).collect() == []
-    for shards in (0, {0: 0}, {0: -1, 1: 2}, {0: math.nan}):
+    for shards in (0, {0: 0}, {0: -1, 1: 2}, {0: math.nan}, {-1: 1}, {2**31: 1}):
         with pytest.raises(ValueError):
             owner("doc_id", shards)
