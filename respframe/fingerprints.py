@@ -2,8 +2,8 @@
 
 It covers the loaded code, not its file: an edit counts once it would run, and comments, layout, docstrings and unused
 neighbours never do. Helpers, classes, constants, defaults and captured values that the code refers to count too, at
-any depth. Other people's installed packages count by name and version, and objects of theirs, such as a session or a
-DataFrame, by their type alone.
+any depth, and so does the content of local NumPy, pandas and Arrow tables. Other people's installed packages count by
+name and version, and other objects of theirs, such as a session or a Spark DataFrame, by their type alone.
 """
 
 import dis
@@ -12,21 +12,27 @@ import importlib
 import inspect
 import re
 import sys
+from argparse import Namespace
+from array import array
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Set
 from contextlib import suppress
-from datetime import date, timedelta
+from datetime import date, time, timedelta
 from enum import Enum
 from functools import cached_property, partial
 from numbers import Number
 from pathlib import PurePath
-from types import CodeType, FunctionType, MethodType, ModuleType
+from types import CodeType, FunctionType, MemberDescriptorType, MethodType, ModuleType, SimpleNamespace
 from typing import Any
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.types import DataType
 
-_SHOWN_AS_THEY_ARE = (type(None), Number, str, bytes, range, slice, date, timedelta, Enum, PurePath, Column, DataType)
+_SCALARS = (type(None), Number, np.generic, str, bytes, bytearray, date, time, timedelta, Enum, PurePath)
+_SHOWN_AS_THEY_ARE = (*_SCALARS, range, slice, array, np.dtype, Column, DataType)
 # Where work is kept and what is logged changes no result.
 _PLUMBING = ("respframe.session", "respframe.files", "respframe.reporting")
 _ALWAYS_FOREIGN = {"pyspark", "py4j", *sys.stdlib_module_names}
@@ -39,6 +45,8 @@ _PARTS = {
     property: ("fget",),
     cached_property: ("func",),
     re.Pattern: ("pattern", "flags"),
+    SimpleNamespace: ("__dict__",),
+    Namespace: ("__dict__",),
 }
 
 
@@ -59,8 +67,8 @@ class _Outline:
     def of(self, item: Any) -> Any:
         if isinstance(item, _SHOWN_AS_THEY_ARE):
             return repr(item)
-        if isinstance(item, np.ndarray):
-            return [str(item.dtype), self.of(item.tolist())]
+        if content := _table_content(item):
+            return self.of(content)
         if isinstance(item, Set):
             return sorted(repr(_Outline(self._packages).of(member)) for member in item)
         if isinstance(item, tuple):
@@ -73,7 +81,7 @@ class _Outline:
         return self._of_compound(item)
 
     def _of_compound(self, item: Any) -> Any:
-        if isinstance(item, list | Mapping):
+        if isinstance(item, list | deque | Mapping):
             return self.of(tuple(item.items() if isinstance(item, Mapping) else item))
         if names := next((names for kind, names in _PARTS.items() if isinstance(item, kind)), None):
             return [self.of(getattr(item, name)) for name in names]
@@ -84,9 +92,10 @@ class _Outline:
         owner = item if isinstance(item, type) or inspect.isroutine(item) else type(item)
         if inspect.isroutine(item) or not self._is_followed(_namespace(owner.__module__)):
             name = getattr(item, "__name__", None) if callable(item) else None
-            wrapped = vars(item).get("__wrapped__") if hasattr(item, "__dict__") else None
+            # A built-in method, such as the `get` of a dictionary, does what its object says.
+            wrapped = item.__self__ if inspect.isbuiltin(item) else getattr(item, "__dict__", {}).get("__wrapped__")
             return [_versioned(getattr(owner, "__module__", None) or ""), owner.__qualname__, self.of((name, wrapped))]
-        members = [(name, member) for name, member in getattr(item, "__dict__", {}).items() if _is_member(name, member)]
+        members = [(name, member) for name, member in _attributes(item) if _is_member(name, member)]
         return [self.of(item.__bases__ if item is owner else owner), self.of(tuple(members))]
 
     def _of_function(self, function: FunctionType) -> Any:
@@ -117,6 +126,30 @@ class _Outline:
         return package in self._packages or not _INSTALLED.search(namespace.get("__file__") or "")
 
 
+def _table_content(item: Any) -> tuple | None:
+    """The types, labels and values of a table in this process's memory, or None for anything else."""
+    if isinstance(item, np.ndarray | pd.Index):
+        return str(item.dtype), item.tolist()
+    if isinstance(item, pd.Series):
+        return str(item.dtype), item.name, item.index, item.tolist()
+    if isinstance(item, pd.DataFrame):
+        return item.index, *item.items()
+    if isinstance(item, pa.Array | pa.ChunkedArray):
+        return str(item.type), item.to_pylist()
+    if isinstance(item, pa.Table | pa.RecordBatch):
+        return item.column_names, *item.columns
+    return None
+
+
+def _attributes(item: Any) -> Iterator[tuple[str, Any]]:
+    """What an object holds, in its dictionary or in slots."""
+    yield from getattr(item, "__dict__", {}).items()
+    for kind in type(item).__mro__:
+        for name, slot in vars(kind).items() if "__slots__" in vars(kind) else ():
+            if isinstance(slot, MemberDescriptorType) and hasattr(item, name):
+                yield name, getattr(item, name)
+
+
 def _namespace(module: str) -> Mapping[str, Any]:
     return vars(sys.modules[module]) if module in sys.modules else {"__name__": module}
 

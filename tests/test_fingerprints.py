@@ -119,3 +119,49 @@ def test_the_built_in_code_has_the_same_hashes_in_every_process():
         for seed in "12"
     )
     assert first == second and len(set(first)) == len(first) == 7
+
+
+HOLDER = """
+import array, collections, dataclasses, datetime, types
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+
+@dataclasses.dataclass(slots=True)
+class Limits:
+    high: int
+
+
+SETTING = {}
+
+
+def load():
+    return SETTING
+"""
+
+
+@pytest.mark.parametrize(
+    "constant",
+    [
+        "Limits(NUMBER)",
+        "types.SimpleNamespace(high=NUMBER)",
+        "dict(high=NUMBER).get",
+        "collections.deque([NUMBER])",
+        "array.array('i', [NUMBER])",
+        "datetime.time(NUMBER)",
+        "np.bool_(NUMBER)",
+        "pd.DataFrame(dict(dose=[*range(500), NUMBER, *range(500)]))",
+        "pd.Series(['a'], index=[NUMBER])",
+        "pa.table(dict(dose=[*range(500), NUMBER, *range(500)]))",
+    ],
+)
+def test_a_constant_counts_by_its_content_whatever_holds_it(constant, monkeypatch):
+    def hashed(number):
+        module = ModuleType("lab_settings")
+        monkeypatch.setitem(sys.modules, module.__name__, module)
+        exec(HOLDER.format(constant.replace("NUMBER", str(number))), vars(module))
+        return code_hash(module.load)
+
+    assert hashed(0) == hashed(0) != hashed(1)
