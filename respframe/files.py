@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -91,6 +92,18 @@ def claim_folder(spark: SparkSession, folder: str, name: str, text: str) -> bool
     return False
 
 
+def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The last of paths numbered from 1 without gaps, or 0. Doubling and bisecting takes few probes and no listing."""
+
+    def is_free(number: int) -> bool:
+        return not exists(spark, path_of(number))
+
+    free = 1
+    while not is_free(free):
+        free *= 2
+    return bisect_left(range(free), True, free // 2 + 1, key=is_free) - 1
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_text(spark, path, json.dumps(document, indent=2) + "\n")
 

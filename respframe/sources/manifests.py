@@ -9,9 +9,9 @@ Claiming a number takes a file system that renames folders atomically, such as H
 """
 
 import json
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -125,15 +125,7 @@ class ManifestLog:
         return False
 
     def _latest(self, folder: str) -> Version:
-        """Doubling and bisecting finds the last number in a few probes, however long the folder's history."""
-
-        def is_free(number: int) -> bool:
-            return not files.exists(self.spark, self._path(folder, number))
-
-        free = 1
-        while not is_free(free):
-            free *= 2
-        number = bisect_left(range(free), True, free // 2 + 1, key=is_free) - 1
+        number = files.last_number(self.spark, partial(self._path, folder))
         return Version(folder, number, self._read(folder, number) if number else None)
 
     def _read(self, folder: str, number: int) -> Manifest | None:

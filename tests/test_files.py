@@ -61,3 +61,9 @@ def test_without_a_checkpoint_folder_only_a_single_machine_gets_scratch_space(sp
         monkeypatch.setattr(spark.sparkContext, "master", master)
         with pytest.raises(ValueError, match="all executors"):
             session.materialize(spark.range(3))
+
+
+def test_the_last_numbered_path_is_found_after_any_number_of_them(spark, tmp_path):
+    for number in range(18):
+        assert files.last_number(spark, lambda no: str(tmp_path / str(no))) == number
+        (tmp_path / str(number + 1)).mkdir()
