@@ -1,6 +1,6 @@
 """Element-wise sums and weighted means of wide vectors by key: how tasks' partial results are merged."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,16 @@ def sum_by_index(matrix: np.ndarray, index: np.ndarray, size: int) -> np.ndarray
     return sums
 
 
-def sum_vectors(partial: DataFrame, width: int, tasks: int | None = None) -> DataFrame:
+def sum_vectors(
+    partial: DataFrame,
+    width: int,
+    tasks: int | None = None,
+    finish: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+) -> DataFrame:
     """Sum the `vector` column per `key`. If there is a `mass` column, give the mean weighted by it instead.
 
-    The input has one row per key from each upstream task. A reducer keeps only one running sum per key.
+    The input has one row per key from each upstream task. A reducer keeps only one running sum per key. It may `finish`
+    its results, given them and each one's total mass, which saves another trip of the vectors to Python.
     """
     is_mean = "mass" in partial.columns
     schema = partial.select("key", "vector").schema
@@ -56,6 +62,8 @@ def sum_vectors(partial: DataFrame, width: int, tasks: int | None = None) -> Dat
         if parts:
             keys, sums = merge(parts)
             vectors = sums[:, :-1] / sums[:, -1:] if is_mean else sums[:, :-1]
+            if finish:
+                vectors = finish(vectors, sums[:, -1])
             yield pa.record_batch({"key": keys, "vector": to_lists(vectors.astype(dtype))})
 
     shuffled = partial.repartition(tasks, "key") if tasks else partial.repartition("key")

@@ -59,6 +59,15 @@ NARROW_NETWORK = {
 }
 # Nearly all its parameters are symbol vectors, as in a network with very many perturbations.
 SYMBOL_HEAVY_NETWORK = {"embedding_dim": 128, "hidden_dim": 32, "num_layers": 1, "batch_size": 256, "seed": 17}
+# Its batches are small enough that even modest data give 64 workers ample steps, which calls for an outer momentum.
+SMALL_BATCH_NETWORK = {
+    "embedding_dim": 16,
+    "hidden_dim": 32,
+    "learning_rate": 0.005,
+    "learning_rate_decay": 0.8,
+    "batch_size": 256,
+    "max_epochs": 6,
+}
 ATLAS_DATASETS = ("atlas_p1", "atlas_p2")
 STUDY_NAMES = {
     "bead_assay_compound": "compound",
@@ -124,6 +133,34 @@ def train_on_many_workers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(map(predictions, run_sweep(sweep, DataSource(spark, rows), scratch_folder(spark, "results"))))
 
 
+def train_with_outer_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a small network on 4 workers, and on 64 with and without the outer momentum; return the validation curves.
+
+    This shows what a wide cluster costs in accuracy before a full-size network is sent to one.
+    """
+    rows = _stored_rows(spark, data_dir)
+    folds = Folds(of_splits(rows, "train"), of_splits(rows, "val"))
+    runs = {"few": {"workers": 4}, "averaged": {"workers": 64, "outer_momentum": 0.0}, "momentum": {"workers": 64}}
+
+    def train(arguments: dict[str, float]) -> ResponseNetwork:
+        return ResponseNetwork(**SMALL_BATCH_NETWORK, **arguments).fit(folds.train, folds.val)
+
+    models, n_train = run_concurrently(spark, train, runs.values(), at_once=len(runs)), folds.train.count()
+    baseline_rmse, _ = _validation_errors(models[0], folds)
+    curves = [
+        entry
+        | {"run": run, "n_workers": model.workers, "baseline_rmse": baseline_rmse}
+        | {"worker_batch": model.worker_batch(n_train), "outer_momentum": model.momentum(n_train)}
+        for run, model in zip(runs, models)
+        for entry in model.epochs
+    ]
+    schema = (
+        "run string, n_workers long, worker_batch long, outer_momentum double, epoch long, waves long, n_val long, "
+        "baseline_rmse double, val_rmse double"
+    )
+    return small_frame(spark, curves, schema)
+
+
 def train_across_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw studies, train the network on one growth context alone and pooled with all others; predict every row.
 

@@ -15,6 +15,7 @@ from respframe.models.network import layered_table, weights
 from respframe.models.network.arithmetic import Bags, Batch, Layout, add_gradient
 from respframe.models.network.blocks import Block, Packer
 from respframe.models.network.optimizers import OPTIMIZERS
+from respframe.models.network.outer import SETTLING_ROWS, OuterStep, settledness
 from respframe.models.network.weights import Network
 from respframe.plans import scoring, scoring_sql, training
 from respframe.plans.inputs import modelling_rows, of_splits, saved_network
@@ -242,6 +243,27 @@ def test_many_workers_share_batches_only_while_steps_are_scarce():
     assert many.momentum(10) == 0 < many.momentum(2**25) < many.momentum(10**12) < 0.8
 
 
+def test_a_symbol_is_as_settled_as_its_rows_in_the_block_are_many():
+    # Forty rows of symbol 0, three of symbols 1 and 2 together, and one of symbol 2 alone.
+    bags = Bags(np.repeat([0, 1, 2], [40, 3, 1]), np.array([0, 1, 2, 2]), np.array([0, 1, 3, 4]))
+    layout = Layout(2, ())
+    block = Block(0, np.arange(layout.n_dense_rows + 3), Batch([bags], np.zeros((44, 2))), np.zeros(44))
+    assert settledness(block, layout).tolist() == [1] * layout.n_dense_rows + [1, 3 / SETTLING_ROWS, 4 / SETTLING_ROWS]
+
+
+@pytest.mark.parametrize(
+    ("n_workers", "settled", "gain"),
+    [(64, 1, 1), (3, 1 / 32, 1), (20, 1 / 32, 5), (64, 1 / 2, 2)],
+    ids=["settled rows are averaged", "so are few workers", "rare rows add up", "but only to the whole way"],
+)
+def test_the_outer_step_is_nesterov_momentum_on_the_merged_change(n_workers, settled, gain):
+    weight, first, second, old_velocity, change = 7.0, 0.3, 0.2, 4.0, 0.1
+    proposal = np.array([[weight, first, second, old_velocity, change, settled]])
+    velocity = 0.5 * old_velocity + gain * change
+    (state,) = OuterStep(momentum=0.5, block_rows=100)(proposal, np.array([100.0 * n_workers]))
+    assert state.tolist() == pytest.approx([weight + gain * change + 0.5 * velocity, first, second, velocity])
+
+
 def test_equal_inputs_get_equal_predictions_in_any_batch(spark, data_dir, folds):
     copies = folds[1].withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(9)))).repartition(7)
     scored = scoring.score_rows(copies, saved_network(spark, data_dir))
