@@ -111,8 +111,7 @@ class TokenRollup:
         return _Version(**files.read_json(self._spark, f"{self._marker(serial)}/version.json"))
 
     def _latest(self) -> _Version:
-        file_system, commits = hadoop_path(self._spark, f"{self._folder}/commits")
-        serial = len(file_system.listStatus(commits)) if file_system.exists(commits) else 0
+        serial = files.last_number(self._spark, self._marker)
         return self._version(serial) if serial else _Version()
 
     def _totals_of(self, version: _Version) -> DataFrame:
