@@ -33,6 +33,8 @@ CENTRE_SAMPLE_ROWS = 2048
 _HASHED_AT_ONCE = 512
 _BUCKET = ("n_dims", "cell", "table")
 _SKETCH = [f"sketch_{word}" for word in range(SKETCH_WORDS)]
+# Copies find their class by a hash of 128 bits, so that no join carries a vector as its key.
+_DIGEST = ("digest_low", "digest_high")
 
 
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray, n_dims: int) -> np.ndarray:
@@ -136,7 +138,9 @@ def _bucket_links(hashed: DataFrame, family: HashFamily, min_cosine: float, bloc
     sketches = hashed.select("id", "clique", "n_dims", *_SKETCH, F.posexplode("cells").alias("table", "cell"))
     screen = partial(_screen, tolerance=family.sketch_tolerance)
     likely = compare_in_tiles(sketches, _BUCKET, screen, "id long, table int", block_rows)
-    wanted = materialize(hashed.join(likely.groupBy("id").agg(F.collect_set("table").alias("tables")), "id"))
+    # Written first, the ids have a known size, and the vectors are shuffled to meet them only if they are many.
+    tables = materialize(likely.groupBy("id").agg(F.collect_set("table").alias("tables")))
+    wanted = materialize(hashed.join(tables, "id"))
     entries = wanted.withColumn("table", F.explode("tables")).withColumn("cell", F.col("cells")[F.col("table")])
     entries = entries.select(*_BUCKET, "id", "clique", "copies", "vector")
     check = _CosineCheck(family, min_cosine)
@@ -170,10 +174,13 @@ def embedding_groups(
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & is_finite(x)) & F.exists("embedding", lambda x: x != 0)
     vector = F.when(usable & F.col("vec_id").isNotNull(), F.col("embedding"))
-    rows = materialize(vectors.groupBy("vec_id").agg(F.max(vector).alias("vector")))
-    linkable = rows.where(F.col("vector").isNotNull())
-    classes = linkable.groupBy("vector").agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("copies"))
-    distinct, measured = materialize_measured(classes.withColumn("n_dims", F.size("vector")), n=F.count("*"))
+    digest = {name: F.when(F.col("vector").isNotNull(), F.xxhash64(F.lit(name), "vector")) for name in _DIGEST}
+    rows = materialize(vectors.groupBy("vec_id").agg(F.max(vector).alias("vector")).withColumns(digest))
+    linkable = rows.dropna(subset=_DIGEST)
+    first_id = F.min("vec_id").cast("long").alias("id")
+    classes = linkable.groupBy(*_DIGEST, "vector").agg(first_id, F.count("*").alias("copies"))
+    classes, measured = materialize_measured(classes.withColumn("n_dims", F.size("vector")), n=F.count("*"))
+    distinct = classes.drop(*_DIGEST)
 
     family = HashFamily.tuned(measured["n"], min_cosine, recall, seed)
     # The cosine of half the link angle, with a margin far above any rounding error.
@@ -185,9 +192,9 @@ def embedding_groups(
     found = _bucket_links(hashed, family, min_cosine, block_rows).union(_clique_links(hashed))
     links = materialize(found.groupBy("id", "root").agg(F.sum("n_links").alias("n_links")))
 
-    totals = distinct.join(links.groupBy("id").agg(F.sum("n_links").alias("others")), "id", "left")
-    totals = totals.select("vector", "id", (F.col("copies") - 1 + F.zeroifnull("others")).alias("n_links"))
-    members = materialize(salted_lookup(linkable, totals, ["vector"], "vec_id").drop("vector"))
+    totals = classes.join(links.groupBy("id").agg(F.sum("n_links").alias("others")), "id", "left")
+    totals = totals.select(*_DIGEST, "id", (F.col("copies") - 1 + F.zeroifnull("others")).alias("n_links"))
+    members = materialize(salted_lookup(linkable.drop("vector"), totals, _DIGEST, "vec_id").drop(*_DIGEST))
     counted = rows.select("vec_id").join(members, "vec_id", "left")
     return with_components(counted, "vec_id", links.select("id", "root").union(members.select("vec_id", "id"))).select(
         "vec_id",

@@ -78,6 +78,13 @@ def test_a_pair_exactly_at_the_threshold_links_and_one_just_below_does_not(frame
     assert tuples(groups) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
 
 
+def test_copies_find_their_class_whatever_the_sign_of_their_zeros(frame):
+    vectors = [[1.0, 0.0], [1.0, -0.0], [0.0, 1.0], [1.0, 0.0, 0.0], [1.0], [1.0, 0.0]]
+    groups = embedding_groups(frame("vec_id long, embedding array<float>", enumerate(vectors)))
+    expected = [(0, 2, 0), (1, 2, 0), (2, 0, 2), (3, 0, 3), (4, 0, 4), (5, 2, 0)]
+    assert tuples(groups, "vec_id", "n_links", "component_id") == expected
+
+
 def test_no_vectors(frame):
     assert embedding_groups(frame("vec_id long, embedding array<float>", [])).collect() == []
 
