@@ -38,10 +38,10 @@ def has_unique_ids(docs: DataFrame) -> bool:
     return docs.agg(F.count("*") == F.count_distinct("doc_id")).first()[0]
 
 
-def join_by_id(rows: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    """Join wide `rows` to a few numbers per doc_id, unique on both sides. Unless those are many, the rows stay put."""
+def join_by_id(rows: DataFrame, decisions: DataFrame, how: str, on: str = "doc_id") -> DataFrame:
+    """Join wide `rows` to a few numbers per id, unique on both sides. Unless those are many, the rows stay put."""
     decisions, measured = materialize_measured(decisions, n=F.count("*"))
-    return rows.join(F.broadcast(decisions) if measured["n"] <= BROADCAST_IDS else decisions, "doc_id", how)
+    return rows.join(F.broadcast(decisions) if measured["n"] <= BROADCAST_IDS else decisions, on, how)
 
 
 def training_sample(rows: DataFrame, chance: Column, limit: int) -> DataFrame:

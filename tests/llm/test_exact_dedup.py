@@ -55,3 +55,22 @@ def test_a_kept_null_text_stays_null(frame):
 
 def test_no_documents(no_docs):
     assert exact_groups(no_docs).collect() == []
+
+
+def test_python_answers_with_numbers_only(frame, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    rows, answered = [(n, "hot " * 200 if n < 30 else f"text {n}") for n in range(40)], set()
+    docs = frame("doc_id long, text string", rows)
+
+    def recording(method):
+        def apply(*arguments):
+            result = method(*arguments)
+            answered.update(dtype for _, dtype in result.dtypes)
+            return result
+
+        return apply
+
+    for owner, name in ((type(docs), "mapInArrow"), (type(docs.groupBy()), "applyInArrow")):
+        monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    assert sorted(drop_exact_duplicates(docs, bucket_bytes=4096).collect()) == rows[29:]
+    assert answered == {"bigint", "boolean"}
