@@ -274,3 +274,9 @@ def test_encoded_rows_get_the_predictions_of_plain_ones(folds, trained):
     plain = trained.predict(folds[1]).where("prediction IS NOT NULL")
     encoded = trained.predict(trained.network.vocabulary.encode(folds[1]))
     assert_same_rows(encoded.select("row_id", "prediction").toArrow(), plain.select("row_id", "prediction").toArrow())
+
+
+def test_the_bags_of_a_batch_are_found_without_sorting(monkeypatch):
+    monkeypatch.setattr(np, "unique", lambda *_, **__: pytest.fail("the batch was sorted"))
+    bags = Bags(np.array([3, 0, 1, 3, 2]), np.array([7, 8, 9, 5, 4, 4]), np.array([0, 1, 3, 4, 6]))
+    assert [part.tolist() for part in bags.take(np.array([0, 2, 3]))] == [[1, 0, 1], [8, 9, 4, 4], [0, 2, 4]]
