@@ -105,8 +105,10 @@ class StoreFiles:
                 paths[run.split] += [run.run + ending for ending in run.endings]
                 first_ids[run.run] = {"run": run.run, "first_id": run.first_id}
         rows = stack(self.scan(shards, schema).withColumn("split", F.lit(split)) for split, shards in paths.items())
-        # `collect_metadata` has bounded the number of runs.
-        numbering = F.broadcast(small_frame(self.spark, list(first_ids.values()), "run string, first_id long"))
+        # `collect_metadata` has bounded the number of runs. Grouping shows the planner that each is listed once, so it
+        # leaves the join and all work on the rows' paths out of plans that use no shard id.
+        listed = small_frame(self.spark, list(first_ids.values()), "run string, first_id long").coalesce(1)
+        numbering = F.broadcast(listed.groupBy("run").agg(F.min("first_id").alias("first_id")))
         rows = rows.withColumn("run", run_of("shard")).join(numbering, "run", "left")
         rows = rows.withColumn("shard_id", F.col("first_id") + place_in_run("shard")).drop("run", "first_id")
         return OpenShards(rows, schema.names, sum(map(len, paths.values())))

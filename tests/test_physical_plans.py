@@ -125,3 +125,12 @@ def test_encoding_goes_over_the_labelled_rows_only_twice(spark, data_dir, monkey
     monkeypatch.setattr(encoding, "labelled_rows", lambda *_: rows.mapInArrow(count, rows.schema))
     encoding.encode_responses(spark, data_dir).collect()
     assert n_read.value == 2 * rows.count()
+
+
+def test_a_read_that_uses_no_shard_ids_does_not_work_them_out(spark, tmp_path):
+    store, rows = ShardStore(spark, str(tmp_path)), store_rows(spark)
+    store.write(rows, "v1")
+    values = store.read(columns=["shard_id", "shard_row", "value"]).select("value")
+    for plan in map(final_plan, (store.read(), values)):
+        assert "Join" not in plan and "substring_index" not in plan
+    assert tuples(store.read()) == labelled(rows)
