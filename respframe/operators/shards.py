@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from respframe.functions.numbers import ceil_div, floor_div, nan_to_null
 from respframe.functions.symbols import components
+from respframe.operators.joins import lookup
 from respframe.operators.ordering import IdIndex, sorted_position
 from respframe.schema import COVARIATES, FOLDER_KEYS, SHARD_ROWS
 from respframe.session import materialize
@@ -54,22 +55,30 @@ class ShardCuts:
         """One row per shard with `n_rows`."""
         return shard_sizes(self.groups(), self._shard_rows, self._group)
 
-    def rows(self) -> DataFrame:
-        """The rows with `cut`, which completes the key of their shard.
+    def rows(self, groups: DataFrame | None = None) -> DataFrame:
+        """The rows with `cut`, which completes the key of their shard, or those of some `groups` with their columns.
 
         They aren't shuffled. Only the ids of blocks in which a new shard opens are sorted, to find the ids that
-        open one; every row then compares its own id with those.
+        open one; every row then bisects those of its group with its own id.
         """
-        index, shard_rows, first, position = self._index, self._shard_rows, F.col("_first"), F.col("_position")
-        if index.largest_group <= shard_rows:
-            return self._rows.withColumn("cut", F.lit(0).cast("long"))
-        straddling = index.blocks.where(first % shard_rows + F.col("_n_rows") > shard_rows)
-        opening = index.numbered("_position", straddling).where((position % shard_rows == 0) & (position > first))
-        openers = opening.groupBy("_block_no").agg(F.collect_list("row_id").alias("_openers"))
-        n_opened = F.array_size(F.filter("_openers", lambda opener: opener <= F.col("row_id")))
-        cut = floor_div(first, shard_rows) + F.coalesce(n_opened, F.lit(0))
-        blocks = materialize(index.blocks.join(openers, "_block_no", "left"))
-        return index.rows_of(blocks).select(*self._rows.columns, cut.alias("cut"))
+        n_openers = max(0, self._index.largest_group - 1) // self._shard_rows
+        if n_openers:
+            groups = self.groups().drop("n_rows") if groups is None else groups
+            groups = materialize(groups.join(self._openers(), list(self._group), "left"))
+        rows = self._rows if groups is None else lookup(self._rows, groups, self._group, "inner")
+        rows, cut = rows.withColumn("cut", F.lit(0).cast("long")), F.col("cut")
+        for step in [1 << bit for bit in reversed(range(n_openers.bit_length()))]:
+            has_opened = F.get("_openers", (cut + step - 1).cast("int")) <= F.col("row_id")
+            rows = rows.withColumn("cut", cut + F.when(has_opened, step).otherwise(0))
+        return rows.select(*dict.fromkeys([*self._rows.columns, *rows.columns])).drop("_openers")
+
+    def _openers(self) -> DataFrame:
+        """Per group with several shards, the sorted ids with which all but the first begin."""
+        shard_rows, first, n_rows, position = self._shard_rows, F.col("_first"), F.col("_n_rows"), F.col("_position")
+        blocks = self._index.blocks.where((F.pmod(-first, shard_rows) < n_rows) & (first + n_rows > shard_rows))
+        numbered = self._index.numbered("_position", materialize(blocks))
+        opening = numbered.where((position % shard_rows == 0) & (position > 0))
+        return opening.groupBy(*self._group).agg(F.sort_array(F.collect_list("row_id")).alias("_openers"))
 
 
 def shard_sizes(counts: DataFrame, shard_rows: int = SHARD_ROWS, group: Sequence[str] = SHARD_GROUP) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from respframe.functions.numbers import ceil_div, floor_div
-from respframe.operators.joins import lookup
 from respframe.operators.labels import label_rows
 from respframe.operators.shards import ShardCuts
 from respframe.schema import PAIR, SPLITS
@@ -107,7 +106,7 @@ def place_rows(rows: DataFrame, keys: Sequence[str], folder: Column, shard_rows:
     n_tasks = max(n_tasks, measured["most_runs"] or 0)
     first_task = (F.hash("folder") + F.col("first_run")).alias("first_task")
     groups = groups.where("n_runs > 0").select("*", first_task)
-    placed = lookup(cuts.rows(), groups.select(*dict.fromkeys([*group, "folder"]), "first_task"), group, "inner")
+    placed = cuts.rows(groups.select(*dict.fromkeys([*group, "folder"]), "first_task"))
     task = F.pmod(F.col("first_task") + floor_div("cut", per_run), n_tasks).cast("int")
     runs = groups.withColumn("run", F.explode(F.sequence(F.lit(0), F.col("n_runs") - 1))).select(
         "folder",

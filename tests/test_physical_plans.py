@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from respframe import ShardStore
 from respframe.models.network.scoring import Scorer, with_features
 from respframe.operators.labels import label_rows, pair_splits
+from respframe.operators.shards import ShardCuts
 from respframe.operators.vocabulary import Vocabulary
 from respframe.plans import encoding, ingest, scoring, splitting
 from respframe.plans.inputs import labelled_pairs, labelled_rows, responses, saved_network
@@ -134,3 +135,11 @@ def test_a_read_that_uses_no_shard_ids_does_not_work_them_out(spark, tmp_path):
     for plan in map(final_plan, (store.read(), values)):
         assert "Join" not in plan and "substring_index" not in plan
     assert tuples(store.read()) == labelled(rows)
+
+
+def test_rows_with_scattered_ids_find_their_shards_without_a_shuffle(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    rows = spark.range(20_000).withColumns({"row_id": F.col("id") * 20_000, "file": F.col("id") % 2})
+    cut = ShardCuts(rows, 900, ["file"]).rows()
+    assert "ShuffleQueryStage" not in final_plan(cut) and cut.columns == [*rows.columns, "cut"]
+    assert tuples(cut, "id", "cut") == [(number, number // 2 // 900) for number in range(20_000)]
