@@ -81,6 +81,22 @@ class ShardCuts:
         return opening.groupBy(*self._group).agg(F.sort_array(F.collect_list("row_id")).alias("_openers"))
 
 
+class CountedCuts:
+    """The cuts of rows whose `row_id` counts from 0 in each group. The groups' `counts` (`n_rows`) spare all scans."""
+
+    def __init__(self, rows: DataFrame, shard_rows: int, group: Sequence[str], counts: DataFrame):
+        self._rows, self._shard_rows, self._group, self._counts = rows, shard_rows, group, counts
+        self.n_rows = counts.agg(F.sum("n_rows")).first()[0] or 0
+
+    def groups(self) -> DataFrame:
+        """One row per group with `n_rows`."""
+        return self._counts.groupBy(*self._group).agg(F.sum("n_rows").alias("n_rows"))
+
+    def rows(self, groups: DataFrame) -> DataFrame:
+        """The rows of some `groups` with their columns and with `cut`."""
+        return lookup(self._rows, groups, self._group, "inner").withColumn("cut", floor_div("row_id", self._shard_rows))
+
+
 def shard_sizes(counts: DataFrame, shard_rows: int = SHARD_ROWS, group: Sequence[str] = SHARD_GROUP) -> DataFrame:
     """One row per shard with `n_rows`, from row counts (`n_rows`) at the level of shard groups or finer."""
     _check_shard_rows(shard_rows)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from respframe.functions.numbers import ceil_div, floor_div
 from respframe.operators.labels import label_rows
-from respframe.operators.shards import ShardCuts
+from respframe.operators.shards import CountedCuts, ShardCuts
 from respframe.schema import PAIR, SPLITS
 from respframe.session import collect_metadata, materialize, materialize_measured, task_count
 
@@ -73,10 +73,16 @@ def with_load_order(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows
 
 
-def place_rows(rows: DataFrame, keys: Sequence[str], folder: Column, shard_rows: int) -> Placement:
-    """Plan the shards of rows with `source_file`, `row_id` and `split`. Rows without a split are left out."""
+def place_rows(
+    rows: DataFrame, keys: Sequence[str], folder: Column, shard_rows: int, counts: DataFrame | None = None
+) -> Placement:
+    """Plan the shards of rows with `source_file`, `row_id` and `split`. Rows without a split are left out.
+
+    Rows that are numbered already, as `CountedCuts` takes them, come with their `counts`.
+    """
     group = [*keys, "source_file", "split"]
-    cuts, n_tasks = ShardCuts(rows, shard_rows, group), task_count(rows.sparkSession)
+    cuts = ShardCuts(rows, shard_rows, group) if counts is None else CountedCuts(rows, shard_rows, group, counts)
+    n_tasks = task_count(rows.sparkSession)
     per_run = min(_MAX_SHARDS_PER_RUN, cuts.n_rows // (shard_rows * n_tasks) + 1)
     groups = cuts.groups().withColumn("folder", folder)
 

@@ -305,7 +305,8 @@ class ShardStore:
             catalog = self._files.catalog(seen)
             short = catalog.where(F.col("n_rows") != self.shard_rows).select(*SHARD_COLUMNS)
             ragged = short.groupBy("folder", "split").count().where("count > 1")
-            merging = materialize(short.join(ragged, ["folder", "split"], "semi"))
+            merging = short.join(ragged, ["folder", "split"], "semi")
+            merging = materialize(running_total(merging, "first_row", ["shard_id"], [], ["folder", "split"], "n_rows"))
             n_merged = dict(collect_metadata(merging.groupBy("folder").count(), "folders"))
             if not n_merged:
                 return [], []
@@ -313,10 +314,11 @@ class ShardStore:
                 raise ValueError(f"{other} takes shards of {seen[other].shard_rows} rows; use ShardStore.open")
 
             rows, columns, _ = self._files.open(merging)
-            place = F.shiftleft("shard_id", 32) + F.col("shard_row")
-            rows = rows.select(F.struct(*columns), "split", folder_of("shard"), place, F.lit(""))
-            rows = rows.toDF("row", "split", "folder", "row_id", "source_file")
-            placement = place_rows(rows, ["folder"], F.col("folder"), self.shard_rows)
+            rows = rows.select(F.struct(*columns).alias("row"), "split", "shard", "shard_row")
+            rows = lookup(rows, merging.select("shard", "folder", "first_row"), "shard", "inner")
+            one_file = {"source_file": F.lit("")}
+            rows = rows.withColumns(one_file | {"row_id": F.col("first_row") + F.col("shard_row")})
+            placement = place_rows(rows, ["folder"], F.col("folder"), self.shard_rows, merging.withColumns(one_file))
             draft = Draft(self._files, placement, ["row.*"])
             draft.write_shards()
             draft.write_catalogs(catalog.join(merging, "folder", "semi").join(merging, "shard", "anti"))

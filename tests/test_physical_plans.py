@@ -14,6 +14,7 @@ from respframe.plans.inputs import labelled_pairs, labelled_rows, responses, sav
 from respframe.schema import PAIR
 from respframe.sources import placement
 from respframe.sources.bead_assay import judge_signatures
+from respframe.sources.store_files import StoreFiles
 from tests.comparison import final_plan, tuples
 from tests.stores import labelled, store_rows
 
@@ -143,3 +144,25 @@ def test_rows_with_scattered_ids_find_their_shards_without_a_shuffle(spark, sett
     cut = ShardCuts(rows, 900, ["file"]).rows()
     assert "ShuffleQueryStage" not in final_plan(cut) and cut.columns == [*rows.columns, "cut"]
     assert tuples(cut, "id", "cut") == [(number, number // 2 // 900) for number in range(20_000)]
+
+
+def test_a_compaction_reads_the_short_shards_once(spark, tmp_path, monkeypatch):
+    store, n_read = ShardStore(spark, str(tmp_path), shard_rows=20), spark.sparkContext.accumulator(0)
+    rows = store_rows(spark).where("dataset = 'second'")
+    for increment in ("early", "late"):
+        store.append(rows, increment, "v1")
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def open_counted(*arguments, open_shards=StoreFiles.open):
+        opened = open_shards(*arguments)
+        return opened._replace(rows=opened.rows.mapInArrow(counted, opened.rows.schema))
+
+    with monkeypatch.context() as patched:
+        patched.setattr(StoreFiles, "open", open_counted)
+        store.compact()
+    expected = labelled(rows.union(rows))
+    assert n_read.value == len(expected) and tuples(store.read()) == expected
