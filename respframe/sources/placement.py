@@ -56,8 +56,9 @@ def with_splits(rows: DataFrame, pairs: DataFrame, columns: Sequence[str]) -> Da
     once and the result is written, so that the rows are shuffled by their pair only once.
     """
     kept = [name for name in rows.columns if name in {*columns, "row_id", "source_file"} - {"split"}]
-    rows, pairs = rows.select(kept), pairs.select(*PAIR, "split")
-    n_bytes = pairs.agg(F.sum(_ROW_BYTES + 2 * F.octet_length(F.concat_ws("", *PAIR)))).first()[0] or 0
+    size = F.sum(_ROW_BYTES + 2 * F.octet_length(F.concat_ws("", *PAIR)))
+    pairs, measured = materialize_measured(pairs.select(*PAIR, "split"), n_bytes=size)
+    rows, n_bytes = rows.select(kept), measured["n_bytes"] or 0
     if n_bytes <= BROADCAST_PAIR_BYTES:
         return label_rows(rows, F.broadcast(pairs), keep_unlabelled=True)
     return materialize(label_rows(rows, pairs, keep_unlabelled=True))

@@ -258,8 +258,8 @@ class ShardStore:
         judged = self._judge(labelled, source_hash)
         datasets = sorted({folder["dataset"] for folder in judged if folder["state"] != "fresh"})
         for start in range(0, len(datasets), datasets_per_step):
-            step = rows.where(F.col("dataset").isin(datasets[start : start + datasets_per_step]))
-            self.write(step, source_hash, pairs)
+            in_step = F.col("dataset").isin(datasets[start : start + datasets_per_step])
+            self.write(rows.where(in_step), source_hash, None if pairs is None else pairs.where(in_step))
 
     def _manifests_of(self, sources: Sequence[str]) -> dict[str, Manifest]:
         versions = [version for version in self._log.latest() if version.number]

@@ -166,3 +166,24 @@ def test_a_compaction_reads_the_short_shards_once(spark, tmp_path, monkeypatch):
         store.compact()
     expected = labelled(rows.union(rows))
     assert n_read.value == len(expected) and tuples(store.read()) == expected
+
+
+def test_each_step_of_a_build_works_out_its_own_pairs_once(spark, tmp_path, monkeypatch):
+    rows, n_scanned, joined = store_rows(spark).drop("split"), spark.sparkContext.accumulator(0), []
+    pairs = rows.select(*PAIR, F.lit("train").alias("split")).distinct()
+
+    def counted(batches):
+        for batch in batches:
+            n_scanned.add(len(batch))
+            yield batch
+
+    def recorded(rows, pairs, keep_unlabelled):
+        joined.append({row.dataset for row in pairs.collect()})
+        return label_rows(rows, pairs, keep_unlabelled)
+
+    monkeypatch.setattr(placement, "label_rows", recorded)
+    store = ShardStore(spark, str(tmp_path))
+    store.build(rows, "v1", pairs.mapInArrow(counted, pairs.schema), datasets_per_step=1)
+    # One more scan finds the datasets that are still to be written.
+    assert n_scanned.value == 3 * pairs.count()
+    assert joined == [{"first"}, {"second"}] and store.read().count() == 700
