@@ -19,6 +19,10 @@ from respframe.schema import PAIR, SPLITS
 from respframe.session import collect_metadata, materialize, materialize_measured, task_count
 
 BROADCAST_PAIR_BYTES = 32 << 20
+# A writing task sorts its rows, so larger writes get more tasks.
+ROWS_PER_TASK = 1_000_000
+# A task's share of the split table up to which it is held in a hash table, which cannot spill.
+_HASHED_PAIR_BYTES = 128 << 20
 # What a row of a hash table takes beside its texts, which it holds as key and again as value.
 _ROW_BYTES = 128
 _MAX_SHARDS_PER_RUN = 512
@@ -53,7 +57,8 @@ def with_splits(rows: DataFrame, pairs: DataFrame, columns: Sequence[str]) -> Da
     """The `columns` and load order of the rows, with the `split` of their pair or null.
 
     Placing scans its rows up to three times. A small split table is broadcast to these scans. A large one is joined
-    once and the result is written, so that the rows are shuffled by their pair only once.
+    once and the result is written, so that the rows are shuffled by their pair only once. They are not sorted for that
+    unless a task's share of the split table is large too.
     """
     kept = [name for name in rows.columns if name in {*columns, "row_id", "source_file"} - {"split"}]
     size = F.sum(_ROW_BYTES + 2 * F.octet_length(F.concat_ws("", *PAIR)))
@@ -61,6 +66,8 @@ def with_splits(rows: DataFrame, pairs: DataFrame, columns: Sequence[str]) -> Da
     rows, n_bytes = rows.select(kept), measured["n_bytes"] or 0
     if n_bytes <= BROADCAST_PAIR_BYTES:
         return label_rows(rows, F.broadcast(pairs), keep_unlabelled=True)
+    if n_bytes <= _HASHED_PAIR_BYTES * task_count(rows.sparkSession):
+        pairs = pairs.hint("shuffle_hash")
     return materialize(label_rows(rows, pairs, keep_unlabelled=True))
 
 
@@ -83,7 +90,7 @@ def place_rows(
     """
     group = [*keys, "source_file", "split"]
     cuts = ShardCuts(rows, shard_rows, group) if counts is None else CountedCuts(rows, shard_rows, group, counts)
-    n_tasks = task_count(rows.sparkSession)
+    n_tasks = max(task_count(rows.sparkSession), cuts.n_rows // ROWS_PER_TASK)
     per_run = min(_MAX_SHARDS_PER_RUN, cuts.n_rows // (shard_rows * n_tasks) + 1)
     groups = cuts.groups().withColumn("folder", folder)
 

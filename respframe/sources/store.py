@@ -237,16 +237,23 @@ class ShardStore:
         """For each distinct folder key in `wanted`, its `folder` and its `state`, judged by the files alone."""
         return self._state_table(self._judge(wanted, source_hash))
 
-    def refresh(self, wanted: DataFrame, rows_of: Callable[[DataFrame], DataFrame], source_hash: str) -> Refreshed:
+    def refresh(
+        self,
+        wanted: DataFrame,
+        rows_of: Callable[[DataFrame], DataFrame],
+        source_hash: str,
+        pairs: DataFrame | None = None,
+    ) -> Refreshed:
         """Rebuild the wanted folders that aren't fresh.
 
-        `rows_of` gives the labelled rows for a table of folder keys. It isn't called if all folders are fresh.
+        `rows_of` gives the rows for a table of folder keys. It isn't called if all folders are fresh. They have a
+        `split` column or take it from `pairs`, which joins a large split table once instead of in each of their scans.
         """
         judged = self._judge(wanted, source_hash)
         fresh = [folder["folder"] for folder in judged if folder["state"] == "fresh"]
         states, n_stale = self._state_table(judged), len(judged) - len(fresh)
         stale = states.where(F.col("state") != "fresh").select(*self.keys)
-        rebuilt = self.write(rows_of(stale), source_hash) if n_stale else []
+        rebuilt = self.write(rows_of(stale), source_hash, pairs) if n_stale else []
         report("Store folders", {"fresh": len(fresh), "stale": n_stale, "rebuilt": rebuilt})
         return Refreshed(states, fresh, rebuilt)
 

@@ -187,3 +187,24 @@ def test_each_step_of_a_build_works_out_its_own_pairs_once(spark, tmp_path, monk
     # One more scan finds the datasets that are still to be written.
     assert n_scanned.value == 3 * pairs.count()
     assert joined == [{"first"}, {"second"}] and store.read().count() == 700
+
+
+def test_rows_to_store_meet_a_large_split_table_unsorted_and_with_hot_pairs_split(spark, settings, monkeypatch):
+    settings(AS_IF_HUGE)
+    monkeypatch.setattr(placement, "BROADCAST_PAIR_BYTES", 0)
+    monkeypatch.setattr(placement, "materialize", lambda rows: rows)
+    pair = dict.fromkeys(PAIR, F.col("id").cast("string"))
+    pairs = spark.range(1000).withColumns(pair | {"split": F.lit("train")})
+    skewed = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
+    rows = spark.range(60_000).select(skewed, "id").toDF("id", "row_id").withColumns(pair)
+    plan = final_plan(placement.with_splits(rows, pairs, PAIR))
+    assert "Sort" not in plan and "skew=true" in plan
+
+
+def test_a_larger_write_gets_more_tasks_instead_of_larger_ones(spark, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(placement, "ROWS_PER_TASK", 50)
+    rows = store_rows(spark).withColumns({"dataset": F.lit("one"), "source_file": F.lit(""), "split": F.lit("train")})
+    placed = placement.place_rows(rows, ["dataset"], F.col("dataset"), shard_rows=10).rows
+    loads = [n for _, n in placed.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+    assert sum(loads) == 700 and max(loads) <= 60

@@ -327,3 +327,10 @@ def test_batches_come_from_the_train_shards_alone(store, root, settings):
     assert all(row[3] == row[5] // 4 for row in whole) and len({row[:5] for row in whole}) == len(train)
     settings({"spark.sql.shuffle.partitions": "3"})
     assert dealt(16, epochs=[1, 2]) == shuffled
+
+
+def test_a_refresh_labels_its_rows_by_a_split_table(spark, rows, root):
+    expected = rows.where("perturbation != 'A+p0'").withColumn("split", F.lit("val"))
+    store, pairs = ShardStore(spark, str(root)), expected.select(*PAIR, "split").distinct()
+    assert len(store.refresh(rows, lambda stale: rows.drop("split"), "v1", pairs).rebuilt) == 8
+    assert tuples(store.read()) == labelled(expected)
