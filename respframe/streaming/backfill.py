@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from respframe.functions.numbers import floor_div
-from respframe.session import hadoop_path, scratch_folder, spread
+from respframe.session import hadoop_path, materialize, scratch_folder, spread
 from respframe.sources.tables import read_table
 from respframe.streaming.jobs import read_arrivals
 from respframe.streaming.windows import microseconds
@@ -30,14 +30,16 @@ def backfill(
     folder, rows = scratch_folder(spark, "backfill"), read_table(spark, data_dir, table)
     key = rows.columns[0]
     delivery = F.pmod(F.xxhash64(key), F.lit(deliveries)) if time is None else _period(rows, time, deliveries)
-    spread(rows, key).withColumn("part", delivery).write.partitionBy("part").parquet(f"{folder}/pending")
+    rows = spread(rows, key)
 
     file_system, inbox = hadoop_path(spark, f"{folder}/inbox")
     file_system.mkdirs(inbox)
     for part in range(deliveries):
-        _, pending = hadoop_path(spark, f"{folder}/pending/part={part}")
+        # One write for all deliveries would have each task hold and sort all its rows.
+        has_rows = not materialize(rows.where(delivery == part), f"{folder}/pending-{part}").isEmpty()
+        _, pending = hadoop_path(spark, f"{folder}/pending-{part}")
         _, delivered = hadoop_path(spark, f"{folder}/inbox/delivery-{part}")
-        if file_system.exists(pending) and not file_system.rename(pending, delivered):
+        if has_rows and not file_system.rename(pending, delivered):
             raise OSError(f"could not deliver {pending}")
         job(read_arrivals(spark, f"{folder}/inbox", table), f"{folder}/checkpoint")
 

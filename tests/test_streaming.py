@@ -1,5 +1,6 @@
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from respframe import ShardStore
 from respframe.models.network import weights
@@ -8,7 +9,8 @@ from respframe.operators.labels import label_rows
 from respframe.plans import streams, streams_sql
 from respframe.plans.inputs import labelled_pairs, responses, saved_network
 from respframe.streaming import jobs
-from tests.comparison import assert_same_rows, run_sql
+from respframe.streaming.backfill import backfill
+from tests.comparison import assert_same_rows, run_sql, tuples
 
 
 @pytest.fixture
@@ -60,3 +62,17 @@ def test_flattening_reports_every_increment(spark, data_dir, reports):
     increments = reports("Flattened rows")
     assert len(increments) == 3 and sum(counts["kept"] for counts in increments) == written
     assert sum(counts["dropped"] for counts in increments) > 0
+
+
+def test_a_backfill_sorts_no_rows_and_skips_empty_deliveries(spark, tmp_path, monkeypatch):
+    time = "make_timestamp_ntz(2020, 1, if(id < 40, 1, 30), 0, 0, 0) AS ts"
+    events = spark.range(100).selectExpr("id AS event_id", time, "'view' AS event_type", "1D AS value")
+    events.write.parquet(str(tmp_path / "events.parquet"))
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("a partitioned write sorts its rows"))
+    increments = []
+
+    def job(stream, checkpoint):
+        jobs.drain(stream, lambda rows, _: increments.append([key for (key,) in tuples(rows, "event_id")]), checkpoint)
+
+    backfill(spark, str(tmp_path), "events", job, time="ts")
+    assert increments == [list(range(40)), list(range(40, 100))]
