@@ -134,5 +134,5 @@ def _stream_id(rows: DataFrame) -> str:
 
 def write_increment(rows: DataFrame, batch_id: int, out_dir: str) -> None:
     """Add an increment's rows to a Parquet table. A replay takes the place of the first attempt."""
-    writer = rows.withColumn("increment", F.lit(f"{_stream_id(rows)[:8]}-{batch_id:06d}")).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy("increment").parquet(out_dir)
+    # A partitioned write would have each task hold and sort all its rows, even for a single partition.
+    files.replace_table(rows, f"{out_dir}/increment={_stream_id(rows)[:8]}-{batch_id:06d}")

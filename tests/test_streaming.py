@@ -76,3 +76,15 @@ def test_a_backfill_sorts_no_rows_and_skips_empty_deliveries(spark, tmp_path, mo
 
     backfill(spark, str(tmp_path), "events", job, time="ts")
     assert increments == [list(range(40)), list(range(40, 100))]
+
+
+def test_an_increment_is_written_unsorted_and_a_replay_takes_its_place(spark, tmp_path, monkeypatch):
+    def unpartitioned(writer, *columns):
+        assert not columns, "a partitioned write sorts its rows"
+        return writer
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", unpartitioned)
+    monkeypatch.setattr(jobs, "_stream_id", lambda rows: "stream")
+    for batch_id, n_tasks in ((0, 2), (1, 3), (1, 2)):
+        jobs.write_increment(spark.range(10 * batch_id, 10 * batch_id + 10, 1, n_tasks), batch_id, str(tmp_path))
+    assert tuples(spark.read.parquet(str(tmp_path))) == [(key, f"stream-{key // 10:06d}") for key in range(20)]
