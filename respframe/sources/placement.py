@@ -144,8 +144,14 @@ def with_shard_numbers(written: DataFrame, placement: Placement) -> DataFrame:
 
 def run_of(shard: str) -> Column:
     """What the paths of a run's files, which Spark names 'part-<task>-<job>.c<place>.<codec>.parquet', share."""
-    return F.left(shard, F.length(shard) - F.length(F.substring_index(shard, ".", -3)))
+    # Readers do this for every row. Bytes are counted without going through the path, and characters are not.
+    n_bytes = F.octet_length(shard) - F.octet_length(_ending(shard))
+    return F.substring(F.col(shard).cast("binary"), 1, n_bytes).cast("string")
 
 
 def place_in_run(shard: str) -> Column:
-    return F.zeroifnull(F.regexp_extract(shard, r"\.c(\d+)\.[^/]*$", 1).try_cast("long"))
+    return F.zeroifnull(F.substr(F.substring_index(_ending(shard), ".", 1), F.lit(2)).try_cast("long"))
+
+
+def _ending(shard: str) -> Column:
+    return F.substring_index(shard, ".", -3)

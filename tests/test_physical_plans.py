@@ -208,3 +208,11 @@ def test_a_larger_write_gets_more_tasks_instead_of_larger_ones(spark, settings,
     placed = placement.place_rows(rows, ["dataset"], F.col("dataset"), shard_rows=10).rows
     loads = [n for _, n in placed.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
     assert sum(loads) == 700 and max(loads) <= 60
+
+
+def test_a_shards_place_is_read_from_the_end_of_its_path_without_a_pattern(spark):
+    run = "λ.c7.x-0a1b/shards=2c3d/part-00003-4e5f."
+    paths = spark.range(0, 1500, 7).select(F.format_string(f"{run}c%03d.zstd.parquet", "id").alias("shard"))
+    places = paths.select(placement.run_of("shard").alias("run"), placement.place_in_run("shard").alias("place"))
+    assert "regexp" not in final_plan(places)
+    assert tuples(places) == [(run, place) for place in range(0, 1500, 7)]
