@@ -1,7 +1,7 @@
 """Exact ranks of numbers within groups, ties sharing their mean rank, with no group and no tie in one task.
 
 Quantiles cut the number line into stretches of bounded size. Every value that is frequent is one of these cuts, and
-its rank follows from counts alone, so its rows are not even shuffled. All other rows are ranked within their stretch.
+its rank follows from counts alone, so its rows need not meet in a task. All other rows are ranked within their stretch.
 """
 
 import math
@@ -25,21 +25,25 @@ def mean_ranks(rows: DataFrame, names: Mapping[str, str], within: Sequence[str]
     n_cuts = _CUTS_PER_TASK * task_count(rows.sparkSession)
     quantiles = rows.approxQuantile(list(names), [no / n_cuts for no in range(n_cuts + 1)], 0.25 / n_cuts)
     # Inside a struct, a null group key equals itself.
-    ranked = grouped = rows.withColumn("_group", F.struct(F.lit(0), *within))
+    ranked, group = rows, F.struct(F.lit(0), *within)
     for (column, name), cuts in zip(names.items(), quantiles):
         # Adding 0 turns -0.0, which the search would put before 0.0, into its equal.
         value, cuts = F.col(column).cast("double") + 0.0, {cut + 0.0 for cut in cuts} or {0.0}
         bounds = sorted({-math.inf, *cuts, *[math.nextafter(cut, math.inf) for cut in cuts], math.inf})
         cutter = Bucketizer(splits=bounds, inputCol="_value", outputCol="_stretch")
-        sizes = cutter.transform(grouped.withColumn("_value", value)).groupBy("_group", "_stretch").count()
+        keys = {"_group": group, "_value": value}
+        sizes = cutter.transform(rows.withColumns(keys)).groupBy("_group", "_stretch").count()
         through = F.sum("count").over(Window.partitionBy("_group").orderBy("_stretch"))
-        starts = sizes.select("_group", "_stretch", (through - F.col("count")).alias("_before"), through.alias("_last"))
-
-        placed = cutter.transform(ranked.withColumn("_value", value))
-        placed = lookup(placed, materialize(starts), ["_group", "_stretch"])
-        window, is_cut = Window.partitionBy("_group", "_stretch").orderBy("_value"), F.col("_value").isin(cuts)
-        on_cuts = placed.where(is_cut).withColumn(name, (F.col("_before") + 1 + F.col("_last")) / 2)
-        in_stretch = (F.rank().over(window) + F.count("*").over(window)) / 2
-        between_cuts = placed.where(~is_cut).withColumn(name, F.col("_before") + in_stretch)
-        ranked = on_cuts.union(between_cuts).drop("_value", "_stretch", "_before", "_last")
+        # Rows sort much faster by one number than by their group and stretch.
+        numbers = {"_before": through - F.col("count"), "_last": through, "_part": F.monotonically_increasing_id()}
+        starts = materialize(sizes.withColumns(numbers).drop("count"))
+
+        placed = lookup(cutter.transform(ranked.withColumns(keys)), starts, ["_group", "_stretch"])
+        is_cut = F.col("_value").isin(cuts)
+        placed = placed.withColumn("_from_task", F.when(is_cut, F.spark_partition_id()))
+        window = Window.partitionBy("_part", "_from_task").orderBy("_value")
+        on_cut = (F.col("_before") + 1 + F.col("_last")) / 2
+        between_cuts = F.col("_before") + (F.rank().over(window) + F.count("*").over(window)) / 2
+        ranked = placed.withColumn(name, F.when(is_cut, on_cut).otherwise(between_cuts))
+        ranked = ranked.drop(*keys, *numbers, "_stretch", "_from_task")
     return ranked.select(*rows.columns, *names.values())

@@ -10,7 +10,7 @@ from respframe import METRICS, TableMetric, create_model
 from respframe.models import evaluate, leaderboard, table_metrics
 from respframe.operators.ranks import mean_ranks
 from respframe.plans import scoring
-from tests.comparison import tuples
+from tests.comparison import final_plan, tuples
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +74,10 @@ def test_logs_hold_a_users_metrics_beside_the_standard_ones(spark, data_dir, tmp
         logged = {name: by_split[row.split] for name, by_split in json.loads(path.read_text()).items()}
         assert (logged["spearman"], logged["profile_pearson"]) == (row.spearman, row.profile_pearson) and logged["RMSE"]
     assert len(scores) == 12 and "spearman" not in METRICS.names()
+
+
+def test_each_column_is_ranked_once(spark):
+    rows = spark.range(3000).selectExpr("id % 1000 AS x", "-id AS y", "id % 3 AS z")
+    ranked = mean_ranks(rows, {"x": "a", "y": "b", "z": "c"})
+    assert final_plan(ranked).count("Window [") == 3
+    assert all((row.a, row.b, row.c) == (3 * row.x + 2, 3000 + row.y, 1000 * row.z + 500.5) for row in ranked.collect())
