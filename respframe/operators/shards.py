@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from respframe.functions.numbers import ceil_div, floor_div, nan_to_null
 from respframe.functions.symbols import components
 from respframe.operators.joins import lookup
-from respframe.operators.ordering import IdIndex, sorted_position
+from respframe.operators.ordering import IdIndex, running_total, sorted_position
 from respframe.schema import COVARIATES, FOLDER_KEYS, SHARD_ROWS
-from respframe.session import materialize
+from respframe.session import materialize, materialize_measured
 
 # A shard is the `cut`-th run of rows of one of these groups.
 SHARD_GROUP = (*FOLDER_KEYS, "source_file", "split")
@@ -41,6 +41,8 @@ def describe_shards(rows: DataFrame, shard_key: Sequence[str]) -> DataFrame:
 class ShardCuts:
     """How rows fill the shards of their `group`, in `row_id` order."""
 
+    order = ("row_id",)
+
     def __init__(self, rows: DataFrame, shard_rows: int = SHARD_ROWS, group: Sequence[str] = SHARD_GROUP):
         _check_shard_rows(shard_rows)
         self._rows, self._shard_rows, self._group = rows, shard_rows, group
@@ -84,6 +86,8 @@ class ShardCuts:
 class CountedCuts:
     """The cuts of rows whose `row_id` counts from 0 in each group. The groups' `counts` (`n_rows`) spare all scans."""
 
+    order = ("row_id",)
+
     def __init__(self, rows: DataFrame, shard_rows: int, group: Sequence[str], counts: DataFrame):
         self._rows, self._shard_rows, self._group, self._counts = rows, shard_rows, group, counts
         self.n_rows = counts.agg(F.sum("n_rows")).first()[0] or 0
@@ -97,6 +101,58 @@ class CountedCuts:
         return lookup(self._rows, groups, self._group, "inner").withColumn("cut", floor_div("row_id", self._shard_rows))
 
 
+class SortedCuts:
+    """The cuts of rows without a `row_id`, which fill the shards of their `group` in the order of their `columns`.
+
+    Rows that agree in all columns up to the perturbation form a block. The blocks' sizes tell the shard of most rows,
+    so only blocks that a new shard divides are sorted. Sorting by `order` puts the `rows` of a shard in their places.
+    """
+
+    def __init__(self, rows: DataFrame, shard_rows: int, group: Sequence[str], columns: Sequence[str]):
+        n_leading = columns.index("perturbation") + 1
+        self._leading = leading = [name for name in columns[:n_leading] if name not in group]
+        self._rows = rows.select(*dict.fromkeys([*group, *columns]))
+        self._shard_rows, self._group, self.order = shard_rows, group, ("_first", *columns[n_leading:])
+
+        sizes = materialize(self._rows.groupBy(*group, *leading).agg(F.count("*").alias("_n_rows")))
+        # Inside a struct, a null group key equals itself.
+        ranked = sorted_position(sizes, "_rank", leading, within=group).withColumn("_group", F.struct(*group))
+        blocks = running_total(ranked, "_first", ["_rank"], [F.shiftright("_rank", 16)], ["_group"], "_n_rows")
+        is_divided = F.col("_first") % shard_rows + F.col("_n_rows") > shard_rows
+        self._blocks, measured = materialize_measured(
+            blocks.withColumn("_is_divided", is_divided).drop("_group", "_rank"),
+            n_rows=F.sum("_n_rows"),
+            n_divided=F.sum(F.when(F.col("_is_divided"), F.col("_n_rows"))),
+        )
+        self.n_rows, self._n_divided = measured["n_rows"] or 0, measured["n_divided"] or 0
+
+    def groups(self) -> DataFrame:
+        """One row per group with `n_rows`."""
+        return self._blocks.groupBy(*self._group).agg(F.sum("_n_rows").alias("n_rows"))
+
+    def rows(self, groups: DataFrame) -> DataFrame:
+        """The rows of some `groups` with their columns and with `cut`."""
+        of_block = {name: f"_block_{name}" for name in (*self._group, *self._leading)}
+        blocks = lookup(self._blocks.drop("_n_rows"), groups, self._group, "inner")
+        blocks = materialize(blocks.withColumnsRenamed(of_block))
+        in_block = [F.col(name) == F.col(of_block[name]) for name in self._group]
+        in_block += [F.col(name).eqNullSafe(F.col(of_block[name])) for name in self._leading]
+
+        def rows_of(chosen: DataFrame) -> DataFrame:
+            return self._rows.join(chosen, in_block).drop(*of_block.values(), "_is_divided")
+
+        whole = rows_of(blocks.where("not _is_divided")).withColumn("cut", floor_div("_first", self._shard_rows))
+        if not self._n_divided:
+            return whole
+        divided = rows_of(blocks.where("_is_divided"))
+        if 2 * self._n_divided < self.n_rows:
+            # A sort reads its input twice, which for a few of the rows is better done on a copy.
+            divided = materialize(divided)
+        ranked = sorted_position(divided, "_rank", self.order[1:], within=[*self._group, "_first"])
+        cut = floor_div(F.col("_first") + F.col("_rank"), self._shard_rows)
+        return whole.unionByName(ranked.withColumn("cut", cut).drop("_rank"))
+
+
 def shard_sizes(counts: DataFrame, shard_rows: int = SHARD_ROWS, group: Sequence[str] = SHARD_GROUP) -> DataFrame:
     """One row per shard with `n_rows`, from row counts (`n_rows`) at the level of shard groups or finer."""
     _check_shard_rows(shard_rows)

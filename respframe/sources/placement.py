@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from respframe.functions.numbers import ceil_div, floor_div
 from respframe.operators.labels import label_rows
-from respframe.operators.shards import CountedCuts, ShardCuts
-from respframe.schema import PAIR, SPLITS
+from respframe.operators.shards import CountedCuts, ShardCuts, SortedCuts
+from respframe.schema import PAIR, RESPONSE_COLUMNS, SPLITS
 from respframe.session import collect_metadata, materialize, materialize_measured, task_count
 
 BROADCAST_PAIR_BYTES = 32 << 20
@@ -36,9 +36,13 @@ class FolderPlan(NamedTuple):
 
 @dataclass(frozen=True)
 class Placement:
-    """`rows` are partitioned for writing. `runs` has, per folder and task, the split and shard numbers it writes."""
+    """`rows` are partitioned for writing, and a task sorts those of a folder by the columns `order`.
+
+    `runs` has, per folder and task, the split and shard numbers it writes.
+    """
 
     rows: DataFrame
+    order: Sequence[str]
     runs: DataFrame
     folders: dict[str, FolderPlan]
     shard_rows: int
@@ -71,25 +75,31 @@ def with_splits(rows: DataFrame, pairs: DataFrame, columns: Sequence[str]) -> Da
     return materialize(label_rows(rows, pairs, keep_unlabelled=True))
 
 
-def with_load_order(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows without a `source_file` count as one file, and rows without a `row_id` are ordered by their `columns`."""
-    if "source_file" not in rows.columns:
-        rows = rows.withColumn("source_file", F.lit(""))
-    if "row_id" not in rows.columns:
-        ordered = rows.select(*dict.fromkeys([*columns, "source_file", "split"])).orderBy(*columns)
-        rows = materialize(ordered.withColumn("row_id", F.monotonically_increasing_id()))
-    return rows
+def with_source_file(rows: DataFrame) -> DataFrame:
+    """Rows without a `source_file` count as one file."""
+    return rows if "source_file" in rows.columns else rows.withColumn("source_file", F.lit(""))
 
 
 def place_rows(
-    rows: DataFrame, keys: Sequence[str], folder: Column, shard_rows: int, counts: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    folder: Column,
+    shard_rows: int,
+    counts: DataFrame | None = None,
+    columns: Sequence[str] = RESPONSE_COLUMNS,
 ) -> Placement:
-    """Plan the shards of rows with `source_file`, `row_id` and `split`. Rows without a split are left out.
+    """Plan the shards of rows with `source_file` and `split`. Rows without a split are left out.
 
-    Rows that are numbered already, as `CountedCuts` takes them, come with their `counts`.
+    Rows are ordered by their `row_id`, or by their `columns` if they have none. Rows that are numbered already, as
+    `CountedCuts` takes them, come with their `counts`.
     """
     group = [*keys, "source_file", "split"]
-    cuts = ShardCuts(rows, shard_rows, group) if counts is None else CountedCuts(rows, shard_rows, group, counts)
+    if counts is not None:
+        cuts = CountedCuts(rows, shard_rows, group, counts)
+    elif "row_id" in rows.columns:
+        cuts = ShardCuts(rows, shard_rows, group)
+    else:
+        cuts = SortedCuts(rows, shard_rows, group, columns)
     n_tasks = max(task_count(rows.sparkSession), cuts.n_rows // ROWS_PER_TASK)
     per_run = min(_MAX_SHARDS_PER_RUN, cuts.n_rows // (shard_rows * n_tasks) + 1)
     groups = cuts.groups().withColumn("folder", folder)
@@ -129,7 +139,8 @@ def place_rows(
         (F.col("first_no") + F.col("run") * per_run).alias("first_no"),
         (F.col("n_rows") - F.col("run") * per_run * shard_rows).alias("rows_left"),
     )
-    return Placement(placed.repartitionById(n_tasks, task), runs, folders, shard_rows, measured["n_unlabelled"] or 0)
+    placed = placed.repartitionById(n_tasks, task)
+    return Placement(placed, cuts.order, runs, folders, shard_rows, measured["n_unlabelled"] or 0)
 
 
 def with_shard_numbers(written: DataFrame, placement: Placement) -> DataFrame:

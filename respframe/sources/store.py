@@ -21,7 +21,7 @@ from respframe.reporting import report
 from respframe.schema import FOLDER_KEYS, POSITION_COLUMNS, RESPONSE_COLUMNS, SHARD_ROWS, require_columns
 from respframe.session import collect_metadata, materialize, materialize_measured, scratch_scope, small_frame
 from respframe.sources.manifests import FORMAT_VERSION, Change, Manifest, ManifestLog, Version
-from respframe.sources.placement import Placement, place_rows, with_load_order, with_splits
+from respframe.sources.placement import Placement, place_rows, with_source_file, with_splits
 from respframe.sources.store_files import Draft, StoreFiles, folder_of
 
 # Among the sources of a read, this stands for every folder.
@@ -289,7 +289,7 @@ class ShardStore:
         require_columns(rows, [*columns, "split"] if pairs is None else columns, "the rows to store")
         require_columns(rows.select(*columns), RESPONSE_COLUMNS, "a shard")
         labelled = rows if pairs is None else with_splits(rows, pairs, [*self.keys, *columns])
-        return place_rows(with_load_order(labelled, columns), self.keys, self._folder, self.shard_rows)
+        return place_rows(with_source_file(labelled), self.keys, self._folder, self.shard_rows, columns=columns)
 
     def _draft(self, placement: Placement, columns: Sequence[str]) -> Draft:
         report("Shard store rows", {"stored": placement.n_rows, "dropped_without_label": placement.n_unlabelled})

@@ -138,7 +138,8 @@ class Draft:
         if self.folders:
             # Sorted like this, the rows already are in an order that the writer accepts, so it keeps them as they are.
             rows = self._placement.rows.withColumn("shards", F.lit(self.write_id))
-            rows = rows.sortWithinPartitions("folder", "shards", "row_id").select("folder", "shards", *self._columns)
+            rows = rows.sortWithinPartitions("folder", "shards", *self._placement.order)
+            rows = rows.select("folder", "shards", *self._columns)
             writer = _beside_others(rows, "shards").option("maxRecordsPerFile", self._placement.shard_rows)
             writer.parquet(self._files.root)
 

@@ -8,13 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from respframe import ShardStore, Vocabulary, files
+from respframe import ShardStore, Vocabulary, files, session
 from respframe.experiments.data import DataConfig, DataSource
+from respframe.operators import ordering, shards
 from respframe.operators.shards import size_summary
 from respframe.plans import storage
 from respframe.plans.inputs import labelled_rows
 from respframe.schema import PAIR, RESPONSE_COLUMNS
 from respframe.session import hadoop_path
+from respframe.sources import placement
 from respframe.sources.flat_folders import read_flat_folders
 from respframe.sources.preparation import prepare_store
 from respframe.sources.store_batches import store_batches
@@ -334,3 +336,29 @@ def test_a_refresh_labels_its_rows_by_a_split_table(spark, rows, root):
     store, pairs = ShardStore(spark, str(root)), expected.select(*PAIR, "split").distinct()
     assert len(store.refresh(rows, lambda stale: rows.drop("split"), "v1", pairs).rebuilt) == 8
     assert tuples(store.read()) == labelled(expected)
+
+
+@pytest.mark.parametrize("n_controls, most_copied", [(0, 600), (1500, 1700)])
+def test_rows_without_ids_are_stored_in_order_without_a_sorted_copy(spark, root, monkeypatch, n_controls, most_copied):
+    # Rows come in equal pairs, some lack a perturbation, and the control may fill several shards by itself.
+    number = F.col("id") % 1000
+    perturbation = F.when(F.col("id") < n_controls, "Control").when(number % 67 > 0, (number % 67).cast("string"))
+    names = {"dataset": F.lit("d"), "context": F.lit("c"), "perturbation": perturbation, "split": F.lit("train")}
+    numbers = {"log_dose": F.when(number % 2 == 0, 1.0), "time_h": F.lit(24.0), "value": number / 2}
+    rows = spark.range(2000).withColumns(names | numbers | {"readout": (number % 7).cast("string")}).select(STORED)
+    copied, materialize = [], session.materialize
+
+    def counted(frame, path=None):
+        table = materialize(frame, path)
+        copied.append(table.count())
+        return table
+
+    for module in (session, placement, ordering, shards):
+        monkeypatch.setattr(module, "materialize", counted)
+    store = ShardStore(spark, str(root), shard_rows=300)
+    store.write(rows, "v1")
+    assert max(copied) < most_copied
+
+    stored = store.read(columns=[*RESPONSE_COLUMNS, "shard_id", "shard_row"]).orderBy("shard_id", "shard_row").collect()
+    assert [(row.shard_id, row.shard_row) for row in stored] == [divmod(place, 300) for place in range(2000)]
+    assert [row[:7] for row in stored] == [row[:7] for row in rows.orderBy(*RESPONSE_COLUMNS).collect()]
