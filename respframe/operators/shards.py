@@ -17,18 +17,20 @@ SHARD_GROUP = (*FOLDER_KEYS, "source_file", "split")
 SHARD_KEY = (*SHARD_GROUP, "cut")
 
 
-def describe_shards(rows: DataFrame, shard_key: Sequence[str]) -> DataFrame:
+def describe_shards(rows: DataFrame, shard_key: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
     """One row per shard with its size and its sorted distinct datasets, components, readouts, doses and times.
 
     The lists are bounded by the shard size. Vocabularies and sizes are later read from them instead of the rows.
+    `labels` are columns that one row of a shard fills for all of it, which keeps long texts out of the shard's key.
     """
     # Collecting sets is slow per row, so a hash aggregation first reduces a shard to its samples and its readouts.
-    sample = [name for name in ("dataset", "perturbation", *COVARIATES) if name not in shard_key]
+    sample = [name for name in ("dataset", "perturbation", *COVARIATES) if name not in shard_key] + list(labels)
     sets = [[*shard_key, *sample], [*shard_key, "readout"]]
     reduced = rows.groupingSets(sets, *shard_key, *sample, "readout").agg(F.count("*").alias("n"))
 
     pieces = F.array_distinct(F.flatten(F.transform(F.collect_set("perturbation"), lambda name: components(name))))
     return reduced.groupBy(*shard_key).agg(
+        *[F.max(name).alias(name) for name in labels],
         F.sum(F.when(F.col("readout").isNotNull(), F.col("n"))).alias("n_rows"),
         F.sort_array(F.collect_set("dataset")).alias("datasets"),
         F.sort_array(pieces).alias("perturbations"),

@@ -84,6 +84,14 @@ class StoreFiles:
         shard = _below_folder("_metadata.file_path").alias("shard")
         return self._load(paths, schema).select("*", shard, F.col("_metadata.row_index").alias("shard_row"))
 
+    def describe(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """What `describe_shards` tells of each `shard` among some files or folders of them, and its `context`."""
+        # A path is longer than all the rest of a row, so rows are grouped by its hash and only a file's first has it.
+        first_only = F.when(F.col("_metadata.row_index") == 0, _below_folder("_metadata.file_path"))
+        marks = [F.xxhash64("_metadata.file_path").alias("_file"), first_only.alias("shard")]
+        rows = self._load(paths, schema).select("*", *marks)
+        return describe_shards(rows, ["_file", "context"], ["shard"]).drop("_file")
+
     def open(self, catalog: DataFrame, only: Column | None = None) -> OpenShards:
         """The shards in a part of the catalog, or `only` some of them. A missing one raises FileNotFoundError.
 
@@ -148,8 +156,8 @@ class Draft:
         if not self.folders:
             return
         placement = self._placement
-        written = self._files.scan([f"{folder}/shards={self.write_id}" for folder in self.folders], self._schema)
-        shards = describe_shards(written, ["shard", "context"]).withColumn("folder", folder_of("shard"))
+        written = [f"{folder}/shards={self.write_id}" for folder in self.folders]
+        shards = self._files.describe(written, self._schema).withColumn("folder", folder_of("shard"))
         entries = with_shard_numbers(shards, placement).withColumns(
             {
                 "file": F.substr("shard", F.length("folder") + 2),

@@ -12,7 +12,7 @@ from respframe.operators.vocabulary import Vocabulary
 from respframe.plans import encoding, ingest, scoring, splitting
 from respframe.plans.inputs import labelled_pairs, labelled_rows, responses, saved_network
 from respframe.schema import PAIR
-from respframe.sources import placement
+from respframe.sources import placement, store_files
 from respframe.sources.bead_assay import judge_signatures
 from respframe.sources.store_files import StoreFiles
 from tests.comparison import final_plan, tuples
@@ -216,3 +216,17 @@ def test_a_shards_place_is_read_from_the_end_of_its_path_without_a_pattern(spark
     places = paths.select(placement.run_of("shard").alias("run"), placement.place_in_run("shard").alias("place"))
     assert "regexp" not in final_plan(places)
     assert tuples(places) == [(run, place) for place in range(0, 1500, 7)]
+
+
+def test_a_catalog_is_made_without_grouping_every_row_by_its_path(spark, tmp_path, monkeypatch):
+    given = []
+
+    def describe(rows, *arguments, original=store_files.describe_shards):
+        given.append(rows)
+        return original(rows, *arguments)
+
+    monkeypatch.setattr(store_files, "describe_shards", describe)
+    store = ShardStore(spark, str(tmp_path), shard_rows=40)
+    store.write(store_rows(spark), "v1")
+    assert given[0].count() == 600
+    assert tuples(given[0].where("shard IS NOT NULL"), "shard") == tuples(store.catalog(), "shard")
