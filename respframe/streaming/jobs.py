@@ -68,11 +68,12 @@ def store_arrivals(
 ) -> None:
     """Label arriving rows by the split table `pairs` and append them to the store.
 
-    After every `compact_every` increments, or never if that is 0, their short shards and catalogs are merged.
+    An increment's source files share their shards, so it leaves at most one short shard per folder and split. After
+    every `compact_every` increments, or never if that is 0, those and their catalogs are merged.
     """
 
     def append(rows: DataFrame, batch_id: int) -> None:
-        store.append(rows, _stream_id(rows), source_hash, pairs, sequence=batch_id)
+        store.append(rows.drop("source_file"), _stream_id(rows), source_hash, pairs, sequence=batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             store.compact()
 

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from respframe import ShardStore
 from respframe.models.network import weights
@@ -8,9 +9,11 @@ from respframe.models.network.scoring import Scorer
 from respframe.operators.labels import label_rows
 from respframe.plans import streams, streams_sql
 from respframe.plans.inputs import labelled_pairs, responses, saved_network
+from respframe.schema import PAIR, RESPONSE_COLUMNS
 from respframe.streaming import jobs
 from respframe.streaming.backfill import backfill
 from tests.comparison import assert_same_rows, run_sql, tuples
+from tests.stores import store_rows
 
 
 @pytest.fixture
@@ -88,3 +91,13 @@ def test_an_increment_is_written_unsorted_and_a_replay_takes_its_place(spark, tm
     for batch_id, n_tasks in ((0, 2), (1, 3), (1, 2)):
         jobs.write_increment(spark.range(10 * batch_id, 10 * batch_id + 10, 1, n_tasks), batch_id, str(tmp_path))
     assert tuples(spark.read.parquet(str(tmp_path))) == [(key, f"stream-{key // 10:06d}") for key in range(20)]
+
+
+def test_an_increment_of_many_source_files_leaves_one_short_shard_per_folder_and_split(spark, tmp_path):
+    rows = store_rows(spark).where("row_id < 400").withColumn("source_file", (F.col("row_id") % 20).cast("string"))
+    rows.drop("split").write.parquet(str(tmp_path / "inbox"))
+    pairs = rows.select(*PAIR).distinct().withColumn("split", F.lit("train"))
+    store, stream = ShardStore(spark, str(tmp_path / "store"), shard_rows=150), str(tmp_path / "inbox")
+    jobs.store_arrivals(jobs.read_arrivals(spark, stream, "responses"), str(tmp_path / "progress"), pairs, store, "v1")
+    assert tuples(store.catalog(), "shard_id", "n_rows") == [(0, 150), (1, 150), (2, 100)]
+    assert tuples(store.read(), *RESPONSE_COLUMNS) == tuples(rows, *RESPONSE_COLUMNS)
