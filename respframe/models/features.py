@@ -23,9 +23,37 @@ from respframe.session import materialize, materialize_measured
 
 READOUT_WIDTH = 20
 FEATURE_COLUMNS = ("context_vector", "perturbation_vector", "readout_vector")
+# Rows that agree in these columns have equal features.
+FEATURE_KEY = ("context", "_vector_key", "readout")
 _SHAPE_FILE = "shape.json"
 
 
+@dataclass(frozen=True)
+class PerturbationVectors:
+    """The pooled vector of each perturbation, with a short key that equal vectors share.
+
+    All perturbations that an embedding doesn't know have the same vector. Rows can be merged by the key first, so that
+    only the merged ones have to carry a vector.
+    """
+
+    table: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, genes: Embedding | SparseEmbedding) -> "PerturbationVectors":
+        pooled = genes.mean_vectors(rows.select("perturbation").distinct())
+        key = F.unhex(F.md5(F.to_json(F.unwrap_udt("vector")))).alias("_vector_key")
+        return cls(materialize(pooled.select("perturbation", key, F.col("vector").alias("perturbation_vector"))))
+
+    def with_key(self, rows: DataFrame) -> DataFrame:
+        """Add `_vector_key`, which is empty for rows without a perturbation."""
+        keyed = lookup(rows, self.table.select("perturbation", "_vector_key"), "perturbation")
+        return keyed.withColumn("_vector_key", F.coalesce("_vector_key", F.lit(b"")))
+
+    def with_vector(self, keyed: DataFrame) -> DataFrame:
+        """Add the `perturbation_vector` of each row's key."""
+        return lookup(keyed, materialize(self.table.drop("perturbation").distinct()), "_vector_key")
+
+
 @dataclass(frozen=True)
 class FixedFeatures:
     """A one-hot context, the mean gene embedding of the perturbation's components and a random readout vector."""

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from respframe.models.base import MODELS, Model
-from respframe.models.features import FEATURE_COLUMNS, FixedFeatures
-from respframe.session import materialize_measured
+from respframe.models.features import FEATURE_COLUMNS, FEATURE_KEY, FixedFeatures, PerturbationVectors
+from respframe.operators.joins import lookup
+from respframe.session import materialize, materialize_measured, task_count, without_plan
 from respframe.sources.embedding_files import load_embedding
 
 _EXAMPLES_PER_TASK = 20_000
@@ -23,8 +24,9 @@ class FeatureRegressor(Model):
     """Fits the estimator of a subclass to the features of a registered gene `embedding` read from `data_dir`.
 
     Rows with equal features are merged into one example, their mean weighted by their number. Under squared error
-    that gives the same fit from far fewer examples. `estimator_args` sets any params of the Spark ML estimator, such
-    as `subsamplingRate`; a config may also write them directly among the model's arguments.
+    that gives the same fit from far fewer examples. Such rows also share one prediction. `estimator_args` sets any
+    params of the Spark ML estimator, such as `subsamplingRate`; a config may also write them directly among the
+    model's arguments.
     """
 
     data_dir: str
@@ -63,33 +65,34 @@ class FeatureRegressor(Model):
         rows = train.select(*columns, F.lit(False).alias("is_val"))
         if val is not None:
             rows = rows.unionByName(val.select(*columns, F.lit(True).alias("is_val")))
-        sums = rows.groupBy("context", "perturbation", "readout", "is_val")
-        sums, counts = materialize_measured(
-            sums.agg(F.sum("value").alias("total"), F.count("*").alias("n")), n_val=F.count_if("is_val")
-        )
+        genes = load_embedding(spark, self.embedding, self.data_dir, self.symbol_prefix, self.pca_dimensions)
+        vectors = PerturbationVectors.of(rows, genes)
+        alike, n_rows = vectors.with_key(rows).groupBy(*FEATURE_KEY, "is_val"), F.count("*")
+        merged = alike.agg((F.sum("value") / n_rows).alias("label"), n_rows.cast("double").alias("weight"))
+        merged, counts = materialize_measured(merged, n=F.count("*"), n_val=F.count_if("is_val"))
         estimator = self._configured(counts["n_val"] > 0)
         holds_out_val = estimator.hasParam("validationIndicatorCol") and estimator.isSet("validationIndicatorCol")
 
-        genes = load_embedding(spark, self.embedding, self.data_dir, self.symbol_prefix, self.pca_dimensions)
-        self._features = FixedFeatures.fit(sums.where(~F.col("is_val")) if holds_out_val else sums, genes, self.seed)
-        self._regressor = PipelineModel([estimator.fit(self._examples(sums))])
+        fitted_on = merged.where(~F.col("is_val")) if holds_out_val else merged
+        self._features = FixedFeatures.fit(fitted_on, genes, self.seed)
+        self._regressor = PipelineModel([estimator.fit(self._examples(vectors.with_vector(merged), counts["n"]))])
 
-    def _examples(self, sums: DataFrame) -> DataFrame:
+    def _examples(self, merged: DataFrame, n_examples: int) -> DataFrame:
         key = ["context", "perturbation_vector", "readout", "is_val"]
-        merged = self._features.with_perturbation_vector(sums).groupBy(key)
-        merged, counts = materialize_measured(
-            merged.agg((F.sum("total") / F.sum("n")).alias("label"), F.sum("n").cast("double").alias("weight")),
-            n=F.count("*"),
-        )
         # Estimators sample by partition, so a fixed arrangement makes a seed give the same model every time.
-        arranged = merged.repartition(counts["n"] // _EXAMPLES_PER_TASK + 1, *key).sortWithinPartitions(key)
+        arranged = merged.repartition(n_examples // _EXAMPLES_PER_TASK + 1, *key).sortWithinPartitions(key)
         examples = self._features.with_symbol_vectors(arranged).dropna(subset=list(FEATURE_COLUMNS))
-        return self._features.assembled(examples).select("features", "label", "weight", "is_val")
+        return without_plan(self._features.assembled(examples).select("features", "label", "weight", "is_val"))
 
     def _predict(self, rows: DataFrame) -> DataFrame:
-        predicted = self._regressor.transform(self._features.assembled(self._features.add_to(rows)))
+        vectors = PerturbationVectors.of(rows, self._features.genes)
+        keyed = vectors.with_key(rows)
+        # The distinct keys are few bytes but much work, so they are not left to be coalesced.
+        distinct = keyed.select(*FEATURE_KEY).distinct().repartition(task_count(rows.sparkSession))
+        features = self._features.assembled(self._features.with_symbol_vectors(vectors.with_vector(distinct)))
         is_known = F.col("context_vector").isNotNull() & F.col("readout_vector").isNotNull()
-        return predicted.select(*rows.columns, F.when(is_known, F.col("prediction")).alias("prediction"))
+        predicted = materialize(self._regressor.transform(features.where(is_known)).select(*FEATURE_KEY, "prediction"))
+        return lookup(keyed, predicted, FEATURE_KEY).select(*rows.columns, "prediction")
 
     def _save_state(self, path: str) -> None:
         self._features.save(f"{path}/features")
